@@ -27,6 +27,11 @@ def minute_as_time(minute: str) -> str:
     return f"({EPOCH} + ({minute}) * INTERVAL 1 MINUTE)"
 
 
+def as_utc(instant: str) -> str:
+    """A zoned timestamp as the tables hold it: UTC, without a zone."""
+    return f"({EPOCH} + unix_micros({instant}) * INTERVAL 1 MICROSECOND)"
+
+
 def microseconds_between(start: str, end: str) -> str:
     """The time from ``start`` to ``end``, negative if ``end`` comes first."""
     return f"bigint(CAST({end} - {start} AS DECIMAL(18, 6)) * 1000000)"

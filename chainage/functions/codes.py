@@ -47,10 +47,9 @@ def lane_side(lane_code: str = "lane_code") -> str:
     return f"substr({lane_code}, 1, 1)"
 
 
-def terrain_digit(code: str, otherwise: str = "0") -> str:
-    """The digit that follows the letter of a terrain code."""
-    digit = f"substr({code}, 2, 1)"
-    return f"IF({digit} >= '0' AND {digit} <= '9', ascii({digit}) - ascii('0'), {otherwise})"
+def terrain_digit(code: str) -> str:
+    """The digit that follows the letter of a terrain code; -1 or null if there is none."""
+    return f"(find_in_set(substr({code}, 2, 1), '0,1,2,3,4,5,6,7,8,9') - 1)"
 
 
 def road_group(road_type: str) -> str:

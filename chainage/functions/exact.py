@@ -23,6 +23,12 @@ def mean_from_ticks(total: str, count: str) -> str:
     return f"try_divide({total}, ({count}) * {TICKS_PER_UNIT}D)"
 
 
+def shared_ticks(first: tuple[str, str], second: tuple[str, str]) -> str:
+    """The length, in ticks, that two overlapping ``(start, end)`` intervals have in common."""
+    start, end = f"greatest({first[0]}, {second[0]})", f"least({first[1]}, {second[1]})"
+    return f"({ticks(end)} - {ticks(start)})"
+
+
 def tick_literal(value: float) -> str:
     """A Python number as a literal number of ticks."""
     return f"{round(value * TICKS_PER_UNIT)}L"

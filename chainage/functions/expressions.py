@@ -8,6 +8,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainage.keys import period_last
+
 
 def named(expressions: Mapping[str, str] | None = None, /, **more: str) -> list[Column]:
     """Turn ``name=sql`` pairs into columns for ``select`` or ``agg``."""
@@ -19,6 +21,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def partition_by(key: Iterable[str]) -> str:
+    """The start of a window definition."""
+    return f"PARTITION BY {', '.join(period_last(key))}"
+
+
 def one_of(value: str, codes: Iterable[int]) -> str:
     """Whether ``value`` is among the whole numbers ``codes``."""
     return f"{value} IN ({', '.join(f'{code:d}' for code in codes) or 'NULL'})"

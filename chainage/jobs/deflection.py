@@ -92,7 +92,8 @@ def store_deflections(
     table = deflection_table(warehouse, instrument)
     stamps = {"semester": F.lit(semester).cast("int"), **({} if year is None else {"survey_year": F.lit(year)})}
     stamped = results.withColumns(stamps)
-    rows = table.with_new_ids(stamped.select(*(name for name in STORED_COLUMNS[instrument] if name in stamped.columns)))
+    kept = [name for name in STORED_COLUMNS[instrument] if name in stamped.columns]
+    rows = table.with_new_ids(stamped.select(*kept), order_by=["source_id"] if "source_id" in kept else kept)
     if not table.exists():
         written = table.overwrite(rows)
     else:

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructField, StructType
 
 from chainage.functions.codes import VEHICLE_PREFIX
 from chainage.keys import ROUTE_YEAR
+from chainage.operators.scope import EVERYTHING
 from chainage.plans.counts import SLOT_TIME
 from chainage.sinks.table import ParquetTable
 from chainage.sinks.warehouse import Warehouse
@@ -31,11 +32,12 @@ def counts_table(warehouse: Warehouse) -> ParquetTable:
     return warehouse.table("traffic_counts", ["survey_year"])
 
 
-def read_count_files(spark: SparkSession, path: str) -> DataFrame:
+def read_count_files(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read a delivery with the declared types of ``traffic_counts``, without the crew columns.
 
     The header says which columns there are and must be the same in all files. A value that does not
-    fit its type fails the delivery instead of becoming null.
+    fit its type fails the delivery instead of becoming null. Set ``multiline`` if text may hold line
+    breaks; each file is then read by a single task.
     """
     header = [name.lower() for name in spark.read.options(**CSV_FORMAT).csv(path).columns]
     declared = {field.name: field.dataType for field in SCHEMAS["traffic_counts"]}
@@ -43,17 +45,18 @@ def read_count_files(spark: SparkSession, path: str) -> DataFrame:
         [StructField(name, declared.get(name, LONG if name.startswith(VEHICLE_PREFIX) else TEXT)) for name in header]
     )
     # Spark reads "" as null unless some other text is named as the null value.
-    strict = {"mode": "FAILFAST", "enforceSchema": "false", "nullValue": "\0", "multiLine": "true"}
+    strict = {"mode": "FAILFAST", "enforceSchema": "false", "nullValue": "\0", "multiLine": multiline}
     counts = spark.read.schema(schema).options(**CSV_FORMAT, **strict).csv(path)
     require_columns(counts, [*ROUTE_YEAR, *SLOT_TIME], "the delivery")
     return counts.drop(*CREW_COLUMNS)
 
 
-def ingest_counts(warehouse: Warehouse, path: str) -> int:
+def ingest_counts(warehouse: Warehouse, path: str, multiline: bool = False) -> int:
     """Store a delivery in place of the previous one; return the number of rows.
 
     To calculate from it, pass ``data.with_tables(traffic_counts=counts_table(warehouse).read())``.
     """
-    stored = counts_table(warehouse).overwrite(read_count_files(warehouse.spark, path))
+    counts = read_count_files(warehouse.spark, path, multiline)
+    stored = counts_table(warehouse).replace(counts, EVERYTHING, add_columns=True)
     log.info("ingested %d counts", stored)
     return stored

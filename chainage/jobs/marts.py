@@ -46,6 +46,10 @@ class Write(Enum):
     MERGE_FORWARD = auto()
 
 
+# For the marts of each survey, what to compute and how to store it.
+Work = Mapping[str, tuple[Scope, Write]]
+
+
 @dataclass(frozen=True)
 class MartStatus:
     """What became of one mart: ``written``, ``failed``, or ``skipped`` because its parent failed."""
@@ -137,19 +141,20 @@ class MartRun:
         self.options = options or MartOptions()
         self.report = RefreshReport()
 
-    def build(self, marts: list[Mart], work: Mapping[str, tuple[Scope, Write]]) -> RefreshReport:
-        """Write base marts, then those derived from them. ``work`` says what to do for each survey's marts.
+    def build(self, marts: list[Mart], work: Work) -> RefreshReport:
+        """Write base marts, then those derived from them.
 
         A mart that fails is reported and does not hold up the others.
         """
         base = [mart for mart in marts if not mart.is_derived]
         with ExitStack() as caches:
-            sources = self._shared_sources(base, {survey: scope for survey, (scope, _) in work.items()}, caches)
+            sources = self._shared_sources(base, work, caches)
             self._write_all(base, sources, work)
         self._write_all([mart for mart in marts if mart.is_derived], {}, work)
         return self.report
 
-    def _shared_sources(self, marts: list[Mart], scopes: Mapping[str, Scope], caches: ExitStack) -> dict[str, DataFrame]:
+    def _shared_sources(self, marts: list[Mart], work: Work, caches: ExitStack) -> dict[str, DataFrame]:
+        scopes = {survey: scope for survey, (scope, _) in work.items()}
         readers = Counter(mart.source for mart in marts)
         readers[LANES] += bool(readers[SEGMENTS])
         sources: dict[str, DataFrame] = {}
@@ -199,9 +204,7 @@ class MartRun:
         yearly = scope.with_all_routes() if mart.survey == INVENTORY else scope
         return yearly.select(parent.withColumnRenamed("semester", "_semester")).toDF(*parent.columns)
 
-    def _write_all(
-        self, marts: list[Mart], sources: Mapping[str, DataFrame], work: Mapping[str, tuple[Scope, Write]]
-    ) -> None:
+    def _write_all(self, marts: list[Mart], sources: Mapping[str, DataFrame], work: Work) -> None:
         def attempt(mart: Mart) -> MartStatus:
             parent = self.report.marts.get(mart.source)
             if parent and parent.error:
@@ -224,7 +227,8 @@ class MartRun:
         table = mart.table(self.warehouse)
         if mart.is_yearly and not mart.is_derived:
             rows = latest_semester(rows)
-        stamped = table.with_new_ids(rows.selectExpr(f"{timestamp(self.report.started)} AS update_date", "*"))
+        dated = rows.selectExpr(f"{timestamp(self.report.started)} AS update_date", "*")
+        stamped = table.with_new_ids(dated, order_by=mart.key)
         if write is Write.OVERWRITE:
             return table.overwrite(stamped)
         forward_only = mart.is_yearly and write is Write.MERGE_FORWARD

@@ -96,4 +96,5 @@ def _source(data: SurveyData) -> DataFrame:
 
 
 def _marks(inventory: DataFrame, rows: str, mark: str) -> DataFrame:
-    return inventory.where("linkid IS NOT NULL").groupBy(*ROUTE).agg(*named({rows: "count(*)", mark: "max(update_date)"}))
+    routes = inventory.where("linkid IS NOT NULL").groupBy(*ROUTE)
+    return routes.agg(*named({rows: "count(*)", mark: "max(update_date)"}))

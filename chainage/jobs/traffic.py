@@ -39,13 +39,12 @@ class TrafficJob:
         return self._daily(Scope(year, routes=routes))
 
     def volume(self, year: int | None = None, semester: int | None = None, routes: Routes = None) -> DataFrame:
-        """Daily traffic and peak hourly ``volume``."""
+        """Peak hourly ``volume`` of the counted routes."""
         return traffic.peak_volume(*self.inputs(Scope(year, semester, routes)))
 
     def capacity(self, year: int | None = None, semester: int | None = None, routes: Routes = None) -> DataFrame:
         """Length-weighted hourly ``capacity`` of the counted routes."""
-        daily, inventory, rules = self.inputs(Scope(year, semester, routes))
-        return traffic.route_capacity(daily.select(*traffic.CAPACITY_INPUTS), inventory, rules)
+        return traffic.route_capacity(*self.inputs(Scope(year, semester, routes)))
 
     def calculate(self, year: int | None = None, semester: int | None = None, routes: Routes = None) -> DataFrame:
         """All figures, for each inventory period with the counts of the same year."""
@@ -99,8 +98,8 @@ def store_traffic(warehouse: Warehouse, results: DataFrame, scope: Scope = EVERY
     A route in scope that has no result loses its row. Rows are stamped with the scope's year and
     semester, and ``linkid`` is stored in upper case beside the ``counted_linkid`` that it came as.
     """
-    named_period = {name: F.lit(value) for name, value in zip(PERIOD, (scope.year, scope.semester)) if value is not None}
-    rows = results.withColumns({**named_period, "counted_linkid": F.expr("linkid"), "linkid": F.upper("linkid")})
+    period = {name: F.lit(value) for name, value in zip(PERIOD, (scope.year, scope.semester)) if value is not None}
+    rows = results.withColumns({**period, "counted_linkid": F.expr("linkid"), "linkid": F.upper("linkid")})
     written = traffic_table(warehouse).replace(rows, replace(scope, ignore_case=True), add_columns=True)
     log.info("wrote %d traffic rows", written)
     return written

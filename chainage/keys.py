@@ -30,6 +30,11 @@ class Period(NamedTuple):
         return f"(survey_year = {self.year:d} AND semester = {self.semester:d})"
 
 
+def period_last(key: Iterable[str]) -> list[str]:
+    """``key`` in the order that is quickest to sort by: Spark only has a fast path for the first column."""
+    return sorted(key, key=lambda name: name in PERIOD)
+
+
 def in_periods(periods: Iterable[Period]) -> str:
     """SQL that holds for the rows of any of ``periods``."""
     return f"({' OR '.join(period.condition for period in sorted(periods)) or 'false'})"

@@ -107,7 +107,9 @@ def predict_risk(model: Model, history: DataFrame) -> DataFrame:
     )
 
 
-def estimate_pavement_index(segments: DataFrame, ratings: DataFrame, warehouse: Warehouse, period: Period) -> ModelResult:
+def estimate_pavement_index(
+    segments: DataFrame, ratings: DataFrame, warehouse: Warehouse, period: Period
+) -> ModelResult:
     """Learn the pavement index from roughness and surface before ``period``, and estimate it in ``period``.
 
     ``ratings`` are those of ``pavement.overlay_ratings``. The estimate is judged against the mean

@@ -1,19 +1,21 @@
 """Row ids for stored results."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 # monotonically_increasing_id() counts a task's rows in its lowest 33 bits.
 _ROW_IN_TASK = f"(monotonically_increasing_id() & {2**33 - 1}L)"
 
 
-def with_object_ids(rows: DataFrame, after: int = 0) -> DataFrame:
+def with_object_ids(rows: DataFrame, order_by: Sequence[str], after: int = 0) -> DataFrame:
     """Put a unique ``objectid``, greater than ``after``, in front of each row.
 
     Of ``n`` tasks, each takes every ``n``-th number. That needs no shuffle and no second pass, and
-    leaves gaps small enough never to run out of ids. A task that is run again reuses its own
-    numbers and no others, so ids stay unique as long as the rows are written without another shuffle.
+    leaves gaps small enough never to run out of ids. A task numbers its rows in the order of
+    ``order_by``, so one that is run again after an executor was lost hands out the same ids.
     """
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     number = f"{after + 1:d}L + {_ROW_IN_TASK} * {tasks} + spark_partition_id()"
-    return rows.coalesce(tasks).selectExpr(f"{number} AS objectid", "*")
+    return rows.coalesce(tasks).sortWithinPartitions(*order_by).selectExpr(f"{number} AS objectid", "*")

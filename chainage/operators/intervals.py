@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from chainage.keys import period_last
+
 # One kilometre of stations: about ten segments of each lane meet in a cell.
 CELL_SIZE = 100
 
@@ -35,7 +37,7 @@ def interval_join(
 
     return (
         in_cells(left, left_ends, "_left_step")
-        .join(in_cells(right, right_ends, "_right_step").hint("merge"), [*on, "_cell"])
+        .join(in_cells(right, right_ends, "_right_step").hint("merge"), period_last([*on, "_cell"]))
         .where(f"(_left_step = 0 OR _right_step = 0) AND ({condition})")
         .drop("_cell", "_left_step", "_right_step")
     )

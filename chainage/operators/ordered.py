@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from chainage.functions.expressions import named
+from chainage.functions.expressions import named, partition_by
 
 # A hundred kilometres of stations, or about a week of minutes.
 BLOCK_SIZE = 10_000
@@ -33,8 +33,8 @@ def running_sums(
     The first item of ``order`` is the numeric position that is cut into blocks; the rest break ties.
     """
     block = [*key, "_block"]
-    across = f"PARTITION BY {', '.join(key)} ORDER BY _block {_EARLIER}"
-    within = f"PARTITION BY {', '.join(block)} ORDER BY {', '.join(order)} {_SO_FAR}"
+    across = f"{partition_by(key)} ORDER BY _block {_EARLIER}"
+    within = f"{partition_by(block)} ORDER BY {', '.join(order)} {_SO_FAR}"
     blocked = _with_block(rows, order[0], block_size)
     carried = (
         blocked.groupBy(*block)
@@ -62,8 +62,8 @@ def label_islands(
     end before it starts.
     """
     block = [*key, "_block"]
-    across = f"PARTITION BY {', '.join(key)} ORDER BY _block {_EARLIER}"
-    within = f"PARTITION BY {', '.join(block)} ORDER BY {start}, {end}"
+    across = f"{partition_by(key)} ORDER BY _block {_EARLIER}"
+    within = f"{partition_by(block)} ORDER BY {start}, {end}"
     local = (
         _with_block(rows, start, block_size)
         .select("*", *named(_joins=f"{start} <= max({end}) OVER ({within} {_EARLIER}) + {max_gap}"))

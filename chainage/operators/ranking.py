@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from chainage.functions.expressions import partition_by
 from chainage.keys import ROUTE_YEAR
 
 
@@ -14,7 +15,7 @@ def top_per_group(
 
     Spark trims every group to ``count`` rows per task before it shuffles, so large groups are safe.
     """
-    number = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})"
+    number = f"row_number() OVER ({partition_by(key)} ORDER BY {', '.join(order)})"
     return rows.selectExpr("*", f"{number} AS {place}").where(f"{place} <= {count:d}")
 
 

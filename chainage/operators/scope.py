@@ -48,13 +48,10 @@ class Scope:
     def has_all_routes(self) -> bool:
         return self.routes is None or (isinstance(self.routes, str) and self.routes == ALL_ROUTES)
 
-    def covers(self, period: Period) -> bool:
-        """Whether any of ``period`` is in scope."""
-        return (
-            self.year in (None, period.year)
-            and self.semester in (None, period.semester)
-            and (self.periods is None or period in self.periods)
-        )
+    @cached_property
+    def can_broadcast(self) -> bool:
+        """Whether the routes are few enough to be sent to every task. A table is counted to find out."""
+        return not isinstance(self.routes, DataFrame) or self.routes.count() <= MAX_BROADCAST_ROUTES
 
     def with_all_routes(self) -> "Scope":
         """The same periods, whole."""
@@ -99,17 +96,13 @@ class Scope:
         key = [*period, "_route"]
         chosen = self.routes.selectExpr(*period, f"{linkid} AS _route", "true AS _chosen").distinct()
         keyed = rows.selectExpr("*", f"{linkid} AS _route")
-        if self._routes_fit_in_memory:
+        if self.can_broadcast:
             marked = keyed.join(F.broadcast(chosen), key, "left")
         else:
             spread_by = ["linkid", *(name for name in _WITHIN_ROUTE if name in rows.columns)]
             marked = skew_join(keyed, chosen, key, "left", spread_by=spread_by)
         return marked, F.expr(f"_chosen OR {whole}")
 
-    @cached_property
-    def _routes_fit_in_memory(self) -> bool:
-        return self.routes.count() <= MAX_BROADCAST_ROUTES
-
 
 EVERYTHING = Scope()
 

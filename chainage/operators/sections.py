@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainage.functions.expressions import named
+from chainage.functions.expressions import named, partition_by
 from chainage.operators.intervals import interval_join
 from chainage.operators.ordered import running_sums
 from chainage.session import materialize
@@ -43,6 +43,7 @@ def cut_into_sections(
     The first item of ``order`` is the numeric position that is divided into pieces of ``piece_size``.
     A series of fewer than ``cutting.min_size`` rows is one section. Keys and values must not be null.
     """
+    piece = [*key, "_piece"]
     others = [name for name in rows.columns if name not in key]
     fields = ", ".join([*(f"{item} AS _order_{place}" for place, item in enumerate(order)), *others])
     pieces = materialize(
@@ -52,16 +53,15 @@ def cut_into_sections(
     )
 
     def unpacked(some_pieces: DataFrame) -> DataFrame:
-        return some_pieces.selectExpr(*key, "_piece", "inline(arrays_zip(_rows, _cut.number, _cut.mean))").toDF(
-            *key, "_piece", "_row", "section_no", "section_mean"
-        ).select("*", *(f"_row.{name}" for name in others))
+        zipped = "inline(arrays_zip(_rows, _cut.number, _cut.mean)) AS (_row, section_no, section_mean)"
+        return some_pieces.selectExpr(*piece, zipped).select("*", *(f"_row.{name}" for name in others))
 
     result = [*rows.columns, "section_no", "section_mean"]
-    long_series = pieces.groupBy(*key).count().where("count > 1").select(*key)
-    if long_series.isEmpty():
+    seamed = pieces.selectExpr(*piece, f"count(*) OVER ({partition_by(key)}) AS _pieces").where("_pieces > 1")
+    if seamed.isEmpty():
         return unpacked(pieces).select(*result)
-    settled = unpacked(pieces.join(long_series, list(key), "left_anti"))
-    unsettled = unpacked(pieces.join(long_series, list(key), "left_semi")).drop("_row", "section_mean")
+    settled = unpacked(pieces.join(seamed, piece, "left_anti"))
+    unsettled = unpacked(pieces.join(seamed, piece, "left_semi")).drop("_row", "section_mean")
     mended = _mend_seams(unsettled, list(key), order, value, cutting)
     return settled.select(*result).unionByName(mended.select(*result))
 
@@ -134,9 +134,7 @@ def _mend_seams(rows: DataFrame, key: list[str], order: Sequence[str], value: st
     numbered = running_sums(sections, key, ["start"], {"_number": "1"}).select(
         *key, "start", "stop", *named(section_no="int(_number)", section_mean="(stop_sum - start_sum) / (stop - start)")
     )
-    return interval_join(
-        placed.drop("section_no"), numbered, key, ("_place", "_place"), ("start", "stop"), "start < _place AND _place <= stop"
-    )
+    return _rows_of_sections(placed.drop("section_no"), numbered, key, "start < _place AND _place <= stop")
 
 
 def _merge_weak_cuts(sections: DataFrame, key: list[str], cutting: Cutting, attempt: int) -> DataFrame:
@@ -172,14 +170,8 @@ def _merge_weak_cuts(sections: DataFrame, key: list[str], cutting: Cutting, atte
 
 def _split_unchecked(sections: DataFrame, placed: DataFrame, key: list[str], cutting: Cutting) -> DataFrame:
     """Split each section that is not yet checked at its best place, if that gains enough."""
-    candidates = interval_join(
-        placed.select(*key, "_place", "_sum"),
-        sections.where("NOT checked"),
-        key,
-        ("_place", "_place"),
-        ("start", "stop"),
-        f"least(_place - start, stop - _place) >= {cutting.min_size}",
-    )
+    allowed = f"least(_place - start, stop - _place) >= {cutting.min_size}"
+    candidates = _rows_of_sections(placed.select(*key, "_place", "_sum"), sections.where("NOT checked"), key, allowed)
     best = (
         candidates.groupBy(*key, "start")
         .agg(*named(_best=f"max(struct({_gain()} AS gain, _place, _sum))"))
@@ -193,6 +185,10 @@ def _split_unchecked(sections: DataFrame, placed: DataFrame, key: list[str], cut
     )
 
 
+def _rows_of_sections(placed: DataFrame, sections: DataFrame, key: list[str], condition: str) -> DataFrame:
+    return interval_join(placed, sections, key, ("_place", "_place"), ("start", "stop"), condition)
+
+
 def _gain() -> str:
     """The fall in squared error from cutting the rows between ``start`` and ``stop`` at ``_place``."""
     step = "(try_divide(_sum - start_sum, _place - start) - try_divide(stop_sum - _sum, stop - _place))"

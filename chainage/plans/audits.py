@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 
 from chainage.errors import MissingPeriodError
 from chainage.functions.exact import from_ticks, ticks
-from chainage.functions.expressions import constant, named, sum_where
+from chainage.functions.expressions import constant, named, partition_by, sum_where
 from chainage.keys import LANE, LANE_START, PERIOD, ROUTE, SEGMENT_START, Period
 from chainage.operators.ordered import running_sums
 from chainage.operators.skew import skew_join
 from chainage.plans.inventory import merge_by_start
 from chainage.plans.network import is_active
+from chainage.plans.pavement import contained_ratings
 from chainage.plans.stations import in_decametres
 from chainage.session import materialize
 
@@ -35,7 +36,6 @@ def period_overview(surveys: Mapping[str, DataFrame]) -> DataFrame:
     return (
         rows.groupBy("survey", *PERIOD)
         .agg(*named(row_count="count(*)", route_count="count(DISTINCT linkid)", last_update="max(update_date)"))
-        .coalesce(1)
         .selectExpr(
             "survey",
             *PERIOD,
@@ -43,7 +43,7 @@ def period_overview(surveys: Mapping[str, DataFrame]) -> DataFrame:
             "row_count",
             "route_count",
             "last_update",
-            f"max(survey = 'road_inventory') OVER (PARTITION BY {', '.join(PERIOD)}) AS has_inventory",
+            f"max(survey = 'road_inventory') OVER ({partition_by(PERIOD)}) AS has_inventory",
         )
     )
 
@@ -72,7 +72,26 @@ def roughness_coverage(inventory: DataFrame, roughness: DataFrame) -> DataFrame:
             )
         )
         .select("*", *named(coverage="try_divide(matched_rows, lane_rows)"))
-        .select("*", *named(previous_coverage=f"lag(coverage) OVER (PARTITION BY linkid {_BY_PERIOD})"))
+        .select("*", *named(previous_coverage=_in_previous_period("coverage")))
+    )
+
+
+def pavement_coverage(inventory: DataFrame, pavement: DataFrame) -> DataFrame:
+    """Per period and route, how many pavement ratings reach the condition marts.
+
+    The rest straddle two segments, lie off the inventory, or are on a lane that it does not know.
+    """
+    rated = pavement.where("linkid IS NOT NULL AND pci IS NOT NULL").selectExpr(*ROUTE, "1L AS ratings")
+    placed = (
+        contained_ratings(inventory, pavement)
+        .groupBy(*LANE_START, "to_sta")
+        .agg(*named(placed_ratings="max(pci_count)"))
+    )
+    return (
+        rated.unionByName(placed, allowMissingColumns=True)
+        .groupBy(*ROUTE)
+        .agg(*named(ratings="sum(ratings)", placed_ratings=sum_where("placed_ratings")))
+        .select("*", *named(coverage="placed_ratings / ratings"))
     )
 
 
@@ -118,8 +137,7 @@ def inventory_changes(inventory: DataFrame) -> DataFrame:
     segments = located.groupBy(*SEGMENT_START).agg(*named({name: f"max({name})" for name in _TRACKED}))
 
     # Each period of a route is the new side of one comparison and the old side of the next.
-    earlier = {f"old_{part}": f"lag({name}) OVER (PARTITION BY linkid {_BY_PERIOD})" for part, name in
-               (("year", "survey_year"), ("semester", "semester"))}
+    earlier = {"old_year": _in_previous_period("survey_year"), "old_semester": _in_previous_period("semester")}
     comparison = ["new_year", "new_semester", "old_year", "old_semester"]
     sides = (
         located.select(*ROUTE)
@@ -182,3 +200,8 @@ def length_reconciliation(inventory: DataFrame, network: DataFrame, periods: Ite
         "official_length",
         "try_divide(surveyed_length, official_length) AS length_ratio",
     )
+
+
+def _in_previous_period(value: str) -> str:
+    """In a table with one row per period and route, ``value`` in the route's preceding row."""
+    return f"lag({value}) OVER (PARTITION BY linkid {_BY_PERIOD})"

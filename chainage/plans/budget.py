@@ -17,7 +17,6 @@ BUDGET_COLUMNS = [
     "x_endpoint",
     "y_endpoint",
 ]
-STRETCH = ["linkid", "budget_year", "from_sta", "to_sta"]
 
 _ABOVE_ALL_REVISIONS = 2**31
 

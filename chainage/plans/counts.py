@@ -19,7 +19,7 @@ from chainage.functions.clock import (
     minute_as_time,
 )
 from chainage.functions.codes import MOTORCYCLES, SLOW_VEHICLES, vehicle_columns
-from chainage.functions.expressions import added_up, constant, named
+from chainage.functions.expressions import added_up, constant, named, partition_by
 from chainage.keys import ROUTE_YEAR
 from chainage.sources.coefficients import Coefficients
 
@@ -81,7 +81,7 @@ def count_windows(slots: DataFrame, coefficients: Coefficients) -> DataFrame:
     each piece is summed once, and a window adds up the few pieces that it spans.
     """
     vehicles = vehicle_columns(slots.columns)
-    in_order = f"PARTITION BY {', '.join(ROUTE_YEAR)} ORDER BY {', '.join(SLOT_TIME)}"
+    in_order = f"{partition_by(ROUTE_YEAR)} ORDER BY {', '.join(SLOT_TIME)}"
     # Positions are scaled so that short and long windows both span the same distance.
     span = math.lcm(SHORT_WINDOW, LONG_WINDOW)
     step = f"IF({_IS_SHORT}, {span // SHORT_WINDOW}L, {span // LONG_WINDOW}L)"
@@ -111,7 +111,7 @@ def count_windows(slots: DataFrame, coefficients: Coefficients) -> DataFrame:
     )
 
     spanned = (
-        f"PARTITION BY {', '.join(ROUTE_YEAR)} ORDER BY piece RANGE BETWEEN CURRENT ROW AND {span - 1} FOLLOWING"
+        f"{partition_by(ROUTE_YEAR)} ORDER BY piece RANGE BETWEEN CURRENT ROW AND {span - 1} FOLLOWING"
     )
     windows = pieces.select(
         *ROUTE_YEAR,
@@ -186,7 +186,7 @@ def peak_hours(quarters: DataFrame) -> DataFrame:
     reach = HOUR_MINUTES - QUARTER_MINUTES
     days = f"explode(sequence(floor((minute - {reach}) / {DAY_MINUTES}), floor(minute / {DAY_MINUTES}))) AS day"
     hour = (
-        f"PARTITION BY {', '.join(ROUTE_YEAR)}, day, pmod(minute, {QUARTER_MINUTES})"
+        f"{partition_by(ROUTE_YEAR)}, day, pmod(minute, {QUARTER_MINUTES})"
         f" ORDER BY minute RANGE BETWEEN CURRENT ROW AND {reach} FOLLOWING"
     )
     hours = (

@@ -126,6 +126,28 @@ def without_copies(readings: DataFrame) -> DataFrame:
     )
 
 
+def design_deflections(points: DataFrame, deviations: float = 2.0) -> DataFrame:
+    """Per year and route, the deflection for which an overlay is designed, from corrected falling-weight points.
+
+    ``design_d0`` lies some standard ``deviations`` above the mean, so that it covers nearly all of the
+    route. Where ``variation`` is above about 0.3 the route is too uneven for a single design.
+    """
+    mean, spread = "mean(corr_fwd_d1)", "stddev_samp(corr_fwd_d1)"
+    return (
+        points.where("corr_fwd_d1 IS NOT NULL")
+        .groupBy(*ROUTE_YEAR)
+        .agg(
+            *named(
+                point_count="count(*)",
+                mean_d0=mean,
+                variation=f"try_divide({spread}, {mean})",
+                design_d0=f"{mean} + {float(deviations)}D * {spread}",
+                mean_curvature="mean(corr_d0_d200)",
+            )
+        )
+    )
+
+
 def temperature_ratio_tenths(temperature: str = "asphalt_temp") -> str:
     """Mean over measured temperature, in tenths with halves to even. Unknown counts as coldest."""
     ratio = f"try_divide({MEAN_PAVEMENT_TEMPERATURE}D, abs({temperature}))"

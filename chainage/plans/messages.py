@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from chainage.functions.clock import as_utc
 from chainage.functions.expressions import constant, first_match, named
 from chainage.keys import PERIOD, ROUTE
 from chainage.operators.skew import skew_join
@@ -34,10 +35,9 @@ WANTS_ALL_ROUTES = "(routes IS NULL OR size(routes) = 0)"
 
 _FIELDS = ("job_id", "routing_key", "year", "semester", "routes", "full_refresh", "emitted_at")
 
-# An ISO 8601 date-time. The groups are the local time and the offset's sign, hours and minutes.
-_DATE_TIME = (
-    r"r'\A(\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?)(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?\z'"
-)
+# The two parts of an ISO 8601 date-time.
+_LOCAL_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?"
+_OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
 
 
 def validate(deliveries: DataFrame) -> DataFrame:
@@ -47,7 +47,8 @@ def validate(deliveries: DataFrame) -> DataFrame:
     ``full_refresh`` and ``emitted_at`` (in UTC). ``job_id`` is salvaged from rejected ones too,
     so that the sender can be told. No body, however broken, raises an error.
     """
-    typed = _with_fields(deliveries, _strict_json_object("body", _FIELDS), "_json")
+    parsed = _with_fields(deliveries, _strict_json_object("body", _FIELDS), "_json")
+    typed = parsed.select("*", *named(_emitted=_as("_json.emitted_at", "STRING")))
     fields = {
         "is_object": "_json IS NOT NULL",
         "job_id": _as("_json.job_id", "STRING"),
@@ -57,7 +58,7 @@ def validate(deliveries: DataFrame) -> DataFrame:
         "routes": "try_cast(_json.routes AS ARRAY<STRING>)",
         "routes_type": "coalesce(schema_of_variant(_json.routes), 'VOID')",
         "full_refresh": f"IF(_json.full_refresh IS NULL, false, {_as('_json.full_refresh', 'BOOLEAN')})",
-        "emitted_at": _utc_time(_as("_json.emitted_at", "STRING")),
+        "emitted_at": _utc_time("_emitted"),
     }
     packed = ", ".join(f"{value} AS {name}" for name, value in fields.items())
     read = _with_fields(typed, f"struct({packed})", "_body")
@@ -79,7 +80,9 @@ def validate(deliveries: DataFrame) -> DataFrame:
         (f"coalesce(routing_key, '') NOT IN {ROUTING_KEYS}", "unknown_routing_key", "nothing serves this routing key"),
         ("routing_key <> _body.routing_key", invalid, "the body names another routing key than the envelope"),
     ]
-    fault = first_match((test, f"struct('{reason}' AS reason, '{detail}' AS detail)") for test, reason, detail in faults)
+    fault = first_match(
+        (test, f"struct('{reason}' AS reason, '{detail}' AS detail)") for test, reason, detail in faults
+    )
     request = {"survey_year": "year", **{name: name for name in ("semester", "routes", "full_refresh", "emitted_at")}}
     return read.select("*", *named(_fault=fault)).select(
         *deliveries.columns,
@@ -225,6 +228,13 @@ def _digits(text: str) -> str:
 
 
 def _utc_time(text: str) -> str:
-    local, sign, hours, minutes = (f"regexp_extract({text}, {_DATE_TIME}, {group})" for group in range(1, 5))
-    offset = f"IF({sign} = '-', -1, 1) * (int('0' || {hours}) * 60 + int('0' || {minutes}))"
-    return f"try_cast(replace({local}, ',', '.') AS TIMESTAMP_NTZ) - {offset} * INTERVAL 1 MINUTE"
+    """An ISO 8601 date-time in UTC, which is also what one without an offset means; else null."""
+    zoned = first_match(
+        [
+            (rf"{text} RLIKE r'\A{_LOCAL_TIME}(?:{_OFFSET})\z'", text),
+            (rf"{text} RLIKE r'\A{_LOCAL_TIME}\z'", f"{text} || 'Z'"),
+        ]
+    )
+    # Spark's cast needs the seconds before an offset, and a decimal point rather than a comma.
+    complete = rf"replace(regexp_replace({zoned}, r'\A(.{{16}})(?!:)', '$1:00'), ',', '.')"
+    return as_utc(f"try_cast({complete} AS TIMESTAMP)")

@@ -2,18 +2,18 @@
 
 from pyspark.sql import DataFrame
 
-from chainage.functions.exact import from_ticks, ticks
+from chainage.functions.exact import from_ticks, shared_ticks, ticks
 from chainage.functions.expressions import named
 from chainage.keys import LANE, ROUTE, SEGMENT, STATIONS_PER_KM
 from chainage.operators.intervals import interval_join
 
 
-def rated_intervals(inventory: DataFrame, pavement: DataFrame) -> DataFrame:
-    """One row per rated interval that lies within an inventory row of its lane, lanes merged.
+def contained_ratings(inventory: DataFrame, pavement: DataFrame) -> DataFrame:
+    """Pair each rated lane interval with the inventory intervals of that lane which contain it.
 
-    ``pci_count``, ``pci_total`` and ``pci_max`` (in ticks) run over all pairs of a rating and an
-    inventory row around it. A rating that straddles two segments finds neither and drops out.
-    Stations are compared as they are given.
+    Repeats are merged first: ``lane_rows`` counts the inventory's, and ``pci_count``, ``pci_total``
+    and ``pci_max`` (in ticks) sum up the ratings. A rating that straddles two segments finds neither
+    and drops out. Stations are compared as they are given.
     """
     lanes = (
         inventory.where("surf_type IS NOT NULL")
@@ -32,7 +32,7 @@ def rated_intervals(inventory: DataFrame, pavement: DataFrame) -> DataFrame:
             )
         )
     )
-    pairs = interval_join(
+    return interval_join(
         ratings,
         lanes,
         LANE,
@@ -40,6 +40,11 @@ def rated_intervals(inventory: DataFrame, pavement: DataFrame) -> DataFrame:
         ("lane_from", "lane_to"),
         "from_sta >= lane_from AND to_sta <= lane_to",
     )
+
+
+def rated_intervals(inventory: DataFrame, pavement: DataFrame) -> DataFrame:
+    """Merge the lanes of ``contained_ratings``, with the count, total and maximum over all their pairs."""
+    pairs = contained_ratings(inventory, pavement)
     return pairs.groupBy(*SEGMENT).agg(
         *named(
             surf_type="max(surf_type)",
@@ -62,7 +67,7 @@ def overlay_ratings(inventory: DataFrame, pavement: DataFrame) -> DataFrame:
         .groupBy(*ROUTE, *named(rated_from="from_sta", rated_to="to_sta"))
         .agg(*named(pci_count="count(*)", pci_total=f"sum({ticks('pci')})", pci_min="min(pci)"))
     )
-    shared = f"{ticks('least(to_sta, rated_to)')} - {ticks('greatest(from_sta, rated_from)')}"
+    shared = shared_ticks(("from_sta", "to_sta"), ("rated_from", "rated_to"))
     pairs = interval_join(
         segments,
         ratings,

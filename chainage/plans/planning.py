@@ -7,15 +7,14 @@ second semester alone, in which the whole network is surveyed.
 from pyspark.sql import DataFrame
 
 from chainage.functions.codes import province
-from chainage.functions.exact import from_ticks, ticks
-from chainage.functions.expressions import named, sum_where
+from chainage.functions.exact import from_ticks, shared_ticks, ticks
+from chainage.functions.expressions import named, partition_by, sum_where
 from chainage.functions.grades import GRADES, UNSTABLE_GRADES
 from chainage.keys import PERIOD, ROUTE, ROUTE_YEAR, SEGMENT, STATIONS_PER_KM
 from chainage.operators.intervals import interval_join
-from chainage.operators.ordered import label_islands, running_sums
+from chainage.operators.ordered import label_islands
 from chainage.operators.ranking import first_per_group, top_per_group
 from chainage.operators.sections import Cutting, cut_into_sections
-from chainage.plans.budget import STRETCH
 from chainage.session import materialize
 
 MAIN_SEMESTER = 2
@@ -31,7 +30,7 @@ SECTION_PIECE = 250_000
 def in_other_year(value: str, years: int) -> str:
     """A main-survey segment's ``value`` exactly ``years`` later, or earlier if negative; else null."""
     edge = f"{abs(years)} {'FOLLOWING' if years > 0 else 'PRECEDING'}"
-    return f"max({value}) OVER (PARTITION BY {', '.join(PLACE)} ORDER BY survey_year RANGE BETWEEN {edge} AND {edge})"
+    return f"max({value}) OVER ({partition_by(PLACE)} ORDER BY survey_year RANGE BETWEEN {edge} AND {edge})"
 
 
 def grade_transitions(segments: DataFrame) -> DataFrame:
@@ -42,7 +41,7 @@ def grade_transitions(segments: DataFrame) -> DataFrame:
         .where("from_grade IS NOT NULL AND grade IS NOT NULL")
         .groupBy("survey_year", *named(prov_id=province()), "from_grade", *named(to_grade="grade"))
         .agg(*named(segment_count="count(*)", length_km=from_ticks(sum_where(ticks("segment_length")))))
-        .selectExpr("*", f"segment_count / sum(segment_count) OVER (PARTITION BY {', '.join(origin)}) AS move_share")
+        .selectExpr("*", f"segment_count / sum(segment_count) OVER ({partition_by(origin)}) AS move_share")
     )
 
 
@@ -129,10 +128,7 @@ def homogeneous_sections(
 
 def overlay_deflections(segments: DataFrame, deflections: DataFrame) -> DataFrame:
     """Sum up the corrected falling-weight points on each segment, to tell weak roads from merely rough ones."""
-    points = (
-        deflections.where("corr_fwd_d1 IS NOT NULL")
-        .select(*ROUTE_YEAR, "sta", "corr_fwd_d1", "corr_d0_d200")
-    )
+    points = deflections.select(*ROUTE_YEAR, "sta", "corr_fwd_d1", "corr_d0_d200").dropna(subset="corr_fwd_d1")
     placed = interval_join(
         segments.where(IN_MAIN_SURVEY),
         points,
@@ -154,37 +150,28 @@ def overlay_deflections(segments: DataFrame, deflections: DataFrame) -> DataFram
 def overlay_budget(segments: DataFrame, stretches: DataFrame) -> DataFrame:
     """The measured length and mean roughness of each budgeted stretch, before and after its budget year.
 
-    Stretches can be long and lie on top of each other, so they are not paired with their segments.
-    Running sums along the route give the total measured up to any station, and a stretch is the
-    difference between its two ends. The sums are whole numbers, so nothing is lost in that difference.
+    A segment weighs as much as the length that it shares with the stretch.
     """
-    iri_unit = 10**13
-    iri = f"CAST(iri * {iri_unit} AS DECIMAL(22, 0))"
-    start, end = ticks("from_sta"), ticks("to_sta")
-    edges = segments.where(f"{IN_MAIN_SURVEY} AND from_sta < to_sta").selectExpr(
-        *ROUTE_YEAR, f"stack(2, {start}, 1, {iri}, {end}, -1, -{iri}) AS (sta, step, iri_step)"
-    )
-    ends = stretches.selectExpr("*", "explode(array(budget_year - 1, budget_year)) AS survey_year").selectExpr(
-        "*", f"stack(2, {start}, false, {end}, true) AS (sta, is_end)"
+    years = {"before": "budget_year - 1", "after": "budget_year"}
+    surveyed = segments.where(f"{IN_MAIN_SURVEY} AND from_sta < to_sta").selectExpr(
+        *ROUTE_YEAR, "from_sta AS segment_from", "to_sta AS segment_to", "iri"
     )
-    sums = running_sums(
-        materialize(edges.unionByName(ends, allowMissingColumns=True)),
+    pairs = interval_join(
+        stretches.selectExpr("*", f"explode(array({', '.join(years.values())})) AS survey_year"),
+        surveyed,
         ROUTE_YEAR,
-        [from_ticks("sta")],
-        {"depth": "step", "length_base": "step * sta", "iri_depth": "iri_step", "iri_base": "iri_step * sta"},
-    )
-    up_to_end = sums.where("is_end IS NOT NULL").select(
-        "*", *named(length="depth * sta - length_base", weighted="iri_depth * sta - iri_base")
-    )
+        ("from_sta", "to_sta"),
+        ("segment_from", "segment_to"),
+        "segment_from < to_sta AND from_sta < segment_to",
+    ).select("*", *named(shared=shared_ticks(("from_sta", "to_sta"), ("segment_from", "segment_to"))))
 
     measured, means = {}, {}
-    for name, year in (("before", "budget_year - 1"), ("after", "budget_year")):
-        length, weighted = (
-            sum_where(f"IF(is_end, {total}, -{total})", f"survey_year = {year}") for total in ("length", "weighted")
-        )
-        measured[f"km_{name}"] = f"{from_ticks(length)} / {STATIONS_PER_KM}"
-        means[f"iri_{name}"] = f"try_divide(double({weighted}), {length}) / {iri_unit}"
-    return up_to_end.groupBy(*STRETCH, "line_count").agg(*named({**measured, **means}))
+    for name, year in years.items():
+        weight = sum_where("shared", f"survey_year = {year}")
+        measured[f"km_{name}"] = f"{from_ticks(weight)} / {STATIONS_PER_KM}"
+        means[f"iri_{name}"] = f"try_divide({sum_where('shared * iri', f'survey_year = {year}')}, {weight})"
+    unmeasured_too = pairs.unionByName(stretches, allowMissingColumns=True)
+    return unmeasured_too.groupBy(*stretches.columns).agg(*named({**measured, **means}))
 
 
 def maintenance_priorities(condition: DataFrame, daily: DataFrame, per_province: int = 5) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from chainage.functions.exact import mean_from_ticks, ticks
 from chainage.functions.expressions import named
 from chainage.functions.grades import IRI_GRADING, Grading
-from chainage.keys import LANE_START, SEGMENT
+from chainage.keys import LANE_START, SEGMENT, period_last
 from chainage.plans.stations import in_decametres
 
 # The measured roughness index, and the one that the budget programme uses.
@@ -49,14 +49,16 @@ def measured_lanes(
             for grade, band in bands.by_grade.items():
                 reading |= {f"{index}_{prefix}_{grade}": f"count_if({band.holds(index)})" for index in indexes}
 
-    lanes = inventory.groupBy(*LANE_START, "to_sta").agg(*named(lane))
+    key = period_last(LANE_START)
+    lanes = inventory.groupBy(*key, "to_sta").agg(*named(lane))
     readings = (
         roughness.where("iri IS NOT NULL")
-        .select(*LANE_START, *named({index: ticks(index) for index in indexes}))
-        .groupBy(*LANE_START)
+        .select(*key, *named({index: ticks(index) for index in indexes}))
+        .groupBy(*key)
         .agg(*named(reading))
     )
-    return lanes.join(readings.hint("merge"), LANE_START)
+    # Surveys compress so well that Spark, going by file size, would broadcast millions of readings.
+    return lanes.join(readings.hint("merge"), key)
 
 
 def merge_lanes(lanes: DataFrame, indexes: Sequence[str] = ("iri",)) -> DataFrame:

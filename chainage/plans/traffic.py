@@ -6,7 +6,7 @@ combined with the daily traffic that carries the same ``survey_year``.
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 
@@ -20,10 +20,12 @@ from chainage.functions.codes import (
 )
 from chainage.functions.exact import TICKS_PER_UNIT, from_ticks, mean_from_ticks, ticks
 from chainage.functions.expressions import added_up, constant, first_match, is_finite, named
-from chainage.keys import ROUTE, ROUTE_YEAR, SEGMENT, SEGMENT_START, Period, in_periods
+from chainage.keys import ROUTE, ROUTE_YEAR, SEGMENT, Period, in_periods
+from chainage.operators.scope import Scope
 from chainage.operators.skew import skew_join
 from chainage.plans import counts as counting
 from chainage.plans.inventory import merge_by_start
+from chainage.session import materialize
 from chainage.sources.coefficients import Coefficients, read_damage_factors
 from chainage.sources.periods import FIRST_INVENTORY_YEAR
 
@@ -48,10 +50,8 @@ SLOW_TRAFFIC_UP_TO = 2300
 BASE_SHOULDER_WIDTH = 0.5
 CAPACITY_TERMS = ["base", "w1", "w2", "w3", "f1", "f2", "f3", "f4", "f5", "f6"]
 
-# All that capacity needs of a route's daily traffic.
-CAPACITY_INPUTS = [*ROUTE_YEAR, SLOW_VEHICLES]
-
 _ROAD_CLASS = "road_group || '/' || terrain"
+_RATIO = "try_divide(volume, capacity) AS vcr"
 
 
 @dataclass(frozen=True)
@@ -79,6 +79,20 @@ def daily_traffic(counts: DataFrame, posts: DataFrame, rules: TrafficRules) -> D
     return counting.with_traffic_totals(daily, rules.damage_factors, rules.growth_factor)
 
 
+def post_inflation(counts: DataFrame, posts: DataFrame, rules: TrafficRules) -> DataFrame:
+    """The counted routes with several entries in the register of posts, and their ``aadt`` both ways.
+
+    The official figure takes the traffic once per entry, so a repeated entry silently doubles it.
+    """
+    official, counted = (
+        daily_traffic(counts, posts, replace(rules, once_per_route=once)).selectExpr(*ROUTE_YEAR, f"aadt AS {name}")
+        for name, once in (("official_aadt", False), ("counted_aadt", True))
+    )
+    crowded = counting.route_posts(posts).where("post_count > 1")
+    both = official.join(counted, ROUTE_YEAR).join(crowded, "linkid")
+    return both.select(*ROUTE_YEAR, "post_count", "official_aadt", "counted_aadt")
+
+
 def route_profiles(inventory: DataFrame, missing_as_zero: bool = True) -> DataFrame:
     """Reduce each route to its dominant terrain, its dominant lane layout and a typical width.
 
@@ -86,10 +100,10 @@ def route_profiles(inventory: DataFrame, missing_as_zero: bool = True) -> DataFr
     over lanes, ties to the higher code. Width is the mean over terrains of their mean width.
     """
     lanes = inventory.where("linkid IS NOT NULL")
-    digits = [f"max({terrain_digit(code, '0' if missing_as_zero else 'NULL')})" for code in TERRAINS]
+    terrain = _hillier([f"max({terrain_digit(code)})" for code in TERRAINS], missing_as_zero)
     terrains = (
         lanes.groupBy(*SEGMENT)
-        .agg(*named(width=f"sum({ticks('lane_width')})", terrain=_hillier(*digits)))
+        .agg(*named(width=f"sum({ticks('lane_width')})", terrain=terrain))
         .groupBy(*ROUTE, "terrain")
         .agg(*named(segments="count(terrain)", width=mean_from_ticks("sum(width)", "count(width)")))
     )
@@ -114,7 +128,7 @@ def band_loads(daily: DataFrame, inventory: DataFrame, rules: TrafficRules) -> D
 
     A flow band gives the share of daily light and heavy traffic in some hour. The equivalents are
     read off the curve for the route's layout and terrain at that flow: linear between knots and
-    level beyond the ends. The columns of ``daily`` are passed on.
+    level beyond the ends.
     """
     bands = constant(rules.coefficients.entries("flow_band"), "array<struct<band int, hda_lv double, hda_hv double>>")
     flow = f"({' + '.join(LIGHT_VEHICLES)}) * hda_lv + ({' + '.join(HEAVY_VEHICLES)}) * hda_hv"
@@ -143,21 +157,20 @@ def band_loads(daily: DataFrame, inventory: DataFrame, rules: TrafficRules) -> D
     equivalents["pce_01"] += f" * {MOTORCYCLE_WIDTH_FACTOR}"
     load = " + ".join(f"{vehicles} * {share} * {name}" for name, (vehicles, share) in EQUIVALENTS.items())
     return bracketed.select("*", *named(equivalents)).select(
-        *ROUTE, *_payload(daily), "band", "flow", *equivalents, *named(pceh=load)
+        *_result_key(daily), "band", "flow", *equivalents, *named(pceh=load)
     )
 
 
 def peak_volume(daily: DataFrame, inventory: DataFrame, rules: TrafficRules) -> DataFrame:
-    """``daily`` for each inventory period of its route, with ``volume``: the highest load of any band."""
-    loads = band_loads(daily, inventory, rules)
-    return loads.groupBy(*ROUTE, *_payload(daily)).agg(*named(volume="max(pceh)"))
+    """Per period and counted route, ``volume``: the highest load of any flow band."""
+    return band_loads(daily, inventory, rules).groupBy(*_result_key(daily)).agg(*named(volume="max(pceh)"))
 
 
-def segment_capacity(routes: DataFrame, inventory: DataFrame, rules: TrafficRules) -> DataFrame:
-    """Every segment of ``routes``, which hold daily traffic, with its cross-section and ``capacity``.
+def segment_capacity(daily: DataFrame, inventory: DataFrame, rules: TrafficRules) -> DataFrame:
+    """Every segment of a counted route, with its cross-section and its hourly ``capacity``.
 
     A base capacity for the layout and terrain is adjusted for carriageway width, and for the side
-    friction that slow traffic causes and shoulders relieve. The columns of ``routes`` are passed on.
+    friction that slow traffic causes and shoulders relieve.
     """
     terms = {
         f"{group}/{terrain}": entry
@@ -173,47 +186,55 @@ def segment_capacity(routes: DataFrame, inventory: DataFrame, rules: TrafficRule
         f"_t.base * (_t.w1 + _t.w2 * {width} + _t.w3 * {width} * {width}) * {DIRECTION_FACTOR}D"
         f" * IF({is_finite('_friction')}, _t.f1 - least(_friction, 0), NULL)"
     )
-    on = [name for name in ROUTE if name in routes.columns]
     sections = _cross_sections(inventory, rules.missing_as_zero)
     return (
-        skew_join(sections, routes, on, spread_by=["from_sta"], sized_by=inventory)
+        skew_join(sections, daily, ROUTE_YEAR, spread_by=["from_sta"], sized_by=inventory)
         .withColumn("_terms", constant(terms, f"map<string, {_struct_of_doubles(CAPACITY_TERMS)}>"))
         .select("*", *named(_t=f"_terms[{_ROAD_CLASS}]"))
         .select("*", *named(_friction=friction))
         .select(
-            *SEGMENT_START,
+            *_result_key(daily),
+            "from_sta",
             "segment_length",
             *named(lane_width=_as_decimal("_width"), shoulder_width=_as_decimal("_shoulders")),
             "terrain",
             "road_group",
             *named(capacity=capacity),
-            *_payload(routes),
         )
     )
 
 
-def route_capacity(routes: DataFrame, inventory: DataFrame, rules: TrafficRules) -> DataFrame:
-    """``routes`` per period with their length-weighted ``capacity``.
+def route_capacity(daily: DataFrame, inventory: DataFrame, rules: TrafficRules) -> DataFrame:
+    """Per period and counted route, the length-weighted ``capacity``.
 
     Segments whose capacity is unknown stay in the length, and so pull the mean down.
     """
     length = ticks("segment_length")
     return (
-        segment_capacity(routes, inventory, rules)
-        .groupBy(*ROUTE, *_payload(routes))
+        segment_capacity(daily, inventory, rules)
+        .groupBy(*_result_key(daily))
         .agg(*named(capacity=f"try_divide(sum(capacity * {length}), sum({length}))"))
     )
 
 
-def with_ratio(rows: DataFrame) -> DataFrame:
-    """Add ``vcr``, volume over capacity. Near 1, traffic stops flowing."""
-    return rows.select("*", *named(vcr="try_divide(volume, capacity)"))
-
-
 def volume_to_capacity(daily: DataFrame, inventory: DataFrame, rules: TrafficRules) -> DataFrame:
     """The whole result per period and counted route: ``vcr``, ``volume``, ``capacity`` and ``daily``."""
-    routes = with_ratio(route_capacity(peak_volume(daily, inventory, rules), inventory, rules))
-    return routes.select(*ROUTE, "vcr", "volume", "capacity", *_payload(daily))
+    daily, inventory = counted_routes(daily, inventory)
+    key = _result_key(daily)
+    return (
+        peak_volume(daily, inventory, rules)
+        .join(route_capacity(daily, inventory, rules), key)
+        .join(daily, [name for name in key if name in daily.columns])
+        .selectExpr(*key, _RATIO, "volume", "capacity", *(name for name in daily.columns if name not in key))
+    )
+
+
+def segment_ratios(daily: DataFrame, inventory: DataFrame, rules: TrafficRules) -> DataFrame:
+    """``segment_capacity`` with ``vcr``: the route's volume over the segment's own capacity."""
+    daily, inventory = counted_routes(daily, inventory)
+    segments, volume = segment_capacity(daily, inventory, rules), peak_volume(daily, inventory, rules)
+    loaded = skew_join(segments, volume, ROUTE, spread_by=["from_sta"], sized_by=inventory)
+    return loaded.selectExpr(*segments.columns, _RATIO)
 
 
 def volume_to_latest_capacity(
@@ -224,36 +245,42 @@ def volume_to_latest_capacity(
     ``inventory_year`` and ``inventory_semester`` name that period; ``in_year`` says whether it is current.
     """
     newest = {period.year: period for period in sorted(periods) if period.year >= FIRST_INVENTORY_YEAR}
-    chosen = first_match(((f"survey_year >= {year}", year) for year in reversed(newest)), "int(NULL)")
-    moved = daily.select(*named(survey_year=chosen, count_year="survey_year"), "linkid", *_payload(daily))
-    return volume_to_capacity(moved, inventory.where(in_periods(newest.values())), rules).select(
-        *named(
-            survey_year="count_year",
-            linkid="linkid",
-            inventory_year="survey_year",
-            inventory_semester="semester",
-            in_year="count_year = survey_year",
-        ),
-        "vcr",
-        "volume",
-        "capacity",
-        *_payload(daily),
+    chosen = first_match(((f"count_year >= {year}", year) for year in reversed(newest)), "int(NULL)")
+    moved = daily.withColumnRenamed("survey_year", "count_year").select("*", *named(survey_year=chosen))
+    ratios = volume_to_capacity(moved, inventory.where(in_periods(newest.values())), rules)
+    return ratios.selectExpr(
+        "count_year AS survey_year",
+        "linkid",
+        "survey_year AS inventory_year",
+        "semester AS inventory_semester",
+        "count_year = survey_year AS in_year",
+        *ratios.drop(*_result_key(moved)).columns,
     )
 
 
+def counted_routes(daily: DataFrame, inventory: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``daily`` computed once, and ``inventory`` without the many routes that were not counted.
+
+    The second part only saves work, so it is skipped if the counted routes are too many to broadcast.
+    """
+    daily = materialize(daily)
+    counted = Scope(routes=daily)
+    return daily, counted.select(inventory) if counted.can_broadcast else inventory
+
+
 def _cross_sections(inventory: DataFrame, missing_as_zero: bool) -> DataFrame:
     """Per segment, the total width of its lanes and of its shoulders in ticks, its terrain and layout."""
     if missing_as_zero:
         digits = [f"max({terrain_digit(code)})" for code in TERRAINS]
         shoulders = f"sum({added_up(ticks(name) for name in SHOULDERS)})"
     else:
-        digits = [terrain_digit(f"max({code})", "NULL") for code in TERRAINS]
+        digits = [terrain_digit(f"max({code})") for code in TERRAINS]
         shoulders = " + ".join(f"sum({ticks(name)})" for name in SHOULDERS)
     return merge_by_start(
         inventory,
         _width=f"sum({ticks('lane_width')})",
         _shoulders=shoulders,
-        terrain=_hillier(*digits),
+        terrain=_hillier(digits, missing_as_zero),
         road_group=road_group("max(road_type)"),
     )
 
@@ -267,13 +294,15 @@ def _curves(coefficients: Coefficients) -> Column:
     return constant(curves, f"map<string, array<{_struct_of_doubles(['flow', *EQUIVALENTS])}>>")
 
 
-def _payload(routes: DataFrame) -> list[str]:
-    return [name for name in routes.columns if name not in ROUTE]
+def _result_key(daily: DataFrame) -> list[str]:
+    """Period and route, and the ``count_year`` if that may differ from the inventory's year."""
+    return [*ROUTE, "count_year"] if "count_year" in daily.columns else ROUTE
 
 
-def _hillier(left: str, right: str) -> str:
-    """The higher of two terrain digits, unknown if either is."""
-    return f"CASE WHEN {left} >= {right} THEN {left} WHEN {left} < {right} THEN {right} END"
+def _hillier(digits: list[str], missing_as_zero: bool) -> str:
+    """The higher of the two sides' terrain digits."""
+    sides = ", ".join(f"coalesce({digit}, -1)" for digit in digits)
+    return f"greatest({sides}, 0)" if missing_as_zero else f"IF(least({sides}) < 0, NULL, greatest({sides}))"
 
 
 def _excess(value: str, limit: object) -> str:

@@ -26,6 +26,12 @@ def roughness_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.roughness_coverage(data.table("road_inventory"), data.table("roughness"))
 
 
+def pavement_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each route's pavement ratings find an inventory segment, so that lost ratings show."""
+    data = SurveyData(spark, data_dir)
+    return audits.pavement_coverage(data.table("road_inventory"), data.table("pavement_condition"))
+
+
 def inventory_gaps_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of each lane that the inventory misses or covers more than once."""
     return audits.gaps_and_overlaps(SurveyData(spark, data_dir).table("road_inventory"))

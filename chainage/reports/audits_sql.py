@@ -48,6 +48,20 @@ FROM (
 )
 """
 
+PAVEMENT_COVERAGE_AUDIT_SQL = """
+SELECT survey_year, semester, linkid, count(*) AS ratings, count(*) FILTER (is_placed) AS placed_ratings,
+       avg(is_placed::INT) AS coverage
+FROM (
+    SELECT *, EXISTS (
+        FROM road_inventory i
+        WHERE i.survey_year = p.survey_year AND i.semester = p.semester AND i.linkid = p.linkid
+          AND i.lane_code = p.lane_code AND i.from_sta <= p.from_sta AND p.to_sta <= i.to_sta
+          AND i.surf_type IS NOT NULL
+    ) AS is_placed
+    FROM pavement_condition p WHERE linkid IS NOT NULL AND pci IS NOT NULL
+) GROUP BY ALL
+"""
+
 INVENTORY_GAPS_OVERLAPS_SQL = """
 WITH steps AS (
     SELECT survey_year, semester, linkid, lane_code, sta, sum(step) AS step

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainage.jobs.deflection import deflection_table, refresh_deflections
+from chainage.jobs.deflection import calculate_deflections, deflection_table, refresh_deflections
 from chainage.keys import ROUTE_YEAR
 from chainage.plans import deflection
 from chainage.sinks.warehouse import Warehouse
@@ -48,6 +48,11 @@ def deflection_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.select("objectid", "instrument", *ROUTE_YEAR, "sta", "copies", "last_update")
 
 
+def deflection_route_design(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's design deflection, and whether the route is even enough for one overlay."""
+    return deflection.design_deflections(calculate_deflections(SurveyData(spark, data_dir), "FWD"))
+
+
 def _stored(spark: SparkSession, data_dir: str, instrument: str, results: list[str]) -> DataFrame:
     warehouse = Warehouse.for_one_run(spark, "deflection")
     refresh_deflections(SurveyData(spark, data_dir), warehouse, instrument)

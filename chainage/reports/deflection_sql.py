@@ -2,9 +2,8 @@
 
 _MEASURED = "asphalt_temp surf_thickness force_kn fwd_d1 fwd_d2 load_kg lwd_d0 lwd_d1 bb_d1 bb_d2 bb_d3".split()
 
-_READINGS = f"""
-SELECT * REPLACE ({", ".join(f"nullif({name}, 'NaN') AS {name}" for name in _MEASURED)}) FROM deflection_readings
-"""
+_WITHOUT_NAN = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in _MEASURED)
+_READINGS = f"SELECT * REPLACE ({_WITHOUT_NAN}) FROM deflection_readings"
 
 _PLACED = f"""
 SELECT *, coalesce(least(round_even(41 / nullif(abs(asphalt_temp), 0) * 10, 0), 18), 18) AS tenths,
@@ -76,3 +75,10 @@ SELECT min(objectid) AS objectid, instrument, survey_year, linkid, sta, count(*)
 FROM ({_READINGS})
 GROUP BY instrument, survey_year, linkid, sta, survey_direc, drop_id, {", ".join(_MEASURED)}
 """
+
+DEFLECTION_ROUTE_DESIGN_SQL = f"""
+SELECT survey_year, linkid, count(*) AS point_count, avg(corr_fwd_d1) AS mean_d0,
+       stddev_samp(corr_fwd_d1) / nullif(mean_d0, 0) AS variation,
+       mean_d0 + 2 * stddev_samp(corr_fwd_d1) AS design_d0, avg(corr_d0_d200) AS mean_curvature
+FROM ({DEFLECTION_FWD_SQL}) WHERE corr_fwd_d1 IS NOT NULL GROUP BY survey_year, linkid
+"""

@@ -33,38 +33,38 @@ def stream_refresh_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected or finally failed delivery, with all that is needed to inspect and resend it."""
-    return _caught_up(spark, data_dir, DeadLetters, "refresh_messages")
+    return _caught_up(spark, data_dir, DeadLetters)
 
 
 def stream_trigger_coalescing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of messages about one survey and period, merged into single requests."""
-    return _caught_up(spark, data_dir, MergedRequests, "refresh_messages")
+    return _caught_up(spark, data_dir, MergedRequests)
 
 
 def stream_job_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of every refresh job across its retries and redeliveries."""
-    return _caught_up(spark, data_dir, JobStatus, "refresh_messages")
+    return _caught_up(spark, data_dir, JobStatus)
 
 
 def stream_trigger_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long messages took from emission to delivery, per day and kind of survey."""
-    return _caught_up(spark, data_dir, DeliveryLag, "refresh_messages")
+    return _caught_up(spark, data_dir, DeliveryLag)
 
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly light and heavy traffic per route, with repeated uploads counted once."""
-    return _caught_up(spark, data_dir, HourlyTraffic, "traffic_counts")
+    return _caught_up(spark, data_dir, HourlyTraffic)
 
 
 def stream_count_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counting campaigns on each route, and how complete they are."""
-    return _caught_up(spark, data_dir, CountSessions, "traffic_counts")
+    return _caught_up(spark, data_dir, CountSessions)
 
 
 def stream_latest_roughness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest roughness reading of every lane segment."""
-    return _caught_up(spark, data_dir, LatestRoughness, "roughness")
+    return _caught_up(spark, data_dir, LatestRoughness)
 
 
-def _caught_up(spark: SparkSession, data_dir: str, job: type[StreamJob], source: str) -> DataFrame:
-    return job(Warehouse.for_one_run(spark, job.name)).catch_up(SurveyData(spark, data_dir).stream(source))
+def _caught_up(spark: SparkSession, data_dir: str, job: type[StreamJob]) -> DataFrame:
+    return job(Warehouse.for_one_run(spark, job.name)).catch_up(SurveyData(spark, data_dir).stream(job.source))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chainage.jobs.traffic import TrafficJob, traffic_table
-from chainage.keys import ROUTE, ROUTE_YEAR, SEGMENT_START
+from chainage.keys import ROUTE_YEAR
 from chainage.plans import counts, traffic
 from chainage.sinks.warehouse import Warehouse
 from chainage.sources.catalog import SurveyData
@@ -27,6 +27,13 @@ def traffic_aadt(spark: SparkSession, data_dir: str) -> DataFrame:
     return _job(spark, data_dir).daily()
 
 
+def count_post_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes whose official daily traffic is multiplied by extra entries in the register of counting posts."""
+    data = SurveyData(spark, data_dir)
+    rules = traffic.TrafficRules(data.coefficients())
+    return traffic.post_inflation(data.table_as_found("traffic_counts"), data.table("count_posts"), rules)
+
+
 def route_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dominant terrain, dominant layout and typical width that the traffic formulas use for each route."""
     return traffic.route_profiles(SurveyData(spark, data_dir).table("road_inventory"))
@@ -34,26 +41,22 @@ def route_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def band_flow_pce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly flow, interpolated car equivalents and load of every counted route in every flow band."""
-    loads = traffic.band_loads(*_job(spark, data_dir).inputs())
-    return loads.select(*ROUTE, "band", "flow", *traffic.EQUIVALENTS, "pceh")
+    return traffic.band_loads(*_job(spark, data_dir).inputs())
 
 
 def traffic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peak hourly traffic of each counted route, in passenger-car equivalents."""
-    return _job(spark, data_dir).volume().select(*ROUTE, "volume")
+    return _job(spark, data_dir).volume()
 
 
 def traffic_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length-weighted hourly capacity of each counted route."""
-    return _job(spark, data_dir).capacity().select(*ROUTE, "capacity")
+    return _job(spark, data_dir).capacity()
 
 
 def segment_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly capacity of every segment of a counted route, which shows bottlenecks that the mean hides."""
-    daily, inventory, rules = _job(spark, data_dir).inputs()
-    segments = traffic.segment_capacity(traffic.peak_volume(daily, inventory, rules), inventory, rules)
-    section = ["segment_length", "lane_width", "shoulder_width", "terrain", "road_group"]
-    return traffic.with_ratio(segments).select(*SEGMENT_START, *section, "capacity", "vcr")
+    return traffic.segment_ratios(*_job(spark, data_dir).inputs())
 
 
 def traffic_vcr(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,10 @@ FROM traffic_counts
 WHERE linkid IS NOT NULL AND survey_date IS NOT NULL AND survey_hours IS NOT NULL AND survey_minute IS NOT NULL
 """
 
+_POSTS = "SELECT concat(noprop, ruas, replace(sffx, ' ', '')) AS linkid, trafpost FROM count_posts"
+
 COUNT_SLOTS_SQL = f"""
-WITH posts AS (SELECT concat(noprop, ruas, replace(sffx, ' ', '')) AS linkid, trafpost FROM count_posts),
+WITH posts AS ({_POSTS}),
 classes AS (
     SELECT DISTINCT ON (linkid) linkid, trafpost[:1] AS post_class
     FROM posts WHERE trafpost IS NOT NULL GROUP BY linkid, trafpost ORDER BY linkid, count(*) DESC, trafpost
@@ -83,6 +85,21 @@ SELECT *,
 FROM (SELECT survey_year, linkid, {_each(_DAILY, _CLASSES)} FROM ({_WINDOWS}) WHERE is_used GROUP BY ALL)
 """
 
+COUNT_POST_AUDIT_SQL = f"""
+WITH crowded AS (
+    SELECT linkid, sum(n)::BIGINT AS post_count,
+           first(trafpost ORDER BY trafpost IS NULL, n DESC, trafpost) AS trafpost
+    FROM (SELECT *, count(*) AS n FROM ({_POSTS}) GROUP BY ALL) GROUP BY linkid HAVING sum(n) > 1
+)
+SELECT survey_year, linkid, post_count, official.aadt AS official_aadt, counted.aadt AS counted_aadt
+FROM ({TRAFFIC_AADT_SQL}) official
+JOIN (
+    WITH count_posts AS (SELECT linkid AS noprop, '' AS ruas, '' AS sffx, trafpost FROM crowded)
+    FROM ({TRAFFIC_AADT_SQL})
+) counted USING (survey_year, linkid)
+JOIN crowded USING (linkid)
+"""
+
 ROUTE_TRAFFIC_PROFILE_SQL = f"""
 WITH terrains AS (
     SELECT survey_year, semester, linkid, terrain, count(*) AS n, avg(width) AS width

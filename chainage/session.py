@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from chainage.errors import SurveyError
@@ -18,19 +18,30 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+# What suits these jobs. They give the same results in any session.
+SETTINGS = {
+    # Survey rows compress to a few bytes each, so Spark's usual byte limits mean too many rows per task.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.autoBroadcastJoinThreshold": "256k",
+    # Once a side has been shuffled, its true size is known.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "4m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A full refresh generates several hundred classes, and a stream needs them again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def build_session(name: str = "chainage") -> SparkSession:
-    """Return a session for the command line. Master and sizing are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
-        .getOrCreate()
-    )
+    """A session with those ``SETTINGS`` that ``spark-submit`` has left open."""
+    given = SparkContext.getOrCreate(SparkConf().setAppName(name)).getConf()
+    missing = {key: value for key, value in SETTINGS.items() if not given.contains(key)}
+    return SparkSession.builder.config(map=missing).getOrCreate()
 
 
 def utc_now() -> datetime:
@@ -47,7 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="chainage-"))
     return context.getCheckpointDir()
@@ -80,7 +91,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a table that is small by nature, such as a list of periods; fail if it is not."""
-    fetched = rows.coalesce(1).limit(limit + 1).collect()
+    fetched = rows.take(limit + 1)
     if len(fetched) > limit:
         raise SurveyError(f"found more than {limit:,} {what}")
     return fetched

@@ -57,10 +57,10 @@ class ParquetTable:
         """The stored rows of just those partitions, as far as ``rows`` tell them, in which ``rows`` belong."""
         return self._read_partitions(self._partitions_of(rows))
 
-    def with_new_ids(self, rows: DataFrame) -> DataFrame:
+    def with_new_ids(self, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
         """Give ``rows`` object ids above all that the table holds."""
         highest = self.read().selectExpr("max(objectid)").first()[0] if self.exists() else None
-        return with_object_ids(rows, after=highest or 0)
+        return with_object_ids(rows, order_by, after=highest or 0)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table. They must not be computed from the table itself."""

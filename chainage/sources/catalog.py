@@ -1,13 +1,26 @@
 """A folder of source tables."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainage.sources.coefficients import Coefficients
+from chainage.sources.folder import Folder
+from chainage.sources.periods import SURVEY_PREFIXES
 from chainage.sources.schemas import SCHEMAS, conform
 
+# Names of tables that hold one period each. The groups are the columns that the name stands for.
+_YEAR = r"(?P<survey_year>\d{4})"
+_PERIOD_TABLES = {
+    **{survey: rf"{prefix}_(?P<semester>[12])_{_YEAR}" for survey, prefix in SURVEY_PREFIXES.items()},
+    "traffic_counts": rf"RTC_{_YEAR}",
+    "deflection_readings": rf"(?P<instrument>FWD|LWD|BB)_[12]_{_YEAR}",
+}
+
 
 @dataclass(frozen=True)
 class SurveyData:
@@ -21,6 +34,23 @@ class SurveyData:
     root: str
     replacements: Mapping[str, DataFrame] = field(default_factory=dict)
 
+    @classmethod
+    def discover(cls, spark: SparkSession, root: str) -> "SurveyData":
+        """Open a folder in which a survey may also come as one table per period, like ``rni_2_2025.parquet``."""
+        names = Folder(spark, root).names()
+        combined = {}
+        for table, pattern in _PERIOD_TABLES.items():
+            parts = [
+                spark.read.parquet(f"{root}/{name}").withColumns(
+                    {column: F.lit(value) for column, value in match.groupdict().items()}
+                )
+                for name in names
+                if f"{table}.parquet" not in names and (match := re.fullmatch(rf"{pattern}\.PARQUET", name.upper()))
+            ]
+            if parts:
+                combined[table] = reduce(_stacked, (conform(part, table) for part in parts))
+        return cls(spark, root, combined)
+
     def with_tables(self, **tables: DataFrame) -> "SurveyData":
         """The same data with some tables taken from elsewhere, such as a database."""
         unknown = sorted(set(tables) - set(SCHEMAS))
@@ -31,7 +61,7 @@ class SurveyData:
     def table(self, name: str) -> DataFrame:
         """Read a table with its declared schema."""
         if name in self.replacements:
-            return conform(self.replacements[name], name)
+            return self.table_as_found(name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def table_as_found(self, name: str, column_names: Mapping[str, str] | None = None) -> DataFrame:
@@ -39,8 +69,9 @@ class SurveyData:
 
         ``column_names`` maps a declared name to the name that the table uses for it.
         """
-        found = self.replacements.get(name)
-        return conform(self.spark.read.parquet(self._path(name)) if found is None else found, name, column_names)
+        if name in self.replacements:
+            return conform(self.replacements[name], name, column_names)
+        return conform(self.spark.read.parquet(self._path(name)), name, column_names)
 
     def coefficients(self) -> Coefficients:
         """Load the engineering lookups."""
@@ -48,13 +79,18 @@ class SurveyData:
 
     def stream(self, name: str, max_batch_bytes: int = 64 * 2**30) -> DataFrame:
         """Read a table as a stream of the files that arrive in it, a bounded amount at a time."""
-        # The braces make the path a pattern, which may match a single file as well as a folder.
+        # A stream cannot be pointed at a single file, but a pattern in braces may match one.
+        is_folder = Folder(self.spark, self.root).has_folder(f"{name}.parquet")
         return (
             self.spark.readStream.schema(SCHEMAS[name])
             .option("maxBytesPerTrigger", max_batch_bytes)
             .option("maxFileAge", "36500d")
-            .parquet(self._path(f"{{{name}}}"))
+            .parquet(self._path(name if is_folder else f"{{{name}}}"))
         )
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
+
+
+def _stacked(upper: DataFrame, lower: DataFrame) -> DataFrame:
+    return upper.unionByName(lower, allowMissingColumns=True)

@@ -21,6 +21,10 @@ class Folder:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._child(name))
 
+    def has_folder(self, name: str) -> bool:
+        """Whether the folder holds a subfolder of that name."""
+        return self._files.isDirectory(self._child(name))
+
     def names(self) -> list[str]:
         """What the folder holds, in order of name."""
         if not self.has(""):

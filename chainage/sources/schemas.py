@@ -16,9 +16,11 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 from chainage.errors import MissingColumnError
+from chainage.functions.clock import as_utc
 from chainage.functions.codes import ALL_VEHICLES
 from chainage.functions.expressions import quoted
 
@@ -145,4 +147,6 @@ def conform(rows: DataFrame, table: str, column_names: Mapping[str, str] | None
 def _converted(field: StructField, wanted: DataType) -> str:
     if field.dataType == wanted or isinstance(wanted, StructType):
         return quoted(field.name)
+    if field.dataType == TimestampType() and wanted == TIME:
+        return as_utc(quoted(field.name))
     return f"CAST({quoted(field.name)} AS {wanted.simpleString()})"

@@ -10,9 +10,10 @@ from chainage.sinks.warehouse import Warehouse
 
 
 class StreamJob(ABC):
-    """A stream whose batches update tables of ``warehouse``. It resumes from its checkpoint there."""
+    """Follows the ``source`` table and updates tables of ``warehouse``, resuming from its checkpoint there."""
 
     name: str
+    source = "refresh_messages"
     output_mode = "append"
 
     def __init__(self, warehouse: Warehouse):

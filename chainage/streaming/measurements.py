@@ -23,6 +23,7 @@ class HourlyTraffic(StreamJob):
     """Light and heavy vehicles per route and clock hour. A row that is uploaded again counts once."""
 
     name = "hourly_traffic"
+    source = "traffic_counts"
     key = ["linkid", "hour_start"]
 
     def __init__(self, warehouse: Warehouse, partition_days: int = 91):
@@ -58,6 +59,7 @@ class CountSessions(StreamJob):
     """
 
     name = "count_sessions"
+    source = "traffic_counts"
 
     def __init__(self, warehouse: Warehouse, max_pause_minutes: int = 60, buckets: int = 16):
         super().__init__(warehouse)
@@ -92,6 +94,7 @@ class LatestRoughness(StreamJob):
     """The latest reading of every lane segment in every period. A late, older one never replaces it."""
 
     name = "latest_roughness"
+    source = "roughness"
     version = ["update_date", "iri", "iri_pok", "to_sta"]
 
     def __init__(self, warehouse: Warehouse, buckets: int = 4):

@@ -171,13 +171,13 @@ def _mart_report(request: Request, refreshed: RefreshReport, periods: Mapping[st
 def _failure(error: Exception, final_code: str | None) -> RunReport:
     """The report of an error; ``final_code`` is the ``run_error`` that makes this kind of request dead."""
     log.error("a refresh failed: %s", error)
-    summary = f"{type(error).__name__}: {str(error).strip().partition(chr(10))[0]}"
-    return RunReport(False, run_error=final_code if isinstance(error, FINAL_ERRORS) else "database", run_detail=summary)
+    code = final_code if isinstance(error, FINAL_ERRORS) else "database"
+    return RunReport(False, run_error=code, run_detail=f"{type(error).__name__}: {error}".splitlines()[0])
 
 
 def _with_reports(requests: DataFrame, reports: Mapping[Request, RunReport], otherwise: RunReport) -> DataFrame:
     """Give each message the report of the request that it was merged into."""
-    by_label = {f"{request.routing_key} {request.period or 'all'}": asdict(report) for request, report in reports.items()}
+    by_label = {f"{key} {period or 'all'}": asdict(report) for (key, period, _), report in reports.items()}
     known = constant(
         {**by_label, "otherwise": asdict(otherwise)},
         "map<string, struct<run_ok boolean, run_count int, run_error string, run_detail string>>",
