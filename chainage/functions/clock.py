@@ -1,4 +1,4 @@
-"""Times of traffic counts. Nothing here depends on the session's time zone or locale."""
+"""Times of counts and messages. Nothing here depends on the session's time zone or locale."""
 
 # In the order of Spark's weekday(), which counts from Monday = 0.
 WEEKDAYS = ("MONDAY", "TUESDAY", "WEDNESDAY", "THURSDAY", "FRIDAY", "SATURDAY", "SUNDAY")
@@ -11,15 +11,14 @@ DAY_MINUTES = DAY_HOURS * HOUR_MINUTES
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 # Whether a count row says where and when it was taken.
-IS_TIMED = (
-    "linkid IS NOT NULL AND survey_date IS NOT NULL"
-    " AND survey_hours IS NOT NULL AND survey_minute IS NOT NULL"
-)
+IS_TIMED = "linkid IS NOT NULL AND survey_date IS NOT NULL AND survey_hours IS NOT NULL AND survey_minute IS NOT NULL"
 
 # A count row's time in minutes since 1970. Some crews write 6:00 as 5:60, which this evens out.
-COUNT_MINUTE = (
-    f"(unix_date(survey_date) * {DAY_MINUTES}L + survey_hours * {HOUR_MINUTES}L + survey_minute)"
-)
+COUNT_MINUTE = f"(unix_date(survey_date) * {DAY_MINUTES}L + survey_hours * {HOUR_MINUTES}L + survey_minute)"
+
+# The two parts of an ISO 8601 date-time.
+_LOCAL_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?"
+_OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
 
 
 def minute_as_time(minute: str) -> str:
@@ -32,6 +31,17 @@ def as_utc(instant: str) -> str:
     return f"({EPOCH} + unix_micros({instant}) * INTERVAL 1 MICROSECOND)"
 
 
+def parse_iso_time(text: str) -> str:
+    """An ISO 8601 date-time in UTC, which is also what one without an offset means; else null."""
+    zoned = (
+        rf"CASE WHEN {text} RLIKE r'\A{_LOCAL_TIME}(?:{_OFFSET})\z' THEN {text}"
+        rf" WHEN {text} RLIKE r'\A{_LOCAL_TIME}\z' THEN {text} || 'Z' END"
+    )
+    # Spark's cast needs the seconds before an offset, and a decimal point rather than a comma.
+    complete = rf"replace(regexp_replace({zoned}, r'\A(.{{16}})(?!:)', '$1:00'), ',', '.')"
+    return as_utc(f"try_cast({complete} AS TIMESTAMP)")
+
+
 def microseconds_between(start: str, end: str) -> str:
     """The time from ``start`` to ``end``, negative if ``end`` comes first."""
     return f"bigint(CAST({end} - {start} AS DECIMAL(18, 6)) * 1000000)"

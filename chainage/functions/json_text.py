@@ -1,10 +1,35 @@
-"""Nested values as canonical JSON text, which readers without nested types can open."""
+"""Reading JSON strictly, and writing it in one canonical form."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 
+def strict_json_object(text: str, fields: Sequence[str]) -> str:
+    """The named fields as variants, which keep their JSON types; null unless ``text`` is one JSON object.
+
+    Spark's parser ignores whatever follows the first value. Reading the text as the first item of a
+    list, whose second item must then turn up, shows that nothing does.
+    """
+    item = ", ".join(f"{name} VARIANT" for name in fields)
+    listed = f"""'[' || {text} || ',{{"_end":' || xxhash64({text}) || '}}]'"""
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    items = f"from_json({listed}, 'ARRAY<STRUCT<{item}, _end BIGINT>>', {strict})"
+    return f"transform(array({items}), items -> IF(get(items, 1)._end = xxhash64({text}), items[0], NULL))[0]"
+
+
+def json_value(variant: str, data_type: str) -> str:
+    """A variant's content if it has that type, else null. Nothing is converted."""
+    return f"IF(schema_of_variant({variant}) = '{data_type}', try_cast({variant} AS {data_type}), NULL)"
+
+
+def json_number(variant: str) -> str:
+    """A variant's content as a double if it is a number of any kind, else null."""
+    return f"IF(schema_of_variant({variant}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)', try_cast({variant} AS DOUBLE), NULL)"
+
+
 def sorted_json(value: Column, data_type: DataType) -> Column:
     """Compact JSON with keys in alphabetical order at every depth and null fields written out."""
     return F.to_json(_with_sorted_keys(value, data_type), {"ignoreNullFields": "false", "timeZone": "UTC"})

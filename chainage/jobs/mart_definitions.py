@@ -57,17 +57,28 @@ class MartOptions:
         return condition.Index(name, self.pci_grading if name == "pci" else self.iri_grading)
 
 
-Compute = Callable[[DataFrame, SurveyData, MartOptions], DataFrame]
+@dataclass(frozen=True)
+class Ingredients:
+    """What a recipe may need besides its source."""
+
+    index: condition.Index | None
+    data: SurveyData
+    options: MartOptions
 
 
 @dataclass(frozen=True)
 class Mart:
-    """A table with a row per route, computed from ``source``: an intermediate result or another mart."""
+    """A table with a row per route, which ``recipe`` makes of ``source``: an intermediate result or another mart.
+
+    A condition mart is graded on ``index``, and with ``org_units`` it names who is in charge of each route.
+    """
 
     name: str
     survey: str
     source: str
-    compute: Compute
+    recipe: Callable[[DataFrame, Ingredients], DataFrame]
+    index: str | None = None
+    org_units: bool = False
 
     @property
     def is_yearly(self) -> bool:
@@ -85,64 +96,59 @@ class Mart:
     def table(self, warehouse: Warehouse) -> ParquetTable:
         return warehouse.table(self.name, [name for name in self.key if name != "linkid"])
 
+    def compute(self, source: DataFrame, data: SurveyData, options: MartOptions) -> DataFrame:
+        """The mart's rows for each period that ``source`` holds."""
+        index = self.index and options.index(self.index)
+        routes = self.recipe(source, Ingredients(index, data, options))
+        if not (self.org_units or (options.org_units and index)):
+            return routes
+        assignments, provinces = data.table("route_assignments"), data.table("provinces")
+        return network.with_org_units(routes, assignments, provinces, options.as_of).drop("office_source")
 
-def _with_org_units(routes: DataFrame, data: SurveyData, options: MartOptions, always: bool = False) -> DataFrame:
-    if not (always or options.org_units):
-        return routes
-    assignments, provinces = data.table("route_assignments"), data.table("provinces")
-    return network.with_org_units(routes, assignments, provinces, options.as_of).drop("office_source")
-
-
-def _by_lane(index: str, org_units: bool = False) -> Compute:
-    def compute(lanes: DataFrame, data: SurveyData, options: MartOptions) -> DataFrame:
-        return _with_org_units(condition.lane_condition(lanes, options.index(index)), data, options, org_units)
-
-    return compute
 
+def _lanes(lanes: DataFrame, given: Ingredients) -> DataFrame:
+    return condition.lane_condition(lanes, given.index)
 
-def _by_centreline(index: str, route_rule: str = "mean") -> Compute:
-    def compute(segments: DataFrame, data: SurveyData, options: MartOptions) -> DataFrame:
-        routes = condition.centreline_condition(segments, options.index(index), route_rule=route_rule)
-        return _with_org_units(routes, data, options)
 
-    return compute
+def _mean(segments: DataFrame, given: Ingredients) -> DataFrame:
+    return condition.centreline_condition(segments, given.index)
 
 
-def _by_lane_rule(segments: DataFrame, data: SurveyData, options: MartOptions) -> DataFrame:
-    rules = condition.LANE_RULES if options.lane_rule == "both" else [options.lane_rule]
-    return _with_org_units(condition.condition_by_lane_rule(segments, rules, options.index("iri")), data, options)
+def _highest(segments: DataFrame, given: Ingredients) -> DataFrame:
+    return condition.centreline_condition(segments, given.index, route_rule="max")
 
 
-def _summary(summarise: Callable[[DataFrame], DataFrame]) -> Compute:
-    return lambda lanes, data, options: summarise(lanes)
+def _by_lane_rule(segments: DataFrame, given: Ingredients) -> DataFrame:
+    rule = given.options.lane_rule
+    return condition.condition_by_lane_rule(segments, condition.LANE_RULES if rule == "both" else [rule], given.index)
 
 
-def _official(parent: DataFrame, data: SurveyData, options: MartOptions) -> DataFrame:
+def _official(parent: DataFrame, given: Ingredients) -> DataFrame:
     lengths = [name for name in parent.columns if name in _LENGTHS]
-    return network.scale_to_official_length(parent, lengths, data.table("road_network"), options.as_of)
+    return network.scale_to_official_length(parent, lengths, given.data.table("road_network"), given.options.as_of)
 
 
 MARTS = {
     mart.name: mart
     for mart in (
-        Mart("condition_lane_iri", ROUGHNESS, LANES, _by_lane("iri")),
-        Mart("condition_lane_iri_pok", ROUGHNESS, LANES, _by_lane("iri_pok", org_units=True)),
-        Mart("condition_mean_iri", ROUGHNESS, SEGMENTS, _by_centreline("iri")),
-        Mart("condition_mean_iri_pok", ROUGHNESS, SEGMENTS, _by_centreline("iri_pok")),
-        Mart("condition_max_iri", ROUGHNESS, SEGMENTS, _by_lane_rule),
+        Mart("condition_lane_iri", ROUGHNESS, LANES, _lanes, "iri"),
+        Mart("condition_lane_iri_pok", ROUGHNESS, LANES, _lanes, "iri_pok", org_units=True),
+        Mart("condition_mean_iri", ROUGHNESS, SEGMENTS, _mean, "iri"),
+        Mart("condition_mean_iri_pok", ROUGHNESS, SEGMENTS, _mean, "iri_pok"),
+        Mart("condition_max_iri", ROUGHNESS, SEGMENTS, _by_lane_rule, "iri"),
         Mart("condition_mean_iri_sk", ROUGHNESS, "condition_mean_iri", _official),
         Mart("condition_mean_iri_pok_sk", ROUGHNESS, "condition_mean_iri_pok", _official),
         Mart("condition_max_iri_sk", ROUGHNESS, "condition_max_iri", _official),
-        Mart("condition_mean_pci", PAVEMENT, INTERVALS, _by_centreline("pci")),
-        Mart("condition_max_pci", PAVEMENT, INTERVALS, _by_centreline("pci", route_rule="max")),
+        Mart("condition_mean_pci", PAVEMENT, INTERVALS, _mean, "pci"),
+        Mart("condition_max_pci", PAVEMENT, INTERVALS, _highest, "pci"),
         Mart("condition_mean_pci_sk", PAVEMENT, "condition_mean_pci", _official),
         Mart("condition_max_pci_sk", PAVEMENT, "condition_max_pci", _official),
-        Mart("width_summary", INVENTORY, INVENTORY, _summary(inventory.width_summary)),
+        Mart("width_summary", INVENTORY, INVENTORY, lambda rows, _: inventory.width_summary(rows)),
         Mart("width_summary_sk", INVENTORY, "width_summary", _official),
-        Mart("road_type_summary", INVENTORY, INVENTORY, _summary(inventory.road_type_summary)),
+        Mart("road_type_summary", INVENTORY, INVENTORY, lambda rows, _: inventory.road_type_summary(rows)),
         Mart("road_type_summary_sk", INVENTORY, "road_type_summary", _official),
-        Mart("pavement_summary", INVENTORY, INVENTORY, _summary(inventory.pavement_summary)),
-        Mart("pavement_summary_lane", INVENTORY, INVENTORY, _summary(inventory.pavement_lane_summary)),
+        Mart("pavement_summary", INVENTORY, INVENTORY, lambda rows, _: inventory.pavement_summary(rows)),
+        Mart("pavement_summary_lane", INVENTORY, INVENTORY, lambda rows, _: inventory.pavement_lane_summary(rows)),
         Mart("pavement_summary_sk", INVENTORY, "pavement_summary", _official),
     )
 }

@@ -165,14 +165,14 @@ class MartRun:
         if readers[INVENTORY]:
             sources[INVENTORY] = self._read(INVENTORY, scopes[INVENTORY])
         if readers[LANES]:
-            provide(LANES, self._measured_lanes(scopes[ROUGHNESS]))
+            provide(LANES, self._measured_lanes(marts, scopes[ROUGHNESS]))
         if readers[SEGMENTS]:
-            provide(SEGMENTS, roughness.merge_lanes(sources[LANES], roughness.INDEXES))
+            provide(SEGMENTS, roughness.merge_lanes(sources[LANES], _roughness_indexes(marts)))
         if readers[INTERVALS]:
             provide(INTERVALS, self._rated_intervals(scopes[PAVEMENT]))
         return sources
 
-    def _measured_lanes(self, scope: Scope) -> DataFrame:
+    def _measured_lanes(self, marts: list[Mart], scope: Scope) -> DataFrame:
         scales = stations.station_scales(self._read(ROUGHNESS, scope.with_all_routes()))
         unknown = sorted(period for period, scale in scales.items() if scale is None)
         if unknown:
@@ -182,9 +182,8 @@ class MartRun:
             log.warning(problem)
             self.report.periods_without_unit = unknown
         readings = stations.in_decametres(self._read(ROUGHNESS, scope), scales)
-        return roughness.measured_lanes(
-            self._read(INVENTORY, scope), readings, roughness.INDEXES, self.options.iri_grading
-        )
+        grading = self.options.iri_grading if any(mart.source == LANES for mart in marts) else None
+        return roughness.measured_lanes(self._read(INVENTORY, scope), readings, _roughness_indexes(marts), grading)
 
     def _rated_intervals(self, scope: Scope) -> DataFrame:
         ratings = self._read(PAVEMENT, scope)
@@ -233,3 +232,7 @@ class MartRun:
             return table.overwrite(stamped)
         forward_only = mart.is_yearly and write is Write.MERGE_FORWARD
         return table.upsert(stamped, mart.key, ["semester"] if forward_only else [], add_columns=True)
+
+
+def _roughness_indexes(marts: list[Mart]) -> list[str]:
+    return [index for index in roughness.INDEXES if any(mart.index == index for mart in marts)]

@@ -48,15 +48,19 @@ class TrafficJob:
 
     def calculate(self, year: int | None = None, semester: int | None = None, routes: Routes = None) -> DataFrame:
         """All figures, for each inventory period with the counts of the same year."""
-        return traffic.volume_to_capacity(*self.inputs(Scope(year, semester, routes)))
+        return self.calculate_scope(Scope(year, semester, routes))
+
+    def calculate_scope(self, scope: Scope) -> DataFrame:
+        """``calculate`` for any scope. The inventory is narrowed by what was counted, so it needs no route filter."""
+        inventory = scope.with_all_routes().select(self.inventory())
+        return scope.select(traffic.volume_to_capacity(self._daily(scope), inventory, self.rules))
 
     def calculate_with_latest_inventory(self, year: int | None = None, routes: Routes = None) -> DataFrame:
         """All figures, for each count year with the newest inventory up to it. A named year must have one."""
         inventory = self.inventory()
         periods = list_periods(inventory)
         usable = periods if year is None else [latest_period(periods, year)]
-        selected = Scope(routes=routes).select(inventory)
-        return traffic.volume_to_latest_capacity(self.daily(year, routes), selected, usable, self.rules)
+        return traffic.volume_to_latest_capacity(self.daily(year, routes), inventory, usable, self.rules)
 
     def refresh(
         self, warehouse: Warehouse, year: int | None = None, semester: int | None = None, routes: Routes = None
@@ -69,7 +73,7 @@ class TrafficJob:
         if scope.names_period:
             require_period(self.inventory(), scope, "road_inventory")
             require_period(self.data.table("traffic_counts"), scope, "traffic_counts")
-        return store_traffic(warehouse, traffic.volume_to_capacity(*self.inputs(scope)), scope)
+        return store_traffic(warehouse, self.calculate_scope(scope), scope)
 
     def inputs(self, scope: Scope = EVERYTHING) -> tuple[DataFrame, DataFrame, TrafficRules]:
         """The daily traffic, inventory and rules that the functions of ``plans.traffic`` take."""

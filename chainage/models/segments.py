@@ -1,7 +1,7 @@
 """Models of single segments: next year's roughness, the risk of failing, and the pavement index.
 
-All three are linear in a few engineered features. They train in a handful of passes whatever the
-size of the network, draw no samples, and so give the same answer however the data is partitioned.
+All three are linear in a few engineered features. They train on one pass over the network, draw no
+samples, and so give the same answer however the data is partitioned.
 Nothing from the period that a model is judged on reaches its training rows or its features.
 """
 
@@ -29,18 +29,20 @@ MAX_WEAR = 0.35
 _RIDGE = 1e-6
 _IS_UNPAVED = f"int({one_of('surf_type', UNPAVED)})"
 _IS_RIGID = f"int({one_of('surf_type', RIGID)})"
-_LAST_WEAR = f"IF(abs(level - previous_level) < {MAX_WEAR}, level - previous_level, NULL)"
+
+# Features go in steps of about 1 percent of roughness, so that they take a bounded number of values.
+_LEVEL = "(rint(level * 100) / 100)"
+_LAST_WEAR = f"IF(abs(level - previous_level) < {MAX_WEAR}, rint((level - previous_level) * 100) / 100, NULL)"
 _HISTORY = [_LAST_WEAR, f"int({_LAST_WEAR} IS NULL)"]
 _FAIR_LIMIT = f"IF({IRI_GRADING.unpaved.applies}, {IRI_GRADING.unpaved.fair.high}, {IRI_GRADING.paved.fair.high})"
-_MARGIN = f"(ln(1 + {_FAIR_LIMIT}) - level)"
+_MARGIN = f"(ln(1 + {_FAIR_LIMIT}) - {_LEVEL})"
+
+# Powers of the level, which is held at an index of about 32 so that they do not run wild beyond the data.
+_POWERS = [f"pow(least({_LEVEL}, 3.5D), {power})" for power in (1, 2, 3)]
 
-WEAR_FEATURES = ["level", "level * level", _IS_UNPAVED, _IS_RIGID, *_HISTORY]
+WEAR_FEATURES = [*_POWERS[:2], _IS_UNPAVED, _IS_RIGID, *_HISTORY]
 RISK_FEATURES = [*(f"least({_MARGIN}, {knot}D)" for knot in (0.1, 0.2, 0.4)), _IS_UNPAVED, _IS_RIGID, *_HISTORY]
-PCI_FEATURES = [
-    *(f"pow(least(level, 3.5D), {power})" for power in (1, 2, 3)),
-    *(f"{_IS_UNPAVED} * pow(least(level, 3.5D), {power})" for power in (0, 1)),
-    _IS_RIGID,
-]
+PCI_FEATURES = [*_POWERS, _IS_UNPAVED, f"{_IS_UNPAVED} * {_POWERS[0]}", _IS_RIGID]
 
 
 def yearly_history(segments: DataFrame) -> DataFrame:

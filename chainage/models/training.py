@@ -10,8 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from chainage.functions.expressions import named
-from chainage.session import utc_now
+from chainage.functions.expressions import local_table, named
+from chainage.session import materialize, utc_now
 from chainage.sinks.warehouse import Warehouse
 from chainage.sources.folder import Folder
 
@@ -25,6 +25,7 @@ METRICS = {
 }
 
 _PRIOR_WEIGHT = 0.001
+_EXAMPLE_COLUMNS = "features array<double>, label double, weight double"
 
 
 @dataclass(frozen=True)
@@ -57,12 +58,19 @@ class ModelRun:
     def fit(self, estimator: Estimator, examples: DataFrame, features: Sequence[str], prior: float) -> Model:
         """Fit ``estimator`` to the ``label`` of ``examples``, save the model and return the saved copy.
 
+        Examples with equal features are merged into one weighted row first, which leaves the fit of a
+        generalised linear model unchanged, so that its iterations do not each pass over the network.
         The ``prior`` label enters with a negligible weight. It is what the model predicts for a
         network that has no history to learn from yet.
         """
-        weighted = with_features(examples, features).selectExpr("features", "double(label) AS label", "1D AS weight")
-        neutral = with_features(self.folder.spark.range(1, numPartitions=1), ["0"] * len(features))
-        training = weighted.union(neutral.selectExpr("features", f"{float(prior)}D", f"{_PRIOR_WEIGHT}D"))
+        weighted = examples.selectExpr(f"{_as_array(features)} AS features", "double(label) AS label", "1D AS weight")
+        neutral = {"features": [0] * len(features), "label": prior, "weight": _PRIOR_WEIGHT}
+        merged = (
+            weighted.union(local_table(self.folder.spark, [neutral], _EXAMPLE_COLUMNS))
+            .groupBy("features")
+            .agg(*named(label="sum(label * weight) / sum(weight)", weight="sum(weight)"))
+        )
+        training = materialize(merged).withColumn("features", array_to_vector("features"))
         model = estimator.setWeightCol("weight").fit(training)
         model.save(f"{self.folder.path}/model")
         return type(model).load(f"{self.folder.path}/model")
@@ -86,11 +94,14 @@ class ModelRun:
 
 def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the vector ``features`` made of the given expressions, with 0 for what is unknown."""
-    values = ", ".join(f"coalesce(double({feature}), 0D)" for feature in features)
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+    return rows.withColumn("features", array_to_vector(F.expr(_as_array(features))))
 
 
 def mean_label(examples: DataFrame, otherwise: float) -> str:
     """The mean ``label`` as a literal: the guess of someone who knows nothing about a row."""
     mean = examples.selectExpr("mean(double(label))").first()[0]
     return f"{float(otherwise if mean is None else mean)}D"
+
+
+def _as_array(features: Sequence[str]) -> str:
+    return f"array({', '.join(f'coalesce(double({feature}), 0D)' for feature in features)})"

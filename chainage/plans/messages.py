@@ -9,8 +9,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from chainage.functions.clock import as_utc
+from chainage.functions.clock import parse_iso_time
 from chainage.functions.expressions import constant, first_match, named
+from chainage.functions.json_text import json_number, json_value, strict_json_object
 from chainage.keys import PERIOD, ROUTE
 from chainage.operators.skew import skew_join
 from chainage.session import materialize
@@ -35,9 +36,26 @@ WANTS_ALL_ROUTES = "(routes IS NULL OR size(routes) = 0)"
 
 _FIELDS = ("job_id", "routing_key", "year", "semester", "routes", "full_refresh", "emitted_at")
 
-# The two parts of an ISO 8601 date-time.
-_LOCAL_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?"
-_OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
+# The list may be absent, null or empty. If it holds a null, sorting brings that to the front.
+_ROUTES_ARE_STRINGS = (
+    "CASE _routes_type WHEN 'VOID' THEN true WHEN 'ARRAY<VOID>' THEN size(_routes) = 0"
+    " WHEN 'ARRAY<STRING>' THEN sort_array(_routes)[0] IS NOT NULL ELSE false END"
+)
+
+# Why a delivery may be rejected, in order of precedence: the test, the reason and the detail.
+_INVALID = "invalid_payload"
+_FAULTS = [
+    ("_json IS NULL", _INVALID, "the body is not a JSON object"),
+    ("_job_id IS NULL", _INVALID, "job_id is missing or not a string"),
+    ("_key IS NULL", _INVALID, "routing_key is missing or not a string"),
+    ("(_year = try_cast(_year AS INT)) IS NOT TRUE", _INVALID, "year is missing or not a whole number"),
+    ("(_semester IN (1, 2)) IS NOT TRUE", _INVALID, "semester is not the number 1 or 2"),
+    (f"NOT {_ROUTES_ARE_STRINGS}", _INVALID, "routes is not a list of strings"),
+    ("_full_refresh IS NULL", _INVALID, "full_refresh is not a boolean"),
+    ("_emitted_at IS NULL", _INVALID, "emitted_at is not an ISO 8601 date-time"),
+    (f"(routing_key IN {ROUTING_KEYS}) IS NOT TRUE", "unknown_routing_key", "nothing serves this routing key"),
+    ("routing_key <> _key", _INVALID, "the body names another routing key than the envelope"),
+]
 
 
 def validate(deliveries: DataFrame) -> DataFrame:
@@ -47,47 +65,36 @@ def validate(deliveries: DataFrame) -> DataFrame:
     ``full_refresh`` and ``emitted_at`` (in UTC). ``job_id`` is salvaged from rejected ones too,
     so that the sender can be told. No body, however broken, raises an error.
     """
-    parsed = _with_fields(deliveries, _strict_json_object("body", _FIELDS), "_json")
-    typed = parsed.select("*", *named(_emitted=_as("_json.emitted_at", "STRING")))
-    fields = {
-        "is_object": "_json IS NOT NULL",
-        "job_id": _as("_json.job_id", "STRING"),
-        "routing_key": _as("_json.routing_key", "STRING"),
-        "year": f"coalesce({_whole_number('_json.year')}, {_digits(_as('_json.year', 'STRING'))})",
-        "semester": _whole_number("_json.semester"),
-        "routes": "try_cast(_json.routes AS ARRAY<STRING>)",
-        "routes_type": "coalesce(schema_of_variant(_json.routes), 'VOID')",
-        "full_refresh": f"IF(_json.full_refresh IS NULL, false, {_as('_json.full_refresh', 'BOOLEAN')})",
-        "emitted_at": _utc_time("_emitted"),
-    }
-    packed = ", ".join(f"{value} AS {name}" for name, value in fields.items())
-    read = _with_fields(typed, f"struct({packed})", "_body")
-
-    routes_are_listed = (
-        "CASE _body.routes_type WHEN 'VOID' THEN true WHEN 'ARRAY<VOID>' THEN size(_body.routes) = 0"
-        " WHEN 'ARRAY<STRING>' THEN size(array_compact(_body.routes)) = size(_body.routes) ELSE false END"
+    fields = named(
+        _job_id=json_value("_json.job_id", "STRING"),
+        _key=json_value("_json.routing_key", "STRING"),
+        _year=f"coalesce({json_number('_json.year')}, {_digits(json_value('_json.year', 'STRING'))})",
+        _semester=json_number("_json.semester"),
+        _routes="try_cast(_json.routes AS ARRAY<STRING>)",
+        _routes_type="coalesce(schema_of_variant(_json.routes), 'VOID')",
+        _full_refresh=f"IF(_json.full_refresh IS NULL, false, {json_value('_json.full_refresh', 'BOOLEAN')})",
+        _emitted=json_value("_json.emitted_at", "STRING"),
     )
-    invalid = "invalid_payload"
-    faults = [
-        ("NOT _body.is_object", invalid, "the body is not a JSON object"),
-        ("_body.job_id IS NULL", invalid, "job_id is missing or not a string"),
-        ("_body.routing_key IS NULL", invalid, "routing_key is missing or not a string"),
-        ("_body.year IS NULL", invalid, "year is missing or not a whole number"),
-        ("coalesce(_body.semester, 0) NOT IN (1, 2)", invalid, "semester is not the number 1 or 2"),
-        (f"NOT {routes_are_listed}", invalid, "routes is not a list of strings"),
-        ("_body.full_refresh IS NULL", invalid, "full_refresh is not a boolean"),
-        ("_body.emitted_at IS NULL", invalid, "emitted_at is not an ISO 8601 date-time"),
-        (f"coalesce(routing_key, '') NOT IN {ROUTING_KEYS}", "unknown_routing_key", "nothing serves this routing key"),
-        ("routing_key <> _body.routing_key", invalid, "the body names another routing key than the envelope"),
-    ]
     fault = first_match(
-        (test, f"struct('{reason}' AS reason, '{detail}' AS detail)") for test, reason, detail in faults
+        (test, f"struct('{reason}' AS reason, '{detail}' AS detail)") for test, reason, detail in _FAULTS
     )
-    request = {"survey_year": "year", **{name: name for name in ("semester", "routes", "full_refresh", "emitted_at")}}
-    return read.select("*", *named(_fault=fault)).select(
-        *deliveries.columns,
-        *named(reason="_fault.reason", detail="_fault.detail", job_id="_body.job_id"),
-        *named({name: f"IF(_fault IS NULL, _body.{source}, NULL)" for name, source in request.items()}),
+    request = {
+        "survey_year": "try_cast(_year AS INT)",
+        "semester": "try_cast(_semester AS INT)",
+        "routes": "_routes",
+        "full_refresh": "_full_refresh",
+        "emitted_at": "_emitted_at",
+    }
+    if_accepted = ", ".join(f"IF(_fault IS NULL, {value}, NULL) AS {name}" for name, value in request.items())
+    # Catalyst would copy the parsing into every test that it pushes below a plain projection, and so
+    # parse each body dozens of times. It pushes nothing through a generator.
+    verdict = f"inline(array(struct(_fault.reason, _fault.detail, _job_id AS job_id, {if_accepted})))"
+    return (
+        deliveries.select("*", *named(_json=strict_json_object("body", _FIELDS)))
+        .select("*", *fields)
+        .select("*", *named(_emitted_at=parse_iso_time("_emitted")))
+        .select("*", *named(_fault=fault))
+        .selectExpr(*deliveries.columns, verdict)
     )
 
 
@@ -190,51 +197,6 @@ def premature_requests(messages: DataFrame) -> DataFrame:
     )
 
 
-def _with_fields(rows: DataFrame, fields: str, name: str) -> DataFrame:
-    """Add a struct that is costly to compute.
-
-    Catalyst would copy a plain column's definition into every test that is pushed past it, and so
-    parse each body dozens of times. It never looks through a generator.
-    """
-    return rows.selectExpr("*", f"explode(array({fields})) AS {name}")
-
-
-def _strict_json_object(text: str, fields: Sequence[str]) -> str:
-    """The named fields as variants, which keep their JSON types; null unless ``text`` is one JSON object.
-
-    Spark's parser ignores whatever follows the first value. Reading the text as the first item of a
-    list, whose second item must then turn up, shows that nothing does.
-    """
-    item = ", ".join(f"{name} VARIANT" for name in fields)
-    listed = f"""'[' || {text} || ',{{"_end":' || xxhash64({text}) || '}}]'"""
-    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    items = f"from_json({listed}, 'ARRAY<STRUCT<{item}, _end BIGINT>>', {strict})"
-    return f"transform(array({items}), items -> IF(get(items, 1)._end = xxhash64({text}), items[0], NULL))[0]"
-
-
-def _as(value: str, json_type: str) -> str:
-    """A variant's content if it has that type; nothing is converted."""
-    return f"IF(schema_of_variant({value}) = '{json_type}', try_cast({value} AS {json_type}), NULL)"
-
-
-def _whole_number(value: str) -> str:
-    number = f"try_cast({value} AS DOUBLE)"
-    is_number = f"schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
-    return f"IF({is_number} AND {number} = rint({number}), try_cast({number} AS INT), NULL)"
-
-
 def _digits(text: str) -> str:
-    return rf"IF({text} RLIKE r'\A[0-9]+\z', try_cast({text} AS INT), NULL)"
-
-
-def _utc_time(text: str) -> str:
-    """An ISO 8601 date-time in UTC, which is also what one without an offset means; else null."""
-    zoned = first_match(
-        [
-            (rf"{text} RLIKE r'\A{_LOCAL_TIME}(?:{_OFFSET})\z'", text),
-            (rf"{text} RLIKE r'\A{_LOCAL_TIME}\z'", f"{text} || 'Z'"),
-        ]
-    )
-    # Spark's cast needs the seconds before an offset, and a decimal point rather than a comma.
-    complete = rf"replace(regexp_replace({zoned}, r'\A(.{{16}})(?!:)', '$1:00'), ',', '.')"
-    return as_utc(f"try_cast({complete} AS TIMESTAMP)")
+    """The number that ``text`` spells, if it holds nothing but digits."""
+    return rf"IF({text} RLIKE r'\A[0-9]+\z', try_cast({text} AS DOUBLE), NULL)"

@@ -22,7 +22,6 @@ from chainage.jobs.triggers import MARTS_BY_KEY
 from chainage.keys import PERIOD, ROUTE, Period, in_periods
 from chainage.operators.scope import EVERYTHING, Scope
 from chainage.plans import messages
-from chainage.plans.traffic import volume_to_capacity
 from chainage.session import cached, collect_bounded, run_concurrently
 from chainage.sinks.warehouse import Warehouse
 from chainage.sources.catalog import SurveyData
@@ -123,7 +122,7 @@ class TrafficWorker(Worker):
         """Refresh all periods at once; if that fails, one by one, so that a bad one blocks no other."""
         try:
             scope = replace(_scope_of(requests, asked), ignore_case=True)
-            with cached(volume_to_capacity(*TrafficJob(self.data).inputs(scope))) as results:
+            with cached(TrafficJob(self.data).calculate_scope(scope)) as results:
                 store_traffic(self.warehouse, results, scope)
                 counted = collect_bounded(results.groupBy(*PERIOD).count(), MAX_PERIODS, "periods")
             written = {Period(year, semester): rows for year, semester, rows in counted}

@@ -119,7 +119,7 @@ def test_a_yearly_mart_holds_the_semester_last_written(surveyed, warehouse):
 
 def test_a_failing_mart_holds_up_only_its_own_child(surveyed, warehouse):
     width, *others = select_marts(["width_summary", "width_summary_sk", "pavement_summary"])
-    broken = replace(width, compute=lambda rows, data, options: rows.select("no_such_column"))
+    broken = replace(width, recipe=lambda rows, _: rows.select("no_such_column"))
     report = MartRun(surveyed([lane()]), warehouse).build([broken, *others], {width.survey: (EVERYTHING, Write.MERGE)})
     statuses = {name: status.status for name, status in report.marts.items()}
     assert statuses == {"width_summary": "failed", "width_summary_sk": "skipped", "pavement_summary": "written"}
