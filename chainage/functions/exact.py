@@ -29,6 +29,6 @@ def shared_ticks(first: tuple[str, str], second: tuple[str, str]) -> str:
     return f"({ticks(end)} - {ticks(start)})"
 
 
-def tick_literal(value: float) -> str:
-    """A Python number as a literal number of ticks."""
-    return f"{round(value * TICKS_PER_UNIT)}L"
+def tick_count(value: float) -> int:
+    """A Python number in ticks."""
+    return round(value * TICKS_PER_UNIT)

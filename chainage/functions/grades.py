@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from chainage.functions.codes import PAVED, UNPAVED
-from chainage.functions.exact import tick_literal
+from chainage.functions.exact import tick_count
 from chainage.functions.expressions import first_match, one_of
 
 STABLE_GRADES = ("good", "fair")
@@ -20,6 +20,12 @@ class Band:
     high: float | None = None
     includes_low: bool = False
 
+    @property
+    def tick_range(self) -> tuple[int | None, int | None]:
+        """A single value is in the band if its ticks are above the first number and at most the second."""
+        above = None if self.low is None else tick_count(self.low) - self.includes_low
+        return above, None if self.high is None else tick_count(self.high)
+
     def holds(self, total: str, count: str = "1") -> str:
         """Whether the mean of ``count`` values that add up to ``total`` ticks lies in the band.
 
@@ -27,9 +33,9 @@ class Band:
         """
         tests = [f"{total} IS NOT NULL"]
         if self.low is not None:
-            tests.append(f"{total} {'>=' if self.includes_low else '>'} {tick_literal(self.low)} * {count}")
+            tests.append(f"{total} {'>=' if self.includes_low else '>'} {tick_count(self.low)}L * {count}")
         if self.high is not None:
-            tests.append(f"{total} <= {tick_literal(self.high)} * {count}")
+            tests.append(f"{total} <= {tick_count(self.high)}L * {count}")
         return f"({' AND '.join(tests)})"
 
 

@@ -21,7 +21,7 @@ from chainage.sources.catalog import SurveyData
 INVENTORY, ROUGHNESS, PAVEMENT = "road_inventory", "roughness", "pavement_condition"
 
 # The intermediate results that base marts are computed from, besides the inventory itself.
-LANES, SEGMENTS, INTERVALS = "measured lanes", "measured segments", "rated intervals"
+LANES, SEGMENTS, INTERVALS = "lane totals", "measured segments", "rated intervals"
 
 _LENGTHS = [
     *condition.LENGTHS,
@@ -106,8 +106,8 @@ class Mart:
         return network.with_org_units(routes, assignments, provinces, options.as_of).drop("office_source")
 
 
-def _lanes(lanes: DataFrame, given: Ingredients) -> DataFrame:
-    return condition.lane_condition(lanes, given.index)
+def _lanes(totals: DataFrame, given: Ingredients) -> DataFrame:
+    return condition.lane_condition(totals, given.index.name)
 
 
 def _mean(segments: DataFrame, given: Ingredients) -> DataFrame:

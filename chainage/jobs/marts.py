@@ -147,32 +147,42 @@ class MartRun:
         A mart that fails is reported and does not hold up the others.
         """
         base = [mart for mart in marts if not mart.is_derived]
+        sources = self._sources(base, work)
         with ExitStack() as caches:
-            sources = self._shared_sources(base, work, caches)
+            for name, readers in Counter(mart.source for mart in base).items():
+                if readers > 1 and name != INVENTORY:
+                    caches.enter_context(cached(sources[name]))
             self._write_all(base, sources, work)
         self._write_all([mart for mart in marts if mart.is_derived], {}, work)
         return self.report
 
-    def _shared_sources(self, marts: list[Mart], work: Work, caches: ExitStack) -> dict[str, DataFrame]:
-        scopes = {survey: scope for survey, (scope, _) in work.items()}
-        readers = Counter(mart.source for mart in marts)
-        readers[LANES] += bool(readers[SEGMENTS])
-        sources: dict[str, DataFrame] = {}
-
-        def provide(name: str, rows: DataFrame) -> None:
-            sources[name] = caches.enter_context(cached(rows)) if readers[name] > 1 else rows
-
-        if readers[INVENTORY]:
-            sources[INVENTORY] = self._read(INVENTORY, scopes[INVENTORY])
-        if readers[LANES]:
-            provide(LANES, self._measured_lanes(marts, scopes[ROUGHNESS]))
-        if readers[SEGMENTS]:
-            provide(SEGMENTS, roughness.merge_lanes(sources[LANES], _roughness_indexes(marts)))
-        if readers[INTERVALS]:
-            provide(INTERVALS, self._rated_intervals(scopes[PAVEMENT]))
+    def _sources(self, marts: list[Mart], work: Work) -> dict[str, DataFrame]:
+        """The intermediate results that ``marts`` are computed from."""
+        sources = {}
+        for survey, (scope, _) in work.items():
+            own = [mart for mart in marts if mart.survey == survey]
+            if not own:
+                continue
+            if survey == ROUGHNESS:
+                sources |= self._roughness_sources(own, scope)
+            elif survey == PAVEMENT:
+                sources[INTERVALS] = self._rated_intervals(scope)
+            else:
+                sources[INVENTORY] = self._read(INVENTORY, scope)
+        return sources
+
+    def _roughness_sources(self, marts: list[Mart], scope: Scope) -> dict[str, DataFrame]:
+        surveys = self._read(INVENTORY, scope), self._read(ROUGHNESS, scope)
+        scales = self._station_scales(scope)
+        by_lane, by_segment = (sorted({m.index for m in marts if m.source == source}) for source in (LANES, SEGMENTS))
+        sources = {}
+        if by_lane:
+            sources[LANES] = roughness.lane_totals(*surveys, by_lane, scales, self.options.iri_grading)
+        if by_segment:
+            sources[SEGMENTS] = roughness.measured_segments(*surveys, by_segment, scales)
         return sources
 
-    def _measured_lanes(self, marts: list[Mart], scope: Scope) -> DataFrame:
+    def _station_scales(self, scope: Scope) -> stations.StationScales:
         scales = stations.station_scales(self._read(ROUGHNESS, scope.with_all_routes()))
         unknown = sorted(period for period, scale in scales.items() if scale is None)
         if unknown:
@@ -181,9 +191,7 @@ class MartRun:
                 raise StationUnitError(problem)
             log.warning(problem)
             self.report.periods_without_unit = unknown
-        readings = stations.in_decametres(self._read(ROUGHNESS, scope), scales)
-        grading = self.options.iri_grading if any(mart.source == LANES for mart in marts) else None
-        return roughness.measured_lanes(self._read(INVENTORY, scope), readings, _roughness_indexes(marts), grading)
+        return scales
 
     def _rated_intervals(self, scope: Scope) -> DataFrame:
         ratings = self._read(PAVEMENT, scope)
@@ -232,7 +240,3 @@ class MartRun:
             return table.overwrite(stamped)
         forward_only = mart.is_yearly and write is Write.MERGE_FORWARD
         return table.upsert(stamped, mart.key, ["semester"] if forward_only else [], add_columns=True)
-
-
-def _roughness_indexes(marts: list[Mart]) -> list[str]:
-    return [index for index in roughness.INDEXES if any(mart.index == index for mart in marts)]

@@ -9,6 +9,7 @@ from chainage.errors import MissingPeriodError
 from chainage.functions.exact import from_ticks, ticks
 from chainage.functions.expressions import constant, named, partition_by, sum_where
 from chainage.keys import LANE, LANE_START, PERIOD, ROUTE, SEGMENT_START, Period
+from chainage.operators.lanes import one_by_one, side_by_side
 from chainage.operators.ordered import running_sums
 from chainage.operators.skew import skew_join
 from chainage.plans.inventory import merge_by_start
@@ -54,14 +55,15 @@ def roughness_coverage(inventory: DataFrame, roughness: DataFrame) -> DataFrame:
     The condition marts only show what matched. A fall in ``coverage`` against the route's previous
     period is the sign of a survey that was loaded in another unit or on another grid.
     """
-    lanes = inventory.selectExpr(*LANE_START, "1 AS lane_rows", "0 AS readings")
-    readings = in_decametres(roughness).selectExpr(*LANE_START, "0 AS lane_rows", "int(iri IS NOT NULL) AS readings")
-    matches = "(lane_rows > 0 AND readings > 0 AND lane_code IS NOT NULL AND from_sta IS NOT NULL)"
+    # A row without a lane code must still be counted. It is treated like one without a station.
+    place = [*ROUTE, "coalesce(lane_code, '') AS lane_code", "IF(lane_code IS NULL, NULL, from_sta) AS from_sta"]
+    lanes = inventory.selectExpr(*place, "1 AS lane_rows", "0 AS readings")
+    readings = in_decametres(roughness).selectExpr(*place, "0 AS lane_rows", "int(iri IS NOT NULL) AS readings")
+    counts = {"lane_rows": "sum(lane_rows)", "readings": "sum(readings)"}
+    starts = side_by_side(lanes.unionByName(readings).where("linkid IS NOT NULL"), SEGMENT_START, counts)
+    matches = "(lane_rows > 0 AND readings > 0 AND from_sta IS NOT NULL)"
     return (
-        lanes.unionByName(readings)
-        .where("linkid IS NOT NULL")
-        .groupBy(*LANE_START)
-        .agg(*named(lane_rows="sum(lane_rows)", readings="sum(readings)"))
+        one_by_one(starts, SEGMENT_START, counts)
         .groupBy(*ROUTE)
         .agg(
             *named(

@@ -18,6 +18,7 @@ from chainage.keys import PERIOD, ROUTE
 
 LANE_RULES = ("mean", "max")
 
+_BANDS = [f"{prefix}_{grade}" for prefix in ("p", "up") for grade in GRADES]
 _GRADE_SETS = {**{grade: (grade,) for grade in GRADES}, "mantap": STABLE_GRADES, "tdk_mantap": UNSTABLE_GRADES}
 _SURFACE_SETS = {"p_": ("p",), "up_": ("up",), "": ("p", "up")}
 
@@ -28,7 +29,7 @@ _MEASURES = {
     for grade_name, grades in _GRADE_SETS.items()
 }
 
-BAND_LENGTHS = [f"{prefix}_{grade}_km" for prefix in ("p", "up") for grade in GRADES]
+BAND_LENGTHS = [f"{band}_km" for band in _BANDS]
 MARGINAL_LENGTHS = ["iri_marginal_p", "iri_marginal_up"]
 LENGTHS = [f"{measure}_km" for measure in _MEASURES]
 PERCENTAGES = [*(f"{measure}_psn" for measure in _MEASURES), "up_tdk_mantap_psn_corrected"]
@@ -50,7 +51,7 @@ def centreline_condition(
 ) -> DataFrame:
     """The report in kilometres of road, one row per period and route.
 
-    ``segments`` have the index's count, total and maximum, as ``roughness.merge_lanes`` and
+    ``segments`` have the index's count, total and maximum, as ``roughness.measured_segments`` and
     ``pavement.rated_intervals`` give them. A segment is graded on the mean or the maximum of its
     lanes (``lane_rule``); the route's own index is the mean or maximum over segments (``route_rule``).
     """
@@ -77,19 +78,11 @@ def condition_by_lane_rule(segments: DataFrame, lane_rules: Sequence[str], index
     return _grade_routes(valued, [*ROUTE, "lane_rule"], index, f"IF(lane_rule = 'max', max({value}), mean({value}))")
 
 
-def lane_condition(lanes: DataFrame, index: Index = IRI) -> DataFrame:
-    """The report in lane-kilometres, from ``roughness.measured_lanes`` made with the index's grading."""
-    name = index.name
-    bands = {
-        f"{prefix}_{grade}": sum_where(f"{prefix}_length * {name}_{prefix}_{grade}")
-        for prefix in index.grading.by_prefix
-        for grade in GRADES
-    }
-    mean = mean_from_ticks(f"sum({name}_total * lane_rows)", f"sum({name}_count * lane_rows)")
-    totals = lanes.groupBy(*ROUTE).agg(
-        *named({name: mean, **bands}, length=sum_where("lane_length * iri_count"))
-    )
-    return _report(totals, ROUTE, name)
+def lane_condition(totals: DataFrame, index: str = "iri") -> DataFrame:
+    """The report in lane-kilometres, from ``roughness.lane_totals``."""
+    bands = {band: f"{index}_{band}" for band in _BANDS}
+    mean = mean_from_ticks(f"{index}_total", f"{index}_count")
+    return _report(totals.select(*ROUTE, "length", *named({index: mean, **bands})), ROUTE, index)
 
 
 def roll_up(routes: DataFrame) -> DataFrame:

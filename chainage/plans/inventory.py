@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from chainage.functions.codes import ASPHALT, LAYOUT_GROUPS, RIGID, UNPAVED, lane_side, province
-from chainage.functions.exact import from_ticks, tick_literal, ticks
+from chainage.functions.exact import from_ticks, tick_count, ticks
 from chainage.functions.expressions import named, one_of, sum_where
 from chainage.functions.grades import Band
 from chainage.keys import ROUTE, SEGMENT, SEGMENT_START
@@ -23,8 +23,8 @@ WIDTH_CLASSES = {
         f"width_cat_{number}": Band(low, high).holds("lane_width")
         for number, (low, high) in enumerate(zip((None, *WIDTH_CLASS_LIMITS), (*WIDTH_CLASS_LIMITS, None)), 1)
     },
-    "sub_std_width": f"surf_width < {tick_literal(STANDARD_WIDTH)}",
-    "std_width": f"surf_width >= {tick_literal(STANDARD_WIDTH)}",
+    "sub_std_width": f"surf_width < {tick_count(STANDARD_WIDTH)}",
+    "std_width": f"surf_width >= {tick_count(STANDARD_WIDTH)}",
 }
 LAYOUT_CLASSES = {f"road_type_{group}": one_of("road_type", codes) for group, codes in LAYOUT_GROUPS.items()}
 PAVEMENT_CLASSES = {
@@ -40,18 +40,22 @@ def width_summary(inventory: DataFrame) -> DataFrame:
     Both sides of an undivided road report the same, whole surface. Only where a median parts them
     do their surface widths add up.
     """
-    sides = inventory.groupBy(*SEGMENT, *named(side=lane_side())).agg(
+    # The left and the right side share a row, which halves the shuffle. A side by any other name has its own.
+    is_right = f"{lane_side()} <=> 'R'"
+    sides = inventory.groupBy(*SEGMENT, *named(sides=f"IF({is_right}, 'L', {lane_side()})")).agg(
         *named(
             lane_width=f"sum({ticks('lane_width')})",
-            surf_width=ticks("max(surf_width)"),
+            surface=ticks(f"max(IF({is_right}, NULL, surf_width))"),
+            right_surface=ticks(f"max(IF({is_right}, surf_width, NULL))"),
             med_width="max(med_width)",
             segment_length="max(segment_length)",
         )
     )
+    together = "sum(coalesce(surface + right_surface, surface, right_surface))"
     segments = merge_by_start(
         sides,
         lane_width="sum(lane_width)",
-        surf_width="IF(max(med_width) <> 0, sum(surf_width), max(surf_width))",
+        surf_width=f"IF(max(med_width) <> 0, {together}, max(greatest(surface, right_surface)))",
     )
     mean_width = from_ticks("try_divide(sum(double(lane_width) * length), sum(length))")
     return _length_by_class(segments, WIDTH_CLASSES, lane_width=mean_width)

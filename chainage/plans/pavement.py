@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from chainage.functions.exact import from_ticks, shared_ticks, ticks
 from chainage.functions.expressions import named
-from chainage.keys import LANE, ROUTE, SEGMENT, STATIONS_PER_KM
+from chainage.keys import ROUTE, SEGMENT, STATIONS_PER_KM
 from chainage.operators.intervals import interval_join
+from chainage.operators.lanes import one_by_one, side_by_side
 
 
 def contained_ratings(inventory: DataFrame, pavement: DataFrame) -> DataFrame:
@@ -15,31 +16,23 @@ def contained_ratings(inventory: DataFrame, pavement: DataFrame) -> DataFrame:
     and ``pci_max`` (in ticks) sum up the ratings. A rating that straddles two segments finds neither
     and drops out. Stations are compared as they are given.
     """
-    lanes = (
-        inventory.where("surf_type IS NOT NULL")
-        .groupBy(*LANE, *named(lane_from="from_sta", lane_to="to_sta"))
-        .agg(*named(lane_rows="count(*)", surf_type="max(surf_type)"))
-    )
-    ratings = (
-        pavement.where("pci IS NOT NULL")
-        .groupBy(*LANE, "from_sta", "to_sta")
-        .agg(
-            *named(
-                pci_count="count(*)",
-                pci_total=f"sum({ticks('pci')})",
-                pci_max=f"max({ticks('pci')})",
-                segment_length="max(segment_length)",
-            )
-        )
-    )
-    return interval_join(
-        ratings,
-        lanes,
-        LANE,
+    lane = {"lane_rows": "count(*)", "surf_type": "max(surf_type)"}
+    rating = {
+        "pci_count": "count(*)",
+        "pci_total": f"sum({ticks('pci')})",
+        "pci_max": f"max({ticks('pci')})",
+        "segment_length": "max(segment_length)",
+    }
+    lane_ends = named(lane_from="from_sta", lane_to="to_sta")
+    joined = interval_join(
+        side_by_side(pavement.where("pci IS NOT NULL"), SEGMENT, rating),
+        side_by_side(inventory.where("surf_type IS NOT NULL"), [*ROUTE, *lane_ends], lane),
+        [*ROUTE, "lane_set"],
         ("from_sta", "to_sta"),
         ("lane_from", "lane_to"),
         "from_sta >= lane_from AND to_sta <= lane_to",
     )
+    return one_by_one(joined, SEGMENT, [*lane, *rating]).where("lane_rows > 0 AND pci_count > 0")
 
 
 def rated_intervals(inventory: DataFrame, pavement: DataFrame) -> DataFrame:

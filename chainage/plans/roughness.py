@@ -1,81 +1,70 @@
 """Placing roughness readings on the inventory's lanes and segments.
 
 A *pair* is an inventory row and a reading with the same period, route, lane and start station.
-Either side may repeat, so pairs are never listed: both sides are first reduced to counts and
-totals, which are multiplied instead.
+Only readings that have an ``iri`` form pairs, whichever index is then graded. Either side may
+repeat, so pairs are never listed: both sides are first reduced to counts and totals, which are
+multiplied instead.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chainage.functions.exact import mean_from_ticks, ticks
-from chainage.functions.expressions import named
+from chainage.functions.expressions import named, sum_where
 from chainage.functions.grades import IRI_GRADING, Grading
-from chainage.keys import LANE_START, SEGMENT, period_last
-from chainage.plans.stations import in_decametres
+from chainage.keys import ROUTE, SEGMENT, SEGMENT_START, period_last
+from chainage.operators.lanes import one_by_one, side_by_side
+from chainage.plans.stations import StationScales, in_decametres
 
 # The measured roughness index, and the one that the budget programme uses.
 INDEXES = ("iri", "iri_pok")
 
 
-def measured_lanes(
-    inventory: DataFrame,
-    roughness: DataFrame,
-    indexes: Sequence[str] = ("iri",),
-    grading: Grading | None = None,
+def measured_segments(
+    inventory: DataFrame, roughness: DataFrame, indexes: Sequence[str] = ("iri",), scales: StationScales | None = None
 ) -> DataFrame:
-    """One row per inventory lane and interval that has readings; ``roughness`` is in decametres.
+    """One row per inventory segment that has pairs, with their highest ``surf_type`` and ``segment_length``.
 
-    ``lane_rows`` counts its inventory rows. ``<index>_count``, ``_total`` and ``_max`` sum up its
-    readings, in ticks. Only readings that have an ``iri`` count, whatever the index.
-
-    Lane-kilometre reports grade each pair by itself. For them pass a ``grading``, which adds the
-    lane's length by surface and its number of readings in each band.
+    ``<index>_count``, ``_total`` and ``_max`` run over the pairs, in ticks. If ``roughness`` holds
+    only some routes, pass the station ``scales`` of its whole periods.
     """
-    lane = {"lane_rows": "count(*)", "surf_type": "max(surf_type)", "segment_length": "max(segment_length)"}
-    reading = {"iri_count": "count(*)"}
-    for index in indexes:
-        reading |= {
-            f"{index}_count": f"count({index})",
-            f"{index}_total": f"sum({index})",
-            f"{index}_max": f"max({index})",
-        }
-    if grading:
-        length = ticks("segment_length")
-        lane["lane_length"] = f"sum({length})"
-        for prefix, bands in grading.by_prefix.items():
-            lane[f"{prefix}_length"] = f"sum(IF({bands.applies}, {length}, NULL))"
-            for grade, band in bands.by_grade.items():
-                reading |= {f"{index}_{prefix}_{grade}": f"count_if({band.holds(index)})" for index in indexes}
-
-    key = period_last(LANE_START)
-    lanes = inventory.groupBy(*key, "to_sta").agg(*named(lane))
-    readings = (
-        roughness.where("iri IS NOT NULL")
-        .select(*key, *named({index: ticks(index) for index in indexes}))
-        .groupBy(*key)
-        .agg(*named(reading))
-    )
-    # Surveys compress so well that Spark, going by file size, would broadcast millions of readings.
-    return lanes.join(readings.hint("merge"), key)
-
+    lane = {"surf_type": "max(surf_type)", "segment_length": "max(segment_length)"}
+    reading = {f"{index}_max": f"max({index})" for index in indexes}
+    merged = {**lane, **_over_pairs(indexes), **{name: f"max({name})" for name in reading}}
+    return _matched_lanes(inventory, roughness, indexes, scales, lane, reading).groupBy(*SEGMENT).agg(*named(merged))
 
-def merge_lanes(lanes: DataFrame, indexes: Sequence[str] = ("iri",)) -> DataFrame:
-    """Merge ``measured_lanes`` into segments, with the count, total and maximum over their pairs."""
-    merged = {"surf_type": "max(surf_type)", "segment_length": "max(segment_length)"}
-    for index in indexes:
-        merged |= {
-            f"{index}_count": f"sum({index}_count * lane_rows)",
-            f"{index}_total": f"sum({index}_total * lane_rows)",
-            f"{index}_max": f"max({index}_max)",
-        }
-    return lanes.groupBy(*SEGMENT).agg(*named(merged))
 
+def lane_totals(
+    inventory: DataFrame,
+    roughness: DataFrame,
+    indexes: Sequence[str] = ("iri",),
+    scales: StationScales | None = None,
+    grading: Grading = IRI_GRADING,
+) -> DataFrame:
+    """Per period and route, the ``length`` of its pairs when each is graded by itself, in ticks.
 
-def measured_segments(inventory: DataFrame, roughness: DataFrame) -> DataFrame:
-    """``merge_lanes`` straight from the two surveys, whose whole periods must be passed."""
-    return merge_lanes(measured_lanes(inventory, in_decametres(roughness)))
+    That length is divided into columns such as ``iri_p_good``; ``<index>_count`` and ``_total`` give the mean.
+    """
+    length = ticks("segment_length")
+    lane, reading = {"length": f"sum({length})"}, {}
+    totals = {"length": sum_where("length * iri_count"), **_over_pairs(indexes)}
+
+    def readings_up_to(index: str, limit: int) -> str:
+        name = f"{index}_up_to_{limit}".replace("-", "minus_")
+        reading[name] = f"count_if({index} <= {limit})"
+        return name
+
+    for prefix, bands in grading.by_prefix.items():
+        lane[f"{prefix}_length"] = f"sum(IF({bands.applies}, {length}, NULL))"
+        for grade, band in bands.by_grade.items():
+            above, up_to = band.tick_range
+            for index in indexes:
+                within = f"{index}_count" if up_to is None else readings_up_to(index, up_to)
+                below = 0 if above is None else readings_up_to(index, above)
+                totals[f"{index}_{prefix}_{grade}"] = sum_where(f"{prefix}_length * greatest({within} - {below}, 0)")
+    return _matched_lanes(inventory, roughness, indexes, scales, lane, reading).groupBy(*ROUTE).agg(*named(totals))
 
 
 def grade_segments(segments: DataFrame, grading: Grading = IRI_GRADING, **extra: str) -> DataFrame:
@@ -92,3 +81,30 @@ def grade_segments(segments: DataFrame, grading: Grading = IRI_GRADING, **extra:
 def segment_condition(inventory: DataFrame, roughness: DataFrame, grading: Grading = IRI_GRADING) -> DataFrame:
     """Every measured inventory segment with its mean roughness and grade: the base layer of planning."""
     return grade_segments(measured_segments(inventory, roughness), grading)
+
+
+def _matched_lanes(
+    inventory: DataFrame,
+    roughness: DataFrame,
+    indexes: Sequence[str],
+    scales: StationScales | None,
+    lane: Mapping[str, str],
+    reading: Mapping[str, str],
+) -> DataFrame:
+    """One row per lane of a segment that has pairs, with aggregates of its inventory rows and of its readings."""
+    lane = {"lane_rows": "count(*)", **lane}
+    reading = {"iri_count": "count(iri)", **reading}
+    for index in indexes:
+        reading |= {f"{index}_count": f"count({index})", f"{index}_total": f"sum({index})"}
+
+    key = period_last(SEGMENT_START)
+    measured = in_decametres(roughness, scales).where("iri IS NOT NULL")
+    readings = side_by_side(measured.withColumns({index: F.expr(ticks(index)) for index in indexes}), key, reading)
+    # Surveys compress so well that Spark, going by file size, would broadcast millions of readings.
+    joined = side_by_side(inventory, [*key, "to_sta"], lane).join(readings.hint("merge"), [*key, "lane_set"])
+    return one_by_one(joined, SEGMENT, [*lane, *reading]).where("lane_rows > 0 AND iri_count > 0")
+
+
+def _over_pairs(indexes: Sequence[str]) -> dict[str, str]:
+    """Aggregates of matched lanes: a reading counts once for each inventory row that it meets."""
+    return {name: f"sum({name} * lane_rows)" for index in indexes for name in (f"{index}_count", f"{index}_total")}

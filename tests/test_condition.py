@@ -15,7 +15,7 @@ EARLIER, LATER = datetime(2020, 1, 1), datetime(2030, 1, 1)
 
 
 @pytest.fixture
-def lanes(tables):
+def surveys(tables):
     """Two paved segments whose lanes average exactly 4 and 8, and a bad unpaved one."""
     rows = [lane(start, lane_code=code) for start in (0, 10) for code in ("L1", "R1")]
     readings = [
@@ -25,17 +25,17 @@ def lanes(tables):
         reading(10, 9, lane_code="R1"),
         reading(20, 17, iri_pok=1),
     ]
-    return roughness.measured_lanes(
-        tables("road_inventory", *rows, lane(20, surf_type=1)),
-        tables("roughness", *readings),
-        roughness.INDEXES,
-        IRI_GRADING,
-    )
+    return tables("road_inventory", *rows, lane(20, surf_type=1)), tables("roughness", *readings)
+
+
+@pytest.fixture
+def lanes(surveys):
+    return roughness.lane_totals(*surveys, roughness.INDEXES)
 
 
 @pytest.fixture
-def segments(lanes):
-    return roughness.merge_lanes(lanes, roughness.INDEXES)
+def segments(surveys):
+    return roughness.measured_segments(*surveys, roughness.INDEXES)
 
 
 def test_lanes_are_averaged_before_grading(segments):
@@ -68,7 +68,7 @@ def test_length_without_a_budget_index_stays_in_the_total(lanes, segments):
     index = Index("iri_pok", IRI_GRADING)
     graded = {"iri_pok": 5, "p_poor_km": 0.1, "up_good_km": 0.1, "fair_km": 0}
     assert_row(condition.centreline_condition(segments, index), total_length=0.3, **graded)
-    assert_row(condition.lane_condition(lanes, index), total_length=0.5, **graded)
+    assert_row(condition.lane_condition(lanes, index.name), total_length=0.5, **graded)
 
 
 def test_grade_limits_are_inclusive_and_exact(tables):
