@@ -15,14 +15,17 @@ from chainage.jobs.deflection import refresh_deflections
 from chainage.jobs.ingest import ingest_counts
 from chainage.jobs.mart_definitions import GROUPS, MARTS, MartOptions
 from chainage.jobs.traffic import TrafficJob
+from chainage.plans.counts import GROWTH_FACTOR
 from chainage.plans.deflection import AT_STATION, IN_INTERVAL, INSTRUMENTS, STANDARD_LOAD
+from chainage.plans.traffic import TrafficRules
 from chainage.reports import audits, deflection, messages, models, network, planning, streams, traffic
 from chainage.reports import exports as export_reports
 from chainage.reports import marts as mart_reports
 from chainage.session import build_session, utc_now
-from chainage.sinks.parquet import write_export
+from chainage.sinks.export import write_export
 from chainage.sinks.warehouse import Warehouse
 from chainage.sources.catalog import SurveyData
+from chainage.sources.coefficients import read_damage_factors
 from chainage.sources.database import Database
 from chainage.streaming.measurements import CountSessions, HourlyTraffic, LatestRoughness
 from chainage.streaming.monitors import DeadLetters, DeliveryLag, JobStatus, MergedRequests
@@ -92,7 +95,8 @@ def _marts(spark: SparkSession, given: Arguments) -> None:
 
 def _traffic(spark: SparkSession, given: Arguments) -> None:
     """Recalculate daily traffic, volume and capacity, and replace them in the traffic table."""
-    job = TrafficJob(given.data, column_names=dict(given.column))
+    rules = TrafficRules(given.data.coefficients(), read_damage_factors(given.damage_factors), given.growth_factor)
+    job = TrafficJob(given.data, rules, dict(given.column))
     job.refresh(given.warehouse, given.year, given.semester, given.routes)
 
 
@@ -182,7 +186,6 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("stage", _stage, data, warehouse, scope, full)
-    command("traffic", _traffic, data, warehouse, scope, columns)
     command("export-surveys", _export_surveys, data, out)
     command("export-budget", _export_budget, data, out)
     command("ingest-counts", _ingest_counts, warehouse).add_argument("files", help="a CSV file or a folder")
@@ -192,6 +195,10 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--lane-rule", default="mean", choices=("mean", "max", "both"))
     own.add_argument("--as-of", type=datetime.fromisoformat, help="default: now")
 
+    own = command("traffic", _traffic, data, warehouse, scope, columns)
+    own.add_argument("--damage-factors", help="JSON file with the standard axles of each vehicle class")
+    own.add_argument("--growth-factor", type=float, default=GROWTH_FACTOR)
+
     own = command("deflection", _deflection, data, warehouse, scope, columns)
     own.add_argument("instrument", choices=INSTRUMENTS)
     own.add_argument("--standard-load", type=float, default=STANDARD_LOAD)

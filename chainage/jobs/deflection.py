@@ -95,7 +95,7 @@ def store_deflections(
     kept = [name for name in STORED_COLUMNS[instrument] if name in stamped.columns]
     rows = table.with_new_ids(stamped.select(*kept), order_by=["source_id"] if "source_id" in kept else kept)
     if not table.exists():
-        written = table.overwrite(rows)
+        written = table.append(rows)
     else:
         with cached(rows):
             written = 0 if rows.isEmpty() else table.replace(rows, Scope(year, routes=routes), add_columns=True)

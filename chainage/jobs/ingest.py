@@ -7,7 +7,6 @@ from pyspark.sql.types import StructField, StructType
 
 from chainage.functions.codes import VEHICLE_PREFIX
 from chainage.keys import ROUTE_YEAR
-from chainage.operators.scope import EVERYTHING
 from chainage.plans.counts import SLOT_TIME
 from chainage.sinks.table import ParquetTable
 from chainage.sinks.warehouse import Warehouse
@@ -56,7 +55,6 @@ def ingest_counts(warehouse: Warehouse, path: str, multiline: bool = False) -> i
 
     To calculate from it, pass ``data.with_tables(traffic_counts=counts_table(warehouse).read())``.
     """
-    counts = read_count_files(warehouse.spark, path, multiline)
-    stored = counts_table(warehouse).replace(counts, EVERYTHING, add_columns=True)
+    stored = counts_table(warehouse).overwrite(read_count_files(warehouse.spark, path, multiline))
     log.info("ingested %d counts", stored)
     return stored

@@ -152,6 +152,9 @@ class MartRun:
             for name, readers in Counter(mart.source for mart in base).items():
                 if readers > 1 and name != INVENTORY:
                     caches.enter_context(cached(sources[name]))
+                if readers > 1 and name == LANES:
+                    # These are route totals already; written as cached, each shuffle partition would be a file.
+                    sources[name] = sources[name].hint("rebalance", *ROUTE)
             self._write_all(base, sources, work)
         self._write_all([mart for mart in marts if mart.is_derived], {}, work)
         return self.report

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chainage.jobs.exports import export_latest_budget, export_surveys
 from chainage.keys import PERIOD
 from chainage.session import new_run_folder
-from chainage.sinks.parquet import write_export
+from chainage.sinks.export import write_export
 from chainage.sources.catalog import SurveyData
 
 

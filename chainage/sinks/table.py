@@ -14,14 +14,13 @@ loses and doubles nothing. One job at a time may use a table through this class.
 from collections.abc import Callable, Sequence
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from chainage.functions.expressions import named
 from chainage.operators.identifiers import with_object_ids
 from chainage.operators.scope import Scope
 from chainage.session import cached, collect_bounded
-from chainage.sinks.parquet import require_replaceable, write_counted
 from chainage.sources.folder import Folder
 
 MAX_PARTITIONS = 100_000
@@ -32,11 +31,11 @@ _ASIDE = "_aside"
 
 
 class ParquetTable:
-    """A table at ``path``, partitioned by whole-number columns that are never null.
+    """A table at ``path``, partitioned by whole-number columns.
 
-    With ``rebalance``, rows are shuffled to their partitions before they are written, which avoids
-    many small files when every task holds rows of every partition. All writes return the number
-    of rows that they put in, and create the table if need be.
+    Every write returns the number of rows that it put in. The first one creates the table, and
+    refuses a folder that already holds something else. With ``rebalance``, rows are shuffled to their
+    partitions first, which avoids many small files when every task has rows of every partition.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str], rebalance: bool = False):
@@ -54,7 +53,7 @@ class ParquetTable:
         return self._read([self.path])
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions, as far as ``rows`` tell them, in which ``rows`` belong."""
+        """The stored rows that share a partition with ``rows``, judged by the partition columns that they have."""
         return self._read_partitions(self._partitions_of(rows))
 
     def with_new_ids(self, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
@@ -62,13 +61,6 @@ class ParquetTable:
         highest = self.read().selectExpr("max(objectid)").first()[0] if self.exists() else None
         return with_object_ids(rows, order_by, after=highest or 0)
 
-    def overwrite(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table. They must not be computed from the table itself."""
-        require_replaceable(self._folder)
-        written = self._write(rows, "overwrite", partitionOverwriteMode="static")
-        self._record(rows.schema)
-        return written
-
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` to those stored."""
         self._record(self._widened(rows, add_columns=False))
@@ -77,7 +69,15 @@ class ParquetTable:
     def overwrite_partitions(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole content of the partitions that they fall in."""
         self._record(self._widened(rows, add_columns=False))
-        return self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        return self._write(rows, "overwrite")
+
+    def overwrite(self, rows: DataFrame) -> int:
+        """Make ``rows``, which must not be computed from the table itself, its whole content and layout."""
+        if not self.exists():
+            return self.append(rows)
+        written = self._write(rows, "overwrite", replacing=self._partitions_of(self.read()))
+        self._record(rows.schema)
+        return written
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], version: Sequence[str] = (), add_columns: bool = False
@@ -89,7 +89,7 @@ class ParquetTable:
         Columns that the table lacks are added if ``add_columns`` is set, and refused otherwise.
         """
         if not self.exists():
-            return self.overwrite(rows)
+            return self.append(rows)
 
         def merge(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
             new = _not_older(rows, stored, key, version) if version else rows
@@ -100,7 +100,7 @@ class ParquetTable:
     def replace(self, rows: DataFrame, scope: Scope, add_columns: bool = False) -> int:
         """Delete the stored rows in ``scope``, then insert ``rows``, even if there are none."""
         if not self.exists():
-            return self.overwrite(rows)
+            return self.append(rows)
         at_risk = scope.with_all_routes().select(self.read())
         return self._update(rows, lambda stored: (scope.exclude(stored), rows), at_risk, add_columns)
 
@@ -122,11 +122,8 @@ class ParquetTable:
             kept, new = merge(self._read_partitions(touched))
             merged = kept.unionByName(new.selectExpr("*", "true AS _new"), allowMissingColumns=True)
             seen = Observation()
-            filled = f"collect_set({_partition_folder(self.partition_by)})"
-            merged = merged.observe(seen, *named(new="count(_new)", filled=filled))
-            merged.drop("_new").write.parquet(f"{self.path}/{aside}")
-            emptied = sorted(set(touched) - set(seen.get["filled"]))
-            ready = {"folder": aside, "emptied": emptied, "schema": schema.jsonValue()}
+            merged.observe(seen, *named(new="count(_new)")).drop("_new").write.parquet(f"{self.path}/{aside}")
+            ready = {"folder": aside, "partitions": touched, "schema": schema.jsonValue()}
             self._folder.write_note(_READY, ready)
             self._copy_in(ready)
         return seen.get["new"]
@@ -134,25 +131,31 @@ class ParquetTable:
     def _copy_in(self, ready: dict) -> None:
         schema = StructType.fromJson(ready["schema"])
         rows = self.spark.read.schema(schema).parquet(f"{self.path}/{ready['folder']}")
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-        # Dynamic overwrite passes over a partition for which it has no rows.
-        for partition in ready["emptied"]:
-            rows.drop(*self.partition_by).limit(0).write.parquet(f"{self.path}/{partition}", mode="overwrite")
+        self._write(rows, "overwrite", replacing=ready["partitions"])
         self._record(schema)
         self._folder.write_note(_READY, None)
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
+    def _write(self, rows: DataFrame, mode: str, replacing: Sequence[str] = ()) -> int:
+        """Write ``rows`` into their partitions, and empty those of ``replacing`` in which none fell."""
         if self.rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
-        return write_counted(rows, self.path, mode, self.partition_by, **options)
+            # Only adaptive execution, which stateful streams switch off, can split a large partition.
+            adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+            rows = rows.hint("rebalance", *self.partition_by) if adaptive else rows.repartition(*self.partition_by)
+        seen = Observation()
+        measures = {"rows": "count(*)"}
+        if replacing:
+            measures["filled"] = f"collect_set(struct({', '.join(self.partition_by)}))"
+        writer = rows.observe(seen, *named(measures)).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode=mode, partitionBy=self.partition_by)
+        written = seen.get
+        for partition in set(replacing) - {_folder_name(values) for values in written.get("filled", ())}:
+            rows.drop(*self.partition_by).limit(0).write.parquet(f"{self.path}/{partition}", mode="overwrite")
+        return written["rows"]
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
-        columns = list(takewhile(lambda name: name in rows.columns, self.partition_by))
-        names = rows.select(*columns).distinct().selectExpr(_partition_folder(columns))
-        partitions = [row[0] for row in collect_bounded(names, MAX_PARTITIONS, "partitions")]
-        if None in partitions:
-            raise ValueError(f"rows for {self.path} need a value in {', '.join(self.partition_by)}")
-        return partitions
+        columns = takewhile(lambda name: name in rows.columns, self.partition_by)
+        partitions = collect_bounded(rows.select(*columns).distinct(), MAX_PARTITIONS, "partitions")
+        return [_folder_name(values) for values in partitions]
 
     def _read_partitions(self, partitions: list[str]) -> DataFrame:
         folders = [f"{self.path}/{partition}" for partition in partitions if self._folder.has(partition)]
@@ -180,6 +183,7 @@ class ParquetTable:
         """Note the columns, which the files alone do not tell while the table is empty."""
         layout = {"partition_by": self.partition_by, "schema": _plain(schema).jsonValue()}
         if self._folder.read_note(_LAYOUT) != layout:
+            self._folder.require_unused_or_marked(_LAYOUT)
             self._folder.write_note(_LAYOUT, layout)
 
     def _widened(self, rows: DataFrame, add_columns: bool) -> StructType:
@@ -203,8 +207,10 @@ def _not_older(rows: DataFrame, stored: DataFrame, key: Sequence[str], version:
     return ranked.where(f"_stored IS NULL OR {rank} >= _stored").select(*rows.columns)
 
 
-def _partition_folder(columns: Sequence[str]) -> str:
-    return " || '/' || ".join(f"'{name}=' || {name}" for name in columns)
+def _folder_name(partition: Row) -> str:
+    """The subfolder in which Spark keeps a partition."""
+    values = partition.asDict().items()
+    return "/".join(f"{name}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}" for name, value in values)
 
 
 def _plain(schema: StructType) -> StructType:

@@ -9,6 +9,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# What Spark leaves in a folder when a write is cut off.
+_UNFINISHED_WRITE = "_temporary"
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
@@ -31,6 +34,12 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._child("")))
 
+    def require_unused_or_marked(self, mark: str) -> None:
+        """Fail if the folder holds anything, unless the file ``mark`` shows that it is an earlier output."""
+        names = [name for name in self.names() if name != _UNFINISHED_WRITE]
+        if names and mark not in names:
+            raise FileExistsError(f"{self.path} is in use for something else: it holds {names[0]}")
+
     def create(self) -> None:
         """Make the folder if it is missing."""
         self._files.mkdirs(self._child(""))

@@ -100,10 +100,11 @@ def test_repeats_on_both_sides_weigh_as_pairs(tables):
     assert_row(graded, pair_count=5, iri=5)
 
 
-def test_a_huge_group_of_copies_is_not_paired_out(spark, tables):
-    copies = spark.range(200_000).select()
+def test_a_huge_group_of_copies_is_not_paired_out(tables):
+    copies = "explode(sequence(1, 200000)) AS copy"
     graded = roughness.segment_condition(
-        copies.crossJoin(tables("road_inventory", lane())), copies.crossJoin(tables("roughness", reading(0, 4)))
+        tables("road_inventory", lane()).selectExpr("*", copies),
+        tables("roughness", reading(0, 4)).selectExpr("*", copies),
     )
     assert_row(graded, pair_count=200_000**2, grade="good")
 

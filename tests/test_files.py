@@ -15,7 +15,7 @@ from chainage.jobs.traffic import TrafficJob
 from chainage.keys import PERIOD
 from chainage.plans.audits import period_overview
 from chainage.session import collect_bounded
-from chainage.sinks.parquet import write_export
+from chainage.sinks.export import write_export
 from chainage.sources.catalog import SurveyData
 from chainage.sources.database import Database
 from chainage.sources.periods import SURVEY_PREFIXES, read_period

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from chainage.operators.scope import Scope
+from chainage.sinks.export import write_export
 from chainage.sinks.table import ParquetTable
 from tests.helpers import tuples
 
@@ -62,10 +63,11 @@ def test_new_columns_are_added_only_on_request(tables, table):
     assert tuples(table.read(), "v", "note") == [(1, None), (2, None), (3, None), (9, "new")]
 
 
-def test_a_failed_update_leaves_the_earlier_rows(spark, table):
+@pytest.mark.parametrize("write", [lambda table, rows: table.replace(rows, Scope()), ParquetTable.overwrite])
+def test_a_failed_write_leaves_the_earlier_rows(spark, table, write):
     failing = spark.range(4).selectExpr("2025 AS survey_year", "'a' AS linkid", "int(assert_true(id < 3)) AS v")
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
-        table.replace(failing, Scope())
+        write(table, failing)
     assert tuples(table.read()) == STORED
 
 
@@ -86,8 +88,13 @@ def test_a_change_of_partitioning_is_noticed(table, warehouse):
         warehouse.table("routes", ["v"]).read()
 
 
-def test_a_folder_of_other_files_is_not_overwritten(spark, tables, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep")
+@pytest.mark.parametrize("target", ["", "theirs"])
+def test_a_folder_that_holds_something_else_is_left_alone(spark, tables, tmp_path, target):
+    rows = tables.other(LAYOUT, STORED)
+    rows.write.partitionBy("survey_year").parquet(str(tmp_path / "theirs"))
+    before = sorted(tmp_path.rglob("*"))
     with pytest.raises(FileExistsError):
-        ParquetTable(spark, str(tmp_path), ["survey_year"]).overwrite(tables.other(LAYOUT, STORED))
-    assert (tmp_path / "notes.txt").exists()
+        ParquetTable(spark, str(tmp_path / target), ["survey_year"]).overwrite(rows)
+    with pytest.raises(FileExistsError):
+        write_export(rows, str(tmp_path / target))
+    assert sorted(tmp_path.rglob("*")) == before
