@@ -59,17 +59,21 @@ class Scope:
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows in scope. A table without semesters is judged by year alone."""
-        rows = rows.where(self._period_test(rows))
+        inside = rows.where(self._period_test(rows))
         if self.has_all_routes:
-            return rows
-        marked, selected = self._route_test(rows)
-        return marked.where(selected).select(*rows.columns)
+            return inside
+        whole = _among(self.whole_periods, rows)
+        listed = self._by_route(inside.where(f"NOT {whole}"), selected=True)
+        return listed.union(inside.where(whole)) if self.whole_periods else listed
 
     def exclude(self, rows: DataFrame) -> DataFrame:
         """All rows that ``select`` leaves out."""
-        marked, selected = self._route_test(rows)
-        inside = F.expr(self._period_test(rows)) & selected
-        return marked.where(~inside.eqNullSafe(True)).select(*rows.columns)
+        inside = self._period_test(rows)
+        other_periods = rows.where(f"({inside}) IS NOT TRUE")
+        if self.has_all_routes:
+            return other_periods
+        in_part = rows.where(f"{inside} AND NOT {_among(self.whole_periods, rows)}")
+        return other_periods.union(self._by_route(in_part, selected=False))
 
     def _period_test(self, rows: DataFrame) -> str:
         tests = ["true"]
@@ -81,27 +85,22 @@ class Scope:
             tests.append(_among(self.periods, rows))
         return " AND ".join(tests)
 
-    def _route_test(self, rows: DataFrame) -> tuple[DataFrame, Column]:
-        """``rows`` with whatever columns the test needs, and the test for a selected route."""
+    def _by_route(self, rows: DataFrame, selected: bool) -> DataFrame:
+        """The rows whose route is among ``routes``, or else all the others."""
         linkid = "upper(linkid)" if self.ignore_case else "linkid"
-        whole = _among(self.whole_periods, rows)
-        if self.has_all_routes:
-            return rows, F.lit(True)
         if not isinstance(self.routes, DataFrame):
             listed = [self.routes] if isinstance(self.routes, str) else self.routes
-            names = [name.upper() if self.ignore_case else name for name in listed if name is not None]
-            return rows, F.expr(linkid).isin(names) | F.expr(whole)
+            is_listed = F.expr(linkid).isin([name.upper() if self.ignore_case else name for name in listed])
+            return rows.where(is_listed if selected else ~is_listed.eqNullSafe(True))
 
         period = [name for name in PERIOD if name in rows.columns and name in self.routes.columns]
-        key = [*period, "_route"]
-        chosen = self.routes.selectExpr(*period, f"{linkid} AS _route", "true AS _chosen").distinct()
+        key, how = [*period, "_route"], "left_semi" if selected else "left_anti"
+        chosen = self.routes.selectExpr(*period, f"{linkid} AS _route")
         keyed = rows.selectExpr("*", f"{linkid} AS _route")
         if self.can_broadcast:
-            marked = keyed.join(F.broadcast(chosen), key, "left")
-        else:
-            spread_by = ["linkid", *(name for name in _WITHIN_ROUTE if name in rows.columns)]
-            marked = skew_join(keyed, chosen, key, "left", spread_by=spread_by)
-        return marked, F.expr(f"_chosen OR {whole}")
+            return keyed.join(F.broadcast(chosen), key, how).select(*rows.columns)
+        spread_by = ["linkid", *(name for name in _WITHIN_ROUTE if name in rows.columns)]
+        return skew_join(keyed, chosen.distinct(), key, how, spread_by=spread_by).select(*rows.columns)
 
 
 EVERYTHING = Scope()

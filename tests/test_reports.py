@@ -1,6 +1,7 @@
 """Every report with a fixed result equals its plain SQL, on the sample tables and on a damaged copy."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -38,9 +39,19 @@ SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def running(request, spark, data_dir):
+    """The reports that this test run asks for, started side by side because each is too small to fill the cores."""
+    selected = [test for test in request.session.items if test.originalname == "test_report_equals_its_sql"]
+    names = dict.fromkeys(test.callspec.params["name"] for test in selected)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(REPORTS[name], spark, data_dir) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_report_equals_its_sql(spark, data_dir, sql, name, capsys):
-    result = REPORTS[name](spark, data_dir)
+def test_report_equals_its_sql(running, sql, name, capsys):
+    result = running[name].result()
     assert_same_rows(result, sql.sql(SQL[name]))
 
     result.explain()
