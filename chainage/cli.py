@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainage.errors import SurveyError
 from chainage.jobs import exports, marts, staging
 from chainage.jobs.deflection import refresh_deflections
 from chainage.jobs.ingest import ingest_counts
@@ -71,8 +72,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if "data" in arguments:
         arguments.data = SurveyData.discover(spark, arguments.data)
     if "warehouse" in arguments:
-        arguments.warehouse = Warehouse(spark, arguments.warehouse)
-    arguments.run(spark, arguments)
+        arguments.warehouse = Warehouse(spark, arguments.warehouse, arguments.route_buckets, arguments.partition_days)
+    try:
+        arguments.run(spark, arguments)
+    except (SurveyError, FileExistsError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _stage(spark: SparkSession, given: Arguments) -> None:
@@ -163,6 +167,9 @@ def _parser() -> argparse.ArgumentParser:
     data, warehouse, out, scope, full, columns = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     data.add_argument("--data", required=True, help="folder of source tables")
     warehouse.add_argument("--warehouse", required=True, help="folder of result tables")
+    for setting in ("route_buckets", "partition_days"):
+        option, default = f"--{setting.replace('_', '-')}", getattr(Warehouse, setting)
+        warehouse.add_argument(option, type=int, default=default, help="the same for all runs on a warehouse")
     out.add_argument("--out", required=True, help="where to export to")
     scope.add_argument("--year", type=int)
     scope.add_argument("--semester", type=int, choices=(1, 2))

@@ -102,12 +102,14 @@ def refresh_marts(
 
     Other rows keep their values, ids and dates. An official-length mart is computed from its stored
     parent. With ``through_staging``, staging is brought up to date first and read in place of the
-    raw inventory. A period that is asked for by name must exist and have a known station unit.
+    raw inventory. A period that is asked for by name must exist and have a known station unit; if all
+    marts are selected, it is enough that the inventory has it.
     """
     marts = select_marts(select)
     scope = Scope(year, semester, routes)
     if scope.names_period:
-        for survey in sorted({name for mart in marts if not mart.is_derived for name in (INVENTORY, mart.survey)}):
+        surveys = dict.fromkeys(name for mart in marts if not mart.is_derived for name in (INVENTORY, mart.survey))
+        for survey in [INVENTORY] if len(marts) == len(MARTS) else surveys:
             require_period(data.table(survey), scope, survey)
     if through_staging:
         stage_changes(data, warehouse, scope)

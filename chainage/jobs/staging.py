@@ -9,6 +9,7 @@ from chainage.functions.expressions import named
 from chainage.keys import PERIOD, ROUTE
 from chainage.operators.scope import Routes, Scope
 from chainage.session import materialize
+from chainage.sinks.partitioning import by_hash
 from chainage.sinks.table import ParquetTable
 from chainage.sinks.warehouse import Warehouse
 from chainage.sources.catalog import SurveyData
@@ -32,9 +33,14 @@ STAGED_COLUMNS = [
     *PERIOD,
 ]
 
+# Up to this many, a task can write a file into every bucket without the files getting too small.
+_FEW_BUCKETS = 8
+
 
 def staging_table(warehouse: Warehouse) -> ParquetTable:
-    return warehouse.table("staging", PERIOD)
+    """Partitioned by period and then by route, so that reloading a route rewrites one bucket."""
+    buckets = warehouse.route_buckets
+    return warehouse.table("staging", [*PERIOD, by_hash("linkid", buckets=buckets)], rebalance=buckets > _FEW_BUCKETS)
 
 
 def rebuild_staging(data: SurveyData, warehouse: Warehouse) -> int:

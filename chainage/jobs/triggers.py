@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from chainage.jobs.mart_definitions import GROUPS
 from chainage.plans import messages
+from chainage.sinks.partitioning import Derived
 from chainage.sinks.table import ParquetTable
 from chainage.sinks.warehouse import Warehouse
 
@@ -19,14 +20,13 @@ TARGETS_BY_KEY = {
 
 
 def outcome_log(warehouse: Warehouse) -> ParquetTable:
-    return warehouse.table("delivery_outcomes", ["received_year"])
+    return warehouse.table("delivery_outcomes", [Derived("received_year", "year(received_at)")])
 
 
 def log_outcomes(deliveries: DataFrame, warehouse: Warehouse, max_retries: int = messages.MAX_RETRIES) -> int:
     """Judge the reported ``deliveries`` that the log lacks and append them; return their number."""
     table = outcome_log(warehouse)
-    fresh = deliveries.selectExpr("*", "year(received_at) AS received_year")
     if table.exists():
-        fresh = fresh.join(table.read_partitions_of(fresh), "delivery_id", "left_anti")
-    outcomes = messages.decide_outcomes(messages.validate(fresh), max_retries)
-    return table.append(outcomes.select(*messages.OUTCOME_COLUMNS, "job_id", "detail", "received_at", "received_year"))
+        deliveries = deliveries.join(table.read_partitions_of(deliveries), "delivery_id", "left_anti")
+    outcomes = messages.decide_outcomes(messages.validate(deliveries), max_retries)
+    return table.append(outcomes.select(*messages.OUTCOME_COLUMNS, "job_id", "detail", "received_at"))

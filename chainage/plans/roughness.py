@@ -1,9 +1,9 @@
 """Placing roughness readings on the inventory's lanes and segments.
 
 A *pair* is an inventory row and a reading with the same period, route, lane and start station.
-Only readings that have an ``iri`` form pairs, whichever index is then graded. Either side may
-repeat, so pairs are never listed: both sides are first reduced to counts and totals, which are
-multiplied instead.
+A reading has two indexes, the measured ``iri`` and the budget programme's ``iri_pok``, and needs the
+first to form pairs. Either side may repeat, so pairs are never listed: both sides are first reduced
+to counts and totals, which are multiplied instead.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,9 +18,6 @@ from chainage.keys import ROUTE, SEGMENT, SEGMENT_START, period_last
 from chainage.operators.lanes import one_by_one, side_by_side
 from chainage.plans.stations import StationScales, in_decametres
 
-# The measured roughness index, and the one that the budget programme uses.
-INDEXES = ("iri", "iri_pok")
-
 
 def measured_segments(
     inventory: DataFrame, roughness: DataFrame, indexes: Sequence[str] = ("iri",), scales: StationScales | None = None

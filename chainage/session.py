@@ -39,7 +39,8 @@ SETTINGS = {
 
 def build_session(name: str = "chainage") -> SparkSession:
     """A session with those ``SETTINGS`` that ``spark-submit`` has left open."""
-    given = SparkContext.getOrCreate(SparkConf().setAppName(name)).getConf()
+    start_up = SparkConf().setAppName(name).set("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    given = SparkContext.getOrCreate(start_up).getConf()
     missing = {key: value for key, value in SETTINGS.items() if not given.contains(key)}
     return SparkSession.builder.config(map=missing).getOrCreate()
 

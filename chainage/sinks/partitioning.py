@@ -1,29 +1,24 @@
-"""Partition columns for tables that have no natural one, so that an update rewrites only a part.
+"""Partitions that are computed from a table's columns, so that an update rewrites only a part of it.
 
-The column's name states its setting, which is how a table notices that it has been changed.
+The table adds such a column when it writes and hides it when it reads. The column's name states its
+setting, which is how the table notices that the setting has been changed.
 """
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
 
-
-@dataclass(frozen=True)
-class Partitioning:
+class Derived(NamedTuple):
     """A partition ``column`` and the ``expression`` that fills it."""
 
     column: str
     expression: str
 
-    def add_to(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"int({self.expression}) AS {self.column}")
-
 
-def by_time(time: str, days: int) -> Partitioning:
+def by_time(time: str, days: int) -> Derived:
     """Numbered spans of ``days`` days, for rows that mostly arrive soon after their ``time``."""
-    return Partitioning(f"span_of_{days:d}_days", f"floor(unix_date(date({time})) / {days:d})")
+    return Derived(f"span_of_{days:d}_days", f"floor(unix_date(date({time})) / {days:d})")
 
 
-def by_hash(*values: str, buckets: int) -> Partitioning:
+def by_hash(*values: str, buckets: int) -> Derived:
     """Hash buckets, for rows that may be updated at any age."""
-    return Partitioning(f"bucket_of_{buckets:d}", f"pmod(xxhash64({', '.join(values)}), {buckets:d})")
+    return Derived(f"bucket_of_{buckets:d}", f"pmod(xxhash64({', '.join(values)}), {buckets:d})")

@@ -21,6 +21,7 @@ from chainage.functions.expressions import named
 from chainage.operators.identifiers import with_object_ids
 from chainage.operators.scope import Scope
 from chainage.session import cached, collect_bounded
+from chainage.sinks.partitioning import Derived
 from chainage.sources.folder import Folder
 
 MAX_PARTITIONS = 100_000
@@ -38,9 +39,10 @@ class ParquetTable:
     partitions first, which avoids many small files when every task has rows of every partition.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str], rebalance: bool = False):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str | Derived], rebalance: bool = False):
         self.spark = spark
-        self.partition_by = list(partition_by)
+        self.partition_by = [part.column if isinstance(part, Derived) else part for part in partition_by]
+        self._derived = dict(part for part in partition_by if isinstance(part, Derived))
         self.rebalance = rebalance
         self._folder = Folder(spark, path)
         self.path = self._folder.path
@@ -101,21 +103,20 @@ class ParquetTable:
         """Delete the stored rows in ``scope``, then insert ``rows``, even if there are none."""
         if not self.exists():
             return self.append(rows)
-        at_risk = scope.with_all_routes().select(self.read())
-        return self._update(rows, lambda stored: (scope.exclude(stored), rows), at_risk, add_columns)
+        doomed = self._partitions_of(scope.select(self.read()))
+        return self._update(rows, lambda stored: (scope.exclude(stored), rows), doomed, add_columns)
 
     def _update(
         self,
         rows: DataFrame,
         merge: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
-        at_risk: DataFrame | None = None,
+        also: Sequence[str] = (),
         add_columns: bool = False,
     ) -> int:
-        """Rewrite the partitions of ``rows`` and ``at_risk`` with the kept and new rows that ``merge`` gives."""
+        """Rewrite the partitions of ``rows``, and ``also`` others, with the kept and new rows from ``merge``."""
         schema = self._widened(rows, add_columns)
         with cached(rows), self._folder.scratch(_ASIDE) as aside:
-            placed = rows.select(*self.partition_by)
-            touched = self._partitions_of(placed if at_risk is None else placed.union(at_risk[self.partition_by]))
+            touched = sorted({*self._partitions_of(rows), *also})
             if not touched:
                 self._record(schema)
                 return 0
@@ -137,6 +138,7 @@ class ParquetTable:
 
     def _write(self, rows: DataFrame, mode: str, replacing: Sequence[str] = ()) -> int:
         """Write ``rows`` into their partitions, and empty those of ``replacing`` in which none fell."""
+        rows = self._with_derived(rows)
         if self.rebalance:
             # Only adaptive execution, which stateful streams switch off, can split a large partition.
             adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
@@ -152,7 +154,11 @@ class ParquetTable:
             rows.drop(*self.partition_by).limit(0).write.parquet(f"{self.path}/{partition}", mode="overwrite")
         return written["rows"]
 
+    def _with_derived(self, rows: DataFrame) -> DataFrame:
+        return rows.select("*", *named(self._derived)) if self._derived else rows
+
     def _partitions_of(self, rows: DataFrame) -> list[str]:
+        rows = self._with_derived(rows)
         columns = takewhile(lambda name: name in rows.columns, self.partition_by)
         partitions = collect_bounded(rows.select(*columns).distinct(), MAX_PARTITIONS, "partitions")
         return [_folder_name(values) for values in partitions]

@@ -6,15 +6,23 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from chainage.session import new_run_folder
+from chainage.sinks.partitioning import Derived
 from chainage.sinks.table import ParquetTable
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Result tables, stream checkpoints and models, each in its own subfolder of ``root``."""
+    """Result tables, stream checkpoints and models, each in its own subfolder of ``root``.
+
+    An update costs as much as the partitions that it touches. The large tables are therefore divided
+    into ``route_buckets`` or into spans of ``partition_days``. Choose both when the warehouse is
+    created, so that a partition holds at most a few gigabytes.
+    """
 
     spark: SparkSession
     root: str
+    route_buckets: int = 4
+    partition_days: int = 91
 
     @classmethod
     def for_one_run(cls, spark: SparkSession, purpose: str) -> "Warehouse":
@@ -24,5 +32,5 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, partition_by: Sequence[str], rebalance: bool = False) -> ParquetTable:
+    def table(self, name: str, partition_by: Sequence[str | Derived], rebalance: bool = False) -> ParquetTable:
         return ParquetTable(self.spark, self.path(name), partition_by, rebalance)

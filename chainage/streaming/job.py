@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from chainage.sinks.partitioning import Derived
 from chainage.sinks.warehouse import Warehouse
 
 
@@ -52,7 +53,7 @@ class StreamJob(ABC):
 class BatchLog:
     """An append-only table in which each batch has its own partitions, so a replay overwrites itself."""
 
-    def __init__(self, warehouse: Warehouse, name: str, partition_by: Sequence[str] = ()):
+    def __init__(self, warehouse: Warehouse, name: str, partition_by: Sequence[Derived] = ()):
         self._table = warehouse.table(name, [*partition_by, "batch_id"], rebalance=bool(partition_by))
 
     def write(self, rows: DataFrame, batch_id: int) -> int:
@@ -61,9 +62,9 @@ class BatchLog:
     def read(self) -> DataFrame:
         return self._table.read().drop("batch_id")
 
-    def with_history(self, rows: DataFrame, batch_id: int, key: Sequence[str]) -> DataFrame:
-        """``rows`` plus all that earlier batches logged for their keys. Only their partitions are read."""
-        if batch_id == 0 or not self._table.exists():
-            return rows
-        earlier = self._table.read_partitions_of(rows).where(f"batch_id < {batch_id:d}")
-        return rows.unionByName(earlier.join(rows.select(*key).distinct(), list(key), "left_semi").drop("batch_id"))
+    def earlier(self, rows: DataFrame, batch_id: int, key: Sequence[str]) -> DataFrame:
+        """What batches before this one logged for the keys of ``rows``. Only their partitions are read."""
+        if batch_id == 0:
+            return rows.limit(0)
+        logged = self._table.read_partitions_of(rows).where(f"batch_id < {batch_id:d}").drop("batch_id")
+        return logged.join(rows.select(*key).distinct(), list(key), "left_semi")

@@ -2,7 +2,7 @@
 
 These streams are as large as the surveys and nothing in them ever expires, so what they remember
 is kept in partitioned tables instead of Spark's state store. A batch reads and rewrites only the
-partitions that it touches; size those with ``partition_days`` or ``buckets`` when a table is created.
+partitions that it touches.
 """
 
 from pyspark.sql import DataFrame
@@ -20,21 +20,24 @@ from chainage.streaming.job import BatchLog, StreamJob
 
 
 class HourlyTraffic(StreamJob):
-    """Light and heavy vehicles per route and clock hour. A row that is uploaded again counts once."""
+    """Light and heavy vehicles per route and clock hour. A row that is uploaded again counts once.
+
+    The hours that a batch touches are summed afresh from all their distinct rows so far.
+    """
 
     name = "hourly_traffic"
     source = "traffic_counts"
     key = ["linkid", "hour_start"]
 
-    def __init__(self, warehouse: Warehouse, partition_days: int = 91):
+    def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._span = by_time("hour_start", partition_days)
-        self._hours = warehouse.table(self.name, [self._span.column], rebalance=True)
-        self._counts = BatchLog(warehouse, f"{self.name}_counts", [self._span.column])
+        span = by_time("hour_start", warehouse.partition_days)
+        self._hours = warehouse.table(self.name, [span], rebalance=True)
+        self._counts = BatchLog(warehouse, f"{self.name}_counts", [span])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         hour_start = minute_as_time(f"{COUNT_MINUTE} - pmod({COUNT_MINUTE}, {HOUR_MINUTES})")
-        return self._span.add_to(stream.where(IS_TIMED).drop("update_date").select("*", *named(hour_start=hour_start)))
+        return stream.where(IS_TIMED).drop("update_date").select("*", *named(hour_start=hour_start))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         totals = named(
@@ -45,49 +48,71 @@ class HourlyTraffic(StreamJob):
             heavy_vehicles=f"sum({added_up(HEAVY_VEHICLES)})",
         )
         self._counts.write(batch, batch_id)
-        counts = self._counts.with_history(batch, batch_id, self.key).distinct()
-        self._hours.upsert(counts.groupBy(*self.key, self._span.column).agg(*totals), self.key)
+        counts = batch.unionByName(self._counts.earlier(batch, batch_id, self.key)).distinct()
+        self._hours.upsert(counts.groupBy(*self.key).agg(*totals), self.key)
 
     def read(self) -> DataFrame:
-        return self._hours.read().drop(self._span.column)
+        return self._hours.read()
 
 
 class CountSessions(StreamJob):
     """Counting campaigns: runs of counts on a route with no pause over an hour, and how complete each is.
 
-    A late upload may bridge two campaigns, so a batch replaces all sessions of the routes that it names.
+    A late upload may bridge two campaigns, so a batch's times are merged with the stored sessions
+    of their routes, which they then replace. A log of times tells which quarters are new.
     """
 
     name = "count_sessions"
     source = "traffic_counts"
+    key = ["linkid", "minute"]
 
-    def __init__(self, warehouse: Warehouse, max_pause_minutes: int = 60, buckets: int = 16):
+    def __init__(self, warehouse: Warehouse, max_pause_minutes: int = 60):
         super().__init__(warehouse)
         self.max_pause_minutes = max_pause_minutes
-        self._bucket = by_hash("linkid", buckets=buckets)
-        self._sessions = warehouse.table(self.name, [self._bucket.column], rebalance=True)
-        self._times = BatchLog(warehouse, f"{self.name}_times", [self._bucket.column])
+        bucket = by_hash("linkid", buckets=warehouse.route_buckets)
+        span = by_time(minute_as_time("minute"), warehouse.partition_days)
+        self._sessions = warehouse.table(self.name, [bucket], rebalance=True)
+        self._times = BatchLog(warehouse, f"{self.name}_times", [span])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(IS_TIMED).select("linkid", *named(minute=COUNT_MINUTE, row_count="1L"))
+        return stream.where(IS_TIMED).select("linkid", *named(minute=COUNT_MINUTE))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        totals = named(
-            first_time=minute_as_time("min(minute)"),
-            last_time=minute_as_time("max(minute)"),
-            row_count="sum(row_count)",
-            quarters="count(*)",
-            expected_quarters=f"(max(minute) - min(minute)) DIV {QUARTER_MINUTES} + 1",
-        )
-        with cached(self._bucket.add_to(_rows_per_time(batch))) as arrived:
-            self._times.write(arrived, batch_id)
-            times = _rows_per_time(self._times.with_history(arrived, batch_id, ["linkid"]))
-            labelled = label_islands(times, ["linkid"], "minute", "minute", self.max_pause_minutes)
-            sessions = labelled.groupBy("linkid", "island").agg(*totals).drop("island")
-            self._sessions.upsert(self._bucket.add_to(sessions), ["linkid"])
+        with cached(batch.groupBy(*self.key).agg(*named(row_count="count(*)"))) as arrived:
+            self._times.write(arrived.select(*self.key), batch_id)
+            known = self._times.earlier(arrived, batch_id, self.key).selectExpr(*self.key, "true AS known").distinct()
+            pieces = arrived.join(known, self.key, "left").select(
+                "linkid", "row_count", *named(first_minute="minute", last_minute="minute", quarters="IF(known, 0L, 1L)")
+            )
+            if batch_id > 0:
+                routes = arrived.select("linkid").distinct()
+                stored = self._sessions.read_partitions_of(routes).join(routes, "linkid", "left_semi")
+                # An upsert happens whole or not at all, so one row of this batch shows that it is a replay.
+                if not stored.where(f"batch_id = {batch_id:d}").isEmpty():
+                    return
+                pieces = pieces.unionByName(stored.select(*pieces.columns))
+            self._sessions.upsert(self._merged(pieces, batch_id), ["linkid"])
 
     def read(self) -> DataFrame:
-        return self._sessions.read().drop(self._bucket.column)
+        return self._sessions.read().drop("first_minute", "last_minute", "batch_id")
+
+    def _merged(self, pieces: DataFrame, batch_id: int) -> DataFrame:
+        return (
+            label_islands(pieces, ["linkid"], "first_minute", "last_minute", self.max_pause_minutes)
+            .groupBy("linkid", *named(first_minute="island"))
+            .agg(*named(last_minute="max(last_minute)", row_count="sum(row_count)", quarters="sum(quarters)"))
+            .selectExpr(
+                "linkid",
+                f"{minute_as_time('first_minute')} AS first_time",
+                f"{minute_as_time('last_minute')} AS last_time",
+                "row_count",
+                "quarters",
+                f"(last_minute - first_minute) DIV {QUARTER_MINUTES} + 1 AS expected_quarters",
+                "first_minute",
+                "last_minute",
+                f"{batch_id:d}L AS batch_id",
+            )
+        )
 
 
 class LatestRoughness(StreamJob):
@@ -97,11 +122,11 @@ class LatestRoughness(StreamJob):
     source = "roughness"
     version = ["update_date", "iri", "iri_pok", "to_sta"]
 
-    def __init__(self, warehouse: Warehouse, buckets: int = 4):
+    def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         # A short route stays in one bucket, so that its upload touches little; a long one is spread.
-        self._bucket = by_hash("linkid", f"floor(double(from_sta) / {BLOCK_SIZE})", buckets=buckets)
-        self._readings = warehouse.table(self.name, [*PERIOD, self._bucket.column], rebalance=True)
+        bucket = by_hash("linkid", f"floor(double(from_sta) / {BLOCK_SIZE})", buckets=warehouse.route_buckets)
+        self._readings = warehouse.table(self.name, [*PERIOD, bucket], rebalance=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         usable = stream.dropna(subset=["linkid", "lane_code", "from_sta", "iri"])
@@ -109,11 +134,7 @@ class LatestRoughness(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         newest = first_per_group(batch, LANE_START, [f"{name} DESC NULLS LAST" for name in self.version])
-        self._readings.upsert(self._bucket.add_to(newest), LANE_START, version=self.version)
+        self._readings.upsert(newest, LANE_START, version=self.version)
 
     def read(self) -> DataFrame:
-        return self._readings.read().drop(self._bucket.column)
-
-
-def _rows_per_time(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("linkid", "minute").agg(*named(row_count="sum(row_count)"))
+        return self._readings.read()

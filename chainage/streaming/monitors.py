@@ -7,7 +7,7 @@ from chainage.functions.expressions import named
 from chainage.keys import PERIOD
 from chainage.plans import messages
 from chainage.session import cached
-from chainage.sinks.partitioning import by_hash, by_time
+from chainage.sinks.partitioning import Derived, by_time
 from chainage.sinks.warehouse import Warehouse
 from chainage.streaming.job import BatchLog, StreamJob
 
@@ -43,11 +43,11 @@ class MergedRequests(StreamJob):
     name = "merged_requests"
     key = ["routing_key", *PERIOD, "window_start"]
 
-    def __init__(self, warehouse: Warehouse, partition_days: int = 91):
+    def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._span = by_time("window_start", partition_days)
-        self._requests = warehouse.table(self.name, [self._span.column], rebalance=True)
-        self._routes = BatchLog(warehouse, f"{self.name}_routes", [self._span.column])
+        span = by_time("window_start", warehouse.partition_days)
+        self._requests = warehouse.table(self.name, [span], rebalance=True)
+        self._routes = BatchLog(warehouse, f"{self.name}_routes", [span])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """One row per delivery and route; only a delivery's first row has its ``job_id``."""
@@ -55,9 +55,7 @@ class MergedRequests(StreamJob):
             "*", "window(received_at, '10 minutes').start AS window_start"
         )
         listed = windowed.selectExpr("*", "posexplode_outer(array_distinct(routes)) AS (place, linkid)")
-        return self._span.add_to(
-            listed.select(*self.key, "linkid", "full_refresh", *named(job_id="IF(place > 0, NULL, job_id)"))
-        )
+        return listed.select(*self.key, "linkid", "full_refresh", *named(job_id="IF(place > 0, NULL, job_id)"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         totals = named(
@@ -69,11 +67,11 @@ class MergedRequests(StreamJob):
         )
         with cached(batch):
             self._routes.write(batch, batch_id)
-            members = self._routes.with_history(batch, batch_id, self.key)
-            self._requests.upsert(members.groupBy(*self.key, self._span.column).agg(*totals), self.key)
+            members = batch.unionByName(self._routes.earlier(batch, batch_id, self.key))
+            self._requests.upsert(members.groupBy(*self.key).agg(*totals), self.key)
 
     def read(self) -> DataFrame:
-        return self._requests.read().drop(self._span.column)
+        return self._requests.read()
 
     def routes(self) -> DataFrame:
         """The route list of every request, one row per route."""
@@ -86,11 +84,11 @@ class JobStatus(StreamJob):
     name = "job_status"
     output_mode = "update"
 
-    def __init__(self, warehouse: Warehouse, max_retries: int = messages.MAX_RETRIES, buckets: int = 16):
+    def __init__(self, warehouse: Warehouse, max_retries: int = messages.MAX_RETRIES):
         super().__init__(warehouse)
         self.max_retries = max_retries
-        self._bucket = by_hash("job_id", buckets=buckets)
-        self._jobs = warehouse.table(self.name, [self._bucket.column], rebalance=True)
+        # The day on which the stream first saw a job never changes, and a batch mostly touches recent days.
+        self._jobs = warehouse.table(self.name, ["tracked_since_day"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         totals = named(
@@ -99,9 +97,11 @@ class JobStatus(StreamJob):
             max_retry="max(coalesce(retry_count, 0))",
             latest="max(struct(received_at, delivery_id, outcome, reason))",
             ever_done="max(outcome = 'done')",
+            tracked_since_day="min(today)",
         )
         outcomes = messages.decide_outcomes(messages.validate(stream), self.max_retries)
-        jobs = outcomes.where("job_id IS NOT NULL").groupBy("job_id").agg(*totals)
+        dated = outcomes.where("job_id IS NOT NULL").select("*", *named(today="unix_date(current_date())"))
+        jobs = dated.groupBy("job_id").agg(*totals)
         return jobs.selectExpr(
             "job_id",
             "deliveries",
@@ -111,13 +111,14 @@ class JobStatus(StreamJob):
             "latest.outcome",
             "latest.reason",
             "ever_done",
+            "tracked_since_day",
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._jobs.upsert(self._bucket.add_to(batch), ["job_id"])
+        self._jobs.upsert(batch, ["job_id"])
 
     def read(self) -> DataFrame:
-        return self._jobs.read().drop(self._bucket.column)
+        return self._jobs.read().drop("tracked_since_day")
 
 
 class DeliveryLag(StreamJob):
@@ -134,7 +135,7 @@ class DeliveryLag(StreamJob):
     def __init__(self, warehouse: Warehouse, stale_after_seconds: int = 3600):
         super().__init__(warehouse)
         self.stale_after_seconds = stale_after_seconds
-        self._days = warehouse.table(self.name, ["emitted_year"], rebalance=True)
+        self._days = warehouse.table(self.name, [Derived("emitted_year", "year(emitted_day)")], rebalance=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         lags = messages.accepted(messages.validate(stream)).select(
@@ -151,7 +152,7 @@ class DeliveryLag(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._days.upsert(batch.selectExpr("*", "year(emitted_day) AS emitted_year"), self.key)
+        self._days.upsert(batch, self.key)
 
     def read(self) -> DataFrame:
-        return self._days.read().drop("emitted_year")
+        return self._days.read()

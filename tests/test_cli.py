@@ -38,3 +38,9 @@ def test_a_report_is_exported(spark, tiny_dir, tmp_path):
 def test_a_full_rebuild_cannot_be_narrowed(run):
     with pytest.raises(SystemExit):
         run("marts --full --year 2025")
+
+
+def test_a_missing_period_is_told_in_one_line(run, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        run("stage --year 2031 --semester 1")
+    assert capsys.readouterr().err == "chainage: road_inventory has no rows in period 2031/1\n"

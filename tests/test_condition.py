@@ -10,6 +10,7 @@ from chainage.plans import condition, inventory, network, pavement, roughness, s
 from chainage.plans.condition import Index
 from tests.helpers import ROUTE_A, ROUTE_B, assert_row, assert_same_rows, lane, rating, reading, tuples
 
+BOTH_INDEXES = ["iri", "iri_pok"]
 NOW = datetime(2026, 1, 1)
 EARLIER, LATER = datetime(2020, 1, 1), datetime(2030, 1, 1)
 
@@ -30,12 +31,12 @@ def surveys(tables):
 
 @pytest.fixture
 def lanes(surveys):
-    return roughness.lane_totals(*surveys, roughness.INDEXES)
+    return roughness.lane_totals(*surveys, BOTH_INDEXES)
 
 
 @pytest.fixture
 def segments(surveys):
-    return roughness.measured_segments(*surveys, roughness.INDEXES)
+    return roughness.measured_segments(*surveys, BOTH_INDEXES)
 
 
 def test_lanes_are_averaged_before_grading(segments):

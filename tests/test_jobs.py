@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -64,6 +65,16 @@ def test_an_edited_route_is_reloaded_whole_and_hides_no_other(surveyed, warehous
     assert_same_rows(staging_table(warehouse).read(), data.table("road_inventory").select(*STAGED_COLUMNS))
 
 
+def test_reloading_a_route_rewrites_one_bucket(surveyed, warehouse):
+    warehouse = replace(warehouse, route_buckets=16)
+    old = [lane(linkid=str(route)) for route in range(40)]
+    rebuild_staging(surveyed(old), warehouse)
+    before = set(Path(warehouse.root).rglob("*.parquet"))
+    refresh_staging(surveyed([*old, lane(10, linkid="7", update_date=JULY)]), warehouse, 2025, 2)
+    assert len({file.parent for file in before ^ set(Path(warehouse.root).rglob("*.parquet"))}) == 1
+    assert staging_table(warehouse).read().count() == 41
+
+
 def test_a_scoped_refresh_rewrites_only_its_rows(surveyed, warehouse):
     lanes = [lane(), lane(linkid=ROUTE_B), lane(semester=1)]
     name = "condition_mean_iri"
