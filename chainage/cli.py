@@ -223,6 +223,8 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--every", help='keep running, with a batch this often, such as "1 minute"')
 
     own = command("report", _report, data)
-    own.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
+    own.formatter_class = argparse.RawDescriptionHelpFormatter
+    own.epilog = "reports:\n" + "\n".join(f"  {name}\n      {report.__doc__}" for name, report in REPORTS.items())
+    own.add_argument("name", choices=REPORTS, metavar="NAME")
     own.add_argument("--out", help="where to export to")
     return parser

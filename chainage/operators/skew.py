@@ -49,6 +49,7 @@ def skew_join(
             .drop("_hot_key", "_slices")
         )
 
-    dealt = sliced(rows, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_slices, 1))")
+    # The task's number spreads even exact copies, and is the same when a lost task is run again.
+    dealt = sliced(rows, f"pmod(xxhash64({', '.join(spread_by)}, spark_partition_id()), coalesce(_slices, 1))")
     copied = sliced(lookup, "explode(sequence(0L, coalesce(_slices, 1) - 1))")
     return dealt.join(copied, [*on, "_slice"], how).drop("_slice")

@@ -156,7 +156,7 @@ def temperature_ratio_tenths(temperature: str = "asphalt_temp") -> str:
 
 def temperature_factor(coefficients: Coefficients, matrix: str) -> Column:
     """A reading's cell of a correction matrix: the row of its ratio, the column of the nearest thickness."""
-    thicknesses = sorted(int(name[2:]) for name in coefficients.columns if re.fullmatch(r"th\d+", name))
+    thicknesses = sorted(int(name[2:]) for name in coefficients.columns(matrix) if re.fullmatch(r"th\d+", name))
     rows: dict[int, list[float | None]] = {}
     for (ratio,), entry in coefficients.keyed(matrix, "ampt_tlap").items():
         tenths = round(ratio * 10)

@@ -30,22 +30,35 @@ class Coefficients:
 
     def __init__(self, rows: Iterable[Mapping[str, Any]]):
         self._lookups: dict[str, list[Entry]] = defaultdict(list)
-        self.columns: set[str] = set()
+        self._columns: dict[str, set[str]] = defaultdict(set)
         for row in rows:
-            self.columns.update(name.lower() for name in row)
-            entry = {name.lower(): value for name, value in row.items() if _has_value(value)}
-            entry.pop("objectid", None)
-            self._lookups[entry.pop("lookup_name")].append(entry)
+            cells = {name.lower(): value for name, value in row.items() if name.lower() != "objectid"}
+            lookup = cells.pop("lookup_name")
+            self._columns[lookup].update(cells)
+            self._lookups[lookup].append({name: value for name, value in cells.items() if _has_value(value)})
 
     @classmethod
     def read(cls, table: DataFrame) -> "Coefficients":
         """Load the lookups from the table in which they are stacked."""
         return cls(row.asDict() for row in collect_bounded(table, MAX_COEFFICIENT_ROWS, "coefficient rows"))
 
+    @classmethod
+    def read_separate(cls, **tables: DataFrame) -> "Coefficients":
+        """Load lookups that are kept as one table each, under the names given."""
+        return cls(
+            {**row.asDict(), "lookup_name": lookup}
+            for lookup, table in tables.items()
+            for row in collect_bounded(table, MAX_COEFFICIENT_ROWS, f"rows in lookup {lookup}")
+        )
+
     def entries(self, lookup: str) -> list[Entry]:
         """All entries of one lookup."""
         return self._lookups.get(lookup, [])
 
+    def columns(self, lookup: str) -> set[str]:
+        """The columns of the table that a lookup came from, whether or not they hold values."""
+        return self._columns.get(lookup, set())
+
     def keyed(self, lookup: str, *key: str) -> dict[tuple, Entry]:
         """The entries that have a full ``key``, in its order. A key may not come twice."""
         by_key: dict[tuple, Entry] = {}

@@ -47,9 +47,11 @@ class HourlyTraffic(StreamJob):
             light_vehicles=f"sum({added_up(LIGHT_VEHICLES)})",
             heavy_vehicles=f"sum({added_up(HEAVY_VEHICLES)})",
         )
-        self._counts.write(batch, batch_id)
-        counts = batch.unionByName(self._counts.earlier(batch, batch_id, self.key)).distinct()
-        self._hours.upsert(counts.groupBy(*self.key).agg(*totals), self.key)
+        logged = self._counts.earlier(batch, batch_id, self.key).selectExpr("*", "true AS logged")
+        distinct = batch.unionByName(logged, allowMissingColumns=True).groupBy(*batch.columns)
+        with cached(distinct.agg(*named(is_new="count(logged) = 0"))) as counts:
+            self._counts.write(counts.where("is_new").drop("is_new"), batch_id)
+            self._hours.upsert(counts.groupBy(*self.key).agg(*totals), self.key)
 
     def read(self) -> DataFrame:
         return self._hours.read()

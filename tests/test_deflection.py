@@ -84,6 +84,15 @@ def test_the_nearest_thickness_decides_and_a_missing_cell_gives_null(tables):
     ]
 
 
+def test_separate_lookup_tables_have_their_own_thicknesses(tables):
+    lookups = Coefficients.read_separate(
+        d0_temp=tables.other("OBJECTID int, AMPT_TLAP double, TH50 double, TH100 double", [(1, 1.0, 2.0, 4.0)]),
+        d200_temp=tables.other("AMPT_TLAP double, TH25 double, TH70 double", [(1.0, 3.0, 5.0)]),
+    )
+    readings = tables("deflection_readings", taken(1, "LWD", load_kg=40.0, lwd_d0=1000.0, lwd_d1=1000.0))
+    assert_row(deflection.corrected_deflections(readings, "LWD", lookups), corr_lwd_d0=2, corr_lwd_d1=5)
+
+
 def test_beam_rebounds(tables):
     readings = tables("deflection_readings", taken(1, "BB", bb_d1=100.0, bb_d2=200.0, bb_d3=300.0))
     found = deflection.corrected_deflections(readings, "BB", LOOKUPS)
