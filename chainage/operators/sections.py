@@ -67,7 +67,10 @@ def cut_into_sections(
 
 
 def _piece_cutter(cutting: Cutting) -> Callable[[str], Column]:
-    """A UDF from a piece's values to each one's section number and section mean."""
+    """A UDF from a piece's values to each one's section number and section mean.
+
+    Its code is nested so that it travels with the task, and executors need not have this package.
+    """
     min_size, split_above, merge_below = cutting.min_size, cutting.min_gain + _MARGIN, cutting.min_gain - _MARGIN
 
     def cut_piece(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,6 +81,7 @@ def _piece_cutter(cutting: Cutting) -> Callable[[str], Column]:
             step = (sums[cut] - sums[start]) / left - (sums[stop] - sums[cut]) / right
             return step * step * left * right / (left + right)
 
+        # Split for as long as it pays, then undo the weakest cut if it no longer does, and look again.
         edges = np.array([0, len(values)])
         unchecked = [(0, len(values))]
         while unchecked:

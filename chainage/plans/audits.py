@@ -103,13 +103,11 @@ def gaps_and_overlaps(inventory: DataFrame) -> DataFrame:
     A row raises the depth of cover where it starts and lowers it where it ends. Between rows that
     meet cleanly the two steps cancel, so only the stations where something is amiss get ordered.
     """
-    steps = (
-        inventory.where("linkid IS NOT NULL AND lane_code IS NOT NULL AND from_sta < to_sta")
-        .selectExpr(*LANE, "stack(2, from_sta, 1, to_sta, -1) AS (sta, step)")
-        .groupBy(*LANE, "sta")
-        .agg(*named(step="sum(step)"))
-        .where("step <> 0")
+    ends = inventory.where("linkid IS NOT NULL AND from_sta < to_sta").selectExpr(
+        *LANE, "stack(2, from_sta, 1, to_sta, -1) AS (sta, step)"
     )
+    station, net = [*ROUTE, "sta"], {"step": "sum(step)"}
+    steps = one_by_one(side_by_side(ends, station, net), station, net).where("step <> 0")
     depths = running_sums(steps, LANE, ["sta"], {"depth": "step"}).select(
         "*", *named(turns="int(least(depth, 2) <> least(depth - step, 2))")
     )

@@ -17,7 +17,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from chainage.functions.expressions import named
+from chainage.functions.expressions import named, quoted
 from chainage.operators.identifiers import with_object_ids
 from chainage.operators.scope import Scope
 from chainage.session import cached, collect_bounded
@@ -171,7 +171,8 @@ class ParquetTable:
         schema = self._schema()
         if schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).selectExpr(*schema.names)
+        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return stored.selectExpr(*map(quoted, schema.names))
 
     def _schema(self) -> StructType | None:
         """The stored columns, once any interrupted update is finished."""
