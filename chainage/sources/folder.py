@@ -62,12 +62,23 @@ class Folder:
 
     def write_note(self, name: str, value: Any) -> None:
         """Store a small value as a JSON file."""
+        self.write_file(name, f"{json.dumps(value, indent=2)}\n".encode())
+
+    def write_file(self, name: str, content: bytes) -> None:
+        """Store a small file."""
         stream = self._files.create(self._child(name), True)
         try:
-            stream.write(f"{json.dumps(value, indent=2)}\n".encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def create_temporary(self) -> None:
+        """Make the folder, which must be new, and have it removed when the application ends."""
+        if self.has(""):
+            raise FileExistsError(f"{self.path} is already in use")
+        self.create()
+        self._files.deleteOnExit(self._child(""))
+
     @contextmanager
     def scratch(self, parent: str) -> Iterator[str]:
         """Name a new subfolder of ``parent``, which is removed if the ``with`` block succeeds."""
