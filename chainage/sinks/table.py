@@ -181,11 +181,17 @@ class ParquetTable:
             self._copy_in(ready)
         layout = self._folder.read_note(_LAYOUT)
         if layout is None:
-            return None
+            return self._schema_of_files() if self._folder.has(_LAYOUT) else None
         if layout["partition_by"] != self.partition_by:
             raise ValueError(f"{self.path} is partitioned by {layout['partition_by']}, not {self.partition_by}")
         return StructType.fromJson(layout["schema"])
 
+    def _schema_of_files(self) -> StructType | None:
+        """The columns of a table whose note was lost. One that holds rows must not be taken for new."""
+        if not any(name.startswith(f"{self.partition_by[0]}=") for name in self._folder.names()):
+            return None
+        return _plain(self.spark.read.parquet(self.path, mergeSchema=True).drop(*self._derived).schema)
+
     def _record(self, schema: StructType) -> None:
         """Note the columns, which the files alone do not tell while the table is empty."""
         layout = {"partition_by": self.partition_by, "schema": _plain(schema).jsonValue()}

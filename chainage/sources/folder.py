@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 # What Spark leaves in a folder when a write is cut off.
 _UNFINISHED_WRITE = "_temporary"
+_DRAFT = "_draft-"
 
 
 class Folder:
@@ -36,7 +37,7 @@ class Folder:
 
     def require_unused_or_marked(self, mark: str) -> None:
         """Fail if the folder holds anything, unless the file ``mark`` shows that it is an earlier output."""
-        names = [name for name in self.names() if name != _UNFINISHED_WRITE]
+        names = [name for name in self.names() if name != _UNFINISHED_WRITE and not name.startswith(_DRAFT)]
         if names and mark not in names:
             raise FileExistsError(f"{self.path} is in use for something else: it holds {names[0]}")
 
@@ -50,10 +51,10 @@ class Folder:
             raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
 
     def read_note(self, name: str) -> Any:
-        """The value in a JSON file; ``None`` if it is missing, or empty after an interrupted write."""
+        """The value in a JSON file; ``None`` if it is missing or empty."""
         if not self.has(name):
             return None
-        stream = self._files.open(self._child(name))
+        stream = self._plain_files.open(self._child(name))
         try:
             text = bytes(stream.readAllBytes())
         finally:
@@ -65,12 +66,15 @@ class Folder:
         self.write_file(name, f"{json.dumps(value, indent=2)}\n".encode())
 
     def write_file(self, name: str, content: bytes) -> None:
-        """Store a small file."""
-        stream = self._files.create(self._child(name), True)
+        """Store a small file. It is written aside and renamed, so a stop leaves the old content or the new."""
+        draft, final = self._child(f"{_DRAFT}{uuid.uuid4().hex}"), self._child(name)
+        stream = self._plain_files.create(draft, False)
         try:
             stream.write(content)
         finally:
             stream.close()
+        if not self._plain_files.rename(draft, final):
+            self._rename_over(draft, final)
 
     def create_temporary(self) -> None:
         """Make the folder, which must be new, and have it removed when the application ends."""
@@ -86,6 +90,14 @@ class Folder:
         yield name
         self._files.delete(self._child(name), True)
 
+    def _rename_over(self, source, target) -> None:
+        """HDFS replaces a file only if it is told to."""
+        java, option = self.spark._jvm, getattr(self.spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        context = java.org.apache.hadoop.fs.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(source, target, options)
+
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
@@ -96,3 +108,8 @@ class Folder:
     @cached_property
     def _files(self):
         return self._child("").getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _plain_files(self):
+        """Local files without the checksum files beside them, which could not be renamed in the same step."""
+        return self._files.getRawFileSystem() if self._files.getUri().getScheme() == "file" else self._files

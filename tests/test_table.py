@@ -3,10 +3,12 @@
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JError
 
 from chainage.operators.scope import Scope
 from chainage.sinks.export import write_export
 from chainage.sinks.table import ParquetTable
+from chainage.sources.folder import Folder
 from tests.helpers import tuples
 
 LAYOUT = "survey_year int, linkid string, v int"
@@ -98,3 +100,23 @@ def test_a_folder_that_holds_something_else_is_left_alone(spark, tables, tmp_pat
     with pytest.raises(FileExistsError):
         write_export(rows, str(tmp_path / target))
     assert sorted(tmp_path.rglob("*")) == before
+
+
+def test_a_torn_layout_note_doubles_no_row(tables, table):
+    Path(table.path, "_layout.json").write_text("")
+    assert tuples(table.read(), *KEY, "v") == STORED
+    assert table.overwrite(tables.other(LAYOUT, STORED[1:])) == 3
+    assert tuples(table.read()) == STORED[1:]
+
+
+def test_a_note_is_replaced_whole_or_not_at_all(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    folder.write_note("note.json", "old")
+    with pytest.raises(Py4JError):
+        folder.write_file("note.json", "text cannot be written, which stands in for a stop")
+    assert folder.read_note("note.json") == "old"
+    folder.write_note("note.json", "new")
+    folder.write_note("newer.json", "newer")
+    assert folder.read_note("note.json") == "new"
+    folder._rename_over(folder._child("newer.json"), folder._child("note.json"))
+    assert folder.read_note("note.json") == "newer"
