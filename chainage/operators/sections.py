@@ -4,9 +4,9 @@ A cutting is *stable* if no section can be split to gain more than a threshold o
 every cut earns at least that threshold. Splitting where it pays and merging where it does not
 always lowers "error plus threshold per section", so repeating the two must end in a stable cutting.
 
-Series are first cut piece by piece, in parallel. That settles any series that fits in one piece.
-Longer ones are then mended across the seams by the same two steps, done with joins and running
-sums, so that neither a series nor a section ever has to fit in a task.
+Every series is divided into pieces of a fixed number of rows, which are cut in parallel. The cuts
+are then mended across the seams by the same two steps, done with joins and running sums, so that
+neither a series nor a section ever has to fit in a task.
 """
 
 from collections.abc import Callable, Sequence
@@ -36,44 +36,56 @@ class Cutting:
 
 
 def cut_into_sections(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], value: str, cutting: Cutting, piece_size: int
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], value: str, cutting: Cutting, piece_rows: int
 ) -> DataFrame:
     """Add ``section_no``, from 1 within each ``key``, and the ``section_mean`` of ``value``.
 
-    The first item of ``order`` is the numeric position that is divided into pieces of ``piece_size``.
+    The first item of ``order`` is a numeric position. No task holds more than ``piece_rows`` rows at a time.
     A series of fewer than ``cutting.min_size`` rows is one section. Keys and values must not be null.
     """
-    piece = [*key, "_piece"]
-    others = [name for name in rows.columns if name not in key]
-    fields = ", ".join([*(f"{item} AS _order_{place}" for place, item in enumerate(order)), *others])
-    pieces = materialize(
-        rows.groupBy(*key, *named(_piece=f"floor(double({order[0]}) / {piece_size:d})"))
-        .agg(*named(_rows=f"sort_array(collect_list(struct({fields})))"))
-        .withColumn("_cut", _piece_cutter(cutting)(f"_rows.{value}"))
+    key = list(key)
+    placed = materialize(running_sums(rows, key, order, {"_place": "1L", "_sum": value}))
+    sections = materialize(_sections_of_pieces(placed, key, value, cutting, piece_rows))
+    for attempt in count():
+        sections = materialize(_merge_weak_cuts(sections, key, cutting, attempt))
+        if sections.where("NOT checked").isEmpty():
+            break
+        sections = materialize(_split_unchecked(sections, placed, key, cutting))
+
+    numbered = running_sums(sections, key, ["start"], {"_number": "1"}).select(
+        *key, "start", "stop", *named(section_no="int(_number)", section_mean="(stop_sum - start_sum) / (stop - start)")
     )
+    found = _rows_of_sections(placed, numbered, key, "start < _place AND _place <= stop")
+    return found.select(*rows.columns, "section_no", "section_mean")
 
-    def unpacked(some_pieces: DataFrame) -> DataFrame:
-        zipped = "inline(arrays_zip(_rows, _cut.number, _cut.mean)) AS (_row, section_no, section_mean)"
-        return some_pieces.selectExpr(*piece, zipped).select("*", *(f"_row.{name}" for name in others))
 
-    result = [*rows.columns, "section_no", "section_mean"]
-    seamed = pieces.selectExpr(*piece, f"count(*) OVER ({partition_by(key)}) AS _pieces").where("_pieces > 1")
-    if seamed.isEmpty():
-        return unpacked(pieces).select(*result)
-    settled = unpacked(pieces.join(seamed, piece, "left_anti"))
-    unsettled = unpacked(pieces.join(seamed, piece, "left_semi")).drop("_row", "section_mean")
-    mended = _mend_seams(unsettled, list(key), order, value, cutting)
-    return settled.select(*result).unionByName(mended.select(*result))
+def _sections_of_pieces(placed: DataFrame, key: list[str], value: str, cutting: Cutting, piece_rows: int) -> DataFrame:
+    """A stable cutting of each piece by itself.
+
+    A section holds the rows from after place ``start`` up to place ``stop``. With the running sums
+    at those two places, that is all it takes to judge a cut.
+    """
+    section = (
+        "struct(_before + low AS start, _before + high AS stop, _rows[low]._sum - _rows[low].value AS start_sum,"
+        " _rows[high - 1]._sum AS stop_sum, true AS checked)"
+    )
+    lows, highs = (f"slice(_edges, {first}, size(_edges) - 1)" for first in (1, 2))
+    return (
+        placed.groupBy(*key, *named(_before=f"(_place - 1) div {piece_rows:d} * {piece_rows:d}"))
+        .agg(*named(_rows=f"sort_array(collect_list(struct(_place, _sum, {value} AS value)))"))
+        .withColumn("_edges", _piece_cutter(cutting)("_rows.value"))
+        .selectExpr(*key, f"inline(zip_with({lows}, {highs}, (low, high) -> {section}))")
+    )
 
 
 def _piece_cutter(cutting: Cutting) -> Callable[[str], Column]:
-    """A UDF from a piece's values to each one's section number and section mean.
+    """A UDF from a piece's values to the edges of its sections, from 0 to its length.
 
     Its code is nested so that it travels with the task, and executors need not have this package.
     """
     min_size, split_above, merge_below = cutting.min_size, cutting.min_gain + _MARGIN, cutting.min_gain - _MARGIN
 
-    def cut_piece(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def cut_piece(values: np.ndarray) -> np.ndarray:
         sums = np.concatenate([[0.0], np.cumsum(values)])
 
         def gain(start, cut, stop):
@@ -99,46 +111,14 @@ def _piece_cutter(cutting: Cutting) -> Callable[[str], Column]:
                 weakest = gains.argmin() + 1
                 unchecked.append((edges[weakest - 1], edges[weakest + 1]))
                 edges = np.delete(edges, weakest)
-        sizes = np.diff(edges)
-        return np.repeat(np.arange(1, len(edges)), sizes), np.repeat(np.add.reduceat(values, edges[:-1]) / sizes, sizes)
-
-    @F.pandas_udf("number array<int>, mean array<double>")
-    def cut_pieces(pieces: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([cut_piece(values) for values in pieces], columns=["number", "mean"])
-
-    return cut_pieces
-
+        return edges.astype(np.int32)
 
-def _mend_seams(rows: DataFrame, key: list[str], order: Sequence[str], value: str, cutting: Cutting) -> DataFrame:
-    """Make piecewise cuttings stable as a whole, and number their sections along the series.
+    @F.pandas_udf("array<int>")
+    def cut_pieces(pieces: pd.Series) -> pd.Series:
+        return pd.Series([cut_piece(values) for values in pieces])
 
-    A section holds the rows from after place ``start`` up to place ``stop``. With the running sums
-    at those two places, that is all it takes to judge a cut.
-    """
-    placed = materialize(running_sums(rows, key, order, {"_place": "1L", "_sum": value}))
-    sections = materialize(
-        placed.groupBy(*key, "_piece", "section_no")
-        .agg(
-            *named(
-                start="min(_place) - 1",
-                stop="max(_place)",
-                start_sum=f"min_by(_sum - {value}, _place)",
-                stop_sum="max_by(_sum, _place)",
-                checked="true",
-            )
-        )
-        .drop("_piece", "section_no")
-    )
-    for attempt in count():
-        sections = materialize(_merge_weak_cuts(sections, key, cutting, attempt))
-        if sections.where("NOT checked").isEmpty():
-            break
-        sections = materialize(_split_unchecked(sections, placed, key, cutting))
-
-    numbered = running_sums(sections, key, ["start"], {"_number": "1"}).select(
-        *key, "start", "stop", *named(section_no="int(_number)", section_mean="(stop_sum - start_sum) / (stop - start)")
-    )
-    return _rows_of_sections(placed.drop("section_no"), numbered, key, "start < _place AND _place <= stop")
+    # Marked so, the call is not copied into the filters that Catalyst derives from its result.
+    return cut_pieces.asNondeterministic()
 
 
 def _merge_weak_cuts(sections: DataFrame, key: list[str], cutting: Cutting, attempt: int) -> DataFrame:

@@ -23,8 +23,8 @@ IN_MAIN_SURVEY = f"semester = {MAIN_SEMESTER}"
 # What makes a segment the same one from year to year.
 PLACE = ["linkid", "from_sta", "to_sta"]
 
-# Sections are sought 2,500 km of stations at a time, so that nearly every route is a single piece.
-SECTION_PIECE = 250_000
+# Sections are sought in this many segments at a time, about a hundred kilometres.
+SECTION_PIECE_ROWS = 1_000
 
 
 def in_other_year(value: str, years: int) -> str:
@@ -109,19 +109,19 @@ def unstable_stretches(segments: DataFrame) -> DataFrame:
 
 
 def homogeneous_sections(
-    segments: DataFrame, min_segments: int = 5, min_gain: float = 10.0, piece_size: int = SECTION_PIECE
+    segments: DataFrame, min_segments: int = 5, min_gain: float = 10.0, piece_rows: int = SECTION_PIECE_ROWS
 ) -> DataFrame:
     """Cut every route into sections of uniform roughness, for each of which one treatment is designed.
 
     A cut stands only if it lowers the squared error of ``iri`` by ``min_gain`` or more.
     """
     sections = cut_into_sections(
-        segments.select(*SEGMENT, "iri"),
+        materialize(segments.select(*SEGMENT, "iri")),
         ROUTE,
         ["from_sta", "to_sta IS NULL", "to_sta"],
         "iri",
         Cutting(min_segments, min_gain),
-        piece_size,
+        piece_rows,
     )
     return sections.withColumnRenamed("section_mean", "section_iri")
 
