@@ -4,11 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from chainage.functions.expressions import first_match
 from chainage.keys import period_last
 
 # One kilometre of stations: about ten segments of each lane meet in a cell.
 CELL_SIZE = 100
 
+# An interval over more cells than this is long. A coarse cell is 2 to the power of some step fine ones.
+MAX_CELLS = 64
+_COARSE_STEPS = (8, 12, 16, 24, 62)
+
 
 def interval_join(
     left: DataFrame,
@@ -26,18 +31,50 @@ def interval_join(
     a row only meets its neighbours. Two rows pair in the first cell that they share, hence once.
 
     The ends of an interval may come in either order, or be the same column for a point. Rows with
-    a null end match nothing. Apart from ``on``, the two sides need different column names.
+    a null end match nothing. Apart from ``on``, the two sides need different column names. Both
+    are read more than once, so pass scans, aggregates of scans or materialized DataFrames.
     """
+    left, right = _with_cell_range(left, left_ends, cell_size), _with_cell_range(right, right_ends, cell_size)
+    return (
+        _in_cells(left, right, on, "_left_starts")
+        .join(_in_cells(right, left, on, "_right_starts").hint("merge"), period_last([*on, "_cell"]))
+        .where(f"(_left_starts OR _right_starts) AND ({condition})")
+        .drop("_cell", "_left_starts", "_right_starts")
+    )
 
-    def in_cells(side: DataFrame, ends: tuple[str, str], step: str) -> DataFrame:
-        first, last = (f"floor(double({pick}({', '.join(ends)})) / {cell_size})" for pick in ("least", "greatest"))
-        return side.where(f"{ends[0]} IS NOT NULL AND {ends[1]} IS NOT NULL").selectExpr(
-            "*", f"posexplode(sequence({first}, {last})) AS ({step}, _cell)"
-        )
 
-    return (
-        in_cells(left, left_ends, "_left_step")
-        .join(in_cells(right, right_ends, "_right_step").hint("merge"), period_last([*on, "_cell"]))
-        .where(f"(_left_step = 0 OR _right_step = 0) AND ({condition})")
-        .drop("_cell", "_left_step", "_right_step")
+def _with_cell_range(side: DataFrame, ends: tuple[str, str], cell_size: int) -> DataFrame:
+    first, last = (f"floor(double({pick}({', '.join(ends)})) / {cell_size})" for pick in ("least", "greatest"))
+    further = "0L" if ends[0] == ends[1] else f"{last} - {first}"
+    return side.where(f"{ends[0]} IS NOT NULL AND {ends[1]} IS NOT NULL").selectExpr(
+        "*", f"{first} AS _first", f"{further} AS _further"
+    )
+
+
+def _in_cells(side: DataFrame, other: DataFrame, on: Sequence[str], starts: str) -> DataFrame:
+    """Each row of ``side`` in every ``_cell`` where it may pair, marked in the one where it ``starts``.
+
+    The first cell that two rows share is one in which either starts. A long interval, such as one with
+    a mistyped station, therefore only goes to its own first cell and to those of the ``other`` side,
+    which it looks up through coarse cells. Its work depends on what it covers, not on its length.
+    """
+    kept, is_long = side.drop("_first", "_further").columns, f"_further >= {MAX_CELLS}"
+    nearby = side.selectExpr("*", f"explode(sequence(_first, _first + IF({is_long}, 0, _further))) AS _cell")
+
+    step = first_match((f"shiftright(_further, {step}) = 0", step) for step in _COARSE_STEPS)
+    coarse_cells = "sequence(shiftright(_first, _step), shiftright(_first + _further, _step))"
+    occupied = (
+        other.selectExpr(*on, "_first AS _cell")
+        .distinct()
+        .selectExpr("*", f"explode(array{_COARSE_STEPS}) AS _step")
+        .selectExpr("*", "shiftright(_cell, _step) AS _coarse")
+    )
+    distant = (
+        side.where(is_long)
+        .selectExpr("*", f"{step} AS _step")
+        .selectExpr("*", f"explode({coarse_cells}) AS _coarse")
+        .join(occupied.hint("merge"), [*on, "_step", "_coarse"])
+        .where("_cell > _first AND _cell <= _first + _further")
     )
+    nearby, distant = (rows.selectExpr(*kept, "_cell", f"_cell = _first AS {starts}") for rows in (nearby, distant))
+    return nearby.union(distant)

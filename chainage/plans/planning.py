@@ -130,8 +130,8 @@ def overlay_deflections(segments: DataFrame, deflections: DataFrame) -> DataFram
     """Sum up the corrected falling-weight points on each segment, to tell weak roads from merely rough ones."""
     points = deflections.select(*ROUTE_YEAR, "sta", "corr_fwd_d1", "corr_d0_d200").dropna(subset="corr_fwd_d1")
     placed = interval_join(
-        segments.where(IN_MAIN_SURVEY),
-        points,
+        materialize(segments.where(IN_MAIN_SURVEY).select(*SEGMENT, "iri", "grade")),
+        materialize(points),
         ROUTE_YEAR,
         ("from_sta", "to_sta"),
         ("sta", "sta"),
@@ -153,12 +153,13 @@ def overlay_budget(segments: DataFrame, stretches: DataFrame) -> DataFrame:
     A segment weighs as much as the length that it shares with the stretch.
     """
     years = {"before": "budget_year - 1", "after": "budget_year"}
+    stretches = materialize(stretches)
     surveyed = segments.where(f"{IN_MAIN_SURVEY} AND from_sta < to_sta").selectExpr(
         *ROUTE_YEAR, "from_sta AS segment_from", "to_sta AS segment_to", "iri"
     )
     pairs = interval_join(
         stretches.selectExpr("*", f"explode(array({', '.join(years.values())})) AS survey_year"),
-        surveyed,
+        materialize(surveyed),
         ROUTE_YEAR,
         ("from_sta", "to_sta"),
         ("segment_from", "segment_to"),
