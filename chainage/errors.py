@@ -19,3 +19,7 @@ class StationUnitError(SurveyError):
 
 class CoefficientError(SurveyError):
     """A lookup table gives two answers for one key."""
+
+
+class ConvergenceError(SurveyError):
+    """A model's fit did not settle."""

@@ -23,8 +23,13 @@ from chainage.sinks.warehouse import Warehouse
 # A reading this many times as high as a segment's others is taken for a fault of the instrument.
 SPIKE_RATIO = 2
 
-# A yearly change of log roughness beyond this is a repair or a faulty reading, not wear.
-MAX_WEAR = 0.35
+# Last year's change of log roughness says nothing about the next if it was as large as that of a repair.
+REPAIR_STEP = 0.35
+
+# An example whose change lies this far from the median one weighs half as much.
+WEAR_SPREAD = 0.1
+
+MAX_ITERATIONS = 100
 
 _RIDGE = 1e-6
 _IS_UNPAVED = f"int({one_of('surf_type', UNPAVED)})"
@@ -32,7 +37,7 @@ _IS_RIGID = f"int({one_of('surf_type', RIGID)})"
 
 # Features go in steps of about 1 percent of roughness, so that they take a bounded number of values.
 _LEVEL = "(rint(level * 100) / 100)"
-_LAST_WEAR = f"IF(abs(level - previous_level) < {MAX_WEAR}, rint((level - previous_level) * 100) / 100, NULL)"
+_LAST_WEAR = f"IF(abs(level - previous_level) < {REPAIR_STEP}, rint((level - previous_level) * 100) / 100, NULL)"
 _HISTORY = [_LAST_WEAR, f"int({_LAST_WEAR} IS NULL)"]
 _FAIR_LIMIT = f"IF({IRI_GRADING.unpaved.applies}, {IRI_GRADING.unpaved.fair.high}, {IRI_GRADING.paved.fair.high})"
 _MARGIN = f"(ln(1 + {_FAIR_LIMIT}) - {_LEVEL})"
@@ -66,23 +71,25 @@ def yearly_history(segments: DataFrame) -> DataFrame:
 def forecast_roughness(segments: DataFrame, warehouse: Warehouse, base_year: int) -> ModelResult:
     """Learn yearly wear up to ``base_year`` and predict the next survey of that year's segments.
 
-    Repairs are left out of training, so the forecast is what happens if nothing is done. It is
-    judged against assuming no change.
+    Every labelled segment is learned from, with a Cauchy weight that falls as its change gets unusual.
+    Repairs and faulty readings thus count for little, and the forecast is what happens if nothing is
+    done. It is judged against assuming no change.
     """
     run = ModelRun(warehouse, "roughness_forecast")
     with cached(yearly_history(segments)) as history:
         examples = history.where(f"survey_year < {base_year:d}").select("*", *named(label="next_level - level"))
-        worn = examples.where(f"abs(label) < {MAX_WEAR}")
-        model = run.fit(GeneralizedLinearRegression(regParam=_RIDGE), worn, WEAR_FEATURES, prior=0)
+        examples = examples.where("label IS NOT NULL")
+        usual = examples.selectExpr("coalesce(median(round(label, 3)), 0)").first()[0]
+        weight = f"1 / (1 + pow((label - {usual}D) / {WEAR_SPREAD}D, 2))"
+        model = run.fit(GeneralizedLinearRegression(regParam=100 * _RIDGE), examples, WEAR_FEATURES, 0, weight)
         predictions = predict_roughness(model, history.where(f"survey_year = {base_year:d}"))
         return run.finish(predictions, "mean absolute error", "actual_iri", "predicted_iri", baseline="iri")
 
 
 def predict_roughness(model: Model, history: DataFrame) -> DataFrame:
     """Score rows of ``yearly_history`` with a model that ``forecast_roughness`` saved."""
-    wear = f"greatest(least(prediction, {MAX_WEAR}D), -{MAX_WEAR}D)"
     return model.transform(with_features(history, WEAR_FEATURES)).select(
-        *PLACE, "iri", *named(actual_iri="next_iri", predicted_iri=f"round(greatest(expm1(level + {wear}), 0), 4)")
+        *PLACE, "iri", *named(actual_iri="next_iri", predicted_iri="round(greatest(expm1(level + prediction), 0), 4)")
     )
 
 
@@ -96,7 +103,7 @@ def estimate_instability_risk(segments: DataFrame, warehouse: Warehouse, base_ye
     stable = yearly_history(segments).where(f"grade IN {STABLE_GRADES}")
     with cached(stable.select("*", *named(label=f"next_grade IN {UNSTABLE_GRADES}"))) as history:
         examples = history.where(f"survey_year < {base_year:d} AND label IS NOT NULL")
-        logistic = GeneralizedLinearRegression(family="binomial", regParam=10 * _RIDGE, tol=0.01, maxIter=12)
+        logistic = GeneralizedLinearRegression(family="binomial", regParam=10 * _RIDGE, maxIter=MAX_ITERATIONS)
         model = run.fit(logistic, examples, RISK_FEATURES, prior)
         predictions = predict_risk(model, history.where(f"survey_year = {base_year:d}"))
         return run.finish(predictions, "mean squared error", "int(failed)", "risk", mean_label(examples, prior))

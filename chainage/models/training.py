@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from chainage.errors import ConvergenceError
 from chainage.functions.expressions import local_table, named
 from chainage.session import materialize, utc_now
 from chainage.sinks.warehouse import Warehouse
@@ -55,15 +56,17 @@ class ModelRun:
         version = f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         self.folder = Folder(warehouse.spark, warehouse.path(f"models/{name}/{version}"))
 
-    def fit(self, estimator: Estimator, examples: DataFrame, features: Sequence[str], prior: float) -> Model:
+    def fit(
+        self, estimator: Estimator, examples: DataFrame, features: Sequence[str], prior: float, weight: str = "1D"
+    ) -> Model:
         """Fit ``estimator`` to the ``label`` of ``examples``, save the model and return the saved copy.
 
         Examples with equal features are merged into one weighted row first, which leaves the fit of a
         generalised linear model unchanged, so that its iterations do not each pass over the network.
         The ``prior`` label enters with a negligible weight. It is what the model predicts for a
-        network that has no history to learn from yet.
+        network that has no history to learn from yet. A fit that does not converge is an error.
         """
-        weighted = examples.selectExpr(f"{_as_array(features)} AS features", "double(label) AS label", "1D AS weight")
+        weighted = examples.select(*named(features=_as_array(features), label="double(label)", weight=weight))
         neutral = {"features": [0] * len(features), "label": prior, "weight": _PRIOR_WEIGHT}
         merged = (
             weighted.union(local_table(self.folder.spark, [neutral], _EXAMPLE_COLUMNS))
@@ -72,6 +75,8 @@ class ModelRun:
         )
         training = materialize(merged).withColumn("features", array_to_vector("features"))
         model = estimator.setWeightCol("weight").fit(training)
+        if model.summary.numIterations >= estimator.getMaxIter():
+            raise ConvergenceError(f"{self.name} has not converged after {estimator.getMaxIter()} iterations")
         model.save(f"{self.folder.path}/model")
         return type(model).load(f"{self.folder.path}/model")
 

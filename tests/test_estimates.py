@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import functions as F
 
+from chainage.errors import ConvergenceError
 from chainage.keys import Period
 from chainage.models import day_factors, segments, traffic_profiles
 from chainage.plans import sketches
@@ -104,6 +105,20 @@ def test_a_saved_model_scores_like_its_run(tiny, warehouse):
     assert json.loads(Path(run.folder, "evaluation.json").read_text()) == vars(run.evaluation)
 
 
+def test_the_roughness_forecast_learns_from_every_labelled_segment(tables, warehouse):
+    inventory = tables("road_inventory", *(lane(survey_year=year) for year in (2023, 2024)))
+    doubling = tables("roughness", reading(0, 3, survey_year=2023), reading(0, 7, survey_year=2024))
+    (row,) = segments.forecast_roughness(measured_segments(inventory, doubling), warehouse, 2024).predictions.collect()
+    assert row.predicted_iri > 14
+
+
+def test_a_risk_model_that_does_not_converge_is_not_used(tiny, warehouse, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_ITERATIONS", 2)
+    measured = measured_segments(tiny.table("road_inventory"), tiny.table("roughness"))
+    with pytest.raises(ConvergenceError):
+        segments.estimate_instability_risk(measured, warehouse, 2024)
+
+
 def test_models_without_history_fall_back_to_their_prior(tables, warehouse):
     inventory = tables("road_inventory", lane(survey_year=2024))
     measured = measured_segments(inventory, tables("roughness", reading(0, 3.5, survey_year=2024)))
