@@ -41,13 +41,16 @@ def latest_revision(budget: DataFrame) -> DataFrame:
 
 
 def budgeted_stretches(lines: DataFrame) -> DataFrame:
-    """The distinct stretches of road that budget lines name, in stations, with their ``line_count``."""
+    """The distinct stretches of road that budget lines name, in stations, with their ``line_count``.
+
+    Lines that reach beyond any station, a million kilometres, are reported as a stretch without stations.
+    """
     start, end = (f"try_cast({name} * {STATIONS_PER_KM} AS DECIMAL(12, 4))" for name in ("start_ind", "end_ind"))
+    lower, higher = (f"nvl2(_start + _end, {pick}(_start, _end), NULL)" for pick in ("least", "greatest"))
     return (
         lines.where("linkid IS NOT NULL AND budget_year IS NOT NULL")
         .where(f"{is_finite('start_ind')} AND {is_finite('end_ind')}")
         .select("linkid", "budget_year", *named(_start=start, _end=end))
-        .where("_start IS NOT NULL AND _end IS NOT NULL")
-        .groupBy("linkid", "budget_year", *named(from_sta="least(_start, _end)", to_sta="greatest(_start, _end)"))
+        .groupBy("linkid", "budget_year", *named(from_sta=lower, to_sta=higher))
         .agg(*named(line_count="count(*)"))
     )

@@ -77,3 +77,9 @@ def test_a_budgeted_stretch_weighs_segments_by_shared_length(tables, graded):
         (5, 12.5, 2, 0.075, 0.05, 10, 3),
         (700, 800, 1, 0, 0, None, None),
     ]
+
+
+def test_a_line_beyond_any_station_is_reported_without_stations(tables, graded):
+    lines = [{"linkid": ROUTE_A, "budget_year": 2025, "start_ind": 0.0, "end_ind": end} for end in (1e6, 1e300)]
+    found = planning.overlay_budget(graded((2025, 0, 3)), budget.budgeted_stretches(tables("budget_lines", *lines)))
+    assert_row(found, from_sta=None, to_sta=None, line_count=2, km_after=0, iri_after=None)
