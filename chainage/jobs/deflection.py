@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from chainage.operators.scope import Routes, Scope
 from chainage.plans.deflection import AT_STATION, STANDARD_LOAD, corrected_deflections, instrument_named
-from chainage.session import cached
 from chainage.sinks.table import ParquetTable
 from chainage.sinks.warehouse import Warehouse
 from chainage.sources.catalog import SurveyData
@@ -39,7 +38,7 @@ STORED_COLUMNS = {instrument: (_SHARED_COLUMNS + own).split() for instrument, ow
 
 
 def deflection_table(warehouse: Warehouse, instrument: str) -> ParquetTable:
-    return warehouse.table(f"deflection_{instrument_named(instrument).name.lower()}", ["survey_year"])
+    return warehouse.route_table(f"deflection_{instrument_named(instrument).name.lower()}", ["survey_year"])
 
 
 def calculate_deflections(
@@ -93,11 +92,8 @@ def store_deflections(
     stamps = {"semester": F.lit(semester).cast("int"), **({} if year is None else {"survey_year": F.lit(year)})}
     stamped = results.withColumns(stamps)
     kept = [name for name in STORED_COLUMNS[instrument] if name in stamped.columns]
-    rows = table.with_new_ids(stamped.select(*kept), order_by=["source_id"] if "source_id" in kept else kept)
-    if not table.exists():
-        written = table.append(rows)
-    else:
-        with cached(rows):
-            written = 0 if rows.isEmpty() else table.replace(rows, Scope(year, routes=routes), add_columns=True)
+    had_rows = table.exists()
+    rows = table.with_new_ids(stamped.select(*kept))
+    written = 0 if had_rows and rows.isEmpty() else table.replace(rows, Scope(year, routes=routes), add_columns=True)
     log.info("wrote %d %s deflections", written, instrument)
     return written

@@ -94,7 +94,7 @@ class Mart:
         return ROUTE_YEAR if self.is_yearly else ROUTE
 
     def table(self, warehouse: Warehouse) -> ParquetTable:
-        return warehouse.table(self.name, [name for name in self.key if name != "linkid"])
+        return warehouse.route_table(self.name, [name for name in self.key if name != "linkid"])
 
     def compute(self, source: DataFrame, data: SurveyData, options: MartOptions) -> DataFrame:
         """The mart's rows for each period that ``source`` holds."""

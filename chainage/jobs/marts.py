@@ -208,13 +208,13 @@ class MartRun:
         return scope.select(self.data.table(survey))
 
     def _stored_parent(self, mart: Mart, scope: Scope) -> DataFrame:
-        parent = MARTS[mart.source].table(self.warehouse).read().drop("objectid", "update_date")
+        # The inventory marts are rescaled for the whole year, which also picks up changes to the register.
+        scope = scope.with_all_routes() if mart.survey == INVENTORY else scope
+        parent = MARTS[mart.source].table(self.warehouse).read_buckets_of(scope).drop("objectid", "update_date")
         if not mart.is_yearly:
             return scope.select(parent)
-        # A yearly row is in scope whichever semester it came from. The inventory marts are rescaled
-        # for the whole year, which also picks up changes to the register.
-        yearly = scope.with_all_routes() if mart.survey == INVENTORY else scope
-        return yearly.select(parent.withColumnRenamed("semester", "_semester")).toDF(*parent.columns)
+        # A yearly row is in scope whichever semester it came from.
+        return scope.select(parent.withColumnRenamed("semester", "_semester")).toDF(*parent.columns)
 
     def _write_all(self, marts: list[Mart], sources: Mapping[str, DataFrame], work: Work) -> None:
         def attempt(mart: Mart) -> MartStatus:
@@ -240,7 +240,7 @@ class MartRun:
         if mart.is_yearly and not mart.is_derived:
             rows = latest_semester(rows)
         dated = rows.selectExpr(f"{timestamp(self.report.started)} AS update_date", "*")
-        stamped = table.with_new_ids(dated, order_by=mart.key)
+        stamped = table.with_new_ids(dated)
         if write is Write.OVERWRITE:
             return table.overwrite(stamped)
         forward_only = mart.is_yearly and write is Write.MERGE_FORWARD

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from chainage.errors import MissingPeriodError
 from chainage.functions.expressions import named
-from chainage.keys import PERIOD, ROUTE
+from chainage.keys import PERIOD, ROUTE, STATIONS_PER_KM
 from chainage.operators.scope import Routes, Scope
 from chainage.session import materialize
-from chainage.sinks.partitioning import by_hash
+from chainage.sinks.partitioning import by_reach
 from chainage.sinks.table import ParquetTable
 from chainage.sinks.warehouse import Warehouse
 from chainage.sources.catalog import SurveyData
@@ -33,14 +33,10 @@ STAGED_COLUMNS = [
     *PERIOD,
 ]
 
-# Up to this many, a task can write a file into every bucket without the files getting too small.
-_FEW_BUCKETS = 8
-
 
 def staging_table(warehouse: Warehouse) -> ParquetTable:
-    """Partitioned by period and then by route, so that reloading a route rewrites one bucket."""
-    buckets = warehouse.route_buckets
-    return warehouse.table("staging", [*PERIOD, by_hash("linkid", buckets=buckets)], rebalance=buckets > _FEW_BUCKETS)
+    """Partitioned by period, route and reach, so that reloading a route rewrites part of one bucket."""
+    return warehouse.route_table("staging", PERIOD, by_reach("from_sta", near=100 * STATIONS_PER_KM))
 
 
 def rebuild_staging(data: SurveyData, warehouse: Warehouse) -> int:
@@ -80,7 +76,7 @@ def stage_changes(data: SurveyData, warehouse: Warehouse, scope: Scope) -> DataF
     source = _source(data)
     require_period(source, scope, "road_inventory")
     table = staging_table(warehouse)
-    staged = table.read() if table.exists() else source.limit(0)
+    staged = table.read_buckets_of(scope) if table.exists() else source.limit(0)
 
     edited = "source_mark > staged_mark OR (source_mark IS NOT NULL AND staged_mark IS NULL)"
     action = f"CASE WHEN rows_before IS NULL THEN 'added' WHEN {edited} THEN 'reloaded' ELSE 'kept' END"
@@ -93,7 +89,7 @@ def stage_changes(data: SurveyData, warehouse: Warehouse, scope: Scope) -> DataF
     changed = decisions.where("load_action <> 'kept'")
     reload = Scope(routes=changed, periods=list_periods(changed))
     log.info("staged %d rows of new or edited routes", table.replace(reload.select(source), reload))
-    return decisions.join(_marks(scope.select(table.read()), "rows_after", "high_water"), ROUTE)
+    return decisions.join(_marks(scope.select(table.read_buckets_of(scope)), "rows_after", "high_water"), ROUTE)
 
 
 def _source(data: SurveyData) -> DataFrame:

@@ -93,7 +93,7 @@ class TrafficJob:
 
 
 def traffic_table(warehouse: Warehouse) -> ParquetTable:
-    return warehouse.table("traffic_vcr", PERIOD, rebalance=True)
+    return warehouse.route_table("traffic_vcr", PERIOD)
 
 
 def store_traffic(warehouse: Warehouse, results: DataFrame, scope: Scope = EVERYTHING) -> int:

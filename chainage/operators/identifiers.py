@@ -1,21 +1,26 @@
 """Row ids for stored results."""
 
-from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
+from chainage.functions.expressions import constant
+from chainage.session import collect_bounded, materialize
+
+MAX_TASKS = 2_000_000
+
 # monotonically_increasing_id() counts a task's rows in its lowest 33 bits.
-_ROW_IN_TASK = f"(monotonically_increasing_id() & {2**33 - 1}L)"
+_ROW_IN_TASK = f"monotonically_increasing_id() & {2**33 - 1}L"
 
 
-def with_object_ids(rows: DataFrame, order_by: Sequence[str], after: int = 0) -> DataFrame:
-    """Put a unique ``objectid``, greater than ``after``, in front of each row.
+def with_object_ids(rows: DataFrame, after: int = 0) -> tuple[DataFrame, int]:
+    """Put consecutive ``objectid``s, from above ``after``, in front of the rows; also return the last of them.
 
-    Of ``n`` tasks, each takes every ``n``-th number. That needs no shuffle and no second pass, and
-    leaves gaps small enough never to run out of ids. A task numbers its rows in the order of
-    ``order_by``, so one that is run again after an executor was lost hands out the same ids.
+    The rows stay in their partitions, each of which counts on from those before it. They are computed
+    once and for all beforehand, so no row changes its id when an executor is lost.
     """
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    number = f"{after + 1:d}L + {_ROW_IN_TASK} * {tasks} + spark_partition_id()"
-    return rows.coalesce(tasks).sortWithinPartitions(*order_by).selectExpr(f"{number} AS objectid", "*")
+    counted = materialize(rows.selectExpr("*", "spark_partition_id() AS _task", f"{_ROW_IN_TASK} AS _row"))
+    sizes = dict(collect_bounded(counted.groupBy("_task").count(), MAX_TASKS, "tasks"))
+    lasts = list(accumulate((sizes.get(task, 0) for task in range(max(sizes, default=0) + 1)), initial=after))
+    number = constant(lasts, "array<bigint>")[counted["_task"]] + counted["_row"] + 1
+    return counted.select(number.alias("objectid"), "*").drop("_task", "_row"), lasts[-1]

@@ -4,10 +4,10 @@ from collections.abc import Collection
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainage.functions.expressions import one_of
+from chainage.functions.expressions import local_table, one_of
 from chainage.keys import PERIOD, Period, in_periods
 from chainage.operators.skew import skew_join
 
@@ -30,6 +30,9 @@ class Scope:
 
     ``periods`` lets one run serve several requests: it lists the periods covered, and
     ``whole_periods`` lists those of them in which ``routes`` does not apply.
+
+    Rows are matched by their ``route_column``. A null among the ``routes`` selects nothing, unless the
+    rows without a route are taken for one route too (``null_is_route``).
     """
 
     year: int | None = None
@@ -38,6 +41,8 @@ class Scope:
     periods: Collection[Period] | None = None
     whole_periods: Collection[Period] = ()
     ignore_case: bool = False
+    route_column: str = "linkid"
+    null_is_route: bool = False
 
     @property
     def names_period(self) -> bool:
@@ -57,6 +62,12 @@ class Scope:
         """The same periods, whole."""
         return replace(self, routes=None)
 
+    def route_ids(self, spark: SparkSession) -> DataFrame:
+        """The ``linkid`` of each of ``routes``, which must not stand for all."""
+        if isinstance(self.routes, DataFrame):
+            return self.routes.select("linkid")
+        return local_table(spark, [{"linkid": name} for name in self._listed], "linkid string")
+
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows in scope. A table without semesters is judged by year alone."""
         inside = rows.where(self._period_test(rows))
@@ -75,6 +86,10 @@ class Scope:
         in_part = rows.where(f"{inside} AND NOT {_among(self.whole_periods, rows)}")
         return other_periods.union(self._by_route(in_part, selected=False))
 
+    @property
+    def _listed(self) -> Collection[str]:
+        return [self.routes] if isinstance(self.routes, str) else self.routes
+
     def _period_test(self, rows: DataFrame) -> str:
         tests = ["true"]
         if self.year is not None:
@@ -87,16 +102,17 @@ class Scope:
 
     def _by_route(self, rows: DataFrame, selected: bool) -> DataFrame:
         """The rows whose route is among ``routes``, or else all the others."""
-        linkid = "upper(linkid)" if self.ignore_case else "linkid"
+        theirs, own = (f"upper({name})" if self.ignore_case else name for name in (self.route_column, "linkid"))
         if not isinstance(self.routes, DataFrame):
-            listed = [self.routes] if isinstance(self.routes, str) else self.routes
-            is_listed = F.expr(linkid).isin([name.upper() if self.ignore_case else name for name in listed])
+            is_listed = F.expr(theirs).isin([name.upper() if self.ignore_case else name for name in self._listed])
             return rows.where(is_listed if selected else ~is_listed.eqNullSafe(True))
 
         period = [name for name in PERIOD if name in rows.columns and name in self.routes.columns]
         key, how = [*period, "_route"], "left_semi" if selected else "left_anti"
-        chosen = self.routes.selectExpr(*period, f"{linkid} AS _route")
-        keyed = rows.selectExpr("*", f"{linkid} AS _route")
+        if self.null_is_route:
+            theirs, own = f"array({theirs})", f"array({own})"
+        chosen = self.routes.selectExpr(*period, f"{own} AS _route")
+        keyed = rows.selectExpr("*", f"{theirs} AS _route")
         if self.can_broadcast:
             return keyed.join(F.broadcast(chosen), key, how).select(*rows.columns)
         spread_by = ["linkid", *(name for name in _WITHIN_ROUTE if name in rows.columns)]

@@ -8,10 +8,11 @@ from typing import NamedTuple
 
 
 class Derived(NamedTuple):
-    """A partition ``column`` and the ``expression`` that fills it."""
+    """A partition ``column`` and the ``expression`` that fills it, which may depend ``on_route_alone``."""
 
     column: str
     expression: str
+    on_route_alone: bool = False
 
 
 def by_time(time: str, days: int) -> Derived:
@@ -22,3 +23,16 @@ def by_time(time: str, days: int) -> Derived:
 def by_hash(*values: str, buckets: int) -> Derived:
     """Hash buckets, for rows that may be updated at any age."""
     return Derived(f"bucket_of_{buckets:d}", f"pmod(xxhash64({', '.join(values)}), {buckets:d})")
+
+
+def by_route(buckets: int) -> Derived:
+    """Hash buckets of routes, so that work on some routes reads only theirs. All spellings of an id share one."""
+    return Derived(f"route_bucket_of_{buckets:d}", by_hash("upper(linkid)", buckets=buckets).expression, True)
+
+
+def by_reach(station: str, near: int) -> Derived:
+    """0 up to station ``near``, and one more for each doubling beyond.
+
+    This sets the bulk of a very long route apart, so that updating its short neighbours does not rewrite it.
+    """
+    return Derived(f"reach_beyond_{near:d}", f"IF({station} > {near:d}, ceil(log2({station} / {near:d}D)), 0)")

@@ -15,9 +15,10 @@ from collections.abc import Callable, Sequence
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from chainage.functions.expressions import named, quoted
+from chainage.functions.expressions import named, one_of, quoted
 from chainage.operators.identifiers import with_object_ids
 from chainage.operators.scope import Scope
 from chainage.session import cached, collect_bounded
@@ -27,6 +28,7 @@ from chainage.sources.folder import Folder
 MAX_PARTITIONS = 100_000
 
 _LAYOUT = "_layout.json"
+_LAST_ID = "_last_id.json"
 _READY = "_ready.json"
 _ASIDE = "_aside"
 
@@ -42,7 +44,7 @@ class ParquetTable:
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str | Derived], rebalance: bool = False):
         self.spark = spark
         self.partition_by = [part.column if isinstance(part, Derived) else part for part in partition_by]
-        self._derived = dict(part for part in partition_by if isinstance(part, Derived))
+        self._derived = {part.column: part for part in partition_by if isinstance(part, Derived)}
         self.rebalance = rebalance
         self._folder = Folder(spark, path)
         self.path = self._folder.path
@@ -54,18 +56,41 @@ class ParquetTable:
         """The rows as they are now. Rows stored before a column was added have null in it."""
         return self._read([self.path])
 
+    def read_buckets_of(self, scope: Scope) -> DataFrame:
+        """``read`` without the route buckets in which ``scope`` selects nothing."""
+        tests = ["true"]
+        for name, part in self._derived.items():
+            if part.on_route_alone and not scope.has_all_routes:
+                buckets = scope.route_ids(self.spark).selectExpr(part.expression).distinct()
+                numbers = sorted(number for (number,) in collect_bounded(buckets, MAX_PARTITIONS, "buckets"))
+                whole_years = sorted({period.year for period in scope.whole_periods})
+                tests.append(f"({one_of(name, numbers)} OR {one_of('survey_year', whole_years)})")
+        return self._read([self.path], " AND ".join(tests))
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a partition with ``rows``, judged by the partition columns that they have."""
         return self._read_partitions(self._partitions_of(rows))
 
-    def with_new_ids(self, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-        """Give ``rows`` object ids above all that the table holds."""
-        highest = self.read().selectExpr("max(objectid)").first()[0] if self.exists() else None
-        return with_object_ids(rows, order_by, after=highest or 0)
-
-    def append(self, rows: DataFrame) -> int:
+    def last_id(self) -> int:
+        """The highest object id that the table has handed out. It is noted, so no rows are read for it."""
+        noted = self._folder.read_note(_LAST_ID)
+        if noted is None and self.exists():
+            return self.read().selectExpr("coalesce(max(objectid), 0)").first()[0]
+        return noted or 0
+
+    def with_new_ids(self, rows: DataFrame, first_id: int = 1) -> DataFrame:
+        """Compute ``rows`` and give them object ids that the table has never used, from ``first_id`` at least."""
+        after = max(self.last_id(), first_id - 1)
+        numbered, last = with_object_ids(rows, after)
+        if last > after:
+            if not self.exists():
+                self._record(numbered.schema)
+            self._folder.write_note(_LAST_ID, last)
+        return numbered
+
+    def append(self, rows: DataFrame, add_columns: bool = False) -> int:
         """Add ``rows`` to those stored."""
-        self._record(self._widened(rows, add_columns=False))
+        self._record(self._widened(rows, add_columns))
         return self._write(rows, "append")
 
     def overwrite_partitions(self, rows: DataFrame) -> int:
@@ -75,8 +100,9 @@ class ParquetTable:
 
     def overwrite(self, rows: DataFrame) -> int:
         """Make ``rows``, which must not be computed from the table itself, its whole content and layout."""
-        if not self.exists():
-            return self.append(rows)
+        if self._is_unwritten():
+            self._record(rows.schema)
+            return self._write(rows, "append")
         written = self._write(rows, "overwrite", replacing=self._partitions_of(self.read()))
         self._record(rows.schema)
         return written
@@ -90,8 +116,8 @@ class ParquetTable:
         ``version`` is given: then a row is passed over if the stored one is greater in those columns.
         Columns that the table lacks are added if ``add_columns`` is set, and refused otherwise.
         """
-        if not self.exists():
-            return self.append(rows)
+        if self._is_unwritten():
+            return self.append(rows, add_columns)
 
         def merge(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
             new = _not_older(rows, stored, key, version) if version else rows
@@ -101,11 +127,17 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame, scope: Scope, add_columns: bool = False) -> int:
         """Delete the stored rows in ``scope``, then insert ``rows``, even if there are none."""
-        if not self.exists():
-            return self.append(rows)
-        doomed = self._partitions_of(scope.select(self.read()))
+        if self._is_unwritten():
+            return self.append(rows, add_columns)
+        doomed = self._partitions_of(scope.select(self.read_buckets_of(scope)))
         return self._update(rows, lambda stored: (scope.exclude(stored), rows), doomed, add_columns)
 
+    def move(self, condition: str, column: str, value: int) -> int:
+        """Set the partition ``column`` to ``value`` in all rows that meet ``condition``, a test of partition columns."""
+        moving = self.read().where(condition)
+        moved = moving.withColumn(column, F.lit(value).cast(moving.schema[column].dataType))
+        return self._update(moved, lambda stored: (stored.where(f"NOT ({condition})"), moved), self._partitions_of(moving))
+
     def _update(
         self,
         rows: DataFrame,
@@ -140,9 +172,7 @@ class ParquetTable:
         """Write ``rows`` into their partitions, and empty those of ``replacing`` in which none fell."""
         rows = self._with_derived(rows)
         if self.rebalance:
-            # Only adaptive execution, which stateful streams switch off, can split a large partition.
-            adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-            rows = rows.hint("rebalance", *self.partition_by) if adaptive else rows.repartition(*self.partition_by)
+            rows = self._gathered(rows)
         seen = Observation()
         measures = {"rows": "count(*)"}
         if replacing:
@@ -154,8 +184,20 @@ class ParquetTable:
             rows.drop(*self.partition_by).limit(0).write.parquet(f"{self.path}/{partition}", mode="overwrite")
         return written["rows"]
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, but split a large one. Stateful streams lack adaptive execution."""
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            return rows.hint("rebalance", *self.partition_by)
+        return rows.repartitionByRange(*self.partition_by, F.xxhash64(*map(quoted, rows.columns)))
+
+    def _holds_partitions(self) -> bool:
+        return any(name.startswith(f"{self.partition_by[0]}=") for name in self._folder.names())
+
+    def _is_unwritten(self) -> bool:
+        return not (self.exists() and self._holds_partitions())
+
     def _with_derived(self, rows: DataFrame) -> DataFrame:
-        return rows.select("*", *named(self._derived)) if self._derived else rows
+        return rows.select("*", *named({name: part.expression for name, part in self._derived.items()}))
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         rows = self._with_derived(rows)
@@ -167,12 +209,12 @@ class ParquetTable:
         folders = [f"{self.path}/{partition}" for partition in partitions if self._folder.has(partition)]
         return self._read(folders) if folders else self.read().limit(0)
 
-    def _read(self, folders: list[str]) -> DataFrame:
+    def _read(self, folders: list[str], condition: str = "true") -> DataFrame:
         schema = self._schema()
         if schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
         stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return stored.selectExpr(*map(quoted, schema.names))
+        return stored.where(condition).selectExpr(*map(quoted, schema.names))
 
     def _schema(self) -> StructType | None:
         """The stored columns, once any interrupted update is finished."""
@@ -188,7 +230,7 @@ class ParquetTable:
 
     def _schema_of_files(self) -> StructType | None:
         """The columns of a table whose note was lost. One that holds rows must not be taken for new."""
-        if not any(name.startswith(f"{self.partition_by[0]}=") for name in self._folder.names()):
+        if not self._holds_partitions():
             return None
         return _plain(self.spark.read.parquet(self.path, mergeSchema=True).drop(*self._derived).schema)
 

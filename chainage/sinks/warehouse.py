@@ -6,9 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from chainage.session import new_run_folder
-from chainage.sinks.partitioning import Derived
+from chainage.sinks.partitioning import Derived, by_route
 from chainage.sinks.table import ParquetTable
 
+# Up to this many, a task can write a file into every bucket without the files getting too small.
+_FEW_BUCKETS = 8
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -34,3 +37,8 @@ class Warehouse:
 
     def table(self, name: str, partition_by: Sequence[str | Derived], rebalance: bool = False) -> ParquetTable:
         return ParquetTable(self.spark, self.path(name), partition_by, rebalance)
+
+    def route_table(self, name: str, period: Sequence[str], *finer: Derived) -> ParquetTable:
+        """A table that is partitioned by ``period`` and then by route, so that one route is updated in one bucket."""
+        buckets = self.route_buckets
+        return self.table(name, [*period, by_route(buckets), *finer], rebalance=buckets > _FEW_BUCKETS)

@@ -7,7 +7,7 @@ from chainage.functions.expressions import named
 from chainage.keys import PERIOD
 from chainage.plans import messages
 from chainage.session import cached
-from chainage.sinks.partitioning import Derived, by_time
+from chainage.sinks.partitioning import Derived, by_hash, by_time
 from chainage.sinks.warehouse import Warehouse
 from chainage.streaming.job import BatchLog, StreamJob
 
@@ -88,7 +88,9 @@ class JobStatus(StreamJob):
         super().__init__(warehouse)
         self.max_retries = max_retries
         # The day on which the stream first saw a job never changes, and a batch mostly touches recent days.
-        self._jobs = warehouse.table(self.name, ["tracked_since_day"])
+        # The buckets divide a backlog that was first seen all on one day.
+        buckets = by_hash("job_id", buckets=warehouse.route_buckets)
+        self._jobs = warehouse.table(self.name, ["tracked_since_day", buckets], rebalance=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         totals = named(
