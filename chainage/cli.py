@@ -199,7 +199,7 @@ def _parser() -> argparse.ArgumentParser:
 
     own = command("marts", _marts, data, warehouse, scope, full)
     own.add_argument("--select", nargs="+", default="all", choices=[*GROUPS, *MARTS], metavar="MART_OR_GROUP")
-    own.add_argument("--lane-rule", default="mean", choices=("mean", "max", "both"))
+    own.add_argument("--lane-rule", default="mean", choices=("mean", "max"))
     own.add_argument("--as-of", type=datetime.fromisoformat, help="default: now")
 
     own = command("traffic", _traffic, data, warehouse, scope, columns)

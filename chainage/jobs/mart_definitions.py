@@ -4,7 +4,7 @@ In a mart's name, ``pok`` means graded on the budget programme's roughness index
 lane-kilometres, and ``sk`` means scaled to the route's official length.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -21,7 +21,7 @@ from chainage.sources.catalog import SurveyData
 INVENTORY, ROUGHNESS, PAVEMENT = "road_inventory", "roughness", "pavement_condition"
 
 # The intermediate results that base marts are computed from, besides the inventory itself.
-LANES, SEGMENTS, INTERVALS = "lane totals", "measured segments", "rated intervals"
+LANES, SEGMENTS, INTERVALS, SECTIONS = "lane totals", "measured segments", "rated intervals", "cross sections"
 
 _LENGTHS = [
     *condition.LENGTHS,
@@ -37,7 +37,7 @@ class MartOptions:
     """Choices in computing the marts. The defaults give the published figures.
 
     ``as_of`` is when official lengths and assignments must be in force. ``lane_rule`` is how the
-    maximum-roughness mart merges lanes: ``mean`` as published, ``max`` for the worst lane, or ``both``.
+    maximum-roughness mart merges lanes: ``mean`` as published, or ``max`` for the worst lane.
     ``convert_pci_stations`` converts pavement ratings of routes that were surveyed in kilometres.
     ``org_units`` names the work unit and office in every condition mart instead of just one.
     """
@@ -50,8 +50,8 @@ class MartOptions:
     org_units: bool = False
 
     def __post_init__(self) -> None:
-        if self.lane_rule not in (*condition.LANE_RULES, "both"):
-            raise ValueError(f"the lane rule is mean, max or both, not {self.lane_rule!r}")
+        if self.lane_rule not in condition.LANE_RULES:
+            raise ValueError(f"the lane rule is mean or max, not {self.lane_rule!r}")
 
     def index(self, name: str) -> condition.Index:
         return condition.Index(name, self.pci_grading if name == "pci" else self.iri_grading)
@@ -119,8 +119,11 @@ def _highest(segments: DataFrame, given: Ingredients) -> DataFrame:
 
 
 def _by_lane_rule(segments: DataFrame, given: Ingredients) -> DataFrame:
-    rule = given.options.lane_rule
-    return condition.condition_by_lane_rule(segments, condition.LANE_RULES if rule == "both" else [rule], given.index)
+    return condition.condition_by_lane_rule(segments, given.options.lane_rule, given.index)
+
+
+def _by_class(classes: Mapping[str, str]) -> Callable[[DataFrame, Ingredients], DataFrame]:
+    return lambda rows, _: inventory.length_by_class(rows, classes)
 
 
 def _official(parent: DataFrame, given: Ingredients) -> DataFrame:
@@ -143,11 +146,11 @@ MARTS = {
         Mart("condition_max_pci", PAVEMENT, INTERVALS, _highest, "pci"),
         Mart("condition_mean_pci_sk", PAVEMENT, "condition_mean_pci", _official),
         Mart("condition_max_pci_sk", PAVEMENT, "condition_max_pci", _official),
-        Mart("width_summary", INVENTORY, INVENTORY, lambda rows, _: inventory.width_summary(rows)),
+        Mart("width_summary", INVENTORY, SECTIONS, lambda rows, _: inventory.length_by_width(rows)),
         Mart("width_summary_sk", INVENTORY, "width_summary", _official),
-        Mart("road_type_summary", INVENTORY, INVENTORY, lambda rows, _: inventory.road_type_summary(rows)),
+        Mart("road_type_summary", INVENTORY, SECTIONS, _by_class(inventory.LAYOUT_CLASSES)),
         Mart("road_type_summary_sk", INVENTORY, "road_type_summary", _official),
-        Mart("pavement_summary", INVENTORY, INVENTORY, lambda rows, _: inventory.pavement_summary(rows)),
+        Mart("pavement_summary", INVENTORY, SECTIONS, _by_class(inventory.PAVEMENT_CLASSES)),
         Mart("pavement_summary_lane", INVENTORY, INVENTORY, lambda rows, _: inventory.pavement_lane_summary(rows)),
         Mart("pavement_summary_sk", INVENTORY, "pavement_summary", _official),
     )

@@ -3,7 +3,6 @@
 import logging
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from contextlib import ExitStack
 from dataclasses import dataclass, field
 from datetime import datetime
 from enum import Enum, auto
@@ -19,6 +18,7 @@ from chainage.jobs.mart_definitions import (
     MARTS,
     PAVEMENT,
     ROUGHNESS,
+    SECTIONS,
     SEGMENTS,
     Mart,
     MartOptions,
@@ -28,8 +28,8 @@ from chainage.jobs.staging import rebuild_staging, stage_changes, staging_table
 from chainage.keys import ROUTE, Period
 from chainage.operators.ranking import latest_semester
 from chainage.operators.scope import EVERYTHING, Routes, Scope
-from chainage.plans import pavement, roughness, stations
-from chainage.session import cached, run_concurrently, utc_now
+from chainage.plans import inventory, pavement, roughness, stations
+from chainage.session import materialize, run_concurrently, utc_now
 from chainage.sinks.warehouse import Warehouse
 from chainage.sources.catalog import SurveyData
 from chainage.sources.periods import require_period
@@ -73,9 +73,13 @@ class RefreshReport:
     def checked(self) -> "RefreshReport":
         """This report, if every mart was written; otherwise raise their errors."""
         failed = {name: status.error for name, status in self.marts.items() if status.error}
-        if failed:
-            raise ExceptionGroup(f"could not build {', '.join(failed)}", list(failed.values()))
-        return self
+        if not failed:
+            return self
+        errors, summary = list(dict.fromkeys(failed.values())), f"could not build {', '.join(sorted(failed))}"
+        if len(errors) == 1 and isinstance(errors[0], SurveyError):
+            errors[0].add_note(summary)
+            raise errors[0]
+        raise ExceptionGroup(summary, errors)
 
 
 def rebuild_marts(
@@ -102,15 +106,12 @@ def refresh_marts(
 
     Other rows keep their values, ids and dates. An official-length mart is computed from its stored
     parent. With ``through_staging``, staging is brought up to date first and read in place of the
-    raw inventory. A period that is asked for by name must exist and have a known station unit; if all
-    marts are selected, it is enough that the inventory has it.
+    raw inventory. A period that is asked for by name must exist and have a known station unit. If one
+    survey falls short of that, its marts fail, and the error is raised once the others are written.
     """
     marts = select_marts(select)
     scope = Scope(year, semester, routes)
-    if scope.names_period:
-        surveys = dict.fromkeys(name for mart in marts if not mart.is_derived for name in (INVENTORY, mart.survey))
-        for survey in [INVENTORY] if len(marts) == len(MARTS) else surveys:
-            require_period(data.table(survey), scope, survey)
+    require_period(data.table(INVENTORY), scope, INVENTORY)
     if through_staging:
         stage_changes(data, warehouse, scope)
         data = from_staging(data, warehouse)
@@ -149,43 +150,44 @@ class MartRun:
         A mart that fails is reported and does not hold up the others.
         """
         base = [mart for mart in marts if not mart.is_derived]
-        sources = self._sources(base, work)
-        with ExitStack() as caches:
-            for name, readers in Counter(mart.source for mart in base).items():
-                if readers > 1 and name != INVENTORY:
-                    caches.enter_context(cached(sources[name]))
-                if readers > 1 and name == LANES:
-                    # These are route totals already; written as cached, each shuffle partition would be a file.
-                    sources[name] = sources[name].hint("rebalance", *ROUTE)
-            self._write_all(base, sources, work)
+        surveys = list(dict.fromkeys(mart.survey for mart in base))
+
+        def build_base(survey: str) -> None:
+            own = [mart for mart in base if mart.survey == survey]
+            try:
+                sources = self._sources(survey, own, work[survey][0])
+            except Exception as error:
+                self._note(own, [MartStatus("failed", error=error)] * len(own))
+            else:
+                self._write_all(own, sources, work)
+
+        run_concurrently(self.data.spark, build_base, surveys)
         self._write_all([mart for mart in marts if mart.is_derived], {}, work)
         return self.report
 
-    def _sources(self, marts: list[Mart], work: Work) -> dict[str, DataFrame]:
-        """The intermediate results that ``marts`` are computed from."""
-        sources = {}
-        for survey, (scope, _) in work.items():
-            own = [mart for mart in marts if mart.survey == survey]
-            if not own:
-                continue
-            if survey == ROUGHNESS:
-                sources |= self._roughness_sources(own, scope)
-            elif survey == PAVEMENT:
-                sources[INTERVALS] = self._rated_intervals(scope)
-            else:
-                sources[INVENTORY] = self._read(INVENTORY, scope)
-        return sources
-
-    def _roughness_sources(self, marts: list[Mart], scope: Scope) -> dict[str, DataFrame]:
-        surveys = self._read(INVENTORY, scope), self._read(ROUGHNESS, scope)
-        scales = self._station_scales(scope)
-        by_lane, by_segment = (sorted({m.index for m in marts if m.source == source}) for source in (LANES, SEGMENTS))
-        sources = {}
-        if by_lane:
-            sources[LANES] = roughness.lane_totals(*surveys, by_lane, scales, self.options.iri_grading)
-        if by_segment:
-            sources[SEGMENTS] = roughness.measured_segments(*surveys, by_segment, scales)
-        return sources
+    def _sources(self, survey: str, marts: list[Mart], scope: Scope) -> dict[str, DataFrame]:
+        """The intermediate results that the ``marts`` of one survey are computed from.
+
+        One that several marts read is computed here, before any of them is written. It thus fails
+        once, for all of them, and writers never wait for each other.
+        """
+        require_period(self.data.table(survey), scope, survey)
+        readers = Counter(mart.source for mart in marts)
+        lanes = self._read(INVENTORY, scope)
+        if survey == INVENTORY:
+            needs_widths = MARTS["width_summary"] in marts
+            merge = inventory.measured_cross_sections if needs_widths else inventory.coded_segments
+            sources = {SECTIONS: merge(lanes), INVENTORY: lanes}
+        elif survey == PAVEMENT:
+            sources = {INTERVALS: pavement.rated_intervals(lanes, self._ratings(scope))}
+        else:
+            indexes, grading = sorted({mart.index for mart in marts}), self.options.iri_grading
+            inputs = lanes, self._read(ROUGHNESS, scope), indexes, self._station_scales(scope)
+            if readers[SEGMENTS] and readers[LANES]:
+                return dict(zip((SEGMENTS, LANES), roughness.segments_and_lane_totals(*inputs, grading)))
+            source = roughness.lane_totals(*inputs, grading) if readers[LANES] else roughness.measured_segments(*inputs)
+            sources = dict.fromkeys(readers, source)
+        return {name: materialize(rows) if readers[name] > 1 else rows for name, rows in sources.items()}
 
     def _station_scales(self, scope: Scope) -> stations.StationScales:
         scales = stations.station_scales(self._read(ROUGHNESS, scope.with_all_routes()))
@@ -198,11 +200,9 @@ class MartRun:
             self.report.periods_without_unit = unknown
         return scales
 
-    def _rated_intervals(self, scope: Scope) -> DataFrame:
+    def _ratings(self, scope: Scope) -> DataFrame:
         ratings = self._read(PAVEMENT, scope)
-        if self.options.convert_pci_stations:
-            ratings = stations.in_decametres_by_route(ratings)
-        return pavement.rated_intervals(self._read(INVENTORY, scope), ratings)
+        return stations.in_decametres_by_route(ratings) if self.options.convert_pci_stations else ratings
 
     def _read(self, survey: str, scope: Scope) -> DataFrame:
         return scope.select(self.data.table(survey))
@@ -228,7 +228,10 @@ class MartRun:
             except Exception as error:
                 return MartStatus("failed", error=error)
 
-        for mart, status in zip(marts, run_concurrently(self.data.spark, attempt, marts)):
+        self._note(marts, run_concurrently(self.data.spark, attempt, marts))
+
+    def _note(self, marts: list[Mart], statuses: list[MartStatus]) -> None:
+        for mart, status in zip(marts, statuses):
             self.report.marts[mart.name] = status
             if status.error:
                 log.error("%s: failed: %s", mart.name, status.error)

@@ -62,20 +62,10 @@ def centreline_condition(
     return _grade_routes(valued, ROUTE, index, f"{route_rule}({mean_from_ticks('total', 'n')})")
 
 
-def condition_by_lane_rule(segments: DataFrame, lane_rules: Sequence[str], index: Index = IRI) -> DataFrame:
-    """``centreline_condition`` under each of ``lane_rules`` in one pass, named in ``lane_rule``.
-
-    The rule serves for lanes and for the route alike, so ``max`` reports the worst reading.
-    """
-    choices = ", ".join(f"'{rule}', {', '.join(_segment_value(index, rule))}" for rule in lane_rules)
-    valued = segments.selectExpr(
-        *ROUTE,
-        "surf_type",
-        f"{ticks('segment_length')} AS length",
-        f"stack({len(lane_rules)}, {choices}) AS (lane_rule, total, n)",
-    )
-    value = mean_from_ticks("total", "n")
-    return _grade_routes(valued, [*ROUTE, "lane_rule"], index, f"IF(lane_rule = 'max', max({value}), mean({value}))")
+def condition_by_lane_rule(segments: DataFrame, lane_rule: str, index: Index = IRI) -> DataFrame:
+    """``centreline_condition`` with one rule for lanes and route alike, so ``max`` reports the worst reading."""
+    routes = centreline_condition(segments, index, lane_rule, route_rule=lane_rule)
+    return routes.selectExpr(*ROUTE, f"'{lane_rule}' AS lane_rule", *routes.columns[len(ROUTE) :])
 
 
 def lane_condition(totals: DataFrame, index: str = "iri") -> DataFrame:

@@ -33,9 +33,36 @@ PAVEMENT_CLASSES = {
     "tanah": one_of("surf_type", UNPAVED),
 }
 
+_CODES = {"road_type": "max(road_type)", "surf_type": "max(surf_type)"}
+
 
 def width_summary(inventory: DataFrame) -> DataFrame:
-    """Mean carriageway width, and length by width class and against the standard width.
+    """Mean carriageway width, and length by width class and against the standard width."""
+    return length_by_width(measured_cross_sections(inventory))
+
+
+def road_type_summary(inventory: DataFrame) -> DataFrame:
+    """Length in five groups of lane layout."""
+    return length_by_class(coded_segments(inventory), LAYOUT_CLASSES)
+
+
+def pavement_summary(inventory: DataFrame) -> DataFrame:
+    """Asphalt (``aspal``), rigid and earth (``tanah``) length."""
+    return length_by_class(coded_segments(inventory), PAVEMENT_CLASSES)
+
+
+def pavement_lane_summary(inventory: DataFrame) -> DataFrame:
+    """``pavement_summary`` in lane-kilometres: every row counts with its own surface."""
+    return length_by_class(inventory, PAVEMENT_CLASSES)
+
+
+def coded_segments(inventory: DataFrame) -> DataFrame:
+    """Each segment's lane layout and surface. Where lanes disagree, the highest code counts."""
+    return merge_by_start(inventory, **_CODES)
+
+
+def measured_cross_sections(inventory: DataFrame) -> DataFrame:
+    """``coded_segments`` with the width of their lanes and of their surface, in ticks.
 
     Both sides of an undivided road report the same, whole surface. Only where a median parts them
     do their surface widths add up.
@@ -49,31 +76,16 @@ def width_summary(inventory: DataFrame) -> DataFrame:
             right_surface=ticks(f"max(IF({is_right}, surf_width, NULL))"),
             med_width="max(med_width)",
             segment_length="max(segment_length)",
+            **_CODES,
         )
     )
     together = "sum(coalesce(surface + right_surface, surface, right_surface))"
-    segments = merge_by_start(
+    return merge_by_start(
         sides,
         lane_width="sum(lane_width)",
         surf_width=f"IF(max(med_width) <> 0, {together}, max(greatest(surface, right_surface)))",
+        **_CODES,
     )
-    mean_width = from_ticks("try_divide(sum(double(lane_width) * length), sum(length))")
-    return _length_by_class(segments, WIDTH_CLASSES, lane_width=mean_width)
-
-
-def road_type_summary(inventory: DataFrame) -> DataFrame:
-    """Length in five groups of lane layout. Where lanes disagree, the highest code counts."""
-    return _length_by_class(merge_by_start(inventory, road_type="max(road_type)"), LAYOUT_CLASSES)
-
-
-def pavement_summary(inventory: DataFrame) -> DataFrame:
-    """Asphalt (``aspal``), rigid and earth (``tanah``) length. Where lanes disagree, the highest code counts."""
-    return _length_by_class(merge_by_start(inventory, surf_type="max(surf_type)"), PAVEMENT_CLASSES)
-
-
-def pavement_lane_summary(inventory: DataFrame) -> DataFrame:
-    """``pavement_summary`` in lane-kilometres: every row counts with its own surface."""
-    return _length_by_class(inventory, PAVEMENT_CLASSES)
 
 
 def merge_by_start(lanes: DataFrame, **aggregates: str) -> DataFrame:
@@ -81,7 +93,14 @@ def merge_by_start(lanes: DataFrame, **aggregates: str) -> DataFrame:
     return lanes.groupBy(*SEGMENT_START).agg(*named(segment_length="max(segment_length)", **aggregates))
 
 
-def _length_by_class(segments: DataFrame, classes: Mapping[str, str], **aggregates: str) -> DataFrame:
+def length_by_width(sections: DataFrame) -> DataFrame:
+    """The ``width_summary`` of ``measured_cross_sections``."""
+    mean_width = from_ticks("try_divide(sum(double(lane_width) * length), sum(length))")
+    return length_by_class(sections, WIDTH_CLASSES, lane_width=mean_width)
+
+
+def length_by_class(segments: DataFrame, classes: Mapping[str, str], **aggregates: str) -> DataFrame:
+    """Per period and route, the length of the ``segments`` that meet the condition of each class."""
     lengths = {name: from_ticks(sum_where("length", test)) for name, test in classes.items()}
     return (
         segments.where("linkid IS NOT NULL")

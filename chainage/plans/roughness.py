@@ -6,7 +6,8 @@ first to form pairs. Either side may repeat, so pairs are never listed: both sid
 to counts and totals, which are multiplied instead.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,15 @@ from chainage.functions.grades import IRI_GRADING, Grading
 from chainage.keys import ROUTE, SEGMENT, SEGMENT_START, period_last
 from chainage.operators.lanes import one_by_one, side_by_side
 from chainage.plans.stations import StationScales, in_decametres
+from chainage.session import materialize
+
+
+class _Measures(NamedTuple):
+    """Aggregates of a lane's inventory rows and of its readings, and those of matched lanes that use them."""
+
+    lane: dict[str, str]
+    reading: dict[str, str]
+    merged: dict[str, str]
 
 
 def measured_segments(
@@ -27,10 +37,7 @@ def measured_segments(
     ``<index>_count``, ``_total`` and ``_max`` run over the pairs, in ticks. If ``roughness`` holds
     only some routes, pass the station ``scales`` of its whole periods.
     """
-    lane = {"surf_type": "max(surf_type)", "segment_length": "max(segment_length)"}
-    reading = {f"{index}_max": f"max({index})" for index in indexes}
-    merged = {**lane, **_over_pairs(indexes), **{name: f"max({name})" for name in reading}}
-    return _matched_lanes(inventory, roughness, indexes, scales, lane, reading).groupBy(*SEGMENT).agg(*named(merged))
+    return _merged_lanes(inventory, roughness, indexes, scales, SEGMENT, _segment_measures(indexes))
 
 
 def lane_totals(
@@ -44,24 +51,17 @@ def lane_totals(
 
     That length is divided into columns such as ``iri_p_good``; ``<index>_count`` and ``_total`` give the mean.
     """
-    length = ticks("segment_length")
-    lane, reading = {"length": f"sum({length})"}, {}
-    totals = {"length": sum_where("length * iri_count"), **_over_pairs(indexes)}
+    return _merged_lanes(inventory, roughness, indexes, scales, ROUTE, _lane_measures(indexes, grading))
 
-    def readings_up_to(index: str, limit: int) -> str:
-        name = f"{index}_up_to_{limit}".replace("-", "minus_")
-        reading[name] = f"count_if({index} <= {limit})"
-        return name
 
-    for prefix, bands in grading.by_prefix.items():
-        lane[f"{prefix}_length"] = f"sum(IF({bands.applies}, {length}, NULL))"
-        for grade, band in bands.by_grade.items():
-            above, up_to = band.tick_range
-            for index in indexes:
-                within = f"{index}_count" if up_to is None else readings_up_to(index, up_to)
-                below = 0 if above is None else readings_up_to(index, above)
-                totals[f"{index}_{prefix}_{grade}"] = sum_where(f"{prefix}_length * greatest({within} - {below}, 0)")
-    return _matched_lanes(inventory, roughness, indexes, scales, lane, reading).groupBy(*ROUTE).agg(*named(totals))
+def segments_and_lane_totals(
+    inventory: DataFrame, roughness: DataFrame, indexes: Sequence[str], scales: StationScales, grading: Grading
+) -> tuple[DataFrame, DataFrame]:
+    """``measured_segments``, materialized, and ``lane_totals``, both from one join of the surveys."""
+    by_lane = _lane_measures(indexes, grading)
+    both = _Measures(*(first | second for first, second in zip(_segment_measures(indexes), by_lane)))
+    segments = materialize(_merged_lanes(inventory, roughness, indexes, scales, SEGMENT, both))
+    return segments, segments.groupBy(*ROUTE).agg(*named({name: f"sum({name})" for name in by_lane.merged}))
 
 
 def grade_segments(segments: DataFrame, grading: Grading = IRI_GRADING, **extra: str) -> DataFrame:
@@ -80,17 +80,44 @@ def segment_condition(inventory: DataFrame, roughness: DataFrame, grading: Gradi
     return grade_segments(measured_segments(inventory, roughness), grading)
 
 
-def _matched_lanes(
+def _segment_measures(indexes: Sequence[str]) -> _Measures:
+    lane = {"surf_type": "max(surf_type)", "segment_length": "max(segment_length)"}
+    reading = {f"{index}_max": f"max({index})" for index in indexes}
+    return _Measures(lane, reading, {**lane, **_over_pairs(indexes), **{name: f"max({name})" for name in reading}})
+
+
+def _lane_measures(indexes: Sequence[str], grading: Grading) -> _Measures:
+    length = ticks("segment_length")
+    lane, reading = {"length": f"sum({length})"}, {}
+    totals = {"length": sum_where("length * iri_count"), **_over_pairs(indexes)}
+
+    def readings_up_to(index: str, limit: int) -> str:
+        name = f"{index}_up_to_{limit}".replace("-", "minus_")
+        reading[name] = f"count_if({index} <= {limit})"
+        return name
+
+    for prefix, bands in grading.by_prefix.items():
+        lane[f"{prefix}_length"] = f"sum(IF({bands.applies}, {length}, NULL))"
+        for grade, band in bands.by_grade.items():
+            above, up_to = band.tick_range
+            for index in indexes:
+                within = f"{index}_count" if up_to is None else readings_up_to(index, up_to)
+                below = 0 if above is None else readings_up_to(index, above)
+                totals[f"{index}_{prefix}_{grade}"] = sum_where(f"{prefix}_length * greatest({within} - {below}, 0)")
+    return _Measures(lane, reading, totals)
+
+
+def _merged_lanes(
     inventory: DataFrame,
     roughness: DataFrame,
     indexes: Sequence[str],
     scales: StationScales | None,
-    lane: Mapping[str, str],
-    reading: Mapping[str, str],
+    by: Sequence[str],
+    measures: _Measures,
 ) -> DataFrame:
-    """One row per lane of a segment that has pairs, with aggregates of its inventory rows and of its readings."""
-    lane = {"lane_rows": "count(*)", **lane}
-    reading = {"iri_count": "count(iri)", **reading}
+    """Match the lanes of the two surveys, and merge those that have pairs ``by`` segment or by route."""
+    lane = {"lane_rows": "count(*)", **measures.lane}
+    reading = {"iri_count": "count(iri)", **measures.reading}
     for index in indexes:
         reading |= {f"{index}_count": f"count({index})", f"{index}_total": f"sum({index})"}
 
@@ -99,7 +126,8 @@ def _matched_lanes(
     readings = side_by_side(measured.withColumns({index: F.expr(ticks(index)) for index in indexes}), key, reading)
     # Surveys compress so well that Spark, going by file size, would broadcast millions of readings.
     joined = side_by_side(inventory, [*key, "to_sta"], lane).join(readings.hint("merge"), [*key, "lane_set"])
-    return one_by_one(joined, SEGMENT, [*lane, *reading]).where("lane_rows > 0 AND iri_count > 0")
+    matched = one_by_one(joined, SEGMENT, [*lane, *reading]).where("lane_rows > 0 AND iri_count > 0")
+    return matched.groupBy(*by).agg(*named(measures.merged))
 
 
 def _over_pairs(indexes: Sequence[str]) -> dict[str, str]:

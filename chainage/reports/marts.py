@@ -13,6 +13,7 @@ from chainage.operators.ranking import latest_semester
 from chainage.plans import condition, inventory, pavement, roughness
 from chainage.plans.stations import in_decametres_by_route
 from chainage.reports import REPORT_TIME
+from chainage.session import run_concurrently
 from chainage.sinks.warehouse import Warehouse
 from chainage.sources.catalog import SurveyData
 
@@ -70,8 +71,7 @@ def condition_lane_iri_pok(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def condition_max_iri(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maximum-roughness mart as published, with lanes averaged, and graded on the worst lane."""
-    columns = ["lane_rule", "prov_id", "iri", *_BANDS_AND_MARGINAL]
-    return _mart(spark, data_dir, "condition_max_iri", columns, lane_rule="both")
+    return _under_each_lane_rule(spark, data_dir, "condition_max_iri")
 
 
 def condition_mean_iri_sk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +86,7 @@ def condition_mean_iri_pok_sk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def condition_max_iri_sk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximum-roughness condition lengths, under both lane rules, scaled to the official length."""
-    columns = ["lane_rule", "prov_id", "iri", *_BANDS_AND_MARGINAL]
-    return _mart(spark, data_dir, "condition_max_iri_sk", columns, lane_rule="both")
+    return _under_each_lane_rule(spark, data_dir, "condition_max_iri_sk")
 
 
 def condition_mean_pci(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,6 +162,15 @@ def condition_pci_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_semester(routes).select(*ROUTE_YEAR, "prov_id", "pci", *_BANDS)
 
 
+def _under_each_lane_rule(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored mart holds one lane rule, so each rule gets a mart of its own."""
+    columns = ["lane_rule", "prov_id", "iri", *_BANDS_AND_MARGINAL]
+    averaged, worst = run_concurrently(
+        spark, lambda rule: _mart(spark, data_dir, name, columns, lane_rule=rule), condition.LANE_RULES
+    )
+    return averaged.union(worst)
+
+
 def _mart(spark: SparkSession, data_dir: str, name: str, columns: list[str], **options) -> DataFrame:
     """Build one mart, and its parent if it has one, and read its key and ``columns`` back."""
     mart = MARTS[name]

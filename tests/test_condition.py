@@ -61,7 +61,7 @@ def test_lane_kilometres_grade_each_lane(lanes):
 
 
 def test_the_worst_lane_can_decide(segments):
-    report = condition.condition_by_lane_rule(segments, ["max"])
+    report = condition.condition_by_lane_rule(segments, "max")
     assert_row(report, lane_rule="max", iri=17, p_good_km=0, p_fair_km=0.1, p_poor_km=0.1)
 
 

@@ -108,6 +108,21 @@ def test_a_named_period_must_exist_and_have_a_unit(surveyed, warehouse):
     assert refresh_marts(data, warehouse, "condition_mean_iri").periods_without_unit == [(2025, 2)]
 
 
+def test_a_missing_survey_fails_its_marts_and_no_others(surveyed, warehouse):
+    with pytest.raises(MissingPeriodError, match="(?s)roughness has no rows.*could not build .*condition_mean_iri"):
+        refresh_marts(surveyed([lane()], pavement=[rating(0, 5, 80)]), warehouse, "all", 2025, 2)
+    assert {mart for (mart,) in tuples(mart_contents(warehouse), "mart")} == set(MARTS) - set(GROUPS["roughness"])
+
+
+def test_the_maximum_roughness_mart_holds_one_lane_rule(surveyed, warehouse):
+    data = surveyed([lane(), lane(lane_code="R1")], [reading(0, 3), reading(0, 9, lane_code="R1")])
+    for rule, iri in (("mean", 6), ("max", 9)):
+        refresh_marts(data, warehouse, "condition_max_iri", options=MartOptions(lane_rule=rule))
+        assert_row(MARTS["condition_max_iri"].table(warehouse).read(), lane_rule=rule, iri=iri)
+    with pytest.raises(ValueError, match="lane rule"):
+        MartOptions(lane_rule="both")
+
+
 def test_a_rebuild_covers_its_group_and_drops_stale_rows(surveyed, warehouse):
     old = surveyed([lane(linkid=ROUTE_B)], pavement=[rating(0, 5, 80, linkid=ROUTE_B)])
     refresh_marts(old, warehouse, "pavement")
