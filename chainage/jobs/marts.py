@@ -114,14 +114,14 @@ def refresh_marts(
     require_period(data.table(INVENTORY), scope, INVENTORY)
     if through_staging:
         stage_changes(data, warehouse, scope)
-        data = from_staging(data, warehouse)
+        data = from_staging(data, warehouse, scope)
     run = MartRun(data, warehouse, options)
     return run.build(marts, {mart.survey: (scope, Write.MERGE) for mart in marts}).checked()
 
 
-def from_staging(data: SurveyData, warehouse: Warehouse) -> SurveyData:
-    """``data`` with the staged inventory in place of the raw one."""
-    return data.with_tables(road_inventory=staging_table(warehouse).read())
+def from_staging(data: SurveyData, warehouse: Warehouse, scope: Scope = EVERYTHING) -> SurveyData:
+    """``data`` with as much of the staged inventory as ``scope`` needs in place of the raw one."""
+    return data.with_tables(road_inventory=staging_table(warehouse).read_buckets_of(scope))
 
 
 def mart_contents(warehouse: Warehouse) -> DataFrame:
@@ -171,7 +171,8 @@ class MartRun:
         One that several marts read is computed here, before any of them is written. It thus fails
         once, for all of them, and writers never wait for each other.
         """
-        require_period(self.data.table(survey), scope, survey)
+        if survey != INVENTORY:
+            require_period(self.data.table(survey), scope, survey)
         readers = Counter(mart.source for mart in marts)
         lanes = self._read(INVENTORY, scope)
         if survey == INVENTORY:

@@ -2,18 +2,24 @@
 
 However many messages a batch holds, they are merged into one scope per survey and computed in a
 single pass. Only the list of periods leaves the cluster; the routes stay in a DataFrame.
+
+If that pass fails, the messages are divided, by period and then in halves, and each part is tried
+by itself. So a message fails only if it would have failed alone.
 """
 
 import logging
+from abc import abstractmethod
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException, ArithmeticException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chainage.errors import SurveyError
-from chainage.functions.expressions import constant, named
+from chainage.functions.expressions import first_match, named
 from chainage.jobs.mart_definitions import INVENTORY, MARTS, PAVEMENT, ROUGHNESS, MartOptions
 from chainage.jobs.marts import MartRun, RefreshReport, Write, from_staging
 from chainage.jobs.staging import rebuild_staging, stage_changes
@@ -21,11 +27,12 @@ from chainage.jobs.traffic import TrafficJob, store_traffic
 from chainage.jobs.triggers import MARTS_BY_KEY
 from chainage.keys import PERIOD, ROUTE, Period, in_periods
 from chainage.operators.scope import EVERYTHING, Scope
+from chainage.operators.skew import skew_join
 from chainage.plans import messages
-from chainage.session import cached, collect_bounded, run_concurrently
+from chainage.session import collect_bounded, materialize
 from chainage.sinks.warehouse import Warehouse
 from chainage.sources.catalog import SurveyData
-from chainage.sources.periods import MAX_PERIODS, list_periods
+from chainage.sources.periods import periods_present
 from chainage.streaming.worker import Worker
 
 log = logging.getLogger(__name__)
@@ -39,9 +46,12 @@ _SURVEY_BY_KEY = {
     messages.PAVEMENT_VERIFIED: PAVEMENT,
 }
 
+# Messages of one period that agree in this ask for the same, and share their fate.
+_WISH = "xxhash64(routing_key, IF(full_refresh, NULL, sort_array(array_distinct(routes))))"
+
 
 class Request(NamedTuple):
-    """What the messages of a batch ask of one period, or of everything if ``period`` is ``None``."""
+    """What some messages ask of one period, or of everything if ``period`` is ``None``."""
 
     routing_key: str
     period: Period | None
@@ -50,15 +60,60 @@ class Request(NamedTuple):
 
 @dataclass(frozen=True)
 class RunReport:
-    """How a request went, in the terms of ``Worker.handle``."""
+    """How a run went, in the terms of ``Worker.handle``."""
 
     run_ok: bool
     run_count: int | None = None
     run_error: str | None = None
     run_detail: str | None = None
 
+    def given_to(self, requests: DataFrame) -> DataFrame:
+        types = {"run_ok": "boolean", "run_count": "int", "run_error": "string", "run_detail": "string"}
+        return requests.withColumns({name: F.lit(getattr(self, name)).cast(kind) for name, kind in types.items()})
+
+
+class RefreshWorker(Worker):
+    """A worker that serves many messages in one run, and narrows a failure down to those that cause it."""
+
+    # The ``run_error`` that makes a failure of this kind of request final.
+    final_code: str | None
+
+    def __init__(self, data: SurveyData, warehouse: Warehouse, **retrying):
+        super().__init__(warehouse, **retrying)
+        self.data = data
+
+    @abstractmethod
+    def refresh(self, requests: DataFrame, asked: list[Request]) -> DataFrame:
+        """Serve ``requests``, which come to ``asked``, in one run, and return them with their reports; or raise."""
 
-class MartWorker(Worker):
+    def handle(self, requests: DataFrame) -> DataFrame:
+        try:
+            periods = periods_present(self.data.table(INVENTORY), requests.where("NOT full_refresh"))
+        except Exception as error:
+            return self._failure(error).given_to(requests)
+        possible = f"(full_refresh OR {in_periods(periods)})"
+        missing = RunReport(False, run_error=self.final_code, run_detail=f"{INVENTORY} lacks this period")
+        served = self._serve(requests.where(possible), periods)
+        return served.unionByName(missing.given_to(requests.where(f"NOT {possible}")))
+
+    def _serve(self, requests: DataFrame, periods: Collection[Period]) -> DataFrame:
+        asked = _merge_requests(requests, periods)
+        try:
+            return self.refresh(requests, asked) if asked else RunReport(True).given_to(requests)
+        except Exception as error:
+            failure = self._failure(error)
+        parts = [self._serve(requests.where(part), periods) for part in _divisions(requests, asked)]
+        return materialize(reduce(DataFrame.unionByName, parts)) if parts else failure.given_to(requests)
+
+    def _failure(self, error: Exception) -> RunReport:
+        log.error("a refresh failed: %s", error)
+        errors = error.exceptions if isinstance(error, ExceptionGroup) else [error]
+        cause = min(errors, key=lambda each: isinstance(each, FINAL_ERRORS))
+        code = self.final_code if isinstance(cause, FINAL_ERRORS) else "database"
+        return RunReport(False, run_error=code, run_detail=f"{type(cause).__name__}: {cause}".splitlines()[0])
+
+
+class MartWorker(RefreshWorker):
     """Refreshes staging and the marts that depend on a verified inventory, roughness or pavement survey.
 
     ``full_refresh`` rebuilds those marts for all periods. A yearly mart holds the latest semester
@@ -67,29 +122,27 @@ class MartWorker(Worker):
 
     name = "mart_worker"
     routing_keys = tuple(MARTS_BY_KEY)
+    final_code = None
 
     def __init__(self, data: SurveyData, warehouse: Warehouse, options: MartOptions | None = None, **retrying):
-        super().__init__(warehouse, **retrying)
-        self.data = data
+        super().__init__(data, warehouse, **retrying)
         self.options = options
 
-    def handle(self, requests: DataFrame) -> DataFrame:
-        surveys = list(_SURVEY_BY_KEY.values())
-        found = run_concurrently(self.data.spark, lambda survey: list_periods(self.data.table(survey)), surveys)
-        periods = dict(zip(surveys, found))
-        asked = _merge_requests(requests, periods[INVENTORY])
-        try:
-            refreshed = self._refresh(requests, asked) if asked else RefreshReport()
-            reports = {request: _mart_report(request, refreshed, periods) for request in asked}
-        except Exception as error:
-            reports = dict.fromkeys(asked, _failure(error, final_code=None))
-        return _with_reports(requests, reports, RunReport(False, run_detail=f"{INVENTORY} lacks this period"))
+    def refresh(self, requests: DataFrame, asked: list[Request]) -> DataFrame:
+        report = self._build(requests, asked).checked()
+        shortfall = first_match((test, f"'{detail}'") for test, detail in self._shortfalls(requests, report).items())
+        marts = first_match((f"routing_key = '{key}'", len(names)) for key, names in MARTS_BY_KEY.items())
+        return requests.select("*", *named(run_detail=shortfall, run_error="string(NULL)")).select(
+            "*", *named(run_ok="run_detail IS NULL", run_count=f"nvl2(run_detail, NULL, {marts})")
+        )
 
-    def _refresh(self, requests: DataFrame, asked: list[Request]) -> RefreshReport:
+    def _build(self, requests: DataFrame, asked: list[Request]) -> RefreshReport:
         if any(request.period is None for request in asked):
+            staged = EVERYTHING
             rebuild_staging(self.data, self.warehouse)
         else:
-            stage_changes(self.data, self.warehouse, _scope_of(requests, asked))
+            staged = _scope_of(requests, asked)
+            stage_changes(self.data, self.warehouse, staged)
 
         work = {}
         for key, survey in _SURVEY_BY_KEY.items():
@@ -99,51 +152,70 @@ class MartWorker(Worker):
             elif own:
                 work[survey] = (_scope_of(requests, own), Write.MERGE_FORWARD)
         marts = [mart for mart in MARTS.values() if mart.survey in work]
-        return MartRun(from_staging(self.data, self.warehouse), self.warehouse, self.options).build(marts, work)
+        return MartRun(from_staging(self.data, self.warehouse, staged), self.warehouse, self.options).build(marts, work)
+
+    def _shortfalls(self, requests: DataFrame, report: RefreshReport) -> Mapping[str, str]:
+        """Tests for the messages whose own survey could not be used, each with the reason."""
+        about = {survey: f"routing_key = '{key}' AND NOT full_refresh" for key, survey in _SURVEY_BY_KEY.items()}
+        without_unit = f"{about[ROUGHNESS]} AND {in_periods(report.periods_without_unit)}"
+        shortfalls = {without_unit: "the station unit of this period cannot be told"}
+        for survey in (ROUGHNESS, PAVEMENT):
+            present = periods_present(self.data.table(survey), requests.where(about[survey]))
+            shortfalls[f"{about[survey]} AND NOT {in_periods(present)}"] = f"{survey} lacks this period"
+        return shortfalls
+
 
+class TrafficWorker(RefreshWorker):
+    """Recalculates and replaces the traffic rows of the period and routes whose counts were verified.
 
-class TrafficWorker(Worker):
-    """Recalculates and replaces the traffic rows of the period and routes whose counts were verified."""
+    A message's ``handled`` count is the number of rows written for its own routes.
+    """
 
     name = "traffic_worker"
     routing_keys = (messages.COUNTS_VERIFIED,)
-
-    def __init__(self, data: SurveyData, warehouse: Warehouse, **retrying):
-        super().__init__(warehouse, **retrying)
-        self.data = data
+    final_code = "value"
 
     def handle(self, requests: DataFrame) -> DataFrame:
-        requests = requests.drop("full_refresh").select("*", *named(full_refresh="false"))
-        asked = _merge_requests(requests, list_periods(self.data.table(INVENTORY)))
-        missing = RunReport(False, run_error="value", run_detail=f"{INVENTORY} lacks this period")
-        return _with_reports(requests, self._refresh(requests, asked) if asked else {}, missing)
-
-    def _refresh(self, requests: DataFrame, asked: list[Request]) -> dict[Request, RunReport]:
-        """Refresh all periods at once; if that fails, one by one, so that a bad one blocks no other."""
-        try:
-            scope = replace(_scope_of(requests, asked), ignore_case=True)
-            with cached(TrafficJob(self.data).calculate_scope(scope)) as results:
-                store_traffic(self.warehouse, results, scope)
-                counted = collect_bounded(results.groupBy(*PERIOD).count(), MAX_PERIODS, "periods")
-            written = {Period(year, semester): rows for year, semester, rows in counted}
-            return {request: RunReport(True, written.get(request.period, 0)) for request in asked}
-        except Exception as error:
-            if len(asked) == 1:
-                return {asked[0]: _failure(error, final_code="value")}
-        return {request: self._refresh(requests, [request])[request] for request in asked}
+        return super().handle(requests.withColumn("full_refresh", F.lit(False)))
+
+    def refresh(self, requests: DataFrame, asked: list[Request]) -> DataFrame:
+        scope = replace(_scope_of(requests, asked), ignore_case=True)
+        results = materialize(TrafficJob(self.data).calculate_scope(scope))
+        store_traffic(self.warehouse, results, scope)
+
+        # A row counts for its route and for all routes, which an empty array stands for.
+        written = results.selectExpr(*PERIOD, "explode(array(array(upper(linkid)), array())) AS route")
+        wanted = messages.route_requests(requests).selectExpr(
+            "delivery_id", f"{_WISH} AS wish", *PERIOD, "array_compact(array(upper(linkid))) AS route"
+        )
+        key, message = [*PERIOD, "route"], ["delivery_id", "wish", *PERIOD]
+        counts = (
+            skew_join(wanted.distinct(), written.groupBy(*key).count(), key, "left", spread_by=["delivery_id"])
+            .groupBy(*message)
+            .agg(*named(run_count="int(coalesce(sum(count), 0))"))
+        )
+        done = RunReport(True).given_to(requests).drop("run_count")
+        return done.withColumn("wish", F.expr(_WISH)).join(counts, message).drop("wish")
 
 
 def _merge_requests(requests: DataFrame, periods: Collection[Period]) -> list[Request]:
-    """The distinct things that ``requests`` ask for, as far as they concern ``periods``."""
-    merged = (
-        requests.where(f"full_refresh OR {in_periods(periods)}")
-        .groupBy("routing_key", *named(period=f"IF(full_refresh, NULL, struct({', '.join(PERIOD)}))"))
-        .agg(*named(all_routes=f"max({messages.WANTS_ALL_ROUTES})"))
+    """The distinct things that ``requests``, which concern no other than ``periods``, ask for."""
+    merged = requests.groupBy("routing_key", *named(period=f"IF(full_refresh, NULL, struct({', '.join(PERIOD)}))")).agg(
+        *named(all_routes=f"max({messages.WANTS_ALL_ROUTES})")
     )
     found = collect_bounded(merged, len(messages.ROUTING_KEYS) * (len(periods) + 1), "requests")
     return [Request(key, period and Period(*period), all_routes) for key, period, all_routes in found]
 
 
+def _divisions(requests: DataFrame, asked: list[Request]) -> list[str]:
+    """Conditions that divide ``requests`` into smaller parts; none if they all ask for the same."""
+    periods = {f"NOT full_refresh AND {each.period.condition}" if each.period else "full_refresh" for each in asked}
+    if len(periods) > 1:
+        return sorted(periods)
+    lowest, highest = requests.selectExpr(f"min({_WISH})", f"max({_WISH})").first()
+    return [f"{_WISH} {side} {(lowest + highest) // 2}L" for side in ("<=", ">")] if lowest < highest else []
+
+
 def _scope_of(requests: DataFrame, asked: list[Request]) -> Scope:
     """The periods of ``asked``, with the routes that the messages behind them list."""
     periods = {request.period for request in asked}
@@ -152,38 +224,3 @@ def _scope_of(requests: DataFrame, asked: list[Request]) -> Scope:
         return Scope(periods=periods)
     behind = requests.where(requests["routing_key"].isin([request.routing_key for request in asked]))
     return Scope(routes=messages.route_requests(behind).select(*ROUTE), periods=periods, whole_periods=whole)
-
-
-def _mart_report(request: Request, refreshed: RefreshReport, periods: Mapping[str, list[Period]]) -> RunReport:
-    survey = _SURVEY_BY_KEY[request.routing_key]
-    statuses = [refreshed.marts[name] for name in MARTS_BY_KEY[request.routing_key]]
-    errors = [status.error for status in statuses if status.error]
-    if errors:
-        return _failure(min(errors, key=lambda error: isinstance(error, FINAL_ERRORS)), final_code=None)
-    if request.period and request.period not in periods[survey]:
-        return RunReport(False, run_detail=f"{survey} lacks this period")
-    if survey == ROUGHNESS and request.period in refreshed.periods_without_unit:
-        return RunReport(False, run_detail="the station unit of this period cannot be told")
-    return RunReport(True, len(statuses))
-
-
-def _failure(error: Exception, final_code: str | None) -> RunReport:
-    """The report of an error; ``final_code`` is the ``run_error`` that makes this kind of request dead."""
-    log.error("a refresh failed: %s", error)
-    code = final_code if isinstance(error, FINAL_ERRORS) else "database"
-    return RunReport(False, run_error=code, run_detail=f"{type(error).__name__}: {error}".splitlines()[0])
-
-
-def _with_reports(requests: DataFrame, reports: Mapping[Request, RunReport], otherwise: RunReport) -> DataFrame:
-    """Give each message the report of the request that it was merged into."""
-    by_label = {f"{key} {period or 'all'}": asdict(report) for (key, period, _), report in reports.items()}
-    known = constant(
-        {**by_label, "otherwise": asdict(otherwise)},
-        "map<string, struct<run_ok boolean, run_count int, run_error string, run_detail string>>",
-    )
-    label = "routing_key || ' ' || IF(full_refresh, 'all', survey_year || '/' || semester)"
-    return (
-        requests.withColumn("_reports", known)
-        .select("*", *named(_report=f"coalesce(_reports[{label}], _reports['otherwise'])"))
-        .select(*requests.columns, "_report.*")
-    )

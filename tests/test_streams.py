@@ -1,5 +1,6 @@
 """Streams give the same result whatever the order, the batching and the stops."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -8,13 +9,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from chainage.errors import SurveyError
-from chainage.jobs.mart_definitions import GROUPS
-from chainage.jobs.marts import mart_contents
+from chainage.jobs.mart_definitions import GROUPS, MARTS
+from chainage.jobs.marts import mart_contents, rebuild_marts, refresh_marts
 from chainage.jobs.traffic import TrafficJob, traffic_table
-from chainage.keys import Period
+from chainage.keys import PERIOD, Period
+from chainage.operators.scope import Scope
 from chainage.reports import streams_sql
+from chainage.session import materialize
+from chainage.sinks.partitioning import by_route
 from chainage.sources.catalog import SurveyData
 from chainage.streaming import refresh
 from chainage.streaming.job import StreamJob
@@ -193,3 +198,113 @@ def test_one_failing_traffic_period_blocks_no_other(tiny, warehouse, tmp_path, m
         (2026, "traffic_calculation_failed", None),
     ]
     assert_same_rows(traffic_table(warehouse).read().drop("counted_linkid"), TrafficJob(tiny).calculate(2025, 2, TRUNK))
+
+
+def failing_where(rows, column: str, condition: str):
+    """``rows`` whose ``column`` cannot be computed where ``condition`` holds: a fault made up for the tests."""
+    divided = F.expr(f"{column} / IF({condition}, 0, 1)").cast(rows.schema[column].dataType)
+    return materialize(rows).withColumn(column, divided)
+
+
+def within_minutes(action):
+    """The result of ``action``; an error if it hangs."""
+    pool = ThreadPoolExecutor(1)
+    try:
+        return pool.submit(action).result(timeout=600)
+    finally:
+        pool.shutdown(wait=False)
+
+
+def deliver_all(inbox: Inbox, deliveries: list[dict], together: bool):
+    for batch in [deliveries] if together else [[each] for each in deliveries]:
+        attempts = inbox.deliver(batch)
+    return attempts
+
+
+@pytest.mark.parametrize("together", [True, False], ids=["together", "apart"])
+def test_a_period_that_fails_at_run_time_kills_only_its_own_request(tiny, tables, warehouse, tmp_path, together):
+    def surveys(pci: int):
+        return tiny.with_tables(
+            road_inventory=tables("road_inventory", lane(survey_year=2024), lane()),
+            pavement_condition=tables("pavement_condition", rating(0, 5, pci, survey_year=2024), rating(0, 5, pci)),
+        )
+
+    refresh_marts(surveys(80), warehouse, "pavement")
+    faulty = failing_where(surveys(60).table("pavement_condition"), "pci", "survey_year = 2024")
+    inbox = Inbox(MartWorker(surveys(60).with_tables(pavement_condition=faulty), warehouse), tmp_path)
+    deliveries = [delivery(year, "verified.pci", year=year) for year in (2025, 2024)]
+    attempts = within_minutes(lambda: deliver_all(inbox, deliveries, together))
+    assert tuples(attempts, "delivery_id", "reason", "handled") == [(2024, "refresh_failed", None), (2025, None, 4)]
+    for name in GROUPS["pavement"]:
+        assert tuples(MARTS[name].table(warehouse).read(), "survey_year", "pci") == [(2024, 80), (2025, 60)]
+
+
+def test_one_route_is_refreshed_without_other_periods_or_buckets(spark, tiny, tables, warehouse, tmp_path):
+    def surveys(folder: str, iri: float, **edited):
+        places = [{"survey_year": year, "linkid": str(route)} for year in (2024, 2025) for route in range(12)]
+        rows = {
+            "road_inventory": [lane(**place, **edited) for place in places],
+            "roughness": [reading(0, iri, **place) for place in places],
+        }
+        for name in rows:
+            tables(name, *rows[name]).coalesce(1).write.partitionBy(*PERIOD).parquet(f"{tmp_path}/{folder}/{name}.parquet")
+        return tiny.with_tables(**{name: SurveyData(spark, f"{tmp_path}/{folder}").table(name) for name in rows})
+
+    rebuild_marts(surveys("old", 3), warehouse, "roughness")
+    data, bucket = surveys("new", 9, update_date=MONDAY_SIX), by_route(warehouse.route_buckets)
+    [(number,)] = tuples(tables.other("linkid string", [("7",)]), bucket.expression)
+    stored = [file for file in Path(warehouse.root).rglob("part-*") if f"2025/semester=2/{bucket.column}={number}" not in str(file)]
+    # Files outside the scope are spoilt on purpose, so that reading or rewriting one would show.
+    outside = [*stored, *tmp_path.glob("new/*/survey_year=2024/*/part-*")]
+    for file in outside:
+        file.write_bytes(b"spoilt")
+
+    attempts = Inbox(MartWorker(data, warehouse, max_retries=0), tmp_path).deliver([delivery(1, "verified.iri", routes=["7"])])
+    assert_row(attempts, outcome="done", handled=8)
+    assert len(stored) > 9 and all(file.read_bytes() == b"spoilt" for file in outside)
+    scope = Scope(2025, 2, "7")
+    assert_row(scope.select(MARTS["condition_mean_iri_sk"].table(warehouse).read_buckets_of(scope)), iri=9)
+
+
+def test_inventory_and_roughness_messages_survive_batching_and_a_stop(tiny, tables, warehouse, tmp_path):
+    places = [{"linkid": ROUTE_A}, {"linkid": ROUTE_B}]
+    data = tiny.with_tables(
+        road_inventory=tables("road_inventory", *(lane(**place) for place in places)),
+        roughness=tables("roughness", *(reading(0, 3, **place) for place in places)),
+        pavement_condition=tables("pavement_condition", *(rating(0, 5, 80, **place) for place in places)),
+    )
+    inbox = Inbox(MartWorker(data, warehouse), tmp_path)
+    inbox.deliver([delivery(1, "verified.iri", routes=[ROUTE_B])])
+    attempts = inbox.deliver([delivery(2, "verified.rni", routes=[ROUTE_A]), delivery(3, "verified.iri")], stop_once=True)
+    assert tuples(attempts, "delivery_id", "handled") == [(1, 8), (2, 19), (3, 8)]
+    expected = [(mart, ROUTE_A) for mart in MARTS] + [(mart, ROUTE_B) for mart in GROUPS["roughness"]]
+    assert tuples(mart_contents(warehouse), "mart", "linkid") == sorted(expected)
+
+
+@pytest.fixture
+def counted(tiny, tables):
+    """Four routes with an inventory and a count; two of them differ only in case."""
+    routes = [ROUTE_A, ROUTE_B, "03k", "03K"]
+    return tiny.with_tables(
+        road_inventory=tables("road_inventory", *(lane(linkid=route) for route in routes)),
+        traffic_counts=tables("traffic_counts", *(row for route in routes for row in count_run(64, linkid=route))),
+    )
+
+
+@pytest.mark.parametrize("together", [True, False], ids=["together", "apart"])
+def test_each_traffic_message_is_told_its_own_rows(counted, warehouse, tmp_path, together):
+    wishes = [[ROUTE_A, ROUTE_A], ["unknown"], None]
+    inbox = Inbox(TrafficWorker(counted, warehouse), tmp_path)
+    deliver_all(inbox, [delivery(number, "verified.rtc", routes=wish) for number, wish in enumerate(wishes)], together)
+    attempts = inbox.deliver([delivery(3, "verified.rtc", routes=["03k", "03K"])], stop_once=together)
+    assert tuples(attempts, "delivery_id", "handled") == [(0, 1), (1, 0), (2, 4), (3, 2)]
+    assert traffic_table(warehouse).read().count() == 4
+
+
+def test_a_failing_route_fails_only_the_messages_that_cover_it(counted, warehouse, tmp_path):
+    faulty = failing_where(counted.table("traffic_counts"), "num_veh2", f"linkid = '{ROUTE_B}'")
+    inbox = Inbox(TrafficWorker(counted.with_tables(traffic_counts=faulty), warehouse), tmp_path)
+    wishes = [[ROUTE_A], [ROUTE_B], None]
+    attempts = inbox.deliver([delivery(number, "verified.rtc", routes=wish) for number, wish in enumerate(wishes)])
+    assert tuples(attempts, "delivery_id", "outcome", "handled") == [(0, "done", 1), (1, "dead", None), (2, "dead", None)]
+    assert_row(traffic_table(warehouse).read(), linkid=ROUTE_A)
