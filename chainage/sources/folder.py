@@ -29,11 +29,12 @@ class Folder:
         """Whether the folder holds a subfolder of that name."""
         return self._files.isDirectory(self._child(name))
 
-    def names(self) -> list[str]:
-        """What the folder holds, in order of name."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """What the folder holds under names that match the glob ``pattern``, in order."""
         if not self.has(""):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._child("")))
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._child(""), matching))
 
     def require_unused_or_marked(self, mark: str) -> None:
         """Fail if the folder holds anything, unless the file ``mark`` shows that it is an earlier output."""

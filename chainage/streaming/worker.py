@@ -1,26 +1,37 @@
 """Acting on refresh messages, with retries for what may pass and dead letters for what will not."""
 
+import logging
+import threading
 import time
-import uuid
 from abc import abstractmethod
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from chainage.plans import messages
-from chainage.session import cached, run_concurrently
+from chainage.session import cached, collect_bounded, run_concurrently
 from chainage.sinks.warehouse import Warehouse
 from chainage.sources.folder import Folder
 from chainage.streaming.job import BatchLog, StreamJob
+from chainage.streaming.retries import RELEASED, RetryQueue
+
+log = logging.getLogger(__name__)
+
+# The folder of a warehouse into which dead letters are resent. Every worker reads it.
+RESENT = "resent_messages"
+
+_RELEASE_EVERY_SECONDS = 0.2
+_LOOK_FOR_MESSAGES_SECONDS = 1.0
 
 
 class Worker(StreamJob):
     """Validates deliveries, has the accepted ones handled, and records the outcome of every attempt.
 
     A delivery that fails for a passing reason is fed back into the worker's own stream with its
-    ``retry_count`` raised, once ``pause`` has waited out the backoff. A retry keeps its
-    ``delivery_id`` and counts as received when it was due.
+    ``retry_count`` raised, once its own backoff has passed on ``clock``. No batch waits for that. A retry
+    keeps its ``delivery_id`` and counts as received when it was due.
     """
 
     routing_keys: Collection[str] = messages.ROUTING_KEYS
@@ -29,6 +40,7 @@ class Worker(StreamJob):
         self,
         warehouse: Warehouse,
         max_retries: int = messages.MAX_RETRIES,
+        clock: Callable[[], float] = time.time,
         pause: Callable[[float], None] = time.sleep,
     ):
         super().__init__(warehouse)
@@ -36,7 +48,7 @@ class Worker(StreamJob):
         self.pause = pause
         self._attempts = BatchLog(warehouse, f"{self.name}_attempts")
         self._dead_letters = BatchLog(warehouse, f"{self.name}_dead_letters")
-        self._retries = Folder(warehouse.spark, warehouse.path(f"{self.name}_retries"))
+        self._retries = RetryQueue(Folder(warehouse.spark, warehouse.path(f"{self.name}_retries")), clock)
 
     @abstractmethod
     def handle(self, requests: DataFrame) -> DataFrame:
@@ -47,11 +59,11 @@ class Worker(StreamJob):
         """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """New and retried deliveries, without the valid ones that are meant for another worker."""
+        """New, retried and resent deliveries, without the valid ones that are meant for another worker."""
         arrivals = stream.select(*messages.ENVELOPE)
-        self._retries.create()
-        retries = self.warehouse.spark.readStream.schema(arrivals.schema).parquet(f"{self._retries.path}/batch-*")
-        checked = messages.validate(arrivals.union(retries))
+        folders = self.warehouse.path(f"{{{self.name}_retries,{RESENT}}}/{RELEASED}")
+        again = self.warehouse.spark.readStream.schema(arrivals.schema).option("maxFileAge", "36500d").parquet(folders)
+        checked = messages.validate(arrivals.union(again))
         return checked.where(F.expr("reason IS NOT NULL") | checked["routing_key"].isin(list(self.routing_keys)))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -71,16 +83,33 @@ class Worker(StreamJob):
         """The deliveries that were rejected or have failed for good."""
         return self._dead_letters.read()
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start the stream. While it runs for good, each retry joins the first batch after it falls due."""
+        self._retries.release_due()
+        query = super().start(stream, every)
+        if every:
+            threading.Thread(target=self._release_while_active, args=[query], daemon=True).start()
+        return query
+
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all waiting deliveries and their retries, until each is done or dead."""
         while True:
-            released = self._retries.names()
             self.start(stream).awaitTermination()
-            if self._retries.names() == released:
+            seconds = self._retries.seconds_to_next()
+            if seconds is None:
                 return self.read()
+            self.pause(min(seconds, _LOOK_FOR_MESSAGES_SECONDS))
+
+    def _release_while_active(self, query: StreamingQuery) -> None:
+        while query.isActive:
+            try:
+                self._retries.release_due()
+            except Exception:
+                log.exception("retries could not be released, and stay in their queue")
+            time.sleep(_RELEASE_EVERY_SECONDS)
 
     def _record(self, outcomes: DataFrame, batch_id: int) -> None:
-        about = ["job_id", "routing_key", "survey_year", "semester", "retry_count", "received_at", "detail"]
+        about = ["job_id", "routing_key", "survey_year", "semester", "retry_count", "received_at", "detail", "body"]
         entries = [
             (self._attempts, outcomes.select(*messages.OUTCOME_COLUMNS, *about)),
             (self._dead_letters, messages.dead_letters(outcomes)),
@@ -88,13 +117,8 @@ class Worker(StreamJob):
         run_concurrently(self.warehouse.spark, lambda entry: entry[0].write(entry[1], batch_id), entries)
 
     def _redeliver(self, retries: DataFrame, batch_id: int) -> None:
-        """Release a batch's retries together, by a rename, so that a replay cannot release them twice."""
-        name = f"batch-{batch_id:09d}"
-        backoff_ms = retries.selectExpr("max(backoff_ms)").first()[0]
-        if backoff_ms is None or self._retries.has(name):
-            return
-        waiting = f"_waiting-{uuid.uuid4().hex}"
+        """Queue a batch's retries, one set for each length of backoff. A replay of the batch adds none."""
         again = retries.withColumns({"received_at": retries["due_at"], "retry_count": retries["next_retry"]})
-        again.select(*messages.ENVELOPE).write.parquet(f"{self._retries.path}/{waiting}")
-        self.pause(backoff_ms / 1000)
-        self._retries.rename(waiting, name)
+        for (backoff_ms,) in collect_bounded(retries.select("backoff_ms").distinct(), self.max_retries, "backoffs"):
+            waiting = again.where(again["backoff_ms"] == backoff_ms).select(*messages.ENVELOPE)
+            self._retries.add(f"batch-{batch_id:09d}-backoff-{backoff_ms}", waiting, backoff_ms)

@@ -1,5 +1,6 @@
 """Streams give the same result whatever the order, the batching and the stops."""
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
@@ -54,10 +55,15 @@ class Inbox:
         self.folder.mkdir()
         self.data = SurveyData(job.warehouse.spark, str(root))
 
+    def add(self, rows: pa.Table | list[dict]) -> None:
+        """Add a file, which a running stream only sees once it is complete."""
+        table = rows if isinstance(rows, pa.Table) else arrow_table(self.job.source, rows)
+        pq.write_table(table, self.folder / "_unfinished")
+        (self.folder / "_unfinished").rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+
     def deliver(self, rows: pa.Table | list[dict], stop_once: bool = False):
         """Add a file and catch up. With ``stop_once``, the batch is stored, cut off before its commit and replayed."""
-        table = rows if isinstance(rows, pa.Table) else arrow_table(self.job.source, rows)
-        pq.write_table(table, self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        self.add(rows)
         if stop_once:
             store = self.job.store
 
@@ -120,7 +126,12 @@ class Flaky(Worker):
 
     name = "flaky"
 
+    def __init__(self, warehouse):
+        self.now, self.attempted_at = 0.0, []
+        super().__init__(warehouse, clock=lambda: self.now, pause=lambda wait: setattr(self, "now", self.now + wait))
+
     def handle(self, requests):
+        self.attempted_at += [(number, self.now) for (number,) in tuples(requests, "delivery_id")]
         return requests.selectExpr(
             "*",
             "coalesce(retry_count, 0) >= int(job_id) AS run_ok",
@@ -131,8 +142,7 @@ class Flaky(Worker):
 
 
 def test_failures_are_retried_with_backoff_until_done_or_dead(warehouse, tmp_path):
-    pauses = []
-    worker = Flaky(warehouse, pause=pauses.append)
+    worker = Flaky(warehouse)
     deliveries = [delivery(number, job_id=str(number)) for number in (0, 2, 9)]
     attempts = Inbox(worker, tmp_path).deliver(deliveries, stop_once=True)
     assert tuples(attempts, "delivery_id", "second(received_at) - delivery_id", "outcome") == [
@@ -140,11 +150,35 @@ def test_failures_are_retried_with_backoff_until_done_or_dead(warehouse, tmp_pat
         *((2, after, outcome) for after, outcome in ((0, "retry"), (2, "retry"), (6, "done"))),
         *((9, after, outcome) for after, outcome in ((0, "retry"), (2, "retry"), (6, "retry"), (14, "dead"))),
     ]
-    assert pauses == [2, 4, 8]
+    assert sorted({now for number, now in worker.attempted_at if number == 9}) == [0, 2, 2 + 4, 2 + 4 + 8]
     hopeless = deliveries[2]["body"]
     assert_row(worker.dead_letters(), delivery_id=9, reason="retry_saturated", retry_count=3, body=hopeless)
 
 
+def test_a_long_backoff_delays_neither_a_short_one_nor_a_new_message(warehouse, tmp_path):
+    worker = Flaky(warehouse)
+    inbox = Inbox(worker, tmp_path)
+
+    def attempts_once_there_are(number: int) -> list[tuple]:
+        while query.isActive and len(worker.attempted_at) < number:
+            time.sleep(0.05)
+        query.processAllAvailable()
+        return worker.attempted_at
+
+    inbox.add([delivery(8, job_id="3", envelope={"retry_count": 2}), delivery(2, job_id="1")])
+    query = worker.start(inbox.data.stream(worker.source), every="100 milliseconds")
+    try:
+        within_minutes(lambda: attempts_once_there_are(2))
+        inbox.add([delivery(0, job_id="0")])
+        within_minutes(lambda: attempts_once_there_are(3))
+        worker.now = 2
+        within_minutes(lambda: attempts_once_there_are(4))
+        worker.now = 8
+        assert within_minutes(lambda: attempts_once_there_are(5)) == [(2, 0), (8, 0), (0, 0), (2, 2), (8, 8)]
+    finally:
+        query.stop()
+
+
 def test_marts_follow_their_messages(tiny, tables, warehouse, tmp_path):
     places = [{"semester": half, "linkid": route} for half in (1, 2) for route in (ROUTE_A, ROUTE_B)]
     data = tiny.with_tables(
