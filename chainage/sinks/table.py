@@ -133,10 +133,11 @@ class ParquetTable:
         return self._update(rows, lambda stored: (scope.exclude(stored), rows), doomed, add_columns)
 
     def move(self, condition: str, column: str, value: int) -> int:
-        """Set the partition ``column`` to ``value`` in all rows that meet ``condition``, a test of partition columns."""
+        """Set the partition ``column`` to ``value`` in the rows that meet ``condition``, which is never null."""
         moving = self.read().where(condition)
         moved = moving.withColumn(column, F.lit(value).cast(moving.schema[column].dataType))
-        return self._update(moved, lambda stored: (stored.where(f"NOT ({condition})"), moved), self._partitions_of(moving))
+        left_behind = self._partitions_of(moving)
+        return self._update(moved, lambda stored: (stored.where(f"NOT ({condition})"), moved), left_behind)
 
     def _update(
         self,

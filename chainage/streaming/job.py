@@ -51,20 +51,28 @@ class StreamJob(ABC):
 
 
 class BatchLog:
-    """An append-only table in which each batch has its own partitions, so a replay overwrites itself."""
+    """An append-only table in which a batch has partitions of its own at first, so a replay overwrites itself.
 
-    def __init__(self, warehouse: Warehouse, name: str, partition_by: Sequence[Derived] = ()):
-        self._table = warehouse.table(name, [*partition_by, "batch_id"], rebalance=bool(partition_by))
+    Batches take turns in ``slots`` such places. When all are used, their rows are moved to one partition
+    for good. So the log gains a partition for every ``slots`` batches, and no row is moved twice.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, partition_by: Sequence[Derived] = (), slots: int = 64):
+        self._table = warehouse.table(name, [*partition_by, "batch_group"], rebalance=bool(partition_by))
+        self._slots = slots
 
     def write(self, rows: DataFrame, batch_id: int) -> int:
-        return self._table.overwrite_partitions(rows.selectExpr("*", f"{batch_id:d}L AS batch_id"))
+        full_groups, slot = divmod(batch_id, self._slots)
+        if full_groups and not slot:
+            self._table.move(f"batch_group < 0 AND batch_id < {batch_id:d}", "batch_group", full_groups - 1)
+        return self._table.overwrite_partitions(rows.selectExpr("*", f"{batch_id:d}L AS batch_id", f"{-1 - slot} AS batch_group"))
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("batch_id")
+        return self._table.read().drop("batch_id", "batch_group")
 
     def earlier(self, rows: DataFrame, batch_id: int, key: Sequence[str]) -> DataFrame:
         """What batches before this one logged for the keys of ``rows``. Only their partitions are read."""
         if batch_id == 0:
             return rows.limit(0)
-        logged = self._table.read_partitions_of(rows).where(f"batch_id < {batch_id:d}").drop("batch_id")
+        logged = self._table.read_partitions_of(rows).where(f"batch_id < {batch_id:d}").drop("batch_id", "batch_group")
         return logged.join(rows.select(*key).distinct(), list(key), "left_semi")

@@ -23,7 +23,7 @@ from chainage.session import materialize
 from chainage.sinks.partitioning import by_route
 from chainage.sources.catalog import SurveyData
 from chainage.streaming import refresh
-from chainage.streaming.job import StreamJob
+from chainage.streaming.job import BatchLog, StreamJob
 from chainage.streaming.measurements import CountSessions, HourlyTraffic, LatestRoughness
 from chainage.streaming.monitors import DeadLetters, DeliveryLag, JobStatus, MergedRequests
 from chainage.streaming.refresh import MartWorker, TrafficWorker
@@ -100,6 +100,14 @@ def test_shuffled_batches_and_a_replay_give_the_batch_result(damaged_dir, wareho
     assert_same_rows(inbox.deliver(rows.take(third)).drop("detail"), open_sql(damaged_dir).sql(expected))
 
 
+def test_a_log_gathers_its_old_batches_and_survives_replays(spark, warehouse):
+    log = BatchLog(warehouse, "log", slots=3)
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6, 6, 7):
+        log.write(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert tuples(log.read()) == [(number,) for number in range(8)]
+    assert len(list(Path(warehouse.path("log")).glob("batch_group=*"))) == 3 + 2
+
+
 def test_a_late_count_joins_two_sessions(warehouse, tmp_path):
     inbox = Inbox(CountSessions(warehouse), tmp_path)
     assert inbox.deliver([count(MONDAY_SIX), count(MONDAY_SIX + timedelta(hours=2))]).count() == 2
