@@ -5,7 +5,7 @@ at any other. A weekday factor expands the mean window to an average day.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -32,6 +32,8 @@ LONG_WINDOW = 160
 # Traffic growth over a pavement's design life, as a multiple of the first year's traffic.
 GROWTH_FACTOR = 50.54
 
+NOT_IN_AADT = (MOTORCYCLES, SLOW_VEHICLES)
+
 _IS_SHORT = "post_class <=> 'C'"
 _OPENS_WINDOW = "(survey_hours = 6 AND survey_minute = 0) OR (survey_hours = 5 AND survey_minute = 60)"
 
@@ -149,11 +151,14 @@ def expand_to_daily(windows: DataFrame) -> DataFrame:
 
 
 def with_traffic_totals(
-    daily: DataFrame, damage_factors: Mapping[str, float], growth_factor: float = GROWTH_FACTOR
+    daily: DataFrame,
+    damage_factors: Mapping[str, float],
+    growth_factor: float = GROWTH_FACTOR,
+    omitted: Collection[str] = NOT_IN_AADT,
 ) -> DataFrame:
     """Add ``cesa``, the design life's standard axles in millions, and ``aadt``.
 
-    ``aadt`` leaves out motorcycles and slow traffic. For ``cesa``, a missing count and a missing
+    ``aadt`` leaves out the ``omitted`` classes. For ``cesa``, a missing count and a missing
     damage factor are both taken as 1.
     """
     vehicles = vehicle_columns(daily.columns)
@@ -162,7 +167,7 @@ def with_traffic_totals(
         "*",
         *named(
             cesa=f"({axles}) * 365 * {float(growth_factor)}D / 1000000",
-            aadt=added_up(name for name in vehicles if name not in (MOTORCYCLES, SLOW_VEHICLES)),
+            aadt=added_up(name for name in vehicles if name not in omitted),
         ),
     )
 

@@ -5,10 +5,11 @@ combined with the daily traffic that carries the same ``survey_year``.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from chainage.functions.codes import (
     HEAVY_VEHICLES,
@@ -17,6 +18,7 @@ from chainage.functions.codes import (
     TERRAIN_DIGITS,
     road_group,
     terrain_digit,
+    vehicle_columns,
 )
 from chainage.functions.exact import TICKS_PER_UNIT, from_ticks, mean_from_ticks, ticks
 from chainage.functions.expressions import added_up, constant, first_match, is_finite, named
@@ -62,6 +64,7 @@ class TrafficRules:
     ``use_exact_knots`` reads a curve's own value at a flow that is exactly on a knot, instead of
     interpolating between that knot's neighbours. ``missing_as_zero`` takes an unknown terrain or
     shoulder as 0; without it they stay unknown, and so does a capacity that rests on them.
+    ``aadt_omits`` are the vehicle classes that are left out of the daily total.
     """
 
     coefficients: Coefficients
@@ -70,13 +73,13 @@ class TrafficRules:
     once_per_route: bool = False
     use_exact_knots: bool = False
     missing_as_zero: bool = True
+    aadt_omits: Collection[str] = counting.NOT_IN_AADT
 
 
 def daily_traffic(counts: DataFrame, posts: DataFrame, rules: TrafficRules) -> DataFrame:
     """Per year and route with a complete window: daily vehicles by class, ``cesa`` and ``aadt``."""
     slots = counting.count_slots(counts, posts, rules.once_per_route)
-    daily = counting.expand_to_daily(counting.count_windows(slots, rules.coefficients))
-    return counting.with_traffic_totals(daily, rules.damage_factors, rules.growth_factor)
+    return _with_totals(counting.expand_to_daily(counting.count_windows(slots, rules.coefficients)), rules)
 
 
 def post_inflation(counts: DataFrame, posts: DataFrame, rules: TrafficRules) -> DataFrame:
@@ -84,11 +87,14 @@ def post_inflation(counts: DataFrame, posts: DataFrame, rules: TrafficRules) ->
 
     The official figure takes the traffic once per entry, so a repeated entry silently doubles it.
     """
+    crowded = materialize(counting.route_posts(posts).where("post_count > 1").select("linkid", "post_count"))
+    slots = counting.count_slots(Scope(routes=crowded).select(counts), posts, once_per_route=True)
+    windows = materialize(counting.count_windows(slots, rules.coefficients).join(crowded, "linkid"))
+    per_entry = windows.withColumns({name: F.expr(f"{name} * post_count") for name in vehicle_columns(windows.columns)})
     official, counted = (
-        daily_traffic(counts, posts, replace(rules, once_per_route=once)).selectExpr(*ROUTE_YEAR, f"aadt AS {name}")
-        for name, once in (("official_aadt", False), ("counted_aadt", True))
+        _with_totals(counting.expand_to_daily(rows), rules).selectExpr(*ROUTE_YEAR, f"aadt AS {name}")
+        for name, rows in (("official_aadt", per_entry), ("counted_aadt", windows))
     )
-    crowded = counting.route_posts(posts).where("post_count > 1")
     both = official.join(counted, ROUTE_YEAR).join(crowded, "linkid")
     return both.select(*ROUTE_YEAR, "post_count", "official_aadt", "counted_aadt")
 
@@ -107,7 +113,8 @@ def route_profiles(inventory: DataFrame, missing_as_zero: bool = True) -> DataFr
         .groupBy(*ROUTE, "terrain")
         .agg(*named(segments="count(terrain)", width=mean_from_ticks("sum(width)", "count(width)")))
     )
-    layouts = lanes.where("road_type IS NOT NULL").groupBy(*ROUTE, "road_type").agg(*named(lanes="count(*)"))
+    lane_count = "sum(lane_rows)" if "lane_rows" in lanes.columns else "count(*)"
+    layouts = lanes.where("road_type IS NOT NULL").groupBy(*ROUTE, "road_type").agg(*named(lanes=lane_count))
     return (
         terrains.unionByName(layouts, allowMissingColumns=True)
         .groupBy(*ROUTE)
@@ -259,13 +266,21 @@ def volume_to_latest_capacity(
 
 
 def counted_routes(daily: DataFrame, inventory: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``daily`` computed once, and ``inventory`` without the many routes that were not counted.
+    """``daily`` and all that the formulas need of ``inventory``, each computed once.
 
-    The second part only saves work, so it is skipped if the counted routes are too many to broadcast.
+    A segment's lanes of equal layout and terrain are merged into one row, which counts them in ``lane_rows``.
+    The many routes that were not counted are left out, unless the counted ones are too many to broadcast.
     """
     daily = materialize(daily)
     counted = Scope(routes=daily)
-    return daily, counted.select(inventory) if counted.can_broadcast else inventory
+    lanes = counted.select(inventory) if counted.can_broadcast else inventory
+    widths = {name: from_ticks(f"sum({ticks(name)})") for name in ("lane_width", *SHOULDERS)}
+    alike = lanes.groupBy(*SEGMENT, "road_type", *TERRAINS)
+    return daily, materialize(alike.agg(*named(widths, segment_length="max(segment_length)", lane_rows="count(*)")))
+
+
+def _with_totals(daily: DataFrame, rules: TrafficRules) -> DataFrame:
+    return counting.with_traffic_totals(daily, rules.damage_factors, rules.growth_factor, rules.aadt_omits)
 
 
 def _cross_sections(inventory: DataFrame, missing_as_zero: bool) -> DataFrame:
