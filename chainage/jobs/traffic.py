@@ -1,20 +1,23 @@
 """The traffic job: daily traffic, axle loading, peak volume, capacity and their ratio per route."""
 
 import logging
+import math
 from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainage.keys import PERIOD
+from chainage.functions.expressions import timestamp
+from chainage.keys import PERIOD, Period
 from chainage.operators.scope import EVERYTHING, Routes, Scope
 from chainage.plans import traffic
 from chainage.plans.traffic import TrafficRules
+from chainage.session import collect_bounded, utc_now
 from chainage.sinks.table import ParquetTable
 from chainage.sinks.warehouse import Warehouse
 from chainage.sources.catalog import SurveyData
-from chainage.sources.periods import latest_period, list_periods, require_period
+from chainage.sources.periods import FIRST_INVENTORY_YEAR, MAX_PERIODS, latest_period, list_periods, require_period
 from chainage.sources.schemas import require_columns
 
 log = logging.getLogger(__name__)
@@ -23,14 +26,21 @@ log = logging.getLogger(__name__)
 class TrafficJob:
     """The traffic figures of some periods and routes, step by step or stored as a whole.
 
-    ``column_names`` maps standard inventory columns to the names that the source uses. ``rules``
-    default to the source's coefficients and the national damage factors.
+    ``column_names``, ``count_column_names`` and ``post_column_names`` map standard columns of the inventory,
+    the counts and the posts to the names that the sources use. ``rules`` default to the source's
+    coefficients and the national damage factors.
     """
 
     def __init__(
-        self, data: SurveyData, rules: TrafficRules | None = None, column_names: Mapping[str, str] | None = None
+        self,
+        data: SurveyData,
+        rules: TrafficRules | None = None,
+        column_names: Mapping[str, str] | None = None,
+        count_column_names: Mapping[str, str] | None = None,
+        post_column_names: Mapping[str, str] | None = None,
     ):
-        self.data = data
+        renamed = {"traffic_counts": count_column_names, "count_posts": post_column_names}
+        self.data = data.with_tables(**{name: data.table_as_found(name, own) for name, own in renamed.items() if own})
         self.rules = rules or TrafficRules(data.coefficients())
         self.column_names = column_names
 
@@ -75,6 +85,28 @@ class TrafficJob:
             require_period(self.data.table("traffic_counts"), scope, "traffic_counts")
         return store_traffic(warehouse, self.calculate_scope(scope), scope)
 
+    def refresh_on_latest_inventory(self, warehouse: Warehouse, year: int | None = None, routes: Routes = None) -> int:
+        """Store ``calculate_with_latest_inventory`` in ``count_year_table``; return the number of rows written.
+
+        Counts usually come before that year's inventory, so their figures are provisional at first. A
+        ``year`` or ``routes`` that are named are always recalculated. Otherwise only the count years are
+        that were never stored as a whole, or that rest on another inventory than is now the newest for them.
+        Routes are matched exactly.
+        """
+        inventory, table = self.inventory(), count_year_table(warehouse)
+        periods = list_periods(inventory)
+        scope = Scope(year, routes=routes)
+        if year is not None:
+            periods = [latest_period(periods, year)]
+        elif scope.has_all_routes:
+            scope = Scope(periods=[Period(stale, 1) for stale in self._stale_years(table, periods)])
+        results = traffic.volume_to_latest_capacity(self._daily(scope), inventory, periods, self.rules)
+        stamps = {"whole_year": F.lit(scope.has_all_routes), "update_date": F.expr(timestamp(utc_now()))}
+        rows = _with_stored_route(results).withColumns(stamps)
+        written = table.replace(rows, replace(scope, route_column="counted_linkid"), add_columns=True)
+        log.info("wrote %d traffic rows on the latest inventories", written)
+        return written
+
     def inputs(self, scope: Scope = EVERYTHING) -> tuple[DataFrame, DataFrame, TrafficRules]:
         """The daily traffic, inventory and rules that the functions of ``plans.traffic`` take."""
         return self._daily(scope), scope.select(self.inventory()), self.rules
@@ -87,6 +119,17 @@ class TrafficJob:
         require_columns(inventory, traffic.INVENTORY_COLUMNS, "road_inventory")
         return inventory
 
+    def _stale_years(self, table: ParquetTable, periods: list[Period]) -> list[int]:
+        """The count years that have an inventory among ``periods``, and were not stored in full against it."""
+        years = self.data.table("traffic_counts").select("survey_year").distinct()
+        first = min((period.year for period in periods if period.year >= FIRST_INVENTORY_YEAR), default=math.inf)
+        counted = [year for (year,) in collect_bounded(years, MAX_PERIODS, "years") if year >= first]
+        stored = []
+        if table.exists():
+            used = table.read().where("whole_year").select("survey_year", "inventory_year", "inventory_semester")
+            stored = collect_bounded(used.distinct(), MAX_PERIODS, "years")
+        return [year for year in counted if (year, *latest_period(periods, year)) not in stored]
+
     def _daily(self, scope: Scope) -> DataFrame:
         counts = scope.select(self.data.table_as_found("traffic_counts"))
         return traffic.daily_traffic(counts, self.data.table("count_posts"), self.rules)
@@ -96,6 +139,11 @@ def traffic_table(warehouse: Warehouse) -> ParquetTable:
     return warehouse.route_table("traffic_vcr", PERIOD)
 
 
+def count_year_table(warehouse: Warehouse) -> ParquetTable:
+    """Traffic by the year of its counts, with the inventory period that each row rests on."""
+    return warehouse.route_table("traffic_by_count_year", ["survey_year"])
+
+
 def store_traffic(warehouse: Warehouse, results: DataFrame, scope: Scope = EVERYTHING) -> int:
     """Replace ``scope`` in the traffic table with ``results``; return the number of rows written.
 
@@ -103,7 +151,11 @@ def store_traffic(warehouse: Warehouse, results: DataFrame, scope: Scope = EVERY
     semester, and ``linkid`` is stored in upper case beside the ``counted_linkid`` that it came as.
     """
     period = {name: F.lit(value) for name, value in zip(PERIOD, (scope.year, scope.semester)) if value is not None}
-    rows = results.withColumns({**period, "counted_linkid": F.expr("linkid"), "linkid": F.upper("linkid")})
+    rows = _with_stored_route(results.withColumns(period))
     written = traffic_table(warehouse).replace(rows, replace(scope, ignore_case=True), add_columns=True)
     log.info("wrote %d traffic rows", written)
     return written
+
+
+def _with_stored_route(results: DataFrame) -> DataFrame:
+    return results.withColumns({"counted_linkid": F.expr("linkid"), "linkid": F.upper("linkid")})
