@@ -70,7 +70,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("chainage").setLevel(logging.INFO)
     spark = spark or build_session()
     if "data" in arguments:
-        arguments.data = SurveyData.discover(spark, arguments.data)
+        arguments.data = SurveyData(spark, arguments.data)
     if "warehouse" in arguments:
         arguments.warehouse = Warehouse(spark, arguments.warehouse, arguments.route_buckets, arguments.partition_days)
     try:

@@ -50,6 +50,11 @@ def rebuild_staging(data: SurveyData, warehouse: Warehouse) -> int:
     return staged
 
 
+def stage_period_tables(data: SurveyData, warehouse: Warehouse) -> int:
+    """``rebuild_staging`` from the tables named like ``rni_2_2025``, even if a combined inventory is there too."""
+    return rebuild_staging(data.with_tables(road_inventory=_period_tables(data)), warehouse)
+
+
 def refresh_staging(
     data: SurveyData,
     warehouse: Warehouse,
@@ -92,7 +97,13 @@ def stage_changes(data: SurveyData, warehouse: Warehouse, scope: Scope) -> DataF
     return decisions.join(_marks(scope.select(table.read_buckets_of(scope)), "rows_after", "high_water"), ROUTE)
 
 
+def _period_tables(data: SurveyData) -> DataFrame:
+    return data.combined_periods("road_inventory", required=STAGED_COLUMNS).select(*STAGED_COLUMNS)
+
+
 def _source(data: SurveyData) -> DataFrame:
+    if data.comes_by_period("road_inventory"):
+        return _period_tables(data)
     require_columns(data.table_as_found("road_inventory"), STAGED_COLUMNS, "road_inventory")
     return data.table("road_inventory").select(*STAGED_COLUMNS)
 

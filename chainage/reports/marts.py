@@ -7,7 +7,7 @@ from chainage.functions.expressions import named
 from chainage.functions.grades import PCI_GRADING_WITH_POOR
 from chainage.jobs.mart_definitions import MARTS, MartOptions
 from chainage.jobs.marts import mart_contents, rebuild_marts, refresh_marts
-from chainage.jobs.staging import rebuild_staging, staging_table
+from chainage.jobs.staging import rebuild_staging, stage_period_tables, staging_table
 from chainage.keys import ROUTE, ROUTE_YEAR
 from chainage.operators.ranking import latest_semester
 from chainage.plans import condition, inventory, pavement, roughness
@@ -31,6 +31,13 @@ def inventory_staging_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging_table(warehouse).read()
 
 
+def inventory_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inventories that come as one table per period, found by name and staged as one table."""
+    warehouse = Warehouse.for_one_run(spark, "staging")
+    stage_period_tables(SurveyData(spark, data_dir), warehouse)
+    return staging_table(warehouse).read()
+
+
 def marts_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild staging and all marts, and tell the rows, routes and length that each holds per year."""
     warehouse = Warehouse.for_one_run(spark, "marts")

@@ -18,6 +18,15 @@ SELECT linkid, from_sta, to_sta, segment_length, surf_type, surf_width, lane_cod
 FROM road_inventory
 """
 
+INVENTORY_UNION_SQL = " UNION ALL ".join(
+    f"""
+    SELECT linkid, from_sta, to_sta, segment_length, surf_type, surf_width, lane_code, road_type, med_width,
+           lane_width, update_date, {year} AS survey_year, {semester} AS semester
+    FROM rni_{semester}_{year}
+    """
+    for year, semester in ((2020, 1), (2020, 2), (2021, 1))
+)
+
 ROUGHNESS_IN_DECAMETRES_SQL = """
 SELECT r.* REPLACE (r.from_sta * scale AS from_sta)
 FROM roughness r

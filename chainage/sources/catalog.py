@@ -1,24 +1,27 @@
 """A folder of source tables."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from chainage.errors import MissingPeriodError
+from chainage.keys import Period
 from chainage.sources.coefficients import Coefficients
 from chainage.sources.folder import Folder
-from chainage.sources.periods import SURVEY_PREFIXES
-from chainage.sources.schemas import SCHEMAS, conform
+from chainage.sources.periods import SURVEY_PREFIXES, period_table_name
+from chainage.sources.schemas import SCHEMAS, conform, require_columns
 
 # Names of tables that hold one period each. The groups are the columns that the name stands for.
-_YEAR = r"(?P<survey_year>\d{4})"
+_YEAR = "(?P<survey_year>[0-9][0-9][0-9][0-9])"
 _PERIOD_TABLES = {
-    **{survey: rf"{prefix}_(?P<semester>[12])_{_YEAR}" for survey, prefix in SURVEY_PREFIXES.items()},
-    "traffic_counts": rf"RTC_{_YEAR}",
-    "deflection_readings": rf"(?P<instrument>FWD|LWD|BB)_[12]_{_YEAR}",
+    **{survey: f"{prefix}_(?P<semester>[12])_{_YEAR}" for survey, prefix in SURVEY_PREFIXES.items()},
+    "traffic_counts": f"RTC_{_YEAR}",
+    "deflection_readings": f"(?P<instrument>FWD|LWD|BB)_[12]_{_YEAR}",
 }
 
 
@@ -27,30 +30,14 @@ class SurveyData:
     """The source tables, each a Parquet file or folder named ``<root>/<table>.parquet``.
 
     Large tables are best partitioned by ``survey_year`` and ``semester``, so that a run for one
-    period reads that period alone.
+    period reads that period alone. A survey that is not there under its own name may come as one
+    table per period instead, like ``rni_2_2025.parquet``, in any case and without period columns.
     """
 
     spark: SparkSession
     root: str
     replacements: Mapping[str, DataFrame] = field(default_factory=dict)
 
-    @classmethod
-    def discover(cls, spark: SparkSession, root: str) -> "SurveyData":
-        """Open a folder in which a survey may also come as one table per period, like ``rni_2_2025.parquet``."""
-        names = Folder(spark, root).names()
-        combined = {}
-        for table, pattern in _PERIOD_TABLES.items():
-            parts = [
-                spark.read.parquet(f"{root}/{name}").withColumns(
-                    {column: F.lit(value) for column, value in match.groupdict().items()}
-                )
-                for name in names
-                if f"{table}.parquet" not in names and (match := re.fullmatch(rf"{pattern}\.PARQUET", name.upper()))
-            ]
-            if parts:
-                combined[table] = reduce(_stacked, (conform(part, table) for part in parts))
-        return cls(spark, root, combined)
-
     def with_tables(self, **tables: DataFrame) -> "SurveyData":
         """The same data with some tables taken from elsewhere, such as a database."""
         unknown = sorted(set(tables) - set(SCHEMAS))
@@ -62,6 +49,8 @@ class SurveyData:
         """Read a table with its declared schema."""
         if name in self.replacements:
             return self.table_as_found(name)
+        if self.comes_by_period(name):
+            return _with_declared_columns(self.combined_periods(name), name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def table_as_found(self, name: str, column_names: Mapping[str, str] | None = None) -> DataFrame:
@@ -71,22 +60,63 @@ class SurveyData:
         """
         if name in self.replacements:
             return conform(self.replacements[name], name, column_names)
+        if self.comes_by_period(name):
+            return conform(self.combined_periods(name), name, column_names)
         return conform(self.spark.read.parquet(self._path(name)), name, column_names)
 
+    def combined_periods(self, name: str, required: Sequence[str] = ()) -> DataFrame:
+        """The tables that hold one period of ``name`` each. There must be one, and all need the ``required`` columns."""
+        parts = {match[0]: self._period_part(name, match) for match in self._period_names(name)}
+        if not parts:
+            raise MissingPeriodError(f"{self.root} has no table that holds one period of {name}")
+        for file_name, part in parts.items():
+            require_columns(part, required, file_name)
+        return reduce(_stacked, parts.values())
+
+    def period_table(self, survey: str, period: Period) -> DataFrame:
+        """The table that holds just this ``period`` of a survey; fail if it is missing."""
+        wanted = period_table_name(survey, period)
+        parts = [match for match in self._period_names(survey) if match[0].upper() == f"{wanted}.PARQUET"]
+        if not parts:
+            raise MissingPeriodError(f"{self.root} has no table {wanted}")
+        return reduce(_stacked, (self._period_part(survey, match) for match in parts))
+
     def coefficients(self) -> Coefficients:
         """Load the engineering lookups."""
         return Coefficients.read(self.table_as_found("coefficients"))
 
     def stream(self, name: str, max_batch_bytes: int = 64 * 2**30) -> DataFrame:
-        """Read a table as a stream of the files that arrive in it, a bounded amount at a time."""
-        # A stream cannot be pointed at a single file, but a pattern in braces may match one.
-        is_folder = Folder(self.spark, self.root).has_folder(f"{name}.parquet")
-        return (
-            self.spark.readStream.schema(SCHEMAS[name])
-            .option("maxBytesPerTrigger", max_batch_bytes)
-            .option("maxFileAge", "36500d")
-            .parquet(self._path(name if is_folder else f"{{{name}}}"))
-        )
+        """Read a table as a stream of the files that arrive in it, a bounded amount at a time.
+
+        Where it comes as one table per period, the tables of new periods join the running stream.
+        """
+        files = self.spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
+        if not self.comes_by_period(name):
+            # A stream cannot be pointed at a single file, but a pattern in braces may match one.
+            is_folder = Folder(self.spark, self.root).has_folder(f"{name}.parquet")
+            return files.schema(SCHEMAS[name]).parquet(self._path(name if is_folder else f"{{{name}}}"))
+        unnamed = re.sub(r"\?P<\w+>", "", _PERIOD_TABLES[name])
+        from_name = {
+            column: F.regexp_extract("_metadata.file_path", rf"(?i).*/{unnamed}\.parquet(?:/|$)", group)
+            for column, group in re.compile(_PERIOD_TABLES[name]).groupindex.items()
+        }
+        stored = StructType([column for column in SCHEMAS[name] if column.name not in from_name])
+        rows = files.schema(stored).parquet(f"{self.root}/{_as_glob(f'{unnamed}.PARQUET')}").withColumns(from_name)
+        return conform(rows.select(*SCHEMAS[name].names), name)
+
+    def comes_by_period(self, name: str) -> bool:
+        """Whether the table ``name`` is made up of one table per period."""
+        if name not in _PERIOD_TABLES or name in self.replacements:
+            return False
+        return not Folder(self.spark, self.root).has(f"{name}.parquet") and bool(self._period_names(name))
+
+    def _period_names(self, name: str) -> list[re.Match]:
+        pattern = re.compile(rf"{_PERIOD_TABLES[name]}\.parquet", re.IGNORECASE)
+        return list(filter(None, map(pattern.fullmatch, Folder(self.spark, self.root).names())))
+
+    def _period_part(self, name: str, match: re.Match) -> DataFrame:
+        from_name = {column: F.lit(value.upper()) for column, value in match.groupdict().items()}
+        return conform(self.spark.read.parquet(f"{self.root}/{match[0]}").withColumns(from_name), name)
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -94,3 +124,13 @@ class SurveyData:
 
 def _stacked(upper: DataFrame, lower: DataFrame) -> DataFrame:
     return upper.unionByName(lower, allowMissingColumns=True)
+
+
+def _with_declared_columns(rows: DataFrame, name: str) -> DataFrame:
+    absent = {each.name: F.lit(None).cast(each.dataType) for each in SCHEMAS[name] if each.name not in rows.columns}
+    return rows.withColumns(absent).select(*SCHEMAS[name].names)
+
+
+def _as_glob(pattern: str) -> str:
+    """A pattern of capitals, ranges and alternatives as a glob that matches in any case."""
+    return re.sub("[A-Z]", lambda letter: f"[{letter[0]}{letter[0].lower()}]", pattern).translate(str.maketrans("(|)", "{,}"))

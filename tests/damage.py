@@ -25,7 +25,7 @@ _SURVEYS = {"road_inventory", "roughness", "pavement_condition", "traffic_counts
 
 def write_damaged_copy(source: Path, target: Path) -> None:
     random = np.random.default_rng(7)
-    for name in SCHEMAS:
+    for name in [*SCHEMAS, *sorted(file.stem for file in source.glob("rni_*.parquet"))]:
         pq.write_table(_damaged(name, pq.read_table(source / f"{name}.parquet"), random), target / f"{name}.parquet")
 
 

@@ -4,6 +4,7 @@ import json
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -92,7 +93,7 @@ class Tables:
 def open_sql(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view on each source table."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in [*SCHEMAS, *(file.stem for file in Path(data_dir).glob("rni_*.parquet"))]:
         connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     return connection
 

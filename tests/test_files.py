@@ -57,13 +57,13 @@ def test_exported_surveys_can_be_read_back_as_sources(spark, tiny, tmp_path):
     first, second = (tuples(export_surveys(tiny, str(tmp_path))) for _ in range(2))
     manifest = json.loads((tmp_path / "manifest.json").read_text())
     assert first == second == sorted(tuple(entry.values()) for entry in manifest)
-    assert_same_rows(SurveyData.discover(spark, str(tmp_path)).table("roughness"), tiny.table("roughness"))
+    assert_same_rows(SurveyData(spark, str(tmp_path)).table("roughness"), tiny.table("roughness"))
 
 
 def test_a_table_name_supplies_the_period(spark, tmp_path):
     loaded = datetime(2024, 10, 5, 16, 45, tzinfo=UTC)
     pq.write_table(pa.table({"LINKID": ["01"], "STA": [0.1], "UPDATE_DATE": [loaded]}), tmp_path / "LWD_2_2024.parquet")
-    readings = SurveyData.discover(spark, str(tmp_path)).table("deflection_readings")
+    readings = SurveyData(spark, str(tmp_path)).table("deflection_readings")
     assert_row(readings, linkid="01", instrument="LWD", survey_year=2024, update_date=loaded.replace(tzinfo=None))
     assert dict(readings.dtypes)["sta"] == "decimal(12,4)"
 
