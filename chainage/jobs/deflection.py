@@ -6,8 +6,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainage.keys import ROUTE_YEAR
 from chainage.operators.scope import Routes, Scope
-from chainage.plans.deflection import AT_STATION, STANDARD_LOAD, corrected_deflections, instrument_named
+from chainage.plans.deflection import (
+    AT_STATION,
+    INSTRUMENTS,
+    STANDARD_LOAD,
+    corrected_deflections,
+    instrument_named,
+    readings_of,
+)
+from chainage.session import materialize, run_concurrently
 from chainage.sinks.table import ParquetTable
 from chainage.sinks.warehouse import Warehouse
 from chainage.sources.catalog import SurveyData
@@ -37,8 +46,9 @@ _OWN_COLUMNS = {
 STORED_COLUMNS = {instrument: (_SHARED_COLUMNS + own).split() for instrument, own in _OWN_COLUMNS.items()}
 
 
-def deflection_table(warehouse: Warehouse, instrument: str) -> ParquetTable:
-    return warehouse.route_table(f"deflection_{instrument_named(instrument).name.lower()}", ["survey_year"])
+def deflection_table(warehouse: Warehouse, instrument: str, name: str | None = None) -> ParquetTable:
+    """An instrument's results, in the table ``name`` or else in one that is named after it."""
+    return warehouse.route_table(_table_name(instrument, name), ["survey_year"])
 
 
 def calculate_deflections(
@@ -69,10 +79,12 @@ def refresh_deflections(
     standard_load: float = STANDARD_LOAD,
     location: Sequence[str] = AT_STATION,
     column_names: Mapping[str, str] | None = None,
+    table_name: str | None = None,
+    first_id: int = 1,
 ) -> int:
     """``calculate_deflections``, then ``store_deflections``; return the number of rows written."""
     results = calculate_deflections(data, instrument, year, routes, standard_load, location, column_names)
-    return store_deflections(warehouse, instrument, results, year, routes, semester)
+    return store_deflections(warehouse, instrument, results, year, routes, semester, table_name, first_id)
 
 
 def store_deflections(
@@ -82,18 +94,64 @@ def store_deflections(
     year: int | None = None,
     routes: Routes = None,
     semester: int | None = None,
+    table_name: str | None = None,
+    first_id: int = 1,
 ) -> int:
     """Replace a year's stored rows of ``routes``, whatever their semester; return the number written.
 
-    Only the instrument's ``STORED_COLUMNS`` are kept. Rows get a new ``objectid``, the year and the
-    ``semester``. Empty results change nothing: they are more often a failed load than a true answer.
+    Only the instrument's ``STORED_COLUMNS`` are kept. Rows get a new ``objectid`` of at least ``first_id``,
+    the year and the ``semester``. Empty results change nothing: they are more often a failed load than
+    a true answer.
     """
-    table = deflection_table(warehouse, instrument)
-    stamps = {"semester": F.lit(semester).cast("int"), **({} if year is None else {"survey_year": F.lit(year)})}
-    stamped = results.withColumns(stamps)
-    kept = [name for name in STORED_COLUMNS[instrument] if name in stamped.columns]
-    had_rows = table.exists()
-    rows = table.with_new_ids(stamped.select(*kept))
-    written = 0 if had_rows and rows.isEmpty() else table.replace(rows, Scope(year, routes=routes), add_columns=True)
+    table = deflection_table(warehouse, instrument, table_name)
+    existed = table.exists()
+    rows = table.with_new_ids(_as_stored(results, instrument, year, semester), first_id)
+    written = 0 if existed and rows.isEmpty() else table.replace(rows, Scope(year, routes=routes), add_columns=True)
     log.info("wrote %d %s deflections", written, instrument)
     return written
+
+
+def load_backlog(
+    data: SurveyData, warehouse: Warehouse, table_names: Mapping[str, str] | None = None, first_id: int = 1
+) -> dict[str, int]:
+    """Bring the tables of all instruments up to date; return the number of rows written for each.
+
+    Only the years and routes whose readings have changed since the last such run are recomputed, each from
+    all its readings; those without a route count as one more route. Other rows stay, with their ids.
+    ``table_names`` may name another table for an instrument, and new ids are at least ``first_id``.
+
+    Beside each table, a ledger holds a digest of the readings that were processed. It is written after
+    the results, so a run that stops in between is simply done again.
+    """
+
+    def catch_up(instrument: str) -> int:
+        name = _table_name(instrument, (table_names or {}).get(instrument))
+        table, ledger = deflection_table(warehouse, instrument, name), warehouse.table(f"{name}_ledger", ["survey_year"])
+        readings = readings_of(data.table_as_found("deflection_readings"), instrument)
+        identity = ["objectid"] if "objectid" in readings.columns else ["*"]
+        digests = readings.groupBy(*ROUTE_YEAR).agg(
+            F.count("*").alias("readings"), F.bit_xor(F.xxhash64(*identity)).alias("digest")
+        )
+        backlog = materialize(digests.subtract(ledger.read()) if ledger.exists() else digests)
+        if table.exists() and backlog.isEmpty():
+            return 0
+        scope = Scope(routes=backlog, null_is_route=True)
+        results = calculate_deflections(data.with_tables(deflection_readings=scope.select(readings)), instrument)
+        written = table.replace(table.with_new_ids(_as_stored(results, instrument), first_id), scope, add_columns=True)
+        ledger.replace(backlog, scope)
+        return written
+
+    written = dict(zip(INSTRUMENTS, run_concurrently(data.spark, catch_up, INSTRUMENTS)))
+    log.info("wrote these deflections: %s", written)
+    return written
+
+
+def _table_name(instrument: str, name: str | None) -> str:
+    usual = f"deflection_{instrument_named(instrument).name.lower()}"
+    return name or usual
+
+
+def _as_stored(results: DataFrame, instrument: str, year: int | None = None, semester: int | None = None) -> DataFrame:
+    stamps = {"semester": F.lit(semester).cast("int"), **({} if year is None else {"survey_year": F.lit(year)})}
+    stamped = results.withColumns(stamps)
+    return stamped.select(*(name for name in STORED_COLUMNS[instrument] if name in stamped.columns))
