@@ -81,33 +81,43 @@ class Grading:
         )
 
 
-# Limits of the roughness index, in m/km; lower is better.
-IRI_GRADING = Grading(
-    paved=SurfaceBands(
-        PAVED,
-        good=Band(high=4),
-        fair=Band(4, 8),
-        poor=Band(8, 12),
-        bad=Band(low=12),
-        marginal=Band(6, 8, includes_low=True),
-    ),
-    unpaved=SurfaceBands(
-        UNPAVED,
-        good=Band(high=10),
-        fair=Band(10, 12),
-        poor=Band(12, 16),
-        bad=Band(low=16),
-        marginal=Band(11, 12, includes_low=True),
-    ),
-)
-
-
-def _pci_grading(poor: Band) -> Grading:
-    """Limits of the pavement condition index, the same for all surfaces; higher is better."""
-    paved = SurfaceBands(PAVED, good=Band(low=70), fair=Band(55, 70), poor=poor, bad=Band(high=40))
-    return Grading(paved, replace(paved, surfaces=UNPAVED))
-
-
-# The published reports leave "poor" empty, so a rating above 40 and up to 55 is in no band.
-PCI_GRADING = _pci_grading(poor=Band(55, 40))
-PCI_GRADING_WITH_POOR = _pci_grading(poor=Band(40, 55))
+# The limits between good, fair, poor and bad. Lower roughness (m/km) is better, and a higher pavement index.
+PAVED_IRI_LIMITS = (4, 8, 12)
+UNPAVED_IRI_LIMITS = (10, 12, 16)
+PCI_LIMITS = (70, 55, 40)
+
+
+def iri_grading(
+    paved_limits: Sequence[float] = PAVED_IRI_LIMITS,
+    unpaved_limits: Sequence[float] = UNPAVED_IRI_LIMITS,
+    paved: Sequence[int] = PAVED,
+    unpaved: Sequence[int] = UNPAVED,
+) -> Grading:
+    """The roughness rules with these limits and surface codes. The worse half of "fair" is marginal."""
+
+    def bands(surfaces: Sequence[int], good: float, fair: float, poor: float) -> SurfaceBands:
+        marginal = Band((good + fair) / 2, fair, includes_low=True)
+        return SurfaceBands(surfaces, Band(high=good), Band(good, fair), Band(fair, poor), Band(low=poor), marginal)
+
+    return Grading(bands(paved, *paved_limits), bands(unpaved, *unpaved_limits))
+
+
+def pci_grading(
+    limits: Sequence[float] = PCI_LIMITS,
+    paved: Sequence[int] = PAVED,
+    unpaved: Sequence[int] = UNPAVED,
+    with_poor: bool = False,
+) -> Grading:
+    """The pavement-index rules, whose limits are the same for all surfaces.
+
+    The published reports leave "poor" empty, so without ``with_poor`` such a rating is in no band.
+    """
+    good, fair, poor = limits
+    poor_band = Band(poor, fair) if with_poor else Band(fair, poor)
+    bands = SurfaceBands(paved, Band(low=good), Band(fair, good), poor_band, Band(high=poor))
+    return Grading(bands, replace(bands, surfaces=unpaved))
+
+
+IRI_GRADING = iri_grading()
+PCI_GRADING = pci_grading()
+PCI_GRADING_WITH_POOR = pci_grading(with_poor=True)

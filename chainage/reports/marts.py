@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chainage.functions.exact import from_ticks, ticks
 from chainage.functions.expressions import named
 from chainage.functions.grades import PCI_GRADING_WITH_POOR
+from chainage.jobs.backfill import backfill_marts
 from chainage.jobs.mart_definitions import MARTS, MartOptions
 from chainage.jobs.marts import mart_contents, rebuild_marts, refresh_marts
 from chainage.jobs.staging import rebuild_staging, stage_period_tables, staging_table
@@ -55,6 +56,15 @@ def marts_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def marts_rule_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What converting kilometre stations and filling the poor band changes in each row of the pavement marts."""
+    data, warehouse = SurveyData(spark, data_dir), Warehouse.for_one_run(spark, "backfill")
+    refresh_marts(data, warehouse, "pavement", options=MartOptions(REPORT_TIME))
+    corrected = MartOptions(REPORT_TIME, pci_grading=PCI_GRADING_WITH_POOR, convert_pci_stations=True)
+    changes = backfill_marts(data, warehouse, "pavement", corrected)
+    return changes.drop("semester").withColumnsRenamed({"old_index": "old_pci", "new_index": "new_pci"})
+
+
 def condition_mean_iri(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length of each route in good, fair, poor and bad condition, by the mean roughness of its lanes."""
     return _mart(spark, data_dir, "condition_mean_iri", ["prov_id", "iri", *_BANDS_AND_MARGINAL])

@@ -262,3 +262,29 @@ SELECT survey_year, semester, linkid, total_length,
        {", ".join(f"100 * ({length}) / nullif(total_length, 0) AS {name}" for name, length in _PERCENTAGES.items())}
 FROM ({CONDITION_MEAN_IRI_SQL})
 """
+
+
+def _backfill(mart: str, old: str, new: str) -> str:
+    differs = " OR ".join(
+        f"abs(o.{name} - n.{name}) > 0.000001 OR (o.{name} IS NULL) <> (n.{name} IS NULL)"
+        for name in ["total_length", "pci", "mantap_psn", *_BANDS]
+    )
+    return f"""
+    SELECT '{mart}' AS mart, survey_year, linkid,
+           CASE WHEN o.linkid IS NULL THEN 'added' WHEN n.linkid IS NULL THEN 'removed'
+                WHEN {differs} THEN 'changed' ELSE 'kept' END AS change_kind,
+           o.total_length AS old_total_length, n.total_length AS new_total_length, o.pci AS old_pci, n.pci AS new_pci,
+           o.p_poor_km + o.up_poor_km AS old_poor_km, n.p_poor_km + n.up_poor_km AS new_poor_km,
+           o.mantap_psn AS old_mantap_psn, n.mantap_psn AS new_mantap_psn
+    FROM ({_yearly(old)}) o FULL JOIN ({_yearly(new)}) n USING (survey_year, linkid)
+    """
+
+
+_PUBLISHED_AND_CORRECTED = {
+    mart: (_pci_report(rule), _pci_report(rule, PAVEMENT_IN_DECAMETRES_SQL, "'poor'"))
+    for mart, rule in (("condition_mean_pci", "avg"), ("condition_max_pci", "max"))
+}
+MARTS_RULE_BACKFILL_SQL = " UNION ALL ".join(
+    f"{_backfill(mart, old, new)} UNION ALL {_backfill(f'{mart}_sk', _official(old, _BANDS), _official(new, _BANDS))}"
+    for mart, (old, new) in _PUBLISHED_AND_CORRECTED.items()
+)
