@@ -29,4 +29,5 @@ def log_outcomes(deliveries: DataFrame, warehouse: Warehouse, max_retries: int =
     if table.exists():
         deliveries = deliveries.join(table.read_partitions_of(deliveries), "delivery_id", "left_anti")
     outcomes = messages.decide_outcomes(messages.validate(deliveries), max_retries)
-    return table.append(outcomes.select(*messages.OUTCOME_COLUMNS, "job_id", "detail", "received_at"))
+    about = ["job_id", "detail", "received_at", "routing_key", "body"]
+    return table.append(outcomes.select(*messages.OUTCOME_COLUMNS, *about))

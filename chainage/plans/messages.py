@@ -1,7 +1,7 @@
 """Messages that say "this survey is verified; refresh what depends on it".
 
 A *delivery* is one arrival of a message: an envelope (``delivery_id``, ``received_at``,
-``routing_key``, ``retry_count``) and a JSON ``body``. Apart from the audit at the end, everything
+``routing_key``, ``retry_count``) and a JSON ``body``. Apart from the two reviews of past deliveries at the end, everything
 here works row by row and so serves tables and streams alike.
 """
 
@@ -197,6 +197,44 @@ def premature_requests(messages: DataFrame) -> DataFrame:
     )
 
 
+def triage_dead_letters(letters: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Add to ``dead_letters`` their ``open_requests`` and the ``action`` that they call for.
+
+    A request for a route is open unless a strictly later delivery among the logged ``outcomes`` was done
+    for the same survey and period, and for that route or all; only a full refresh meets a full refresh.
+    A rejected message needs ``repair``. Any other is ``superseded`` if no request is open, a ``duplicate``
+    if a later dead letter has the same key and body, and else one to ``resend``.
+    """
+    dead = materialize(validate(letters.withColumnsRenamed({"reason": "_death", "job_id": "_job"}).drop("detail")))
+    done = validate(outcomes.where("outcome = 'done'").select("routing_key", "received_at", "body"))
+    survey = ["routing_key", *PERIOD]
+    latest = materialize(
+        route_requests(done)
+        .groupBy(*survey, "linkid")
+        .agg(*named(_done="struct(max(received_at) AS any, max(IF(full_refresh, received_at, NULL)) AS full)"))
+    )
+    requests = route_requests(dead).select("delivery_id", *survey, "linkid", "full_refresh", "received_at")
+    by_route, by_period = latest.withColumnRenamed("_done", "_route"), latest.where("linkid IS NULL").drop("linkid")
+    covered = skew_join(requests, by_route, [*survey, "linkid"], "left", spread_by=["delivery_id"])
+    met_at = "IF(full_refresh, greatest(_route.full, _done.full), greatest(_route.any, _done.any))"
+    unmet = (
+        skew_join(covered, by_period, survey, "left", spread_by=["delivery_id"], sized_by=requests)
+        .groupBy("delivery_id")
+        .agg(*named(open_requests=f"count_if(({met_at} > received_at) IS NOT TRUE)"))
+    )
+    last_copies = (
+        dead.groupBy("routing_key", *named(_body="sha2(body, 256)"))
+        .agg(*named(delivery_id="max(struct(received_at, delivery_id)).delivery_id"))
+        .selectExpr("delivery_id", "true AS _is_last")
+    )
+    cases = [("reason IS NOT NULL", "'repair'"), ("open_requests = 0", "'superseded'"), ("_is_last", "'resend'")]
+    return (
+        dead.join(unmet, "delivery_id", "left")
+        .join(last_copies, "delivery_id", "left")
+        .select(*ENVELOPE, "open_requests", *named(job_id="_job", reason="_death", action=first_match(cases, "'duplicate'")))
+    )
+
+
 def _digits(text: str) -> str:
     """The number that ``text`` spells, if it holds nothing but digits."""
     return rf"IF({text} RLIKE r'\A[0-9]+\z', try_cast({text} AS DOUBLE), NULL)"

@@ -7,6 +7,8 @@ from chainage.keys import PERIOD
 from chainage.plans import messages
 from chainage.sinks.warehouse import Warehouse
 from chainage.sources.catalog import SurveyData
+from chainage.streaming.monitors import DeadLetters
+from chainage.streaming.replay import replay_dead_letters
 
 
 def trigger_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,5 +35,14 @@ def trigger_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.premature_requests(_validated(spark, data_dir))
 
 
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which dead letters were resent, which need repair, and which a later run or letter has overtaken."""
+    data, warehouse = SurveyData(spark, data_dir), Warehouse.for_one_run(spark, "replay")
+    letters = DeadLetters(warehouse).catch_up(data.stream("refresh_messages"))
+    log_outcomes(data.table("refresh_messages"), warehouse)
+    triage = replay_dead_letters(letters, outcome_log(warehouse).read(), warehouse)
+    return triage.select("delivery_id", "job_id", "reason", "open_requests", "action")
+
+
 def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.validate(SurveyData(spark, data_dir).table("refresh_messages"))

@@ -100,3 +100,23 @@ FROM (
 )
 WHERE inventory_at IS NULL OR inventory_at > received_at
 """
+
+DEAD_LETTER_REPLAY_SQL = f"""
+WITH judged AS MATERIALIZED ({JUDGED_MESSAGES_SQL}),
+requests AS MATERIALIZED (SELECT r.*, outcome FROM ({ROUTE_REQUESTS_SQL}) r JOIN judged USING (delivery_id)),
+unmet AS (
+    SELECT delivery_id, count(*) FILTER (NOT EXISTS (
+        FROM requests later
+        WHERE later.outcome = 'done' AND later.received_at > r.received_at AND later.routing_key = r.routing_key
+          AND later.survey_year = r.survey_year AND later.semester = r.semester
+          AND (later.linkid IS NULL OR later.linkid = r.linkid) AND (later.full_refresh OR NOT r.full_refresh)
+    )) AS open_requests
+    FROM requests r WHERE outcome = 'dead' GROUP BY delivery_id
+)
+SELECT delivery_id, job_id, reason, open_requests,
+       CASE WHEN open_requests IS NULL THEN 'repair' WHEN open_requests = 0 THEN 'superseded'
+            WHEN row_number() OVER (PARTITION BY routing_key, body ORDER BY received_at DESC, delivery_id DESC) > 1
+                THEN 'duplicate'
+            ELSE 'resend' END AS action
+FROM judged LEFT JOIN unmet USING (delivery_id) WHERE outcome = 'dead'
+"""
