@@ -11,18 +11,23 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from chainage.errors import SurveyError
+from chainage.functions import grades
+from chainage.functions.codes import PAVED, UNPAVED
 from chainage.jobs import exports, marts, staging
-from chainage.jobs.deflection import refresh_deflections
+from chainage.jobs.backfill import backfill_marts
+from chainage.jobs.deflection import load_backlog, refresh_deflections
 from chainage.jobs.ingest import ingest_counts
 from chainage.jobs.mart_definitions import GROUPS, MARTS, MartOptions
 from chainage.jobs.traffic import TrafficJob
-from chainage.plans.counts import GROWTH_FACTOR
+from chainage.plans.condition import LANE_RULES
+from chainage.plans.counts import GROWTH_FACTOR, NOT_IN_AADT
 from chainage.plans.deflection import AT_STATION, IN_INTERVAL, INSTRUMENTS, STANDARD_LOAD
+from chainage.plans.messages import MAX_RETRIES
 from chainage.plans.traffic import TrafficRules
 from chainage.reports import audits, deflection, messages, models, network, planning, streams, traffic
 from chainage.reports import exports as export_reports
 from chainage.reports import marts as mart_reports
-from chainage.session import build_session, utc_now
+from chainage.session import build_session
 from chainage.sinks.export import write_export
 from chainage.sinks.warehouse import Warehouse
 from chainage.sources.catalog import SurveyData
@@ -31,6 +36,7 @@ from chainage.sources.database import Database
 from chainage.streaming.measurements import CountSessions, HourlyTraffic, LatestRoughness
 from chainage.streaming.monitors import DeadLetters, DeliveryLag, JobStatus, MergedRequests
 from chainage.streaming.refresh import MartWorker, TrafficWorker
+from chainage.streaming.replay import replay_dead_letters
 
 Arguments = argparse.Namespace
 
@@ -58,14 +64,18 @@ STREAMS = {
     job.name: job
     for job in (DeadLetters, MergedRequests, JobStatus, DeliveryLag, HourlyTraffic, CountSessions, LatestRoughness)
 }
+_JUDGING_RETRIES = {*WORKERS, DeadLetters.name, JobStatus.name}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in ``spark`` or else in a new session."""
     parser = _parser()
     arguments = parser.parse_args(argv)
-    if "full" in arguments and arguments.full and (arguments.year or arguments.semester or arguments.routes):
-        parser.error("--full covers all periods and routes")
+    for option in ("full", "period_tables"):
+        if getattr(arguments, option, False) and (arguments.year or arguments.semester or arguments.routes):
+            parser.error(f"--{option.replace('_', '-')} covers all periods and routes")
+    if getattr(arguments, "latest_inventory", False) and arguments.semester:
+        parser.error("--latest-inventory chooses the semester itself")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("chainage").setLevel(logging.INFO)
     spark = spark or build_session()
@@ -75,13 +85,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         arguments.warehouse = Warehouse(spark, arguments.warehouse, arguments.route_buckets, arguments.partition_days)
     try:
         arguments.run(spark, arguments)
-    except (SurveyError, FileExistsError) as error:
-        parser.exit(1, f"{parser.prog}: {error}\n")
+    except* (SurveyError, FileExistsError) as failures:
+        parser.exit(1, "".join(f"{parser.prog}: {error}\n" for error in failures.exceptions))
 
 
 def _stage(spark: SparkSession, given: Arguments) -> None:
     """Load new and edited routes of one period into the staged inventory, or rebuild it."""
-    if given.full:
+    if given.period_tables:
+        staging.stage_period_tables(given.data, given.warehouse)
+    elif given.full:
         staging.rebuild_staging(given.data, given.warehouse)
     else:
         staging.refresh_staging(given.data, given.warehouse, given.year, given.semester, given.routes)
@@ -89,7 +101,7 @@ def _stage(spark: SparkSession, given: Arguments) -> None:
 
 def _marts(spark: SparkSession, given: Arguments) -> None:
     """Refresh or rebuild staging and the condition and inventory marts."""
-    options = MartOptions(given.as_of or utc_now(), given.lane_rule)
+    options = _mart_options(given)
     if given.full:
         marts.rebuild_marts(given.data, given.warehouse, given.select, options)
     else:
@@ -97,11 +109,21 @@ def _marts(spark: SparkSession, given: Arguments) -> None:
         marts.refresh_marts(given.data, given.warehouse, given.select, *scope, options, through_staging=True)
 
 
+def _backfill(spark: SparkSession, given: Arguments) -> None:
+    """Correct all years of the stored condition marts under new rules, and report what changed."""
+    changes = backfill_marts(given.data, given.warehouse, given.select, _mart_options(given))
+    changes.groupBy("mart").pivot("change_kind").count().orderBy("mart").show(truncate=False)
+
+
 def _traffic(spark: SparkSession, given: Arguments) -> None:
     """Recalculate daily traffic, volume and capacity, and replace them in the traffic table."""
-    rules = TrafficRules(given.data.coefficients(), read_damage_factors(given.damage_factors), given.growth_factor)
-    job = TrafficJob(given.data, rules, dict(given.column))
-    job.refresh(given.warehouse, given.year, given.semester, given.routes)
+    factors = read_damage_factors(given.damage_factors)
+    rules = TrafficRules(given.data.coefficients(), factors, given.growth_factor, aadt_omits=given.aadt_omits)
+    job = TrafficJob(given.data, rules, dict(given.column), dict(given.count_column), dict(given.post_column))
+    if given.latest_inventory:
+        job.refresh_on_latest_inventory(given.warehouse, given.year, given.routes)
+    else:
+        job.refresh(given.warehouse, given.year, given.semester, given.routes)
 
 
 def _deflection(spark: SparkSession, given: Arguments) -> None:
@@ -116,9 +138,16 @@ def _deflection(spark: SparkSession, given: Arguments) -> None:
         given.standard_load,
         IN_INTERVAL if given.by_interval else AT_STATION,
         dict(given.column),
+        given.table,
+        given.first_id,
     )
 
 
+def _deflection_backlog(spark: SparkSession, given: Arguments) -> None:
+    """Bring the tables of all deflection instruments up to date, for the routes that have new readings."""
+    load_backlog(given.data, given.warehouse, dict(given.table), given.first_id)
+
+
 def _export_surveys(spark: SparkSession, given: Arguments) -> None:
     """Export each survey period as its own Parquet data set, with a manifest."""
     exports.export_surveys(given.data, given.out)
@@ -143,10 +172,11 @@ def _ingest_counts(spark: SparkSession, given: Arguments) -> None:
 
 def _stream(spark: SparkSession, given: Arguments) -> None:
     """Run a streaming job until it has caught up, or for good."""
-    if given.name in WORKERS:
-        job = WORKERS[given.name](given.data, given.warehouse)
-    else:
-        job = STREAMS[given.name](given.warehouse)
+    settings = {"max_retries": given.max_retries} if given.name in _JUDGING_RETRIES else {}
+    if given.name == MartWorker.name:
+        settings["options"] = _mart_options(given)
+    sources = [given.data] if given.name in WORKERS else []
+    job = (WORKERS | STREAMS)[given.name](*sources, given.warehouse, **settings)
     stream = given.data.stream(job.source)
     if given.every:
         job.start(stream, given.every).awaitTermination()
@@ -154,6 +184,12 @@ def _stream(spark: SparkSession, given: Arguments) -> None:
         job.catch_up(stream)
 
 
+def _replay(spark: SparkSession, given: Arguments) -> None:
+    """Resend a worker's dead letters that no later run has made good, and set broken ones aside."""
+    worker = WORKERS[given.name](given.data, given.warehouse)
+    replay_dead_letters(worker.dead_letters(), worker.read(), given.warehouse).groupBy("action").count().show()
+
+
 def _report(spark: SparkSession, given: Arguments) -> None:
     """Run a ready-made report, and export it or show its first rows."""
     result = REPORTS[given.name](spark, given.data.root)
@@ -163,7 +199,41 @@ def _report(spark: SparkSession, given: Arguments) -> None:
         result.show()
 
 
+def _mart_options(given: Arguments) -> MartOptions:
+    surfaces = given.paved_surfaces, given.unpaved_surfaces
+    return MartOptions(
+        as_of=given.as_of,
+        lane_rule=given.lane_rule,
+        iri_grading=grades.iri_grading(given.paved_iri_limits, given.unpaved_iri_limits, *surfaces),
+        pci_grading=grades.pci_grading(given.pci_limits, *surfaces, with_poor=given.fill_pci_poor_band),
+        convert_pci_stations=given.convert_pci_stations,
+        org_units=given.org_units,
+    )
+
+
+def _mart_rules() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    rules = parser.add_argument_group("rules of the marts")
+    rules.add_argument("--as-of", type=datetime.fromisoformat, help="default: the time of each run")
+    rules.add_argument("--lane-rule", default="mean", choices=LANE_RULES)
+    limits = {"paved-iri": grades.PAVED_IRI_LIMITS, "unpaved-iri": grades.UNPAVED_IRI_LIMITS, "pci": grades.PCI_LIMITS}
+    for name, usual in limits.items():
+        ends = ("GOOD", "FAIR", "POOR")
+        rules.add_argument(f"--{name}-limits", nargs=3, type=float, default=usual, metavar=ends, help=f"default: {usual}")
+    for name, usual in (("paved", PAVED), ("unpaved", UNPAVED)):
+        rules.add_argument(f"--{name}-surfaces", nargs="+", type=int, default=usual, metavar="CODE")
+    rules.add_argument("--fill-pci-poor-band", action="store_true", help="grade ratings between fair and bad as poor")
+    rules.add_argument("--convert-pci-stations", action="store_true", help="convert routes rated in kilometres")
+    rules.add_argument("--org-units", action="store_true", help="name the work unit and office in every condition mart")
+    return parser
+
+
+def _add_pairs(parser: argparse.ArgumentParser, option: str, what: str, names=("STANDARD", "ACTUAL")) -> None:
+    parser.add_argument(option, nargs=2, action="append", default=[], metavar=names, help=what)
+
+
 def _parser() -> argparse.ArgumentParser:
+    rules = _mart_rules()
     data, warehouse, out, scope, full, columns = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     data.add_argument("--data", required=True, help="folder of source tables")
     warehouse.add_argument("--warehouse", required=True, help="folder of result tables")
@@ -175,14 +245,7 @@ def _parser() -> argparse.ArgumentParser:
     scope.add_argument("--semester", type=int, choices=(1, 2))
     scope.add_argument("--routes", nargs="+", metavar="LINKID", help="default: all")
     full.add_argument("--full", action="store_true", help="rebuild all periods and routes from scratch")
-    columns.add_argument(
-        "--column",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("STANDARD", "ACTUAL"),
-        help="a column that has another name in the source",
-    )
+    _add_pairs(columns, "--column", "a column that has another name in the source")
 
     parser = argparse.ArgumentParser(prog="chainage", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -192,24 +255,36 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("stage", _stage, data, warehouse, scope, full)
+    own = command("stage", _stage, data, warehouse, scope, full)
+    own.add_argument("--period-tables", action="store_true", help="rebuild from the tables named like rni_2_2025")
+
     command("export-surveys", _export_surveys, data, out)
     command("export-budget", _export_budget, data, out)
     command("ingest-counts", _ingest_counts, warehouse).add_argument("files", help="a CSV file or a folder")
 
-    own = command("marts", _marts, data, warehouse, scope, full)
-    own.add_argument("--select", nargs="+", default="all", choices=[*GROUPS, *MARTS], metavar="MART_OR_GROUP")
-    own.add_argument("--lane-rule", default="mean", choices=("mean", "max"))
-    own.add_argument("--as-of", type=datetime.fromisoformat, help="default: now")
+    selection = argparse.ArgumentParser(add_help=False, parents=[rules])
+    selection.add_argument("--select", nargs="+", default="all", choices=[*GROUPS, *MARTS], metavar="MART_OR_GROUP")
+    command("marts", _marts, data, warehouse, scope, full, selection)
+    command("backfill", _backfill, data, warehouse, selection)
 
     own = command("traffic", _traffic, data, warehouse, scope, columns)
     own.add_argument("--damage-factors", help="JSON file with the standard axles of each vehicle class")
     own.add_argument("--growth-factor", type=float, default=GROWTH_FACTOR)
+    own.add_argument("--aadt-omits", nargs="*", default=NOT_IN_AADT, metavar="CLASS", help=f"default: {NOT_IN_AADT}")
+    own.add_argument("--latest-inventory", action="store_true", help="use the newest inventory up to each count year")
+    _add_pairs(own, "--count-column", "a column that has another name in the counts")
+    _add_pairs(own, "--post-column", "a column that has another name in the counting posts")
 
     own = command("deflection", _deflection, data, warehouse, scope, columns)
     own.add_argument("instrument", choices=INSTRUMENTS)
     own.add_argument("--standard-load", type=float, default=STANDARD_LOAD)
     own.add_argument("--by-interval", action="store_true", help="place readings by segment, not by station")
+    own.add_argument("--table", help="default: named after the instrument")
+    own.add_argument("--first-id", type=int, default=1, help="the lowest objectid to hand out")
+
+    own = command("deflection-backlog", _deflection_backlog, data, warehouse)
+    _add_pairs(own, "--table", "another table for an instrument's results", ("INSTRUMENT", "NAME"))
+    own.add_argument("--first-id", type=int, default=1, help="the lowest objectid to hand out")
 
     own = command("extract", _extract, out)
     own.add_argument("source", help="a table name or a SELECT statement")
@@ -218,9 +293,12 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--split-by", required=True, help="numeric column on which the work is divided")
     own.add_argument("--connections", type=int, default=8)
 
-    own = command("stream", _stream, data, warehouse)
+    own = command("stream", _stream, data, warehouse, rules)
     own.add_argument("name", choices=[*WORKERS, *STREAMS])
     own.add_argument("--every", help='keep running, with a batch this often, such as "1 minute"')
+    own.add_argument("--max-retries", type=int, default=MAX_RETRIES)
+
+    command("replay", _replay, data, warehouse).add_argument("name", choices=WORKERS)
 
     own = command("report", _report, data)
     own.formatter_class = argparse.RawDescriptionHelpFormatter

@@ -5,7 +5,7 @@ lane-kilometres, and ``sk`` means scaled to the route's official length.
 """
 
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -36,13 +36,13 @@ _LENGTHS = [
 class MartOptions:
     """Choices in computing the marts. The defaults give the published figures.
 
-    ``as_of`` is when official lengths and assignments must be in force. ``lane_rule`` is how the
-    maximum-roughness mart merges lanes: ``mean`` as published, or ``max`` for the worst lane.
+    ``as_of`` is when official lengths and assignments must be in force; by default, when a mart is computed.
+    ``lane_rule`` is how the maximum-roughness mart merges lanes: ``mean`` as published, or ``max`` for the worst.
     ``convert_pci_stations`` converts pavement ratings of routes that were surveyed in kilometres.
     ``org_units`` names the work unit and office in every condition mart instead of just one.
     """
 
-    as_of: datetime = field(default_factory=utc_now)
+    as_of: datetime | None = None
     lane_rule: str = "mean"
     iri_grading: Grading = IRI_GRADING
     pci_grading: Grading = PCI_GRADING
@@ -53,6 +53,10 @@ class MartOptions:
         if self.lane_rule not in condition.LANE_RULES:
             raise ValueError(f"the lane rule is mean or max, not {self.lane_rule!r}")
 
+    @property
+    def moment(self) -> datetime:
+        return self.as_of or utc_now()
+
     def index(self, name: str) -> condition.Index:
         return condition.Index(name, self.pci_grading if name == "pci" else self.iri_grading)
 
@@ -103,7 +107,7 @@ class Mart:
         if not (self.org_units or (options.org_units and index)):
             return routes
         assignments, provinces = data.table("route_assignments"), data.table("provinces")
-        return network.with_org_units(routes, assignments, provinces, options.as_of).drop("office_source")
+        return network.with_org_units(routes, assignments, provinces, options.moment).drop("office_source")
 
 
 def _lanes(totals: DataFrame, given: Ingredients) -> DataFrame:
@@ -128,7 +132,7 @@ def _by_class(classes: Mapping[str, str]) -> Callable[[DataFrame, Ingredients],
 
 def _official(parent: DataFrame, given: Ingredients) -> DataFrame:
     lengths = [name for name in parent.columns if name in _LENGTHS]
-    return network.scale_to_official_length(parent, lengths, given.data.table("road_network"), given.options.as_of)
+    return network.scale_to_official_length(parent, lengths, given.data.table("road_network"), given.options.moment)
 
 
 MARTS = {
