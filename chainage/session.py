@@ -1,5 +1,6 @@
 """Session set-up, and the few ways in which jobs keep or fetch intermediate results."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -12,6 +13,7 @@ from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from chainage.errors import SurveyError
+from chainage.sources.folder import Folder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -20,10 +22,7 @@ CONCURRENT_JOBS = 8
 
 # What suits these jobs. They give the same results in any session.
 SETTINGS = {
-    # Survey rows compress to a few bytes each, so Spark's usual byte limits mean too many rows per task.
-    "spark.sql.files.maxPartitionBytes": "16m",
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Survey rows compress to a few bytes each, so a small file may be too many rows to broadcast.
     "spark.sql.autoBroadcastJoinThreshold": "256k",
     # Once a side has been shuffled, its true size is known.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "4m",
@@ -53,15 +52,17 @@ def utc_now() -> datetime:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may do without the setting; it gets a temporary folder.
+    Only a single-machine session may do without the setting; it gets a folder that lasts as long as it does.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="chainage-"))
+    own = Folder(spark, f"{tempfile.gettempdir()}/chainage-{uuid.uuid4().hex}")
+    own.create_temporary()
+    context.setCheckpointDir(own.path)
     return context.getCheckpointDir()
 
 
