@@ -14,9 +14,9 @@ _IP = r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# Groups of digits, or a token with a digit or an at sign.
+# A token that opens with groups of digits, or has a digit or an at sign anywhere.
 _CANDIDATE = re.compile(
-    r"(?<![\w@+.%/-])(?:\(?[0-9]++(?:[ ().-]{1,2}[0-9]++)++(?![\w@])|(?:[^\W0-9]|[+.%/-])*+[0-9@][\w@+.%/-]*+)"
+    r"(?<![\w@+.%/-])(?:\(?[0-9]++(?:[ ().-]{1,2}[0-9]++)++|(?:[^\W0-9]|[+.%/-])*+[0-9@])[\w@+.%/-]*+"
 )
 # Dates, spans of years, decimals and versions turn up in the same contexts, and count against them.
 _ORDINARY = re.compile(r"\d{4}[-/.]\d\d?[-/.]\d\d?|\d\d?[-/.]\d\d?[-/.]\d{2,4}|[12]\d{3}-[12]\d{3}|v?\d+(\.\d+){1,2}")
