@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chainage.functions.expressions import named, quoted
@@ -74,7 +75,7 @@ def _cut(rows: DataFrame, window: int, block_bytes: int) -> DataFrame:
     replies = census.precedences(last_level.claim_candidates, replies)
     results = StructType.fromDDL("n_words long, n_removed long, kept_text string")
     schema = StructType([*rows.drop("text").schema.fields, *results.fields])
-    return census.visit(partial(_cut_block, window=window), schema, replies)
+    return census.visit(partial(_cut_block, window=window, layout=to_arrow_schema(schema)), schema, replies)
 
 
 @dataclass(frozen=True)
@@ -132,7 +133,7 @@ def _first_occurrences(words: Words, candidates: np.ndarray, length: int) -> tup
     return np.flatnonzero(candidates)[firsts], keys[firsts], checks[firsts]
 
 
-def _cut_block(block: Block, window: int) -> pa.Table:
+def _cut_block(block: Block, window: int, layout: pa.Schema) -> pa.Table:
     words = _words(block)
     said_before = _asked_about(block, words)
     claimed, _, _ = _first_occurrences(words, said_before, window)
@@ -148,6 +149,7 @@ def _cut_block(block: Block, window: int) -> pa.Table:
         .append_column("n_words", pa.array(np.diff(words.firsts)))
         .append_column("n_removed", pa.array(n_removed))
         .append_column("kept_text", pa.array(texts, pa.string()))
+        .cast(layout)
     )
 
 
