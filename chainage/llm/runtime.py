@@ -12,10 +12,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chainage.functions.expressions import quoted
+from chainage.functions.expressions import named, quoted
 from chainage.session import new_run_folder
 from chainage.sources.folder import Folder
 
@@ -73,7 +72,8 @@ def map_texts(
     supply_package(docs.sparkSession)
     added = StructType.fromDDL(results)
     kept = [name for name in keep if name.lower() not in added.names]
-    rows = docs.select(*map(quoted, kept), F.expr(f"binary({source})").alias(added.names[0]))
+    plain_names = {f"_kept_{number}": quoted(name) for number, name in enumerate(kept)}
+    rows = docs.select(*named(plain_names, source=f"binary({source})"))
     schema = StructType([*rows.schema.fields[:-1], *added.fields])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +82,7 @@ def map_texts(
                 *others, texts = part.columns
                 yield pa.RecordBatch.from_arrays([*others, *function(texts)], names=schema.names)
 
-    return rows.mapInArrow(apply, schema)
+    return rows.mapInArrow(apply, schema).toDF(*kept, *added.names)
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
