@@ -3,8 +3,9 @@
 The estimate is the mean and covariance of that share of a group's points whose covariance has the
 smallest determinant, which outliers cannot drag towards themselves. It is found by concentration steps
 (Rousseeuw and Van Driessen, 1999): keep the points nearest to the present estimate, and estimate again
-from those, until the determinant stops falling. Two fixed starts replace the random ones, and a floor on
-the diagonal keeps the matrix regular where most points agree in a coordinate (Boudt et al., 2020).
+from those, until the determinant stops falling. The search starts from the halves nearest to the median
+and to the mean instead of from random subsets (Hubert et al., 2012), and a floor on the diagonal keeps
+the matrix regular where most points agree in a coordinate (Boudt et al., 2020).
 
 A step is one aggregation. Points are summed up in thin shells of distance, and only the shells of a
 group are ordered, so a group may hold any share of the points. Matrices are arrays in row order.
@@ -42,22 +43,11 @@ def robust_estimates(points: DataFrame, floors: Sequence[float], support: float,
     ``floors`` gives each coordinate's least standard deviation, and ``support`` the share of points to keep.
     """
     size = len(floors)
-    current, finished = store(_starts(points, floors, min_points), "estimates"), []
+    halves = _concentrated(points, store(_starts(points, floors, min_points), "estimates"), floors, 0.5)
+    current, finished = store(halves.withColumn("log_det", F.lit(math.inf)), "estimates"), []
     while not finished or not current.isEmpty():
-        shells = with_distance(points, current, size).withColumn(
-            "shell", F.expr(f"floor({_SHELLS_PER_DOUBLING} * log2(1 + distance2))")
-        )
-        nearest = (
-            shells.groupBy("scope", "start", "shell")
-            .agg(*named(_moments(size)))
-            .withColumn("within", F.expr("sum(n) OVER (PARTITION BY scope, start ORDER BY shell) - n"))
-            .withColumn("total", F.expr("sum(n) OVER (PARTITION BY scope, start)"))
-            .where(f"within < {support} * total")
-            .groupBy("scope", "start")
-            .agg(*named({name: f"sum({name})" for name in _moments(size)}))
-        )
         before = current.selectExpr("scope", "start", "log_det AS log_det_before")
-        stepped = store(_estimates(nearest, floors).join(before, ["scope", "start"]), "estimates")
+        stepped = store(_concentrated(points, current, floors, support).join(before, ["scope", "start"]), "estimates")
         finished.append(stepped.where(f"log_det >= log_det_before - {_LEAST_GAIN}"))
         current = stepped.where(f"log_det < log_det_before - {_LEAST_GAIN}")
     best = (
@@ -65,12 +55,15 @@ def robust_estimates(points: DataFrame, floors: Sequence[float], support: float,
         .withColumn("place", F.expr("row_number() OVER (PARTITION BY scope ORDER BY log_det, start)"))
         .where("place = 1")
     )
-    # Estimating once more from all points that do not stand out wins back what the trimming cost.
-    limit = chi_square_quantile(_REWEIGHTING_LEVEL, size) * _consistency(support, size)
-    inliers = with_distance(points, store(best, "estimates"), size).where(f"distance2 <= {limit}")
-    reweighted = inliers.groupBy("scope", "start").agg(*named(_moments(size)))
-    final = _estimates(reweighted, floors, _consistency(_REWEIGHTING_LEVEL, size))
-    return store(final.select("scope", "centre", "precision"), "estimates")
+    # Estimating again from all points that do not stand out wins back what the trimming cost. A second
+    # time, it also sheds the excess spread that comes of taking the outliers for part of the population.
+    estimates, factor = store(best, "estimates"), _consistency(_REWEIGHTING_LEVEL, size)
+    for shortfall in (_consistency(support, size), 1):
+        limit = chi_square_quantile(_REWEIGHTING_LEVEL, size) * shortfall
+        inliers = with_distance(points, estimates, size).where(f"distance2 <= {limit}")
+        moments = inliers.groupBy("scope", "start").agg(*named(_moments(size)))
+        estimates = store(_estimates(moments, floors, factor), "estimates")
+    return estimates.select("scope", "centre", "precision")
 
 
 def with_distance(points: DataFrame, estimates: DataFrame, size: int, how: str = "inner") -> DataFrame:
@@ -121,10 +114,26 @@ def _starts(points: DataFrame, floors: Sequence[float], min_points: int) -> Data
         points.groupBy("scope")
         .agg(*named(n="count(*)", starts=starts))
         .where(f"n >= {min_points}")
-        .selectExpr("scope", "inline(starts)", "double('inf') AS log_det")
+        .selectExpr("scope", "inline(starts)")
     )
 
 
+def _concentrated(points: DataFrame, estimates: DataFrame, floors: Sequence[float], share: float) -> DataFrame:
+    """For each of ``estimates``, a new one from the ``share`` of its scope's points that lie nearest to it."""
+    moments = _moments(len(floors))
+    nearest = (
+        with_distance(points, estimates, len(floors))
+        .groupBy("scope", "start", *named(shell=f"floor({_SHELLS_PER_DOUBLING} * log2(1 + distance2))"))
+        .agg(*named(moments))
+        .withColumn("within", F.expr("sum(n) OVER (PARTITION BY scope, start ORDER BY shell) - n"))
+        .withColumn("total", F.expr("sum(n) OVER (PARTITION BY scope, start)"))
+        .where(f"within < {share} * total")
+        .groupBy("scope", "start")
+        .agg(*named({name: f"sum({name})" for name in moments}))
+    )
+    return _estimates(nearest, floors)
+
+
 def _upper_triangle(size: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(size) for j in range(i, size)]
 
