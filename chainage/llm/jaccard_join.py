@@ -26,7 +26,7 @@ from chainage.functions.expressions import named
 from chainage.llm.census import BLOCK_BYTES, Block, Census
 from chainage.llm.components import connected_components
 from chainage.llm.documents import join_decisions
-from chainage.llm.runtime import TEXT, offsets_of, store
+from chainage.llm.runtime import TEXT, offsets_of, scratch_folder, store
 from chainage.llm.words import Words, scrambled
 from chainage.operators.skew import skew_join
 
@@ -107,17 +107,22 @@ def _join(docs: DataFrame, similarity: Similarity, block_bytes: int) -> NearDupl
     profiler = _Profiler(similarity)
     census = Census(docs.select(*named(doc_id="bigint(doc_id)", text=TEXT, row_key=_ROW_KEY)), block_bytes)
     frequencies = census.frequencies(profiler.count_shingles)
-    profiles = store(census.visit(profiler.profiles, profiler.schema, frequencies), "profiles")
+    with scratch_folder(docs.sparkSession) as scratch:
+        profiles = store(census.visit(profiler.profiles, profiler.schema, frequencies), "profiles", scratch)
+        links, components = _connect(profiles.where("n_shared > 0 AND doc_id IS NOT NULL"), similarity)
+        return NearDuplicates(store(_classes(profiles, components), "classes"), links)
 
-    linkable = profiles.where("n_shared > 0 AND doc_id IS NOT NULL")
+
+def _connect(linkable: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Links that suffice to connect every class, and their components."""
     postings = store(_inverted_index(linkable), "postings")
     links = _verified(_pairs_with_pivots(postings, similarity), linkable, similarity)
     components = connected_components(links, "left_id", "right_id")
     more_links = _verified(_pairs_across_classes(postings, components, similarity), linkable, similarity)
-    if not more_links.isEmpty():
-        links = links.unionByName(more_links)
-        components = connected_components(links, "left_id", "right_id")
-    return NearDuplicates(_classes(profiles, components), links)
+    if more_links.isEmpty():
+        return links, components
+    links = links.unionByName(more_links)
+    return links, connected_components(links, "left_id", "right_id")
 
 
 @dataclass(frozen=True)

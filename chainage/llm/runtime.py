@@ -42,6 +42,14 @@ def store(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new place in the shared folder for large tables that are not needed beyond a ``with`` block."""
+    parent = _temporary_folder(spark, "scratch")
+    with parent.scratch("tables") as name:
+        yield f"{parent.path}/{name}"
+
+
 def supply_package(spark: SparkSession) -> None:
     """Let the executors import this package. One that runs from an archive was submitted with the job."""
     context = spark.sparkContext
@@ -130,4 +138,5 @@ def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before != value:
+            spark.conf.set(key, before)
