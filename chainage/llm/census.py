@@ -10,6 +10,7 @@ window as small as any other. Blocks and packets depend on the rows alone, never
 so a task that is run again sends and expects the same packets.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,8 +23,8 @@ from pyspark.sql.types import StructType
 
 from chainage.llm.runtime import binary_array, flat_bytes, supply_package
 
-# A task needs about 40 times this. Packets shrink as blocks multiply, so terabytes want larger blocks.
-BLOCK_BYTES = 4 << 20
+# A task needs about 40 times the text of a block.
+MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 4 << 20, 64 << 20
 
 _QUESTIONS = "block long, bucket long, keys binary, facts binary"
 _ANSWERS = "block long, bucket long, answers binary"
@@ -82,11 +83,14 @@ class Census:
     """Documents with ``doc_id`` and a ``text`` that is not null, dealt into blocks.
 
     The methods build one plan, in which every visit to the blocks reads the same shuffle of the texts.
+    Packets shrink as blocks multiply. So unless ``block_bytes`` is given, blocks grow with the root of the
+    corpus from a quarter of a terabyte on, which keeps several keys in a packet. No result depends on it.
     """
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, docs: DataFrame, block_bytes: int | None = None):
         supply_package(docs.sparkSession)
         size = docs.selectExpr("coalesce(sum(octet_length(text) + 16L), 0)").first()[0]
+        block_bytes = block_bytes or min(max(8 * math.isqrt(size), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
         self._blocks = max(size // block_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
         block = F.expr(f"pmod(xxhash64(doc_id, text), {self._blocks})")
         self._docs = docs.withColumn("block", block).repartition("block")

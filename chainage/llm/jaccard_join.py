@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainage.functions.expressions import named
-from chainage.llm.census import BLOCK_BYTES, Block, Census
+from chainage.llm.census import Block, Census
 from chainage.llm.components import connected_components
 from chainage.llm.documents import join_decisions
 from chainage.llm.runtime import TEXT, offsets_of, scratch_folder, store
@@ -70,7 +70,7 @@ class NearDuplicates(NamedTuple):
 
 
 def jaccard_join(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int | None = None
 ) -> NearDuplicates:
     """Sort documents into classes that are connected by links of at least the given similarity.
 
@@ -88,7 +88,7 @@ def jaccard_join(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int | None = None
 ) -> DataFrame:
     """The document with the smallest id of each class of ``jaccard_join``, with all its columns.
 

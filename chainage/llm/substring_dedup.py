@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chainage.functions.expressions import named, quoted
-from chainage.llm.census import BLOCK_BYTES, Block, Census
+from chainage.llm.census import Block, Census
 from chainage.llm.documents import with_new_text
 from chainage.llm.runtime import TEXT, offsets_of
 from chainage.llm.words import Words
@@ -31,7 +31,7 @@ SHORTEST_LEVEL = 5
 _LAST_ID = np.iinfo(np.int64).max
 
 
-def cut_repeats(docs: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def cut_repeats(docs: DataFrame, window: int = WINDOW_WORDS, block_bytes: int | None = None) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``n_removed``, and ``kept_text``, which is what is left.
 
     A word goes if it lies in ``window`` consecutive words that also start earlier: in a document with a
@@ -45,7 +45,7 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW_WORDS, block_bytes: int =
     return _cut(docs.select(*named(doc_id="bigint(doc_id)", text=TEXT)), window, block_bytes)
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, block_bytes: int | None = None) -> DataFrame:
     """``docs`` with all its rows and columns, less the passages that ``cut_repeats`` removes.
 
     A document that only repeats others stays with an empty text, and a null text stays null.
