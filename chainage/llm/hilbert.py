@@ -21,7 +21,8 @@ def hilbert_index(coordinates: Sequence[str], bits: int) -> str:
     step = f"array({table})[at.state * {corners} + {corner}]"
     return f"""aggregate(
         sequence({bits - 1}, 0), named_struct('state', 0, 'index', 0L),
-        (at, level) -> named_struct('state', shiftright({step}, {size}), 'index', at.index * {corners} + {step} % {corners}),
+        (at, level) -> named_struct(
+            'state', shiftright({step}, {size}), 'index', at.index * {corners} + {step} % {corners}),
         at -> at.index)"""
 
 

@@ -283,8 +283,9 @@ def _verified(candidates: DataFrame, linkable: DataFrame, similarity: Similarity
 
     prefixes = [f"prefix_{order}" for order in range(1, similarity.orders)]
     suffix = similarity.suffix("greatest(left_size, right_size)")
-    filters = [similarity.reached_by(f"size(array_intersect(left_{name}, right_{name})) + {suffix}") for name in prefixes]
-    survivors = with_both(candidates, *prefixes).where(" AND ".join(filters)).select("left_id", "right_id")
+    bounds = [f"size(array_intersect(left_{name}, right_{name})) + {suffix}" for name in prefixes]
+    passes_all = " AND ".join(map(similarity.reached_by, bounds))
+    survivors = with_both(candidates, *prefixes).where(passes_all).select("left_id", "right_id")
     compared = with_both(survivors, "shared").selectExpr(
         "left_id", "right_id", "left_size", "right_size", "size(array_intersect(left_shared, right_shared)) AS overlap"
     )

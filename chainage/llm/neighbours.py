@@ -18,8 +18,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 
 from chainage.functions.expressions import is_finite, named
 from chainage.llm.runtime import offsets_of, ranges, supply_package
@@ -51,8 +50,8 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, block_
     query_blocks, query_count = _blocks(queries, block_cells)
     candidate_blocks, candidate_count = _blocks(candidates, block_cells)
 
-    def in_tiles(blocks: DataFrame, own: str, other: str, others: int):
-        copies = blocks.withColumnRenamed("block", own).withColumn(other, F.explode(F.expr(f"sequence(0L, {others - 1})")))
+    def in_tiles(blocks: DataFrame, own: str, other: str, others: int) -> GroupedData:
+        copies = blocks.selectExpr("*", f"block AS {own}", f"explode(sequence(0L, {others - 1})) AS {other}")
         return copies.groupBy("length", "tile_row", "tile_column")
 
     return (
@@ -84,7 +83,8 @@ class Quantised:
         codes = np.rint(scaled)
         # The little extra covers floating-point rounding, here and in the exact products.
         residual_norms = np.linalg.norm(scaled - codes, axis=1) + 1e-6 * np.sqrt(vectors.shape[1])
-        return cls(ids, vectors, codes.astype(np.int8), largest / _LARGEST_CODE, np.linalg.norm(codes, axis=1), residual_norms)
+        code_norms = np.linalg.norm(codes, axis=1)
+        return cls(ids, vectors, codes.astype(np.int8), largest / _LARGEST_CODE, code_norms, residual_norms)
 
     @classmethod
     def from_row(cls, row: pa.Table) -> "Quantised":

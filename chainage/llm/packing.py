@@ -26,7 +26,7 @@ _PIECE = "doc_id long, piece long, token_start long, n_tokens long, source strin
 
 @dataclass(frozen=True)
 class Packing:
-    """Bins hold ``capacity`` tokens and ``per_source`` pieces of a source; about ``group_pieces`` are packed together."""
+    """Bins hold ``capacity`` tokens and ``per_source`` pieces of a source. A group has about ``group_pieces``."""
 
     capacity: int = 2048
     per_source: int = 2
@@ -56,7 +56,10 @@ def pack_documents(items: DataFrame, packing: Packing = Packing()) -> DataFrame:
     """
     supply_package(items.sparkSession)
     columns = dict(
-        doc_id="bigint(doc_id)", total="greatest(bigint(n_tokens), 0)", source="string(source)", cluster="string(cluster)"
+        doc_id="bigint(doc_id)",
+        total="greatest(bigint(n_tokens), 0)",
+        source="string(source)",
+        cluster="string(cluster)",
     )
     capacity = packing.capacity
     pieces = (

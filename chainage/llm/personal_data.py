@@ -108,12 +108,13 @@ def _extract(docs: DataFrame, bootstrapping: Bootstrapping, seeds: DataFrame | N
     by_context = skew_join(unknown, learned, ["instance"], spread_by=["doc_id", "start"]).selectExpr(
         *place, f"'{LEARNED}' AS kind", "kind AS origin", "confidence"
     )
-    ranked = f"struct(start, array_position(array{SEED_KINDS}, kind), struct(kind, start, end, origin, confidence) AS span)"
-    spans = by_format.union(by_context).groupBy("doc_id", "row_key").agg(*named(spans=f"sort_array(collect_set({ranked})).span"))
+    span = "struct(kind, start, end, origin, confidence) AS span"
+    in_order = f"sort_array(collect_set(struct(start, array_position(array{SEED_KINDS}, kind), {span}))).span"
+    spans = by_format.union(by_context).groupBy("doc_id", "row_key").agg(*named(spans=in_order))
     return found.where("coalesce(number, 0) = 0").select("doc_id", "row_key"), spans, patterns
 
 
-def _bootstrap(present: DataFrame, bootstrapping: Bootstrapping, seeds: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+def _bootstrap(present: DataFrame, bootstrapping: Bootstrapping, seeds: DataFrame | None) -> tuple[DataFrame, ...]:
     """The known instances and the trusted patterns, each with ``kind`` and ``confidence``, once both are stable."""
     edges = store(present.selectExpr("instance", "explode(patterns) AS pattern").distinct(), "pattern-instances")
     certain = present.where("kind IS NOT NULL").select("instance", "kind")
@@ -122,13 +123,14 @@ def _bootstrap(present: DataFrame, bootstrapping: Bootstrapping, seeds: DataFram
         certain = certain.union(given.selectExpr(_instance("string(value)"), "kind"))
     known = store(certain.groupBy("instance").agg(*named(kind="max(kind)", confidence="1D")), "instances")
     sizes = edges.groupBy("pattern").agg(*named(instances="count(*)"))
+    trust = f"evidence / (instances + {bootstrapping.doubt}D)"
     while True:
         patterns = store(
             skew_join(edges, known.where(f"kind != '{ORDINARY}'"), ["instance"], spread_by=["pattern"])
             .groupBy("pattern", "kind")
             .agg(*named(evidence="sum(decimal(confidence * 1e6)) / 1e6"))
             .join(sizes, "pattern")
-            .selectExpr("pattern", "kind", f"evidence / (instances + {bootstrapping.doubt}D) AS confidence", "instances")
+            .selectExpr("pattern", "kind", f"{trust} AS confidence", "instances")
             .where(F.col("confidence") >= bootstrapping.min_confidence),
             "patterns",
         )

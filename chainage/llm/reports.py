@@ -49,7 +49,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").where(f"NOT ({_HELD_OUT})").selectExpr("doc_id", "quality AS label")
     scores = train_classifier(docs, labels).score(docs)
-    return scores.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", f"int(score >= {GOOD_SCORE}D) AS predicted", "margin")
+    predicted = f"int(score >= {GOOD_SCORE}D) AS predicted"
+    return scores.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", predicted, "margin")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

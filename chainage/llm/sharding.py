@@ -73,7 +73,7 @@ def write_shards(docs: DataFrame, path: str, sharding: Sharding = Sharding()) ->
 
 
 def shard_bounds(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """For the files of ``write_shards``: each ``shard``, its ``n_rows``, and ``min_`` and ``max_`` of each dimension."""
+    """Per written ``shard``: its ``n_rows``, and ``min_`` and ``max_`` of each dimension."""
     bounds = {f"{end}_{name}": f"{end}({quoted(name)})" for name in dimensions for end in ("min", "max")}
     return sharded.groupBy("shard").agg(*named({"n_rows": "count(*)", **bounds}))
 
@@ -122,7 +122,8 @@ def _running_totals(rows: DataFrame, order: Sequence[str], weight: str) -> DataF
     The rows are cut into ranges once and for all. Only one summary per range passes through a single
     task and is broadcast, and there are no more ranges than shuffle partitions.
     """
-    ranged = store(rows.repartitionByRange(*order).select("*", *named(weight=weight, part="spark_partition_id()")), "ranges")
+    in_ranges = rows.repartitionByRange(*order)
+    ranged = store(in_ranges.select("*", *named(weight=weight, part="spark_partition_id()")), "ranges")
     earlier_ranges = (
         ranged.groupBy("part")
         .agg(*named(n="count(*)", amount="sum(weight)"))
@@ -138,5 +139,6 @@ def _running_totals(rows: DataFrame, order: Sequence[str], weight: str) -> DataF
         *rows.columns,
         "weight",
         "total",
-        *named(position=f"rows_earlier + count(*) {so_far} - 1", before=f"weight_earlier + sum(weight) {so_far} - weight"),
+        *named(position=f"rows_earlier + count(*) {so_far} - 1"),
+        *named(before=f"weight_earlier + sum(weight) {so_far} - weight"),
     )

@@ -40,9 +40,11 @@ def count_tokens(
     itself, whether or not it is repeated or has an id. No rows give no rows; other columns are ignored.
     """
     shared, special = SharedVocabulary(docs.sparkSession, vocabulary), vocabulary.special
-    return map_texts(
-        docs, lambda texts: count_texts(shared.transducer(), texts, special, chunk_bytes), "n_bytes long, n_tokens long", keep
-    )
+
+    def counted(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return count_texts(shared.transducer(), texts, special, chunk_bytes)
+
+    return map_texts(docs, counted, "n_bytes long, n_tokens long", keep)
 
 
 def count_texts(

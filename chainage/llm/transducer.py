@@ -123,10 +123,9 @@ class Transducer:
         first, self._token_count = self._token_count, self._token_count + len(tokens)
         self._tokens = _with_room(self._tokens, self._token_count)
         self._tokens[first : self._token_count] = [self._vocabulary.ids[token] for token in tokens]
-        if number == len(self._first_tokens):
-            self._first_tokens = _with_room(self._first_tokens, number + 1)
-            self._targets = np.append(self._targets, np.zeros(2 * (len(self._first_tokens) - number), np.int32))
-            self._counts = np.append(self._counts, np.zeros(2 * (len(self._first_tokens) - number), np.int16))
+        self._first_tokens = _with_room(self._first_tokens, number + 1)
+        self._targets = _with_room(self._targets, 2 * number + 2)
+        self._counts = _with_room(self._counts, 2 * number + 2)
         self._first_tokens[number] = first
         self._targets[2 * number] = self._state(held[sum(map(len, final)) :])
         self._counts[2 * number], self._counts[2 * number + 1] = len(final), len(tokens)
