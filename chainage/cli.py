@@ -218,8 +218,8 @@ def _mart_rules() -> argparse.ArgumentParser:
     rules.add_argument("--lane-rule", default="mean", choices=LANE_RULES)
     limits = {"paved-iri": grades.PAVED_IRI_LIMITS, "unpaved-iri": grades.UNPAVED_IRI_LIMITS, "pci": grades.PCI_LIMITS}
     for name, usual in limits.items():
-        ends = ("GOOD", "FAIR", "POOR")
-        rules.add_argument(f"--{name}-limits", nargs=3, type=float, default=usual, metavar=ends, help=f"default: {usual}")
+        what = f"where good, fair and poor end; default: {usual}"
+        rules.add_argument(f"--{name}-limits", nargs=3, type=float, default=usual, metavar="LIMIT", help=what)
     for name, usual in (("paved", PAVED), ("unpaved", UNPAVED)):
         rules.add_argument(f"--{name}-surfaces", nargs="+", type=int, default=usual, metavar="CODE")
     rules.add_argument("--fill-pci-poor-band", action="store_true", help="grade ratings between fair and bad as poor")

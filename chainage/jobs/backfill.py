@@ -73,7 +73,8 @@ def _stored_values(warehouse: Warehouse, marts: list[Mart]) -> DataFrame:
     stored = [local_table(warehouse.spark, [], columns)]
     for mart in marts:
         if mart.table(warehouse).exists():
-            own = {"mart": f"'{mart.name}'", "semester": "0" if mart.is_yearly else "semester", "index": _base(mart).index}
+            semester = "0" if mart.is_yearly else "semester"
+            own = {"mart": f"'{mart.name}'", "semester": semester, "index": _base(mart).index}
             stored.append(mart.table(warehouse).read().selectExpr(*(own.get(name, name) for name in [*_KEY, *_VALUES])))
     return reduce(DataFrame.union, stored)
 
@@ -88,5 +89,6 @@ def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return (
         before.select(*_KEY, *named(old=values))
         .join(after.select(*_KEY, *named(new=values)), _KEY, "full")
-        .select("mart", "survey_year", *named(semester="nullif(semester, 0)"), "linkid", *named(change_kind=kind, **sides))
+        .select(*_KEY, *named(change_kind=kind, **sides))
+        .replace(0, None, "semester")
     )

@@ -126,7 +126,8 @@ def load_backlog(
 
     def catch_up(instrument: str) -> int:
         name = _table_name(instrument, (table_names or {}).get(instrument))
-        table, ledger = deflection_table(warehouse, instrument, name), warehouse.table(f"{name}_ledger", ["survey_year"])
+        table = deflection_table(warehouse, instrument, name)
+        ledger = warehouse.table(f"{name}_ledger", ["survey_year"])
         readings = readings_of(data.table_as_found("deflection_readings"), instrument)
         identity = ["objectid"] if "objectid" in readings.columns else ["*"]
         digests = readings.groupBy(*ROUTE_YEAR).agg(

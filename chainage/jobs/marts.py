@@ -9,7 +9,7 @@ from enum import Enum, auto
 
 from pyspark.sql import DataFrame
 
-from chainage.errors import StationUnitError
+from chainage.errors import StationUnitError, SurveyError
 from chainage.functions.expressions import local_table, timestamp
 from chainage.jobs.mart_definitions import (
     INTERVALS,

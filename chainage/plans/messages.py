@@ -1,8 +1,8 @@
 """Messages that say "this survey is verified; refresh what depends on it".
 
 A *delivery* is one arrival of a message: an envelope (``delivery_id``, ``received_at``,
-``routing_key``, ``retry_count``) and a JSON ``body``. Apart from the two reviews of past deliveries at the end, everything
-here works row by row and so serves tables and streams alike.
+``routing_key``, ``retry_count``) and a JSON ``body``. Apart from the audit and the triage at the end,
+everything here works row by row and so serves tables and streams alike.
 """
 
 from collections.abc import Mapping, Sequence
@@ -228,10 +228,11 @@ def triage_dead_letters(letters: DataFrame, outcomes: DataFrame) -> DataFrame:
         .selectExpr("delivery_id", "true AS _is_last")
     )
     cases = [("reason IS NOT NULL", "'repair'"), ("open_requests = 0", "'superseded'"), ("_is_last", "'resend'")]
+    action = first_match(cases, "'duplicate'")
     return (
         dead.join(unmet, "delivery_id", "left")
         .join(last_copies, "delivery_id", "left")
-        .select(*ENVELOPE, "open_requests", *named(job_id="_job", reason="_death", action=first_match(cases, "'duplicate'")))
+        .select(*ENVELOPE, "open_requests", *named(job_id="_job", reason="_death", action=action))
     )
 
 

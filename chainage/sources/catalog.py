@@ -65,7 +65,7 @@ class SurveyData:
         return conform(self.spark.read.parquet(self._path(name)), name, column_names)
 
     def combined_periods(self, name: str, required: Sequence[str] = ()) -> DataFrame:
-        """The tables that hold one period of ``name`` each. There must be one, and all need the ``required`` columns."""
+        """All one-period tables of ``name``, stacked. There must be one, and each needs the ``required`` columns."""
         parts = {match[0]: self._period_part(name, match) for match in self._period_names(name)}
         if not parts:
             raise MissingPeriodError(f"{self.root} has no table that holds one period of {name}")
@@ -133,4 +133,5 @@ def _with_declared_columns(rows: DataFrame, name: str) -> DataFrame:
 
 def _as_glob(pattern: str) -> str:
     """A pattern of capitals, ranges and alternatives as a glob that matches in any case."""
-    return re.sub("[A-Z]", lambda letter: f"[{letter[0]}{letter[0].lower()}]", pattern).translate(str.maketrans("(|)", "{,}"))
+    in_any_case = re.sub("[A-Z]", lambda letter: f"[{letter[0]}{letter[0].lower()}]", pattern)
+    return in_any_case.translate(str.maketrans("(|)", "{,}"))

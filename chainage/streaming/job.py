@@ -65,7 +65,8 @@ class BatchLog:
         full_groups, slot = divmod(batch_id, self._slots)
         if full_groups and not slot:
             self._table.move(f"batch_group < 0 AND batch_id < {batch_id:d}", "batch_group", full_groups - 1)
-        return self._table.overwrite_partitions(rows.selectExpr("*", f"{batch_id:d}L AS batch_id", f"{-1 - slot} AS batch_group"))
+        placed = rows.selectExpr("*", f"{batch_id:d}L AS batch_id", f"{-1 - slot} AS batch_group")
+        return self._table.overwrite_partitions(placed)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("batch_id", "batch_group")

@@ -185,17 +185,15 @@ class TrafficWorker(RefreshWorker):
 
         # A row counts for its route and for all routes, which an empty array stands for.
         written = results.selectExpr(*PERIOD, "explode(array(array(upper(linkid)), array())) AS route")
-        wanted = messages.route_requests(requests).selectExpr(
-            "delivery_id", f"{_WISH} AS wish", *PERIOD, "array_compact(array(upper(linkid))) AS route"
-        )
+        done = RunReport(True).given_to(requests).drop("run_count").withColumn("wish", F.expr(_WISH))
         key, message = [*PERIOD, "route"], ["delivery_id", "wish", *PERIOD]
+        wanted = messages.route_requests(done).selectExpr(*message, "array_compact(array(upper(linkid))) AS route")
         counts = (
             skew_join(wanted.distinct(), written.groupBy(*key).count(), key, "left", spread_by=["delivery_id"])
             .groupBy(*message)
             .agg(*named(run_count="int(coalesce(sum(count), 0))"))
         )
-        done = RunReport(True).given_to(requests).drop("run_count")
-        return done.withColumn("wish", F.expr(_WISH)).join(counts, message).drop("wish")
+        return done.join(counts, message).drop("wish")
 
 
 def _merge_requests(requests: DataFrame, periods: Collection[Period]) -> list[Request]:

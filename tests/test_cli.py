@@ -4,7 +4,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from chainage.cli import main
+from chainage.jobs.backfill import change_report
 from chainage.jobs.deflection import deflection_table
+from chainage.jobs.mart_definitions import MARTS
 from chainage.jobs.marts import mart_contents
 from chainage.streaming.monitors import DeadLetters
 from tests.helpers import tuples
@@ -30,6 +32,19 @@ def test_deflections_and_a_stream(run, warehouse):
     assert not DeadLetters(warehouse).read().isEmpty()
 
 
+def test_rules_reach_the_marts_and_a_backfill_undoes_them(run, warehouse):
+    run("marts --full --select condition_mean_pci --pci-limits 200 150 -9 --fill-pci-poor-band --org-units")
+    stored = MARTS["condition_mean_pci"].table(warehouse).read()
+    assert "satker_ppk_id" in stored.columns and tuples(stored, "sum(mantap_km)", "sum(poor_km) > 0") == [(0, True)]
+    run("backfill --select condition_mean_pci")
+    assert tuples(change_report(warehouse).read(), "sum(new_poor_km)", "sum(old_poor_km) > 0") == [(0, True)]
+
+
+def test_deflections_go_to_the_table_and_ids_asked_for(run, warehouse):
+    run("deflection BB --table beam --first-id 7000")
+    assert tuples(deflection_table(warehouse, "BB", "beam").read(), "min(objectid)") == [(7000,)]
+
+
 def test_a_report_is_exported(spark, tiny_dir, tmp_path):
     main(["report", "station_units", "--data", tiny_dir, "--out", str(tmp_path / "units")], spark)
     assert "sta_scale" in pq.read_table(tmp_path / "units").column_names

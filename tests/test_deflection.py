@@ -6,7 +6,7 @@ from chainage.errors import CoefficientError, MissingColumnError
 from chainage.jobs.deflection import calculate_deflections, deflection_table, refresh_deflections, store_deflections
 from chainage.plans import deflection
 from chainage.sources.coefficients import Coefficients
-from tests.helpers import ROUTE_A, ROUTE_B, assert_row, assert_same_rows, tuples
+from tests.helpers import ROUTE_A, ROUTE_B, assert_row, assert_same_rows, taken, tuples
 
 LOOKUPS = Coefficients(
     [
@@ -20,12 +20,6 @@ LOOKUPS = Coefficients(
 )
 
 
-def taken(objectid: int, instrument: str = "FWD", **changes) -> dict:
-    place = {"survey_year": 2025, "linkid": ROUTE_A, "sta": 5, "from_sta": 0, "to_sta": 10, "survey_direc": "N"}
-    conditions = {"asphalt_temp": 41.0, "surf_thickness": 50.0}
-    return {"objectid": objectid, "instrument": instrument, **place, **conditions, **changes}
-
-
 def test_the_nearest_drop_is_normalised_and_corrected(tables):
     drops = tables(
         "deflection_readings",

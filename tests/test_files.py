@@ -8,18 +8,21 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from chainage.errors import MissingPeriodError, SurveyError
+from chainage.errors import MissingColumnError, MissingPeriodError, SurveyError
 from chainage.jobs.exports import export_latest_budget, export_surveys, extract_from_database
 from chainage.jobs.ingest import CREW_COLUMNS, CSV_FORMAT, counts_table, ingest_counts
+from chainage.jobs.staging import stage_period_tables
 from chainage.jobs.traffic import TrafficJob
-from chainage.keys import PERIOD
+from chainage.keys import PERIOD, Period
 from chainage.plans.audits import period_overview
+from chainage.reports.audits import station_units
 from chainage.session import collect_bounded
 from chainage.sinks.export import write_export
 from chainage.sources.catalog import SurveyData
 from chainage.sources.database import Database
 from chainage.sources.periods import SURVEY_PREFIXES, read_period
-from tests.helpers import MONDAY_SIX, assert_row, assert_same_rows, count, tuples
+from chainage.streaming.measurements import LatestRoughness
+from tests.helpers import MONDAY_SIX, arrow_table, assert_row, assert_same_rows, count, lane, reading, tuples
 
 
 def test_an_export_can_be_opened_by_any_reader(spark, tmp_path):
@@ -68,6 +71,35 @@ def test_a_table_name_supplies_the_period(spark, tmp_path):
     assert dict(readings.dtypes)["sta"] == "decimal(12,4)"
 
 
+def test_reports_and_streams_read_one_table_per_period(spark, warehouse, tmp_path):
+    def deliver(name: str, *readings: dict) -> None:
+        table = arrow_table("roughness", readings).drop_columns([*PERIOD, "iri_pok"])
+        pq.write_table(table.rename_columns([column.upper() for column in table.column_names]), tmp_path / name)
+
+    deliver("ROUGHNESS_2_2024.parquet", reading(0, 3, to_sta=0.1))
+    deliver("roughness_2_2024_draft.parquet", reading(50, 9))
+    data, job = SurveyData(spark, str(tmp_path)), LatestRoughness(warehouse)
+    assert_row(job.catch_up(data.stream("roughness")), survey_year=2024, semester=2, iri=3, iri_pok=None)
+    deliver("roughness_1_2025.parquet", reading(0, 4))
+    assert tuples(job.catch_up(data.stream("roughness")), *PERIOD, "iri") == [(2024, 2, 3), (2025, 1, 4)]
+    pq.write_table(arrow_table("pavement_condition", []), tmp_path / "pci_1_2025.parquet")
+    assert tuples(station_units(spark, str(tmp_path)), *PERIOD, "sta_scale") == [(2024, 2, 100), (2025, 1, 1)]
+
+
+def test_period_tables_are_staged_only_if_each_is_complete(spark, warehouse, tmp_path):
+    data, lanes = SurveyData(spark, str(tmp_path)), arrow_table("road_inventory", [lane(), lane()]).drop_columns(PERIOD)
+    with pytest.raises(MissingPeriodError):
+        stage_period_tables(data, warehouse)
+    for name, table in {"rni_1_2020": lanes, "RNI_2_2020": lanes.slice(0, 0), "rni_3_2020": lanes}.items():
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+    assert stage_period_tables(data, warehouse) == 2 == data.period_table("road_inventory", Period(2020, 1)).count()
+    with pytest.raises(MissingPeriodError, match="RNI_1_2021"):
+        data.period_table("road_inventory", Period(2021, 1))
+    pq.write_table(lanes.drop_columns("med_width"), tmp_path / "rni_1_2021.parquet")
+    with pytest.raises(MissingColumnError, match="rni_1_2021.*med_width"):
+        stage_period_tables(data, warehouse)
+
+
 def test_a_missing_period_is_an_error(tiny, tables, tmp_path):
     empty = {survey: tables(survey) for survey in SURVEY_PREFIXES}
     with pytest.raises(MissingPeriodError):

@@ -75,6 +75,16 @@ def test_reloading_a_route_rewrites_one_bucket(surveyed, warehouse):
     assert staging_table(warehouse).read().count() == 41
 
 
+def test_reloading_a_short_route_leaves_the_bulk_of_a_long_one_alone(surveyed, warehouse):
+    warehouse = replace(warehouse, route_buckets=1)
+    old = [lane(), *(lane(start, linkid=TRUNK) for start in (0, 50_000, 900_000))]
+    rebuild_staging(surveyed(old), warehouse)
+    before = set(Path(warehouse.root).rglob("*.parquet"))
+    refresh_staging(surveyed([*old, lane(10, update_date=JULY)]), warehouse, 2025, 2)
+    untouched = map(str, before & set(Path(warehouse.root).rglob("*.parquet")))
+    assert tuples(warehouse.spark.read.parquet(*untouched), "from_sta") == [(50_000,), (900_000,)]
+
+
 def test_a_scoped_refresh_rewrites_only_its_rows(surveyed, warehouse):
     lanes = [lane(), lane(linkid=ROUTE_B), lane(semester=1)]
     name = "condition_mean_iri"

@@ -3,8 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
+from chainage.jobs.deflection import refresh_deflections
+from chainage.jobs.exports import export_surveys
+from chainage.jobs.mart_definitions import MARTS
+from chainage.jobs.marts import refresh_marts
 from chainage.jobs.staging import rebuild_staging, staging_table
+from chainage.jobs.traffic import TrafficJob
 from chainage.operators.scope import Scope
 from chainage.plans import inventory
 from chainage.reports import planning, traffic
@@ -28,6 +35,46 @@ def as_if_large(spark):
     return session
 
 
+@pytest.fixture
+def computed(monkeypatch) -> list[str]:
+    """The physical plans of all that is checkpointed or written."""
+    plans = []
+
+    def recording(action, rows_of):
+        def record(subject, *arguments, **options):
+            plans.append(rows_of(subject)._jdf.queryExecution().executedPlan().toString())
+            return action(subject, *arguments, **options)
+
+        return record
+
+    monkeypatch.setattr(DataFrame, "checkpoint", recording(DataFrame.checkpoint, lambda rows: rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda writer: writer._df))
+    return plans
+
+
+def scans_of(column: str, plans: list[str]) -> int:
+    return len(re.findall(rf"FileScan parquet \[[^]]*\b{column}#", "".join(plans)))
+
+
+def test_a_full_refresh_joins_each_survey_and_measures_the_segments_once(tiny, warehouse, computed):
+    refresh_marts(tiny, warehouse, [name for name, mart in MARTS.items() if not mart.is_derived])
+    assert [scans_of(column, computed) for column in ("iri", "road_type", "lane_width")] == [1, 1, 1]
+
+
+def test_an_export_scans_each_survey_once(tiny, tmp_path, computed):
+    assert export_surveys(tiny, str(tmp_path)).count() > 3 == scans_of("linkid", computed)
+
+
+def test_the_traffic_job_reads_the_inventory_once(tiny, warehouse, computed):
+    TrafficJob(tiny).refresh(warehouse)
+    assert scans_of("semester", computed) == 1
+
+
+def test_deflections_are_numbered_in_the_tasks_that_scan_them(tiny, warehouse, computed):
+    refresh_deflections(tiny, warehouse, "LWD")
+    assert scans_of("lwd_d0", computed) == 1 and not re.search(r"Coalesce|Exchange|Sort \[", "".join(computed))
+
+
 def test_a_scope_prunes_partitions_rows_and_columns(tiny, warehouse, plan_of):
     rebuild_staging(tiny, warehouse)
     plan = plan_of(inventory.pavement_summary(Scope(2025, 2, ["a", "b"]).select(staging_table(warehouse).read())))

@@ -6,10 +6,8 @@ from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from chainage.errors import SurveyError
@@ -23,7 +21,7 @@ from chainage.session import materialize
 from chainage.sinks.partitioning import by_route
 from chainage.sources.catalog import SurveyData
 from chainage.streaming import refresh
-from chainage.streaming.job import BatchLog, StreamJob
+from chainage.streaming.job import BatchLog
 from chainage.streaming.measurements import CountSessions, HourlyTraffic, LatestRoughness
 from chainage.streaming.monitors import DeadLetters, DeliveryLag, JobStatus, MergedRequests
 from chainage.streaming.refresh import MartWorker, TrafficWorker
@@ -32,51 +30,22 @@ from tests.helpers import (
     MONDAY_SIX,
     ROUTE_A,
     ROUTE_B,
-    arrow_table,
+    Inbox,
     assert_row,
     assert_same_rows,
     count,
+    count_run,
     delivery,
     lane,
     open_sql,
     rating,
+    reading,
     tuples,
 )
 
 TRUNK = "070000001"
 
 
-class Inbox:
-    """The source folder of a streaming job, to which a test adds one file after another."""
-
-    def __init__(self, job: StreamJob, root: Path):
-        self.job = job
-        self.folder = root / f"{job.source}.parquet"
-        self.folder.mkdir()
-        self.data = SurveyData(job.warehouse.spark, str(root))
-
-    def add(self, rows: pa.Table | list[dict]) -> None:
-        """Add a file, which a running stream only sees once it is complete."""
-        table = rows if isinstance(rows, pa.Table) else arrow_table(self.job.source, rows)
-        pq.write_table(table, self.folder / "_unfinished")
-        (self.folder / "_unfinished").rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
-
-    def deliver(self, rows: pa.Table | list[dict], stop_once: bool = False):
-        """Add a file and catch up. With ``stop_once``, the batch is stored, cut off before its commit and replayed."""
-        self.add(rows)
-        if stop_once:
-            store = self.job.store
-
-            def store_and_stop(batch, batch_id):
-                store(batch, batch_id)
-                raise ConnectionError("a stop made up for the test")
-
-            with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
-                patch.setattr(self.job, "store", store_and_stop)
-                self.job.catch_up(self.data.stream(self.job.source))
-        return self.job.catch_up(self.data.stream(self.job.source))
-
-
 @pytest.mark.parametrize(
     ("job", "expected"),
     [
@@ -289,19 +258,26 @@ def test_one_route_is_refreshed_without_other_periods_or_buckets(spark, tiny, ta
             "roughness": [reading(0, iri, **place) for place in places],
         }
         for name in rows:
-            tables(name, *rows[name]).coalesce(1).write.partitionBy(*PERIOD).parquet(f"{tmp_path}/{folder}/{name}.parquet")
+            tables(name, *rows[name]).coalesce(1).write.partitionBy(*PERIOD).parquet(
+                f"{tmp_path}/{folder}/{name}.parquet"
+            )
         return tiny.with_tables(**{name: SurveyData(spark, f"{tmp_path}/{folder}").table(name) for name in rows})
 
     rebuild_marts(surveys("old", 3), warehouse, "roughness")
     data, bucket = surveys("new", 9, update_date=MONDAY_SIX), by_route(warehouse.route_buckets)
     [(number,)] = tuples(tables.other("linkid string", [("7",)]), bucket.expression)
-    stored = [file for file in Path(warehouse.root).rglob("part-*") if f"2025/semester=2/{bucket.column}={number}" not in str(file)]
+    stored = [
+        file
+        for file in Path(warehouse.root).rglob("part-*") if f"2025/semester=2/{bucket.column}={number}" not in str(file)
+    ]
     # Files outside the scope are spoilt on purpose, so that reading or rewriting one would show.
     outside = [*stored, *tmp_path.glob("new/*/survey_year=2024/*/part-*")]
     for file in outside:
         file.write_bytes(b"spoilt")
 
-    attempts = Inbox(MartWorker(data, warehouse, max_retries=0), tmp_path).deliver([delivery(1, "verified.iri", routes=["7"])])
+    attempts = Inbox(MartWorker(data, warehouse, max_retries=0), tmp_path).deliver(
+        [delivery(1, "verified.iri", routes=["7"])]
+    )
     assert_row(attempts, outcome="done", handled=8)
     assert len(stored) > 9 and all(file.read_bytes() == b"spoilt" for file in outside)
     scope = Scope(2025, 2, "7")
@@ -317,7 +293,9 @@ def test_inventory_and_roughness_messages_survive_batching_and_a_stop(tiny, tabl
     )
     inbox = Inbox(MartWorker(data, warehouse), tmp_path)
     inbox.deliver([delivery(1, "verified.iri", routes=[ROUTE_B])])
-    attempts = inbox.deliver([delivery(2, "verified.rni", routes=[ROUTE_A]), delivery(3, "verified.iri")], stop_once=True)
+    attempts = inbox.deliver(
+        [delivery(2, "verified.rni", routes=[ROUTE_A]), delivery(3, "verified.iri")], stop_once=True
+    )
     assert tuples(attempts, "delivery_id", "handled") == [(1, 8), (2, 19), (3, 8)]
     expected = [(mart, ROUTE_A) for mart in MARTS] + [(mart, ROUTE_B) for mart in GROUPS["roughness"]]
     assert tuples(mart_contents(warehouse), "mart", "linkid") == sorted(expected)
@@ -348,5 +326,7 @@ def test_a_failing_route_fails_only_the_messages_that_cover_it(counted, warehous
     inbox = Inbox(TrafficWorker(counted.with_tables(traffic_counts=faulty), warehouse), tmp_path)
     wishes = [[ROUTE_A], [ROUTE_B], None]
     attempts = inbox.deliver([delivery(number, "verified.rtc", routes=wish) for number, wish in enumerate(wishes)])
-    assert tuples(attempts, "delivery_id", "outcome", "handled") == [(0, "done", 1), (1, "dead", None), (2, "dead", None)]
+    assert tuples(attempts, "delivery_id", "outcome", "handled") == [
+        (0, "done", 1), (1, "dead", None), (2, "dead", None)
+    ]
     assert_row(traffic_table(warehouse).read(), linkid=ROUTE_A)
