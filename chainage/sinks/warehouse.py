@@ -28,9 +28,9 @@ class Warehouse:
     partition_days: int = 91
 
     @classmethod
-    def for_one_run(cls, spark: SparkSession, purpose: str) -> "Warehouse":
-        """An empty warehouse in the cluster's shared folder."""
-        return cls(spark, new_run_folder(spark, purpose))
+    def for_one_run(cls, spark: SparkSession, purpose: str, route_buckets: int = 1) -> "Warehouse":
+        """An empty warehouse in the cluster's shared folder. Buckets only pay if its tables will be updated."""
+        return cls(spark, new_run_folder(spark, purpose), route_buckets)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
