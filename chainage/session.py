@@ -67,8 +67,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
-    """Name an unused folder inside the shared one."""
-    return f"{shared_folder(spark)}/chainage/{purpose}-{uuid.uuid4().hex}"
+    """Make an empty folder inside the shared one, which is removed when the application ends."""
+    folder = Folder(spark, f"{shared_folder(spark)}/chainage/{purpose}-{uuid.uuid4().hex}")
+    folder.create_temporary()
+    return folder.path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
