@@ -36,7 +36,7 @@ def store(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     planner its true size. The shuffle files that led to it are released at once.
     """
     spark = rows.sparkSession
-    path = f"{folder or _temporary_folder(spark, name).path}/{name}"
+    path = f"{folder or new_run_folder(spark, name)}/{name}"
     with _setting(spark, _DROP_SHUFFLE_FILES, "true"):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -45,7 +45,7 @@ def store(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new place in the shared folder for large tables that are not needed beyond a ``with`` block."""
-    parent = _temporary_folder(spark, "scratch")
+    parent = Folder(spark, new_run_folder(spark, "scratch"))
     with parent.scratch("tables") as name:
         yield f"{parent.path}/{name}"
 
@@ -59,7 +59,7 @@ def supply_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    folder, name = _temporary_folder(spark, "code"), "chainage-modules.zip"
+    folder, name = Folder(spark, new_run_folder(spark, "code")), "chainage-modules.zip"
     folder.write_file(name, content.getvalue())
     context.addPyFile(f"{folder.path}/{name}")
     _supplied.add(context)
@@ -125,12 +125,6 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(first, stop - first)
 
 
-def _temporary_folder(spark: SparkSession, purpose: str) -> Folder:
-    folder = Folder(spark, new_run_folder(spark, purpose))
-    folder.create_temporary()
-    return folder
-
-
 @contextmanager
 def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     before = spark.conf.get(key)
