@@ -1,6 +1,7 @@
 """Joining things that lie along the same route by where they lie."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -58,9 +59,17 @@ def _in_cells(side: DataFrame, other: DataFrame, on: Sequence[str], starts: str)
     a mistyped station, therefore only goes to its own first cell and to those of the ``other`` side,
     which it looks up through coarse cells. Its work depends on what it covers, not on its length.
     """
-    kept, is_long = side.drop("_first", "_further").columns, f"_further >= {MAX_CELLS}"
-    nearby = side.selectExpr("*", f"explode(sequence(_first, _first + IF({is_long}, 0, _further))) AS _cell")
+    is_long = f"_further >= {MAX_CELLS}"
+    long = side.where(is_long)
+    parts = [side.selectExpr("*", f"explode(sequence(_first, _first + IF({is_long}, 0, _further))) AS _cell")]
+    if not long.isEmpty():
+        parts.append(_in_occupied_cells(long, other, on))
+    columns = [*side.drop("_first", "_further").columns, "_cell", f"_cell = _first AS {starts}"]
+    return reduce(DataFrame.union, (part.selectExpr(*columns) for part in parts))
 
+
+def _in_occupied_cells(long: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each ``long`` interval in every ``_cell`` after its first in which a row of ``other`` starts."""
     step = first_match((f"shiftright(_further, {step}) = 0", step) for step in _COARSE_STEPS)
     coarse_cells = "sequence(shiftright(_first, _step), shiftright(_first + _further, _step))"
     occupied = (
@@ -69,12 +78,9 @@ def _in_cells(side: DataFrame, other: DataFrame, on: Sequence[str], starts: str)
         .selectExpr("*", f"explode(array{_COARSE_STEPS}) AS _step")
         .selectExpr("*", "shiftright(_cell, _step) AS _coarse")
     )
-    distant = (
-        side.where(is_long)
-        .selectExpr("*", f"{step} AS _step")
+    return (
+        long.selectExpr("*", f"{step} AS _step")
         .selectExpr("*", f"explode({coarse_cells}) AS _coarse")
         .join(occupied.hint("merge"), [*on, "_step", "_coarse"])
         .where("_cell > _first AND _cell <= _first + _further")
     )
-    nearby, distant = (rows.selectExpr(*kept, "_cell", f"_cell = _first AS {starts}") for rows in (nearby, distant))
-    return nearby.union(distant)
