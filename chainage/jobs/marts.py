@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from enum import Enum, auto
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -127,12 +128,13 @@ def from_staging(data: SurveyData, warehouse: Warehouse, scope: Scope = EVERYTHI
 def mart_contents(warehouse: Warehouse) -> DataFrame:
     """One row for every stored row of every mart: the ``mart``, period, route and ``total_length``."""
     columns = "mart string, survey_year int, semester int, linkid string, total_length double"
-    contents = local_table(warehouse.spark, [], columns)
-    for name, mart in MARTS.items():
+    nothing = local_table(warehouse.spark, [], columns)
+
+    def rows_of(mart: Mart) -> DataFrame:
         table = mart.table(warehouse)
-        if table.exists():
-            contents = contents.union(table.read().selectExpr(f"'{name}'", *ROUTE, "total_length"))
-    return contents
+        return table.read().selectExpr(f"'{mart.name}'", *ROUTE, "total_length") if table.exists() else nothing
+
+    return reduce(DataFrame.union, run_concurrently(warehouse.spark, rows_of, MARTS.values()), nothing)
 
 
 class MartRun:
