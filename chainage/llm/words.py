@@ -43,6 +43,7 @@ class Words:
         self.starts = np.flatnonzero(solid & ~joined[:-1])
         self.stops = np.flatnonzero(solid & ~joined[1:]) + 1
         self.firsts = np.searchsorted(self.starts, self.offsets)
+        self._latest: dict[tuple[int, int], np.ndarray] = {}
 
     def __len__(self) -> int:
         return len(self.starts)
@@ -52,13 +53,19 @@ class Words:
         return np.repeat(self.firsts[1:], np.diff(self.firsts)) - np.arange(len(self))
 
     def window_hashes(self, length: int, seed: int = 0) -> np.ndarray:
-        """A 64-bit hash of the ``length`` words from each word on; meaningless where its text has fewer."""
-        hashes, covered = self.hashes(seed), 1
-        while covered < length:
-            shift = min(covered, length - covered)
-            hashes = scrambled(hashes * _STEP + np.roll(hashes, -shift))
-            covered += shift
-        return hashes
+        """A 64-bit hash of the ``length`` words from each word on; meaningless where its text has fewer.
+
+        It is made of the hashes of the window's two halves, which may overlap. The latest result is kept,
+        so that doubling it takes a single step.
+        """
+        if length == 1:
+            return self.hashes(seed)
+        half = (length + 1) // 2
+        halves = self._latest.get((half, seed))
+        if halves is None:
+            halves = self.window_hashes(half, seed)
+        self._latest = {(length, seed): scrambled(halves * _STEP + np.roll(halves, half - length))}
+        return self._latest[length, seed]
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each word. All words take in eight bytes at a time, side by side."""
