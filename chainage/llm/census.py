@@ -6,8 +6,8 @@ So the documents are dealt into *blocks* of a few megabytes, and the keys of win
 order in which it was asked, so that neither question nor answer needs to carry a position.
 
 A key leaves a block once however often it occurs there, which keeps the bucket of a ubiquitous
-window as small as any other. Blocks and packets depend on the rows alone, never on their order,
-so a task that is run again sends and expects the same packets.
+window as small as any other. Blocks and packets never depend on the order in which a task gets its
+rows, so a task that is run again sends and expects the same packets.
 """
 
 import math
@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chainage.llm.runtime import binary_array, flat_bytes, supply_package
+from chainage.functions.expressions import named
+from chainage.llm.runtime import binary_array, flat_bytes, store, supply_package
 
 # A task needs about 40 times the text of a block.
 MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 4 << 20, 64 << 20
@@ -30,6 +31,7 @@ _QUESTIONS = "block long, bucket long, keys binary, facts binary"
 _ANSWERS = "block long, bucket long, answers binary"
 _CLAIM = np.dtype([("check", np.uint64), ("owner", np.int64)])
 _GRADES_PER_DOUBLING = 4
+_LOT = "xxhash64(doc_id, text)"
 
 
 @dataclass(frozen=True)
@@ -84,16 +86,21 @@ class Census:
 
     The methods build one plan, in which every visit to the blocks reads the same shuffle of the texts.
     Packets shrink as blocks multiply. So unless ``block_bytes`` is given, blocks grow with the root of the
-    corpus from a quarter of a terabyte on, which keeps several keys in a packet. No result depends on it.
+    corpus from a quarter of a terabyte on, which keeps several keys in a packet. No result depends on it,
+    except that a tie between claims of one owner goes to the lower block.
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int | None = None):
         supply_package(docs.sparkSession)
-        size = docs.selectExpr("coalesce(sum(octet_length(text) + 16L), 0)").first()[0]
+        weighed = docs.select(*named(lot=_LOT, bytes="octet_length(text) + 16L"))
+        lots = weighed.groupBy("lot").agg(*named(size="sum(bytes)", repeated="sum(bytes) - max(bytes)"))
+        size, most_repeated = lots.selectExpr("coalesce(sum(size), 0)", "coalesce(max(repeated), 0)").first()
         block_bytes = block_bytes or min(max(8 * math.isqrt(size), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
         self._blocks = max(size // block_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
-        block = F.expr(f"pmod(xxhash64(doc_id, text), {self._blocks})")
-        self._docs = docs.withColumn("block", block).repartition("block")
+        drawn = docs.withColumn("lot", F.expr(_LOT))
+        if most_repeated > block_bytes:
+            drawn = _scattered(drawn, lots.where(F.col("repeated") > block_bytes))
+        self._docs = drawn.select(*docs.columns, *named(block=f"pmod(lot, {self._blocks})")).repartition("block")
 
     def frequencies(self, ask: Callable[[Block], pa.Table], replies: DataFrame | None = None) -> DataFrame:
         """The replies to blocks that ``ask`` by ``Block.ask_frequency``, knowing the earlier ``replies``."""
@@ -118,6 +125,17 @@ class Census:
         return blocks.cogroup(replies.groupBy("block")).applyInArrow(with_replies, schema)
 
 
+def _scattered(docs: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Give a ``lot`` of its own to each copy of a row that is repeated often enough to overfill a block.
+
+    There are fewer ``crowded`` lots than blocks. Only their position tells the copies apart, so their
+    new lots are written down, and hold when a task is run again.
+    """
+    lots = F.broadcast(store(crowded.select("lot"), "crowded-lots"))
+    copies = docs.join(lots, "lot", "left_semi").withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
+    return docs.join(lots, "lot", "left_anti").unionByName(store(copies, "copies"))
+
+
 def _answered(questions: DataFrame, decide: Callable[..., np.ndarray], fact_type: np.dtype) -> DataFrame:
     def answer(packets):
         packets = packets.sort_by("block")

@@ -39,8 +39,8 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW_WORDS, block_bytes: int |
     words takes the white space after it along; everything else stays as it was.
 
     A null text is empty, and a text of any length is searched whole. A null id counts as the largest.
-    Rows that share an id are put in a fixed order, so of repeated rows one keeps its passages. No rows
-    give no rows, and other columns are ignored.
+    Rows that share an id are put in one arbitrary order, so of repeated rows, however many, one keeps its
+    passages. No rows give no rows, and other columns are ignored.
     """
     return _cut(docs.select(*named(doc_id="bigint(doc_id)", text=TEXT)), window, block_bytes)
 

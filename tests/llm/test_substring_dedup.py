@@ -74,6 +74,15 @@ def test_of_repeated_rows_one_keeps_its_text_and_a_null_id_comes_last(documents)
     assert tuples(found, "doc_id", "n_removed") == [(5, 0), (5, 30), (9, 0), (None, 25)]
 
 
+def test_a_row_that_is_repeated_very_often_is_spread_over_the_blocks(documents):
+    docs = documents([(None, prose(0, 30))] * 600 + [(doc_id, prose(doc_id, 30)) for doc_id in range(1, 201)])
+    blocks = Census(docs, block_bytes=10_000).visit(lambda block: pa.table({"n": [len(block.docs)]}), "n long", None)
+    [(rows, largest)] = tuples(blocks, "sum(n)", "max(n)")
+    assert rows == 800 and largest < 100
+    found = cut_repeats(docs, block_bytes=10_000)
+    assert tuples(found.groupBy("n_removed").count()) == [(0, 201), (30, 599)]
+
+
 def test_all_rows_and_columns_come_through(documents):
     text = prose(1, 30)
     docs = with_clashing_columns(documents({1: text, 2: f"{text} énd", 3: text, 4: None}))
