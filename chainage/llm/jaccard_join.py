@@ -32,6 +32,8 @@ from chainage.operators.skew import skew_join
 
 _ROW_KEY = "xxhash64(text)"
 _NO_SHINGLES = np.empty(0, np.uint64)
+_POSTED = ("id", "row", "size", "reach")
+_PAIR = ("left_id", "right_id", "left_row", "right_row")
 
 
 @dataclass(frozen=True)
@@ -108,7 +110,8 @@ def _join(docs: DataFrame, similarity: Similarity, block_bytes: int) -> NearDupl
     census = Census(docs.select(*named(doc_id="bigint(doc_id)", text=TEXT, row_key=_ROW_KEY)), block_bytes)
     frequencies = census.frequencies(profiler.count_shingles)
     with scratch_folder(docs.sparkSession) as scratch:
-        profiles = store(census.visit(profiler.profiles, profiler.schema, frequencies), "profiles", scratch)
+        profiles = census.visit(profiler.profiles, profiler.schema, frequencies)
+        profiles = store(profiles.withColumn("row", F.monotonically_increasing_id()), "profiles", scratch)
         links, components = _connect(profiles.where("n_shared > 0 AND doc_id IS NOT NULL"), similarity)
         return NearDuplicates(store(_classes(profiles, components), "classes"), links)
 
@@ -207,19 +210,20 @@ def _inverted_index(linkable: DataFrame) -> DataFrame:
     """The first prefixes of the distinct sets, as postings that know the ``pivot`` of their list.
 
     ``reach`` counts a set's shingles from the posted one on, and so bounds an overlap that begins there.
+    ``row`` names one profile to fetch the set from, so that repeated ids do not multiply its pairs.
     A shared passage gives many lists of the same documents, of which only the earliest is kept.
     """
     postings = (
         linkable.groupBy("digest", "size", "n_shared")
-        .agg(*named(id="min(doc_id)", prefix="first(prefix_0)"))
+        .agg(*named(id="min(doc_id)", row="min(row)", prefix="first(prefix_0)"))
         .selectExpr("*", "posexplode(prefix) AS (position, shingle)")
-        .selectExpr("shingle", "id", "size", "n_shared - position AS reach", "xxhash64(digest) AS member")
+        .selectExpr("shingle", "id", "row", "size", "n_shared - position AS reach", "xxhash64(digest) AS member")
     )
     lists = (
         postings.groupBy("shingle")
         .agg(
             *named(length="count(*)", members="bit_xor(member)", lowest="min(id)", reaches="sum(reach)"),
-            *named(pivot="min(struct(1 - reach / size AS oddness, id, size, reach))"),
+            *named(pivot="min(struct(1 - reach / size AS oddness, id, size, reach, row))"),
         )
         .where("length > 1")
         .groupBy("length", "members", "lowest")
@@ -230,8 +234,8 @@ def _inverted_index(linkable: DataFrame) -> DataFrame:
 
 
 def _pairs_with_pivots(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    pivots = {f"left_{name}": f"pivot.{name}" for name in ("id", "size", "reach")}
-    return _candidates(postings.select(*named(pivots), *_side("right", "id", "size", "reach")), similarity)
+    pivots = {f"left_{name}": f"pivot.{name}" for name in _POSTED}
+    return _candidates(postings.select(*named(pivots), *_side("right", *_POSTED)), similarity)
 
 
 def _pairs_across_classes(postings: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
@@ -239,7 +243,7 @@ def _pairs_across_classes(postings: DataFrame, components: DataFrame, similarity
     classed = store(
         postings.join(components, F.expr("id = node"), "left")
         .where("id != pivot.id")
-        .selectExpr("shingle", "id", "size", "reach", "coalesce(component, id) AS class"),
+        .selectExpr("shingle", *_POSTED, "coalesce(component, id) AS class"),
         "classed-postings",
     )
     mixed_lists = (
@@ -251,8 +255,8 @@ def _pairs_across_classes(postings: DataFrame, components: DataFrame, similarity
     )
     strays = skew_join(classed, mixed_lists, ["shingle"], spread_by=["id"]).where("class != largest")
     pairs = skew_join(
-        classed.select("shingle", *_side("right", "id", "size", "reach", "class")),
-        strays.select("shingle", "largest", *_side("left", "id", "size", "reach", "class")),
+        classed.select("shingle", *_side("right", *_POSTED, "class")),
+        strays.select("shingle", "largest", *_side("left", *_POSTED, "class")),
         ["shingle"],
         spread_by=["right_id"],
     )
@@ -262,7 +266,7 @@ def _pairs_across_classes(postings: DataFrame, components: DataFrame, similarity
 def _candidates(pairs: DataFrame, similarity: Similarity) -> DataFrame:
     """The first order's filter: enough shingles must be left in both sets from the common one on."""
     possible = f"left_id != right_id AND {similarity.reached_by('least(left_reach, right_reach)')}"
-    return store(pairs.where(possible).select("left_id", "right_id").distinct(), "candidates")
+    return store(pairs.where(possible).select(*_PAIR).distinct(), "candidates")
 
 
 def _verified(candidates: DataFrame, linkable: DataFrame, similarity: Similarity) -> DataFrame:
@@ -273,19 +277,18 @@ def _verified(candidates: DataFrame, linkable: DataFrame, similarity: Similarity
     """
     if candidates.isEmpty():
         return candidates.selectExpr("*", "double(NULL) AS jaccard")
-    sets = linkable.withColumnRenamed("doc_id", "id")
 
     def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
         for side, other in (("right", "left"), ("left", "right")):
-            own = sets.select(*_side(side, "id", "size", *columns))
-            pairs = skew_join(pairs, own, [f"{side}_id"], spread_by=[f"{other}_id"], sized_by=candidates)
+            own = linkable.select(*_side(side, "row", "size", *columns))
+            pairs = skew_join(pairs, own, [f"{side}_row"], spread_by=[f"{other}_row"], sized_by=candidates)
         return pairs
 
     prefixes = [f"prefix_{order}" for order in range(1, similarity.orders)]
     suffix = similarity.suffix("greatest(left_size, right_size)")
     bounds = [f"size(array_intersect(left_{name}, right_{name})) + {suffix}" for name in prefixes]
     passes_all = " AND ".join(map(similarity.reached_by, bounds))
-    survivors = with_both(candidates, *prefixes).where(passes_all).select("left_id", "right_id")
+    survivors = with_both(candidates, *prefixes).where(passes_all).select(*_PAIR)
     compared = with_both(survivors, "shared").selectExpr(
         "left_id", "right_id", "left_size", "right_size", "size(array_intersect(left_shared, right_shared)) AS overlap"
     )

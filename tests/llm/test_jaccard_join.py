@@ -78,6 +78,13 @@ def test_large_groups_of_copies_are_not_expanded_into_pairs(documents, stored):
     assert stored["candidates"] == 1000
 
 
+def test_repeated_rows_do_not_multiply_their_pairs(documents, stored):
+    text = prose(1, 60)
+    classes, links = jaccard_join(documents([(1, text), (2, f"{text} more")] * 300), block_bytes=20_000)
+    assert tuples(classes.groupBy("doc_id", "component_id").count()) == [(1, 1, 300), (2, 1, 300)]
+    assert stored["compared"] == links.count() == 1
+
+
 def test_further_orders_reject_what_the_first_lets_through(documents, stored):
     # Two documents share only a passage that is rarer than all else in them, so it leads both prefixes.
     rare, one, other = prose(0, 12), prose(1, 200), prose(2, 200)
