@@ -4,8 +4,8 @@ A document is only cut where it is longer than a sequence (Ding et al., ICML 202
 first, into the fullest bin that has room and no conflict: a bin takes one piece of a cluster of
 duplicates, since a model would learn to copy the second, and a limited number from one source.
 
-Pieces are dealt by hash into groups of bounded size that are packed independently. Every source and
-cluster is thus spread over all groups, however large, and a group wastes about one bin in a thousand.
+Pieces are dealt by hash into groups of bounded size that are packed independently. Every source, cluster
+and repeated row is thus spread over all groups, and a group wastes about one bin in a thousand.
 """
 
 from collections import Counter, defaultdict
@@ -21,6 +21,7 @@ from chainage.llm.token_counts import count_tokens
 from chainage.llm.vocabulary import Vocabulary
 
 _BIN_BITS = 32
+_COPIES_PER_RUN = 100_000
 _PIECE = "doc_id long, piece long, token_start long, n_tokens long, source string, cluster string"
 
 
@@ -63,7 +64,7 @@ def pack_documents(items: DataFrame, packing: Packing = Packing()) -> DataFrame:
     )
     capacity = packing.capacity
     pieces = (
-        store(items.select(*named(columns)), "packing-items")
+        _with_copy_numbers(items.select(*named(columns)))
         .selectExpr("*", f"explode(sequence(0L, greatest(total - 1, 0) div {capacity})) AS piece")
         .select(
             "doc_id",
@@ -71,16 +72,25 @@ def pack_documents(items: DataFrame, packing: Packing = Packing()) -> DataFrame:
             *named(token_start=f"piece * {capacity}", n_tokens=f"least(total - piece * {capacity}, {capacity})"),
             "source",
             "cluster",
+            "copy",
         )
     )
     groups = pieces.count() // packing.group_pieces + 1
     return (
-        pieces.selectExpr("*", f"pmod(xxhash64(*), {groups}) AS packing_group")
+        pieces.selectExpr("* EXCEPT (copy)", f"pmod(xxhash64(*), {groups}) AS packing_group")
         .groupBy("packing_group")
         .applyInArrow(lambda group: _pack_group(group, packing), f"{_PIECE}, bin_id long, bin_offset long")
     )
 
 
+def _with_copy_numbers(items: DataFrame) -> DataFrame:
+    """Tell repeated rows apart by a ``copy`` number. They are counted, and many tasks lay them out again."""
+    counted = items.groupBy(*items.columns).count()
+    runs = counted.selectExpr("*", f"explode(sequence(0L, count - 1, {_COPIES_PER_RUN}L)) AS first_copy")
+    copies = f"explode(sequence(first_copy, least(first_copy + {_COPIES_PER_RUN}, count) - 1)) AS copy"
+    return store(runs.repartition(*runs.columns), "packing-items").selectExpr(*items.columns, copies)
+
+
 @dataclass(slots=True)
 class _Bin:
     number: int
