@@ -1,16 +1,19 @@
 """Nearest neighbours by inner product, as a block matrix join on 8-bit codes.
 
-Queries and candidates are dealt into blocks and quantised once. Each pair of blocks is a tile, whose
-products come from one multiplication of the code matrices. The quantisation errors bound how far a true
-product can be from that estimate, so a pair whose upper bound is below the k-th best lower bound of its
-query is out for certain. The few others are recomputed from the original vectors, and the best of each
-tile are merged by a bounded heap per query. As the bounds are strict, the result is exact.
-
-Blocks are dealt by id, so equal vectors do not meet, and a tile gives at most k pairs per query.
+A block of queries and a block of candidates make a tile, whose products come from one multiplication
+of the code matrices. The quantisation errors bound how far a true product can be from that estimate, so
+a pair whose upper bound is below the k-th best lower bound of its query is out for certain. The few
+others are recomputed from the original vectors, and the best of each tile are merged by a bounded heap
+per query, first within each task and then across tasks. As the bounds are strict, the result is exact.
+
+The queries are dealt by id into *waves* of bounded size. Each wave is broadcast to one scan of the
+candidates, which stay where they are. Only k pairs per query leave a task, and they are released before
+the next wave, so the disk space needed does not grow with the product of the two sides.
 """
 
 import heapq
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, fields
 from functools import partial
 from itertools import groupby, islice
@@ -18,50 +21,60 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 
 from chainage.functions.expressions import is_finite, named
-from chainage.llm.runtime import offsets_of, ranges, supply_package
+from chainage.llm.runtime import offsets_of, ranges, store, supply_package
+from chainage.session import new_run_folder
 
-# Components per block. A side is shuffled once for each block of the other, so use the largest that fit.
+# Sizes in cells of eight bytes: a block of candidates, and a wave of queries with their heaps.
 BLOCK_CELLS = 1 << 19
+WAVE_CELLS = 1 << 23
 
 _LARGEST_CODE = 127
 # Up to this many products of codes add up exactly in single precision, which has the fast kernels.
 _EXACT_TERMS = 1024
 _CELLS_AT_ONCE = 1 << 20
+_CELLS_PER_HEAP_ENTRY = 16
 _ROWS_AT_ONCE = 10_000
+_BEST_OF_TASK = pa.schema({"query_id": pa.int64(), "ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())})
 _NEIGHBOUR = pa.schema({"query_id": pa.int64(), "rank": pa.int32(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
-def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, block_cells: int = BLOCK_CELLS) -> DataFrame:
+def nearest_neighbours(
+    queries: DataFrame, candidates: DataFrame, k: int, block_cells: int = BLOCK_CELLS, wave_cells: int = WAVE_CELLS
+) -> DataFrame:
     """For each query, the ``k`` candidates with the largest inner product, or all if there are fewer.
 
     Both tables have ``vec_id`` and an array ``embedding``. The result has ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``, in double precision. Ties go to the smaller id, and a query never finds its own id.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero, or have a null or
-    non-finite component. Vectors only meet those of their own length. Of such rows that share an id, one
-    stands for all. An empty side gives no rows, and other columns are ignored.
+    non-finite component. Of the other rows that share an id, the vector that sorts first stands for all.
+    Vectors only meet those of their own length. An empty side gives no rows, and other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    supply_package(queries.sparkSession)
-    query_blocks, query_count = _blocks(queries, block_cells)
-    candidate_blocks, candidate_count = _blocks(candidates, block_cells)
-
-    def in_tiles(blocks: DataFrame, own: str, other: str, others: int) -> GroupedData:
-        copies = blocks.selectExpr("*", f"block AS {own}", f"explode(sequence(0L, {others - 1})) AS {other}")
-        return copies.groupBy("length", "tile_row", "tile_column")
-
-    return (
-        in_tiles(query_blocks, "tile_row", "tile_column", candidate_count)
-        .cogroup(in_tiles(candidate_blocks, "tile_column", "tile_row", query_count))
-        .applyInArrow(lambda left, right: _search_tile(left, right, k), "query_id long, ids binary, scores binary")
-        .repartition("query_id")
-        .sortWithinPartitions("query_id")
-        .mapInArrow(partial(_merge_tiles, k=k), "query_id long, rank int, vec_id long, score double")
-    )
+    spark = queries.sparkSession
+    supply_package(spark)
+    queries, candidates, folder = _usable(queries), _usable(candidates), new_run_folder(spark, "neighbours")
+    cells = queries.selectExpr(f"coalesce(sum(size(vector) + {k * _CELLS_PER_HEAP_ENTRY}L), 0)").first()[0]
+    waves = cells // wave_cells + 1
+    for wave in range(waves):
+        own_queries = queries.where(f"pmod(xxhash64(vec_id), {waves}) = {wave}")
+        shared = spark.sparkContext.broadcast(_by_length(own_queries.toArrow()))
+        search = partial(_search, queries=shared, k=k, block_cells=block_cells)
+        found = (
+            candidates.mapInArrow(search, "query_id long, ids array<long>, scores array<double>")
+            .repartition("query_id")
+            .sortWithinPartitions("query_id")
+            .mapInArrow(partial(_merge, k=k), "query_id long, rank int, vec_id long, score double")
+        )
+        store(found, f"wave-{wave}", folder)
+        shared.destroy()
+    return spark.read.parquet(folder, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -86,20 +99,8 @@ class Quantised:
         code_norms = np.linalg.norm(codes, axis=1)
         return cls(ids, vectors, codes.astype(np.int8), largest / _LARGEST_CODE, code_norms, residual_norms)
 
-    @classmethod
-    def from_row(cls, row: pa.Table) -> "Quantised":
-        """Read what ``as_row`` wrote."""
-        types = {"ids": np.int64, "codes": np.int8}
-        arrays = {name: np.frombuffer(row[name][0].as_py(), types.get(name, np.float64)) for name in _PARTS}
-        count = len(arrays["ids"])
-        return cls(**arrays | {name: arrays[name].reshape(count, -1) for name in ("vectors", "codes")})
-
-    def as_row(self) -> dict[str, list[bytes]]:
-        """The block as the cells of one row."""
-        return {name: [getattr(self, name).tobytes()] for name in _PARTS}
-
     def __getitem__(self, rows: slice) -> "Quantised":
-        return Quantised(*(getattr(self, name)[rows] for name in _PARTS))
+        return Quantised(*(getattr(self, field.name)[rows] for field in fields(self)))
 
     def product_bounds(self, other: "Quantised") -> tuple[np.ndarray, np.ndarray]:
         """Matrices between which the inner products of these vectors with the ``other`` ones lie."""
@@ -115,38 +116,25 @@ class Quantised:
         return (products - errors) * scales, (products + errors) * scales
 
 
-_PARTS = [field.name for field in fields(Quantised)]
-
-
-def _blocks(rows: DataFrame, block_cells: int) -> tuple[DataFrame, int]:
-    """The usable vectors as one row for each length and block, and the number of blocks."""
-    usable = rows.select(*named(vec_id="bigint(vec_id)", vector="CAST(embedding AS array<double>)")).where(
-        f"vec_id IS NOT NULL AND forall(vector, x -> {is_finite('x')}) AND exists(vector, x -> x != 0)"
-    )
-    count = usable.selectExpr("coalesce(sum(size(vector)), 0)").first()[0] // block_cells + 1
-    dealt = usable.select("*", *named(length="bigint(size(vector))", block=f"pmod(xxhash64(vec_id), {count})"))
-    schema = f"length long, block long, {', '.join(f'{name} binary' for name in _PARTS)}"
-    return dealt.groupBy("length", "block").applyInArrow(_quantise_block, schema), count
-
+class _Best:
+    """The best ``k`` candidates of a query so far, in a heap that has the weakest on top."""
 
-def _quantise_block(rows: pa.Table) -> pa.Table:
-    ids = rows["vec_id"].to_numpy()
-    vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-    order = np.lexsort((*vectors.T, ids)) if len(np.unique(ids)) < len(ids) else np.argsort(ids)
-    chosen = order[np.append(True, np.diff(ids[order]) != 0)]
-    block = Quantised.of(ids[chosen], vectors[chosen])
-    return pa.table({"length": rows["length"][:1], "block": rows["block"][:1], **block.as_row()})
+    def __init__(self, k: int):
+        self._k = k
+        self._heap: list[tuple[float, int]] = []
 
+    def offer(self, ids: Iterable[int], scores: Iterable[float]) -> None:
+        """Take in candidates, which must come best first."""
+        for entry in zip(scores, (-vec_id for vec_id in ids)):
+            if len(self._heap) < self._k:
+                heapq.heappush(self._heap, entry)
+            elif heapq.heappushpop(self._heap, entry) is entry:
+                break
 
-def _search_tile(query_row: pa.Table, candidate_row: pa.Table, k: int) -> pa.Table:
-    found = []
-    if len(query_row) and len(candidate_row):
-        queries, candidates = Quantised.from_row(query_row), Quantised.from_row(candidate_row)
-        strip = max(_CELLS_AT_ONCE // len(candidates.ids), 1)
-        for start in range(0, len(queries.ids), strip):
-            found += best_in_tile(queries[start : start + strip], candidates, k)
-    rows = [{"query_id": query, "ids": ids.tobytes(), "scores": scores.tobytes()} for query, ids, scores in found]
-    return pa.Table.from_pylist(rows, pa.schema({"query_id": pa.int64(), "ids": pa.binary(), "scores": pa.binary()}))
+    def ranked(self) -> tuple[list[int], list[float]]:
+        """The ids and the scores, best first."""
+        entries = sorted(self._heap, reverse=True)
+        return [-negated_id for _, negated_id in entries], [score for score, _ in entries]
 
 
 def surviving_pairs(queries: Quantised, candidates: Quantised, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -173,25 +161,64 @@ def best_in_tile(queries: Quantised, candidates: Quantised, k: int) -> Iterator[
     return zip(queries.ids.tolist(), np.split(ids[best], cuts), np.split(scores[best], cuts))
 
 
-def _merge_tiles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    tile_results = (row for batch in batches for row in batch.to_pylist())
-    neighbours = (
-        (query, rank, -negated_id, score)
-        for query, results in groupby(tile_results, itemgetter("query_id"))
-        for rank, (score, negated_id) in enumerate(_best_of(results, k), 1)
+def _usable(rows: DataFrame) -> DataFrame:
+    """One usable ``vector`` for each ``vec_id``, from a stored table that keeps the given precision."""
+    in_double = "CAST(embedding AS array<double>)"
+    distinct = (
+        rows.select("embedding", *named(vec_id="bigint(vec_id)"))
+        .where(f"vec_id IS NOT NULL AND forall({in_double}, x -> {is_finite('x')})")
+        .where(f"exists({in_double}, x -> x != 0)")
+        .groupBy("vec_id")
+        .agg(*named(embedding="min(embedding)"))
     )
-    while rows := list(islice(neighbours, _ROWS_AT_ONCE)):
-        yield pa.RecordBatch.from_arrays(list(zip(*rows)), schema=_NEIGHBOUR)
-
-
-def _best_of(tile_results: Iterator[dict], k: int) -> list[tuple[float, int]]:
-    """The best ``k`` pairs of score and negated id, through a heap that has the weakest on top."""
-    heap: list[tuple[float, int]] = []
-    for result in tile_results:
-        ids, scores = np.frombuffer(result["ids"], np.int64).tolist(), np.frombuffer(result["scores"]).tolist()
-        for entry in zip(scores, (-vec_id for vec_id in ids)):
-            if len(heap) < k:
-                heapq.heappush(heap, entry)
-            elif heapq.heappushpop(heap, entry) is entry:
-                break
-    return sorted(heap, reverse=True)
+    return store(distinct, "vectors").select("vec_id", *named(vector=in_double))
+
+
+def _by_length(rows: pa.Table | pa.RecordBatch) -> dict[int, Quantised]:
+    lengths, blocks = pc.list_value_length(rows["vector"]), {}
+    for length in pc.unique(lengths).to_pylist():
+        own = rows.filter(pc.equal(lengths, length))
+        vectors = pc.list_flatten(own["vector"]).to_numpy().reshape(-1, length)
+        blocks[length] = Quantised.of(own["vec_id"].to_numpy(), vectors)
+    return blocks
+
+
+def _tiles(
+    queries: dict[int, Quantised], batch: pa.RecordBatch, block_cells: int
+) -> Iterator[tuple[Quantised, Quantised]]:
+    """Each block of the candidates in ``batch`` with each strip of the queries of its length."""
+    block_rows = max(block_cells // pc.max(pc.list_value_length(batch["vector"])).as_py(), 1)
+    for first in range(0, len(batch), block_rows):
+        blocks = _by_length(batch.slice(first, block_rows))
+        for length in blocks.keys() & queries.keys():
+            strip = max(_CELLS_AT_ONCE // len(blocks[length].ids), 1)
+            for start in range(0, len(queries[length].ids), strip):
+                yield queries[length][start : start + strip], blocks[length]
+
+
+def _search(
+    batches: Iterator[pa.RecordBatch], queries: Broadcast, k: int, block_cells: int
+) -> Iterator[pa.RecordBatch]:
+    best = defaultdict(partial(_Best, k))
+    for batch in filter(len, batches):
+        for strip, block in _tiles(queries.value, batch, block_cells):
+            for query, ids, scores in best_in_tile(strip, block, k):
+                best[query].offer(ids.tolist(), scores.tolist())
+    yield from _batches(((query, *own.ranked()) for query, own in best.items()), _BEST_OF_TASK)
+
+
+def _merge(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    def neighbours() -> Iterator[tuple]:
+        from_tasks = (row for batch in batches for row in batch.to_pylist())
+        for query, results in groupby(from_tasks, itemgetter("query_id")):
+            best = _Best(k)
+            for result in results:
+                best.offer(result["ids"], result["scores"])
+            yield from ((query, rank, *found) for rank, found in enumerate(zip(*best.ranked()), 1))
+
+    return _batches(neighbours(), _NEIGHBOUR)
+
+
+def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, _ROWS_AT_ONCE)):
+        yield pa.RecordBatch.from_arrays(list(zip(*some)), schema=schema)

@@ -28,15 +28,15 @@ def test_the_bounds_rule_out_nearly_all_pairs():
     assert 10 * 100 <= len(rows) < 30 * 100
 
 
-@pytest.mark.parametrize("block_cells", [400, 1 << 19])
-def test_the_search_is_exact_with_ties_and_differences_finer_than_a_code(tables, block_cells):
+@pytest.mark.parametrize("sizes", [{"block_cells": 400, "wave_cells": 30_000}, {}], ids=str)
+def test_the_search_is_exact_with_ties_and_differences_finer_than_a_code(tables, sizes):
     noise = np.random.default_rng(1)
     common = noise.normal(size=16) * 3
     found = np.vstack([noise.normal(size=(300, 16)), [common] * 100, common + noise.normal(size=(100, 16)) * 1e-5])
     vectors = dict(zip(noise.permutation(np.arange(-250, 250)).tolist(), found.tolist()))
     queries = {vec_id: vector for vec_id, vector in vectors.items() if vec_id % 7 == 0}
     result = nearest_neighbours(
-        tables.other(LAYOUT, queries.items()), tables.other(LAYOUT, vectors.items()), 70, block_cells
+        tables.other(LAYOUT, queries.items()), tables.other(LAYOUT, vectors.items()), 70, **sizes
     )
     assert tuples(result) == brute_force.nearest(queries, vectors, 70)
 
@@ -49,6 +49,12 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(table
     assert tuples(nearest_neighbours(vectors, vectors, 20)) == brute_force.nearest(usable, usable, 20)
 
 
+def test_the_first_vector_of_a_repeated_id_stands_for_all(tables):
+    distinct = {1: [1.0, 2.0], 2: [3.0, 1.0], 3: [0.5, 0.5]}
+    vectors = tables.other(LAYOUT, [*((1, [2.0, float(n)]) for n in range(500)), (1, None), *distinct.items()])
+    assert tuples(nearest_neighbours(vectors, vectors, 2)) == brute_force.nearest(distinct, distinct, 2)
+
+
 def test_an_empty_side(tables):
     some, none = tables.other(LAYOUT, [(1, [1.0])]), tables.other(LAYOUT, [])
     assert nearest_neighbours(some, none, 3).isEmpty() and nearest_neighbours(none, some, 3).isEmpty()
