@@ -8,6 +8,14 @@ from typing import NamedTuple
 
 SEED_KINDS = ("email", "ip", "card", "phone")
 
+# The words with which texts label identifiers that have no format of their own, and their patterns.
+_LABELS = {
+    "credential": ("password", "passwd", "secret", "token", "api key", "api_key", "apikey", "access_token"),
+    "official": ("ssn", "social security number", "passport", "passport no", "passport number", "tax id"),
+    "account": ("iban", "account no", "account number"),
+}
+LABEL_PATTERNS = {f"{label} {sign} _": kind for kind, labels in _LABELS.items() for label in labels for sign in ":="}
+
 _EMAIL_START = "[A-Za-z0-9._%+-]"
 _EMAIL = rf"{_EMAIL_START}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _IP = r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"

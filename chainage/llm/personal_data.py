@@ -5,7 +5,8 @@ patterns, and patterns and strings (*instances*) form a bipartite graph over the
 is trusted as far as its distinct instances are known to be of one kind; an unknown instance in a trusted
 pattern becomes known, with a little less confidence, and vouches for further patterns. This goes on
 until nothing new is learned (Agichtein and Gravano, DL 2000). A learned instance is then marked wherever
-it occurs, in any context.
+it occurs, in any context. Passwords and the like have no format, so their first instances are those that
+a text labels as such.
 
 The texts are read once. Intermediate tables hold instances only as hashes.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from chainage.functions.expressions import named, quoted
 from chainage.llm.documents import join_decisions, with_new_text
-from chainage.llm.identifiers import ORDINARY, SEED_KINDS, contexts, mentions
+from chainage.llm.identifiers import LABEL_PATTERNS, ORDINARY, SEED_KINDS, contexts, mentions
 from chainage.llm.runtime import map_texts, store
 from chainage.operators.skew import skew_join
 
@@ -28,6 +29,7 @@ from chainage.operators.skew import skew_join
 LEARNED = "identifier"
 
 _ROW_KEY = "xxhash64(text)"
+_PLACE = ("doc_id", "row_key", "start", "end")
 _IS_SEED = f"kind IN {SEED_KINDS}"
 _MENTION_FIELDS = "start int, end int, kind string, value string, patterns array<string>"
 _MENTION_TYPE = pa.struct(
@@ -42,11 +44,16 @@ class Bootstrapping:
     A pattern's confidence is the summed confidence of its instances of one kind, over the number of all its
     instances plus ``doubt``, so that a few lucky ones prove nothing. An instance gets ``decay`` times the
     confidence of its best pattern, which damps drift. A pattern is trusted from ``min_confidence``.
+
+    In a large corpus every common string, such as ``sha256``, stands in a trusted pattern somewhere. So an
+    instance is only learned if ``min_trusted_share`` of the patterns of its distinct contexts are trusted.
+    Otherwise it is marked just where it stands in a trusted pattern, and vouches for nothing.
     """
 
     min_confidence: float = 0.6
     doubt: float = 2.0
     decay: float = 0.95
+    min_trusted_share: float = 0.1
 
 
 class PersonalData(NamedTuple):
@@ -59,7 +66,7 @@ class PersonalData(NamedTuple):
 def find_personal_data(
     docs: DataFrame, bootstrapping: Bootstrapping = Bootstrapping(), seeds: DataFrame | None = None
 ) -> PersonalData:
-    """Find e-mail and IP addresses, card and telephone numbers, and whatever stands in their contexts.
+    """Find e-mail and IP addresses, card and telephone numbers, labelled values, and what stands in their contexts.
 
     ``seeds`` may list further known identifiers by ``value`` and ``kind``, such as some staff numbers. The
     result has, per row, ``doc_id`` and ``spans``: ``kind``, ``start``, ``end`` (code points, end excluded),
@@ -102,43 +109,50 @@ def _extract(docs: DataFrame, bootstrapping: Bootstrapping, seeds: DataFrame | N
     present = found.where("number IS NOT NULL")
     learned, patterns = _bootstrap(present, bootstrapping, seeds)
 
-    place = ["doc_id", "row_key", "start", "end"]
-    by_format = present.where(_IS_SEED).selectExpr(*place, "kind", "kind AS origin", "1D AS confidence")
-    unknown = present.where("kind IS NULL").select(*place, "instance")
-    by_context = skew_join(unknown, learned, ["instance"], spread_by=["doc_id", "start"]).selectExpr(
-        *place, f"'{LEARNED}' AS kind", "kind AS origin", "confidence"
-    )
+    by_format = present.where(_IS_SEED).selectExpr(*_PLACE, "kind", "kind AS origin", "1D AS confidence")
+    by_context = _learned_spans(present.where("kind IS NULL"), learned, patterns, bootstrapping.decay)
     span = "struct(kind, start, end, origin, confidence) AS span"
     in_order = f"sort_array(collect_set(struct(start, array_position(array{SEED_KINDS}, kind), {span}))).span"
     spans = by_format.union(by_context).groupBy("doc_id", "row_key").agg(*named(spans=in_order))
     return found.where("coalesce(number, 0) = 0").select("doc_id", "row_key"), spans, patterns
 
 
+def _learned_spans(unknown: DataFrame, learned: DataFrame, patterns: DataFrame, decay: float) -> DataFrame:
+    """Those ``unknown`` mentions that are of a ``learned`` instance or stand in one of the trusted ``patterns``."""
+
+    def matched(key: str, value: str, believed: DataFrame) -> DataFrame:
+        keyed = unknown.select(*_PLACE, *named({key: value}))
+        return skew_join(keyed, believed, [key], spread_by=["doc_id", "start"]).select(*_PLACE, "kind", "confidence")
+
+    return (
+        matched("instance", "instance", learned)
+        .union(matched("pattern", "explode(patterns)", patterns.withColumn("confidence", F.col("confidence") * decay)))
+        .groupBy(*_PLACE)
+        .agg(*named(best="max(struct(confidence, kind))"))
+        .selectExpr(*_PLACE, f"'{LEARNED}' AS kind", "best.kind AS origin", "best.confidence")
+    )
+
+
 def _bootstrap(present: DataFrame, bootstrapping: Bootstrapping, seeds: DataFrame | None) -> tuple[DataFrame, ...]:
     """The known instances and the trusted patterns, each with ``kind`` and ``confidence``, once both are stable."""
-    edges = store(present.selectExpr("instance", "explode(patterns) AS pattern").distinct(), "pattern-instances")
+    in_context = present.select("instance", "patterns").distinct().withColumn("pattern", F.explode("patterns"))
+    edges = store(in_context.groupBy("instance", "pattern").agg(*named(weight="count(*)")), "pattern-instances")
     certain = present.where("kind IS NOT NULL").select("instance", "kind")
     if seeds is not None:
         given = seeds.dropna(subset=["value", "kind"])
         certain = certain.union(given.selectExpr(_instance("string(value)"), "kind"))
     known = store(certain.groupBy("instance").agg(*named(kind="max(kind)", confidence="1D")), "instances")
     sizes = edges.groupBy("pattern").agg(*named(instances="count(*)"))
-    trust = f"evidence / (instances + {bootstrapping.doubt}D)"
+    weights = edges.groupBy("instance").agg(*named(whole_weight="sum(weight)"))
     while True:
-        patterns = store(
-            skew_join(edges, known.where(f"kind != '{ORDINARY}'"), ["instance"], spread_by=["pattern"])
-            .groupBy("pattern", "kind")
-            .agg(*named(evidence="sum(decimal(confidence * 1e6)) / 1e6"))
-            .join(sizes, "pattern")
-            .selectExpr("pattern", "kind", f"{trust} AS confidence", "instances")
-            .where(F.col("confidence") >= bootstrapping.min_confidence),
-            "patterns",
-        )
+        patterns = store(_trusted_patterns(edges, sizes, known, bootstrapping), "patterns")
         fresh = store(
             skew_join(edges, patterns, ["pattern"], spread_by=["instance"])
             .groupBy("instance")
-            .agg(*named(best="max(struct(confidence, kind))"))
+            .agg(*named(best="max(struct(confidence, kind))", trusted_weight="sum(weight)"))
             .join(known, "instance", "left_anti")
+            .join(weights, "instance")
+            .where(f"trusted_weight >= {bootstrapping.min_trusted_share}D * whole_weight")
             .selectExpr("instance", "best.kind", f"best.confidence * {bootstrapping.decay}D AS confidence"),
             "instances",
         )
@@ -147,6 +161,25 @@ def _bootstrap(present: DataFrame, bootstrapping: Bootstrapping, seeds: DataFram
         known = known.union(fresh)
 
 
+def _trusted_patterns(edges: DataFrame, sizes: DataFrame, known: DataFrame, bootstrapping: Bootstrapping) -> DataFrame:
+    """The labels, and the patterns for which the ``known`` instances of one kind vouch."""
+    vouched = (
+        skew_join(edges, known.where(f"kind != '{ORDINARY}'"), ["instance"], spread_by=["pattern"])
+        .groupBy("pattern", "kind")
+        .agg(*named(evidence="sum(decimal(confidence * 1e6)) / 1e6"))
+        .groupBy("pattern")
+        .agg(*named(best="max(struct(evidence, kind))"))
+    )
+    labels = F.create_map(*(F.lit(part) for entry in LABEL_PATTERNS.items() for part in entry))
+    confidence = f"nvl2(labelled, 1D, best.evidence / (instances + {bootstrapping.doubt}D))"
+    return (
+        sizes.join(vouched, "pattern", "left")
+        .withColumn("labelled", labels[F.col("pattern")])
+        .select("pattern", *named(kind="coalesce(labelled, best.kind)", confidence=confidence), "instances")
+        .where(F.col("confidence") >= bootstrapping.min_confidence)
+    )
+
+
 def _instance(value: str) -> str:
     return f"xxhash64(lower({value}))"
 

@@ -69,6 +69,17 @@ def test_mixed_contexts_and_repeated_evidence_teach_nothing(documents):
     assert found.patterns.isEmpty() and found.spans.where("array_contains(spans.kind, 'identifier')").isEmpty()
 
 
+def test_labelled_values_teach_other_contexts_but_a_common_string_is_marked_in_place_only(documents):
+    keys = [f"k{number}-made-up" for number in range(10)]
+    lines = [*(f'Token = "{key}"\nlogin with {key}' for key in keys), "login with zq81-unseen", "token = sha256"]
+    texts = dict(enumerate(lines + [f"{prose(seed, 3)} sha256" for seed in range(30)]))
+    spans = marked(find_personal_data(documents(texts)), texts)
+    expected = {doc_id: [("identifier", "credential", key)] * 2 for doc_id, key in enumerate(keys)}
+    assert spans == expected | {
+        10: [("identifier", "credential", "zq81-unseen")], 11: [("identifier", "credential", "sha256")]
+    }
+
+
 def test_given_seeds_start_a_kind_of_their_own(documents, tables):
     texts = {number: f"Badge no. B{7000 + number}Q" for number in range(10)}
     seeds = tables.other(
