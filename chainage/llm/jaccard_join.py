@@ -96,13 +96,22 @@ def drop_near_duplicates(
 
     Rows without an id stay. Of rows that are equal in id and text, one stays.
     """
-    staying = _join(docs, similarity, block_bytes).classes.where("doc_id <=> component_id")
-    return (
-        join_decisions(docs, staying, _ROW_KEY, "left_semi")
+    affected = store(
+        _join(docs, similarity, block_bytes)
+        .classes.groupBy("doc_id", "row_key")
+        .agg(*named(copies="count(*)", one_stays="bool_or(doc_id <=> component_id)"))
+        .where("copies > 1 OR NOT one_stays"),
+        "affected-rows",
+    )
+    untouched, repeated = join_decisions(docs, affected, _ROW_KEY, "left_anti"), affected.where("one_stays")
+    if repeated.isEmpty():
+        return untouched.select("doc.*")
+    first_copies = (
+        join_decisions(docs, repeated, _ROW_KEY, "left_semi")
         .selectExpr("doc", "row_number() OVER (PARTITION BY own_key, own_id ORDER BY own_id) AS copy")
         .where("copy = 1")
-        .select("doc.*")
     )
+    return untouched.select("doc.*").union(first_copies.select("doc.*"))
 
 
 def _join(docs: DataFrame, similarity: Similarity, block_bytes: int) -> NearDuplicates:
