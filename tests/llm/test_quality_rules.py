@@ -8,6 +8,7 @@ import pytest
 from chainage.llm import robust_covariance
 from chainage.llm.quality_rules import QualityRules, drop_outliers, judge_documents
 from chainage.llm.robust_covariance import chi_square_quantile, on_grid, robust_estimates, with_distance
+from chainage.llm.text_statistics import text_statistics
 from tests.helpers import tuples
 from tests.llm import brute_force
 from tests.llm.helpers import prose, with_clashing_columns
@@ -30,6 +31,12 @@ def test_counts_and_fixed_rules(documents):
     assert found.where("kept = base_failed").isEmpty()
 
 
+def test_capitals_and_nonletters_in_any_script(documents):
+    texts = {1: "Éa Жж\t漢字 e\u0301 ǅʰ", 2: "A1, #\xa0😀\n", 3: None}
+    found = text_statistics(documents(texts), {"doc_id": "doc_id"})
+    assert tuples(found, "doc_id", "n_capitals", "n_nonletters") == [(1, 2, 0), (2, 1, 5), (3, 0, 0)]
+
+
 def test_chi_square_quantiles():
     found = [chi_square_quantile(*case) for case in ((0.95, 1), (0.5, 2), (0.975, 6))]
     assert found == pytest.approx([3.841459, 1.386294, 14.449375])
