@@ -128,13 +128,26 @@ def _join(docs: DataFrame, similarity: Similarity, block_bytes: int) -> NearDupl
 def _connect(linkable: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Links that suffice to connect every class, and their components."""
     postings = store(_inverted_index(linkable), "postings")
+    ties = _ties_by_id(linkable)
     links = _verified(_pairs_with_pivots(postings, similarity), linkable, similarity)
-    components = connected_components(links, "left_id", "right_id")
+    components = connected_components(ties.union(links.select(*ties.columns)), *ties.columns)
     more_links = _verified(_pairs_across_classes(postings, components, similarity), linkable, similarity)
     if more_links.isEmpty():
         return links, components
     links = links.unionByName(more_links)
-    return links, connected_components(links, "left_id", "right_id")
+    return links, connected_components(ties.union(links.select(*ties.columns)), *ties.columns)
+
+
+def _ties_by_id(linkable: DataFrame) -> DataFrame:
+    """Edges from each id that has several different sets to the representatives of those sets."""
+    ambiguous = linkable.groupBy("doc_id").agg(*named(several="min(xxhash64(digest)) < max(xxhash64(digest))"))
+    ambiguous = ambiguous.where("several")
+    if ambiguous.isEmpty():
+        return linkable.selectExpr("doc_id AS left_id", "doc_id AS right_id").where("false")
+    sets = linkable.select("doc_id", "digest").distinct().join(ambiguous, "doc_id", "left_semi")
+    representatives = linkable.groupBy("digest").agg(*named(left_id="min(doc_id)"))
+    tied = skew_join(sets, representatives, ["digest"], spread_by=["doc_id"])
+    return store(tied.selectExpr("left_id", "doc_id AS right_id"), "ties")
 
 
 @dataclass(frozen=True)
@@ -251,7 +264,7 @@ def _pairs_across_classes(postings: DataFrame, components: DataFrame, similarity
     """All candidates in different classes. At least one of them is outside the largest class of their list."""
     classed = store(
         postings.join(components, F.expr("id = node"), "left")
-        .where("id != pivot.id")
+        .where("row != pivot.row")
         .selectExpr("shingle", *_POSTED, "coalesce(component, id) AS class"),
         "classed-postings",
     )
@@ -285,7 +298,7 @@ def _verified(candidates: DataFrame, linkable: DataFrame, similarity: Similarity
     first. So the prefixes must share at least one, and as many as the longer suffix cannot supply.
     """
     if candidates.isEmpty():
-        return candidates.selectExpr("*", "double(NULL) AS jaccard")
+        return candidates.selectExpr("left_id", "right_id", "double(NULL) AS jaccard")
 
     def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
         for side, other in (("right", "left"), ("left", "right")):

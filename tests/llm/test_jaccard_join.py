@@ -85,6 +85,14 @@ def test_repeated_rows_do_not_multiply_their_pairs(documents, stored):
     assert stored["compared"] == links.count() == 1
 
 
+def test_different_texts_under_one_id_are_one_node_with_all_their_links(documents):
+    # The first text is the most typical of its list, yet only its namesake is close enough to document 2.
+    rows = [(1, "a b c d e f g i j"), (1, "a b c d e f g y"), (2, "a b c d e f g x"), *[(3, "i j")] * 8]
+    rows += [(10, "k l"), (11, "m n"), (12, "k l"), (12, "m n")]
+    classes = jaccard_join(documents(rows), Similarity(shingle_words=1)).classes
+    assert set(tuples(classes, "doc_id", "component_id")) == {(1, 1), (2, 1), (3, 3), (10, 10), (11, 10), (12, 10)}
+
+
 def test_further_orders_reject_what_the_first_lets_through(documents, stored):
     # Two documents share only a passage that is rarer than all else in them, so it leads both prefixes.
     rare, one, other = prose(0, 12), prose(1, 200), prose(2, 200)
