@@ -32,6 +32,7 @@ from chainage.operators.skew import skew_join
 
 _ROW_KEY = "xxhash64(text)"
 _NO_SHINGLES = np.empty(0, np.uint64)
+_BANDS_PER_DOUBLING = 16
 _POSTED = ("id", "row", "size", "reach")
 _PAIR = ("left_id", "right_id", "left_row", "right_row")
 
@@ -55,6 +56,10 @@ class Similarity:
         """SQL: whether that many common shingles link sets of ``left_size`` and ``right_size``."""
         return f"{100 + self.percent}L * ({overlap}) >= {self.percent} * (left_size + right_size)"
 
+    def largest_partner(self, size: str, overlap: str) -> str:
+        """SQL: the size of the largest set that so many common shingles link to a set of that ``size``."""
+        return f"({100 + self.percent}L * {overlap}) div {self.percent} - {size}"
+
     def suffix(self, size: str) -> str:
         """SQL: how many shingles of a set of that size lie beyond its prefix."""
         return f"(({self.percent} * {size} - 1) div 100)"
@@ -268,6 +273,24 @@ def _pairs_across_classes(postings: DataFrame, components: DataFrame, similarity
         .selectExpr("shingle", *_POSTED, "coalesce(component, id) AS class"),
         "classed-postings",
     )
+    strays = store(_strays(classed, similarity), "strays")
+    pairs = skew_join(
+        classed.select("shingle", *_side("right", *_POSTED, "class")),
+        strays.select("shingle", "largest", *_side("left", *_POSTED, "class")),
+        ["shingle"],
+        spread_by=["right_id"],
+    )
+    return _candidates(pairs.where("right_class = largest OR left_class < right_class"), similarity)
+
+
+def _strays(classed: DataFrame, similarity: Similarity) -> DataFrame:
+    """The postings outside the ``largest`` class of their list, if the list has a set of a size to suit them.
+
+    Pages that are mostly one template all meet in its lists, though each has too much of its own to link.
+    They are ruled out one by one instead of pair by pair, against a summary of their list: the smallest
+    set and the largest possible partner in each band of sizes, of which there are at most a few hundred.
+    """
+    sized = classed.withColumn("room", F.expr(similarity.largest_partner("size", "reach")))
     mixed_lists = (
         classed.groupBy("shingle", "class")
         .count()
@@ -275,14 +298,17 @@ def _pairs_across_classes(postings: DataFrame, components: DataFrame, similarity
         .agg(*named(largest="max(struct(count, class)).class", classes="count(*)"))
         .where("classes > 1")
     )
-    strays = skew_join(classed, mixed_lists, ["shingle"], spread_by=["id"]).where("class != largest")
-    pairs = skew_join(
-        classed.select("shingle", *_side("right", *_POSTED, "class")),
-        strays.select("shingle", "largest", *_side("left", *_POSTED, "class")),
-        ["shingle"],
-        spread_by=["right_id"],
+    summaries = (
+        sized.groupBy("shingle", *named(band=f"floor({_BANDS_PER_DOUBLING} * log2(size))"))
+        .agg(*named(smallest="min(size)", room="max(room)"))
+        .groupBy("shingle")
+        .agg(*named(bands="collect_list(struct(smallest, room))"))
+    )
+    return (
+        skew_join(sized, mixed_lists.join(summaries, "shingle"), ["shingle"], spread_by=["id"])
+        .where("class != largest AND exists(bands, band -> band.smallest <= room AND size <= band.room)")
+        .select(*classed.columns, "largest")
     )
-    return _candidates(pairs.where("right_class = largest OR left_class < right_class"), similarity)
 
 
 def _candidates(pairs: DataFrame, similarity: Similarity) -> DataFrame:

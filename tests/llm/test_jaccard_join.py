@@ -78,6 +78,15 @@ def test_large_groups_of_copies_are_not_expanded_into_pairs(documents, stored):
     assert stored["candidates"] == 1000
 
 
+def test_pages_of_one_template_are_ruled_out_without_pairing_them(documents, stored):
+    template = prose(1, 44)
+    texts = {page: f"{template} {' '.join(f'own{page}-{word}' for word in range(10))}" for page in range(1000)}
+    texts[1000] = " ".join(template.split()[:30])
+    classes = jaccard_join(documents(texts)).classes
+    assert classes.where("component_id = doc_id").count() == len(texts)
+    assert stored["classed-postings"] >= 999 and stored["strays"] == 0
+
+
 def test_repeated_rows_do_not_multiply_their_pairs(documents, stored):
     text = prose(1, 60)
     classes, links = jaccard_join(documents([(1, text), (2, f"{text} more")] * 300), block_bytes=20_000)
