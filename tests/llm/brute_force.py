@@ -1,9 +1,14 @@
 """What the operators should compute, written in the plainest way."""
 
+import hashlib
+import math
 import re
+import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -108,3 +113,80 @@ def nearest(queries: dict[int, list[float]], candidates: dict[int, list[float]],
         best = sorted((-product(query, vector), i) for i, vector in others.items())[:k]
         found += [(query_id, rank, i, -negated) for rank, (negated, i) in enumerate(best, 1)]
     return found
+
+
+def sha256(*texts: str) -> str:
+    return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+
+def merkle_leaf(doc_id, text, lang, source, n_chars) -> str:
+    fields = (doc_id, source, lang, n_chars, text)
+    return sha256(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in fields))
+
+
+def merkle_tree(leaves: list[str]) -> tuple[str, list[list[tuple]]]:
+    """The root, and each leaf's left and right siblings on the way to it, from a tree that is kept whole."""
+    level, witnesses, height = leaves, [[] for _ in leaves], 0
+    while len(level) > 1:
+        padded = [*level, None]
+        for position, witness in enumerate(witnesses):
+            place = position >> height
+            witness.append((padded[place - 1], None) if place % 2 else (None, padded[place + 1]))
+        level, height = [sha256(*level[first : first + 2]) for first in range(0, len(level), 2)], height + 1
+    return level[0], witnesses
+
+
+def manifest(docs: list[tuple]) -> list[tuple]:
+    """Id, leaf, subroot, root and witness of each row of ``docs``, which are in the layout of the documents."""
+    groups = defaultdict(list)
+    for doc in docs:
+        groups[doc[2]].append((doc[0], merkle_leaf(*doc)))
+    ordered = [
+        sorted(groups[lang], key=lambda entry: (entry[0] is not None, entry))
+        for lang in sorted(groups, key=lambda lang: (lang is not None, (lang or "").encode()))
+    ]
+    trees = [merkle_tree([leaf for _, leaf in group]) for group in ordered]
+    root, upper = merkle_tree([subroot for subroot, _ in trees])
+    return [
+        (*entry, subroot, root, witness + onward)
+        for group, (subroot, witnesses), onward in zip(ordered, trees, upper)
+        for entry, witness in zip(group, witnesses)
+    ]
+
+
+def embedding_classes(rows: list[tuple], cosine: float = 0.93) -> list[tuple]:
+    """Id, links, class and whether it is kept, for sound rows of id, vector and label, from all their cosines."""
+    ids, vectors, labels = map(np.array, zip(*rows))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (units @ units.T >= cosine) & (labels[:, None] == labels) & ~np.eye(len(rows), dtype=bool)
+    classes = components(ids.tolist(), ids[np.argwhere(linked)].tolist())
+    return sorted((i, links, classes[i], classes[i] == i) for i, links in zip(ids.tolist(), linked.sum(1).tolist()))
+
+
+def plain_words(text: str | None) -> list[str]:
+    lowered = re.sub("[A-Z]", lambda capital: capital[0].lower(), text or "")
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+
+
+def feature_buckets(text: str | None, shortest: int, longest: int, buckets: int) -> list[int]:
+    runs = (run for length in range(shortest, longest + 1) for run in windows(plain_words(text), length))
+    return [zlib.crc32(" ".join(run).encode()) % buckets for run in runs]
+
+
+def importance_draw(docs: list[tuple], target: list, features: tuple, percent: int, min_words: int) -> list[tuple]:
+    """Id, features, weight, score and rank of each pair of id and text."""
+    own = [feature_buckets(text, *features) for _, text in docs]
+    corpus = Counter(bucket for buckets in own for bucket in buckets)
+    wanted = Counter(bucket for text in target for bucket in feature_buckets(text, *features))
+    in_corpus, in_target = corpus.total() + features[-1], wanted.total() + features[-1]
+    ratios = {bucket: (wanted[bucket] + 1) * in_corpus / ((n + 1) * in_target) for bucket, n in corpus.items()}
+    gains = {bucket: math.floor(1000 * math.log(ratio)) for bucket, ratio in ratios.items()}
+    scored = []
+    for (doc_id, _), buckets in zip(docs, own):
+        uniform = (int(sha256(f"2024:{'' if doc_id is None else doc_id}")[:8], 16) + 0.5) / 2**32
+        weight = sum(map(gains.get, buckets))
+        scored.append((doc_id, len(buckets), weight, weight + math.floor(-1000 * math.log(-math.log(uniform)))))
+    eligible = [number for number, (_, text) in enumerate(docs) if len(plain_words(text)) >= min_words]
+    eligible.sort(key=lambda number: (-scored[number][3], docs[number][0] is not None, docs[number][0]))
+    ranks = {number: rank for rank, number in enumerate(eligible[: percent * len(eligible) // 100], 1)}
+    return [(*row, ranks.get(number)) for number, row in enumerate(scored)]

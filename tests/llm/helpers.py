@@ -11,6 +11,7 @@ _SYLLABLES = "an ba co de el fi go hu in jo ka li mo nu or pa qui ra so tu".spli
 CLASHING_NAMES = """
     block row_key doc own_id own_key n_words kept kept_text has_text carried_0 spans masked score ids n_tokens
     n_bytes size slot part weight position scope x copy cluster piece component_id rank length vector
+    leaf digest tree witness root space node row n_links n_features bucket group_size
 """.split()
 
 
