@@ -10,7 +10,9 @@ from chainage.functions.expressions import named
 from chainage.llm.byte_pairs import round_trip
 from chainage.llm.compression_classifier import train_classifier
 from chainage.llm.documents import read_table
+from chainage.llm.embedding_dedup import link_embeddings
 from chainage.llm.identifiers import SEED_KINDS
+from chainage.llm.importance_resampling import draw_documents
 from chainage.llm.jaccard_join import jaccard_join
 from chainage.llm.neighbours import nearest_neighbours
 from chainage.llm.packing import pack_texts
@@ -99,3 +101,13 @@ def shard_layout(spark: SparkSession, folder: str) -> DataFrame:
     law, grown_shard = f"'{sharding.law}' AS law", "int(NULL) AS grown_shard"
     places = assign_shards(read_table(spark, folder, "documents"), sharding)
     return places.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "curve_index")
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of near copies under its label, its class of them, and whether it is the one to keep."""
+    return link_embeddings(read_table(spark, folder, "embeddings"))
+
+
+def importance_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and its rank if it is in the tenth that is drawn."""
+    return draw_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -1,5 +1,7 @@
 """Fixtures for the corpus operators: small tables of documents, and the sample corpus."""
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -24,6 +26,30 @@ def sample_texts(sample_dir) -> dict[int, str]:
     return dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
 
 
+@pytest.fixture(scope="session")
+def damaged_corpus(tiny_dir, tmp_path_factory) -> str:
+    """A copy of the smallest corpus with nulls, unusable vectors and near copies, all made up for the tests."""
+    folder, noise = tmp_path_factory.mktemp("damaged-corpus"), np.random.default_rng(3)
+    for name in ("documents", "benchmark", "embeddings"):
+        table = pq.read_table(f"{tiny_dir}/{name}.parquet")
+        rows = table.to_pylist()
+        if name == "embeddings":
+            for earlier, row in zip(rows, rows[5:60]):
+                row |= {"label": earlier["label"], "embedding": noise.normal(earlier["embedding"], 0.05).tolist()}
+            for row, fault in zip(rows[60:], (0.0, None, np.nan, np.inf)):
+                row["embedding"] = [fault] * len(row["embedding"])
+        for row in rows:
+            row |= {column: None for column in table.column_names[1:] if noise.random() < 0.05}
+        pq.write_table(pa.Table.from_pylist(rows, table.schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="session", params=["sample_dir", "damaged_corpus"])
+def corpus_dir(request) -> str:
+    """Runs a test on the sample corpus and again on a damaged one."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def ranked_vocabulary():
     return load_vocabulary("byte_bpe_multi_50k.tiktoken")

@@ -23,12 +23,12 @@ def sha256(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_classes", "repeated_passages", "embedding_neighbours"])
-def test_report_equals_its_plain_sql(spark, sample_dir, name):
+@pytest.mark.parametrize("name", [name[: -len("_SQL")].lower() for name in vars(reports_sql) if name.endswith("_SQL")])
+def test_report_equals_its_plain_sql(spark, corpus_dir, name):
     sql = duckdb.connect()
-    for table in ("documents", "embeddings"):
-        sql.sql(f"CREATE VIEW {table} AS FROM '{sample_dir}/{table}.parquet'")
-    assert_same_rows(getattr(reports, name)(spark, sample_dir), sql.sql(getattr(reports_sql, f"{name.upper()}_SQL")))
+    for table in ("documents", "embeddings", "benchmark"):
+        sql.sql(f"CREATE VIEW {table} AS FROM '{corpus_dir}/{table}.parquet'")
+    assert_same_rows(getattr(reports, name)(spark, corpus_dir), sql.sql(getattr(reports_sql, f"{name.upper()}_SQL")))
 
 
 def test_personal_data_spans(spark, sample_dir, sample_texts):
