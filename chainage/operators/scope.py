@@ -1,7 +1,7 @@
 """The part of the network, in periods and routes, that a job works on."""
 
 from collections.abc import Collection
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +9,21 @@ from pyspark.sql import functions as F
 
 from chainage.functions.expressions import local_table, one_of
 from chainage.keys import PERIOD, Period, in_periods
+from chainage.operators.bloom import BloomFilter
 from chainage.operators.skew import skew_join
+from chainage.session import collect_bounded
 
 Routes = str | Collection[str] | DataFrame | None
 
 ALL_ROUTES = "ALL"
+
+# A table of routes is applied by the cheapest means that its size allows, all with the same result. A few are
+# also named to the scan, which skips by them. More are broadcast, and of still more only a Bloom filter is.
+MAX_NAMED_ROUTES = 200
 MAX_BROADCAST_ROUTES = 500_000
 
 # Columns by which the rows of one route differ, in whichever table is being filtered.
-_WITHIN_ROUTE = ("from_sta", "sta", "lane_code", "survey_date", "survey_hours", "survey_minute", "objectid")
+_WITHIN_ROUTE = "from_sta sta lane_code survey_date survey_hours survey_minute objectid source_id file_id".split()
 
 
 @dataclass(frozen=True, eq=False)
@@ -44,6 +50,10 @@ class Scope:
     route_column: str = "linkid"
     null_is_route: bool = False
 
+    # A scope is applied to many tables, which share what was worked out about its routes.
+    _buckets: dict[str, list[int]] = field(default_factory=dict, init=False, repr=False)
+    _bloom_filters: dict[tuple[str, ...], BloomFilter] = field(default_factory=dict, init=False, repr=False)
+
     @property
     def names_period(self) -> bool:
         """Whether a year or a semester was asked for by name."""
@@ -53,20 +63,19 @@ class Scope:
     def has_all_routes(self) -> bool:
         return self.routes is None or (isinstance(self.routes, str) and self.routes == ALL_ROUTES)
 
-    @cached_property
-    def can_broadcast(self) -> bool:
-        """Whether the routes are few enough to be sent to every task. A table is counted to find out."""
-        return not isinstance(self.routes, DataFrame) or self.routes.count() <= MAX_BROADCAST_ROUTES
-
     def with_all_routes(self) -> "Scope":
         """The same periods, whole."""
         return replace(self, routes=None)
 
-    def route_ids(self, spark: SparkSession) -> DataFrame:
-        """The ``linkid`` of each of ``routes``, which must not stand for all."""
-        if isinstance(self.routes, DataFrame):
-            return self.routes.select("linkid")
-        return local_table(spark, [{"linkid": name} for name in self._listed], "linkid string")
+    def route_buckets(self, spark: SparkSession, bucket: str, limit: int) -> list[int]:
+        """The values, ``limit`` at most, that the SQL ``bucket`` has for ``routes``, which must not stand for all."""
+        if bucket not in self._buckets:
+            ids = self.routes
+            if not isinstance(ids, DataFrame):
+                ids = local_table(spark, [{"linkid": name} for name in self._listed], "linkid string")
+            found = collect_bounded(ids.selectExpr(bucket).distinct(), limit, "buckets")
+            self._buckets[bucket] = sorted(number for (number,) in found)
+        return self._buckets[bucket]
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows in scope. A table without semesters is judged by year alone."""
@@ -90,6 +99,16 @@ class Scope:
     def _listed(self) -> Collection[str]:
         return [self.routes] if isinstance(self.routes, str) else self.routes
 
+    @cached_property
+    def _few_ids(self) -> set[str | None] | None:
+        """The ids in a table of routes, unless it has more than ``MAX_NAMED_ROUTES`` rows."""
+        first = self.routes.select("linkid").take(MAX_NAMED_ROUTES + 1)
+        return {linkid for (linkid,) in first} if len(first) <= MAX_NAMED_ROUTES else None
+
+    @cached_property
+    def _most_routes(self) -> int:
+        return self.routes.count() if self._few_ids is None else MAX_NAMED_ROUTES
+
     def _period_test(self, rows: DataFrame) -> str:
         tests = ["true"]
         if self.year is not None:
@@ -109,14 +128,23 @@ class Scope:
 
         period = [name for name in PERIOD if name in rows.columns and name in self.routes.columns]
         key, how = [*period, "_route"], "left_semi" if selected else "left_anti"
+        if selected and not self.ignore_case and self._few_ids is not None:
+            is_named = F.col(theirs).isin(sorted(self._few_ids - {None}))
+            rows = rows.where(is_named | F.col(theirs).isNull() if self.null_is_route else is_named)
         if self.null_is_route:
             theirs, own = f"array({theirs})", f"array({own})"
         chosen = self.routes.selectExpr(*period, f"{own} AS _route")
         keyed = rows.selectExpr("*", f"{theirs} AS _route")
-        if self.can_broadcast:
+        if self._most_routes <= MAX_BROADCAST_ROUTES:
             return keyed.join(F.broadcast(chosen), key, how).select(*rows.columns)
+
+        hashed = (*(f"bigint({name})" for name in period), "_route")
+        if hashed not in self._bloom_filters:
+            self._bloom_filters[hashed] = BloomFilter(chosen, hashed, self._most_routes)
+        possible, absent = self._bloom_filters[hashed].divide(keyed, hashed)
         spread_by = ["linkid", *(name for name in _WITHIN_ROUTE if name in rows.columns)]
-        return skew_join(keyed, chosen.distinct(), key, how, spread_by=spread_by).select(*rows.columns)
+        joined = skew_join(possible, chosen.distinct(), key, how, spread_by=spread_by)
+        return (joined if selected else joined.unionByName(absent)).select(*rows.columns)
 
 
 EVERYTHING = Scope()

@@ -269,11 +269,10 @@ def counted_routes(daily: DataFrame, inventory: DataFrame) -> tuple[DataFrame, D
     """``daily`` and all that the formulas need of ``inventory``, each computed once.
 
     A segment's lanes of equal layout and terrain are merged into one row, which counts them in ``lane_rows``.
-    The many routes that were not counted are left out, unless the counted ones are too many to broadcast.
+    The many routes that were not counted are left out before anything is shuffled.
     """
     daily = materialize(daily)
-    counted = Scope(routes=daily)
-    lanes = counted.select(inventory) if counted.can_broadcast else inventory
+    lanes = Scope(routes=daily).select(inventory)
     widths = {name: from_ticks(f"sum({ticks(name)})") for name in ("lane_width", *SHOULDERS)}
     alike = lanes.groupBy(*SEGMENT, "road_type", *TERRAINS)
     return daily, materialize(alike.agg(*named(widths, segment_length="max(segment_length)", lane_rows="count(*)")))

@@ -14,7 +14,7 @@ loses and doubles nothing. One job at a time may use a table through this class.
 from collections.abc import Callable, Sequence
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -27,6 +27,9 @@ from chainage.sources.folder import Folder
 
 MAX_PARTITIONS = 100_000
 
+# A reader that looks for a few values skips sorted rows in units of this size.
+ROWS_PER_GROUP, ROWS_PER_PAGE = 500_000, 2_000
+
 _LAYOUT = "_layout.json"
 _LAST_ID = "_last_id.json"
 _READY = "_ready.json"
@@ -39,10 +42,21 @@ class ParquetTable:
     Every write returns the number of rows that it put in. The first one creates the table, and
     refuses a folder that already holds something else. With ``rebalance``, rows are shuffled to their
     partitions first, which avoids many small files when every task has rows of every partition.
+
+    Files are sorted on the column by which the table is ``looked_up``, and carry Bloom filters on it
+    wherever they have no dictionary of it. A reader then skips all but the pages of the values that it wants.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str | Derived], rebalance: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str | Derived],
+        rebalance: bool = False,
+        looked_up: str | None = None,
+    ):
         self.spark = spark
+        self.looked_up = looked_up
         self.partition_by = [part.column if isinstance(part, Derived) else part for part in partition_by]
         self._derived = {part.column: part for part in partition_by if isinstance(part, Derived)}
         self.rebalance = rebalance
@@ -61,8 +75,7 @@ class ParquetTable:
         tests = ["true"]
         for name, part in self._derived.items():
             if part.on_route_alone and not scope.has_all_routes:
-                buckets = scope.route_ids(self.spark).selectExpr(part.expression).distinct()
-                numbers = sorted(number for (number,) in collect_bounded(buckets, MAX_PARTITIONS, "buckets"))
+                numbers = scope.route_buckets(self.spark, part.expression, MAX_PARTITIONS)
                 whole_years = sorted({period.year for period in scope.whole_periods})
                 tests.append(f"({one_of(name, numbers)} OR {one_of('survey_year', whole_years)})")
         return self._read([self.path], " AND ".join(tests))
@@ -103,10 +116,14 @@ class ParquetTable:
         if self._is_unwritten():
             self._record(rows.schema)
             return self._write(rows, "append")
-        written = self._write(rows, "overwrite", replacing=self._partitions_of(self.read()))
+        written = self._write(rows, "overwrite", replacing=self._folder.partitions(self.partition_by))
         self._record(rows.schema)
         return written
 
+    def clear(self) -> None:
+        """Delete all rows."""
+        self.overwrite(self.read().limit(0))
+
     def upsert(
         self, rows: DataFrame, key: Sequence[str], version: Sequence[str] = (), add_columns: bool = False
     ) -> int:
@@ -129,32 +146,42 @@ class ParquetTable:
         """Delete the stored rows in ``scope``, then insert ``rows``, even if there are none."""
         if self._is_unwritten():
             return self.append(rows, add_columns)
-        doomed = self._partitions_of(scope.select(self.read_buckets_of(scope)))
+        doomed = scope.select(self.read_buckets_of(scope))
         return self._update(rows, lambda stored: (scope.exclude(stored), rows), doomed, add_columns)
 
+    def replace_where(self, rows: DataFrame, condition: str) -> int:
+        """Delete the stored rows that meet ``condition`` and insert ``rows``: all or nothing, even in a new table."""
+        if not self.exists():
+            self._record(rows.schema)
+        doomed = self.read().where(condition)
+        return self._update(rows, lambda stored: (stored.where(f"({condition}) IS NOT TRUE"), rows), doomed)
+
     def move(self, condition: str, column: str, value: int) -> int:
-        """Set the partition ``column`` to ``value`` in the rows that meet ``condition``, which is never null."""
+        """Set the partition ``column`` to ``value`` in the rows that meet ``condition``."""
         moving = self.read().where(condition)
         moved = moving.withColumn(column, F.lit(value).cast(moving.schema[column].dataType))
-        left_behind = self._partitions_of(moving)
-        return self._update(moved, lambda stored: (stored.where(f"NOT ({condition})"), moved), left_behind)
+        return self.replace_where(moved, condition)
 
     def _update(
         self,
         rows: DataFrame,
         merge: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
-        also: Sequence[str] = (),
+        doomed: DataFrame | None = None,
         add_columns: bool = False,
     ) -> int:
-        """Rewrite the partitions of ``rows``, and ``also`` others, with the kept and new rows from ``merge``."""
+        """Rewrite the partitions of ``rows`` and of ``doomed`` ones, with the kept and new rows from ``merge``."""
         schema = self._widened(rows, add_columns)
         with cached(rows), self._folder.scratch(_ASIDE) as aside:
-            touched = sorted({*self._partitions_of(rows), *also})
+            touching = rows if doomed is None else rows.unionByName(doomed, allowMissingColumns=True)
+            touched = sorted(self._partitions_of(touching))
             if not touched:
                 self._record(schema)
                 return 0
             kept, new = merge(self._read_partitions(touched))
             merged = kept.unionByName(new.selectExpr("*", "true AS _new"), allowMissingColumns=True)
+            if not self.rebalance:
+                # Or else every update would leave the partitions in more and smaller files.
+                merged = self._gathered(self._with_derived(merged)).drop(*self._derived)
             seen = Observation()
             merged.observe(seen, *named(new="count(_new)")).drop("_new").write.parquet(f"{self.path}/{aside}")
             ready = {"folder": aside, "partitions": touched, "schema": schema.jsonValue()}
@@ -178,13 +205,24 @@ class ParquetTable:
         measures = {"rows": "count(*)"}
         if replacing:
             measures["filled"] = f"collect_set(struct({', '.join(self.partition_by)}))"
-        writer = rows.observe(seen, *named(measures)).write.option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows.observe(seen, *named(measures))).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode=mode, partitionBy=self.partition_by)
         written = seen.get
         for partition in set(replacing) - {_folder_name(values) for values in written.get("filled", ())}:
             rows.drop(*self.partition_by).limit(0).write.parquet(f"{self.path}/{partition}", mode="overwrite")
         return written["rows"]
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if not self.looked_up:
+            return rows.write
+        layout = {
+            "parquet.block.row.count.limit": ROWS_PER_GROUP,
+            "parquet.page.row.count.limit": ROWS_PER_PAGE,
+            f"parquet.bloom.filter.enabled#{self.looked_up}": True,
+            f"parquet.bloom.filter.expected.ndv#{self.looked_up}": ROWS_PER_GROUP // 10,
+        }
+        return rows.sortWithinPartitions(*self.partition_by, self.looked_up).write.options(**layout)
+
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, but split a large one. Stateful streams lack adaptive execution."""
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":

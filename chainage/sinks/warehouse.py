@@ -5,12 +5,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from chainage.session import new_run_folder
+from chainage.session import new_run_folder, utc_now
 from chainage.sinks.partitioning import Derived, by_route
 from chainage.sinks.table import ParquetTable
+from chainage.sources.folder import Folder
 
 # Up to this many, a task can write a file into every bucket without the files getting too small.
 _FEW_BUCKETS = 8
+_PROBE = "_last_probe.json"
 
 
 @dataclass(frozen=True)
@@ -35,10 +37,20 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def probe(self) -> None:
+        """Fail unless a small file can be written to the warehouse and read back."""
+        folder = Folder(self.spark, self.root)
+        folder.write_note(_PROBE, utc_now().isoformat())
+        if folder.read_note(_PROBE) is None:
+            raise OSError(f"{self.root} does not keep what is written to it")
+
     def table(self, name: str, partition_by: Sequence[str | Derived], rebalance: bool = False) -> ParquetTable:
         return ParquetTable(self.spark, self.path(name), partition_by, rebalance)
 
-    def route_table(self, name: str, period: Sequence[str], *finer: Derived) -> ParquetTable:
-        """A table that is partitioned by ``period`` and then by route, so that one route is updated in one bucket."""
-        buckets = self.route_buckets
-        return self.table(name, [*period, by_route(buckets), *finer], rebalance=buckets > _FEW_BUCKETS)
+    def route_table(self, name: str, period: Sequence[str], *finer: Derived, sort: bool = False) -> ParquetTable:
+        """A table that is partitioned by ``period`` and then by route, so that one route is updated in one bucket.
+
+        To ``sort`` its files by route pays if routes have many rows each and are often read by themselves.
+        """
+        partition_by, rebalance = [*period, by_route(self.route_buckets), *finer], self.route_buckets > _FEW_BUCKETS
+        return ParquetTable(self.spark, self.path(name), partition_by, rebalance, "linkid" if sort else None)

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
@@ -21,6 +21,11 @@ class Folder:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its file system."""
+        return self._files.makeQualified(self._child("")).toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._child(name))
@@ -36,6 +41,14 @@ class Folder:
         matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._child(""), matching))
 
+    def partitions(self, columns: Sequence[str]) -> list[str]:
+        """The paths, from this folder on, of the subfolders in which Spark keeps partitions by ``columns``."""
+        paths = [""]
+        for column in columns:
+            below = ((path, Folder(self.spark, f"{self.path}/{path}")) for path in paths)
+            paths = [f"{path}{name}/" for path, folder in below for name in folder.names(f"{column}=*")]
+        return [path.rstrip("/") for path in paths]
+
     def require_unused_or_marked(self, mark: str) -> None:
         """Fail if the folder holds anything, unless the file ``mark`` shows that it is an earlier output."""
         names = [name for name in self.names() if name != _UNFINISHED_WRITE and not name.startswith(_DRAFT)]

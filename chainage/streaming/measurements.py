@@ -14,7 +14,7 @@ from chainage.keys import LANE_START, PERIOD
 from chainage.operators.ordered import BLOCK_SIZE, label_islands
 from chainage.operators.ranking import first_per_group
 from chainage.session import cached
-from chainage.sinks.partitioning import by_hash, by_time
+from chainage.sinks.partitioning import by_hash, by_route, by_time
 from chainage.sinks.warehouse import Warehouse
 from chainage.streaming.job import BatchLog, StreamJob
 
@@ -31,9 +31,9 @@ class HourlyTraffic(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        span = by_time("hour_start", warehouse.partition_days)
-        self._hours = warehouse.table(self.name, [span], rebalance=True)
-        self._counts = BatchLog(warehouse, f"{self.name}_counts", [span])
+        partition_by = [by_time("hour_start", warehouse.partition_days), by_route(warehouse.route_buckets)]
+        self._hours = warehouse.table(self.name, partition_by, rebalance=True)
+        self._counts = BatchLog(warehouse, f"{self.name}_counts", partition_by)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         hour_start = minute_as_time(f"{COUNT_MINUTE} - pmod({COUNT_MINUTE}, {HOUR_MINUTES})")

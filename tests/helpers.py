@@ -1,7 +1,9 @@
 """Building small tables and comparing results."""
 
 import json
-from collections.abc import Iterable
+import os
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chainage.functions.codes import ALL_VEHICLES
+from chainage.keys import PERIOD
 from chainage.sources.catalog import SurveyData
 from chainage.sources.schemas import SCHEMAS
 from chainage.streaming.job import StreamJob
@@ -132,6 +135,59 @@ class Inbox:
         return self.job.catch_up(self.data.stream(self.job.source))
 
 
+class SurveyFolder:
+    """A folder of surveys, to which a test adds files."""
+
+    def __init__(self, spark: SparkSession, root: Path):
+        root.mkdir()
+        self.root, self.data = root, SurveyData(spark, str(root))
+
+    def add(self, survey: str, name: str, *rows: dict) -> Path:
+        """Write a file. A ``name`` that starts with period folders leaves the period to them."""
+        file, table = self.root / f"{survey}.parquet" / f"{name}.parquet", arrow_table(survey, rows)
+        file.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(table.drop_columns(PERIOD) if "=" in name else table, file)
+        return file
+
+
+@contextmanager
+def unreadable(*files: Path) -> Iterator[None]:
+    """Spoil the rows of Parquet files on purpose, so that reading one fails. Size, time and footer stay."""
+    originals = {file: (file.read_bytes(), file.stat()) for file in files}
+
+    def put(file: Path, content: bytes) -> None:
+        file.write_bytes(content)
+        os.utime(file, ns=(originals[file][1].st_atime_ns, originals[file][1].st_mtime_ns))
+
+    for file, (content, _) in originals.items():
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        put(file, content[:4] + b"\xff" * (len(content) - 4 - footer) + content[-footer:])
+    try:
+        yield
+    finally:
+        for file, (content, _) in originals.items():
+            put(file, content)
+
+
+def stop(*_, **__):
+    """Stands in for a step at which a run is cut off."""
+    raise ConnectionError("a stop made up for the test")
+
+
+def measured(rows: DataFrame, node: str, metric: str) -> int:
+    """Compute ``rows``, and sum one of Spark's metrics over the nodes of the plan whose name starts with ``node``."""
+
+    def total(plan) -> int:
+        name = plan.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return total(plan.executedPlan() if name == "AdaptiveSparkPlan" else plan.plan())
+        children = (plan.children().apply(number) for number in range(plan.children().size()))
+        return (plan.metrics().apply(metric).value() if name.startswith(node) else 0) + sum(map(total, children))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 def open_sql(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view on each source table."""
     connection = duckdb.connect()

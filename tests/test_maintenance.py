@@ -17,11 +17,7 @@ from chainage.plans.traffic import TrafficRules
 from chainage.sinks.table import ParquetTable
 from chainage.streaming.replay import repair_table, replay_dead_letters, resent_messages
 from chainage.streaming.worker import Worker
-from tests.helpers import ROUTE_A, ROUTE_B, Inbox, assert_row, count_run, delivery, lane, reading, taken, tuples
-
-
-def stop(*_):
-    raise ConnectionError("a stop made up for the test")
+from tests.helpers import ROUTE_A, ROUTE_B, Inbox, assert_row, count_run, delivery, lane, reading, stop, taken, tuples
 
 
 def test_provisional_traffic_is_redone_when_a_newer_inventory_arrives(tiny, tables, warehouse):
