@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainage.keys import ROUTE_YEAR
+from chainage.operators.fingerprints import differing_groups, fingerprints
 from chainage.operators.scope import Routes, Scope
 from chainage.plans.deflection import (
     AT_STATION,
@@ -48,7 +49,8 @@ STORED_COLUMNS = {instrument: (_SHARED_COLUMNS + own).split() for instrument, ow
 
 def deflection_table(warehouse: Warehouse, instrument: str, name: str | None = None) -> ParquetTable:
     """An instrument's results, in the table ``name`` or else in one that is named after it."""
-    return warehouse.route_table(_table_name(instrument, name), ["survey_year"])
+    usual = f"deflection_{instrument_named(instrument).name.lower()}"
+    return warehouse.route_table(name or usual, ["survey_year"])
 
 
 def calculate_deflections(
@@ -105,7 +107,7 @@ def store_deflections(
     """
     table = deflection_table(warehouse, instrument, table_name)
     existed = table.exists()
-    rows = table.with_new_ids(_as_stored(results, instrument, year, semester), first_id)
+    rows = table.with_new_ids(as_stored(results, instrument, year, semester), first_id)
     written = 0 if existed and rows.isEmpty() else table.replace(rows, Scope(year, routes=routes), add_columns=True)
     log.info("wrote %d %s deflections", written, instrument)
     return written
@@ -116,43 +118,57 @@ def load_backlog(
 ) -> dict[str, int]:
     """Bring the tables of all instruments up to date; return the number of rows written for each.
 
-    Only the years and routes whose readings have changed since the last such run are recomputed, each from
-    all its readings; those without a route count as one more route. Other rows stay, with their ids.
-    ``table_names`` may name another table for an instrument, and new ids are at least ``first_id``.
-
-    Beside each table, a ledger holds a digest of the readings that were processed. It is written after
-    the results, so a run that stops in between is simply done again.
+    A *unit* is a year and route, and the readings without a route are one more. Only the units in which a reading
+    was added, corrected or withdrawn since the last such run are recomputed, whatever the dates say, and each from
+    all its readings. A unit that has none left is deleted. Other rows stay, with their ids. ``table_names`` may
+    name another table for an instrument, and new ids are at least ``first_id``.
     """
 
     def catch_up(instrument: str) -> int:
-        name = _table_name(instrument, (table_names or {}).get(instrument))
-        table = deflection_table(warehouse, instrument, name)
-        ledger = warehouse.table(f"{name}_ledger", ["survey_year"])
-        readings = readings_of(data.table_as_found("deflection_readings"), instrument)
-        identity = ["objectid"] if "objectid" in readings.columns else ["*"]
-        digests = readings.groupBy(*ROUTE_YEAR).agg(
-            F.count("*").alias("readings"), F.bit_xor(F.xxhash64(*identity)).alias("digest")
-        )
-        backlog = materialize(digests.subtract(ledger.read()) if ledger.exists() else digests)
+        table = deflection_table(warehouse, instrument, (table_names or {}).get(instrument))
+        readings, ledger = data.table_as_found("deflection_readings"), _ledger(table)
+        current = reading_fingerprints(readings, instrument)
+        processed = ledger.read() if ledger.exists() and table.exists() else current.limit(0)
+        backlog = materialize(differing_groups(processed, current, ROUTE_YEAR))
         if table.exists() and backlog.isEmpty():
             return 0
-        scope = Scope(routes=backlog, null_is_route=True)
-        results = calculate_deflections(data.with_tables(deflection_readings=scope.select(readings)), instrument)
-        written = table.replace(table.with_new_ids(_as_stored(results, instrument), first_id), scope, add_columns=True)
-        ledger.replace(backlog, scope)
-        return written
+        units = scope_of_units(backlog)
+        results = calculate_deflections(data.with_tables(deflection_readings=units.select(readings)), instrument)
+        remaining = backlog.where("change <> 'withdrawn'").drop("change")
+        return replace_units(table, as_stored(results, instrument), remaining, units, first_id)
 
     written = dict(zip(INSTRUMENTS, run_concurrently(data.spark, catch_up, INSTRUMENTS)))
     log.info("wrote these deflections: %s", written)
     return written
 
 
-def _table_name(instrument: str, name: str | None) -> str:
-    usual = f"deflection_{instrument_named(instrument).name.lower()}"
-    return name or usual
+def reading_fingerprints(readings: DataFrame, instrument: str) -> DataFrame:
+    """Per unit, the fingerprint of all that an instrument's readings contribute to its table."""
+    content = [name for name in readings.columns if name in ("objectid", *STORED_COLUMNS[instrument])]
+    return fingerprints(readings_of(readings, instrument), ROUTE_YEAR, content)
+
+
+def scope_of_units(units: DataFrame) -> Scope:
+    """The rows of the years and routes that ``units`` lists."""
+    return Scope(routes=units.select(*ROUTE_YEAR), null_is_route=True)
+
 
+def replace_units(table: ParquetTable, rows: DataFrame, processed: DataFrame, units: Scope, first_id: int = 1) -> int:
+    """Replace ``units`` with ``rows`` under new ids, and note the ``reading_fingerprints`` that were ``processed``.
 
-def _as_stored(results: DataFrame, instrument: str, year: int | None = None, semester: int | None = None) -> DataFrame:
+    Those go to a ledger beside the table. It is written last, so a run that stops in between is done again.
+    """
+    written = table.replace(table.with_new_ids(rows, first_id), units, add_columns=True)
+    _ledger(table).replace(processed, units)
+    return written
+
+
+def as_stored(results: DataFrame, instrument: str, year: int | None = None, semester: int | None = None) -> DataFrame:
+    """``results`` in the layout of the instrument's table, but without ids."""
     stamps = {"semester": F.lit(semester).cast("int"), **({} if year is None else {"survey_year": F.lit(year)})}
     stamped = results.withColumns(stamps)
     return stamped.select(*(name for name in STORED_COLUMNS[instrument] if name in stamped.columns))
+
+
+def _ledger(table: ParquetTable) -> ParquetTable:
+    return ParquetTable(table.spark, f"{table.path}_content_ledger", ["survey_year"])

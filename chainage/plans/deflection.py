@@ -45,6 +45,18 @@ class Instrument:
     def measurements(self) -> list[str]:
         return [self.load, *self.sensors] if self.load else list(self.sensors)
 
+    @property
+    def calculated(self) -> list[str]:
+        """The columns that ``corrected_deflections`` adds."""
+        if not self.load:
+            return ["bb_d0", "bb_d0_d200", "bb_d0_corr", "bb_d0_d200_corr", "fwd_d0", "fwd_d0_d200"]
+        return [*(f"{step}_{name}" for step in ("norm", "corr") for name in self.sensors), "d0_d200", "corr_d0_d200"]
+
+    @property
+    def d0(self) -> str:
+        """The column with the final deflection under the load, by which instruments are compared."""
+        return f"corr_{self.sensors[0]}" if self.load else "fwd_d0"
+
 
 INSTRUMENTS = {
     instrument.name: instrument
