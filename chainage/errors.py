@@ -1,8 +1,12 @@
-"""Failures that are caused by the request or the data, so that trying again cannot help."""
+"""The failures that the jobs tell apart."""
+
+
+class OutageError(ConnectionError):
+    """Runs fail whatever they are asked for, so the same request may succeed later."""
 
 
 class SurveyError(ValueError):
-    """The input cannot support what was asked for."""
+    """The input cannot support what was asked for, so trying again cannot help."""
 
 
 class MissingPeriodError(SurveyError):

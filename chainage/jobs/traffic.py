@@ -68,7 +68,7 @@ class TrafficJob:
     def calculate_with_latest_inventory(self, year: int | None = None, routes: Routes = None) -> DataFrame:
         """All figures, for each count year with the newest inventory up to it. A named year must have one."""
         inventory = self.inventory()
-        periods = list_periods(inventory)
+        periods = self._inventory_periods()
         usable = periods if year is None else [latest_period(periods, year)]
         return traffic.volume_to_latest_capacity(self.daily(year, routes), inventory, usable, self.rules)
 
@@ -94,7 +94,7 @@ class TrafficJob:
         Routes are matched exactly.
         """
         inventory, table = self.inventory(), count_year_table(warehouse)
-        periods = list_periods(inventory)
+        periods = self._inventory_periods()
         scope = Scope(year, routes=routes)
         if year is not None:
             periods = [latest_period(periods, year)]
@@ -119,6 +119,10 @@ class TrafficJob:
         require_columns(inventory, traffic.INVENTORY_COLUMNS, "road_inventory")
         return inventory
 
+    def _inventory_periods(self) -> list[Period]:
+        is_renamed = set(PERIOD) & set(self.column_names or ())
+        return list_periods(self.inventory()) if is_renamed else self.data.periods("road_inventory")
+
     def _stale_years(self, table: ParquetTable, periods: list[Period]) -> list[int]:
         """The count years that have an inventory among ``periods``, and were not stored in full against it."""
         years = self.data.table("traffic_counts").select("survey_year").distinct()

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 
 from chainage.jobs.mart_definitions import GROUPS
+from chainage.jobs.marts import mart_contents
+from chainage.jobs.traffic import traffic_table
+from chainage.keys import ROUTE
 from chainage.plans import messages
 from chainage.sinks.partitioning import Derived
 from chainage.sinks.table import ParquetTable
@@ -31,3 +34,17 @@ def log_outcomes(deliveries: DataFrame, warehouse: Warehouse, max_retries: int =
     outcomes = messages.decide_outcomes(messages.validate(deliveries), max_retries)
     about = ["job_id", "detail", "received_at", "routing_key", "body"]
     return table.append(outcomes.select(*messages.OUTCOME_COLUMNS, *about))
+
+
+def delivery_report(attempts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """What became of each delivery in the workers' logs of ``attempts``, as after an outage.
+
+    The columns are those of ``messages.final_outcomes``, and for a delivery that is done the ``stored_rows``
+    that ``warehouse`` now holds of what it asked for.
+    """
+    stored, traffic = mart_contents(warehouse).selectExpr("mart AS target", *ROUTE), traffic_table(warehouse)
+    if traffic.exists():
+        stored = stored.union(traffic.read().selectExpr("'traffic_vcr'", *ROUTE))
+    done = messages.validate(attempts.where("outcome = 'done'").select(*messages.ENVELOPE))
+    counts = messages.rows_requested(done, stored, TARGETS_BY_KEY)
+    return messages.final_outcomes(attempts).join(counts, "delivery_id", "left")

@@ -1,13 +1,15 @@
 """Messages that say "this survey is verified; refresh what depends on it".
 
 A *delivery* is one arrival of a message: an envelope (``delivery_id``, ``received_at``,
-``routing_key``, ``retry_count``) and a JSON ``body``. Apart from the audit and the triage at the end,
-everything here works row by row and so serves tables and streams alike.
+``routing_key``, ``retry_count``) and a JSON ``body``. Apart from the summaries, the audit and the
+triage at the end, everything here works row by row and so serves tables and streams alike.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chainage.functions.clock import parse_iso_time
 from chainage.functions.expressions import constant, first_match, named
@@ -176,6 +178,46 @@ def dead_letters(outcomes: DataFrame) -> DataFrame:
     return outcomes.where("outcome = 'dead'").select(*DEAD_LETTER_COLUMNS)
 
 
+def final_outcomes(attempts: DataFrame) -> DataFrame:
+    """Per delivery in the logs of some workers: its number of ``attempts``, and the last ``outcome`` and ``reason``.
+
+    A rejected delivery, which every worker logs, has had none.
+    """
+    last = "max_by(struct(outcome, reason), greatest(retry_count, 0))"
+    totals = attempts.groupBy("delivery_id").agg(*named(attempts="int(count(survey_year))", last=last))
+    return totals.select("delivery_id", "attempts", "last.*")
+
+
+def rows_requested(messages: DataFrame, stored: DataFrame, targets: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Per accepted delivery, the ``stored_rows`` within the tables, periods and routes that it asks for.
+
+    ``stored`` has the ``target``, period and route of each row, and ``targets`` lists each key's tables.
+    Traffic is asked for without regard to case, and never in full.
+    """
+
+    def extent(period: str, route: str) -> str:
+        spelled = f"IF(routing_key = '{COUNTS_VERIFIED}', upper({route}), {route})"
+        return f"named_struct('key', routing_key, 'period', {period}, 'route', {spelled})"
+
+    own_period, keys_of = f"array({', '.join(PERIOD)})", defaultdict(list)
+    for key, names in targets.items():
+        for name in names:
+            keys_of[name].append(key)
+    around = ", ".join([extent(own_period, "linkid"), extent(own_period, "NULL"), extent("NULL", "NULL")])
+    counts = (
+        stored.select(*ROUTE, F.explode(constant(keys_of, "map<string, array<string>>")[F.col("target")]))
+        .withColumnRenamed("col", "routing_key")
+        .selectExpr(f"explode(array_distinct(array({around}))) AS extent")
+        .groupBy("extent")
+        .count()
+    )
+    in_full = f"full_refresh AND routing_key <> '{COUNTS_VERIFIED}'"
+    asked = extent(f"IF({in_full}, NULL, {own_period})", f"IF({in_full}, NULL, linkid)")
+    extents = route_requests(messages).select("delivery_id", *named(extent=asked)).distinct()
+    counted = skew_join(extents, counts, ["extent"], "left", spread_by=["delivery_id"])
+    return counted.groupBy("delivery_id").agg(*named(stored_rows="coalesce(sum(count), 0)"))
+
+
 def premature_requests(messages: DataFrame) -> DataFrame:
     """Roughness and pavement requests that came before the inventory of their route was verified.
 

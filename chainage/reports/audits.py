@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainage.plans import audits, sketches, stations
 from chainage.sources.catalog import SurveyData
-from chainage.sources.periods import SURVEY_PREFIXES, list_periods
+from chainage.sources.periods import SURVEY_PREFIXES
 
 
 def period_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def official_length_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's surveyed length against the official length in force at the end of each period."""
     data = SurveyData(spark, data_dir)
     inventory = data.table("road_inventory")
-    return audits.length_reconciliation(inventory, data.table("road_network"), list_periods(inventory))
+    return audits.length_reconciliation(inventory, data.table("road_network"), data.periods("road_inventory"))
 
 
 def iri_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,28 @@
 """A folder of source tables."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
+from itertools import starmap
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chainage.errors import MissingPeriodError
-from chainage.keys import Period
+from chainage.functions.expressions import local_table, named, one_of
+from chainage.keys import PERIOD, Period, in_periods
+from chainage.session import collect_bounded
 from chainage.sources.coefficients import Coefficients
 from chainage.sources.folder import Folder
-from chainage.sources.periods import SURVEY_PREFIXES, period_table_name
+from chainage.sources.periods import MAX_PERIODS, SURVEY_PREFIXES, list_periods, period_table_name, periods_with_rows
 from chainage.sources.schemas import SCHEMAS, conform, require_columns
 
+# Spark applies a filter on these columns to the listing, before it opens any file.
+_FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+_FEW_PERIODS = 8
+
 # Names of tables that hold one period each. The groups are the columns that the name stands for.
 _YEAR = "(?P<survey_year>[0-9][0-9][0-9][0-9])"
 _PERIOD_TABLES = {
@@ -81,6 +88,71 @@ class SurveyData:
             raise MissingPeriodError(f"{self.root} has no table {wanted}")
         return reduce(_stacked, (self._period_part(survey, match) for match in parts))
 
+    def has(self, name: str) -> bool:
+        """Whether the table is there in any form."""
+        is_stored = Folder(self.spark, self.root).has(f"{name}.parquet") or self.comes_by_period(name)
+        return is_stored or name in self.replacements
+
+    def has_files(self, name: str) -> bool:
+        """Whether the table is read from this folder, and not taken from elsewhere."""
+        return name not in self.replacements
+
+    def probe(self, names: Iterable[str]) -> None:
+        """Fail if any of these tables is read from the folder while that shows nothing, as when it is not mounted."""
+        if any(map(self.has_files, names)) and not Folder(self.spark, self.root).names():
+            raise OSError(f"{self.root} is missing or empty")
+
+    def files(self, name: str) -> DataFrame:
+        """The ``file_id``, ``path`` and ``bytes`` of each file of a table, from the listing alone.
+
+        The id changes with the path, the size and the time. The period is null where the path does not tell it.
+        """
+        about = named(file_id=_FILE_ID, path="_metadata.file_path", bytes="_metadata.file_size")
+        listings = [local_table(self.spark, [], "file_id long, path string, bytes long, survey_year int, semester int")]
+        for path, from_name in self._parts(name).items():
+            listed = self.spark.read.format("binaryFile").load(path).withColumns(from_name)
+            dated = [column for column in listed.columns if column.lower() in PERIOD]
+            listings.append(conform(listed.select(*about, *dated), name))
+        return reduce(_stacked, listings).coalesce(self.spark.sparkContext.defaultParallelism)
+
+    def rows_of_files(self, name: str, file_ids: Collection[int]) -> DataFrame:
+        """The rows of some of a table's ``files``, each with its ``file_id``. No other file is scanned."""
+        if not file_ids:
+            return _with_declared_columns(local_table(self.spark, [], "file_id long"), name, "file_id")
+
+        def read(path: str, from_name: Mapping[str, Column]) -> DataFrame:
+            reader = self.spark.read if from_name else self.spark.read.schema(SCHEMAS[name])
+            rows = reader.parquet(path).withColumns({"file_id": F.expr(_FILE_ID), **from_name})
+            return _with_declared_columns(conform(rows.where(one_of("file_id", file_ids)), name), name, "file_id")
+
+        return reduce(_stacked, starmap(read, self._parts(name).items()))
+
+    def periods(self, survey: str) -> list[Period]:
+        """The periods in which a survey has rows, oldest first.
+
+        Where its folders or tables are named by period, no row is read: only the listing, and a footer or
+        a few for each period to see that it is not empty.
+        """
+        rows = self.table(survey)
+        if self.has_files(survey):
+            listed = collect_bounded(self.files(survey).select(*PERIOD).distinct(), MAX_PERIODS, "periods")
+            by_path = list(starmap(Period, listed))
+            if all(None not in period for period in by_path):
+                return periods_with_rows(rows, by_path)
+        return list_periods(rows)
+
+    def periods_among(self, survey: str, asked: DataFrame) -> list[Period]:
+        """Those periods of the rows of ``asked`` in which a survey has rows.
+
+        A few periods are each looked for until one row turns up, so no other period is read. Looking
+        for very many would take longer than listing all, which gives the same answer.
+        """
+        wanted = asked.select(*PERIOD).distinct()
+        few = [Period(*row) for row in wanted.take(_FEW_PERIODS + 1)]
+        if len(few) > _FEW_PERIODS:
+            return list_periods(wanted.where(in_periods(self.periods(survey))))
+        return periods_with_rows(self.table(survey), few) if few else []
+
     def coefficients(self) -> Coefficients:
         """Load the engineering lookups."""
         return Coefficients.read(self.table_as_found("coefficients"))
@@ -115,8 +187,13 @@ class SurveyData:
         return list(filter(None, map(pattern.fullmatch, Folder(self.spark, self.root).names())))
 
     def _period_part(self, name: str, match: re.Match) -> DataFrame:
-        from_name = {column: F.lit(value.upper()) for column, value in match.groupdict().items()}
-        return conform(self.spark.read.parquet(f"{self.root}/{match[0]}").withColumns(from_name), name)
+        return conform(self.spark.read.parquet(f"{self.root}/{match[0]}").withColumns(_from_name(match)), name)
+
+    def _parts(self, name: str) -> dict[str, dict[str, Column]]:
+        """The paths that make up a table, each with the columns that its name stands for."""
+        if self.comes_by_period(name):
+            return {f"{self.root}/{match[0]}": _from_name(match) for match in self._period_names(name)}
+        return {self._path(name): {}}
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -126,9 +203,13 @@ def _stacked(upper: DataFrame, lower: DataFrame) -> DataFrame:
     return upper.unionByName(lower, allowMissingColumns=True)
 
 
-def _with_declared_columns(rows: DataFrame, name: str) -> DataFrame:
+def _from_name(match: re.Match) -> dict[str, Column]:
+    return {column: F.lit(value.upper()) for column, value in match.groupdict().items()}
+
+
+def _with_declared_columns(rows: DataFrame, name: str, *others: str) -> DataFrame:
     absent = {each.name: F.lit(None).cast(each.dataType) for each in SCHEMAS[name] if each.name not in rows.columns}
-    return rows.withColumns(absent).select(*SCHEMAS[name].names)
+    return rows.withColumns(absent).select(*SCHEMAS[name].names, *others)
 
 
 def _as_glob(pattern: str) -> str:

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from chainage.errors import MissingPeriodError
-from chainage.keys import PERIOD, Period, in_periods
+from chainage.keys import PERIOD, Period
 from chainage.operators.scope import Scope
 from chainage.session import collect_bounded, run_concurrently
 
@@ -17,8 +17,6 @@ MAX_PERIODS = 10_000
 
 FIRST_INVENTORY_YEAR = 2019
 
-_FEW_PERIODS = 8
-
 
 def list_periods(survey: DataFrame) -> list[Period]:
     """The periods in which ``survey`` has rows, oldest first."""
@@ -53,15 +51,8 @@ def period_table_name(survey: str, period: Period) -> str:
     return f"{SURVEY_PREFIXES[survey]}_{period.semester}_{period.year}"
 
 
-def periods_present(survey: DataFrame, asked: DataFrame) -> list[Period]:
-    """Those periods of the rows of ``asked`` in which ``survey`` has rows.
-
-    A few periods are each looked for until one row turns up, so no other period is read. Looking
-    for very many would take longer than listing all, which gives the same answer.
-    """
-    wanted = asked.select(*PERIOD).distinct()
-    few = sorted(Period(*row) for row in wanted.take(_FEW_PERIODS + 1))
-    if len(few) > _FEW_PERIODS:
-        return list_periods(wanted.where(in_periods(list_periods(survey))))
-    absent = run_concurrently(survey.sparkSession, lambda period: survey.where(period.condition).isEmpty(), few)
-    return [period for period, is_absent in zip(few, absent) if not is_absent]
+def periods_with_rows(survey: DataFrame, periods: Iterable[Period]) -> list[Period]:
+    """Those of a few ``periods`` in which ``survey`` has rows, oldest first. Without semesters, the year decides."""
+    periods = sorted(periods)
+    absent = run_concurrently(survey.sparkSession, lambda period: Scope(*period).select(survey).isEmpty(), periods)
+    return [period for period, is_absent in zip(periods, absent) if not is_absent]

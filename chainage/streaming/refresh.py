@@ -3,22 +3,22 @@
 However many messages a batch holds, they are merged into one scope per survey and computed in a
 single pass. Only the list of periods leaves the cluster; the routes stay in a DataFrame.
 
-If that pass fails, the messages are divided, by period and then in halves, and each part is tried
-by itself. So a message fails only if it would have failed alone.
+If that pass fails, a circuit breaker first finds out whether the requests are to blame. If not, the
+whole batch waits for its retry. If so, the messages are divided, by survey and period and then in
+halves, and each part is tried by itself. So a message dies only if it would have failed alone.
 """
 
 import logging
 from abc import abstractmethod
-from collections.abc import Collection, Mapping
+from collections import deque
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException, ArithmeticException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainage.errors import SurveyError
 from chainage.functions.expressions import first_match, named
 from chainage.jobs.mart_definitions import INVENTORY, MARTS, PAVEMENT, ROUGHNESS, MartOptions
 from chainage.jobs.marts import MartRun, RefreshReport, Write, from_staging
@@ -26,28 +26,28 @@ from chainage.jobs.staging import rebuild_staging, stage_changes
 from chainage.jobs.traffic import TrafficJob, store_traffic
 from chainage.jobs.triggers import MARTS_BY_KEY
 from chainage.keys import PERIOD, ROUTE, Period, in_periods
+from chainage.operators.ranking import top_per_group
 from chainage.operators.scope import EVERYTHING, Scope
 from chainage.operators.skew import skew_join
 from chainage.plans import messages
 from chainage.session import collect_bounded, materialize
 from chainage.sinks.warehouse import Warehouse
 from chainage.sources.catalog import SurveyData
-from chainage.sources.periods import periods_present
+from chainage.sources.periods import periods_with_rows
+from chainage.streaming.breaker import Action, Cause, CircuitBreaker, cause_of, leading_error
 from chainage.streaming.worker import Worker
 
 log = logging.getLogger(__name__)
 
-# Failures that lie in the data or the request. Any other may pass, and is tried again.
-FINAL_ERRORS = (SurveyError, AnalysisException, ArithmeticException)
-
 _SURVEY_BY_KEY = {
     messages.INVENTORY_VERIFIED: INVENTORY,
     messages.ROUGHNESS_VERIFIED: ROUGHNESS,
     messages.PAVEMENT_VERIFIED: PAVEMENT,
 }
 
-# Messages of one period that agree in this ask for the same, and share their fate.
-_WISH = "xxhash64(routing_key, IF(full_refresh, NULL, sort_array(array_distinct(routes))))"
+# Messages that agree in this ask for the same, and share their fate.
+_ROUTES_OF_PERIOD = f"struct({', '.join(PERIOD)}, sort_array(array_distinct(routes)))"
+_WISH = f"xxhash64(routing_key, IF(full_refresh, NULL, {_ROUTES_OF_PERIOD}))"
 
 
 class Request(NamedTuple):
@@ -57,6 +57,12 @@ class Request(NamedTuple):
     period: Period | None
     all_routes: bool
 
+    @property
+    def condition(self) -> str:
+        """SQL that holds for those messages."""
+        extent = f"NOT full_refresh AND {self.period.condition}" if self.period else "full_refresh"
+        return f"routing_key = '{self.routing_key}' AND {extent}"
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -73,59 +79,95 @@ class RunReport:
 
 
 class RefreshWorker(Worker):
-    """A worker that serves many messages in one run, and narrows a failure down to those that cause it."""
+    """A worker that serves many messages in one run, and narrows a failure down to those that cause it.
+
+    Its results go to ``warehouse``. So do its checkpoint, logs and retries, unless it is given a ``state`` for
+    them on other storage. With one it rides out a loss of the whole warehouse; without, it stops and resumes.
+    """
 
-    # The ``run_error`` that makes a failure of this kind of request final.
+    # The source tables that it reads, and the ``run_error`` that makes a failure of its requests final.
+    reads: Collection[str]
     final_code: str | None
 
-    def __init__(self, data: SurveyData, warehouse: Warehouse, **retrying):
-        super().__init__(warehouse, **retrying)
+    def __init__(self, data: SurveyData, warehouse: Warehouse, state: Warehouse | None = None, **retrying):
+        super().__init__(state or warehouse, **retrying)
         self.data = data
+        self.results = warehouse
 
     @abstractmethod
     def refresh(self, requests: DataFrame, asked: list[Request]) -> DataFrame:
         """Serve ``requests``, which come to ``asked``, in one run, and return them with their reports; or raise."""
 
+    def prerequisites(self, requests: DataFrame) -> dict[str, list[Period]]:
+        """The tables without which nothing can be refreshed, each with the periods of ``requests`` that it has."""
+        return {INVENTORY: self.data.periods_among(INVENTORY, requests.where("NOT full_refresh"))}
+
+    def probe(self) -> None:
+        """Fail if the sources or the results cannot be reached."""
+        self.data.probe(self.reads)
+        self.results.probe()
+
     def handle(self, requests: DataFrame) -> DataFrame:
         try:
-            periods = periods_present(self.data.table(INVENTORY), requests.where("NOT full_refresh"))
+            present = CircuitBreaker(self.probe).call(partial(self.prerequisites, requests))
         except Exception as error:
             return self._failure(error).given_to(requests)
-        possible = f"(full_refresh OR {in_periods(periods)})"
-        missing = RunReport(False, run_error=self.final_code, run_detail=f"{INVENTORY} lacks this period")
-        served = self._serve(requests.where(possible), periods)
-        return served.unionByName(missing.given_to(requests.where(f"NOT {possible}")))
 
-    def _serve(self, requests: DataFrame, periods: Collection[Period]) -> DataFrame:
+        refused = []
+        for table, periods in present.items():
+            possible = f"(full_refresh OR {in_periods(periods)})"
+            lacking = RunReport(False, run_error=self.final_code, run_detail=f"{table} lacks this period")
+            refused.append(lacking.given_to(requests.where(f"NOT {possible}")))
+            requests = requests.where(possible)
+        breaker = CircuitBreaker(self.probe)
+        served = list(self._serve(requests, present[INVENTORY], breaker))
+        if breaker.outage:
+            # What seemed to be missing may only have been out of reach.
+            refused = list(map(self._failure(breaker.outage).given_to, refused))
+        reports = reduce(DataFrame.unionByName, [*served, *refused])
+        return materialize(reports) if len(served) > 1 else reports
+
+    def _serve(self, requests: DataFrame, periods: Collection[Period], breaker: CircuitBreaker) -> Iterator[DataFrame]:
+        """The parts of ``requests`` with their reports. Larger parts go first, in case the breaker opens."""
+        waiting = deque([requests])
+        while waiting:
+            part = waiting.popleft()
+            try:
+                yield breaker.call(partial(self._attempt, part, periods), partial(self._controls, part, periods))
+            except Exception as error:
+                failure, divisions = self._failure(error), _divisions(part, periods, cause_of(error))
+                waiting.extend(map(part.where, divisions))
+                if not divisions:
+                    yield failure.given_to(part)
+
+    def _attempt(self, requests: DataFrame, periods: Collection[Period]) -> DataFrame:
         asked = _merge_requests(requests, periods)
-        try:
-            return self.refresh(requests, asked) if asked else RunReport(True).given_to(requests)
-        except Exception as error:
-            failure = self._failure(error)
-        parts = [self._serve(requests.where(part), periods) for part in _divisions(requests, asked)]
-        return materialize(reduce(DataFrame.unionByName, parts)) if parts else failure.given_to(requests)
+        return self.refresh(requests, asked) if asked else RunReport(True).given_to(requests)
+
+    def _controls(self, requests: DataFrame, periods: Collection[Period]) -> list[Action]:
+        return [partial(self._attempt, requests.where(single), periods) for single in _single_wishes(requests)]
 
     def _failure(self, error: Exception) -> RunReport:
         log.error("a refresh failed: %s", error)
-        errors = error.exceptions if isinstance(error, ExceptionGroup) else [error]
-        cause = min(errors, key=lambda each: isinstance(each, FINAL_ERRORS))
-        code = self.final_code if isinstance(cause, FINAL_ERRORS) else "database"
-        return RunReport(False, run_error=code, run_detail=f"{type(cause).__name__}: {cause}".splitlines()[0])
+        leading, code = leading_error(error), "database" if cause_of(error).may_pass else self.final_code
+        return RunReport(False, run_error=code, run_detail=f"{type(leading).__name__}: {leading}".splitlines()[0])
 
 
 class MartWorker(RefreshWorker):
     """Refreshes staging and the marts that depend on a verified inventory, roughness or pavement survey.
 
     ``full_refresh`` rebuilds those marts for all periods. A yearly mart holds the latest semester
-    that was asked for, in whichever order the messages came.
+    that was asked for, in whichever order the messages came. A message fails if a survey that its marts
+    read cannot be used for its period; its other marts are written all the same.
     """
 
     name = "mart_worker"
     routing_keys = tuple(MARTS_BY_KEY)
+    reads = (INVENTORY, ROUGHNESS, PAVEMENT, "road_network", "route_assignments", "provinces")
     final_code = None
 
-    def __init__(self, data: SurveyData, warehouse: Warehouse, options: MartOptions | None = None, **retrying):
-        super().__init__(data, warehouse, **retrying)
+    def __init__(self, data: SurveyData, warehouse: Warehouse, options: MartOptions | None = None, **settings):
+        super().__init__(data, warehouse, **settings)
         self.options = options
 
     def refresh(self, requests: DataFrame, asked: list[Request]) -> DataFrame:
@@ -139,10 +181,10 @@ class MartWorker(RefreshWorker):
     def _build(self, requests: DataFrame, asked: list[Request]) -> RefreshReport:
         if any(request.period is None for request in asked):
             staged = EVERYTHING
-            rebuild_staging(self.data, self.warehouse)
+            rebuild_staging(self.data, self.results)
         else:
             staged = _scope_of(requests, asked)
-            stage_changes(self.data, self.warehouse, staged)
+            stage_changes(self.data, self.results, staged)
 
         work = {}
         for key, survey in _SURVEY_BY_KEY.items():
@@ -152,15 +194,18 @@ class MartWorker(RefreshWorker):
             elif own:
                 work[survey] = (_scope_of(requests, own), Write.MERGE_FORWARD)
         marts = [mart for mart in MARTS.values() if mart.survey in work]
-        return MartRun(from_staging(self.data, self.warehouse, staged), self.warehouse, self.options).build(marts, work)
+        return MartRun(from_staging(self.data, self.results, staged), self.results, self.options).build(marts, work)
 
     def _shortfalls(self, requests: DataFrame, report: RefreshReport) -> Mapping[str, str]:
-        """Tests for the messages whose own survey could not be used, each with the reason."""
-        about = {survey: f"routing_key = '{key}' AND NOT full_refresh" for key, survey in _SURVEY_BY_KEY.items()}
+        """Tests for the messages that need a survey which could not be used, each with the reason."""
+        about = {
+            survey: f"routing_key IN {key, messages.INVENTORY_VERIFIED} AND NOT full_refresh"
+            for key, survey in _SURVEY_BY_KEY.items()
+        }
         without_unit = f"{about[ROUGHNESS]} AND {in_periods(report.periods_without_unit)}"
         shortfalls = {without_unit: "the station unit of this period cannot be told"}
         for survey in (ROUGHNESS, PAVEMENT):
-            present = periods_present(self.data.table(survey), requests.where(about[survey]))
+            present = self.data.periods_among(survey, requests.where(about[survey]))
             shortfalls[f"{about[survey]} AND NOT {in_periods(present)}"] = f"{survey} lacks this period"
         return shortfalls
 
@@ -173,15 +218,20 @@ class TrafficWorker(RefreshWorker):
 
     name = "traffic_worker"
     routing_keys = (messages.COUNTS_VERIFIED,)
+    reads = (INVENTORY, "traffic_counts", "count_posts", "coefficients")
     final_code = "value"
 
+    def prerequisites(self, requests: DataFrame) -> dict[str, list[Period]]:
+        present = super().prerequisites(requests)
+        return present | {"traffic_counts": periods_with_rows(self.data.table("traffic_counts"), present[INVENTORY])}
+
     def handle(self, requests: DataFrame) -> DataFrame:
         return super().handle(requests.withColumn("full_refresh", F.lit(False)))
 
     def refresh(self, requests: DataFrame, asked: list[Request]) -> DataFrame:
         scope = replace(_scope_of(requests, asked), ignore_case=True)
         results = materialize(TrafficJob(self.data).calculate_scope(scope))
-        store_traffic(self.warehouse, results, scope)
+        store_traffic(self.results, results, scope)
 
         # A row counts for its route and for all routes, which an empty array stands for.
         written = results.selectExpr(*PERIOD, "explode(array(array(upper(linkid)), array())) AS route")
@@ -205,15 +255,35 @@ def _merge_requests(requests: DataFrame, periods: Collection[Period]) -> list[Re
     return [Request(key, period and Period(*period), all_routes) for key, period, all_routes in found]
 
 
-def _divisions(requests: DataFrame, asked: list[Request]) -> list[str]:
-    """Conditions that divide ``requests`` into smaller parts; none if they all ask for the same."""
-    periods = {f"NOT full_refresh AND {each.period.condition}" if each.period else "full_refresh" for each in asked}
-    if len(periods) > 1:
-        return sorted(periods)
+def _divisions(requests: DataFrame, periods: Collection[Period], cause: Cause) -> list[str]:
+    """Conditions that divide ``requests`` into parts which may fare differently after a failure of that ``cause``."""
+    if cause is Cause.OUTAGE:
+        return []
+    asked = _merge_requests(requests, periods)
+    if len(asked) > 1:
+        return sorted(request.condition for request in asked)
+    if cause is Cause.SET_UP or not asked:
+        return []
     lowest, highest = requests.selectExpr(f"min({_WISH})", f"max({_WISH})").first()
     return [f"{_WISH} {side} {(lowest + highest) // 2}L" for side in ("<=", ">")] if lowest < highest else []
 
 
+def _single_wishes(requests: DataFrame) -> list[str]:
+    """Conditions for two small requests that are unlikely to share a fault; none if all ask for the same.
+
+    They concern different periods if possible, and are drawn anew at each retry.
+    """
+    lots = requests.groupBy(*named(wish=_WISH)).agg(
+        *named(
+            is_large=f"max(full_refresh OR {messages.WANTS_ALL_ROUTES})",
+            period=f"min(struct({', '.join(PERIOD)}))",
+            lot=f"min(xxhash64({_WISH}, retry_count))",
+        )
+    )
+    drawn = top_per_group(lots, ["period"], ["is_large", "lot"], 2, "place").orderBy("is_large", "place", "lot").take(2)
+    return [f"{_WISH} = {row.wish}L" for row in drawn] if len(drawn) == 2 else []
+
+
 def _scope_of(requests: DataFrame, asked: list[Request]) -> Scope:
     """The periods of ``asked``, with the routes that the messages behind them list."""
     periods = {request.period for request in asked}
