@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from chainage.errors import StationUnitError, SurveyError
 from chainage.functions.expressions import local_table, timestamp
+from chainage.jobs.ledgers import period_ledger
 from chainage.jobs.mart_definitions import (
     INTERVALS,
     INVENTORY,
@@ -26,7 +27,7 @@ from chainage.jobs.mart_definitions import (
     select_marts,
 )
 from chainage.jobs.staging import rebuild_staging, stage_changes, staging_table
-from chainage.keys import ROUTE, Period
+from chainage.keys import Period
 from chainage.operators.ranking import latest_semester
 from chainage.operators.scope import EVERYTHING, Routes, Scope
 from chainage.plans import inventory, pavement, roughness, stations
@@ -45,6 +46,8 @@ class Write(Enum):
     MERGE = auto()
     # Like MERGE, but a yearly mart never goes back from the second semester to the first.
     MERGE_FORWARD = auto()
+    # Like MERGE, but a stored row in scope is deleted if it has no new result.
+    REPLACE = auto()
 
 
 # For the marts of each survey, what to compute and how to store it.
@@ -125,25 +128,36 @@ def from_staging(data: SurveyData, warehouse: Warehouse, scope: Scope = EVERYTHI
     return data.with_tables(road_inventory=staging_table(warehouse).read_buckets_of(scope))
 
 
-def mart_contents(warehouse: Warehouse) -> DataFrame:
-    """One row for every stored row of every mart: the ``mart``, period, route and ``total_length``."""
-    columns = "mart string, survey_year int, semester int, linkid string, total_length double"
-    nothing = local_table(warehouse.spark, [], columns)
+def mart_contents(warehouse: Warehouse, values: str = "total_length double") -> DataFrame:
+    """One row for every stored row of every mart: the ``mart``, period, route and those ``values`` that it has."""
+    nothing = local_table(warehouse.spark, [], f"mart string, survey_year int, semester int, linkid string, {values}")
 
     def rows_of(mart: Mart) -> DataFrame:
         table = mart.table(warehouse)
-        return table.read().selectExpr(f"'{mart.name}'", *ROUTE, "total_length") if table.exists() else nothing
+        stored = table.read() if table.exists() else nothing
+        columns = (name if name in stored.columns else "NULL" for name in nothing.columns[1:])
+        return stored.selectExpr(f"'{mart.name}'", *columns)
 
     return reduce(DataFrame.union, run_concurrently(warehouse.spark, rows_of, MARTS.values()), nothing)
 
 
 class MartRun:
-    """One pass over a set of marts, in which a join that several of them need is computed once."""
+    """One pass over a set of marts, in which a join that several of them need is computed once.
 
-    def __init__(self, data: SurveyData, warehouse: Warehouse, options: MartOptions | None = None):
+    If the roughness in ``data`` is not that of whole periods, their station ``scales`` must be given.
+    """
+
+    def __init__(
+        self,
+        data: SurveyData,
+        warehouse: Warehouse,
+        options: MartOptions | None = None,
+        scales: stations.StationScales | None = None,
+    ):
         self.data = data
         self.warehouse = warehouse
         self.options = options or MartOptions()
+        self.scales = scales
         self.report = RefreshReport()
 
     def build(self, marts: list[Mart], work: Work) -> RefreshReport:
@@ -173,8 +187,6 @@ class MartRun:
         One that several marts read is computed here, before any of them is written. It thus fails
         once, for all of them, and writers never wait for each other.
         """
-        if survey != INVENTORY:
-            require_period(self.data.table(survey), scope, survey)
         readers = Counter(mart.source for mart in marts)
         lanes = self._read(INVENTORY, scope)
         if survey == INVENTORY:
@@ -193,7 +205,9 @@ class MartRun:
         return {name: materialize(rows) if readers[name] > 1 else rows for name, rows in sources.items()}
 
     def _station_scales(self, scope: Scope) -> stations.StationScales:
-        scales = stations.station_scales(self._read(ROUGHNESS, scope.with_all_routes()))
+        scales = self._find_scales(scope) if self.scales is None else self.scales
+        if not scales:
+            require_period(self.data.table(ROUGHNESS), scope, ROUGHNESS)
         unknown = sorted(period for period, scale in scales.items() if scale is None)
         if unknown:
             problem = f"the station unit of roughness cannot be told in {', '.join(map(str, unknown))}"
@@ -203,16 +217,24 @@ class MartRun:
             self.report.periods_without_unit = unknown
         return scales
 
+    def _find_scales(self, scope: Scope) -> stations.StationScales:
+        """The unit depends on the whole period. A run for some routes starts a ledger, to spare later ones the scan."""
+        periods, ledger = scope.with_all_routes(), period_ledger(self.data, self.warehouse, ROUGHNESS)
+        if scope.has_all_routes and not ledger.table.exists():
+            return stations.station_scales(self._read(ROUGHNESS, periods))
+        return stations.merged_scales(ledger.catch_up(periods).summaries(periods))
+
     def _ratings(self, scope: Scope) -> DataFrame:
+        require_period(self.data.table(PAVEMENT), scope, PAVEMENT)
         ratings = self._read(PAVEMENT, scope)
         return stations.in_decametres_by_route(ratings) if self.options.convert_pci_stations else ratings
 
     def _read(self, survey: str, scope: Scope) -> DataFrame:
         return scope.select(self.data.table(survey))
 
-    def _stored_parent(self, mart: Mart, scope: Scope) -> DataFrame:
-        # The inventory marts are rescaled for the whole year, which also picks up changes to the register.
-        scope = scope.with_all_routes() if mart.survey == INVENTORY else scope
+    def _stored_parent(self, mart: Mart, scope: Scope, write: Write) -> DataFrame:
+        # A merge rescales the inventory marts for the whole year, which also picks up changes to the register.
+        scope = scope.with_all_routes() if mart.survey == INVENTORY and write is not Write.REPLACE else scope
         parent = MARTS[mart.source].table(self.warehouse).read_buckets_of(scope).drop("objectid", "update_date")
         if not mart.is_yearly:
             return scope.select(parent)
@@ -226,8 +248,9 @@ class MartRun:
                 return MartStatus("skipped")
             scope, write = work[mart.survey]
             try:
-                source = self._stored_parent(mart, scope) if mart.is_derived else sources[mart.source]
-                return MartStatus("written", self._store(mart, mart.compute(source, self.data, self.options), write))
+                source = self._stored_parent(mart, scope, write) if mart.is_derived else sources[mart.source]
+                rows = mart.compute(source, self.data, self.options)
+                return MartStatus("written", self._store(mart, rows, scope, write))
             except Exception as error:
                 return MartStatus("failed", error=error)
 
@@ -241,7 +264,7 @@ class MartRun:
             else:
                 log.info("%s: %s, %d rows", mart.name, status.status, status.rows or 0)
 
-    def _store(self, mart: Mart, rows: DataFrame, write: Write) -> int:
+    def _store(self, mart: Mart, rows: DataFrame, scope: Scope, write: Write) -> int:
         table = mart.table(self.warehouse)
         if mart.is_yearly and not mart.is_derived:
             rows = latest_semester(rows)
@@ -249,5 +272,7 @@ class MartRun:
         stamped = table.with_new_ids(dated)
         if write is Write.OVERWRITE:
             return table.overwrite(stamped)
+        if write is Write.REPLACE:
+            return table.replace(stamped, scope, add_columns=True)
         forward_only = mart.is_yearly and write is Write.MERGE_FORWARD
         return table.upsert(stamped, mart.key, ["semester"] if forward_only else [], add_columns=True)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from chainage.errors import MissingPeriodError
 from chainage.functions.expressions import named
+from chainage.jobs.ledgers import route_ledger
 from chainage.keys import PERIOD, ROUTE, STATIONS_PER_KM
 from chainage.operators.scope import Routes, Scope
 from chainage.session import materialize
@@ -35,14 +36,17 @@ STAGED_COLUMNS = [
 
 
 def staging_table(warehouse: Warehouse) -> ParquetTable:
-    """Partitioned by period, route and reach, so that reloading a route rewrites part of one bucket."""
-    return warehouse.route_table("staging", PERIOD, by_reach("from_sta", near=100 * STATIONS_PER_KM))
+    """Partitioned by period, route and reach, so that reloading a route rewrites part of one bucket.
+
+    Its files are sorted, so that reading a route takes little more than its own rows.
+    """
+    return warehouse.route_table("staging", PERIOD, by_reach("from_sta", near=100 * STATIONS_PER_KM), sort=True)
 
 
 def rebuild_staging(data: SurveyData, warehouse: Warehouse) -> int:
     """Replace whatever is staged with every period of the inventory, unchanged; return the row count."""
     source = _source(data)
-    periods = list_periods(source)
+    periods = data.periods("road_inventory")
     if not periods:
         raise MissingPeriodError("road_inventory has no period to stage")
     staged = staging_table(warehouse).overwrite(source)
@@ -75,25 +79,33 @@ def stage_changes(data: SurveyData, warehouse: Warehouse, scope: Scope) -> DataF
     route is reloaded whole, so it ends up just as a full load would leave it, and a run for some
     routes cannot hide the edits of others.
 
+    The source's marks come from a ledger of its files. So only new files are read to find the changes,
+    and only the files that hold a changed route to reload it.
+
     Returns a row per period and route with its ``load_action`` (added, reloaded or kept), its staged
     ``rows_before`` and ``rows_after``, and its new ``high_water`` mark.
     """
     source = _source(data)
-    require_period(source, scope, "road_inventory")
+    ledger = route_ledger(data, warehouse, "road_inventory", "staging").catch_up(scope)
+    require_period(ledger.summaries(), scope, "road_inventory")
     table = staging_table(warehouse)
     staged = table.read_buckets_of(scope) if table.exists() else source.limit(0)
 
     edited = "source_mark > staged_mark OR (source_mark IS NOT NULL AND staged_mark IS NULL)"
     action = f"CASE WHEN rows_before IS NULL THEN 'added' WHEN {edited} THEN 'reloaded' ELSE 'kept' END"
     decisions = materialize(
-        _marks(scope.select(source), "source_rows", "source_mark")
+        ledger.summaries(scope)
+        .where("linkid IS NOT NULL")
+        .groupBy(*ROUTE)
+        .agg(*named(source_mark="max(last_update)"))
         .join(_marks(scope.select(staged), "rows_before", "staged_mark"), ROUTE, "left")
         .select(*ROUTE, *named(load_action=action, rows_before="coalesce(rows_before, 0)"))
     )
 
     changed = decisions.where("load_action <> 'kept'")
     reload = Scope(routes=changed, periods=list_periods(changed))
-    log.info("staged %d rows of new or edited routes", table.replace(reload.select(source), reload))
+    reloaded = table.replace(ledger.rows_in(reload).select(*STAGED_COLUMNS), reload)
+    log.info("staged %d rows of new or edited routes", reloaded)
     return decisions.join(_marks(scope.select(table.read_buckets_of(scope)), "rows_after", "high_water"), ROUTE)
 
 

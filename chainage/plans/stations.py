@@ -16,9 +16,14 @@ from chainage.sources.periods import MAX_PERIODS
 
 StationScales = dict[Period, int | None]
 
+_STATIONS = ("from_sta", "to_sta")
 _USABLE_SPAN = "IF(to_sta > from_sta, to_sta - from_sta, NULL)"
 _MIN_SPAN = f"min({_USABLE_SPAN})"
-_SCALE = f"CASE WHEN {_MIN_SPAN} < 1 THEN {STATIONS_PER_KM} WHEN {_MIN_SPAN} >= 1 THEN 1 END"
+_SCALE_OF_SPAN = f"CASE WHEN {{0}} < 1 THEN {STATIONS_PER_KM} WHEN {{0}} >= 1 THEN 1 END"
+_SCALE = _SCALE_OF_SPAN.format(_MIN_SPAN)
+
+# All that must be known about a part of a period, such as a file, to tell the unit of the whole.
+SPAN_SUMMARY = {"min_span": _MIN_SPAN}
 
 
 def station_units(survey: DataFrame) -> DataFrame:
@@ -43,25 +48,34 @@ def station_scales(survey: DataFrame) -> StationScales:
 
     Pass whole periods: a few routes alone may give a different answer.
     """
-    found = collect_bounded(survey.groupBy(*PERIOD).agg(*named(scale=_SCALE)), MAX_PERIODS, "periods")
-    return {Period(year, semester): scale for year, semester, scale in found}
+    return merged_scales(survey.select(*PERIOD, *named(min_span=_USABLE_SPAN)))
+
+
+def merged_scales(summaries: DataFrame) -> StationScales:
+    """``station_scales`` from the ``SPAN_SUMMARY`` of all parts of some periods."""
+    scales = summaries.groupBy(*PERIOD).agg(*named(scale=_SCALE_OF_SPAN.format("min(min_span)")))
+    return {Period(year, semester): scale for year, semester, scale in collect_bounded(scales, MAX_PERIODS, "periods")}
+
+
+def as_decametres(station: str, scales: StationScales) -> str:
+    """SQL for a ``station`` converted by the scale of its period; null where that is unknown."""
+    known = [(period.condition, scale) for period, scale in sorted(scales.items()) if scale]
+    return _times(station, first_match(known, "int(NULL)"))
 
 
 def in_decametres(survey: DataFrame, scales: StationScales | None = None) -> DataFrame:
     """Convert stations period by period. Where the unit is unknown they become null."""
     scales = station_scales(survey) if scales is None else scales
-    known = [(period.condition, scale) for period, scale in sorted(scales.items()) if scale]
-    return _scaled(survey, first_match(known, "int(NULL)"))
+    return survey.withColumns({name: F.expr(as_decametres(name, scales)) for name in _STATIONS})
 
 
 def in_decametres_by_route(survey: DataFrame) -> DataFrame:
     """Convert stations route by route, for surveys that mix both units within a period."""
     in_kilometres = survey.groupBy(*ROUTE).agg(*named(_scale=_SCALE)).where("_scale > 1")
     marked = skew_join(survey, in_kilometres, ROUTE, "left", spread_by=["from_sta", "lane_code"])
-    return _scaled(marked, "coalesce(_scale, 1)").select(*survey.columns)
+    converted = {name: F.expr(_times(name, "coalesce(_scale, 1)")) for name in _STATIONS}
+    return marked.withColumns(converted).select(*survey.columns)
 
 
-def _scaled(survey: DataFrame, scale: str) -> DataFrame:
-    return survey.withColumns(
-        {name: F.expr(f"{name} * CAST({scale} AS DECIMAL(3, 0))") for name in ("from_sta", "to_sta")}
-    )
+def _times(station: str, scale: str) -> str:
+    return f"{station} * CAST({scale} AS DECIMAL(3, 0))"
