@@ -14,15 +14,20 @@ from chainage.functions.expressions import named
 USUAL_LANES = ("L1", "R1", "L2", "R2")
 
 _SLOTS = range(1, len(USUAL_LANES) + 1)
+_PLACE = f"find_in_set(lane_code, '{','.join(USUAL_LANES)}')"
 
+# SQL for the name of the row in which a lane travels.
+LANE_SET = f"IF({_PLACE} > 0, '{USUAL_LANES[0]}', lane_code)"
 
-def side_by_side(rows: DataFrame, key: Sequence[str | Column], aggregates: Mapping[str, str]) -> DataFrame:
+
+def side_by_side(
+    rows: DataFrame, key: Sequence[str | Column], aggregates: Mapping[str, str], lane_set: str = LANE_SET
+) -> DataFrame:
     """Compute ``aggregates``, each a single function call, per ``key`` and ``lane_code``.
 
     Two such results that are joined on ``lane_set`` have the same lane in the same place. Rows
-    without a lane code are left out.
+    without a lane code are left out. ``lane_set`` may name a column that holds ``LANE_SET`` already.
     """
-    place = f"find_in_set(lane_code, '{','.join(USUAL_LANES)}')"
     columns = {
         f"{name}_{slot}": f"{aggregate} FILTER (WHERE _slot = {slot})"
         for slot in _SLOTS
@@ -30,7 +35,7 @@ def side_by_side(rows: DataFrame, key: Sequence[str | Column], aggregates: Mappi
     }
     return (
         rows.where("lane_code IS NOT NULL")
-        .select("*", *named(lane_set=f"IF({place} > 0, '{USUAL_LANES[0]}', lane_code)", _slot=f"greatest({place}, 1)"))
+        .select("*", *named(lane_set=lane_set, _slot=f"greatest({_PLACE}, 1)"))
         .groupBy(*key, "lane_set")
         .agg(*named(columns))
     )

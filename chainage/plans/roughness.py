@@ -16,10 +16,13 @@ from chainage.functions.exact import mean_from_ticks, ticks
 from chainage.functions.expressions import named, sum_where
 from chainage.functions.grades import IRI_GRADING, Grading
 from chainage.keys import ROUTE, SEGMENT, SEGMENT_START, period_last
-from chainage.operators.lanes import one_by_one, side_by_side
-from chainage.plans.stations import StationScales, in_decametres
+from chainage.operators.lanes import LANE_SET, one_by_one, side_by_side
+from chainage.plans.stations import StationScales, as_decametres, in_decametres
 from chainage.session import materialize
 
+# The key of the join, as columns by which both surveys can be stored.
+ALIGNED_BY = ["linkid", "aligned_station", "aligned_period", "aligned_lanes"]
+
 
 class _Measures(NamedTuple):
     """Aggregates of a lane's inventory rows and of its readings, and those of matched lanes that use them."""
@@ -80,6 +83,16 @@ def segment_condition(inventory: DataFrame, roughness: DataFrame, grading: Gradi
     return grade_segments(measured_segments(inventory, roughness), grading)
 
 
+def with_alignment(survey: DataFrame, scales: StationScales | None = None) -> DataFrame:
+    """Add the columns ``ALIGNED_BY`` to the inventory, or with its ``scales`` to the roughness survey.
+
+    Two surveys that have them are joined on them, which takes no shuffle if both are bucketed on them.
+    """
+    station = "from_sta" if scales is None else f"try_cast({as_decametres('from_sta', scales)} AS DECIMAL(12, 4))"
+    values = station, "shiftleft(bigint(survey_year), 32) + semester", LANE_SET
+    return survey.select("*", *named(dict(zip(ALIGNED_BY[1:], values))))
+
+
 def _segment_measures(indexes: Sequence[str]) -> _Measures:
     lane = {"surf_type": "max(surf_type)", "segment_length": "max(segment_length)"}
     reading = {f"{index}_max": f"max({index})" for index in indexes}
@@ -121,11 +134,14 @@ def _merged_lanes(
     for index in indexes:
         reading |= {f"{index}_count": f"count({index})", f"{index}_total": f"sum({index})"}
 
-    key = period_last(SEGMENT_START)
-    measured = in_decametres(roughness, scales).where("iri IS NOT NULL")
-    readings = side_by_side(measured.withColumns({index: F.expr(ticks(index)) for index in indexes}), key, reading)
+    if set(ALIGNED_BY) <= set(inventory.columns) & set(roughness.columns):
+        *key, lane_set = ALIGNED_BY
+    else:
+        key, lane_set, roughness = period_last(SEGMENT_START), LANE_SET, in_decametres(roughness, scales)
+    measured = roughness.where("iri IS NOT NULL").withColumns({index: F.expr(ticks(index)) for index in indexes})
+    lanes = side_by_side(inventory, list(dict.fromkeys([*key, *SEGMENT])), lane, lane_set)
     # Surveys compress so well that Spark, going by file size, would broadcast millions of readings.
-    joined = side_by_side(inventory, [*key, "to_sta"], lane).join(readings.hint("merge"), [*key, "lane_set"])
+    joined = lanes.join(side_by_side(measured, key, reading, lane_set).hint("merge"), [*key, "lane_set"])
     matched = one_by_one(joined, SEGMENT, [*lane, *reading]).where("lane_rows > 0 AND iri_count > 0")
     return matched.groupBy(*by).agg(*named(measures.merged))
 
