@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -14,15 +15,20 @@ from chainage.errors import SurveyError
 from chainage.functions import grades
 from chainage.functions.codes import PAVED, UNPAVED
 from chainage.jobs import exports, marts, staging
+from chainage.jobs.alignment import align_surveys
+from chainage.jobs.arrivals import Arrivals
 from chainage.jobs.backfill import backfill_marts
-from chainage.jobs.deflection import load_backlog, refresh_deflections
+from chainage.jobs.deflection import deflection_table, load_backlog, refresh_deflections
 from chainage.jobs.ingest import ingest_counts
 from chainage.jobs.mart_definitions import GROUPS, MARTS, MartOptions
+from chainage.jobs.reconcile import findings_table, reconcile_deflections
 from chainage.jobs.traffic import TrafficJob
+from chainage.jobs.triggers import delivery_report
 from chainage.plans.condition import LANE_RULES
 from chainage.plans.counts import GROWTH_FACTOR, NOT_IN_AADT
 from chainage.plans.deflection import AT_STATION, IN_INTERVAL, INSTRUMENTS, STANDARD_LOAD
 from chainage.plans.messages import MAX_RETRIES
+from chainage.plans.reconciliation import Tolerances
 from chainage.plans.traffic import TrafficRules
 from chainage.reports import audits, deflection, messages, models, network, planning, streams, traffic
 from chainage.reports import exports as export_reports
@@ -35,7 +41,7 @@ from chainage.sources.coefficients import read_damage_factors
 from chainage.sources.database import Database
 from chainage.streaming.measurements import CountSessions, HourlyTraffic, LatestRoughness
 from chainage.streaming.monitors import DeadLetters, DeliveryLag, JobStatus, MergedRequests
-from chainage.streaming.refresh import MartWorker, TrafficWorker
+from chainage.streaming.refresh import MartWorker, RefreshWorker, TrafficWorker
 from chainage.streaming.replay import replay_dead_letters
 
 Arguments = argparse.Namespace
@@ -109,9 +115,16 @@ def _marts(spark: SparkSession, given: Arguments) -> None:
         marts.refresh_marts(given.data, given.warehouse, given.select, *scope, options, through_staging=True)
 
 
+def _arrivals(spark: SparkSession, given: Arguments) -> None:
+    """Take in the survey files that came or went since the last run, and refresh the mart rows that they change."""
+    folder = given.folder or given.data.root
+    Arrivals(folder, given.data, given.warehouse, _mart_options(given), given.select).take_in()
+
+
 def _backfill(spark: SparkSession, given: Arguments) -> None:
     """Correct all years of the stored condition marts under new rules, and report what changed."""
-    changes = backfill_marts(given.data, given.warehouse, given.select, _mart_options(given))
+    data = align_surveys(given.data, given.warehouse, given.aligned_buckets) if given.aligned_buckets else given.data
+    changes = backfill_marts(data, given.warehouse, given.select, _mart_options(given))
     changes.groupBy("mart").pivot("change_kind").count().orderBy("mart").show(truncate=False)
 
 
@@ -144,10 +157,23 @@ def _deflection(spark: SparkSession, given: Arguments) -> None:
 
 
 def _deflection_backlog(spark: SparkSession, given: Arguments) -> None:
-    """Bring the tables of all deflection instruments up to date, for the routes that have new readings."""
+    """Bring the tables of all deflection instruments up to date, for the routes whose readings have changed."""
     load_backlog(given.data, given.warehouse, dict(given.table), given.first_id)
 
 
+def _deflection_reconcile(spark: SparkSession, given: Arguments) -> None:
+    """Verify the stored deflections against today's readings and coefficients, and repair what differs."""
+    findings = reconcile_deflections(
+        {name: deflection_table(given.warehouse, name, dict(given.table).get(name)) for name in INSTRUMENTS},
+        given.data.table_as_found("deflection_readings"),
+        given.data.coefficients(),
+        findings_table(given.warehouse),
+        Tolerances(given.tolerance, given.beam_tolerance),
+        repair=not given.verify_only,
+    )
+    findings.groupBy("instrument").pivot("finding").count().orderBy("instrument").show()
+
+
 def _export_surveys(spark: SparkSession, given: Arguments) -> None:
     """Export each survey period as its own Parquet data set, with a manifest."""
     exports.export_surveys(given.data, given.out)
@@ -175,8 +201,7 @@ def _stream(spark: SparkSession, given: Arguments) -> None:
     settings = {"max_retries": given.max_retries} if given.name in _JUDGING_RETRIES else {}
     if given.name == MartWorker.name:
         settings["options"] = _mart_options(given)
-    sources = [given.data] if given.name in WORKERS else []
-    job = (WORKERS | STREAMS)[given.name](*sources, given.warehouse, **settings)
+    job = _worker(given, **settings) if given.name in WORKERS else STREAMS[given.name](given.warehouse, **settings)
     stream = given.data.stream(job.source)
     if given.every:
         job.start(stream, given.every).awaitTermination()
@@ -186,8 +211,13 @@ def _stream(spark: SparkSession, given: Arguments) -> None:
 
 def _replay(spark: SparkSession, given: Arguments) -> None:
     """Resend a worker's dead letters that no later run has made good, and set broken ones aside."""
-    worker = WORKERS[given.name](given.data, given.warehouse)
-    replay_dead_letters(worker.dead_letters(), worker.read(), given.warehouse).groupBy("action").count().show()
+    worker = _worker(given)
+    replay_dead_letters(worker.dead_letters(), worker.read(), worker.warehouse).groupBy("action").count().show()
+
+
+def _deliveries(spark: SparkSession, given: Arguments) -> None:
+    """Export what became of each delivery to a worker: its attempts, its outcome and the rows now stored for it."""
+    write_export(delivery_report(_worker(given).read(), given.warehouse), given.out)
 
 
 def _report(spark: SparkSession, given: Arguments) -> None:
@@ -199,6 +229,11 @@ def _report(spark: SparkSession, given: Arguments) -> None:
         result.show()
 
 
+def _worker(given: Arguments, **settings) -> RefreshWorker:
+    state = given.state and replace(given.warehouse, root=given.state)
+    return WORKERS[given.name](given.data, given.warehouse, state=state, **settings)
+
+
 def _mart_options(given: Arguments) -> MartOptions:
     surfaces = given.paved_surfaces, given.unpaved_surfaces
     return MartOptions(
@@ -234,7 +269,8 @@ def _add_pairs(parser: argparse.ArgumentParser, option: str, what: str, names=("
 
 def _parser() -> argparse.ArgumentParser:
     rules = _mart_rules()
-    data, warehouse, out, scope, full, columns = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    data, warehouse, out, scope, full, columns, state = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    state.add_argument("--state", help="folder for a worker's checkpoint, logs and retries; default: the warehouse")
     data.add_argument("--data", required=True, help="folder of source tables")
     warehouse.add_argument("--warehouse", required=True, help="folder of result tables")
     for setting in ("route_buckets", "partition_days"):
@@ -265,7 +301,12 @@ def _parser() -> argparse.ArgumentParser:
     selection = argparse.ArgumentParser(add_help=False, parents=[rules])
     selection.add_argument("--select", nargs="+", default="all", choices=[*GROUPS, *MARTS], metavar="MART_OR_GROUP")
     command("marts", _marts, data, warehouse, scope, full, selection)
-    command("backfill", _backfill, data, warehouse, selection)
+
+    own = command("backfill", _backfill, data, warehouse, selection)
+    own.add_argument("--aligned-buckets", type=int, help="keep bucketed copies of the surveys, and join those")
+
+    own = command("arrivals", _arrivals, data, warehouse, selection)
+    own.add_argument("--folder", help="where survey files arrive; default: the folder of source tables")
 
     own = command("traffic", _traffic, data, warehouse, scope, columns)
     own.add_argument("--damage-factors", help="JSON file with the standard axles of each vehicle class")
@@ -286,6 +327,12 @@ def _parser() -> argparse.ArgumentParser:
     _add_pairs(own, "--table", "another table for an instrument's results", ("INSTRUMENT", "NAME"))
     own.add_argument("--first-id", type=int, default=1, help="the lowest objectid to hand out")
 
+    own = command("deflection-reconcile", _deflection_reconcile, data, warehouse)
+    _add_pairs(own, "--table", "another table for an instrument's results", ("INSTRUMENT", "NAME"))
+    own.add_argument("--verify-only", action="store_true", help="write the findings, but repair nothing")
+    own.add_argument("--tolerance", type=float, default=Tolerances.calculated, help="for calculated values")
+    own.add_argument("--beam-tolerance", type=float, default=Tolerances.beam_corrected, help="for corrected rebounds")
+
     own = command("extract", _extract, out)
     own.add_argument("source", help="a table name or a SELECT statement")
     own.add_argument("--url", required=True, help="JDBC address")
@@ -293,12 +340,13 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--split-by", required=True, help="numeric column on which the work is divided")
     own.add_argument("--connections", type=int, default=8)
 
-    own = command("stream", _stream, data, warehouse, rules)
+    own = command("stream", _stream, data, warehouse, state, rules)
     own.add_argument("name", choices=[*WORKERS, *STREAMS])
     own.add_argument("--every", help='keep running, with a batch this often, such as "1 minute"')
     own.add_argument("--max-retries", type=int, default=MAX_RETRIES)
 
-    command("replay", _replay, data, warehouse).add_argument("name", choices=WORKERS)
+    command("replay", _replay, data, warehouse, state).add_argument("name", choices=WORKERS)
+    command("deliveries", _deliveries, data, warehouse, state, out).add_argument("name", choices=WORKERS)
 
     own = command("report", _report, data)
     own.formatter_class = argparse.RawDescriptionHelpFormatter

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -8,6 +10,7 @@ from chainage.jobs.backfill import change_report
 from chainage.jobs.deflection import deflection_table
 from chainage.jobs.mart_definitions import MARTS
 from chainage.jobs.marts import mart_contents
+from chainage.jobs.reconcile import findings_table
 from chainage.streaming.monitors import DeadLetters
 from tests.helpers import tuples
 
@@ -45,6 +48,25 @@ def test_deflections_go_to_the_table_and_ids_asked_for(run, warehouse):
     assert tuples(deflection_table(warehouse, "BB", "beam").read(), "min(objectid)") == [(7000,)]
 
 
+def test_verification_alone_stores_findings_and_no_deflection(run, warehouse):
+    run("deflection-reconcile --verify-only")
+    assert set(tuples(findings_table(warehouse).read(), "finding", "repaired")) == {("added", False)}
+    assert not deflection_table(warehouse, "FWD").exists()
+
+
+def test_arrivals_and_a_backfill_on_aligned_surveys_agree(run, warehouse):
+    run("arrivals --select condition_lane_iri")
+    run("backfill --select condition_lane_iri --aligned-buckets 2")
+    assert set(tuples(change_report(warehouse).read(), "change_kind")) == {("kept",)}
+
+
+def test_a_worker_keeps_its_state_apart_and_reports_on_its_deliveries(run, warehouse, tmp_path):
+    run(f"stream traffic_worker --state {tmp_path}/state")
+    run(f"deliveries traffic_worker --state {tmp_path}/state --out {tmp_path}/report")
+    assert not Path(warehouse.path("checkpoints")).exists()
+    assert any(pq.read_table(tmp_path / "report")["stored_rows"].to_pylist())
+
+
 def test_a_report_is_exported(spark, tiny_dir, tmp_path):
     main(["report", "station_units", "--data", tiny_dir, "--out", str(tmp_path / "units")], spark)
     assert "sta_scale" in pq.read_table(tmp_path / "units").column_names
