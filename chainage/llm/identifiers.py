@@ -1,8 +1,8 @@
-"""Reading one text for personal data: identifiers of known formats, other candidates, and their contexts."""
+"""Reading one text for personal data: identifiers of known formats, labelled values and other candidates."""
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -10,12 +10,20 @@ SEED_KINDS = ("email", "ip", "card", "phone")
 
 # The words with which texts label identifiers that have no format of their own, and their patterns.
 _LABELS = {
-    "credential": ("password", "passwd", "secret", "token", "api key", "api_key", "apikey", "access_token"),
+    "credential": ("password", "passwd", "secret", "token", "api key", "apikey"),
     "official": ("ssn", "social security number", "passport", "passport no", "passport number", "tax id"),
     "account": ("iban", "account no", "account number"),
 }
 LABEL_PATTERNS = {f"{label} {sign} _": kind for kind, labels in _LABELS.items() for label in labels for sign in ":="}
 
+# A label may end a longer name, as in DB_PASSWORD or accessToken, and may be quoted or abbreviated.
+_ANY_LABEL = "|".join(label.replace(" ", "[ _-]") for labels in _LABELS.values() for label in labels)
+_LABELLED = re.compile(rf"""(?:(?<![^\W_])|(?<=[a-z])(?=[A-Z]))((?ai:{_ANY_LABEL}))[."']?[ \t]*+([:=])(?![:=])""")
+
+# A value is all that is in quotes, or all up to the next space. After a digit, further groups may follow.
+_QUOTED_VALUE = re.compile(r"""[ \t]*+(["'])((?:\\.|(?!\1).)*+)\1""")
+_BARE_VALUE = re.compile(r"[ \t]*+([^\s0-9]*+(?:[0-9]\S*+(?: (?:[A-Z]{4} )?[A-Z]*+[0-9][0-9A-Z-]*+(?!\w))*+)?)")
+
 _EMAIL_START = "[A-Za-z0-9._%+-]"
 _EMAIL = rf"{_EMAIL_START}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _IP = r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
@@ -30,22 +38,38 @@ _CANDIDATE = re.compile(
 _ORDINARY = re.compile(r"\d{4}[-/.]\d\d?[-/.]\d\d?|\d\d?[-/.]\d\d?[-/.]\d{2,4}|[12]\d{3}-[12]\d{3}|v?\d+(\.\d+){1,2}")
 _SHORTEST_CANDIDATE = 6
 
-_CONTEXT_CHARS = 48
-_CONTEXT_TOKEN = re.compile(r"\w+|[:=#]")
+# Every format, label and candidate holds one of these.
+_TELLTALE = re.compile("[0-9@:=]")
 _DIGITS = re.compile(r"\d+")
 
 
 class Mention(NamedTuple):
-    """Code points ``start`` up to ``end`` of a text. ``kind`` is one of ``SEED_KINDS``, ``ORDINARY`` or ``None``."""
+    """Code points ``start`` up to ``end`` of a text.
+
+    ``kind`` is one of ``SEED_KINDS``, ``ORDINARY`` or ``None``, and ``label`` one of ``LABEL_PATTERNS`` or ``None``.
+    """
 
     start: int
     end: int
     kind: str | None
+    label: str | None = None
 
 
 ORDINARY = "ordinary"
 
 
+class Coverage:
+    """The parts of a text that some mentions take up."""
+
+    def __init__(self, found: Iterable[Mention]):
+        spans = sorted(mention[:2] for mention in found)
+        self.is_empty = not spans
+        self._starts, self._reached = [start for start, _ in spans], [0, *accumulate((end for _, end in spans), max)]
+
+    def touches(self, start: int, end: int) -> bool:
+        return self._reached[bisect_left(self._starts, end)] > start
+
+
 def seed_mentions(text: str) -> list[Mention]:
     """The identifiers that their format gives away: per kind, the leftmost matches that pass its check."""
     matches = {
@@ -57,35 +81,42 @@ def seed_mentions(text: str) -> list[Mention]:
     return [Mention(*found.span(), kind) for kind in SEED_KINDS for found in matches[kind]]
 
 
-def mentions(text: str) -> list[Mention]:
-    """The seeds, and whatever else in the text looks like an identifier and touches none of them."""
-    seeds = sorted(seed_mentions(text))
-    starts, reached = [seed.start for seed in seeds], [0, *accumulate((seed.end for seed in seeds), max)]
-    others = []
-    for found in _CANDIDATE.finditer(text):
-        value = found[0].rstrip("+.%/-")
-        start, end = found.start(), found.start() + len(value)
-        if len(value) >= _SHORTEST_CANDIDATE and reached[bisect_left(starts, end)] <= start:
-            others.append(Mention(start, end, ORDINARY if _ORDINARY.fullmatch(value) else None))
-    return seeds + others
-
-
-def contexts(text: str, mention: Mention) -> list[str]:
-    """The lexical patterns in which a mention stands, such as ``write to _``, from the words of its line.
-
-    They are the one, two and three tokens before it, and the tokens on either side. Case and numbers
-    are levelled.
-    """
-    before = _tokens(text[max(mention.start - _CONTEXT_CHARS, 0) : mention.start].rpartition("\n")[2])[-3:]
-    after = _tokens(text[mention.end : mention.end + _CONTEXT_CHARS].partition("\n")[0])[:1]
-    patterns = [[*before[skipped:], "_"] for skipped in range(len(before))]
-    if before and after:
-        patterns.append([before[-1], "_", *after])
-    return [" ".join(pattern) for pattern in patterns]
+def labelled_mentions(text: str) -> Iterator[Mention]:
+    """The whole value after each label, however short or plain it is."""
+    end = 0
+    while found := _LABELLED.search(text, end):
+        start, end = value_at(text, found.end())
+        if start < end:
+            yield Mention(start, end, None, f"{re.sub('[_-]', ' ', found[1].lower())} {found[2]} _")
 
 
-def _tokens(context: str) -> list[str]:
-    return _CONTEXT_TOKEN.findall(_DIGITS.sub("0", context.lower()))
+def mentions(text: str) -> list[Mention]:
+    """The seeds, the labelled values, and whatever else looks like an identifier and touches none of those.
+
+    These are the strings whose contexts are studied, and that are recognised outside a trusted context.
+    """
+    if not _TELLTALE.search(text):
+        return []
+    found = [*seed_mentions(text), *labelled_mentions(text)]
+    taken = Coverage(found)
+    for candidate in _CANDIDATE.finditer(text):
+        value = candidate[0].rstrip("+.%/-")
+        start, end = candidate.start(), candidate.start() + len(value)
+        if len(value) >= _SHORTEST_CANDIDATE and not taken.touches(start, end):
+            found.append(Mention(start, end, ORDINARY if is_ordinary(value) else None))
+    return found
+
+
+def value_at(text: str, position: int) -> tuple[int, int]:
+    """The span of the value from ``position`` on in its line, less quotes and closing punctuation. It may be empty."""
+    if quoted := _QUOTED_VALUE.match(text, position):
+        return quoted.span(2)
+    bare = _BARE_VALUE.match(text, position)
+    return bare.start(1), bare.start(1) + len(bare[1].rstrip(".,;"))
+
+
+def is_ordinary(value: str) -> bool:
+    return bool(_ORDINARY.fullmatch(value))
 
 
 def _leftmost(pattern: str, first_run: str, text: str) -> Iterator[re.Match]:

@@ -1,36 +1,45 @@
 """Finding and masking personal data by bootstrapped contextual extraction.
 
-Identifiers with a known format are the seeds. The words around every identifier-like string are its
-patterns, and patterns and strings (*instances*) form a bipartite graph over the whole corpus. A pattern
-is trusted as far as its distinct instances are known to be of one kind; an unknown instance in a trusted
-pattern becomes known, with a little less confidence, and vouches for further patterns. This goes on
-until nothing new is learned (Agichtein and Gravano, DL 2000). A learned instance is then marked wherever
-it occurs, in any context. Passwords and the like have no format, so their first instances are those that
-a text labels as such.
-
-The texts are read once. Intermediate tables hold instances only as hashes.
+Identifiers with a known format, and values that a text labels as passwords and the like, are the seeds. The words
+around every identifier-like string are its patterns, and patterns and strings (*instances*) form a bipartite graph
+over the whole corpus. Each round proposes the patterns whose distinct instances are known to be of one kind, tries
+them on all texts, and trusts those that seldom stand before ordinary words. An unknown instance in a trusted pattern
+becomes known, with a little less confidence, and vouches for further patterns. This goes on until nothing new is
+learned (Agichtein and Gravano, DL 2000). Then all that stands in a trusted pattern is marked, whatever it looks like,
+and a learned instance is marked in any context.
+
+Longer patterns are trusted first, and what they explain is no evidence for any other. So ``token = _`` lends
+nothing to ``= _``. Intermediate tables hold instances only as hashes.
 """
 
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainage.functions.expressions import named, quoted
+from chainage.llm.contexts import PatternSearch, Tokens
 from chainage.llm.documents import join_decisions, with_new_text
-from chainage.llm.identifiers import LABEL_PATTERNS, ORDINARY, SEED_KINDS, contexts, mentions
+from chainage.llm.identifiers import LABEL_PATTERNS, ORDINARY, SEED_KINDS, mentions
 from chainage.llm.runtime import map_texts, store
 from chainage.operators.skew import skew_join
 
 # The kind of a span that was learned. The kind of seed that led to it is its ``origin``.
 LEARNED = "identifier"
 
+# One scan of the texts looks for about this many patterns, each of at most four short words. More take more scans.
+PATTERNS_AT_ONCE = 200_000
+
 _ROW_KEY = "xxhash64(text)"
 _PLACE = ("doc_id", "row_key", "start", "end")
 _IS_SEED = f"kind IN {SEED_KINDS}"
+_CUE_WORDS = "IF(endswith(pattern, '_'), size(split(pattern, ' ')) - 1, 0)"
+_SLOT_TYPE = pa.struct({"start": pa.int32(), "end": pa.int32(), "patterns": pa.list_(pa.utf8())})
 _MENTION_FIELDS = "start int, end int, kind string, value string, patterns array<string>"
 _MENTION_TYPE = pa.struct(
     {"start": pa.int32(), "end": pa.int32(), "kind": pa.utf8(), "value": pa.utf8(), "patterns": pa.list_(pa.utf8())}
@@ -42,8 +51,8 @@ class Bootstrapping:
     """How readily patterns and instances are believed.
 
     A pattern's confidence is the summed confidence of its instances of one kind, over the number of all its
-    instances plus ``doubt``, so that a few lucky ones prove nothing. An instance gets ``decay`` times the
-    confidence of its best pattern, which damps drift. A pattern is trusted from ``min_confidence``.
+    instances, plus its uses before ordinary words, plus ``doubt``, so that a few lucky ones prove nothing. It is
+    trusted from ``min_confidence``. An instance gets ``decay`` times the confidence of its best pattern.
 
     In a large corpus every common string, such as ``sha256``, stands in a trusted pattern somewhere. So an
     instance is only learned if ``min_trusted_share`` of the patterns of its distinct contexts are trusted.
@@ -70,8 +79,8 @@ def find_personal_data(
 
     ``seeds`` may list further known identifiers by ``value`` and ``kind``, such as some staff numbers. The
     result has, per row, ``doc_id`` and ``spans``: ``kind``, ``start``, ``end`` (code points, end excluded),
-    ``origin`` and ``confidence``, by start and then in the order of ``SEED_KINDS``. Seed spans of different
-    kinds may overlap; a learned span overlaps none.
+    ``origin`` and ``confidence``, by start and then in the order of ``SEED_KINDS``. Spans may
+    overlap, but a learned one lies within no other.
 
     A null or empty text has no spans, and a text of any length is searched whole. Repeated rows each get
     their spans but are one piece of evidence. A tie between kinds goes to the later name. A null id is
@@ -107,89 +116,157 @@ def _extract(docs: DataFrame, bootstrapping: Bootstrapping, seeds: DataFrame | N
         "mentions",
     )
     present = found.where("number IS NOT NULL")
-    learned, patterns = _bootstrap(present, bootstrapping, seeds)
+    learned, patterns = _bootstrap(keyed, present, bootstrapping, seeds)
 
     by_format = present.where(_IS_SEED).selectExpr(*_PLACE, "kind", "kind AS origin", "1D AS confidence")
-    by_context = _learned_spans(present.where("kind IS NULL"), learned, patterns, bootstrapping.decay)
+    by_context = _learned_spans(keyed, present.where("kind IS NULL"), learned, patterns, bootstrapping.decay)
+    earlier = f"PARTITION BY doc_id, row_key ORDER BY start, end DESC, {_IS_SEED} DESC"
+    is_within = f"end <= max(end) OVER ({earlier} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     span = "struct(kind, start, end, origin, confidence) AS span"
-    in_order = f"sort_array(collect_set(struct(start, array_position(array{SEED_KINDS}, kind), {span}))).span"
-    spans = by_format.union(by_context).groupBy("doc_id", "row_key").agg(*named(spans=in_order))
+    in_order = f"sort_array(collect_list(struct(start, array_position(array{*SEED_KINDS, LEARNED}, kind), {span})))"
+    spans = (
+        by_format.distinct()
+        .union(by_context)
+        .withColumn("is_within", F.expr(is_within))
+        .where(f"{_IS_SEED} OR is_within IS NOT TRUE")
+        .groupBy("doc_id", "row_key")
+        .agg(*named(spans=f"{in_order}.span"))
+    )
     return found.where("coalesce(number, 0) = 0").select("doc_id", "row_key"), spans, patterns
 
 
-def _learned_spans(unknown: DataFrame, learned: DataFrame, patterns: DataFrame, decay: float) -> DataFrame:
-    """Those ``unknown`` mentions that are of a ``learned`` instance or stand in one of the trusted ``patterns``."""
+def _learned_spans(
+    texts: DataFrame, unknown: DataFrame, learned: DataFrame, patterns: DataFrame, decay: float
+) -> DataFrame:
+    """The ``unknown`` mentions of ``learned`` instances, and all that stands in one of the trusted ``patterns``."""
 
-    def matched(key: str, value: str, believed: DataFrame) -> DataFrame:
-        keyed = unknown.select(*_PLACE, *named({key: value}))
+    def matched(rows: DataFrame, key: str, value: str, believed: DataFrame) -> DataFrame:
+        keyed = rows.select(*_PLACE, *named({key: value}))
         return skew_join(keyed, believed, [key], spread_by=["doc_id", "start"]).select(*_PLACE, "kind", "confidence")
 
+    slots = unknown.select(*_PLACE, "patterns")
+    induced = patterns.where(~F.col("pattern").isin(list(LABEL_PATTERNS)))
+    results = "slots array<struct<start int, end int, patterns array<string>>>"
+    for filled in _searches(texts, induced, _slot_values, results, keep=["doc_id", "row_key"]):
+        slots = slots.union(store(filled.selectExpr("doc_id", "row_key", "inline(slots)"), "slots"))
+    decayed = patterns.withColumn("confidence", F.col("confidence") * decay)
     return (
-        matched("instance", "instance", learned)
-        .union(matched("pattern", "explode(patterns)", patterns.withColumn("confidence", F.col("confidence") * decay)))
+        matched(unknown, "instance", "instance", learned)
+        .union(matched(slots, "pattern", "explode(patterns)", decayed))
         .groupBy(*_PLACE)
         .agg(*named(best="max(struct(confidence, kind))"))
         .selectExpr(*_PLACE, f"'{LEARNED}' AS kind", "best.kind AS origin", "best.confidence")
     )
 
 
-def _bootstrap(present: DataFrame, bootstrapping: Bootstrapping, seeds: DataFrame | None) -> tuple[DataFrame, ...]:
-    """The known instances and the trusted patterns, each with ``kind`` and ``confidence``, once both are stable."""
-    in_context = present.select("instance", "patterns").distinct().withColumn("pattern", F.explode("patterns"))
-    edges = store(in_context.groupBy("instance", "pattern").agg(*named(weight="count(*)")), "pattern-instances")
+def _bootstrap(
+    texts: DataFrame, present: DataFrame, bootstrapping: Bootstrapping, seeds: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """The known instances and the trusted patterns, each with ``kind`` and ``confidence``, once both are stable.
+
+    An *occurrence* is an instance in one context, however often it is found there.
+    """
+    occurrences = present.selectExpr("instance", "xxhash64(instance, patterns) AS occurrence", "patterns").distinct()
+    edges = store(occurrences.selectExpr("instance", "occurrence", "explode(patterns) AS pattern"), "pattern-instances")
     certain = present.where("kind IS NOT NULL").select("instance", "kind")
     if seeds is not None:
         given = seeds.dropna(subset=["value", "kind"])
         certain = certain.union(given.selectExpr(_instance("string(value)"), "kind"))
     known = store(certain.groupBy("instance").agg(*named(kind="max(kind)", confidence="1D")), "instances")
-    sizes = edges.groupBy("pattern").agg(*named(instances="count(*)"))
-    weights = edges.groupBy("instance").agg(*named(whole_weight="sum(weight)"))
+    trusted, tried = store(_labels(edges), "patterns"), edges.selectExpr("pattern", "0L AS uses").where("false")
     while True:
-        patterns = store(_trusted_patterns(edges, sizes, known, bootstrapping), "patterns")
-        fresh = store(
-            skew_join(edges, patterns, ["pattern"], spread_by=["instance"])
-            .groupBy("instance")
-            .agg(*named(best="max(struct(confidence, kind))", trusted_weight="sum(weight)"))
-            .join(known, "instance", "left_anti")
-            .join(weights, "instance")
-            .where(f"trusted_weight >= {bootstrapping.min_trusted_share}D * whole_weight")
-            .selectExpr("instance", "best.kind", f"best.confidence * {bootstrapping.decay}D AS confidence"),
-            "instances",
-        )
-        if fresh.isEmpty():
-            return known.where(f"kind != '{ORDINARY}'"), patterns
-        known = known.union(fresh)
-
-
-def _trusted_patterns(edges: DataFrame, sizes: DataFrame, known: DataFrame, bootstrapping: Bootstrapping) -> DataFrame:
-    """The labels, and the patterns for which the ``known`` instances of one kind vouch."""
-    vouched = (
-        skew_join(edges, known.where(f"kind != '{ORDINARY}'"), ["instance"], spread_by=["pattern"])
-        .groupBy("pattern", "kind")
-        .agg(*named(evidence="sum(decimal(confidence * 1e6)) / 1e6"))
-        .groupBy("pattern")
-        .agg(*named(best="max(struct(evidence, kind))"))
+        explained = store(_explained(edges, trusted), "explained-occurrences")
+        known = known.union(store(_fresh_instances(edges, explained, known, bootstrapping), "instances"))
+        identifiers = known.where(f"kind != '{ORDINARY}'")
+        unexplained = edges.join(explained, "occurrence", "left_anti")
+        proposed = store(_proposals(unexplained, identifiers, bootstrapping), "proposed-patterns")
+        untried = proposed.join(tried, "pattern", "left_anti").selectExpr("pattern", "0L AS uses")
+        for uses in _searches(texts, untried, _ordinary_uses, "pattern string, uses long", keep=[]):
+            summed = reduce(DataFrame.union, [tried, untried, uses]).groupBy("pattern").agg(*named(uses="sum(uses)"))
+            tried = store(summed, "tried-patterns")
+        confidence = F.col("evidence") / (F.col("instances") + F.col("uses") + bootstrapping.doubt)
+        passed = proposed.join(tried, "pattern").where(confidence >= bootstrapping.min_confidence)
+        longest = passed.selectExpr(f"max({_CUE_WORDS})").first()[0]
+        if longest is None:
+            return identifiers, trusted
+        accepted = passed.where(f"{_CUE_WORDS} = {longest}").withColumn("confidence", confidence)
+        trusted = store(trusted.union(accepted.select(*trusted.columns)), "patterns")
+
+
+def _labels(edges: DataFrame) -> DataFrame:
+    """The patterns that are trusted from the start."""
+    kinds = F.create_map(*(F.lit(part) for entry in LABEL_PATTERNS.items() for part in entry))
+    labelled = edges.withColumn("kind", kinds[F.col("pattern")]).where("kind IS NOT NULL")
+    return labelled.groupBy("pattern", "kind").agg(*named(confidence="1D", instances="count(DISTINCT instance)"))
+
+
+def _explained(edges: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The occurrences that stand in a ``trusted`` pattern, with the ``best`` one's confidence and kind."""
+    inside = skew_join(edges, trusted, ["pattern"], spread_by=["occurrence"])
+    return inside.groupBy("instance", "occurrence").agg(*named(best="max(struct(confidence, kind))"))
+
+
+def _fresh_instances(
+    edges: DataFrame, explained: DataFrame, known: DataFrame, bootstrapping: Bootstrapping
+) -> DataFrame:
+    """The instances that are not ``known`` yet, and enough of whose occurrences are ``explained``."""
+    return (
+        explained.groupBy("instance")
+        .agg(*named(best="max(best)", trusted="count(*)"))
+        .join(known, "instance", "left_anti")
+        .join(edges.groupBy("instance").agg(*named(occurrences="count(DISTINCT occurrence)")), "instance")
+        .where(f"trusted >= {bootstrapping.min_trusted_share}D * occurrences")
+        .selectExpr("instance", "best.kind", f"best.confidence * {bootstrapping.decay}D AS confidence")
     )
-    labels = F.create_map(*(F.lit(part) for entry in LABEL_PATTERNS.items() for part in entry))
-    confidence = f"nvl2(labelled, 1D, best.evidence / (instances + {bootstrapping.doubt}D))"
+
+
+def _proposals(edges: DataFrame, identifiers: DataFrame, bootstrapping: Bootstrapping) -> DataFrame:
+    """The patterns for which ``identifiers`` of one kind give enough ``evidence``, unless they have ordinary uses."""
+    distinct = edges.select("instance", "pattern").distinct()
     return (
-        sizes.join(vouched, "pattern", "left")
-        .withColumn("labelled", labels[F.col("pattern")])
-        .select("pattern", *named(kind="coalesce(labelled, best.kind)", confidence=confidence), "instances")
-        .where(F.col("confidence") >= bootstrapping.min_confidence)
+        skew_join(distinct, identifiers, ["instance"], "left", spread_by=["pattern"])
+        .groupBy("pattern", "kind")
+        .agg(*named(evidence="coalesce(sum(decimal(confidence * 1e6)) / 1e6, 0)", instances="count(*)"))
+        .groupBy("pattern")
+        .agg(*named(best="max(struct(evidence, kind))", instances="sum(instances)"))
+        .select("pattern", "best.*", "instances")
+        .where(F.col("evidence") / (F.col("instances") + bootstrapping.doubt) >= bootstrapping.min_confidence)
     )
 
 
+def _searches(
+    texts: DataFrame, patterns: DataFrame, function: Callable[..., list], results: str, keep: Sequence[str]
+) -> list[DataFrame]:
+    """What ``function`` makes of all ``texts`` with a search for each share of the ``patterns``; none without any."""
+    shares = -(-patterns.count() // PATTERNS_AT_ONCE)
+
+    def search(share: int) -> PatternSearch:
+        own = patterns.where(f"pmod(xxhash64(pattern), {shares}) = {share}")
+        return PatternSearch(own.select("pattern").toArrow()["pattern"].to_pylist())
+
+    return [map_texts(texts, partial(function, search=search(share)), results, keep) for share in range(shares)]
+
+
 def _instance(value: str) -> str:
     return f"xxhash64(lower({value}))"
 
 
 def _scan(texts: pa.Array) -> list[pa.Array]:
-    found = [None] * len(texts)
-    for number in pc.indices_nonzero(pc.match_substring_regex(texts, "[0-9@]")).to_pylist():
-        text = texts[number].as_py().decode()
-        found[number] = [(*each, text[each.start : each.end], contexts(text, each)) for each in mentions(text)]
-    return [pa.array(found, pa.list_(_MENTION_TYPE))]
+    def described(text: str) -> list[tuple]:
+        found = mentions(text)
+        tokens = Tokens(text) if found else None
+        return [(*m[:3], text[m.start : m.end], [m.label] if m.label else tokens.contexts(m)) for m in found]
+
+    return [pa.array([described(text.decode()) for text in texts.to_pylist()], pa.list_(_MENTION_TYPE))]
+
+
+def _ordinary_uses(texts: pa.Array, search: PatternSearch) -> list[pa.Array]:
+    uses = Counter(pattern for text in texts.to_pylist() for pattern in search.ordinary_uses(text.decode()))
+    return [pa.array(uses.keys(), pa.utf8()), pa.array(uses.values(), pa.int64())]
+
+
+def _slot_values(texts: pa.Array, search: PatternSearch) -> list[pa.Array]:
+    return [pa.array([list(search.values(text.decode())) for text in texts.to_pylist()], pa.list_(_SLOT_TYPE))]
 
 
 def _masked(texts: pa.Array, spans: pa.Array) -> pa.Array:

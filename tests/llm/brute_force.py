@@ -190,3 +190,31 @@ def importance_draw(docs: list[tuple], target: list, features: tuple, percent: i
     eligible.sort(key=lambda number: (-scored[number][3], docs[number][0] is not None, docs[number][0]))
     ranks = {number: rank for rank, number in enumerate(eligible[: percent * len(eligible) // 100], 1)}
     return [(*row, ranks.get(number)) for number, row in enumerate(scored)]
+
+
+def bootstrap(lines: list[tuple[str, str]], seeds: list[str], candidates: list[str]) -> tuple[dict, set[int]]:
+    """The trusted patterns' confidences and the marked lines, for lines of a cue and a value and one kind of seed."""
+
+    def patterns(cue: str) -> set[str]:
+        return {" ".join([*cue.split()[-length:], "_"]) for length in (1, 2, 3)}
+
+    def best(cue: str) -> float:
+        return max((trusted.get(pattern, 0) for pattern in patterns(cue)))
+
+    known, trusted = dict.fromkeys(seeds, 1.0), {}
+    while True:
+        for value in set(candidates) - set(known):
+            confidences = [best(cue) for cue, own in set(lines) if own == value]
+            if sum(map(bool, confidences)) >= 0.1 * len(confidences):
+                known[value] = 0.95 * max(confidences)
+        passed = {}
+        for pattern in {pattern for cue, _ in lines for pattern in patterns(cue)}:
+            values = [(value, best(cue)) for cue, value in lines if pattern in patterns(cue)]
+            uses = sum(value not in (*seeds, *candidates) for value, _ in values)
+            instances = {value for value, explained in values if value in (*seeds, *candidates) and not explained}
+            confidence = sum(known.get(value, 0) for value in instances) / (len(instances) + uses + 2)
+            passed |= {pattern: confidence} if confidence >= 0.6 else {}
+        if not passed:
+            return trusted, {number for number, (cue, value) in enumerate(lines) if best(cue) or value in known}
+        longest = max(pattern.count(" ") for pattern in passed)
+        trusted |= {pattern: passed[pattern] for pattern in passed if pattern.count(" ") == longest}

@@ -1,11 +1,17 @@
 """Seeds, bootstrapping and masking. All addresses and numbers are made up for the tests."""
 
+import random
 import time
+from pathlib import Path
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chainage.llm.identifiers import Mention, contexts, mentions, seed_mentions
+from chainage.llm import personal_data
+from chainage.llm.contexts import PatternSearch, Tokens
+from chainage.llm.documents import read_table
+from chainage.llm.identifiers import Mention, labelled_mentions, mentions, seed_mentions
 from chainage.llm.personal_data import find_personal_data, mask_personal_data
 from tests.helpers import tuples
 from tests.llm import brute_force
@@ -24,7 +30,7 @@ def marked(found, texts) -> dict[int, list[tuple]]:
 @settings(deadline=None, max_examples=1500)
 @given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 def test_seeds_are_the_matches_of_the_plain_patterns(text):
-    found = sorted(((kind, start, end) for start, end, kind in seed_mentions(text)), key=lambda span: span[1])
+    found = sorted(((kind, start, end) for start, end, kind, _ in seed_mentions(text)), key=lambda span: span[1])
     assert found == brute_force.formatted_identifiers(text)
 
 
@@ -32,12 +38,15 @@ def test_hostile_texts_are_read_in_linear_time():
     started = time.process_time()
     for unit in ("a", "1", "1.", "a.", "+1", "1 ", "a@", "(1", "0"):
         mentions(unit * 200_000 + "@ 1.1.1." + "0" * 5000)
+    for unit in ("token=", 'token="', "token: '\\", "a=", "a= 1 "):
+        list(PatternSearch(["a = _"]).values(unit * 40_000))
+        mentions(unit * 40_000)
     assert time.process_time() - started < 20
 
 
 def test_contexts_stay_on_their_line_and_level_case_and_numbers():
     text = "Not this\nRoom 12, Tel: 5550100 (Day)"
-    assert contexts(text, Mention(23, 30, None)) == ["0 tel : _", "tel : _", ": _", ": _ day"]
+    assert Tokens(text).contexts(Mention(23, 30, None)) == ["0 tel : _", "tel : _", ": _", ": _ day"]
 
 
 def test_patterns_find_unseen_identifiers_over_two_generations(documents):
@@ -59,7 +68,57 @@ def test_patterns_find_unseen_identifiers_over_two_generations(documents):
         [("phone", "phone", "+1 555 010 9999")],
     ]
     confidence = dict(tuples(found.patterns, "pattern", "confidence"))
-    assert set(confidence) == {"please ring _", "ring _", "desk _"} and confidence["desk _"] < confidence["ring _"]
+    assert set(confidence) == {"please ring _", "desk _"} and confidence["desk _"] < confidence["please ring _"]
+
+
+def test_the_bootstrap_equals_a_plain_one(documents, monkeypatch):
+    monkeypatch.setattr(personal_data, "PATTERNS_AT_ONCE", 3)
+    draw, phones = random.Random(0), [f"+1555010{2000 + number}" for number in range(90)]
+    staff, guests = [f"ext-{4000 + number}x" for number in range(14)], [f"guest-{number}" for number in range(3)]
+    pools = {"do ring": phones + staff, "bells ring": ["loud", "out"], "he": [*phones[:4], *["said"] * 9]}
+    lines = [(cue, value) for cue, pool in pools.items() for value in pool]
+    lines += [(f"{prose(draw.random(), 1)}x desk", value) for value in [*staff, guests[0], "nobody"]]
+    lines += [("we met", value) for value in guests]
+    texts = {number: f"{cue} {value}" for number, (cue, value) in enumerate(lines)}
+    found = find_personal_data(documents(texts))
+    patterns, marked_lines = brute_force.bootstrap(lines, phones, [*staff, *guests])
+    assert dict(tuples(found.patterns, "pattern", "confidence")) == pytest.approx(patterns, abs=1e-5)
+    assert set(marked(found, texts)) == marked_lines and set(patterns) == {"do ring _", "desk _"}
+
+
+LABELLED = {
+    "password: correcthorsebattery": "password: [IDENTIFIER]",
+    "password: 12345": "password: [IDENTIFIER]",
+    "password: a1b2!c3d4#e5f6": "password: [IDENTIFIER]",
+    "password: Tr0ub4dor&3xyz! is mine": "password: [IDENTIFIER] is mine",
+    "Password:\tp@ss.word!x, or so": "Password:\t[EMAIL], or so",
+    "DB_PASSWORD=hunter2hunter2": "DB_PASSWORD=[IDENTIFIER]",
+    "iban: DE89 3704 0044 0532 0130 00 by May": "iban: [IDENTIFIER] by May",
+    "IBAN: GB00 MADE 6016 1331 9268 10.": "IBAN: [IDENTIFIER].",
+    '{"accessToken": "two \\" words", "api-key":k}': '{"accessToken": "[IDENTIFIER]", "api-key":[IDENTIFIER]',
+}
+
+
+def test_labelled_values_are_masked_whole_and_ordinary_numbers_survive_beside_a_corpus(spark, documents, sample_dir):
+    ordinary = ["population = 1250000 people", "rate = 44100Hz", "about 1250000 trees", "he 20250001x und 77-AB-12"]
+    expected = LABELLED | dict(zip(ordinary, ordinary))
+    planted = documents({-number: text for number, text in enumerate(expected, 1)})
+    corpus = read_table(spark, str(Path(sample_dir).with_name("sf0.1")), "documents").unionByName(planted)
+    masked = mask_personal_data(corpus).where("doc_id < 0")
+    assert [text for _, text in tuples(masked, "-doc_id", "text")] == list(expected.values())
+
+
+def test_what_only_resembles_a_label_is_none():
+    assert not list(labelled_mentions("assn: 12, tokens: 3, token == 4, password:\nnext line, secret: ''"))
+
+
+def test_a_long_cue_lends_no_trust_to_its_last_word_and_reveals_plain_words(documents):
+    lines = [f"contact = u{number}@example.com today" for number in range(12)]
+    texts = dict(enumerate([*lines, "Contact = 'Jo Doe'", "contact = jodoe, today", "size = 1250000 today"]))
+    found = find_personal_data(documents(texts))
+    assert tuples(found.patterns, "pattern") == [("contact = _",)]
+    learned = [marked(found, texts).get(doc_id) for doc_id in (12, 13, 14)]
+    assert learned == [[("identifier", "email", "Jo Doe")], [("identifier", "email", "jodoe")], None]
 
 
 def test_mixed_contexts_and_repeated_evidence_teach_nothing(documents):
