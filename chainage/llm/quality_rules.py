@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from chainage.functions.expressions import named
 from chainage.llm.documents import join_decisions
-from chainage.llm.robust_covariance import chi_square_quantile, on_grid, robust_estimates, with_distance
+from chainage.llm.robust_covariance import (
+    chi_square_quantile,
+    mixed,
+    on_grid,
+    robust_estimates,
+    with_distance,
+    with_precision,
+)
 from chainage.llm.runtime import store
 from chainage.llm.text_statistics import text_statistics
 from chainage.operators.skew import skew_join
@@ -47,14 +54,17 @@ class QualityRules:
     Fixed rules ask for ``min_words``, and for at most ``max_repeat_percent`` of them in repeated phrases.
     The documents that pass are the population. The estimate of a group rests on its most typical ``support``
     share, and a document goes if a normal population would lie further out with a chance under ``tail``.
-    A group with fewer than ``min_group`` documents is judged by its language, or else by the corpus.
+
+    A few documents say little about their kind, so every group's estimate is mixed with its language's, and that
+    with the corpus's. Its own share grows smoothly with its size: a half at ``even_size`` documents, 6% at half
+    as many and 94% at twice as many.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     support: float = 0.75
     tail: float = 1e-6
-    min_group: int = 50
+    even_size: int = 20
 
     def __post_init__(self):
         if self.min_words < 1 or not 0.5 <= self.support < 1 or not 1e-12 <= self.tail < 1:
@@ -65,8 +75,7 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     """Per row of ``docs``, which needs ``lang`` and ``source``: its counts and whether it is ``kept``.
 
     The columns are ``doc_id``, five counts of ``text_statistics``, ``base_failed`` (a fixed rule rejects it),
-    ``kept`` and ``distance``. The distance is null for a document that fails a fixed rule, and in a corpus
-    too small for any estimate, where the fixed rules decide alone.
+    ``kept`` and ``distance``. The distance is null for a document that fails a fixed rule.
 
     A null text is empty, and a text of any length is measured whole. A null language or source is a group
     of its own, and a null id is passed through. Repeated rows each count and get the same verdict; ties at
@@ -87,27 +96,35 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
         "*", *named(base_failed=failed, x=f"IF({failed}, NULL, array({', '.join(map(on_grid, STATISTICS))}))")
     )
     points = store(measured.where("NOT base_failed").select("scopes", "x"), "points")
-    estimates = robust_estimates(
-        points.selectExpr("explode(scopes) AS scope", "x"), list(STATISTICS.values()), rules.support, rules.min_group
-    )
+    estimates = _group_estimates(points, rules)
     limit = chi_square_quantile(1 - rules.tail, len(STATISTICS))
     placed = measured.withColumn("scope", F.col("scopes")[0])
-    return with_distance(placed, _narrowest(points, estimates), len(STATISTICS), "left").selectExpr(
+    return with_distance(placed, estimates, len(STATISTICS), "left").selectExpr(
         "doc_id",
         *_REPORTED,
         "base_failed",
-        f"NOT base_failed AND coalesce(distance2 <= {limit}, true) AS kept",
+        f"NOT base_failed AND distance2 <= {limit} AS kept",
         "sqrt(distance2) AS distance",
         "row_key",
     )
 
 
-def _narrowest(points: DataFrame, estimates: DataFrame) -> DataFrame:
-    """For each group of language and source, the estimate of the narrowest of its scopes that has one."""
+def _group_estimates(points: DataFrame, rules: QualityRules) -> DataFrame:
+    """For each group of language and source, its own estimate mixed with those of its wider scopes."""
+    floors, size = list(STATISTICS.values()), len(STATISTICS)
+    scoped = points.selectExpr("explode(scopes) AS scope", "x")
+    shares = scoped.groupBy("scope").agg(*named(share=f"1 / (1 + pow({rules.even_size:d} / count(*), 4))"))
+    unmixed = robust_estimates(scoped, floors, rules.support).join(shares, "scope")
     groups = points.select("scopes").distinct().selectExpr("scopes[0] AS own", "posexplode(scopes) AS (width, scope)")
-    chosen = (
-        skew_join(groups, estimates, ["scope"], spread_by=["own"])
+    by_width = {
+        name: f"first(struct(centre, covariance, share)) FILTER (WHERE width = {width})"
+        for width, name in enumerate(("of_group", "of_language", "of_corpus"))
+    }
+    mixtures = (
+        skew_join(groups, unmixed, ["scope"], spread_by=["own"])
         .groupBy(F.col("own").alias("scope"))
-        .agg(*named(centre="min_by(centre, width)", precision="min_by(precision, width)"))
+        .agg(*named(by_width))
+        .select("*", *named(wider=mixed("of_language", "of_corpus", "of_language.share", size)))
+        .select("scope", *named(mixture=mixed("of_group", "wider", "of_group.share", size)))
     )
-    return store(chosen, "estimates")
+    return store(with_precision(mixtures.select("scope", "mixture.*"), size), "group-estimates")

@@ -36,14 +36,27 @@ def on_grid(value: str) -> str:
     return f"rint(({value}) * {_GRID}) / {_GRID}"
 
 
-def robust_estimates(points: DataFrame, floors: Sequence[float], support: float, min_points: int) -> DataFrame:
-    """``scope``, ``centre`` and ``precision`` (the inverse covariance) of each scope with ``min_points`` points.
+def robust_estimates(points: DataFrame, floors: Sequence[float], support: float) -> DataFrame:
+    """For every ``scope``, however few points it has: ``centre``, ``covariance`` and its inverse, ``precision``.
 
     ``points`` is a stored table of ``scope`` and ``x``, an array of coordinates made by ``on_grid``.
     ``floors`` gives each coordinate's least standard deviation, and ``support`` the share of points to keep.
     """
     size = len(floors)
-    halves = _concentrated(points, store(_starts(points, floors, min_points), "estimates"), floors, 0.5)
+    # Estimating again from all points that do not stand out wins back what the trimming cost. A second
+    # time, it also sheds the excess spread that comes of taking the outliers for part of the population.
+    estimates, factor = least_determinants(points, floors, support), _consistency(_REWEIGHTING_LEVEL, size)
+    for shortfall in (_consistency(support, size), 1):
+        limit = chi_square_quantile(_REWEIGHTING_LEVEL, size) * shortfall
+        inliers = with_distance(points, estimates, size).where(f"distance2 <= {limit}")
+        moments = inliers.groupBy("scope", "start").agg(*named(_moments(size)))
+        estimates = store(_estimates(moments, floors, factor), "estimates")
+    return estimates.select("scope", "centre", "covariance", "precision")
+
+
+def least_determinants(points: DataFrame, floors: Sequence[float], support: float) -> DataFrame:
+    """The estimates from just the ``support`` share of each scope's points, with their ``log_det``."""
+    halves = _concentrated(points, store(_starts(points, floors), "estimates"), floors, 0.5)
     current, finished = store(halves.withColumn("log_det", F.lit(math.inf)), "estimates"), []
     while not finished or not current.isEmpty():
         before = current.selectExpr("scope", "start", "log_det AS log_det_before")
@@ -55,15 +68,34 @@ def robust_estimates(points: DataFrame, floors: Sequence[float], support: float,
         .withColumn("place", F.expr("row_number() OVER (PARTITION BY scope ORDER BY log_det, start)"))
         .where("place = 1")
     )
-    # Estimating again from all points that do not stand out wins back what the trimming cost. A second
-    # time, it also sheds the excess spread that comes of taking the outliers for part of the population.
-    estimates, factor = store(best, "estimates"), _consistency(_REWEIGHTING_LEVEL, size)
-    for shortfall in (_consistency(support, size), 1):
-        limit = chi_square_quantile(_REWEIGHTING_LEVEL, size) * shortfall
-        inliers = with_distance(points, estimates, size).where(f"distance2 <= {limit}")
-        moments = inliers.groupBy("scope", "start").agg(*named(_moments(size)))
-        estimates = store(_estimates(moments, floors, factor), "estimates")
-    return estimates.select("scope", "centre", "precision")
+    return store(best, "estimates")
+
+
+def mixed(own: str, other: str, share: str, size: int) -> str:
+    """SQL for the ``centre`` and ``covariance`` of a mixture: a ``share`` of ``own``, and the rest of ``other``.
+
+    Both are structs with those two fields.
+    """
+    row, column = (f"({own}.centre[{at}] - {other}.centre[{at}])" for at in (f"int(at div {size})", f"at % {size}"))
+    centre = f"zip_with({own}.centre, {other}.centre, (a, b) -> b + {share} * (a - b))"
+    cell = f"{share} * cell + (1 - {share}) * ({other}.covariance[at] + {share} * {row} * {column})"
+    return f"named_struct('centre', {centre}, 'covariance', transform({own}.covariance, (cell, at) -> {cell}))"
+
+
+def with_precision(estimates: DataFrame, size: int) -> DataFrame:
+    """Add the inverse of each ``covariance`` and its ``log_det``, by Gauss-Jordan elimination on the diagonal."""
+    row, column, pivot = f"int(at div {size})", f"at % {size}", f"so_far.cells[k * {size + 1}]"
+    inverted = f"""aggregate(
+        sequence(0, {size - 1}), named_struct('cells', covariance, 'log_det', 0D),
+        (so_far, k) -> named_struct(
+            'cells', transform(so_far.cells, (cell, at) -> CASE
+                WHEN {row} = k THEN IF({column} = k, 1, cell) / {pivot}
+                WHEN {column} = k THEN -cell / {pivot}
+                ELSE cell - so_far.cells[{row} * {size} + k] * so_far.cells[k * {size} + {column}] / {pivot} END),
+            'log_det', so_far.log_det + ln({pivot})))"""
+    return estimates.withColumn("inverted", F.expr(inverted)).selectExpr(
+        *estimates.columns, "inverted.cells AS precision", "inverted.log_det"
+    )
 
 
 def with_distance(points: DataFrame, estimates: DataFrame, size: int, how: str = "inner") -> DataFrame:
@@ -100,7 +132,7 @@ def _consistency(share: float, size: int) -> float:
     return share / chi_square_share(chi_square_quantile(share, size), size + 2)
 
 
-def _starts(points: DataFrame, floors: Sequence[float], min_points: int) -> DataFrame:
+def _starts(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     """Two first estimates per scope: the median with the least spread, and the mean with the variances."""
 
     def start(name: str, centre: str, variance: str) -> str:
@@ -110,12 +142,7 @@ def _starts(points: DataFrame, floors: Sequence[float], min_points: int) -> Data
         return f"named_struct('start', '{name}', 'centre', array({centres}), 'precision', array({', '.join(cells)}))"
 
     starts = f"array({start('median', 'median(x[{}])', '0')}, {start('mean', 'avg(x[{}])', 'var_pop(x[{}])')})"
-    return (
-        points.groupBy("scope")
-        .agg(*named(n="count(*)", starts=starts))
-        .where(f"n >= {min_points}")
-        .selectExpr("scope", "inline(starts)")
-    )
+    return points.groupBy("scope").agg(*named(starts=starts)).selectExpr("scope", "inline(starts)")
 
 
 def _concentrated(points: DataFrame, estimates: DataFrame, floors: Sequence[float], share: float) -> DataFrame:
@@ -147,25 +174,11 @@ def _moments(size: int) -> dict[str, str]:
 
 
 def _estimates(moments: DataFrame, floors: Sequence[float], factor: float = 1.0) -> DataFrame:
-    """Centre, inverse covariance and its log determinant, by Gauss-Jordan elimination on the diagonal."""
     size = len(floors)
     cells = (
         f"{factor}D * (sum_{min(i, j)}_{max(i, j)} - sum_{i} * sum_{j} / n) / n + {(i == j) * floors[i] ** 2}D"
         for i in range(size)
         for j in range(size)
     )
-    row, column, pivot = f"int(at div {size})", f"at % {size}", f"so_far.cells[k * {size + 1}]"
-    inverted = f"""aggregate(
-        sequence(0, {size - 1}), named_struct('cells', covariance, 'log_det', 0D),
-        (so_far, k) -> named_struct(
-            'cells', transform(so_far.cells, (cell, at) -> CASE
-                WHEN {row} = k THEN IF({column} = k, 1, cell) / {pivot}
-                WHEN {column} = k THEN -cell / {pivot}
-                ELSE cell - so_far.cells[{row} * {size} + k] * so_far.cells[k * {size} + {column}] / {pivot} END),
-            'log_det', so_far.log_det + ln({pivot})))"""
-    centre = f"array({', '.join(f'sum_{i} / n' for i in range(size))})"
-    return (
-        moments.select("scope", "start", *named(centre=centre, covariance=f"array({', '.join(cells)})"))
-        .withColumn("inverted", F.expr(inverted))
-        .selectExpr("scope", "start", "centre", "inverted.cells AS precision", "inverted.log_det")
-    )
+    centre, covariance = f"array({', '.join(f'sum_{i} / n' for i in range(size))})", f"array({', '.join(cells)})"
+    return with_precision(moments.select("scope", "start", *named(centre=centre, covariance=covariance)), size)

@@ -1,13 +1,20 @@
 """Text statistics against brute force, and the robust estimates against the population that made the points."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from chainage.llm import robust_covariance
 from chainage.llm.quality_rules import QualityRules, drop_outliers, judge_documents
-from chainage.llm.robust_covariance import chi_square_quantile, on_grid, robust_estimates, with_distance
+from chainage.llm.robust_covariance import (
+    chi_square_quantile,
+    least_determinants,
+    on_grid,
+    robust_estimates,
+    with_distance,
+)
 from chainage.llm.text_statistics import text_statistics
 from tests.helpers import tuples
 from tests.llm import brute_force
@@ -27,8 +34,8 @@ def test_counts_and_fixed_rules(documents):
     assert tuples(found, "doc_id", *COUNTS) == [
         (doc_id, *brute_force.statistics(texts[doc_id])) for doc_id in sorted(texts)
     ]
-    assert tuples(found.where("doc_id < 10 AND kept"), "doc_id", "distance") == [(3, None), (4, None), (6, None)]
-    assert found.where("kept = base_failed").isEmpty()
+    assert tuples(found.where("doc_id < 10 AND kept"), "doc_id") == [(3,), (4,), (6,)]
+    assert found.where("kept = base_failed OR base_failed != isnull(distance)").isEmpty()
 
 
 def test_capitals_and_nonletters_in_any_script(documents):
@@ -52,9 +59,9 @@ def test_a_fifth_of_outliers_does_not_move_the_estimate(tables, monkeypatch, bro
     points = tables.other("scope long, x array<double>", rows).selectExpr(
         "scope", f"transform(x, v -> {on_grid('v')}) AS x"
     )
-    estimates = robust_estimates(points, [0.01] * 3, support=0.75, min_points=10)
+    estimates = robust_estimates(points, [0.01] * 3, support=0.75)
 
-    (_, centre, precision), (_, shifted, _) = tuples(estimates)
+    (_, centre, precision), (_, shifted, _), _ = tuples(estimates, "scope", "centre", "precision")
     np.testing.assert_allclose([centre, shifted], [[0] * 3, [50] * 3], atol=0.1)
     np.testing.assert_allclose(np.linalg.inv(np.reshape(precision, (3, 3))), covariance, atol=0.25)
     x, distances = map(np.array, zip(*tuples(with_distance(points, estimates, 3).where("scope = 0"), "x", "distance2")))
@@ -64,7 +71,33 @@ def test_a_fifth_of_outliers_does_not_move_the_estimate(tables, monkeypatch, bro
     assert (distances > chi_square_quantile(1 - 1e-6, 3)).sum() == 1000
 
 
-def test_a_document_is_judged_by_its_group_or_else_by_its_language(tables):
+def test_the_search_finds_the_least_determinant_of_all_subsets(tables):
+    noise, floors = np.random.default_rng(1), [0.05, 0.05]
+    groups = np.rint(1024 * noise.normal(size=(20, 12, 2)) @ [[1, 0.8], [0, 0.6]]) / 1024
+    groups[:, :3] += noise.choice([-9, 7, 12], (20, 3, 1)) * [1, -1]
+    points = tables.other("scope long, x array<double>", [(n, x) for n, own in enumerate(groups.tolist()) for x in own])
+    found = tuples(least_determinants(points, floors, support=0.75), "scope", "log_det", "centre")
+    for own, (_, log_det, centre) in zip(groups, found, strict=True):
+        least, mean = min(
+            (np.linalg.slogdet(np.cov(subset.T, bias=True) + np.diag(floors) ** 2)[1], list(subset.mean(axis=0)))
+            for subset in map(np.array, combinations(own, 9))
+        )
+        assert [log_det, *centre] == pytest.approx([least, *mean])
+
+
+def test_a_group_counts_for_more_as_it_grows_without_any_jump(tables):
+    # Each source writes in capitals, which is made up for the test, and has one document like the rest.
+    sizes = (5, 10, 20, 21, 49, 50, 100)
+    rows = [(None, prose(number, 80), "en", "web") for number in range(1200)]
+    rows += [(None, prose(0, 80).upper(), "en", str(size)) for size in sizes for _ in range(size - 1)]
+    rows += [(size, prose(0, 80), "en", str(size)) for size in sizes]
+    found = judge_documents(tables.other("doc_id long, text string, lang string, source string", rows))
+    distances = dict(tuples(found.where("doc_id IS NOT NULL"), "doc_id", "distance"))
+    assert list(distances.values())[1:] == sorted(distances.values())[1:] and distances[5] < 2 < 10 < distances[100]
+    assert distances[21] / distances[20] < 1.15 and distances[50] / distances[49] < 1.05
+
+
+def test_a_large_group_is_judged_by_itself_and_a_tiny_one_by_its_language(tables):
     # One source writes in capitals. The shouting and the symbols are made up for the test.
     rows = [(n, prose(n, 80), "en", None) for n in range(300)]
     rows += [(n, prose(n, 80).upper(), "en", "telegrams") for n in range(300, 360)]
