@@ -6,10 +6,12 @@ be intersected without losing a pair (Rong et al., TKDE 2013). The first order p
 and feeds an inverted index. Its candidates must pass under each further order before the sets
 themselves are fetched and compared.
 
-Groups are never expanded into pairs. Equal sets are represented by one of them. Each posting is then
-compared with only the most typical document of its list, which connects most of any group of near
-copies. A second pass takes every remaining candidate whose documents are not yet in one class, so the
-classes are exactly those of the full join.
+Groups of copies are not expanded into pairs. Equal sets are represented by one of them. Each posting is
+then compared with only the most typical document of its list, its *pivot*, which connects most of any group
+of near copies. Lists that still hold several classes get new pivots, more of them in each round, and these
+meet only the postings of other classes. A pivot that shares too little with all of a large class together
+meets none of it. In the end every pair across classes has been decided, so the classes are exactly those
+of the full join.
 """
 
 from dataclasses import dataclass
@@ -33,6 +35,8 @@ from chainage.operators.skew import skew_join
 _ROW_KEY = "xxhash64(text)"
 _NO_SHINGLES = np.empty(0, np.uint64)
 _BANDS_PER_DOUBLING = 16
+_FIRST_PIVOTS, _PIVOT_GROWTH = 3, 8
+_LARGE_CLASS = 16
 _POSTED = ("id", "row", "size", "reach")
 _PAIR = ("left_id", "right_id", "left_row", "right_row")
 
@@ -136,11 +140,21 @@ def _connect(linkable: DataFrame, similarity: Similarity) -> tuple[DataFrame, Da
     ties = _ties_by_id(linkable)
     links = _verified(_pairs_with_pivots(postings, similarity), linkable, similarity)
     components = connected_components(ties.union(links.select(*ties.columns)), *ties.columns)
-    more_links = _verified(_pairs_across_classes(postings, components, similarity), linkable, similarity)
-    if more_links.isEmpty():
-        return links, components
-    links = links.unionByName(more_links)
-    return links, connected_components(ties.union(links.select(*ties.columns)), *ties.columns)
+    undecided, quota = postings.where("row != pivot.row"), _FIRST_PIVOTS
+    while True:
+        mixed = _mixed_lists(undecided, components, similarity)
+        strays = store(mixed.where("class != largest"), "strays")
+        if strays.isEmpty():
+            return links, components
+        pivots = store(_pivots(strays, quota), "pivots")
+        marked = mixed.join(pivots.selectExpr("shingle", "row", "true AS is_pivot"), ["shingle", "row"], "left")
+        more_links = _verified(_pairs_across_classes(pivots, marked, linkable, similarity), linkable, similarity)
+        if not more_links.isEmpty():
+            links = links.unionByName(more_links)
+            components = connected_components(components.union(more_links.select(*ties.columns)), *components.columns)
+        if pivots.count() == strays.count():
+            return links, components
+        undecided, quota = marked.where("is_pivot IS NULL"), quota * _PIVOT_GROWTH
 
 
 def _ties_by_id(linkable: DataFrame) -> DataFrame:
@@ -265,31 +279,75 @@ def _pairs_with_pivots(postings: DataFrame, similarity: Similarity) -> DataFrame
     return _candidates(postings.select(*named(pivots), *_side("right", *_POSTED)), similarity)
 
 
-def _pairs_across_classes(postings: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
-    """All candidates in different classes. At least one of them is outside the largest class of their list."""
-    classed = store(
-        postings.join(components, F.expr("id = node"), "left")
-        .where("row != pivot.row")
-        .selectExpr("shingle", *_POSTED, "coalesce(component, id) AS class"),
-        "classed-postings",
+def _pivots(strays: DataFrame, quota: int) -> DataFrame:
+    """In each list, about ``quota`` postings of each of about ``quota`` classes; all, if there are not many more.
+
+    They are drawn by hashes that are the same in all lists, so lists of the same documents ask for the same pairs.
+    """
+    classes = strays.groupBy("shingle", "class").agg(*named(members="count(*)"))
+    totals = classes.groupBy("shingle").agg(*named(total="sum(members)"))
+    sizes = skew_join(classes, totals, ["shingle"], spread_by=["class"], sized_by=strays)
+    drawn = f"array(pmod(xxhash64(class), {quota}), IF(members > 1, pmod(xxhash64(id), {quota}), 0))"
+    return (
+        skew_join(strays, sizes, ["shingle", "class"], spread_by=["id"])
+        .groupBy("shingle", F.expr(f"IF(total > {quota * _PIVOT_GROWTH}, {drawn}, array(row))"))
+        .agg(*named(pivot=f"min(struct(xxhash64(class), xxhash64(id), class, {', '.join(_POSTED)}))"))
+        .select("shingle", *(f"pivot.{name}" for name in ("class", *_POSTED)))
+    )
+
+
+def _pairs_across_classes(
+    pivots: DataFrame, postings: DataFrame, linkable: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The candidates between ``pivots`` and the ``postings`` of other classes in their lists."""
+    party = ["shingle", "right_class"]
+    parties = postings.groupBy("shingle", *_side("right", "class")).agg(
+        *named(members="count(*)", right_size="min(size)", right_reach="max(reach)")
     )
-    strays = store(_strays(classed, similarity), "strays")
-    pairs = skew_join(
-        classed.select("shingle", *_side("right", *_POSTED, "class")),
-        strays.select("shingle", "largest", *_side("left", *_POSTED, "class")),
-        ["shingle"],
-        spread_by=["right_id"],
+    own = pivots.select("shingle", *_side("left", *_POSTED, "class"))
+    meetings = skew_join(parties, own, ["shingle"], spread_by=["right_class"], sized_by=postings).where(
+        f"left_class != right_class AND {similarity.reached_by('least(left_reach, right_reach)')}"
     )
-    return _candidates(pairs.where("right_class = largest OR left_class < right_class"), similarity)
+    hopeful = _within_reach(store(meetings, "meetings"), postings, linkable, similarity)
+    others = postings.select("shingle", "is_pivot", *_side("right", *_POSTED, "class"))
+    pairs = skew_join(others, hopeful.select(*party, *own.columns[1:]), party, spread_by=["right_id"])
+    return _candidates(pairs.where("is_pivot IS NULL OR left_class < right_class"), similarity)
 
 
-def _strays(classed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The postings outside the ``largest`` class of their list, if the list has a set of a size to suit them.
+def _within_reach(meetings: DataFrame, postings: DataFrame, linkable: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``meetings`` of a pivot and a class, less those that a large class cannot live up to.
 
+    No member shares more with the pivot than all members do together. So two large groups of near copies
+    that narrowly miss each other are told apart in time that is linear in their sizes.
+    """
+    large, meeting = meetings.where(f"members >= {_LARGE_CLASS}"), ["left_row", "right_class"]
+    if large.isEmpty():
+        return meetings
+    posted = postings.select("row", *_side("right", "class")).distinct()
+    members = skew_join(posted, large.select("right_class").distinct(), ["right_class"], spread_by=["row"])
+    pooled = members.join(linkable, "row").selectExpr("right_class", "explode(shared) AS common").distinct()
+    sets = linkable.select(*_side("left", "row"), "shared")
+    asked = skew_join(large.select(*meeting).distinct(), sets, ["left_row"], spread_by=["right_class"])
+    asked = asked.selectExpr(*meeting, "explode(shared) AS common")
+    overlaps = skew_join(asked, pooled, ["right_class", "common"], spread_by=["left_row"]).groupBy(*meeting).count()
+    reached = large.join(overlaps, meeting).where(similarity.reached_by("count")).drop("count")
+    return meetings.where(f"members < {_LARGE_CLASS}").unionByName(reached)
+
+
+def _mixed_lists(postings: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+    """The postings of lists with several classes, with their ``class`` and the list's ``largest``.
+
+    A posting is left out unless its list has a set of a size to suit it.
     Pages that are mostly one template all meet in its lists, though each has too much of its own to link.
     They are ruled out one by one instead of pair by pair, against a summary of their list: the smallest
     set and the largest possible partner in each band of sizes, of which there are at most a few hundred.
     """
+    classed = store(
+        postings.join(components, F.expr("id = node"), "left").selectExpr(
+            "shingle", *_POSTED, "coalesce(component, id) AS class"
+        ),
+        "classed-postings",
+    )
     sized = classed.withColumn("room", F.expr(similarity.largest_partner("size", "reach")))
     mixed_lists = (
         classed.groupBy("shingle", "class")
@@ -304,11 +362,10 @@ def _strays(classed: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("shingle")
         .agg(*named(bands="collect_list(struct(smallest, room))"))
     )
-    return (
-        skew_join(sized, mixed_lists.join(summaries, "shingle"), ["shingle"], spread_by=["id"])
-        .where("class != largest AND exists(bands, band -> band.smallest <= room AND size <= band.room)")
-        .select(*classed.columns, "largest")
+    suited = skew_join(sized, mixed_lists.join(summaries, "shingle"), ["shingle"], spread_by=["id"]).where(
+        "exists(bands, band -> band.smallest <= room AND size <= band.room)"
     )
+    return store(suited.select(*classed.columns, "largest"), "mixed-lists")
 
 
 def _candidates(pairs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -78,6 +78,32 @@ def test_large_groups_of_copies_are_not_expanded_into_pairs(documents, stored):
     assert stored["candidates"] == 1000
 
 
+def test_two_groups_that_narrowly_miss_each_other_cost_in_line_with_their_size(documents, stored):
+    # One article on two sites. Other pages make the footers so common that both groups meet in the article's lists.
+    body, footers, costs = prose(1, 170), [prose(2, 30), prose(3, 30)], []
+    for size in (100, 400):
+        texts = [f"own{n}{site} {body} {footer}" for site, footer in zip("ab", footers) for n in range(size)]
+        endings = [f"{' '.join(body.split()[-4:])} {footer}" for footer in footers]
+        texts += [f"{prose(10 + number, 60)} {ending}" for number, ending in enumerate(endings * 3 * size)]
+        stored.clear()
+        classes, links = jaccard_join(documents(dict(enumerate(texts))))
+        expected = [(number, number - number % size if number < 2 * size else number) for number in range(len(texts))]
+        assert tuples(classes, "doc_id", "component_id") == expected
+        costs.append(np.array([stored["candidates"], stored["compared"], links.count()]))
+    assert (costs[0] <= 6 * 100).all() and (costs[1] <= 4.2 * costs[0]).all()
+
+
+def test_groups_are_joined_by_a_single_link_and_many_small_ones_are_all_found(documents):
+    # All words but the last are in every text, and too many for any list to tell the groups apart.
+    common, draw = " ".join(f"w{number}" for number in range(24)), random.Random(4)
+    marks = [" ".join(f"g{group}-{number}" for number in range(5)) for group in range(12)]
+    texts = [f"{common} {marks[min(number // 30, 2 + number % 10)]} own{number}" for number in range(100)]
+    texts += [f"{common} {marks[0]} g1-0 g1-1", *(f"{mark} {prose(draw.random(), 9)}" for mark in marks * 110)]
+    texts = dict(zip(draw.sample(range(5000), len(texts)), texts))
+    found = tuples(jaccard_join(documents(texts), Similarity(shingle_words=1)).classes, *RESULT)
+    assert found == brute_force.duplicate_classes(texts, 1)
+
+
 def test_pages_of_one_template_are_ruled_out_without_pairing_them(documents, stored):
     template = prose(1, 44)
     texts = {page: f"{template} {' '.join(f'own{page}-{word}' for word in range(10))}" for page in range(1000)}
