@@ -5,14 +5,19 @@ So the documents are dealt into *blocks* of a few megabytes, and the keys of win
 *buckets*. A block sends each bucket one packet with its distinct keys. The bucket answers in the
 order in which it was asked, so that neither question nor answer needs to carry a position.
 
-A key leaves a block once however often it occurs there, which keeps the bucket of a ubiquitous
+With very many blocks, packets would outnumber the keys. So no one sends to more than ``FAN_OUT`` places:
+*relays* each merge one range of keys of that many senders, ask on their behalf, and hand the answers back.
+Blocks, relays and buckets thus keep their size however large the corpus is, and packets grow in line with it.
+
+A key leaves a block or relay once however often it occurs there, which keeps the bucket of a ubiquitous
 window as small as any other. Blocks and packets never depend on the order in which a task gets its
 rows, so a task that is run again sends and expects the same packets.
 """
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,22 +30,56 @@ from chainage.functions.expressions import named
 from chainage.llm.runtime import binary_array, flat_bytes, store, supply_package
 
 # A task needs about 40 times the text of a block.
-MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 4 << 20, 64 << 20
+BLOCK_BYTES = 4 << 20
+
+# Packets go straight to the buckets for up to 16 GB of text, and through one relay for up to 64 TB.
+FAN_OUT = 4096
 
 _QUESTIONS = "block long, bucket long, keys binary, facts binary"
 _ANSWERS = "block long, bucket long, answers binary"
-_CLAIM = np.dtype([("check", np.uint64), ("owner", np.int64)])
+_CLAIM = np.dtype([("check", np.uint64), ("owner", np.int64), ("lot", np.int64)])
 _GRADES_PER_DOUBLING = 4
+_LAST_ID = np.iinfo(np.int64).max
 _LOT = "xxhash64(doc_id, text)"
 
 
+class _Routes(NamedTuple):
+    """Packets reach their bucket in some ``hops``. At each, a sender divides its range of keys ``fan`` ways."""
+
+    fan: int
+    hops: int
+
+    @classmethod
+    def between(cls, blocks: int) -> "_Routes":
+        hops = next(hops for hops in count(1) if FAN_OUT**hops >= blocks)
+        return cls(next(fan for fan in count(1) if fan**hops >= blocks), hops)
+
+    def key_type(self, hop: int) -> np.dtype:
+        """The high half of a key chooses the bucket, so the last hop carries only the low half."""
+        return np.dtype(np.uint32 if hop == self.hops else np.uint64)
+
+    def packets(self, hop: int, sender: int, keys: np.ndarray, facts: np.ndarray) -> pa.Table:
+        """The sorted ``keys`` and their ``facts``, addressed to those who serve the sender's group at this hop."""
+        ranges = self.fan**hop
+        receivers = sender - sender % ranges + (((keys >> 32) * np.uint64(ranges)) >> 32).astype(np.int64)
+        cuts = np.append(np.flatnonzero(np.diff(receivers, prepend=-1)), len(keys))
+        return pa.table(
+            {
+                "block": np.full(len(cuts) - 1, sender),
+                "bucket": receivers[cuts[:-1]],
+                "keys": binary_array(keys.astype(self.key_type(hop)), cuts),
+                "facts": binary_array(facts, cuts),
+            }
+        )
+
+
 @dataclass(frozen=True)
 class Block:
-    """The documents of one block in order of id, with the answers to what it asked last."""
+    """The documents of one block in order of id and ``lot``, with the answers to what it asked last."""
 
     docs: pa.Table
     replies: pa.Table | None
-    buckets: int
+    routes: _Routes
 
     def ask_frequency(self, keys: np.ndarray, counts: np.ndarray, memo: bytes = b"") -> pa.Table:
         """Report ``counts`` of the sorted, distinct ``keys``, to learn how common they are in the corpus.
@@ -50,44 +89,34 @@ class Block:
         """
         return self._packets(keys, counts.astype(np.uint32), memo)
 
-    def ask_precedence(self, keys: np.ndarray, checks: np.ndarray, owners: np.ndarray, memo: bytes = b"") -> pa.Table:
-        """Claim the sorted ``keys`` for ``owners``. The answer is 1 where the claim is not the lowest.
+    def ask_precedence(self, keys: np.ndarray, checks: np.ndarray, rows: np.ndarray, memo: bytes = b"") -> pa.Table:
+        """Claim the sorted ``keys`` for the documents in ``rows``. The answer is 1 where another's claim is earlier.
 
-        ``checks`` are 64 more bits of each key, which make a confusion of two keys negligible.
+        Claims go by id, with a null last, and then by ``lot``. ``checks`` are 64 more bits of each key, which
+        make a confusion of two keys negligible.
         """
-        return self._packets(keys, np.rec.fromarrays([checks, owners], dtype=_CLAIM), memo)
+        owners, lots = self.docs["doc_id"].fill_null(_LAST_ID).to_numpy(), self.docs["lot"].to_numpy()
+        return self._packets(keys, np.rec.fromarrays([checks, owners[rows], lots[rows]], dtype=_CLAIM), memo)
 
     def answers(self) -> np.ndarray:
         """One byte for each key asked about."""
-        from_buckets = self.replies.filter(pc.field("bucket") >= 0).sort_by("bucket")
-        return np.frombuffer(b"".join(from_buckets["answers"].to_pylist()), np.uint8)
+        return _answers_in(self.replies)
 
     def memo(self) -> bytes:
         """What the block noted for itself when it asked."""
         return b"".join(self.replies.filter(pc.field("bucket") < 0)["answers"].to_pylist())
 
     def _packets(self, keys: np.ndarray, facts: np.ndarray, memo: bytes) -> pa.Table:
-        # The high half of a key chooses the bucket, so only the low half has to be sent.
-        buckets = (((keys >> 32) * np.uint64(self.buckets)) >> 32).astype(np.int64)
-        cuts = np.append(np.flatnonzero(np.diff(buckets, prepend=-1)), len(keys))
         number = self.docs["block"][0].as_py()
-        return pa.table(
-            {
-                "block": np.full(len(cuts), number),
-                "bucket": np.append(buckets[cuts[:-1]], -1 - number),
-                "keys": pa.concat_arrays([binary_array(keys.astype(np.uint32), cuts), pa.array([b""])]),
-                "facts": pa.concat_arrays([binary_array(facts, cuts), pa.array([memo])]),
-            }
-        )
+        to_itself = pa.table({"block": [number], "bucket": [-1 - number], "keys": [b""], "facts": [memo]})
+        return pa.concat_tables([self.routes.packets(1, number, keys, facts), to_itself])
 
 
 class Census:
     """Documents with ``doc_id`` and a ``text`` that is not null, dealt into blocks.
 
     The methods build one plan, in which every visit to the blocks reads the same shuffle of the texts.
-    Packets shrink as blocks multiply. So unless ``block_bytes`` is given, blocks grow with the root of the
-    corpus from a quarter of a terabyte on, which keeps several keys in a packet. No result depends on it,
-    except that a tie between claims of one owner goes to the lower block.
+    A row's ``lot`` is a hash of its id and text. No result depends on ``block_bytes``.
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int | None = None):
@@ -95,29 +124,30 @@ class Census:
         weighed = docs.select(*named(lot=_LOT, bytes="octet_length(text) + 16L"))
         lots = weighed.groupBy("lot").agg(*named(size="sum(bytes)", repeated="sum(bytes) - max(bytes)"))
         size, most_repeated = lots.selectExpr("coalesce(sum(size), 0)", "coalesce(max(repeated), 0)").first()
-        block_bytes = block_bytes or min(max(8 * math.isqrt(size), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
-        self._blocks = max(size // block_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
-        drawn = docs.withColumn("lot", F.expr(_LOT))
+        block_bytes = block_bytes or BLOCK_BYTES
+        blocks = max(size // block_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
+        self._routes = _Routes.between(blocks)
+        drawn = docs.select("*", *named(lot=_LOT, draw=_LOT))
         if most_repeated > block_bytes:
             drawn = _scattered(drawn, lots.where(F.col("repeated") > block_bytes))
-        self._docs = drawn.select(*docs.columns, *named(block=f"pmod(lot, {self._blocks})")).repartition("block")
+        self._docs = drawn.select(*docs.columns, "lot", *named(block=f"pmod(draw, {blocks})")).repartition("block")
 
     def frequencies(self, ask: Callable[[Block], pa.Table], replies: DataFrame | None = None) -> DataFrame:
         """The replies to blocks that ``ask`` by ``Block.ask_frequency``, knowing the earlier ``replies``."""
-        return _answered(self.visit(ask, _QUESTIONS, replies), _frequency_grades, np.dtype(np.uint32))
+        return _answered(self.visit(ask, _QUESTIONS, replies), _FREQUENCY, self._routes)
 
     def precedences(self, ask: Callable[[Block], pa.Table], replies: DataFrame | None = None) -> DataFrame:
         """The replies to blocks that ``ask`` by ``Block.ask_precedence``, knowing the earlier ``replies``."""
-        return _answered(self.visit(ask, _QUESTIONS, replies), _later_claims, _CLAIM)
+        return _answered(self.visit(ask, _QUESTIONS, replies), _PRECEDENCE, self._routes)
 
     def visit(
         self, function: Callable[[Block], pa.Table], schema: str | StructType, replies: DataFrame | None
     ) -> DataFrame:
         """What ``function`` makes of each block, given the ``replies`` to its last questions."""
-        buckets = self._blocks
+        routes = self._routes
 
         def with_replies(docs, own_replies):
-            return function(Block(docs.sort_by([("doc_id", "ascending"), ("text", "ascending")]), own_replies, buckets))
+            return function(Block(docs.sort_by([("doc_id", "ascending"), ("lot", "ascending")]), own_replies, routes))
 
         blocks = self._docs.toDF(*self._docs.columns).groupBy("block")
         if replies is None:
@@ -126,36 +156,81 @@ class Census:
 
 
 def _scattered(docs: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Give a ``lot`` of its own to each copy of a row that is repeated often enough to overfill a block.
+    """Give a ``draw`` of its own to each copy of a row that is repeated often enough to overfill a block.
 
     There are fewer ``crowded`` lots than blocks. Only their position tells the copies apart, so their
-    new lots are written down, and hold when a task is run again.
+    new draws are written down, and hold when a task is run again.
     """
     lots = F.broadcast(store(crowded.select("lot"), "crowded-lots"))
-    copies = docs.join(lots, "lot", "left_semi").withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
+    copies = docs.join(lots, "lot", "left_semi").withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
     return docs.join(lots, "lot", "left_anti").unionByName(store(copies, "copies"))
 
 
-def _answered(questions: DataFrame, decide: Callable[..., np.ndarray], fact_type: np.dtype) -> DataFrame:
-    def answer(packets):
-        packets = packets.sort_by("block")
-        answers = packets["facts"].combine_chunks()
-        if packets["bucket"][0].as_py() >= 0:
-            keys, offsets = flat_bytes(packets["keys"].combine_chunks())
-            decided = decide(keys.view(np.uint32), flat_bytes(answers)[0].view(fact_type))
-            answers = binary_array(decided.astype(np.uint8), offsets // 4)
-        return packets.select(["block", "bucket"]).append_column("answers", answers)
+class _Merged(NamedTuple):
+    """Distinct ``keys`` with ``facts``. Each key received has a ``number`` among them and a ``least`` answer."""
+
+    keys: np.ndarray
+    facts: np.ndarray
+    number: np.ndarray
+    least: np.ndarray
+
+
+class _Question(NamedTuple):
+    """How the facts about equal keys are merged, and the ``verdict`` on those of the whole corpus."""
+
+    fact_type: np.dtype
+    merge: Callable[[np.ndarray, np.ndarray], _Merged]
+    verdict: Callable[[np.ndarray], np.ndarray]
+
+
+def _summed_counts(keys: np.ndarray, counts: np.ndarray) -> _Merged:
+    distinct, number = np.unique(keys, return_inverse=True)
+    totals = np.minimum(np.bincount(number, counts), np.iinfo(np.uint32).max)
+    return _Merged(distinct, totals.astype(np.uint32), number, np.zeros(len(keys), bool))
+
+
+def _earliest_claims(keys: np.ndarray, claims: np.ndarray) -> _Merged:
+    order = np.lexsort((claims["lot"], claims["owner"], claims["check"], keys))
+    is_later, number = np.zeros(len(keys), bool), np.empty(len(keys), np.int64)
+    is_later[order[1:]] = (np.diff(keys[order]) == 0) & (np.diff(claims["check"][order]) == 0)
+    number[order] = np.cumsum(~is_later[order]) - 1
+    earliest = order[~is_later[order]]
+    return _Merged(keys[earliest], claims[earliest], number, is_later)
+
+
+_FREQUENCY = _Question(np.dtype(np.uint32), _summed_counts, lambda counts: _GRADES_PER_DOUBLING * np.log2(counts))
+_PRECEDENCE = _Question(_CLAIM, _earliest_claims, lambda claims: np.zeros(len(claims)))
+
+
+def _answered(packets: DataFrame, question: _Question, routes: _Routes, hop: int = 1) -> DataFrame:
+    """The replies to the ``packets`` of a hop. In these tables ``block`` is who asks, and ``bucket`` who answers."""
+
+    def opened(received: pa.Table) -> tuple[_Merged, np.ndarray]:
+        (keys, offsets), (facts, _) = (flat_bytes(received[name].combine_chunks()) for name in ("keys", "facts"))
+        key_type = routes.key_type(hop)
+        return question.merge(keys.view(key_type), facts.view(question.fact_type)), offsets // key_type.itemsize
 
-    return questions.groupBy("bucket").applyInArrow(answer, _ANSWERS)
+    def pass_on(received):
+        relay = received["bucket"][0].as_py()
+        return routes.packets(hop + 1, relay, *opened(received)[0][:2]) if relay >= 0 else received[:0]
 
+    def answer(received, replies):
+        received = received.sort_by("block")
+        answers = received["facts"].combine_chunks()
+        if received["bucket"][0].as_py() >= 0:
+            merged, offsets = opened(received)
+            verdicts = question.verdict(merged.facts) if replies is None else _answers_in(replies)
+            answers = binary_array(np.maximum(verdicts.astype(np.uint8)[merged.number], merged.least), offsets)
+        return received.select(["block", "bucket"]).append_column("answers", answers)
 
-def _frequency_grades(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    _, key_numbers = np.unique(keys, return_inverse=True)
-    return (_GRADES_PER_DOUBLING * np.log2(np.bincount(key_numbers, counts)))[key_numbers]
+    if hop == routes.hops:
+        return packets.groupBy("bucket").applyInArrow(lambda received: answer(received, None), _ANSWERS)
+    at_relays = packets.repartition("bucket")
+    replies = _answered(at_relays.groupBy("bucket").applyInArrow(pass_on, _QUESTIONS), question, routes, hop + 1)
+    relays = at_relays.toDF(*at_relays.columns).groupBy("bucket")
+    return relays.cogroup(replies.groupBy("block")).applyInArrow(answer, _ANSWERS)
 
 
-def _later_claims(keys: np.ndarray, claims: np.ndarray) -> np.ndarray:
-    order = np.lexsort((claims["owner"], claims["check"], keys))
-    later = np.zeros(len(keys), bool)
-    later[order[1:]] = (np.diff(keys[order]) == 0) & (np.diff(claims["check"][order]) == 0)
-    return later
+def _answers_in(replies: pa.Table) -> np.ndarray:
+    from_buckets = replies.filter(pc.field("bucket") >= 0).sort_by("bucket")
+    return np.frombuffer(b"".join(from_buckets["answers"].to_pylist()), np.uint8)

@@ -28,8 +28,6 @@ from chainage.llm.words import Words
 WINDOW_WORDS = 20
 SHORTEST_LEVEL = 5
 
-_LAST_ID = np.iinfo(np.int64).max
-
 
 def cut_repeats(docs: DataFrame, window: int = WINDOW_WORDS, block_bytes: int | None = None) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``n_removed``, and ``kept_text``, which is what is left.
@@ -39,8 +37,8 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW_WORDS, block_bytes: int |
     words takes the white space after it along; everything else stays as it was.
 
     A null text is empty, and a text of any length is searched whole. A null id counts as the largest.
-    Rows that share an id are put in one arbitrary order, so of repeated rows, however many, one keeps its
-    passages. No rows give no rows, and other columns are ignored.
+    Rows that share an id are ordered by a hash of id and text, and of repeated rows, however many, one keeps
+    its passages. No rows give no rows, and other columns are ignored.
     """
     return _cut(docs.select(*named(doc_id="bigint(doc_id)", text=TEXT)), window, block_bytes)
 
@@ -97,8 +95,7 @@ class _Level:
         words = _words(block)
         candidates = self._candidates(block, words)
         starts, keys, checks = _first_occurrences(words, candidates, self.length)
-        ids = block.docs["doc_id"].fill_null(_LAST_ID).to_numpy()
-        owners = ids[np.searchsorted(words.firsts, starts, "right") - 1]
+        owners = np.searchsorted(words.firsts, starts, "right") - 1
         return block.ask_precedence(keys, checks, owners, memo=np.packbits(candidates).tobytes())
 
     def _candidates(self, block: Block, words: Words) -> np.ndarray:
@@ -145,7 +142,7 @@ def _cut_block(block: Block, window: int, layout: pa.Schema) -> pa.Table:
     for number in np.flatnonzero(n_removed):
         texts[number] = _without(words, number, removed)
     return (
-        block.docs.drop_columns(["text", "block"])
+        block.docs.drop_columns(["text", "lot", "block"])
         .append_column("n_words", pa.array(np.diff(words.firsts)))
         .append_column("n_removed", pa.array(n_removed))
         .append_column("kept_text", pa.array(texts, pa.string()))

@@ -2,11 +2,13 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from chainage.llm import census
 from chainage.llm.census import Census
 from chainage.llm.substring_dedup import cut_repeats, level_lengths, remove_repeats
 from chainage.llm.words import Words
@@ -61,6 +63,32 @@ def test_only_repeated_windows_reach_the_next_level(documents, monkeypatch):
     assert keys == [[(220 - 8,)], [(3,)], [(0,)]]
 
 
+def test_relays_change_no_result(documents, monkeypatch):
+    monkeypatch.setattr(census, "FAN_OUT", 3)
+    draw = random.Random(5)
+    texts = {doc_id: " ".join(draw.choices("aab", k=draw.randrange(60))) for doc_id in range(80)}
+    assert_like_brute_force(documents(texts), texts, window=10, block_bytes=300)
+
+
+def test_packets_grow_in_line_with_the_blocks(documents, monkeypatch):
+    monkeypatch.setattr(census, "FAN_OUT", 8)
+    sent, answered = [], census._answered
+    monkeypatch.setattr(census, "_answered", lambda packets, *rest: sent.append(packets) or answered(packets, *rest))
+
+    def ask(block):
+        return block.ask_frequency(*np.unique(Words(block.docs["text"].combine_chunks()).hashes(), return_counts=True))
+
+    for blocks in (100, 400):
+        sent.clear()
+        Census(documents({number: prose(number, 60) for number in range(4 * blocks)}), 1550).frequencies(ask)
+        assert len(sent) == 3 and blocks < sum(packets.count() for packets in sent) < 3 * 9 * blocks
+
+
+def test_different_texts_of_one_id_keep_their_order_at_any_block_size(documents):
+    docs = documents([(number // 9, f"{prose(number // 9, 3)} own{number}") for number in range(90)])
+    assert tuples(cut_repeats(docs, 3, block_bytes=100)) == tuples(cut_repeats(docs, 3))
+
+
 def test_very_long_blank_and_missing_texts(documents):
     texts = {
         1: None, 2: "", 3: " \n", 4: "so " * 300_000, 5: prose(5, 200_000), 6: prose(5, 150_000), 7: "x" * 2_000_000
