@@ -2,13 +2,14 @@
 
 A block of queries and a block of candidates make a tile, whose products come from one multiplication
 of the code matrices. The quantisation errors bound how far a true product can be from that estimate, so
-a pair whose upper bound is below the k-th best lower bound of its query is out for certain. The few
+a pair whose upper bound is below the k-th best that its query has seen so far is out for certain. The few
 others are recomputed from the original vectors, and the best of each tile are merged by a bounded heap
 per query, first within each task and then across tasks. As the bounds are strict, the result is exact.
 
-The queries are dealt by id into *waves* of bounded size. Each wave is broadcast to one scan of the
-candidates, which stay where they are. Only k pairs per query leave a task, and they are released before
-the next wave, so the disk space needed does not grow with the product of the two sides.
+Every vector is quantised once, and stored in a block. A task reads some blocks of each side and makes all
+their tiles, so no vector is broadcast, or shuffled per tile. The candidates are searched in a few random
+*portions*, each several times as large as all before it. What a query has found in those is the bar for the
+next, so that only some multiple of k pairs per query leaves the tasks of a portion, however many they are.
 """
 
 import heapq
@@ -18,34 +19,30 @@ from dataclasses import dataclass, fields
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from chainage.functions.expressions import is_finite, named
-from chainage.llm.runtime import offsets_of, ranges, store, supply_package
-from chainage.session import new_run_folder
+from chainage.llm.runtime import binary_array, flat_bytes, scratch_folder, store, supply_package
 
-# Sizes in cells of eight bytes: a block of candidates, and a wave of queries with their heaps.
-BLOCK_CELLS = 1 << 19
-WAVE_CELLS = 1 << 23
+# A block holds about this many numbers. A vector's id and norms count as 32.
+BLOCK_CELLS = 1 << 16
 
+_FIRST_PORTION_BLOCKS, _PORTION_GROWTH = 64, 8
 _LARGEST_CODE = 127
 # Up to this many products of codes add up exactly in single precision, which has the fast kernels.
 _EXACT_TERMS = 1024
 _CELLS_AT_ONCE = 1 << 20
-_CELLS_PER_HEAP_ENTRY = 16
 _ROWS_AT_ONCE = 10_000
-_BEST_OF_TASK = pa.schema({"query_id": pa.int64(), "ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())})
-_NEIGHBOUR = pa.schema({"query_id": pa.int64(), "rank": pa.int32(), "vec_id": pa.int64(), "score": pa.float64()})
+_BEST = "query_id long, ids array<long>, scores array<double>"
+_BEST_LAYOUT = pa.schema({"query_id": pa.int64(), "ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())})
 
 
-def nearest_neighbours(
-    queries: DataFrame, candidates: DataFrame, k: int, block_cells: int = BLOCK_CELLS, wave_cells: int = WAVE_CELLS
-) -> DataFrame:
+def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, block_cells: int = BLOCK_CELLS) -> DataFrame:
     """For each query, the ``k`` candidates with the largest inner product, or all if there are fewer.
 
     Both tables have ``vec_id`` and an array ``embedding``. The result has ``query_id``, ``rank`` from 1,
@@ -57,24 +54,23 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    spark = queries.sparkSession
-    supply_package(spark)
-    queries, candidates, folder = _usable(queries), _usable(candidates), new_run_folder(spark, "neighbours")
-    cells = queries.selectExpr(f"coalesce(sum(size(vector) + {k * _CELLS_PER_HEAP_ENTRY}L), 0)").first()[0]
-    waves = cells // wave_cells + 1
-    for wave in range(waves):
-        own_queries = queries.where(f"pmod(xxhash64(vec_id), {waves}) = {wave}")
-        shared = spark.sparkContext.broadcast(_by_length(own_queries.toArrow()))
-        search = partial(_search, queries=shared, k=k, block_cells=block_cells)
-        found = (
-            candidates.mapInArrow(search, "query_id long, ids array<long>, scores array<double>")
-            .repartition("query_id")
-            .sortWithinPartitions("query_id")
-            .mapInArrow(partial(_merge, k=k), "query_id long, rank int, vec_id long, score double")
-        )
-        store(found, f"wave-{wave}", folder)
-        shared.destroy()
-    return spark.read.parquet(folder, recursiveFileLookup=True)
+    supply_package(queries.sparkSession)
+    with scratch_folder(queries.sparkSession) as scratch:
+        (queries, _), (candidates, blocks) = (_quantised(side, block_cells, scratch) for side in (queries, candidates))
+        best = queries.selectExpr("vec_id AS query_id", "array(0L) AS ids", "array(0D) AS scores").where("false")
+        done, end = 0, _FIRST_PORTION_BLOCKS
+        while done < blocks:
+            portion = _blocks(candidates.where(f"block >= {done} AND block < {end}"), "candidates", "record", scratch)
+            full = best.where(f"size(ids) = {k}").withColumnRenamed("query_id", "vec_id")
+            barred = queries.join(full, "vec_id", "left")
+            asking = _blocks(barred, "queries", f"struct(record, scores[{k - 1}] AS bar, ids[{k - 1}] AS id)", scratch)
+            tiles = asking.join(portion.drop("block").hint("shuffle_replicate_nl"), "length")
+            found = tiles.mapInArrow(partial(_search, k=k), _BEST).union(best)
+            by_query = found.repartition("query_id").sortWithinPartitions("query_id")
+            best = store(by_query.mapInArrow(partial(_merge, k=k), _BEST), "best")
+            done, end = end, end * _PORTION_GROWTH
+    ranked = best.selectExpr("query_id", "scores", "posexplode(ids) AS (place, vec_id)")
+    return ranked.selectExpr("query_id", "place + 1 AS rank", "vec_id", "scores[place] AS score")
 
 
 @dataclass(frozen=True)
@@ -99,6 +95,21 @@ class Quantised:
         code_norms = np.linalg.norm(codes, axis=1)
         return cls(ids, vectors, codes.astype(np.int8), largest / _LARGEST_CODE, code_norms, residual_norms)
 
+    @classmethod
+    def from_records(cls, records: pa.Array, length: int) -> "Quantised":
+        """The reverse of ``records``, for vectors of that ``length``."""
+        data, offsets = flat_bytes(records)
+        layouts = (_record_layout(length, precision) for precision in (np.float32, np.float64))
+        table = data.view(next(layout for layout in layouts if layout.itemsize == offsets[1]))
+        return cls(*(table[field.name] for field in fields(cls)))
+
+    def records(self, precision: np.dtype) -> pa.Array:
+        """Each vector, in the ``precision`` that it came in, as one binary value with all that belongs to it."""
+        table = np.empty(len(self.ids), _record_layout(self.codes.shape[1], precision))
+        for field in fields(self):
+            table[field.name] = getattr(self, field.name)
+        return binary_array(table, np.arange(len(table) + 1))
+
     def __getitem__(self, rows: slice) -> "Quantised":
         return Quantised(*(getattr(self, field.name)[rows] for field in fields(self)))
 
@@ -131,94 +142,109 @@ class _Best:
             elif heapq.heappushpop(self._heap, entry) is entry:
                 break
 
+    def bar(self) -> tuple[float, int] | None:
+        """The score and id that a further candidate must beat, once there are ``k``."""
+        return (self._heap[0][0], -self._heap[0][1]) if len(self._heap) == self._k else None
+
     def ranked(self) -> tuple[list[int], list[float]]:
         """The ids and the scores, best first."""
         entries = sorted(self._heap, reverse=True)
         return [-negated_id for _, negated_id in entries], [score for score, _ in entries]
 
 
-def surviving_pairs(queries: Quantised, candidates: Quantised, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the pairs that the bounds cannot rule out from the best ``k`` of their query."""
+def surviving_pairs(
+    queries: Quantised, candidates: Quantised, k: int, bars: np.ndarray | float = -np.inf
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the pairs that may reach the ``bars`` of their queries, and be among the tile's best ``k``."""
     lower, upper = queries.product_bounds(candidates)
     own = queries.ids[:, None] == candidates.ids
     lower[own] = -np.inf
     place = max(len(candidates.ids) - k, 0)
-    to_beat = np.partition(lower, place, axis=1)[:, [place]]
-    return np.nonzero(~(own | (upper < to_beat)))
+    to_beat = np.maximum(np.partition(lower, place, axis=1)[:, place], bars)
+    return np.nonzero(~(own | (upper < to_beat[:, None])))
 
 
-def best_in_tile(queries: Quantised, candidates: Quantised, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each query's id, with the ids and exact scores of its best ``k`` candidates, best first."""
-    rows, columns = surviving_pairs(queries, candidates, k)
-    scores, step = np.empty(len(rows)), max(_CELLS_AT_ONCE // queries.vectors.shape[1], 1)
+def _exact_products(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    scores, step = np.empty(len(rows)), max(_CELLS_AT_ONCE // left.shape[1], 1)
     for part in (slice(start, start + step) for start in range(0, len(rows), step)):
         # Summed strictly in order, equal vectors get equal scores wherever they lie.
-        scores[part] = np.cumsum(queries.vectors[rows[part]] * candidates.vectors[columns[part]], axis=1)[:, -1]
-    ids, survivors = candidates.ids[columns], np.bincount(rows, minlength=len(queries.ids))
-    taken = np.minimum(survivors, k)
-    best = np.lexsort((ids, -scores, rows))[ranges(offsets_of(survivors)[:-1], taken)]
-    cuts = offsets_of(taken)[1:-1]
-    return zip(queries.ids.tolist(), np.split(ids[best], cuts), np.split(scores[best], cuts))
+        scores[part] = np.cumsum(left[rows[part]].astype(np.float64) * right[columns[part]], axis=1)[:, -1]
+    return scores
+
+
+def _record_layout(length: int, precision: np.dtype) -> np.dtype:
+    norms = [(name, np.float64) for name in ("scales", "code_norms", "residual_norms")]
+    return np.dtype([("ids", np.int64), *norms, ("vectors", precision, (length,)), ("codes", np.int8, (length,))])
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    """One usable ``vector`` for each ``vec_id``, from a stored table that keeps the given precision."""
-    in_double = "CAST(embedding AS array<double>)"
+def _quantised(rows: DataFrame, block_cells: int, folder: str) -> tuple[DataFrame, int]:
+    """The ``record``, ``length`` and ``block`` of one usable vector for each ``vec_id``, and the number of blocks."""
+    is_single = rows.select("embedding").dtypes[0][1] == "array<float>"
+    vector = "embedding" if is_single else "CAST(embedding AS array<double>)"
     distinct = (
-        rows.select("embedding", *named(vec_id="bigint(vec_id)"))
-        .where(f"vec_id IS NOT NULL AND forall({in_double}, x -> {is_finite('x')})")
-        .where(f"exists({in_double}, x -> x != 0)")
+        rows.select(*named(vec_id="bigint(vec_id)", vector=vector))
+        .where(f"vec_id IS NOT NULL AND forall(vector, x -> {is_finite('x')}) AND exists(vector, x -> x != 0)")
         .groupBy("vec_id")
-        .agg(*named(embedding="min(embedding)"))
+        .agg(*named(vector="min(vector)"))
     )
-    return store(distinct, "vectors").select("vec_id", *named(vector=in_double))
-
-
-def _by_length(rows: pa.Table | pa.RecordBatch) -> dict[int, Quantised]:
-    lengths, blocks = pc.list_value_length(rows["vector"]), {}
-    for length in pc.unique(lengths).to_pylist():
-        own = rows.filter(pc.equal(lengths, length))
-        vectors = pc.list_flatten(own["vector"]).to_numpy().reshape(-1, length)
-        blocks[length] = Quantised.of(own["vec_id"].to_numpy(), vectors)
-    return blocks
-
-
-def _tiles(
-    queries: dict[int, Quantised], batch: pa.RecordBatch, block_cells: int
-) -> Iterator[tuple[Quantised, Quantised]]:
-    """Each block of the candidates in ``batch`` with each strip of the queries of its length."""
-    block_rows = max(block_cells // pc.max(pc.list_value_length(batch["vector"])).as_py(), 1)
-    for first in range(0, len(batch), block_rows):
-        blocks = _by_length(batch.slice(first, block_rows))
-        for length in blocks.keys() & queries.keys():
-            strip = max(_CELLS_AT_ONCE // len(blocks[length].ids), 1)
-            for start in range(0, len(queries[length].ids), strip):
-                yield queries[length][start : start + strip], blocks[length]
-
-
-def _search(
-    batches: Iterator[pa.RecordBatch], queries: Broadcast, k: int, block_cells: int
-) -> Iterator[pa.RecordBatch]:
-    best = defaultdict(partial(_Best, k))
-    for batch in filter(len, batches):
-        for strip, block in _tiles(queries.value, batch, block_cells):
-            for query, ids, scores in best_in_tile(strip, block, k):
-                best[query].offer(ids.tolist(), scores.tolist())
-    yield from _batches(((query, *own.ranked()) for query, own in best.items()), _BEST_OF_TASK)
+    records = distinct.mapInArrow(_records, "vec_id long, length long, record binary")
+    records = store(records, f"vectors-{uuid4().hex}", folder)
+    blocks = records.selectExpr("coalesce(sum(length + 32), 0)").first()[0] // block_cells + 1
+    return records.selectExpr("*", f"pmod(xxhash64(vec_id), {blocks}) AS block"), blocks
+
+
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lengths = pc.list_value_length(batch["vector"])
+        for length in pc.unique(lengths).to_pylist():
+            own, step = batch.filter(pc.equal(lengths, length)), max(_CELLS_AT_ONCE // length, 1)
+            for part in (own.slice(first, step) for first in range(0, len(own), step)):
+                ids, vectors = part["vec_id"].to_numpy(), part["vector"].flatten().to_numpy().reshape(-1, length)
+                records = Quantised.of(ids, vectors.astype(np.float64)).records(vectors.dtype)
+                yield pa.record_batch({"vec_id": ids, "length": np.full(len(ids), length), "record": records})
+
+
+def _blocks(rows: DataFrame, name: str, member: str, folder: str) -> DataFrame:
+    """One row for the vectors of each length in each block, with the list of their ``member`` values."""
+    blocks = rows.groupBy("length", "block").agg(*named({name: f"collect_list({member})"}))
+    return store(blocks, f"{name}-{uuid4().hex}", folder)
+
+
+def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """What each block of queries finds above its bars in a run of tiles."""
+    columns = ("length", "block", "queries", "candidates")
+    tiles = (tile for batch in batches for tile in zip(*(batch[name] for name in columns)))
+    for (length, _), run in groupby(tiles, lambda tile: (tile[0].as_py(), tile[1].as_py())):
+        best, queries = defaultdict(partial(_Best, k)), None
+        for *_, asking, records in run:
+            if queries is None:
+                own_records, bars, bar_ids = asking.values.flatten()
+                queries = Quantised.from_records(own_records, length)
+                bars, bar_ids = np.array(bars.fill_null(-np.inf)), np.array(bar_ids.fill_null(np.iinfo(np.int64).max))
+            candidates = Quantised.from_records(records.values, length)
+            rows, places = surviving_pairs(queries, candidates, k, bars)
+            scores, ids = _exact_products(queries.vectors, rows, candidates.vectors, places), candidates.ids[places]
+            better = np.flatnonzero((scores > bars[rows]) | (scores == bars[rows]) & (ids <= bar_ids[rows]))
+            better = better[np.lexsort((ids[better], -scores[better], rows[better]))]
+            for own in filter(len, np.split(better, np.flatnonzero(np.diff(rows[better])) + 1)):
+                row = rows[own[0]]
+                best[row].offer(ids[own[:k]].tolist(), scores[own[:k]].tolist())
+                bars[row], bar_ids[row] = best[row].bar() or (bars[row], bar_ids[row])
+        yield from _batches((queries.ids[row], *found.ranked()) for row, found in best.items())
 
 
 def _merge(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    def neighbours() -> Iterator[tuple]:
+    def merged() -> Iterator[tuple]:
         from_tasks = (row for batch in batches for row in batch.to_pylist())
         for query, results in groupby(from_tasks, itemgetter("query_id")):
             best = _Best(k)
             for result in results:
                 best.offer(result["ids"], result["scores"])
-            yield from ((query, rank, *found) for rank, found in enumerate(zip(*best.ranked()), 1))
+            yield query, *best.ranked()
 
-    return _batches(neighbours(), _NEIGHBOUR)
+    return _batches(merged())
 
 
-def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
     while some := list(islice(rows, _ROWS_AT_ONCE)):
-        yield pa.RecordBatch.from_arrays(list(zip(*some)), schema=schema)
+        yield pa.RecordBatch.from_arrays(list(zip(*some)), schema=_BEST_LAYOUT)

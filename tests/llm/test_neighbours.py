@@ -26,9 +26,24 @@ def test_the_bounds_rule_out_nearly_all_pairs():
     block = Quantised.of(np.arange(4000), np.random.default_rng(0).normal(size=(4000, 64)))
     rows, _ = surviving_pairs(block[:100], block, k=10)
     assert 10 * 100 <= len(rows) < 30 * 100
+    bars = np.sort(block.vectors[:100] @ block.vectors[100:3600].T)[:, -10]
+    assert len(surviving_pairs(block[:100], block[3600:], 10, bars)[0]) < 3 * 100
 
 
-@pytest.mark.parametrize("sizes", [{"block_cells": 400, "wave_cells": 30_000}, {}], ids=str)
+def test_no_vector_passes_through_the_driver(spark, tables, monkeypatch):
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(200, 4)).astype(np.float32).tolist()))
+    rows, fetched = tables.other("vec_id long, embedding array<float>", vectors.items()), []
+    collect = type(rows).collect
+    with monkeypatch.context() as patch:
+        patch.setattr(type(rows), "collect", lambda own: fetched.extend(own.dtypes) or collect(own))
+        patch.delattr(type(rows), "toArrow")
+        patch.delattr(type(spark.sparkContext), "broadcast")
+        result = nearest_neighbours(rows.where("vec_id < 5"), rows, 3, block_cells=10)
+    assert {kind for _, kind in fetched} == {"bigint"}
+    assert tuples(result) == brute_force.nearest({vec_id: vectors[vec_id] for vec_id in range(5)}, vectors, 3)
+
+
+@pytest.mark.parametrize("sizes", [{"block_cells": 300}, {}], ids=str)
 def test_the_search_is_exact_with_ties_and_differences_finer_than_a_code(tables, sizes):
     noise = np.random.default_rng(1)
     common = noise.normal(size=16) * 3
