@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chainage.functions.expressions import named
+from chainage.functions.expressions import named, quoted
 from chainage.llm.runtime import store, supply_package
 from chainage.llm.token_counts import count_tokens
 from chainage.llm.vocabulary import Vocabulary
@@ -38,9 +38,16 @@ class Packing:
             raise ValueError("capacity, per_source and group_pieces must be at least 1")
 
 
-def pack_texts(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = Packing()) -> DataFrame:
-    """``pack_documents`` for ``docs`` with a ``source``: their tokens are counted, and equal texts form a cluster."""
-    described = docs.selectExpr("doc_id", "source", "hex(xxhash64(text)) AS cluster", "text")
+def pack_texts(
+    docs: DataFrame, vocabulary: Vocabulary, packing: Packing = Packing(), cluster: str | None = None
+) -> DataFrame:
+    """``pack_documents`` for ``docs`` with a ``source``, whose tokens are counted.
+
+    ``cluster`` names a column of duplicate classes, such as those of the Jaccard join. Without one, equal texts
+    form a cluster.
+    """
+    classes = quoted(cluster) if cluster else "hex(xxhash64(text))"
+    described = docs.selectExpr("doc_id", "source", f"{classes} AS cluster", "text")
     return pack_documents(count_tokens(described, vocabulary, keep=["doc_id", "source", "cluster"]), packing)
 
 

@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+import zstandard
 
 from chainage.llm import compression_classifier as classifier
-from chainage.llm.compression_classifier import Training, fit_logistic, train_classifier
+from chainage.llm.compression_classifier import STRETCH_BYTES, Training, fit_logistic, train_classifier
 from tests.helpers import tuples
 from tests.llm.helpers import prose, with_clashing_columns
 
@@ -37,6 +38,19 @@ def test_unseen_documents_are_told_apart_by_their_whole_text(labelled, documents
     assert long[1] < 0.3 and len({row[1:] for row in same}) == 1 and same[0][1] > 0.7
 
 
+def test_scores_are_those_of_compressing_each_text_by_hand(labelled):
+    model = train_classifier(*labelled)
+
+    def compressed(text: str, dictionary: bytes) -> int:
+        pieces = (text[start : start + STRETCH_BYTES].encode() for start in range(0, len(text), STRETCH_BYTES))
+        compressor = zstandard.ZstdCompressor(classifier._LEVEL, zstandard.ZstdCompressionDict(dictionary))
+        return sum(len(compressor.compress(piece)) for piece in pieces)
+
+    for text, score in tuples(model.score(labelled[0], keep=["text"]), "text", "score"):
+        margin = (compressed(text, model.dictionaries.bad) - compressed(text, model.dictionaries.good)) / len(text)
+        assert score == pytest.approx(1 / (1 + np.exp(-model.slope * margin - model.intercept)))
+
+
 def test_training_is_bounded_and_ignores_order_repeats_and_unusable_labels(labelled, tables, monkeypatch):
     docs, labels = labelled
     fitted, trained, dictionary = [], [], classifier._dictionary

@@ -1,8 +1,10 @@
 """Cases planted among clean documents, followed through all stages. They are all made up for the test."""
 
+import pytest
+
 import corpus_pipeline
 from tests.helpers import tuples
-from tests.llm.helpers import prose
+from tests.llm.helpers import prose, with_clashing_columns
 
 
 def test_each_stage_acts_on_its_cases_and_leaves_the_rest(spark, documents, tmp_path):
@@ -26,6 +28,30 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest(spark, documents, tmp_
     assert tuples(packed.where("bin_id IS NOT NULL"), "doc_id") == [(doc_id,) for doc_id in sorted(expected)]
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("quality_rules", [3, 3, 4, 5, None]),
+        ("near_duplicates", [1, 2, 3, 5, None]),
+        ("substring_dedup", [1, 2, 3, 3, 4, 5, None]),
+        ("personal_data", [1, 2, 3, 3, 4, 5, None]),
+        ("best_fit_packing", [1, 2, 3, 3, 4, 5, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_and_clashing_columns(spark, tables, name, ids):
+    text, long = prose(3, 90), prose(5, 30_000)
+    rows = [(1, None, None, None, None), (2, "", "en", "web", 0), *[(3, text, "en", "web", 1)] * 2]
+    rows += [(4, text, None, "web", None), (5, long, "en", None, len(long)), (None, prose(6, 90), "en", "web", 1)]
+    layout = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = with_clashing_columns(tables.other(layout, rows))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    if name == "best_fit_packing":
+        result = result.where("piece = 0")
+    else:
+        assert result.dtypes == docs.dtypes and tuples(result.where("doc_id = 5"), "text") == [(long,)]
+    assert [doc_id for (doc_id,) in tuples(result, "doc_id")] == ids
+
+
 def test_an_empty_corpus(spark, documents, tmp_path):
     documents({}).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
