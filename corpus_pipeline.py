@@ -4,6 +4,9 @@
 
 Each stage takes all that the one before it kept, and is written to the shared folder before the next
 begins, so a lost executor costs a few tasks of one stage.
+
+Every stage reads texts of any length whole, and makes no rows of no rows. Further columns, of any name,
+come through all stages but the last unchanged.
 """
 
 import argparse
@@ -23,27 +26,47 @@ from chainage.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive, or far from the rest of their language and source."""
+    """Drop documents that are too short, too repetitive, or far from the rest of their language and source.
+
+    A null or empty text is too short. A null language or source is a group of its own, a null id does no
+    harm, and repeated rows share their verdict. A distance that ties with the limit passes.
+    """
     return drop_outliers(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of exact and near copies."""
+    """Keep the first document of each class of exact and near copies.
+
+    Null and empty texts are copies of nothing, and rows without an id stay. Of repeated rows one stays, and
+    a similarity that ties with the threshold links.
+    """
     return drop_near_duplicates(docs)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of twenty words or more that occur earlier in the corpus."""
+    """Cut passages of twenty words or more that occur earlier in the corpus.
+
+    All rows stay, with null texts still null. A null id comes last, rows that tie in id go by a hash of the
+    text, and of repeated rows one keeps its passages.
+    """
     return remove_repeats(docs)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks that name its kind."""
+    """Replace personal data by marks that name its kind.
+
+    All rows stay, repeated ones and those without an id too. Null and empty texts are left as they are, and
+    spans that overlap or tie share the mark of the first.
+    """
     return mask_personal_data(docs)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
+    """Give every piece of every document its place in a training sequence.
+
+    A null or empty text gets one row without a sequence. A null source conflicts with nothing, repeated rows
+    are each placed, and pieces that tie in length go in order of id.
+    """
     return pack_texts(docs, load_vocabulary(COUNTING_VOCABULARY))
 
 
