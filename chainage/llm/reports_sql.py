@@ -84,11 +84,11 @@ def _word_buckets(table: str, key: str) -> str:
     words = rf"regexp_extract_all({_LOWER_CASE}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
     return f"""
     WITH words AS MATERIALIZED (SELECT {key}, unnest({words}) AS word FROM {table})
-    FROM words JOIN (SELECT word, {crc32_sql("word")} % 10000 AS bucket FROM words GROUP BY word) USING (word)
+    FROM words JOIN (SELECT word, {_crc32("word")} % 10000 AS bucket FROM words GROUP BY word) USING (word)
     """
 
 
-def crc32_sql(text: str) -> str:
+def _crc32(text: str) -> str:
     """The unsigned CRC-32 of a text that is not empty, bit by bit; DuckDB has no function for it."""
     bits = f"[get_bit(encode({text})::BIT, xor(n, 7)::INT)::BIGINT FOR n IN range(8 * strlen({text}))]"
     step = f"xor(crc >> 1, (xor(crc, b) & 1) * {0xEDB88320})"
