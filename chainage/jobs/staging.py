@@ -87,7 +87,7 @@ def stage_changes(data: SurveyData, warehouse: Warehouse, scope: Scope) -> DataF
     """
     source = _source(data)
     ledger = route_ledger(data, warehouse, "road_inventory", "staging").catch_up(scope)
-    require_period(ledger.summaries(), scope, "road_inventory")
+    require_period(ledger.summaries() if data.has_files("road_inventory") else source, scope, "road_inventory")
     table = staging_table(warehouse)
     staged = table.read_buckets_of(scope) if table.exists() else source.limit(0)
 

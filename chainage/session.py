@@ -30,6 +30,8 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A full refresh generates several hundred classes, and a stream needs them again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Those classes are only shared by sessions, such as a stream's copies of one, that share a class loader.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -134,7 +134,8 @@ class SurveyData:
         a few for each period to see that it is not empty.
         """
         rows = self.table(survey)
-        if self.has_files(survey):
+        is_partitioned = self.has_files(survey) and Folder(self.spark, self._path(survey)).names("*=*")
+        if is_partitioned or self.comes_by_period(survey):
             listed = collect_bounded(self.files(survey).select(*PERIOD).distinct(), MAX_PERIODS, "periods")
             by_path = list(starmap(Period, listed))
             if all(None not in period for period in by_path):

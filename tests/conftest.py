@@ -1,6 +1,7 @@
 """Fixtures: one Spark session, the sample tables, and a damaged copy of them."""
 
 import os
+import sys
 from pathlib import Path
 
 import duckdb
@@ -13,6 +14,13 @@ from chainage.sources.catalog import SurveyData
 from tests.damage import write_damaged_copy
 from tests.helpers import Tables, open_sql
 
+# Tests run thousands of tiny queries. Their time goes into compiling, and into the processes that Hadoop
+# starts to set the permissions of local files.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+    + " -Djdk.lang.Process.launchMechanism=VFORK" * (sys.platform == "linux")
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -22,10 +30,8 @@ def spark(tmp_path_factory) -> SparkSession:
         .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        # Tests run thousands of tiny queries, whose time goes into compiling rather than running.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.leafNodeDefaultParallelism", "3")
