@@ -318,20 +318,35 @@ def _within_reach(meetings: DataFrame, postings: DataFrame, linkable: DataFrame,
     """The ``meetings`` of a pivot and a class, less those that a large class cannot live up to.
 
     No member shares more with the pivot than all members do together. So two large groups of near copies
-    that narrowly miss each other are told apart in time that is linear in their sizes.
+    that narrowly miss each other are told apart in time that is linear in their sizes. One member's set is the
+    ``core`` of its class, and only the few shingles by which other sets exceed that are pooled and looked up.
     """
     large, meeting = meetings.where(f"members >= {_LARGE_CLASS}"), ["left_row", "right_class"]
     if large.isEmpty():
         return meetings
     posted = postings.select("row", *_side("right", "class")).distinct()
-    members = skew_join(posted, large.select("right_class").distinct(), ["right_class"], spread_by=["row"])
-    pooled = members.join(linkable, "row").selectExpr("right_class", "explode(shared) AS common").distinct()
-    sets = linkable.select(*_side("left", "row"), "shared")
-    asked = skew_join(large.select(*meeting).distinct(), sets, ["left_row"], spread_by=["right_class"])
-    asked = asked.selectExpr(*meeting, "explode(shared) AS common")
-    overlaps = skew_join(asked, pooled, ["right_class", "common"], spread_by=["left_row"]).groupBy(*meeting).count()
-    reached = large.join(overlaps, meeting).where(similarity.reached_by("count")).drop("count")
-    return meetings.where(f"members < {_LARGE_CLASS}").unionByName(reached)
+    founders = posted.groupBy("right_class").agg(*named(row="min(row)"))
+    founders = founders.join(large.select("right_class").distinct(), "right_class").join(linkable, "row")
+    cores = store(founders.selectExpr("right_class", "shared AS core"), "cores")
+
+    def beyond_core(rows: DataFrame, row: str) -> DataFrame:
+        with_core = skew_join(rows, cores, ["right_class"], spread_by=[row])
+        sets = linkable.selectExpr(f"row AS {row}", "shared")
+        return (
+            skew_join(with_core, sets, [row], spread_by=["right_class"], sized_by=rows)
+            .selectExpr(*rows.columns, "size(shared) AS n_shared", "array_except(shared, core) AS extras")
+            .selectExpr(*rows.columns, "n_shared - size(extras) AS in_core", "explode_outer(extras) AS extra")
+        )
+
+    pooled = beyond_core(posted, "row").selectExpr("right_class", "extra", "true AS is_pooled").distinct()
+    asked = store(beyond_core(large.select(*meeting).distinct(), "left_row"), "pivot-extras")
+    overlaps = (
+        skew_join(asked, store(pooled, "pooled-extras"), ["right_class", "extra"], "left", spread_by=["left_row"])
+        .groupBy(*meeting)
+        .agg(*named(overlap="max(in_core) + count(is_pooled)"))
+    )
+    reached = large.join(overlaps, meeting).where(similarity.reached_by("overlap")).drop("overlap")
+    return store(meetings.where(f"members < {_LARGE_CLASS}").unionByName(reached), "meetings")
 
 
 def _mixed_lists(postings: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:

@@ -104,6 +104,18 @@ def test_groups_are_joined_by_a_single_link_and_many_small_ones_are_all_found(do
     assert found == brute_force.duplicate_classes(texts, 1)
 
 
+def test_a_pivot_meets_a_large_class_only_if_all_members_together_have_enough_of_it(tables):
+    # Sets of seven link from six common shingles. The class pools 1 to 9, but its core has only 1 to 7.
+    sets = {0: [1, 2, 3, 4, 5, 6, 7], 1: [1, 2, 3, 4, 5, 6, 8], 2: [1, 2, 3, 4, 5, 8, 9]}
+    sets |= {10: [1, 2, 3, 4, 5, 6], 11: [1, 2, 3, 4, 8, 9, 20], 12: [1, 2, 3, 4, 9, 20, 21], 13: [1, 2]}
+    linkable = tables.other("row long, shared array<long>", sets.items())
+    postings = tables.other("row long, class long", [(0, 0), (1, 0), (2, 0), (12, 12)])
+    layout = "left_row long, right_class long, members long, left_size long, right_size long"
+    meetings = tables.other(layout, [*((row, 0, 99, 7, 7) for row in range(10, 14)), (13, 12, 1, 7, 7)])
+    found = join._within_reach(meetings, postings, linkable, Similarity())
+    assert tuples(found, "left_row", "right_class") == [(10, 0), (11, 0), (13, 12)]
+
+
 def test_pages_of_one_template_are_ruled_out_without_pairing_them(documents, stored):
     template = prose(1, 44)
     texts = {page: f"{template} {' '.join(f'own{page}-{word}' for word in range(10))}" for page in range(1000)}
