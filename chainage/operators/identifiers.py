@@ -2,12 +2,15 @@
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from chainage.functions.expressions import constant
-from chainage.session import collect_bounded, materialize
+from chainage.errors import SurveyError
+from chainage.functions.expressions import constant, named
+from chainage.session import materialize
 
-MAX_TASKS = 2_000_000
+# Up to this many different values, approx_top_k() keeps a counter for each, and so is exact.
+MAX_TASKS = 1_000_000
 
 # monotonically_increasing_id() counts a task's rows in its lowest 33 bits.
 _ROW_IN_TASK = f"monotonically_increasing_id() & {2**33 - 1}L"
@@ -19,8 +22,23 @@ def with_object_ids(rows: DataFrame, after: int = 0) -> tuple[DataFrame, int]:
     The rows stay in their partitions, each of which counts on from those before it. They are computed
     once and for all beforehand, so no row changes its id when an executor is lost.
     """
-    counted = materialize(rows.selectExpr("*", "spark_partition_id() AS _task", f"{_ROW_IN_TASK} AS _row"))
-    sizes = dict(collect_bounded(counted.groupBy("_task").count(), MAX_TASKS, "tasks"))
-    lasts = list(accumulate((sizes.get(task, 0) for task in range(max(sizes, default=0) + 1)), initial=after))
-    number = constant(lasts, "array<bigint>")[counted["_task"]] + counted["_row"] + 1
-    return counted.select(number.alias("objectid"), "*").drop("_task", "_row"), lasts[-1]
+    placed, sizes = _placed(rows)
+    lasts = list(accumulate(sizes, initial=after))
+    bounds, task = constant(lasts, "array<bigint>"), placed["_task"]
+    number = bounds[task] + placed["_row"] + 1
+    clash = F.raise_error("two attempts of a task gave different rows, whose ids would clash")
+    checked = F.when(number <= bounds[task + 1], number).otherwise(clash)
+    return placed.select(checked.alias("objectid"), "*").drop("_task", "_row"), lasts[-1]
+
+
+def _placed(rows: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Compute ``rows`` with their ``_task`` and their ``_row`` in it, and count each task's rows on the way."""
+    seen = Observation()
+    measures = named(sizes=f"approx_top_k(_task, {MAX_TASKS}, {MAX_TASKS})", tasks="coalesce(max(_task) + 1, 0)")
+    marked = rows.selectExpr("*", "spark_partition_id() AS _task", f"{_ROW_IN_TASK} AS _row")
+    placed = materialize(marked.observe(seen, *measures))
+    counted = seen.get
+    if counted["tasks"] > MAX_TASKS:
+        raise SurveyError(f"found more than {MAX_TASKS:,} tasks")
+    sizes = dict(counted["sizes"])
+    return placed, [sizes.get(task, 0) for task in range(counted["tasks"])]
