@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from chainage.errors import SurveyError
 from chainage.functions import grades
 from chainage.functions.codes import PAVED, UNPAVED
+from chainage.functions.expressions import named
 from chainage.jobs import exports, marts, staging
 from chainage.jobs.alignment import align_surveys
-from chainage.jobs.arrivals import Arrivals
+from chainage.jobs.arrivals import SURVEYS, Arrivals
 from chainage.jobs.backfill import backfill_marts
 from chainage.jobs.deflection import deflection_table, load_backlog, refresh_deflections
 from chainage.jobs.ingest import ingest_counts
@@ -24,6 +25,7 @@ from chainage.jobs.mart_definitions import GROUPS, MARTS, MartOptions
 from chainage.jobs.reconcile import findings_table, reconcile_deflections
 from chainage.jobs.traffic import TrafficJob
 from chainage.jobs.triggers import delivery_report
+from chainage.keys import PERIOD
 from chainage.plans.condition import LANE_RULES
 from chainage.plans.counts import GROWTH_FACTOR, NOT_IN_AADT
 from chainage.plans.deflection import AT_STATION, IN_INTERVAL, INSTRUMENTS, STANDARD_LOAD
@@ -39,6 +41,7 @@ from chainage.sinks.warehouse import Warehouse
 from chainage.sources.catalog import SurveyData
 from chainage.sources.coefficients import read_damage_factors
 from chainage.sources.database import Database
+from chainage.sources.periods import MAX_PERIODS
 from chainage.streaming.measurements import CountSessions, HourlyTraffic, LatestRoughness
 from chainage.streaming.monitors import DeadLetters, DeliveryLag, JobStatus, MergedRequests
 from chainage.streaming.refresh import MartWorker, RefreshWorker, TrafficWorker
@@ -117,8 +120,30 @@ def _marts(spark: SparkSession, given: Arguments) -> None:
 
 def _arrivals(spark: SparkSession, given: Arguments) -> None:
     """Take in the survey files that came or went since the last run, and refresh the mart rows that they change."""
-    folder = given.folder or given.data.root
-    Arrivals(folder, given.data, given.warehouse, _mart_options(given), given.select).take_in()
+    _arrivals_of(given).take_in()
+
+
+def _withdraw(spark: SparkSession, given: Arguments) -> None:
+    """Let some delivered survey files no longer count, and refresh the mart rows that rested on them."""
+    arrivals = _arrivals_of(given)
+    if given.preview:
+        losses = arrivals.losses(given.survey, given.pattern).groupBy(*PERIOD)
+        totals = named(routes="count(*)", routes_emptied="count_if(rows_left = 0)", rows_lost="sum(rows_lost)")
+        losses.agg(*totals).orderBy(*PERIOD).show(MAX_PERIODS)
+    else:
+        arrivals.withdrawals(given.survey).withdraw(given.pattern, given.reason)
+        arrivals.take_in()
+
+
+def _reinstate(spark: SparkSession, given: Arguments) -> None:
+    """Let withdrawn survey files count again, and refresh the mart rows that they change."""
+    arrivals = _arrivals_of(given)
+    arrivals.withdrawals(given.survey).reinstate(given.pattern)
+    arrivals.take_in()
+
+
+def _arrivals_of(given: Arguments) -> Arrivals:
+    return Arrivals(given.folder or given.data.root, given.data, given.warehouse, _mart_options(given), given.select)
 
 
 def _backfill(spark: SparkSession, given: Arguments) -> None:
@@ -305,8 +330,16 @@ def _parser() -> argparse.ArgumentParser:
     own = command("backfill", _backfill, data, warehouse, selection)
     own.add_argument("--aligned-buckets", type=int, help="keep bucketed copies of the surveys, and join those")
 
-    own = command("arrivals", _arrivals, data, warehouse, selection)
-    own.add_argument("--folder", help="where survey files arrive; default: the folder of source tables")
+    folder, files = (argparse.ArgumentParser(add_help=False) for _ in range(2))
+    folder.add_argument("--folder", help="where survey files arrive; default: the folder of source tables")
+    files.add_argument("survey", choices=SURVEYS)
+    files.add_argument("pattern", help="the last parts of the files' paths, such as 'crew-4/*.parquet'")
+    command("arrivals", _arrivals, data, warehouse, selection, folder)
+    own = command("withdraw", _withdraw, data, warehouse, selection, folder, files)
+    either = own.add_mutually_exclusive_group(required=True)
+    either.add_argument("--reason", help="why the files must not count; it is kept with their names")
+    either.add_argument("--preview", action="store_true", help="only show what each period would lose")
+    command("reinstate", _reinstate, data, warehouse, selection, folder, files)
 
     own = command("traffic", _traffic, data, warehouse, scope, columns)
     own.add_argument("--damage-factors", help="JSON file with the standard axles of each vehicle class")

@@ -16,6 +16,7 @@ from chainage.jobs.ledgers import route_ledger
 from chainage.jobs.mart_definitions import INVENTORY, PAVEMENT, ROUGHNESS, MartOptions, select_marts
 from chainage.jobs.marts import MartRun, RefreshReport, Write, from_staging
 from chainage.jobs.staging import STAGED_COLUMNS, staging_table
+from chainage.jobs.withdrawals import Withdrawals, route_losses
 from chainage.keys import ROUTE, ROUTE_YEAR, Period
 from chainage.operators.scope import Scope
 from chainage.plans.stations import StationScales, merged_scales
@@ -39,8 +40,8 @@ class Arrivals:
     """Keeps staging and the marts of ``warehouse`` equal to a full rebuild from the survey files in ``folder``.
 
     Files arrive in ``<folder>/<survey>.parquet/``, under a name that starts with ``_`` until they are complete.
-    Each counts once, whatever the dates of its rows, and no longer once it is removed. ``register`` holds the
-    road network, the assignments and the provinces. All runs on a warehouse must ``select`` the same marts.
+    Each counts once, whatever the dates of its rows, and no longer once it is removed or withdrawn. ``register``
+    holds the road network, the assignments and the provinces. All runs on a warehouse must ``select`` the same marts.
     """
 
     def __init__(
@@ -61,7 +62,16 @@ class Arrivals:
 
     def ledger(self, survey: str) -> FileLedger:
         """The record of a survey's files that were taken in."""
-        return route_ledger(self._surveys, self.warehouse, survey, "arrivals")
+        withdrawn = [entry.file_id for entry in self.withdrawals(survey).entries()]
+        return route_ledger(self._surveys, self.warehouse, survey, "arrivals", withdrawn)
+
+    def withdrawals(self, survey: str) -> Withdrawals:
+        """The files of a survey that do not count. A change to them takes effect with the next ``take_in``."""
+        return Withdrawals(self._surveys, self.warehouse, survey)
+
+    def losses(self, survey: str, pattern: str) -> DataFrame:
+        """The ``route_losses`` that withdrawing the files of a ``pattern`` would bring. Nothing is changed."""
+        return route_losses(self.ledger(survey), list(self.withdrawals(survey).find(pattern)))
 
     def take_in(self) -> RefreshReport:
         """Refresh what the files that came or went since the last run bear on. Without any, no survey row is read.

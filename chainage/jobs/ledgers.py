@@ -1,5 +1,7 @@
 """What the jobs remember about the files of the surveys."""
 
+from collections.abc import Collection
+
 from chainage.keys import PERIOD, ROUTE
 from chainage.plans.stations import SPAN_SUMMARY
 from chainage.sinks.file_ledger import FileLedger
@@ -15,6 +17,9 @@ def period_ledger(data: SurveyData, warehouse: Warehouse, survey: str) -> FileLe
     return FileLedger(data, survey, table, PERIOD, SPAN_SUMMARY)
 
 
-def route_ledger(data: SurveyData, warehouse: Warehouse, survey: str, purpose: str) -> FileLedger:
+def route_ledger(
+    data: SurveyData, warehouse: Warehouse, survey: str, purpose: str, withdrawn: Collection[int] = ()
+) -> FileLedger:
     """The routes in each file of a survey with their ``ROUTE_SUMMARY``. Each ``purpose`` sees a new file once."""
-    return FileLedger(data, survey, warehouse.route_table(f"ledgers/{survey}_{purpose}", PERIOD), ROUTE, ROUTE_SUMMARY)
+    table = warehouse.route_table(f"ledgers/{survey}_{purpose}", PERIOD)
+    return FileLedger(data, survey, table, ROUTE, ROUTE_SUMMARY, withdrawn)

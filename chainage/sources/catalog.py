@@ -119,11 +119,19 @@ class SurveyData:
         """The rows of some of a table's ``files``, each with its ``file_id``. No other file is scanned."""
         if not file_ids:
             return _with_declared_columns(local_table(self.spark, [], "file_id long"), name, "file_id")
+        return self._rows_by_file(name, one_of("file_id", file_ids))
 
+    def table_without(self, name: str, file_ids: Collection[int]) -> DataFrame:
+        """``table`` without some of its ``files``, which are not scanned."""
+        if not file_ids:
+            return self.table(name)
+        return self._rows_by_file(name, f"NOT {one_of('file_id', file_ids)}").drop("file_id")
+
+    def _rows_by_file(self, name: str, condition: str) -> DataFrame:
         def read(path: str, from_name: Mapping[str, Column]) -> DataFrame:
             reader = self.spark.read if from_name else self.spark.read.schema(SCHEMAS[name])
             rows = reader.parquet(path).withColumns({"file_id": F.expr(_FILE_ID), **from_name})
-            return _with_declared_columns(conform(rows.where(one_of("file_id", file_ids)), name), name, "file_id")
+            return _with_declared_columns(conform(rows.where(condition), name), name, "file_id")
 
         return reduce(_stacked, starmap(read, self._parts(name).items()))
 

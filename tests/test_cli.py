@@ -60,6 +60,17 @@ def test_arrivals_and_a_backfill_on_aligned_surveys_agree(run, warehouse):
     assert set(tuples(change_report(warehouse).read(), "change_kind")) == {("kept",)}
 
 
+def test_a_withdrawal_is_previewed_made_and_undone(run, warehouse, capsys):
+    run("arrivals --select condition_lane_iri")
+    files, before = "roughness roughness.parquet --select condition_lane_iri", tuples(mart_contents(warehouse))
+    run(f"withdraw {files} --preview")
+    assert "routes_emptied" in capsys.readouterr().out and not Path(warehouse.path("withdrawals")).exists()
+    run(f"withdraw {files} --reason uncalibrated")
+    assert before and mart_contents(warehouse).isEmpty()
+    run(f"reinstate {files}")
+    assert tuples(mart_contents(warehouse)) == before
+
+
 def test_a_worker_keeps_its_state_apart_and_reports_on_its_deliveries(run, warehouse, tmp_path):
     run(f"stream traffic_worker --state {tmp_path}/state")
     run(f"deliveries traffic_worker --state {tmp_path}/state --out {tmp_path}/report")
