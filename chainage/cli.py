@@ -25,6 +25,7 @@ from chainage.jobs.mart_definitions import GROUPS, MARTS, MartOptions
 from chainage.jobs.reconcile import findings_table, reconcile_deflections
 from chainage.jobs.traffic import TrafficJob
 from chainage.jobs.triggers import delivery_report
+from chainage.jobs.withdrawals import without_withdrawn
 from chainage.keys import PERIOD
 from chainage.plans.condition import LANE_RULES
 from chainage.plans.counts import GROWTH_FACTOR, NOT_IN_AADT
@@ -190,7 +191,7 @@ def _deflection_reconcile(spark: SparkSession, given: Arguments) -> None:
     """Verify the stored deflections against today's readings and coefficients, and repair what differs."""
     findings = reconcile_deflections(
         {name: deflection_table(given.warehouse, name, dict(given.table).get(name)) for name in INSTRUMENTS},
-        given.data.table_as_found("deflection_readings"),
+        without_withdrawn(given.data, given.warehouse).table_as_found("deflection_readings"),
         given.data.coefficients(),
         findings_table(given.warehouse),
         Tolerances(given.tolerance, given.beam_tolerance),

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainage.jobs.withdrawals import without_withdrawn
 from chainage.keys import ROUTE_YEAR
 from chainage.operators.fingerprints import differing_groups, fingerprints
 from chainage.operators.scope import Routes, Scope
@@ -85,6 +86,7 @@ def refresh_deflections(
     first_id: int = 1,
 ) -> int:
     """``calculate_deflections``, then ``store_deflections``; return the number of rows written."""
+    data = without_withdrawn(data, warehouse)
     results = calculate_deflections(data, instrument, year, routes, standard_load, location, column_names)
     return store_deflections(warehouse, instrument, results, year, routes, semester, table_name, first_id)
 
@@ -123,6 +125,7 @@ def load_backlog(
     all its readings. A unit that has none left is deleted. Other rows stay, with their ids. ``table_names`` may
     name another table for an instrument, and new ids are at least ``first_id``.
     """
+    data = without_withdrawn(data, warehouse)
 
     def catch_up(instrument: str) -> int:
         table = deflection_table(warehouse, instrument, (table_names or {}).get(instrument))

@@ -1,7 +1,6 @@
 """What the jobs remember about the files of the surveys."""
 
-from collections.abc import Collection
-
+from chainage.jobs.withdrawals import without_withdrawn
 from chainage.keys import PERIOD, ROUTE
 from chainage.plans.stations import SPAN_SUMMARY
 from chainage.sinks.file_ledger import FileLedger
@@ -14,12 +13,10 @@ ROUTE_SUMMARY = {"row_count": "count(*)", "last_update": "max(update_date)", **S
 def period_ledger(data: SurveyData, warehouse: Warehouse, survey: str) -> FileLedger:
     """The periods in each file of a survey with their smallest span, which tells the station unit."""
     table = warehouse.table(f"ledgers/{survey}_periods", ["survey_year"], rebalance=True)
-    return FileLedger(data, survey, table, PERIOD, SPAN_SUMMARY)
+    return FileLedger(without_withdrawn(data, warehouse), survey, table, PERIOD, SPAN_SUMMARY)
 
 
-def route_ledger(
-    data: SurveyData, warehouse: Warehouse, survey: str, purpose: str, withdrawn: Collection[int] = ()
-) -> FileLedger:
+def route_ledger(data: SurveyData, warehouse: Warehouse, survey: str, purpose: str) -> FileLedger:
     """The routes in each file of a survey with their ``ROUTE_SUMMARY``. Each ``purpose`` sees a new file once."""
     table = warehouse.route_table(f"ledgers/{survey}_{purpose}", PERIOD)
-    return FileLedger(data, survey, table, ROUTE, ROUTE_SUMMARY, withdrawn)
+    return FileLedger(without_withdrawn(data, warehouse), survey, table, ROUTE, ROUTE_SUMMARY)

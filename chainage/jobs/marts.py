@@ -27,6 +27,7 @@ from chainage.jobs.mart_definitions import (
     select_marts,
 )
 from chainage.jobs.staging import rebuild_staging, stage_changes, staging_table
+from chainage.jobs.withdrawals import without_withdrawn
 from chainage.keys import Period
 from chainage.operators.ranking import latest_semester
 from chainage.operators.scope import EVERYTHING, Routes, Scope
@@ -115,7 +116,7 @@ def refresh_marts(
     """
     marts = select_marts(select)
     scope = Scope(year, semester, routes)
-    require_period(data.table(INVENTORY), scope, INVENTORY)
+    require_period(without_withdrawn(data, warehouse).table(INVENTORY), scope, INVENTORY)
     if through_staging:
         stage_changes(data, warehouse, scope)
         data = from_staging(data, warehouse, scope)
@@ -154,7 +155,7 @@ class MartRun:
         options: MartOptions | None = None,
         scales: stations.StationScales | None = None,
     ):
-        self.data = data
+        self.data = without_withdrawn(data, warehouse)
         self.warehouse = warehouse
         self.options = options or MartOptions()
         self.scales = scales

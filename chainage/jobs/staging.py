@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from chainage.errors import MissingPeriodError
 from chainage.functions.expressions import named
 from chainage.jobs.ledgers import route_ledger
+from chainage.jobs.withdrawals import without_withdrawn
 from chainage.keys import PERIOD, ROUTE, STATIONS_PER_KM
 from chainage.operators.scope import Routes, Scope
 from chainage.session import materialize
@@ -45,6 +46,7 @@ def staging_table(warehouse: Warehouse) -> ParquetTable:
 
 def rebuild_staging(data: SurveyData, warehouse: Warehouse) -> int:
     """Replace whatever is staged with every period of the inventory, unchanged; return the row count."""
+    data = without_withdrawn(data, warehouse)
     source = _source(data)
     periods = data.periods("road_inventory")
     if not periods:
@@ -56,6 +58,7 @@ def rebuild_staging(data: SurveyData, warehouse: Warehouse) -> int:
 
 def stage_period_tables(data: SurveyData, warehouse: Warehouse) -> int:
     """``rebuild_staging`` from the tables named like ``rni_2_2025``, even if a combined inventory is there too."""
+    data = without_withdrawn(data, warehouse)
     return rebuild_staging(data.with_tables(road_inventory=_period_tables(data)), warehouse)
 
 
@@ -85,6 +88,7 @@ def stage_changes(data: SurveyData, warehouse: Warehouse, scope: Scope) -> DataF
     Returns a row per period and route with its ``load_action`` (added, reloaded or kept), its staged
     ``rows_before`` and ``rows_after``, and its new ``high_water`` mark.
     """
+    data = without_withdrawn(data, warehouse)
     source = _source(data)
     ledger = route_ledger(data, warehouse, "road_inventory", "staging").catch_up(scope)
     require_period(ledger.summaries() if data.has_files("road_inventory") else source, scope, "road_inventory")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainage.functions.expressions import timestamp
+from chainage.jobs.withdrawals import without_withdrawn
 from chainage.keys import PERIOD, Period
 from chainage.operators.scope import EVERYTHING, Routes, Scope
 from chainage.plans import traffic
@@ -43,6 +44,7 @@ class TrafficJob:
         self.data = data.with_tables(**{name: data.table_as_found(name, own) for name, own in renamed.items() if own})
         self.rules = rules or TrafficRules(data.coefficients())
         self.column_names = column_names
+        self._sources, self._renamed = data, renamed
 
     def daily(self, year: int | None = None, routes: Routes = None) -> DataFrame:
         """Daily vehicles of each class that the counts carry, with ``cesa`` and ``aadt``."""
@@ -79,11 +81,11 @@ class TrafficJob:
 
         The table does not tell routes apart by case, so all spellings of a route are refreshed together.
         """
-        scope = Scope(year, semester, routes, ignore_case=True)
+        job, scope = self._as_it_counts_for(warehouse), Scope(year, semester, routes, ignore_case=True)
         if scope.names_period:
-            require_period(self.inventory(), scope, "road_inventory")
-            require_period(self.data.table("traffic_counts"), scope, "traffic_counts")
-        return store_traffic(warehouse, self.calculate_scope(scope), scope)
+            require_period(job.inventory(), scope, "road_inventory")
+            require_period(job.data.table("traffic_counts"), scope, "traffic_counts")
+        return store_traffic(warehouse, job.calculate_scope(scope), scope)
 
     def refresh_on_latest_inventory(self, warehouse: Warehouse, year: int | None = None, routes: Routes = None) -> int:
         """Store ``calculate_with_latest_inventory`` in ``count_year_table``; return the number of rows written.
@@ -93,14 +95,14 @@ class TrafficJob:
         that were never stored as a whole, or that rest on another inventory than is now the newest for them.
         Routes are matched exactly.
         """
-        inventory, table = self.inventory(), count_year_table(warehouse)
-        periods = self._inventory_periods()
+        job, table = self._as_it_counts_for(warehouse), count_year_table(warehouse)
+        inventory, periods = job.inventory(), job._inventory_periods()
         scope = Scope(year, routes=routes)
         if year is not None:
             periods = [latest_period(periods, year)]
         elif scope.has_all_routes:
-            scope = Scope(periods=[Period(stale, 1) for stale in self._stale_years(table, periods)])
-        results = traffic.volume_to_latest_capacity(self._daily(scope), inventory, periods, self.rules)
+            scope = Scope(periods=[Period(stale, 1) for stale in job._stale_years(table, periods)])
+        results = traffic.volume_to_latest_capacity(job._daily(scope), inventory, periods, self.rules)
         stamps = {"whole_year": F.lit(scope.has_all_routes), "update_date": F.expr(timestamp(utc_now()))}
         rows = _with_stored_route(results).withColumns(stamps)
         written = table.replace(rows, replace(scope, route_column="counted_linkid"), add_columns=True)
@@ -119,6 +121,10 @@ class TrafficJob:
         require_columns(inventory, traffic.INVENTORY_COLUMNS, "road_inventory")
         return inventory
 
+    def _as_it_counts_for(self, warehouse: Warehouse) -> "TrafficJob":
+        data = without_withdrawn(self._sources, warehouse)
+        return TrafficJob(data, self.rules, self.column_names, *self._renamed.values())
+
     def _inventory_periods(self) -> list[Period]:
         is_renamed = set(PERIOD) & set(self.column_names or ())
         return list_periods(self.inventory()) if is_renamed else self.data.periods("road_inventory")

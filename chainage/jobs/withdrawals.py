@@ -1,11 +1,13 @@
 """Taking delivered survey files back without touching them.
 
 A crew's files may turn out to be wrong or unreadable, and yet have to stay where they are. The warehouse
-therefore notes which files do not count. To ``Arrivals`` such a file is gone, and new once it is reinstated.
+therefore notes which files do not count, and no job that writes to it reads them. To a ledger of files such a
+file is gone, and new once it is reinstated.
 """
 
 import logging
 import re
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -47,9 +49,9 @@ class Withdrawals:
     """
 
     def __init__(self, data: SurveyData, warehouse: Warehouse, survey: str):
-        self.data = data
+        self.data = replace(data, withdrawn={})
         self.survey = survey
-        self._notes = Folder(warehouse.spark, warehouse.path("withdrawals"))
+        self._notes = _notes(warehouse)
 
     def entries(self) -> list[Withdrawal]:
         """All withdrawals, oldest first."""
@@ -89,6 +91,13 @@ class Withdrawals:
         self._notes.write_note(f"{self.survey}.json", [entry._asdict() for entry in entries])
 
 
+def without_withdrawn(data: SurveyData, warehouse: Warehouse) -> SurveyData:
+    """``data`` as it counts for ``warehouse`` at this moment. Tables that are taken from elsewhere stay whole."""
+    surveys = (name.removesuffix(".json") for name in _notes(warehouse).names("*.json"))
+    entries = {survey: Withdrawals(data, warehouse, survey).entries() for survey in surveys}
+    return replace(data, withdrawn={survey: [entry.file_id for entry in own] for survey, own in entries.items()})
+
+
 def route_losses(ledger: FileLedger, file_ids: list[int]) -> DataFrame:
     """What doing without some files would cost each route and period in them: ``rows_lost`` and ``rows_left``.
 
@@ -99,5 +108,9 @@ def route_losses(ledger: FileLedger, file_ids: list[int]) -> DataFrame:
     return ledger.summaries().groupBy(*ROUTE).agg(*rows).where("rows_lost > 0")
 
 
+def _notes(warehouse: Warehouse) -> Folder:
+    return Folder(warehouse.spark, warehouse.path("withdrawals"))
+
+
 def _as_regex(pattern: str) -> str:
     return f"/{'[^/]*'.join(map(re.escape, pattern.lstrip('/').split('*')))}$"

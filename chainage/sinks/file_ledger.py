@@ -5,7 +5,7 @@ summaries of that period's files, and reads only the files that have none yet.
 """
 
 import logging
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -36,25 +36,17 @@ class FileLedger:
     """The aggregates ``measures`` of the table ``source``, per file and ``key``, kept in ``table``.
 
     ``key`` includes the period. A file is known by its path, size and time, so one that was rewritten is both
-    gone and new. All entries of a file are stored in one step, whenever a run stops. The files with
-    the ids ``withdrawn`` are treated as if they were not there.
+    gone and new. All entries of a file are stored in one step, whenever a run stops.
     """
 
     def __init__(
-        self,
-        data: SurveyData,
-        source: str,
-        table: ParquetTable,
-        key: Sequence[str],
-        measures: Mapping[str, str],
-        withdrawn: Collection[int] = (),
+        self, data: SurveyData, source: str, table: ParquetTable, key: Sequence[str], measures: Mapping[str, str]
     ):
         self.data = data
         self.source = source
         self.table = table
         self.key = key
         self.measures = measures
-        self.withdrawn = withdrawn
 
     def catch_up(self, scope: Scope = EVERYTHING) -> "FileLedger":
         """Record all ``changes``."""
@@ -69,7 +61,7 @@ class FileLedger:
         """
         more = self.data.has_files(self.source)
         while more:
-            files = self.data.files(self.source).where(f"({one_of('file_id', self.withdrawn)}) IS NOT TRUE")
+            files = self.data.files(self.source)
             differing = self._differing(files, scope).take(FILES_AT_ONCE)
             new, gone = ([file_id for file_id, is_new in differing if is_new == side] for side in (True, False))
             if differing:
@@ -105,14 +97,14 @@ class FileLedger:
             return self._summarised(self.data.rows_of_files(self.source, []), "file_id")
         return scope.select(self.table.read_buckets_of(scope).where("path IS NULL")).drop("path", "bytes")
 
-    def rows_in(self, scope: Scope) -> DataFrame:
+    def rows_in(self, scope: Scope, as_found: bool = False) -> DataFrame:
         """The source's rows within ``scope``. Only the recorded files that hold any are read, if they can be listed."""
         if self.data.has_files(self.source):
             holders = self.summaries(scope).select("file_id").distinct().take(FILES_AT_ONCE + 1)
             if len(holders) <= FILES_AT_ONCE:
-                rows = self.data.rows_of_files(self.source, [file_id for (file_id,) in holders])
+                rows = self.data.rows_of_files(self.source, [file_id for (file_id,) in holders], as_found)
                 return scope.select(rows.drop("file_id"))
-        return scope.select(self.data.table_without(self.source, self.withdrawn))
+        return scope.select(self.data.table_as_found(self.source) if as_found else self.data.table(self.source))
 
     def _differing(self, files: DataFrame, scope: Scope) -> DataFrame:
         """The ``file_id`` of the files that only one side knows, and whether each ``is_new``."""

@@ -5,8 +5,9 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
 from itertools import starmap
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,11 +40,14 @@ class SurveyData:
     Large tables are best partitioned by ``survey_year`` and ``semester``, so that a run for one
     period reads that period alone. A survey that is not there under its own name may come as one
     table per period instead, like ``rni_2_2025.parquet``, in any case and without period columns.
+
+    ``withdrawn`` holds, for some tables, the ids of ``files`` that are treated as if they were not there.
     """
 
     spark: SparkSession
     root: str
     replacements: Mapping[str, DataFrame] = field(default_factory=dict)
+    withdrawn: Mapping[str, Collection[int]] = field(default_factory=dict)
 
     def with_tables(self, **tables: DataFrame) -> "SurveyData":
         """The same data with some tables taken from elsewhere, such as a database."""
@@ -58,7 +62,7 @@ class SurveyData:
             return self.table_as_found(name)
         if self.comes_by_period(name):
             return _with_declared_columns(self.combined_periods(name), name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return self._counting(self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)), name)
 
     def table_as_found(self, name: str, column_names: Mapping[str, str] | None = None) -> DataFrame:
         """Read a table with just the columns that it has, undeclared ones included.
@@ -69,7 +73,7 @@ class SurveyData:
             return conform(self.replacements[name], name, column_names)
         if self.comes_by_period(name):
             return conform(self.combined_periods(name), name, column_names)
-        return conform(self.spark.read.parquet(self._path(name)), name, column_names)
+        return conform(self._scan(name, self._path(name)), name, column_names)
 
     def combined_periods(self, name: str, required: Sequence[str] = ()) -> DataFrame:
         """All one-period tables of ``name``, stacked. There must be one, and each needs the ``required`` columns."""
@@ -110,30 +114,30 @@ class SurveyData:
         about = named(file_id=_FILE_ID, path="_metadata.file_path", bytes="_metadata.file_size")
         listings = [local_table(self.spark, [], "file_id long, path string, bytes long, survey_year int, semester int")]
         for path, from_name in self._parts(name).items():
-            listed = self.spark.read.format("binaryFile").load(path).withColumns(from_name)
+            listed = self._listing(name, path).withColumns(from_name)
             dated = [column for column in listed.columns if column.lower() in PERIOD]
             listings.append(conform(listed.select(*about, *dated), name))
         return reduce(_stacked, listings).coalesce(self.spark.sparkContext.defaultParallelism)
 
-    def rows_of_files(self, name: str, file_ids: Collection[int]) -> DataFrame:
-        """The rows of some of a table's ``files``, each with its ``file_id``. No other file is scanned."""
-        if not file_ids:
-            return _with_declared_columns(local_table(self.spark, [], "file_id long"), name, "file_id")
-        return self._rows_by_file(name, one_of("file_id", file_ids))
+    def rows_of_files(
+        self, name: str, file_ids: Collection[int], as_found: bool = False, skip_broken: bool = False
+    ) -> DataFrame:
+        """The rows of some of a table's files, withdrawn or not, each with its ``file_id``. No other is scanned.
 
-    def table_without(self, name: str, file_ids: Collection[int]) -> DataFrame:
-        """``table`` without some of its ``files``, which are not scanned."""
-        if not file_ids:
-            return self.table(name)
-        return self._rows_by_file(name, f"NOT {one_of('file_id', file_ids)}").drop("file_id")
+        They have the declared columns, or else those ``as_found``. With ``skip_broken``, a file that cannot be
+        read to its end gives the rows before that point.
+        """
+        if not file_ids and not (as_found and self.has(name)):
+            return _with_declared_columns(local_table(self.spark, [], "file_id long"), name, "file_id")
 
-    def _rows_by_file(self, name: str, condition: str) -> DataFrame:
         def read(path: str, from_name: Mapping[str, Column]) -> DataFrame:
-            reader = self.spark.read if from_name else self.spark.read.schema(SCHEMAS[name])
-            rows = reader.parquet(path).withColumns({"file_id": F.expr(_FILE_ID), **from_name})
-            return _with_declared_columns(conform(rows.where(condition), name), name, "file_id")
+            reader = self._reader(name, path) if from_name or as_found else self.spark.read.schema(SCHEMAS[name])
+            rows = reader.option("ignoreCorruptFiles", skip_broken).parquet(path)
+            identified = rows.withColumns({"file_id": F.expr(_FILE_ID), **from_name})
+            return conform(identified.where(one_of("file_id", file_ids)), name)
 
-        return reduce(_stacked, starmap(read, self._parts(name).items()))
+        found = reduce(_stacked, starmap(read, self._parts(name).items()))
+        return found if as_found else _with_declared_columns(found, name, "file_id")
 
     def periods(self, survey: str) -> list[Period]:
         """The periods in which a survey has rows, oldest first.
@@ -196,7 +200,24 @@ class SurveyData:
         return list(filter(None, map(pattern.fullmatch, Folder(self.spark, self.root).names())))
 
     def _period_part(self, name: str, match: re.Match) -> DataFrame:
-        return conform(self.spark.read.parquet(f"{self.root}/{match[0]}").withColumns(_from_name(match)), name)
+        return conform(self._scan(name, f"{self.root}/{match[0]}").withColumns(_from_name(match)), name)
+
+    def _scan(self, name: str, path: str) -> DataFrame:
+        return self._counting(self._reader(name, path).parquet(path), name)
+
+    def _listing(self, name: str, path: str) -> DataFrame:
+        return self._counting(self.spark.read.format("binaryFile").load(path), name)
+
+    def _counting(self, scan: DataFrame, name: str) -> DataFrame:
+        """A ``scan`` of files without the withdrawn ones."""
+        return scan.where(f"NOT {one_of(_FILE_ID, self.withdrawn[name])}") if self.withdrawn.get(name) else scan
+
+    def _reader(self, name: str, path: str) -> DataFrameReader:
+        """A reader of the columns found at ``path``. Left to itself, Spark might take them from a withdrawn file."""
+        if not self.withdrawn.get(name):
+            return self.spark.read
+        (first,) = self._listing(name, path).selectExpr("min(_metadata.file_path)").first()
+        return self.spark.read.schema(self.spark.read.parquet(_literal_path(first)).schema if first else SCHEMAS[name])
 
     def _parts(self, name: str) -> dict[str, dict[str, Column]]:
         """The paths that make up a table, each with the columns that its name stands for."""
@@ -221,6 +242,11 @@ def _with_declared_columns(rows: DataFrame, name: str, *others: str) -> DataFram
     return rows.withColumns(absent).select(*SCHEMAS[name].names, *others)
 
 
+def _literal_path(uri: str) -> str:
+    """A path from a listing, as a pattern that matches just that file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def _as_glob(pattern: str) -> str:
     """A pattern of capitals, ranges and alternatives as a glob that matches in any case."""
     in_any_case = re.sub("[A-Z]", lambda letter: f"[{letter[0]}{letter[0].lower()}]", pattern)

@@ -25,6 +25,7 @@ from chainage.jobs.marts import MartRun, RefreshReport, Write, from_staging
 from chainage.jobs.staging import rebuild_staging, stage_changes
 from chainage.jobs.traffic import TrafficJob, store_traffic
 from chainage.jobs.triggers import MARTS_BY_KEY
+from chainage.jobs.withdrawals import without_withdrawn
 from chainage.keys import PERIOD, ROUTE, Period, in_periods
 from chainage.operators.ranking import top_per_group
 from chainage.operators.scope import EVERYTHING, Scope
@@ -109,7 +110,7 @@ class RefreshWorker(Worker):
 
     def handle(self, requests: DataFrame) -> DataFrame:
         try:
-            present = CircuitBreaker(self.probe).call(partial(self.prerequisites, requests))
+            present = CircuitBreaker(self.probe).call(partial(self._take_stock, requests))
         except Exception as error:
             return self._failure(error).given_to(requests)
 
@@ -127,6 +128,11 @@ class RefreshWorker(Worker):
         reports = reduce(DataFrame.unionByName, [*served, *refused])
         return materialize(reports) if len(served) > 1 else reports
 
+    def _take_stock(self, requests: DataFrame) -> dict[str, list[Period]]:
+        """The ``prerequisites`` among the files that count now, which may differ from batch to batch."""
+        self.data = without_withdrawn(self.data, self.results)
+        return self.prerequisites(requests)
+
     def _serve(self, requests: DataFrame, periods: Collection[Period], breaker: CircuitBreaker) -> Iterator[DataFrame]:
         """The parts of ``requests`` with their reports. Larger parts go first, in case the breaker opens."""
         waiting = deque([requests])

@@ -1,16 +1,40 @@
 """Survey files that are taken back while they stay in their folder."""
 
+from datetime import datetime
+
+import pyarrow.parquet as pq
 import pytest
 
-from chainage.errors import SurveyError
+from chainage.errors import MissingPeriodError, SurveyError
+from chainage.jobs.alignment import align_surveys
 from chainage.jobs.arrivals import Arrivals
-from chainage.jobs.marts import MartRun
-from chainage.jobs.withdrawals import Withdrawals
+from chainage.jobs.deflection import deflection_table, load_backlog, refresh_deflections
+from chainage.jobs.marts import MartRun, mart_contents, rebuild_marts, refresh_marts
+from chainage.jobs.staging import stage_period_tables
+from chainage.jobs.traffic import TrafficJob, count_year_table, traffic_table
+from chainage.jobs.withdrawals import Withdrawals, without_withdrawn
+from chainage.keys import PERIOD, Period
 from chainage.operators.scope import EVERYTHING
 from chainage.sinks import file_ledger
-from tests.helpers import SurveyFolder, lane, reading, stop, tuples, unreadable
+from chainage.sources.catalog import SurveyData
+from chainage.streaming.refresh import TrafficWorker
+from tests.helpers import (
+    Inbox,
+    SurveyFolder,
+    arrow_table,
+    count_run,
+    delivery,
+    lane,
+    reading,
+    stop,
+    taken,
+    tuples,
+    unreadable,
+)
 from tests.test_arrivals import INVENTORY, ROUGHNESS, taken_in
 
+COUNTS, DEFLECTIONS = "traffic_counts", "deflection_readings"
+
 
 @pytest.fixture
 def folder(spark, tmp_path) -> SurveyFolder:
@@ -86,3 +110,75 @@ def test_a_broken_file_is_never_opened_even_if_the_others_are_too_many_to_name(f
     ledger = arrivals.ledger(INVENTORY).catch_up()
     monkeypatch.setattr(file_ledger, "FILES_AT_ONCE", 1)
     assert tuples(ledger.rows_in(EVERYTHING), "linkid") == [("a",), ("b",)]
+
+
+def with_register(folder: SurveyFolder, register: SurveyData) -> SurveyData:
+    tables = ("coefficients", "count_posts", "road_network", "route_assignments", "provinces")
+    return folder.data.with_tables(**{name: register.table_as_found(name) for name in tables})
+
+
+def test_no_rebuild_or_refresh_of_the_marts_brings_a_withdrawn_file_back(folder, tiny, warehouse):
+    data, mart = with_register(folder, tiny), "condition_lane_iri"
+    folder.add(INVENTORY, "sound", lane(linkid="a"), lane(10, linkid="a"))
+    folder.add(ROUGHNESS, "sound", reading(0, 3, linkid="a"), reading(0, 3, linkid="b"))
+    wrong = [
+        folder.add(INVENTORY, "wrong", lane(linkid="b", update_date=datetime(2025, 8, 1)), lane(semester=1)),
+        folder.add(ROUGHNESS, "wrong", reading(10, 3, linkid="a"), reading(0, 3, to_sta=0.1, linkid="c")),
+    ]
+    for survey in (INVENTORY, ROUGHNESS):
+        Withdrawals(data, warehouse, survey).withdraw("wrong.parquet", "of another province")
+    with unreadable(*wrong):
+        rebuild_marts(data, warehouse, mart)
+        refresh_marts(data, warehouse, mart, 2025, 2, ["a", "b"], through_staging=True)
+        assert tuples(align_surveys(data, warehouse, 2).table(ROUGHNESS), "linkid") == [("a",), ("b",)]
+        with pytest.raises(MissingPeriodError):
+            refresh_marts(data, warehouse, mart, 2025, 1)
+    assert tuples(mart_contents(warehouse), "linkid", "total_length") == [("a", 0.1)]
+
+
+def test_the_columns_of_a_table_are_never_taken_from_a_withdrawn_file(folder, warehouse):
+    # Spoilt on purpose for the test, and the first by name.
+    folder.add(INVENTORY, "survey_year=2024/semester=2/a").write_bytes(b"not Parquet")
+    folder.add(INVENTORY, "survey_year=2025/semester=2/b+c 50% [é]{x}", lane())
+    withdrawals = Withdrawals(folder.data, warehouse, INVENTORY)
+    withdrawals.withdraw("a.parquet", "unreadable")
+    data = without_withdrawn(folder.data, warehouse)
+    assert tuples(data.table_as_found(INVENTORY), *PERIOD, "lane_code") == [(2025, 2, "L1")]
+    assert data.periods(INVENTORY) == [Period(2025, 2)]
+    withdrawals.withdraw("b*", "the last one")
+    assert without_withdrawn(data, warehouse).table_as_found(INVENTORY).isEmpty()
+
+
+def test_the_table_of_a_whole_period_can_be_withdrawn(folder, warehouse):
+    pq.write_table(arrow_table(INVENTORY, [lane()]).drop_columns(PERIOD), folder.root / "rni_1_2020.parquet")
+    # Spoilt on purpose for the test.
+    (folder.root / "rni_2_2020.parquet").write_bytes(b"not Parquet")
+    Withdrawals(folder.data, warehouse, INVENTORY).withdraw("rni_2_2020.parquet", "unreadable")
+    assert stage_period_tables(folder.data, warehouse) == 1
+
+
+def test_traffic_jobs_and_a_running_worker_heed_a_withdrawal_made_after_their_start(folder, tiny, warehouse, tmp_path):
+    data = with_register(folder, tiny)
+    folder.add(INVENTORY, "all", *(lane(linkid=route, lane_width=7, l_terrain_type="T1") for route in "AB"))
+    for route in "AB":
+        folder.add(COUNTS, route, *count_run(160, linkid=route))
+    job, inbox = TrafficJob(data), Inbox(TrafficWorker(data, warehouse), tmp_path)
+    inbox.deliver([delivery(1, "verified.rtc")])
+    assert tuples(traffic_table(warehouse).read(), "linkid") == [("A",), ("B",)]
+
+    Withdrawals(data, warehouse, COUNTS).withdraw("B.parquet", "counted during road works")
+    inbox.deliver([delivery(2, "verified.rtc")])
+    assert tuples(traffic_table(warehouse).read(), "linkid") == [("A",)]
+    assert job.refresh(warehouse) == job.refresh_on_latest_inventory(warehouse) == 1
+    assert tuples(count_year_table(warehouse).read(), "linkid") == [("A",)]
+
+
+def test_deflection_jobs_heed_a_withdrawal(folder, tiny, warehouse):
+    data = with_register(folder, tiny)
+    for number, name in enumerate(("sound", "wrong")):
+        folder.add(DEFLECTIONS, name, taken(number, "LWD", linkid=name, load_kg=1000.0, lwd_d0=300.0, lwd_d1=100.0))
+    load_backlog(data, warehouse)
+    Withdrawals(data, warehouse, DEFLECTIONS).withdraw("wrong.parquet", "uncalibrated")
+    load_backlog(data, warehouse)
+    assert tuples(deflection_table(warehouse, "LWD").read(), "linkid") == [("sound",)]
+    assert refresh_deflections(data, warehouse, "LWD") == 1
