@@ -17,10 +17,11 @@ from chainage.functions.codes import PAVED, UNPAVED
 from chainage.functions.expressions import named
 from chainage.jobs import exports, marts, staging
 from chainage.jobs.alignment import align_surveys
-from chainage.jobs.arrivals import SURVEYS, Arrivals
+from chainage.jobs.arrivals import Arrivals, DeflectionArrivals, TrafficArrivals
 from chainage.jobs.backfill import backfill_marts
 from chainage.jobs.deflection import deflection_table, load_backlog, refresh_deflections
 from chainage.jobs.ingest import ingest_counts
+from chainage.jobs.intake import Intake
 from chainage.jobs.mart_definitions import GROUPS, MARTS, MartOptions
 from chainage.jobs.reconcile import findings_table, reconcile_deflections
 from chainage.jobs.traffic import TrafficJob
@@ -69,6 +70,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+INTAKES = {"marts": Arrivals, "traffic": TrafficArrivals, "deflections": DeflectionArrivals}
 WORKERS = {worker.name: worker for worker in (MartWorker, TrafficWorker)}
 STREAMS = {
     job.name: job
@@ -120,31 +122,47 @@ def _marts(spark: SparkSession, given: Arguments) -> None:
 
 
 def _arrivals(spark: SparkSession, given: Arguments) -> None:
-    """Take in the survey files that came or went since the last run, and refresh the mart rows that they change."""
-    _arrivals_of(given).take_in()
+    """Take in the survey files that came or went since the last run, and refresh the rows that they change."""
+    for name in given.into:
+        _intake(given, INTAKES[name]).take_in()
 
 
 def _withdraw(spark: SparkSession, given: Arguments) -> None:
-    """Let some delivered survey files no longer count, and refresh the mart rows that rested on them."""
-    arrivals = _arrivals_of(given)
+    """Let some delivered survey files no longer count, and refresh the rows that rested on them."""
+    readers = _readers(given)
     if given.preview:
-        losses = arrivals.losses(given.survey, given.pattern).groupBy(*PERIOD)
+        losses = readers[0].losses(given.survey, given.pattern)
+        period = [name for name in PERIOD if name in losses.columns]
         totals = named(routes="count(*)", routes_emptied="count_if(rows_left = 0)", rows_lost="sum(rows_lost)")
-        losses.agg(*totals).orderBy(*PERIOD).show(MAX_PERIODS)
+        losses.groupBy(*period).agg(*totals).orderBy(*period).show(MAX_PERIODS)
     else:
-        arrivals.withdrawals(given.survey).withdraw(given.pattern, given.reason)
-        arrivals.take_in()
+        readers[0].withdrawals(given.survey).withdraw(given.pattern, given.reason)
+        for intake in readers:
+            intake.take_in()
 
 
 def _reinstate(spark: SparkSession, given: Arguments) -> None:
-    """Let withdrawn survey files count again, and refresh the mart rows that they change."""
-    arrivals = _arrivals_of(given)
-    arrivals.withdrawals(given.survey).reinstate(given.pattern)
-    arrivals.take_in()
+    """Let withdrawn survey files count again, and refresh the rows that they change."""
+    readers = _readers(given)
+    readers[0].withdrawals(given.survey).reinstate(given.pattern)
+    for intake in readers:
+        intake.take_in()
 
 
-def _arrivals_of(given: Arguments) -> Arrivals:
-    return Arrivals(given.folder or given.data.root, given.data, given.warehouse, _mart_options(given), given.select)
+def _readers(given: Arguments) -> list[Intake]:
+    """The intakes of the given survey that the warehouse uses, or else the first that could take it in."""
+    kinds = [kind for kind in INTAKES.values() if given.survey in kind.surveys]
+    in_use = [kind for kind in kinds if kind.has_run_on(given.warehouse)]
+    return [_intake(given, kind) for kind in in_use or kinds[:1]]
+
+
+def _intake(given: Arguments, kind: type[Intake]) -> Intake:
+    places = given.folder or given.data.root, given.data, given.warehouse
+    if kind is TrafficArrivals:
+        return TrafficArrivals(*places, _traffic_rules(given))
+    if kind is DeflectionArrivals:
+        return DeflectionArrivals(*places, dict(given.table), given.first_id)
+    return Arrivals(*places, _mart_options(given), given.select)
 
 
 def _backfill(spark: SparkSession, given: Arguments) -> None:
@@ -156,8 +174,7 @@ def _backfill(spark: SparkSession, given: Arguments) -> None:
 
 def _traffic(spark: SparkSession, given: Arguments) -> None:
     """Recalculate daily traffic, volume and capacity, and replace them in the traffic table."""
-    factors = read_damage_factors(given.damage_factors)
-    rules = TrafficRules(given.data.coefficients(), factors, given.growth_factor, aadt_omits=given.aadt_omits)
+    rules = _traffic_rules(given)
     job = TrafficJob(given.data, rules, dict(given.column), dict(given.count_column), dict(given.post_column))
     if given.latest_inventory:
         job.refresh_on_latest_inventory(given.warehouse, given.year, given.routes)
@@ -260,6 +277,11 @@ def _worker(given: Arguments, **settings) -> RefreshWorker:
     return WORKERS[given.name](given.data, given.warehouse, state=state, **settings)
 
 
+def _traffic_rules(given: Arguments) -> TrafficRules:
+    factors = read_damage_factors(given.damage_factors)
+    return TrafficRules(given.data.coefficients(), factors, given.growth_factor, aadt_omits=given.aadt_omits)
+
+
 def _mart_options(given: Arguments) -> MartOptions:
     surfaces = given.paved_surfaces, given.unpaved_surfaces
     return MartOptions(
@@ -331,21 +353,28 @@ def _parser() -> argparse.ArgumentParser:
     own = command("backfill", _backfill, data, warehouse, selection)
     own.add_argument("--aligned-buckets", type=int, help="keep bucketed copies of the surveys, and join those")
 
-    folder, files = (argparse.ArgumentParser(add_help=False) for _ in range(2))
-    folder.add_argument("--folder", help="where survey files arrive; default: the folder of source tables")
-    files.add_argument("survey", choices=SURVEYS)
+    loading, targets = (argparse.ArgumentParser(add_help=False) for _ in range(2))
+    omitted = f"default: {NOT_IN_AADT}"
+    loading.add_argument("--damage-factors", help="JSON file with the standard axles of each vehicle class")
+    loading.add_argument("--growth-factor", type=float, default=GROWTH_FACTOR)
+    loading.add_argument("--aadt-omits", nargs="*", default=NOT_IN_AADT, metavar="CLASS", help=omitted)
+    _add_pairs(targets, "--table", "another table for an instrument's results", ("INSTRUMENT", "NAME"))
+    targets.add_argument("--first-id", type=int, default=1, help="the lowest objectid to give a deflection")
+
+    intake = argparse.ArgumentParser(add_help=False, parents=[data, warehouse, selection, loading, targets])
+    intake.add_argument("--folder", help="where survey files arrive; default: the folder of source tables")
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument("survey", choices=sorted({survey for kind in INTAKES.values() for survey in kind.surveys}))
     files.add_argument("pattern", help="the last parts of the files' paths, such as 'crew-4/*.parquet'")
-    command("arrivals", _arrivals, data, warehouse, selection, folder)
-    own = command("withdraw", _withdraw, data, warehouse, selection, folder, files)
+    own = command("arrivals", _arrivals, intake)
+    own.add_argument("--into", nargs="+", default=["marts"], choices=INTAKES, help="default: marts")
+    own = command("withdraw", _withdraw, intake, files)
     either = own.add_mutually_exclusive_group(required=True)
     either.add_argument("--reason", help="why the files must not count; it is kept with their names")
     either.add_argument("--preview", action="store_true", help="only show what each period would lose")
-    command("reinstate", _reinstate, data, warehouse, selection, folder, files)
+    command("reinstate", _reinstate, intake, files)
 
-    own = command("traffic", _traffic, data, warehouse, scope, columns)
-    own.add_argument("--damage-factors", help="JSON file with the standard axles of each vehicle class")
-    own.add_argument("--growth-factor", type=float, default=GROWTH_FACTOR)
-    own.add_argument("--aadt-omits", nargs="*", default=NOT_IN_AADT, metavar="CLASS", help=f"default: {NOT_IN_AADT}")
+    own = command("traffic", _traffic, data, warehouse, scope, columns, loading)
     own.add_argument("--latest-inventory", action="store_true", help="use the newest inventory up to each count year")
     _add_pairs(own, "--count-column", "a column that has another name in the counts")
     _add_pairs(own, "--post-column", "a column that has another name in the counting posts")
@@ -357,9 +386,7 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--table", help="default: named after the instrument")
     own.add_argument("--first-id", type=int, default=1, help="the lowest objectid to hand out")
 
-    own = command("deflection-backlog", _deflection_backlog, data, warehouse)
-    _add_pairs(own, "--table", "another table for an instrument's results", ("INSTRUMENT", "NAME"))
-    own.add_argument("--first-id", type=int, default=1, help="the lowest objectid to hand out")
+    command("deflection-backlog", _deflection_backlog, data, warehouse, targets)
 
     own = command("deflection-reconcile", _deflection_reconcile, data, warehouse)
     _add_pairs(own, "--table", "another table for an instrument's results", ("INSTRUMENT", "NAME"))

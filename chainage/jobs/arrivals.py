@@ -1,34 +1,27 @@
-"""Taking in survey files as they arrive, and refreshing just the mart rows that they change.
+"""Taking in survey files as they arrive, and refreshing just the marts, traffic and deflections that they change."""
 
-No message says what is new. A ledger of the files taken in does: the routes that occur in a new file, or
-that occurred in one which is gone, are *pending*. They are noted before the file is, and cleared once all
-marts are written, so the run after a stop finishes what that one began.
-"""
-
-import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chainage.functions.expressions import one_of
-from chainage.jobs.ledgers import route_ledger
+from chainage.jobs.deflection import load_backlog, scope_of_units
+from chainage.jobs.intake import Intake
 from chainage.jobs.mart_definitions import INVENTORY, PAVEMENT, ROUGHNESS, MartOptions, select_marts
 from chainage.jobs.marts import MartRun, RefreshReport, Write, from_staging
 from chainage.jobs.staging import STAGED_COLUMNS, staging_table
-from chainage.jobs.withdrawals import Withdrawals, route_losses
+from chainage.jobs.traffic import TrafficJob, store_traffic
 from chainage.keys import ROUTE, ROUTE_YEAR, Period
 from chainage.operators.scope import Scope
 from chainage.plans.stations import StationScales, merged_scales
-from chainage.session import materialize
+from chainage.plans.traffic import TrafficRules
+from chainage.session import collect_bounded, materialize
 from chainage.sinks.file_ledger import FileLedger
 from chainage.sinks.warehouse import Warehouse
 from chainage.sources.catalog import SurveyData
-from chainage.sources.folder import Folder
-from chainage.sources.periods import list_periods
-
-log = logging.getLogger(__name__)
+from chainage.sources.periods import MAX_PERIODS, list_periods
 
+COUNTS, DEFLECTIONS = "traffic_counts", "deflection_readings"
 SURVEYS = (INVENTORY, ROUGHNESS, PAVEMENT)
 
 # The station scale on which each period's roughness marts rest, and what stands there while they are rewritten.
@@ -36,14 +29,17 @@ _APPLIED_SCALES = "_arrival_scales.json"
 _UNSETTLED = 0
 
 
-class Arrivals:
-    """Keeps staging and the marts of ``warehouse`` equal to a full rebuild from the survey files in ``folder``.
+class Arrivals(Intake[RefreshReport]):
+    """The intake for staging and the marts. All runs on a warehouse must ``select`` the same marts.
 
-    Files arrive in ``<folder>/<survey>.parquet/``, under a name that starts with ``_`` until they are complete.
-    Each counts once, whatever the dates of its rows, and no longer once it is removed or withdrawn. ``register``
-    holds the road network, the assignments and the provinces. All runs on a warehouse must ``select`` the same marts.
+    A mart row is rewritten, or deleted if it has no result any more, when its route and period occur in a new or
+    lost file of a survey that the mart reads; in a yearly mart, either semester counts. If a file changes the
+    station unit of a period, so are all roughness rows of that period. Other rows keep their ids and dates.
     """
 
+    surveys = SURVEYS
+    purpose, pending_table, idle_report = "arrivals", "pending_routes", RefreshReport
+
     def __init__(
         self,
         folder: str,
@@ -52,54 +48,14 @@ class Arrivals:
         options: MartOptions | None = None,
         select: str | Iterable[str] = "all",
     ):
+        super().__init__(folder, register, warehouse)
         self.marts = select_marts(select)
-        self.register = register
-        self.warehouse = warehouse
         self.options = options
-        self._surveys = SurveyData(warehouse.spark, folder)
-        self._pending = warehouse.table("pending_routes", ["survey_number"], rebalance=True)
-        self._notes = Folder(warehouse.spark, warehouse.root)
-
-    def ledger(self, survey: str) -> FileLedger:
-        """The record of a survey's files that were taken in."""
-        return route_ledger(self._surveys, self.warehouse, survey, "arrivals")
-
-    def withdrawals(self, survey: str) -> Withdrawals:
-        """The files of a survey that do not count. A change to them takes effect with the next ``take_in``."""
-        return Withdrawals(self._surveys, self.warehouse, survey)
-
-    def losses(self, survey: str, pattern: str) -> DataFrame:
-        """The ``route_losses`` that withdrawing the files of a ``pattern`` would bring. Nothing is changed."""
-        return route_losses(self.ledger(survey), list(self.withdrawals(survey).find(pattern)))
-
-    def take_in(self) -> RefreshReport:
-        """Refresh what the files that came or went since the last run bear on. Without any, no survey row is read.
-
-        A mart row is rewritten, or deleted if it has no result any more, when its route and period occur in such
-        a file of a survey that the mart reads; in a yearly mart, either semester counts. If a file changes the
-        station unit of a period, so are all roughness rows of that period. Other rows keep their ids and dates.
-        """
-        self._note_changes()
-        if not self._pending.exists() or self._pending.read().isEmpty():
-            log.info("no survey file has changed any route")
-            return RefreshReport()
-        report = self._refresh(materialize(self._pending.read().distinct()))
-        self._pending.clear()
-        return report
-
-    def _note_changes(self) -> None:
-        for number, survey in enumerate(SURVEYS):
-            ledger = self.ledger(survey)
-            # A survey's folder may not be there yet. One that has vanished is an error, not a withdrawal.
-            if ledger.table.exists() or self._surveys.has(survey):
-                for changes in ledger.changes():
-                    self._pending.append(ledger.keys_in(changes).withColumn("survey_number", F.lit(number)))
-                    ledger.record(changes)
 
     def _refresh(self, pending: DataFrame) -> RefreshReport:
         periods = list_periods(pending)
         scales = merged_scales(self.ledger(ROUGHNESS).summaries(Scope(periods=periods)))
-        applied = {Period(*period): scale for *period, scale in self._notes.read_note(_APPLIED_SCALES) or []}
+        applied = self._applied_scales()
         rescaled = [period for period in periods if scales.get(period) != applied.get(period)]
         self._note_scales(applied | dict.fromkeys(rescaled, _UNSETTLED))
 
@@ -107,7 +63,8 @@ class Arrivals:
         lanes = self.ledger(INVENTORY).rows_in(restaged).select(*STAGED_COLUMNS)
         staging_table(self.warehouse).replace(lanes, restaged)
 
-        years = self._with_other_semesters(periods)
+        # A yearly mart holds the latest semester that has a result, so it must look at them all.
+        years = _periods_of_same_years(pending, self.ledger(INVENTORY))
         scopes = {
             INVENTORY: Scope(routes=_routes(pending, INVENTORY, ROUTE_YEAR), periods=years),
             PAVEMENT: Scope(routes=_routes(pending, PAVEMENT, ROUTE_YEAR), periods=years),
@@ -121,15 +78,81 @@ class Arrivals:
         self._note_scales(applied | {period: scales.get(period) for period in rescaled})
         return report
 
-    def _with_other_semesters(self, periods: list[Period]) -> set[Period]:
-        """A yearly mart holds the latest semester that has a result, so it must look at them all."""
-        same_years = one_of("survey_year", sorted({period.year for period in periods}))
-        return {*periods, *list_periods(self.ledger(INVENTORY).summaries().where(same_years))}
+    def _note_strays(self, survey: str, keys: DataFrame) -> None:
+        if survey == ROUGHNESS:
+            # A job that read these files may have taken the station unit from them.
+            self._note_scales(self._applied_scales() | dict.fromkeys(list_periods(keys), _UNSETTLED))
+        super()._note_strays(survey, keys)
+
+    def _applied_scales(self) -> StationScales:
+        return {Period(*period): scale for *period, scale in self._notes.read_note(_APPLIED_SCALES) or []}
 
     def _note_scales(self, scales: StationScales) -> None:
         self._notes.write_note(_APPLIED_SCALES, [[*period, scales[period]] for period in sorted(scales)])
 
 
+class TrafficArrivals(Intake[int]):
+    """The intake for the traffic table. A run reports the number of rows that it wrote.
+
+    A route's year is recalculated, in all its spellings, when it occurs in a new or lost file of the counts or the
+    inventory. So a count may come in several uploads, and before or after its inventory. It has a row as soon as,
+    and as long as, both are there. ``rules`` default to the coefficients in the ``register``.
+    """
+
+    surveys = (INVENTORY, COUNTS)
+    purpose, pending_table, idle_report = "traffic", "pending_traffic_routes", int
+
+    def __init__(self, folder: str, register: SurveyData, warehouse: Warehouse, rules: TrafficRules | None = None):
+        super().__init__(folder, register, warehouse)
+        self.rules = rules
+
+    def _refresh(self, pending: DataFrame) -> int:
+        periods = _periods_of_same_years(pending, self.ledger(INVENTORY))
+        scope = Scope(routes=pending.select(*ROUTE_YEAR), periods=periods, ignore_case=True)
+        counts = self.ledger(COUNTS)
+        # Most routes are never counted, and their inventory files need not be read again.
+        counted = Scope(routes=materialize(counts.summaries(scope).select(*ROUTE_YEAR).distinct()), periods=periods)
+        data = self.register.with_tables(
+            road_inventory=self.ledger(INVENTORY).rows_in(counted), traffic_counts=counts.rows_in(scope, as_found=True)
+        )
+        return store_traffic(self.warehouse, TrafficJob(data, self.rules).calculate(), scope)
+
+
+class DeflectionArrivals(Intake[dict[str, int]]):
+    """The intake for the deflection tables. A run reports the rows written per instrument, or nothing if it is idle.
+
+    The files tell which routes may have changed, and ``load_backlog`` tells by their content which did. So a file
+    that is merely delivered again, split or merged with others costs no stored row its id.
+    """
+
+    surveys = (DEFLECTIONS,)
+    purpose, pending_table, idle_report = "deflections", "pending_deflection_routes", dict
+
+    def __init__(
+        self,
+        folder: str,
+        register: SurveyData,
+        warehouse: Warehouse,
+        table_names: Mapping[str, str] | None = None,
+        first_id: int = 1,
+    ):
+        super().__init__(folder, register, warehouse)
+        self.table_names = table_names
+        self.first_id = first_id
+
+    def _refresh(self, pending: DataFrame) -> dict[str, int]:
+        units = scope_of_units(pending)
+        data = self.register.with_tables(deflection_readings=self.ledger(DEFLECTIONS).rows_in(units, as_found=True))
+        return load_backlog(data, self.warehouse, self.table_names, self.first_id, within=units)
+
+
+def _periods_of_same_years(pending: DataFrame, inventory: FileLedger) -> set[Period]:
+    """The ``pending`` periods, and all that the ``inventory`` has in the years of pending rows."""
+    years = collect_bounded(pending.select("survey_year").distinct(), MAX_PERIODS, "years")
+    surveyed = inventory.summaries().where(one_of("survey_year", [year for (year,) in years]))
+    return {*list_periods(pending.where("semester IS NOT NULL").unionByName(surveyed, allowMissingColumns=True))}
+
+
 def _routes(pending: DataFrame, survey: str, key: list[str]) -> DataFrame:
     """The pending keys of the marts of a ``survey``, all of which read the inventory too."""
     return pending.where(one_of("survey_number", map(SURVEYS.index, (INVENTORY, survey)))).select(*key)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chainage.jobs.withdrawals import without_withdrawn
 from chainage.keys import ROUTE_YEAR
 from chainage.operators.fingerprints import differing_groups, fingerprints
-from chainage.operators.scope import Routes, Scope
+from chainage.operators.scope import EVERYTHING, Routes, Scope
 from chainage.plans.deflection import (
     AT_STATION,
     INSTRUMENTS,
@@ -116,22 +116,28 @@ def store_deflections(
 
 
 def load_backlog(
-    data: SurveyData, warehouse: Warehouse, table_names: Mapping[str, str] | None = None, first_id: int = 1
+    data: SurveyData,
+    warehouse: Warehouse,
+    table_names: Mapping[str, str] | None = None,
+    first_id: int = 1,
+    within: Scope = EVERYTHING,
 ) -> dict[str, int]:
     """Bring the tables of all instruments up to date; return the number of rows written for each.
 
     A *unit* is a year and route, and the readings without a route are one more. Only the units in which a reading
     was added, corrected or withdrawn since the last such run are recomputed, whatever the dates say, and each from
     all its readings. A unit that has none left is deleted. Other rows stay, with their ids. ``table_names`` may
-    name another table for an instrument, and new ids are at least ``first_id``.
+    name another table for an instrument, and new ids are at least ``first_id``. Units that are not ``within`` the
+    scope are neither compared nor changed.
     """
     data = without_withdrawn(data, warehouse)
 
     def catch_up(instrument: str) -> int:
         table = deflection_table(warehouse, instrument, (table_names or {}).get(instrument))
         readings, ledger = data.table_as_found("deflection_readings"), _ledger(table)
-        current = reading_fingerprints(readings, instrument)
-        processed = ledger.read() if ledger.exists() and table.exists() else current.limit(0)
+        current = reading_fingerprints(within.select(readings), instrument)
+        has_history = ledger.exists() and table.exists()
+        processed = within.select(ledger.read()) if has_history else current.limit(0)
         backlog = materialize(differing_groups(processed, current, ROUTE_YEAR))
         if table.exists() and backlog.isEmpty():
             return 0

@@ -1,13 +1,14 @@
 """What the jobs remember about the files of the surveys."""
 
 from chainage.jobs.withdrawals import without_withdrawn
-from chainage.keys import PERIOD, ROUTE
+from chainage.keys import PERIOD
 from chainage.plans.stations import SPAN_SUMMARY
 from chainage.sinks.file_ledger import FileLedger
 from chainage.sinks.warehouse import Warehouse
 from chainage.sources.catalog import SurveyData
+from chainage.sources.schemas import SCHEMAS
 
-ROUTE_SUMMARY = {"row_count": "count(*)", "last_update": "max(update_date)", **SPAN_SUMMARY}
+ROUTE_SUMMARY = {"row_count": "count(*)", "last_update": "max(update_date)"}
 
 
 def period_ledger(data: SurveyData, warehouse: Warehouse, survey: str) -> FileLedger:
@@ -17,6 +18,10 @@ def period_ledger(data: SurveyData, warehouse: Warehouse, survey: str) -> FileLe
 
 
 def route_ledger(data: SurveyData, warehouse: Warehouse, survey: str, purpose: str) -> FileLedger:
-    """The routes in each file of a survey with their ``ROUTE_SUMMARY``. Each ``purpose`` sees a new file once."""
-    table = warehouse.route_table(f"ledgers/{survey}_{purpose}", PERIOD)
-    return FileLedger(without_withdrawn(data, warehouse), survey, table, ROUTE, ROUTE_SUMMARY)
+    """The routes in each file of a survey with their ``ROUTE_SUMMARY``. Each ``purpose`` sees a new file once.
+
+    Counts and deflections are listed by year; the surveys of a semester by period, with their smallest span too.
+    """
+    period, spans = (PERIOD, SPAN_SUMMARY) if "semester" in SCHEMAS[survey].names else (["survey_year"], {})
+    table = warehouse.route_table(f"ledgers/{survey}_{purpose}", period)
+    return FileLedger(without_withdrawn(data, warehouse), survey, table, [*period, "linkid"], ROUTE_SUMMARY | spans)

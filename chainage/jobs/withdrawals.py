@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from chainage.errors import SurveyError
 from chainage.functions.expressions import named, one_of, sum_where
-from chainage.keys import ROUTE
 from chainage.session import collect_bounded, utc_now
 from chainage.sinks.file_ledger import FileLedger
 from chainage.sinks.warehouse import Warehouse
@@ -105,7 +104,7 @@ def route_losses(ledger: FileLedger, file_ids: list[int]) -> DataFrame:
     """
     is_lost = one_of("file_id", file_ids)
     rows = named(rows_lost=sum_where("row_count", is_lost), rows_left=sum_where("row_count", f"NOT {is_lost}"))
-    return ledger.summaries().groupBy(*ROUTE).agg(*rows).where("rows_lost > 0")
+    return ledger.summaries().groupBy(*ledger.key).agg(*rows).where("rows_lost > 0")
 
 
 def _notes(warehouse: Warehouse) -> Folder:

@@ -35,7 +35,7 @@ class FileChanges(NamedTuple):
 class FileLedger:
     """The aggregates ``measures`` of the table ``source``, per file and ``key``, kept in ``table``.
 
-    ``key`` includes the period. A file is known by its path, size and time, so one that was rewritten is both
+    ``key`` includes the year. A file is known by its path, size and time, so one that was rewritten is both
     gone and new. All entries of a file are stored in one step, whenever a run stops.
     """
 
@@ -86,6 +86,12 @@ class FileLedger:
         """The ``file_id``, ``path`` and ``bytes`` of each recorded file."""
         return self.table.read().where(_IS_FILE_ENTRY).select("file_id", "path", "bytes")
 
+    def unrecorded(self, file_ids: set[int]) -> set[int]:
+        """Those of some files that the ledger does not know."""
+        if not file_ids or not self.table.exists():
+            return file_ids
+        return file_ids - {row.file_id for row in self.files().where(one_of("file_id", file_ids)).take(len(file_ids))}
+
     def summaries(self, scope: Scope = EVERYTHING) -> DataFrame:
         """The key and the measures of each recorded file, within ``scope``.
 

@@ -11,6 +11,7 @@ from chainage.jobs.deflection import deflection_table
 from chainage.jobs.mart_definitions import MARTS
 from chainage.jobs.marts import mart_contents
 from chainage.jobs.reconcile import findings_table
+from chainage.jobs.traffic import traffic_table
 from chainage.streaming.monitors import DeadLetters
 from tests.helpers import tuples
 
@@ -71,6 +72,15 @@ def test_a_withdrawal_is_previewed_made_and_undone(run, warehouse, capsys):
     assert tuples(mart_contents(warehouse)) == before
 
 
+def test_a_withdrawal_reaches_just_the_results_that_are_kept_by_arrivals(run, warehouse, capsys):
+    run("arrivals --into traffic deflections --table BB beam --first-id 7000")
+    assert tuples(deflection_table(warehouse, "BB", "beam").read(), "min(objectid)") == [(7000,)]
+    run("withdraw traffic_counts traffic_counts.parquet --preview")
+    assert "routes_emptied" in capsys.readouterr().out and not traffic_table(warehouse).read().isEmpty()
+    run("withdraw road_inventory road_inventory.parquet --reason outdated")
+    assert traffic_table(warehouse).read().isEmpty() and not Path(warehouse.path("staging")).exists()
+
+
 def test_a_worker_keeps_its_state_apart_and_reports_on_its_deliveries(run, warehouse, tmp_path):
     run(f"stream traffic_worker --state {tmp_path}/state")
     run(f"deliveries traffic_worker --state {tmp_path}/state --out {tmp_path}/report")
