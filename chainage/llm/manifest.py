@@ -49,7 +49,7 @@ class TreeLayout:
 
 
 class Manifest(NamedTuple):
-    """The ``root`` to publish, and ``entries`` with ``doc_id``, ``leaf``, ``subroot``, ``root`` and ``witness``."""
+    """The ``root`` to publish, and ``entries``: ``doc_id``, ``leaf``, ``subroot``, ``root``, ``witness``, ``group``."""
 
     root: str | None
     entries: DataFrame
@@ -72,18 +72,34 @@ def build_manifest(docs: DataFrame, layout: TreeLayout = TreeLayout()) -> Manife
     first. Rows that share an id are ordered by their leaves, and repeated rows each get a leaf and an entry.
     No rows give no entries and no root. Columns other than those of the ``layout`` are ignored.
     """
-    supply_package(docs.sparkSession)
-    tree = f"binary(coalesce(concat('+', string({quoted(layout.grouped_by)})), ''))"
-    leaves = store(docs.select(*named(tree=tree, doc_id="bigint(doc_id)", digest=layout.leaf)), "leaves")
-    tiers, subroots = _grown(with_positions(leaves, ["doc_id", "digest"], ["tree"]), layout.block_levels)
-    groups = subroots.selectExpr("binary('') AS tree", "tree AS subtree", "digest")
-    top_tiers, roots = _grown(with_positions(groups, ["subtree"], ["tree"]), layout.block_levels)
+    return _Forest(_leaves(docs, layout), layout.block_levels).manifest()
 
-    root = roots.selectExpr("max(digest)").first()[0]
-    crown = _handed_down(top_tiers, roots.selectExpr("tree", "position", f"CAST(array() AS {WITNESS}) AS witness"))
-    from_subroots = crown.selectExpr("subtree AS tree", "0L AS position", "witness", "digest AS subroot")
-    entries = _handed_down(tiers, from_subroots).withColumn("root", F.lit(root).cast("string"))
-    return Manifest(root, entries.selectExpr("doc_id", "digest AS leaf", "subroot", "root", "witness"))
+
+def amend_manifest(
+    manifest: Manifest,
+    added: DataFrame | None = None,
+    removed: DataFrame | None = None,
+    layout: TreeLayout = TreeLayout(),
+) -> Manifest:
+    """The manifest of a corpus without all rows whose ``doc_id`` is in ``removed``, and with the ``added`` ones.
+
+    It equals what ``build_manifest`` gives for that corpus, but only the added texts are read: the other leaves
+    come from the entries. To correct a row, remove its id and add it again. An id that is added without being removed
+    gets one more leaf, a null id is removed like any other, and an unknown or repeated one changes nothing further.
+
+    The entries must first prove that their leaves, all of them and no other, give the ``manifest``'s root. Otherwise
+    a ``ValueError`` is raised, so that a new root never vouches for a forged leaf or hides a lost one.
+    """
+    leaves = manifest.entries.select(*named(tree=_tree("group"), doc_id="doc_id", digest="leaf"))
+    if _Forest(leaves, layout.block_levels).root != manifest.root:
+        raise ValueError(f"the entries are not those of the root {manifest.root}")
+    if removed is not None:
+        ids = store(removed.selectExpr("array(bigint(doc_id)) AS id").distinct(), "removed")
+        keyed = leaves.withColumn("id", F.array("doc_id"))
+        leaves = skew_join(keyed, ids, ["id"], "left_anti", spread_by=["digest"]).select(*leaves.columns)
+    if added is not None:
+        leaves = leaves.union(_leaves(added, layout))
+    return _Forest(leaves, layout.block_levels).manifest()
 
 
 def verify_documents(docs: DataFrame, manifest: Manifest, layout: TreeLayout = TreeLayout()) -> Verification:
@@ -121,6 +137,37 @@ def witness_digest(witness: str) -> str:
     return f"sha2(array_join(transform({witness}, step -> coalesce(step.left, step.right)), ''), 256)"
 
 
+class _Forest:
+    """The trees over some ``leaves``, and the one over their subroots, grown as far as the ``root``."""
+
+    def __init__(self, leaves: DataFrame, block_levels: int):
+        supply_package(leaves.sparkSession)
+        ordered = with_positions(store(leaves, "leaves"), ["doc_id", "digest"], ["tree"])
+        self._tiers, subroots = _grown(ordered, block_levels)
+        groups = subroots.selectExpr("binary('') AS tree", "tree AS subtree", "digest")
+        self._top_tiers, self._roots = _grown(with_positions(groups, ["subtree"], ["tree"]), block_levels)
+        self.root = self._roots.selectExpr("max(digest)").first()[0]
+
+    def manifest(self) -> Manifest:
+        """Hand the witnesses down from the root to every leaf."""
+        at_root = self._roots.selectExpr("tree", "position", f"CAST(array() AS {WITNESS}) AS witness")
+        crown = _handed_down(self._top_tiers, at_root)
+        from_subroots = crown.selectExpr("subtree AS tree", "0L AS position", "witness", "digest AS subroot")
+        entries = _handed_down(self._tiers, from_subroots).withColumn("root", F.lit(self.root).cast("string"))
+        group = "IF(length(tree) > 0, string(substr(tree, 2)), NULL) AS `group`"
+        columns = "doc_id", "digest AS leaf", "subroot", "root", "witness", group
+        return Manifest(self.root, entries.selectExpr(*columns))
+
+
+def _leaves(docs: DataFrame, layout: TreeLayout) -> DataFrame:
+    return docs.select(*named(tree=_tree(layout.grouped_by), doc_id="bigint(doc_id)", digest=layout.leaf))
+
+
+def _tree(group: str) -> str:
+    """SQL for bytes that are never null and sort as the column ``group`` should."""
+    return f"binary(coalesce(concat('+', string({quoted(group)})), ''))"
+
+
 def _grown(nodes: DataFrame, block_levels: int) -> tuple[list[DataFrame], DataFrame]:
     """The tiers of the trees over the positioned ``nodes``, lowest first, and the root of each tree."""
     largest = nodes.selectExpr("coalesce(max(group_size), 0)").first()[0]

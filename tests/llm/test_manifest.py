@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from chainage.llm.manifest import Manifest, TreeLayout, build_manifest, verify_documents
+from chainage.llm.manifest import Manifest, TreeLayout, amend_manifest, build_manifest, verify_documents
 from chainage.llm.positions import with_positions
 from chainage.llm.runtime import store
 from chainage.llm.witnesses import WitnessedTree
@@ -21,9 +21,10 @@ def steps(tree: WitnessedTree) -> list[list[tuple]]:
 
 
 def assert_equals_brute_force(manifest: Manifest, rows: list[tuple]) -> None:
-    found = [(*entry[:-1], list(map(tuple, entry.witness))) for entry in manifest.entries.collect()]
+    found = [(*entry[:-1], list(map(tuple, entry.witness))) for entry in manifest.entries.drop("group").collect()]
     assert sorted(found, key=repr) == sorted(brute_force.manifest(rows), key=repr)
     assert {entry[3] for entry in found} == {manifest.root}
+    assert set(tuples(manifest.entries, "doc_id", "`group`")) == {(row[0], row[2]) for row in rows}
 
 
 @pytest.mark.parametrize("size", [*range(1, 19), 255, 256, 257])
@@ -75,6 +76,31 @@ def test_altered_lost_added_and_forged_rows_are_told_from_the_rest(tables):
     assert tuples(unlisted) == [(row[0], brute_force.merkle_leaf(*row)) for row in (altered, added)]
 
 
+def test_an_amended_manifest_is_that_of_the_amended_corpus(spark, tables, tmp_path):
+    rows = [(number, prose(number, 9), [None, "", "en", "é"][number % 4], "web", 1) for number in range(0, 90, 3)]
+    doomed = [(None, "no id", "en", "web", 1), (7, "the only one", "fr", "web", 1), *[(8, "twice", "en", "web", 1)] * 2]
+    added = [(8, "corrected", "en", "web", 1), (-1, None, None, None, None), (40, "", "de", "web", 0), rows[2]]
+    layout = TreeLayout(block_levels=3)
+    manifest = build_manifest(tables.other(LAYOUT, rows + doomed), layout)
+    manifest.entries.write.parquet(str(tmp_path / "entries"))
+
+    published = Manifest(manifest.root, spark.read.parquet(str(tmp_path / "entries")))
+    removed = with_clashing_columns(tables.other("doc_id int", [(None,), (7,), (8,), (8,), (1000,)]))
+    amended = amend_manifest(published, with_clashing_columns(tables.other(LAYOUT, added)), removed, layout)
+    assert_equals_brute_force(amended, rows + added)
+
+
+def test_forged_or_incomplete_entries_cannot_be_amended_but_all_rows_can_be_removed(documents):
+    docs = documents({number: prose(number, 5) for number in range(5)})
+    root, entries = manifest = build_manifest(docs)
+    forged = entries.withColumn("leaf", F.expr("IF(doc_id = 2, sha2('other', 256), leaf)"))
+    for wrong in (forged, entries.where("doc_id < 4")):
+        with pytest.raises(ValueError, match=root):
+            amend_manifest(Manifest(root, wrong), documents({9: "new"}))
+    emptied = amend_manifest(manifest, removed=docs)
+    assert emptied.root is None and emptied.entries.isEmpty()
+
+
 def test_a_single_row_is_its_own_root(tables):
     row = (1, "abc", "en", "web", 3)
     manifest = build_manifest(tables.other(LAYOUT, [row]))
