@@ -26,6 +26,17 @@ class Ngrams(NamedTuple):
     codes: np.ndarray
     per_text: np.ndarray
 
+    @classmethod
+    def unpacked(cls, packed: pa.Array, buckets: int) -> "Ngrams":
+        """What was ``packed``, with each bucket standing for all its n-grams."""
+        (data, offsets), kind = flat_bytes(packed), _bucket_type(buckets)
+        return cls(np.arange(buckets), data.view(kind).astype(np.int32), np.diff(offsets) // kind.itemsize)
+
+    def packed(self, buckets: int) -> pa.Array:
+        """For each text, the buckets of its n-grams, in as few whole bytes each as will do."""
+        numbers = (self.crcs % buckets).astype(_bucket_type(buckets))
+        return binary_array(numbers[self.codes], offsets_of(self.per_text))
+
     def bucket_counts(self, buckets: int) -> np.ndarray:
         """How many n-grams fall into each bucket."""
         counts = np.zeros(buckets, np.int64)
@@ -73,3 +84,7 @@ class EncodedWords:
         parts = zip(shorter.crcs[distinct >> 32].tolist(), (distinct & 0xFFFFFFFF).tolist())
         crcs = np.fromiter((crc32(b" " + self._spellings[tail], crc) for crc, tail in parts), np.int64)
         return Ngrams(crcs, pairs.indices.to_numpy(), np.maximum(shorter.per_text - 1, 0))
+
+
+def _bucket_type(buckets: int) -> np.dtype:
+    return np.min_scalar_type(buckets - 1).newbyteorder("<")

@@ -6,22 +6,25 @@ document's *weight* is the sum of the gains of its n-grams. Adding Gumbel noise
 the highest draws without replacement, in proportion to how much likelier the target makes a document.
 
 Logarithms are kept in whole thousandths and the noise is a hash of the id, so neither the order of rows
-nor a repeated task changes the draw. The corpus is read twice, and no text is shuffled.
+nor a repeated task changes the draw. No text is shuffled. Splitting texts is most of the work, so a draw does it
+once, and keeps the bucket numbers in a table until the gains are known: two bytes a feature, by default.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainage.functions.expressions import named
 from chainage.llm.documents import join_decisions
-from chainage.llm.hashed_ngrams import EncodedWords
+from chainage.llm.hashed_ngrams import EncodedWords, Ngrams
 from chainage.llm.positions import with_positions
-from chainage.llm.runtime import map_texts, store
+from chainage.llm.runtime import TEXT, map_texts, scratch_folder, store
 
 # Each bucket has one count at the driver, and one gain in every task.
 MAX_BUCKETS = 1 << 20
@@ -42,6 +45,9 @@ class Features:
         if not 1 <= self.shortest <= self.longest or not 1 <= self.buckets <= MAX_BUCKETS:
             raise ValueError(f"features need runs of a word or more, and 1 to {MAX_BUCKETS:,} buckets")
 
+    def of(self, words: EncodedWords) -> list[Ngrams]:
+        return list(words.ngrams(self.shortest, self.longest))
+
 
 @dataclass(frozen=True)
 class Draw:
@@ -72,8 +78,16 @@ class ImportanceModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, target: DataFrame, features: Features = Features()) -> "ImportanceModel":
-        """Count all texts of both tables. Every bucket starts at one, so an empty table is uniform."""
-        corpus, wanted = (1.0 + bucket_counts(table, features) for table in (docs, target))
+        """Count all texts of both tables."""
+        return cls.from_counts(bucket_counts(docs, features), bucket_counts(target, features), features)
+
+    @classmethod
+    def from_counts(cls, in_corpus: np.ndarray, in_target: np.ndarray, features: Features) -> "ImportanceModel":
+        """From ``bucket_counts``, which may be summed over the parts of a corpus.
+
+        Every bucket starts at one, so an empty table is uniform.
+        """
+        corpus, wanted = 1.0 + in_corpus, 1.0 + in_target
         ratios = (wanted * corpus.sum()) / (corpus * wanted.sum())
         return cls(features, np.array([math.floor(_PER_UNIT * math.log(ratio)) for ratio in ratios], np.int64))
 
@@ -83,22 +97,13 @@ class ImportanceModel:
 
     def _weights(self, texts: pa.Array) -> list[np.ndarray]:
         words = EncodedWords(texts)
-        runs = list(words.ngrams(self.features.shortest, self.features.longest))
+        runs = self.features.of(words)
         return [words.per_text, sum(each.per_text for each in runs), sum(each.sums(self.gains) for each in runs)]
 
 
 def bucket_counts(docs: DataFrame, features: Features = Features()) -> np.ndarray:
     """How many features of all texts of ``docs`` fall into each bucket."""
-
-    def count(texts: pa.Array) -> list[np.ndarray]:
-        runs = EncodedWords(texts).ngrams(features.shortest, features.longest)
-        counts = sum(each.bucket_counts(features.buckets) for each in runs)
-        return [np.flatnonzero(counts), counts[counts > 0]]
-
-    totals = map_texts(docs, count, "bucket long, n long", keep=()).groupBy("bucket").agg(*named(n="sum(n)")).toArrow()
-    counts = np.zeros(features.buckets, np.int64)
-    counts[totals["bucket"].to_numpy()] = totals["n"].to_numpy()
-    return counts
+    return _counted(docs, TEXT, lambda texts: features.of(EncodedWords(texts)), features.buckets)
 
 
 def draw_documents(
@@ -122,10 +127,47 @@ def resample(docs: DataFrame, target: DataFrame, features: Features = Features()
 
 def _drawn(docs: DataFrame, target: DataFrame, features: Features, draw: Draw) -> DataFrame:
     keyed = docs.select("text", *named(doc_id="bigint(doc_id)", row_key=_ROW_KEY))
-    weighed = ImportanceModel.fit(docs, target, features).weigh(keyed, keep=("doc_id", "row_key"))
-    scored = store(weighed.withColumn("score", F.expr(f"weight + {draw.noise}")), "scores")
+    with scratch_folder(docs.sparkSession) as scratch:
+        weighed = _weighed(store(_hashed(keyed, features), "buckets", scratch), target, features)
+        scored = store(weighed.withColumn("score", F.expr(f"weight + {draw.noise}")), "scores")
     is_eligible = F.col("n_words") >= draw.min_words
     ranked = with_positions(scored.where(is_eligible), [F.desc("score"), "doc_id", "row_key"])
     rank = f"IF(position < group_size * {draw.percent:d} div 100, position + 1, NULL) AS rank"
     everything = ranked.unionByName(scored.where(~is_eligible), allowMissingColumns=True)
     return everything.selectExpr("doc_id", "n_features", "weight", "score", rank, "row_key")
+
+
+def _hashed(keyed: DataFrame, features: Features) -> DataFrame:
+    """Each row with its ``n_words`` and the packed ``buckets`` of its features in place of its text."""
+
+    def pack(texts: pa.Array) -> list:
+        words = EncodedWords(texts)
+        packed = (each.packed(features.buckets) for each in features.of(words))
+        return [words.per_text, pc.binary_join_element_wise(*packed, b"")]
+
+    return map_texts(keyed, pack, "n_words long, buckets binary", keyed.drop("text").columns)
+
+
+def _weighed(hashed: DataFrame, target: DataFrame, features: Features) -> DataFrame:
+    """Each row with its ``n_features`` and ``weight`` in place of its ``buckets``."""
+    size = features.buckets
+    in_corpus = _counted(hashed, "buckets", lambda packed: [Ngrams.unpacked(packed, size)], size)
+    gains = ImportanceModel.from_counts(in_corpus, bucket_counts(target, features), features).gains
+
+    def weigh(packed: pa.Array) -> list[np.ndarray]:
+        runs = Ngrams.unpacked(packed, size)
+        return [runs.per_text, runs.sums(gains)]
+
+    return map_texts(hashed, weigh, "n_features long, weight long", hashed.drop("buckets").columns, "buckets")
+
+
+def _counted(rows: DataFrame, source: str, runs_in: Callable[[pa.Array], list[Ngrams]], buckets: int) -> np.ndarray:
+    def count(values: pa.Array) -> list[np.ndarray]:
+        counts = sum(each.bucket_counts(buckets) for each in runs_in(values))
+        return [np.flatnonzero(counts), counts[counts > 0]]
+
+    partial = map_texts(rows, count, "bucket long, n long", keep=(), source=source)
+    totals = partial.groupBy("bucket").agg(*named(n="sum(n)")).toArrow()
+    counts = np.zeros(buckets, np.int64)
+    counts[totals["bucket"].to_numpy()] = totals["n"].to_numpy()
+    return counts

@@ -9,8 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chainage.llm.hashed_ngrams import EncodedWords
-from chainage.llm.importance_resampling import Draw, Features, draw_documents, resample
+from chainage.llm.hashed_ngrams import EncodedWords, Ngrams
+from chainage.llm.importance_resampling import Draw, Features, ImportanceModel, bucket_counts, draw_documents, resample
 from tests.helpers import tuples
 from tests.llm import brute_force
 from tests.llm.helpers import prose, with_clashing_columns
@@ -31,6 +31,25 @@ def test_kernels_hash_what_spelling_out_would(texts, shortest, more):
     assert list(sum(each.bucket_counts(97) for each in runs)) == [counts[bucket] for bucket in range(97)]
 
 
+@settings(deadline=None, max_examples=200)
+@given(TEXTS, st.integers(1, 3), st.sampled_from([1, 256, 257, 65_536, 65_537, 200_000]))
+def test_packing_keeps_every_bucket_at_any_width(texts, length, buckets):
+    expected = [brute_force.feature_buckets(text, length, length, buckets) for text in texts]
+    (runs,) = EncodedWords(pa.array(["all left out", *texts], pa.binary())).ngrams(length, length)
+    found = Ngrams.unpacked(runs.packed(buckets)[1:], buckets)
+    assert list(found.per_text) == list(map(len, expected)) and list(found.codes) == sum(expected, [])
+
+
+def test_a_model_from_the_counts_of_parts_weighs_texts_as_the_draw_does(documents):
+    docs, target = documents({number: prose(number, number) for number in range(40)}), documents({0: prose(30, 200)})
+    features = Features(1, 2, 70_000)
+    halves = sum(bucket_counts(docs.where(f"doc_id % 2 = {half}"), features) for half in (0, 1))
+    model = ImportanceModel.from_counts(halves, bucket_counts(target, features), features)
+    assert np.array_equal(model.gains, ImportanceModel.fit(docs, target, features).gains)
+    columns = "doc_id", "n_features", "weight"
+    assert tuples(model.weigh(docs), *columns) == tuples(draw_documents(docs, target, features), *columns)
+
+
 @pytest.mark.parametrize("features", [Features(), Features(1, 3, 501)], ids=str)
 def test_the_draw_with_odd_rows(documents, features):
     docs = [(number, prose(number, 15 + number % 30)) for number in range(-20, 150)]
