@@ -2,10 +2,12 @@
 
 import re
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime
 from typing import TypeVar
 
@@ -37,6 +39,19 @@ SETTINGS = {
     ),
 }
 
+# A survey row takes about 7 bytes in Parquet and 40 in a shuffle, but several hundred in a sort or an aggregate.
+# Spark's usual sizes would hand one task gigabytes of them.
+SURVEY_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 8 << 20,
+    "spark.sql.files.openCostInBytes": 256 << 10,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
+}
+
+# Per session and setting, the number of blocks that hold it and its value before the first of them.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_before: dict[tuple[SparkSession, str], str | None] = {}
+_settings_lock = threading.Lock()
+
 
 def build_session(name: str = "chainage") -> SparkSession:
     """A session with those ``SETTINGS`` that ``spark-submit`` has left open."""
@@ -46,6 +61,45 @@ def build_session(name: str = "chainage") -> SparkSession:
     return SparkSession.builder.config(map=missing).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: int) -> Iterator[None]:
+    """Hold a setting for a ``with`` block. Blocks that overlap, in any thread, share the value of the first."""
+    held = spark, key
+    with _settings_lock:
+        if not _holders[held]:
+            _before[held] = spark.conf.get(key, None)
+            spark.conf.set(key, value)
+        _holders[held] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            _holders[held] -= 1
+            if not _holders[held]:
+                del _holders[held]
+                if (before := _before.pop(held)) is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, before)
+
+
+@contextmanager
+def bounded_tasks(spark: SparkSession) -> Iterator[None]:
+    """Run the actions of a ``with`` block in tasks of at most ``SURVEY_TASK_BYTES``: more rows make more tasks.
+
+    A session's smaller sizes stay. Spark cannot divide a Parquet row group, so a task reads at least one.
+    """
+    with ExitStack() as held:
+        for key, most in SURVEY_TASK_BYTES.items():
+            held.enter_context(setting(spark, key, min(most, _as_bytes(spark.conf.get(key)))))
+        yield
+
+
+def _as_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) << 10 * " kmgtp".index(unit or " ")
+
+
 def utc_now() -> datetime:
     """The current time as the tables hold it: UTC, without a zone."""
     return datetime.now(UTC).replace(tzinfo=None)

@@ -12,6 +12,7 @@ loses and doubles nothing. One job at a time may use a table through this class.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, Row, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructField, StructType
 from chainage.functions.expressions import named, one_of, quoted
 from chainage.operators.identifiers import with_object_ids
 from chainage.operators.scope import Scope
-from chainage.session import cached, collect_bounded
+from chainage.session import bounded_tasks, cached, collect_bounded
 from chainage.sinks.partitioning import Derived
 from chainage.sources.folder import Folder
 
@@ -206,7 +207,9 @@ class ParquetTable:
         if replacing:
             measures["filled"] = f"collect_set(struct({', '.join(self.partition_by)}))"
         writer = self._writer(rows.observe(seen, *named(measures))).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode=mode, partitionBy=self.partition_by)
+        # A task sorts all the rows that it writes.
+        with bounded_tasks(rows.sparkSession) if self.looked_up else nullcontext():
+            writer.parquet(self.path, mode=mode, partitionBy=self.partition_by)
         written = seen.get
         for partition in set(replacing) - {_folder_name(values) for values in written.get("filled", ())}:
             rows.drop(*self.partition_by).limit(0).write.parquet(f"{self.path}/{partition}", mode="overwrite")
