@@ -184,7 +184,9 @@ class ParquetTable:
                 # Or else every update would leave the partitions in more and smaller files.
                 merged = self._gathered(self._with_derived(merged)).drop(*self._derived)
             seen = Observation()
-            merged.observe(seen, *named(new="count(_new)")).drop("_new").write.parquet(f"{self.path}/{aside}")
+            writer = merged.observe(seen, *named(new="count(_new)")).drop("_new").write
+            # Copying in sorts these rows, and can only divide them among its tasks by row group.
+            writer.option("parquet.block.row.count.limit", ROWS_PER_GROUP).parquet(f"{self.path}/{aside}")
             ready = {"folder": aside, "partitions": touched, "schema": schema.jsonValue()}
             self._folder.write_note(_READY, ready)
             self._copy_in(ready)

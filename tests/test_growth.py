@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from chainage.session import SURVEY_TASK_BYTES, bounded_tasks
+from chainage.sinks import table as storage
 from chainage.sinks.table import ParquetTable
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -31,3 +32,19 @@ def test_bounded_tasks_keep_smaller_sizes_and_leave_the_session_as_it_was(spark)
         assert [int(session.conf.get(key)) for key in SURVEY_TASK_BYTES] == [1 << 20, 256 << 10, 16 << 20]
         raise ZeroDivisionError
     assert [session.conf.get(key, None) for key in SURVEY_TASK_BYTES] == before
+
+
+def test_an_update_is_written_aside_in_row_groups_that_tasks_can_share(spark, tmp_path, monkeypatch):
+    def note_groups(table: ParquetTable, ready: dict) -> None:
+        for file in map(pq.read_metadata, Path(table.path, ready["folder"]).glob("*.parquet")):
+            groups.extend(file.row_group(number).num_rows for number in range(file.num_row_groups))
+        copy_in(table, ready)
+
+    groups, copy_in = [], ParquetTable._copy_in
+    table = ParquetTable(spark, str(tmp_path / "table"), ["part"], looked_up="linkid")
+    rows = spark.range(5_000).selectExpr("0 AS part", "string(id) AS linkid")
+    table.append(rows)
+    monkeypatch.setattr(storage, "ROWS_PER_GROUP", 1_000)
+    monkeypatch.setattr(ParquetTable, "_copy_in", note_groups)
+    assert table.upsert(rows.where("linkid = '7'"), ["linkid"]) == 1
+    assert sum(groups) == table.read().count() == 5_000 and max(groups) == 1_000
