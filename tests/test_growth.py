@@ -4,9 +4,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chainage.session import SURVEY_TASK_BYTES, bounded_tasks
 from chainage.sinks import table as storage
+from chainage.sinks.export import write_exports
 from chainage.sinks.table import ParquetTable
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -48,3 +50,16 @@ def test_an_update_is_written_aside_in_row_groups_that_tasks_can_share(spark, tm
     monkeypatch.setattr(ParquetTable, "_copy_in", note_groups)
     assert table.upsert(rows.where("linkid = '7'"), ["linkid"]) == 1
     assert sum(groups) == table.read().count() == 5_000 and max(groups) == 1_000
+
+
+def test_exports_are_written_side_by_side_so_that_no_task_sorts(spark, tmp_path, monkeypatch):
+    def note_writers(writer: DataFrameWriter, *arguments, **options) -> None:
+        allowed.append(int(spark.conf.get(key)))
+        write(writer, *arguments, **options)
+
+    key, allowed, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_writers)
+    rows = spark.range(100, numPartitions=1).selectExpr("id", "id % 5 AS part")
+    assert write_exports(rows, ["part"], str(tmp_path), lambda value: str(value.part)) == {(n,): 20 for n in range(5)}
+    assert allowed[0] >= 5 and spark.conf.get(key, None) is None
+    assert pq.read_table(tmp_path / "3")["id"].to_pylist() == list(range(3, 100, 5))
