@@ -5,7 +5,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
+from chainage.jobs.marts import refresh_marts
 from chainage.session import SURVEY_TASK_BYTES, bounded_tasks
 from chainage.sinks import table as storage
 from chainage.sinks.export import write_exports
@@ -14,6 +16,19 @@ from chainage.sinks.table import ParquetTable
 SPLIT = "spark.sql.files.maxPartitionBytes"
 
 
+@pytest.fixture
+def computed(monkeypatch) -> list[tuple[str, str]]:
+    """The physical plan of all that is checkpointed, each with the size of a split at that moment."""
+    found, checkpoint = [], DataFrame.checkpoint
+
+    def record(rows: DataFrame) -> DataFrame:
+        found.append((rows._jdf.queryExecution().executedPlan().toString(), rows.sparkSession.conf.get(SPLIT)))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", record)
+    return found
+
+
 def test_a_large_source_is_sorted_by_several_tasks_however_few_the_cores(spark, tmp_path):
     session, source = spark.newSession(), str(tmp_path / "source")
     session.conf.set("spark.sql.files.minPartitionNum", 1)
@@ -63,3 +78,8 @@ def test_exports_are_written_side_by_side_so_that_no_task_sorts(spark, tmp_path,
     assert write_exports(rows, ["part"], str(tmp_path), lambda value: str(value.part)) == {(n,): 20 for n in range(5)}
     assert allowed[0] >= 5 and spark.conf.get(key, None) is None
     assert pq.read_table(tmp_path / "3")["id"].to_pylist() == list(range(3, 100, 5))
+
+
+def test_the_surveys_are_joined_in_bounded_tasks(tiny, warehouse, computed):
+    refresh_marts(tiny, warehouse, "condition_mean_iri")
+    assert [split for plan, split in computed if "SortMergeJoin" in plan] == [str(SURVEY_TASK_BYTES[SPLIT])]
