@@ -89,6 +89,8 @@ class RefreshWorker(Worker):
     # The source tables that it reads, and the ``run_error`` that makes a failure of its requests final.
     reads: Collection[str]
     final_code: str | None
+    # Each batch may be a pass over whole surveys, which takes far longer than a backoff.
+    gather_seconds = 300
 
     def __init__(self, data: SurveyData, warehouse: Warehouse, state: Warehouse | None = None, **retrying):
         super().__init__(state or warehouse, **retrying)

@@ -36,16 +36,19 @@ class RetryQueue:
         deliveries.write.parquet(f"{self.folder.path}/{draft}")
         self.folder.rename(draft, f"waiting-{label}-until-{round(1000 * self.clock()) + backoff_ms}")
 
-    def release_due(self) -> None:
-        """Release the sets whose time has come."""
+    def release_due(self, gather_seconds: float = 0) -> None:
+        """Release the sets whose time has come, unless another is still to come ``gather_seconds`` after the first."""
         with self._renaming:
+            if gather_seconds and self.seconds_to_next(gather_seconds):
+                return
             for found in self._waiting():
                 if int(found["due_ms"]) <= 1000 * self.clock():
                     self.folder.rename(found[0], f"released-{found['label']}")
 
-    def seconds_to_next(self) -> float | None:
-        """How long it is until the next set is due; ``None`` if nothing waits."""
-        return min((max(int(found["due_ms"]) / 1000 - self.clock(), 0) for found in self._waiting()), default=None)
+    def seconds_to_next(self, gather_seconds: float = 0) -> float | None:
+        """How long it is until the next set is due, and all within ``gather_seconds`` of it; ``None`` if none waits."""
+        times = sorted(int(found["due_ms"]) / 1000 for found in self._waiting())
+        return max((max(due - self.clock(), 0) for due in times if due <= times[0] + gather_seconds), default=None)
 
     def _waiting(self) -> list[re.Match]:
         return [_WAITING.fullmatch(name) for name in self.folder.names("waiting-*")]

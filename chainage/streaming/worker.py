@@ -35,6 +35,8 @@ class Worker(StreamJob):
     """
 
     routing_keys: Collection[str] = messages.ROUTING_KEYS
+    # While it catches up, retries that fall due within this time of each other share a batch. None comes early.
+    gather_seconds: float = 0
 
     def __init__(
         self,
@@ -94,8 +96,9 @@ class Worker(StreamJob):
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all waiting deliveries and their retries, until each is done or dead."""
         while True:
-            self.start(stream).awaitTermination()
-            seconds = self._retries.seconds_to_next()
+            self._retries.release_due(self.gather_seconds)
+            super().start(stream).awaitTermination()
+            seconds = self._retries.seconds_to_next(self.gather_seconds)
             if seconds is None:
                 return self.read()
             self.pause(min(seconds, _LOOK_FOR_MESSAGES_SECONDS))

@@ -12,6 +12,8 @@ from chainage.session import SURVEY_TASK_BYTES, bounded_tasks
 from chainage.sinks import table as storage
 from chainage.sinks.export import write_exports
 from chainage.sinks.table import ParquetTable
+from chainage.streaming.refresh import MartWorker, RunReport
+from tests.helpers import Inbox, delivery, tuples
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 
@@ -83,3 +85,17 @@ def test_exports_are_written_side_by_side_so_that_no_task_sorts(spark, tmp_path,
 def test_the_surveys_are_joined_in_bounded_tasks(tiny, warehouse, computed):
     refresh_marts(tiny, warehouse, "condition_mean_iri")
     assert [split for plan, split in computed if "SortMergeJoin" in plan] == [str(SURVEY_TASK_BYTES[SPLIT])]
+
+
+def test_catching_up_serves_the_retries_of_an_outage_in_one_pass(tiny, warehouse, tmp_path):
+    def handle(requests: DataFrame) -> DataFrame:
+        """The outage is made up for the test, and ends after the first batch."""
+        batches.append((now[0], tuples(requests, "delivery_id")))
+        return (RunReport(True, 1) if batches[1:] else RunReport(False, run_error="database")).given_to(requests)
+
+    now, batches = [0.0], []
+    worker = MartWorker(tiny, warehouse, clock=lambda: now[0], pause=lambda _: now.insert(0, now[0] + 2))
+    worker.handle = handle
+    attempts = Inbox(worker, tmp_path).deliver([delivery(n, envelope={"retry_count": n}) for n in range(3)])
+    assert batches == [(0, [(0,), (1,), (2,)]), (8, [(0,), (1,), (2,)])]
+    assert tuples(attempts.where("outcome = 'done'"), "delivery_id", "retry_count") == [(0, 1), (1, 2), (2, 3)]
