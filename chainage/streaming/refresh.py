@@ -299,4 +299,6 @@ def _scope_of(requests: DataFrame, asked: list[Request]) -> Scope:
     if whole == periods:
         return Scope(periods=periods)
     behind = requests.where(requests["routing_key"].isin([request.routing_key for request in asked]))
-    return Scope(routes=messages.route_requests(behind).select(*ROUTE), periods=periods, whole_periods=whole)
+    # Messages repeat their routes, and the length of this table decides how cheaply the scope can be applied.
+    routes = messages.route_requests(behind.where(f"NOT {in_periods(whole)}")).select(*ROUTE).distinct()
+    return Scope(routes=materialize(routes), periods=periods, whole_periods=whole)

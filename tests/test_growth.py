@@ -8,11 +8,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
 from chainage.jobs.marts import refresh_marts
+from chainage.keys import Period
+from chainage.plans import messages
 from chainage.session import SURVEY_TASK_BYTES, bounded_tasks
 from chainage.sinks import table as storage
 from chainage.sinks.export import write_exports
 from chainage.sinks.table import ParquetTable
-from chainage.streaming.refresh import MartWorker, RunReport
+from chainage.streaming.refresh import MartWorker, Request, RunReport, _scope_of
 from tests.helpers import Inbox, delivery, tuples
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -99,3 +101,11 @@ def test_catching_up_serves_the_retries_of_an_outage_in_one_pass(tiny, warehouse
     attempts = Inbox(worker, tmp_path).deliver([delivery(n, envelope={"retry_count": n}) for n in range(3)])
     assert batches == [(0, [(0,), (1,), (2,)]), (8, [(0,), (1,), (2,)])]
     assert tuples(attempts.where("outcome = 'done'"), "delivery_id", "retry_count") == [(0, 1), (1, 2), (2, 3)]
+
+
+def test_a_batch_lists_each_route_once_and_none_of_a_whole_period(tables):
+    listing = (delivery(number, routes=["a", "b"], semester=1 + number % 2) for number in range(20))
+    requests = messages.validate(tables("refresh_messages", *listing, delivery(20, semester=1)))
+    asked = [Request(messages.INVENTORY_VERIFIED, Period(2025, half), half == 1) for half in (1, 2)]
+    scope = _scope_of(requests, asked)
+    assert tuples(scope.routes) == [(2025, 2, "a"), (2025, 2, "b")] and scope.whole_periods == {Period(2025, 1)}
