@@ -11,7 +11,7 @@ from chainage.jobs.mart_definitions import INVENTORY, PAVEMENT, ROUGHNESS, MartO
 from chainage.jobs.marts import MartRun, RefreshReport, Write, from_staging
 from chainage.jobs.staging import STAGED_COLUMNS, staging_table
 from chainage.jobs.traffic import TrafficJob, store_traffic
-from chainage.keys import ROUTE, ROUTE_YEAR, Period
+from chainage.keys import ROUTE, ROUTE_YEAR, Period, in_periods
 from chainage.operators.scope import Scope
 from chainage.plans.stations import StationScales, merged_scales
 from chainage.plans.traffic import TrafficRules
@@ -65,12 +65,13 @@ class Arrivals(Intake[RefreshReport]):
 
         # A yearly mart holds the latest semester that has a result, so it must look at them all.
         years = _periods_of_same_years(pending, self.ledger(INVENTORY))
+        in_part = pending.where(f"{in_periods(rescaled)} IS NOT TRUE")
         scopes = {
             INVENTORY: Scope(routes=_routes(pending, INVENTORY, ROUTE_YEAR), periods=years),
             PAVEMENT: Scope(routes=_routes(pending, PAVEMENT, ROUTE_YEAR), periods=years),
-            ROUGHNESS: Scope(routes=_routes(pending, ROUGHNESS, ROUTE), periods=periods, whole_periods=rescaled),
+            ROUGHNESS: Scope(routes=_routes(in_part, ROUGHNESS, ROUTE), periods=periods, whole_periods=rescaled),
         }
-        measured = {survey: self.ledger(survey).rows_in(scopes[survey]) for survey in (ROUGHNESS, PAVEMENT)}
+        measured = {survey: self.ledger(survey).rows_around(scopes[survey]) for survey in (ROUGHNESS, PAVEMENT)}
         needed = Scope(routes=pending, whole_periods=rescaled)
         data = from_staging(self.register.with_tables(**measured), self.warehouse, needed)
         work = {survey: (scope, Write.REPLACE) for survey, scope in scopes.items()}
@@ -154,5 +155,6 @@ def _periods_of_same_years(pending: DataFrame, inventory: FileLedger) -> set[Per
 
 
 def _routes(pending: DataFrame, survey: str, key: list[str]) -> DataFrame:
-    """The pending keys of the marts of a ``survey``, all of which read the inventory too."""
-    return pending.where(one_of("survey_number", map(SURVEYS.index, (INVENTORY, survey)))).select(*key)
+    """The pending keys of the marts of a ``survey``, all of which read the inventory too. Each is listed once."""
+    own = pending.where(one_of("survey_number", map(SURVEYS.index, (INVENTORY, survey))))
+    return materialize(own.select(*key).distinct())

@@ -105,12 +105,16 @@ class FileLedger:
 
     def rows_in(self, scope: Scope, as_found: bool = False) -> DataFrame:
         """The source's rows within ``scope``. Only the recorded files that hold any are read, if they can be listed."""
+        return scope.select(self.rows_around(scope, as_found))
+
+    def rows_around(self, scope: Scope, as_found: bool = False) -> DataFrame:
+        """All rows of the files that ``rows_in`` reads, for a job that applies ``scope`` by itself."""
         if self.data.has_files(self.source):
             holders = self.summaries(scope).select("file_id").distinct().take(FILES_AT_ONCE + 1)
             if len(holders) <= FILES_AT_ONCE:
                 rows = self.data.rows_of_files(self.source, [file_id for (file_id,) in holders], as_found)
-                return scope.select(rows.drop("file_id"))
-        return scope.select(self.data.table_as_found(self.source) if as_found else self.data.table(self.source))
+                return rows.drop("file_id")
+        return self.data.table_as_found(self.source) if as_found else self.data.table(self.source)
 
     def _differing(self, files: DataFrame, scope: Scope) -> DataFrame:
         """The ``file_id`` of the files that only one side knows, and whether each ``is_new``."""

@@ -1,5 +1,6 @@
 """What keeps a task's memory, and the number of passes over a survey, from growing with the network."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
+from chainage.jobs.arrivals import Arrivals
 from chainage.jobs.marts import refresh_marts
 from chainage.keys import Period
 from chainage.plans import messages
@@ -15,7 +17,7 @@ from chainage.sinks import table as storage
 from chainage.sinks.export import write_exports
 from chainage.sinks.table import ParquetTable
 from chainage.streaming.refresh import MartWorker, Request, RunReport, _scope_of
-from tests.helpers import Inbox, delivery, tuples
+from tests.helpers import Inbox, SurveyFolder, delivery, lane, rating, tuples
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 
@@ -109,3 +111,13 @@ def test_a_batch_lists_each_route_once_and_none_of_a_whole_period(tables):
     asked = [Request(messages.INVENTORY_VERIFIED, Period(2025, half), half == 1) for half in (1, 2)]
     scope = _scope_of(requests, asked)
     assert tuples(scope.routes) == [(2025, 2, "a"), (2025, 2, "b")] and scope.whole_periods == {Period(2025, 1)}
+
+
+def test_an_arrival_matches_each_survey_against_its_routes_once(spark, tiny, warehouse, tmp_path, computed):
+    folder = SurveyFolder(spark, tmp_path / "surveys")
+    folder.add("road_inventory", "lanes", lane())
+    folder.add("pavement_condition", "ratings", rating(0, 5, 80))
+    report = Arrivals(str(folder.root), tiny, warehouse, select="condition_mean_pci").take_in()
+    assert report.marts["condition_mean_pci"].rows == 1
+    (join,) = (plan for plan, _ in computed if re.search(r"FileScan parquet \[[^]]*\bpci#", plan))
+    assert join.count("LeftSemi") == 2
