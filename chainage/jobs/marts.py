@@ -232,7 +232,7 @@ class MartRun:
         return stations.in_decametres_by_route(ratings) if self.options.convert_pci_stations else ratings
 
     def _read(self, survey: str, scope: Scope) -> DataFrame:
-        return scope.select(self.data.table(survey))
+        return scope.narrow(self.data.table(survey))
 
     def _stored_parent(self, mart: Mart, scope: Scope, write: Write) -> DataFrame:
         # A merge rescales the inventory marts for the whole year, which also picks up changes to the register.
@@ -252,6 +252,7 @@ class MartRun:
             try:
                 source = self._stored_parent(mart, scope, write) if mart.is_derived else sources[mart.source]
                 rows = mart.compute(source, self.data, self.options)
+                rows = rows if mart.is_derived else scope.trim(rows)
                 return MartStatus("written", self._store(mart, rows, scope, write))
             except Exception as error:
                 return MartStatus("failed", error=error)

@@ -79,11 +79,29 @@ class Scope:
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows in scope. A table without semesters is judged by year alone."""
+        return self._inside(rows, exactly=True)
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """``select`` that shuffles no row. Beside routes too many to broadcast, a few others pass, each as a whole.
+
+        It suits work that is done route by route, whose far smaller results are then given to ``trim``.
+        """
+        return self._inside(rows, exactly=False)
+
+    def trim(self, results: DataFrame) -> DataFrame:
+        """``results``, a few per period and route, without those of the routes that ``narrow`` let pass in excess."""
+        if not isinstance(self.routes, DataFrame) or self._most_routes <= MAX_BROADCAST_ROUTES:
+            return results
+        keyed, chosen = self._keyed(results)
+        marked = keyed.join(chosen.distinct().withColumn("_is_chosen", F.lit(True)), chosen.columns, "left")
+        return marked.where(f"_is_chosen OR {_among(self.whole_periods, results)}").select(*results.columns)
+
+    def _inside(self, rows: DataFrame, exactly: bool) -> DataFrame:
         inside = rows.where(self._period_test(rows))
         if self.has_all_routes:
             return inside
         whole = _among(self.whole_periods, rows)
-        listed = self._by_route(inside.where(f"NOT {whole}"), selected=True)
+        listed = self._by_route(inside.where(f"NOT {whole}"), selected=True, exactly=exactly)
         return listed.union(inside.where(whole)) if self.whole_periods else listed
 
     def exclude(self, rows: DataFrame) -> DataFrame:
@@ -119,29 +137,38 @@ class Scope:
             tests.append(_among(self.periods, rows))
         return " AND ".join(tests)
 
-    def _by_route(self, rows: DataFrame, selected: bool) -> DataFrame:
+    def _spelled(self, column: str) -> str:
+        return f"upper({column})" if self.ignore_case else column
+
+    def _keyed(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``rows`` with the ``_route`` by which they are matched, and the table of routes as just the key."""
+        theirs, own = self._spelled(self.route_column), self._spelled("linkid")
+        if self.null_is_route:
+            theirs, own = f"array({theirs})", f"array({own})"
+        period = [name for name in PERIOD if name in rows.columns and name in self.routes.columns]
+        return rows.selectExpr("*", f"{theirs} AS _route"), self.routes.selectExpr(*period, f"{own} AS _route")
+
+    def _by_route(self, rows: DataFrame, selected: bool, exactly: bool = True) -> DataFrame:
         """The rows whose route is among ``routes``, or else all the others."""
-        theirs, own = (f"upper({name})" if self.ignore_case else name for name in (self.route_column, "linkid"))
+        theirs = self._spelled(self.route_column)
         if not isinstance(self.routes, DataFrame):
             is_listed = F.expr(theirs).isin([name.upper() if self.ignore_case else name for name in self._listed])
             return rows.where(is_listed if selected else ~is_listed.eqNullSafe(True))
 
-        period = [name for name in PERIOD if name in rows.columns and name in self.routes.columns]
-        key, how = [*period, "_route"], "left_semi" if selected else "left_anti"
         if selected and not self.ignore_case and self._few_ids is not None:
             is_named = F.col(theirs).isin(sorted(self._few_ids - {None}))
             rows = rows.where(is_named | F.col(theirs).isNull() if self.null_is_route else is_named)
-        if self.null_is_route:
-            theirs, own = f"array({theirs})", f"array({own})"
-        chosen = self.routes.selectExpr(*period, f"{own} AS _route")
-        keyed = rows.selectExpr("*", f"{theirs} AS _route")
+        keyed, chosen = self._keyed(rows)
+        key, how = chosen.columns, "left_semi" if selected else "left_anti"
         if self._most_routes <= MAX_BROADCAST_ROUTES:
             return keyed.join(F.broadcast(chosen), key, how).select(*rows.columns)
 
-        hashed = (*(f"bigint({name})" for name in period), "_route")
+        hashed = (*(f"bigint({name})" for name in key[:-1]), "_route")
         if hashed not in self._bloom_filters:
             self._bloom_filters[hashed] = BloomFilter(chosen, hashed, self._most_routes)
         possible, absent = self._bloom_filters[hashed].divide(keyed, hashed)
+        if not exactly:
+            return possible.select(*rows.columns)
         spread_by = ["linkid", *(name for name in _WITHIN_ROUTE if name in rows.columns)]
         joined = skew_join(possible, chosen.distinct(), key, how, spread_by=spread_by)
         return (joined if selected else joined.unionByName(absent)).select(*rows.columns)

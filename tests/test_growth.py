@@ -1,6 +1,7 @@
 """What keeps a task's memory, and the number of passes over a survey, from growing with the network."""
 
 import re
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,8 +10,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
 from chainage.jobs.arrivals import Arrivals
-from chainage.jobs.marts import refresh_marts
+from chainage.jobs.mart_definitions import MARTS
+from chainage.jobs.marts import MartRun, Write, refresh_marts
 from chainage.keys import Period
+from chainage.operators import scope as scopes
+from chainage.operators.bloom import BloomFilter
 from chainage.plans import messages
 from chainage.session import SURVEY_TASK_BYTES, bounded_tasks
 from chainage.sinks import table as storage
@@ -121,3 +125,21 @@ def test_an_arrival_matches_each_survey_against_its_routes_once(spark, tiny, war
     assert report.marts["condition_mean_pci"].rows == 1
     (join,) = (plan for plan, _ in computed if re.search(r"FileScan parquet \[[^]]*\bpci#", plan))
     assert join.count("LeftSemi") == 2
+
+
+@pytest.mark.parametrize("name", ["condition_mean_pci", "road_type_summary"])
+def test_routes_too_many_to_broadcast_cost_no_shuffle_of_a_survey(tiny, tables, warehouse, monkeypatch, computed, name):
+    monkeypatch.setattr(scopes, "MAX_BROADCAST_ROUTES", 0)
+    # So small a filter lets many of the other routes pass.
+    monkeypatch.setattr(scopes, "BloomFilter", partial(BloomFilter, max_bits=1))
+    places = [{"linkid": str(route)} for route in range(4_000)] + [{"linkid": "1", "survey_year": 2024}]
+    data = tiny.with_tables(
+        road_inventory=tables("road_inventory", *(lane(**place) for place in places)),
+        pavement_condition=tables("pavement_condition", *(rating(0, 5, 80, **place) for place in places)),
+    )
+    routes = [(str(route),) for route in range(0, 4_000, 2)]
+    scope = scopes.Scope(routes=tables.other("linkid string", routes * 2), whole_periods=[Period(2024, 2)])
+    assert scope.narrow(data.table("road_inventory")).count() > 2_100
+    MartRun(data, warehouse).build([MARTS[name]], {MARTS[name].survey: (scope, Write.REPLACE)}).checked()
+    assert tuples(MARTS[name].table(warehouse).read(), "linkid") == sorted([*routes, ("1",)])
+    assert not any("_slice" in plan for plan, _ in computed)
