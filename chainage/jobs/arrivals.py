@@ -15,7 +15,7 @@ from chainage.keys import ROUTE, ROUTE_YEAR, Period, in_periods
 from chainage.operators.scope import Scope
 from chainage.plans.stations import StationScales, merged_scales
 from chainage.plans.traffic import TrafficRules
-from chainage.session import collect_bounded, materialize
+from chainage.session import bounded_tasks, collect_bounded, materialize
 from chainage.sinks.file_ledger import FileLedger
 from chainage.sinks.warehouse import Warehouse
 from chainage.sources.catalog import SurveyData
@@ -113,10 +113,11 @@ class TrafficArrivals(Intake[int]):
         counts = self.ledger(COUNTS)
         # Most routes are never counted, and their inventory files need not be read again.
         counted = Scope(routes=materialize(counts.summaries(scope).select(*ROUTE_YEAR).distinct()), periods=periods)
-        data = self.register.with_tables(
-            road_inventory=self.ledger(INVENTORY).rows_in(counted), traffic_counts=counts.rows_in(scope, as_found=True)
-        )
-        return store_traffic(self.warehouse, TrafficJob(data, self.rules).calculate(), scope)
+        # The calculation narrows the inventory to the routes whose counts it is given.
+        lanes = counted.with_all_routes().select(self.ledger(INVENTORY).rows_around(counted))
+        data = self.register.with_tables(road_inventory=lanes, traffic_counts=counts.rows_in(counted, as_found=True))
+        with bounded_tasks(self.warehouse.spark):
+            return store_traffic(self.warehouse, TrafficJob(data, self.rules).calculate(), scope)
 
 
 class DeflectionArrivals(Intake[dict[str, int]]):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
-from chainage.jobs.arrivals import Arrivals
+from chainage.jobs.arrivals import Arrivals, TrafficArrivals
 from chainage.jobs.mart_definitions import MARTS
 from chainage.jobs.marts import MartRun, Write, refresh_marts
 from chainage.keys import Period
@@ -21,7 +21,7 @@ from chainage.sinks import table as storage
 from chainage.sinks.export import write_exports
 from chainage.sinks.table import ParquetTable
 from chainage.streaming.refresh import MartWorker, Request, RunReport, _scope_of
-from tests.helpers import Inbox, SurveyFolder, delivery, lane, rating, tuples
+from tests.helpers import Inbox, SurveyFolder, count_run, delivery, lane, rating, tuples
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 
@@ -143,3 +143,15 @@ def test_routes_too_many_to_broadcast_cost_no_shuffle_of_a_survey(tiny, tables,
     MartRun(data, warehouse).build([MARTS[name]], {MARTS[name].survey: (scope, Write.REPLACE)}).checked()
     assert tuples(MARTS[name].table(warehouse).read(), "linkid") == sorted([*routes, ("1",)])
     assert not any("_slice" in plan for plan, _ in computed)
+
+
+def test_uncounted_routes_do_not_make_an_arrival_shuffle_the_counts(
+    spark, tiny, warehouse, tmp_path, monkeypatch, computed
+):
+    monkeypatch.setattr(scopes, "MAX_BROADCAST_ROUTES", 250)
+    folder = SurveyFolder(spark, tmp_path / "surveys")
+    folder.add("road_inventory", "lanes", lane(), *(lane(linkid=str(route)) for route in range(300)))
+    folder.add("traffic_counts", "counts", *count_run(64))
+    assert TrafficArrivals(str(folder.root), tiny, warehouse).take_in() == 1
+    (daily,) = (plan for plan, _ in computed if "survey_minute" in plan)
+    assert "_slice" not in daily
