@@ -22,7 +22,7 @@ from pyspark.sql.types import StructField, StructType
 from chainage.functions.expressions import named, one_of, quoted
 from chainage.operators.identifiers import with_object_ids
 from chainage.operators.scope import Scope
-from chainage.session import bounded_tasks, cached, collect_bounded
+from chainage.session import bounded_tasks, cached, collect_bounded, setting
 from chainage.sinks.partitioning import Derived
 from chainage.sources.folder import Folder
 
@@ -35,6 +35,7 @@ _LAYOUT = "_layout.json"
 _LAST_ID = "_last_id.json"
 _READY = "_ready.json"
 _ASIDE = "_aside"
+_FILE_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class ParquetTable:
@@ -209,8 +210,10 @@ class ParquetTable:
         if replacing:
             measures["filled"] = f"collect_set(struct({', '.join(self.partition_by)}))"
         writer = self._writer(rows.observe(seen, *named(measures))).option("partitionOverwriteMode", "dynamic")
+        # Spark reads this setting to plan a write and again to run it, so an export must not change it in between.
+        steady = setting(rows.sparkSession, _FILE_WRITERS, int(rows.sparkSession.conf.get(_FILE_WRITERS)))
         # A task sorts all the rows that it writes.
-        with bounded_tasks(rows.sparkSession) if self.looked_up else nullcontext():
+        with steady, bounded_tasks(rows.sparkSession) if self.looked_up else nullcontext():
             writer.parquet(self.path, mode=mode, partitionBy=self.partition_by)
         written = seen.get
         for partition in set(replacing) - {_folder_name(values) for values in written.get("filled", ())}:

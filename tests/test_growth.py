@@ -1,6 +1,8 @@
 """What keeps a task's memory, and the number of passes over a survey, from growing with the network."""
 
 import re
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
@@ -16,9 +18,9 @@ from chainage.keys import Period
 from chainage.operators import scope as scopes
 from chainage.operators.bloom import BloomFilter
 from chainage.plans import messages
-from chainage.session import SURVEY_TASK_BYTES, bounded_tasks
+from chainage.session import SURVEY_TASK_BYTES, bounded_tasks, setting
 from chainage.sinks import table as storage
-from chainage.sinks.export import write_exports
+from chainage.sinks.export import OPEN_EXPORTS, write_exports
 from chainage.sinks.table import ParquetTable
 from chainage.streaming.refresh import MartWorker, Request, RunReport, _scope_of
 from tests.helpers import Inbox, SurveyFolder, count_run, delivery, lane, rating, tuples
@@ -90,6 +92,30 @@ def test_exports_are_written_side_by_side_so_that_no_task_sorts(spark, tmp_path,
     assert pq.read_table(tmp_path / "3")["id"].to_pylist() == list(range(3, 100, 5))
 
 
+def test_a_table_is_written_whole_when_an_export_ends_meanwhile(spark, tmp_path):
+    def wait_for(file: Path) -> None:
+        deadline = time.monotonic() + 60
+        while not file.exists():
+            assert time.monotonic() < deadline
+            time.sleep(0.05)
+
+    def held_back(batches):
+        started.touch()
+        wait_for(ended)
+        yield from batches
+
+    started, ended = tmp_path / "started", tmp_path / "ended"
+    rows = spark.range(100, numPartitions=1).selectExpr("id", "id % 20 AS part")
+    table = ParquetTable(spark, str(tmp_path / "table"), ["part"], rebalance=True)
+    with ThreadPoolExecutor(1) as pool:
+        with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_EXPORTS):
+            written = pool.submit(table.append, rows.mapInArrow(held_back, rows.schema))
+            wait_for(started)
+        ended.touch()
+        assert written.result() == 100
+    assert tuples(table.read()) == tuples(rows)
+
+
 def test_the_surveys_are_joined_in_bounded_tasks(tiny, warehouse, computed):
     refresh_marts(tiny, warehouse, "condition_mean_iri")
     assert [split for plan, split in computed if "SortMergeJoin" in plan] == [str(SURVEY_TASK_BYTES[SPLIT])]
